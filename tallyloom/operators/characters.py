@@ -1,0 +1,112 @@
+"""A corpus as one long run of characters that is never assembled in one place."""
+
+import math
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyloom.execution import materialize
+from tallyloom.operators.batches import Batches, from_matrix
+from tallyloom.operators.joins import attach
+from tallyloom.operators.ordering import running_sums
+
+_CODE_POINTS = 0x110000
+
+
+def corpus_pieces(documents: DataFrame, key: str, text: str, train_share: Fraction) -> DataFrame:
+    """Place the texts, each followed by a line feed, end to end in ``key`` order and split the whole in two.
+
+    Gives ``split`` (train or val), ``offset`` within it and ``text``; one document is cut at the border.
+    Only the documents' lengths are sorted.
+    """
+    texts = documents.where(F.col(text).isNotNull()).select(key, F.concat(text, F.lit("\n")).alias("text"))
+    sizes = materialize(texts.select(key, F.length("text").alias("size")))
+    ends = materialize(running_sums(sizes, [key], {"end": "size"}))
+    border = math.floor((ends.agg(F.max("end")).first()[0] or 0) * train_share)
+
+    start = F.col("end") - F.col("size")
+    n_train = F.greatest(F.least(border - start, "size"), F.lit(0)).cast("int")
+    train = (F.lit("train"), start, F.left("text", n_train))
+    val = (F.lit("val"), start + n_train - border, F.substr("text", n_train + 1))
+    pieces = texts.join(ends, key).select(F.stack(F.lit(2), *train, *val).alias("split", "offset", "text"))
+    return pieces.where(F.col("text") != "")
+
+
+def _code_points(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.int32)
+
+
+def alphabet(pieces: DataFrame) -> list[int]:
+    """The distinct code points in ascending order. Unicode bounds their number."""
+
+    def seen(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({"code": np.flatnonzero(np.bincount(_code_points(batch["text"])))})
+
+    return sorted(code for (code,) in pieces.select("text").mapInArrow(seen, "code bigint").distinct().collect())
+
+
+def context_windows(pieces: DataFrame, codes: list[int], size: int) -> DataFrame:
+    """Cut each split into ``inputs`` of ``size`` character ids, with ``targets`` one character later.
+
+    A window covers size + 1 characters. Each piece is cut at the windows' borders, and the fragments of
+    one window, which may come from several documents, are put together again.
+    """
+    known = np.array(codes, np.int32)
+
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = np.zeros(known[-1] + 1, np.int32)
+        ids[known] = np.arange(len(known))
+        return from_matrix(ids[_code_points(texts)].reshape(-1, size + 1))
+
+    first_window = F.expr(f"(offset + {size - 1}) div {size}") - 1
+    lead = ((first_window + 1) * size - F.col("offset") + 1).cast("int")
+    overlapping = F.lit(f"(?s)(?=(.{{1,{size + 1}}})).{{1,{size}}}")
+    fragments = F.array_prepend(F.regexp_extract_all(F.substr("text", lead), overlapping, 1), F.left("text", lead))
+    return (
+        pieces.select("split", "offset", F.posexplode(fragments).alias("at", "text"))
+        .groupBy("split", (first_window + F.col("at")).alias("window_no"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text")))["text"], "").alias("text"))
+        .where(F.length("text") == size + 1)
+        .withColumn("ids", encode("text"))
+        .select("split", "window_no", F.slice("ids", 1, size).alias("inputs"), F.slice("ids", 2, size).alias("targets"))
+    )
+
+
+def _pair_counts(batches: Batches) -> Batches:
+    for batch in batches:
+        for split in pc.unique(batch["split"]):
+            texts = batch["text"].filter(pc.equal(batch["split"], split))
+            codes = _code_points(texts).astype(np.int64)
+            seams = np.cumsum(pc.utf8_length(texts).to_numpy())[:-1] - 1
+            pairs, counts = np.unique(np.delete(codes[:-1] * _CODE_POINTS + codes[1:], seams), return_counts=True)
+            first, second = (part.astype(np.int32) for part in np.divmod(pairs, _CODE_POINTS))
+            yield pa.record_batch({"split": pa.repeat(split, len(pairs)), "prev_code": first, "next_code": second, "n": counts})
+
+
+def bigram_model(pieces: DataFrame) -> DataFrame:
+    """Add-one smoothed next-character ``probability`` of every pair seen, with both splits' mean loss."""
+
+    def count_in(split: str) -> Column:
+        return F.sum(F.when(F.col("split") == split, F.col("n")).otherwise(0)).alias(f"n_{split}")
+
+    def loss_on(split: str) -> Column:
+        return F.try_divide(F.sum(-F.ln("probability") * F.col(f"n_{split}")), F.sum(f"n_{split}")).alias(f"{split}_loss")
+
+    # Whatever precedes a piece within its split is the line feed that ends the document before it.
+    joined_up = F.when(F.col("offset") > 0, F.concat(F.lit("\n"), "text")).otherwise(F.col("text"))
+    pairs = materialize(
+        pieces.select("split", joined_up.alias("text"))
+        .mapInArrow(_pair_counts, "split string, prev_code int, next_code int, n bigint")
+        .groupBy("prev_code", "next_code")
+        .agg(count_in("train"), count_in("val"))
+    )
+    codes = pairs.select(F.explode(F.array("prev_code", "next_code", F.lit(ord("\n")))))
+    followers = F.sum("n_train").over(Window.partitionBy("prev_code"))
+    model = pairs.withColumn("probability", (F.col("n_train") + 1) / (followers + codes.distinct().count()))
+    return attach(model, model.agg(loss_on("train"), loss_on("val")))

@@ -1,0 +1,83 @@
+"""Validity indices for clusterings, several of which are scored in the same two passes."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tallyloom.operators.batches import BatchSums, to_matrix
+from tallyloom.operators.kmeans import cluster_totals, squared_distances
+from tallyloom.operators.sampling import draw
+from tallyloom.operators.statistics import ROUNDING_NOISE
+from tallyloom.sources.tables import small_table
+
+# The silhouette is exact for each of this many random points, measured against all rows. Their mean
+# then has a standard error of about 0.003.
+SILHOUETTE_POINTS = 8192
+_ROWS_PER_STEP = 128
+
+SCORES = (
+    "k int, n bigint, total_inertia double, sizes array<bigint>, inertia double, "
+    "calinski_harabasz double, davies_bouldin double, silhouette double"
+)
+
+
+def score_clusterings(points: DataFrame, key: str, counts: Sequence[int], seed: int) -> DataFrame:
+    """One row of scores per clustering of the stored, non-empty ``points`` (key, vector, labels).
+
+    ``labels`` lists a row's cluster, from 0, in each clustering, and ``counts`` their numbers of
+    clusters, none of which is empty. Distances are Euclidean; an undefined index is null.
+    """
+    firsts, add_up = np.cumsum([0, *counts]), BatchSums(points.select("vector", "labels"))
+    probes = points.orderBy(draw([key], seed), key).limit(SILHOUETTE_POINTS).toArrow()
+
+    def totals_of(batch: pa.RecordBatch) -> np.ndarray:
+        vectors, labels = to_matrix(batch["vector"]), to_matrix(batch["labels"])
+        return np.concatenate([cluster_totals(vectors, own, k) for own, k in zip(labels.T, counts)])
+
+    totals = add_up(totals_of)
+    sizes, means = totals[:, -1], totals[:, :-1] / totals[:, -1:]
+    centre = np.average(means, axis=0, weights=sizes)
+    probe_vectors = points.sparkSession.sparkContext.broadcast(to_matrix(probes["vector"]) - centre)
+
+    def distances_of(batch: pa.RecordBatch) -> np.ndarray:
+        """Per cluster, its rows' summed squared and plain distances to its mean, then to each probe."""
+        vectors, clusters = to_matrix(batch["vector"]), to_matrix(batch["labels"]) + firsts[:-1]
+        squares = np.column_stack([((vectors - means[own]) ** 2).sum(axis=1) for own in clusters.T]).ravel()
+        to_mean = [np.bincount(clusters.ravel(), amounts, len(means)) for amounts in (squares, np.sqrt(squares))]
+        members = np.zeros((len(vectors), len(means)))
+        np.put_along_axis(members, clusters, 1, axis=1)
+        steps = (slice(start, start + _ROWS_PER_STEP) for start in range(0, len(probe_vectors.value), _ROWS_PER_STEP))
+        to_probes = [np.sqrt(squared_distances(probe_vectors.value[step], vectors - centre)) @ members for step in steps]
+        return np.vstack([*to_mean, *to_probes]).T
+
+    parts = (np.split(array, firsts[1:-1]) for array in (sizes, means, add_up(distances_of)))
+    return small_table(points.sparkSession, map(_scores, *parts, to_matrix(probes["labels"]).T), SCORES)
+
+
+def _scores(sizes: np.ndarray, means: np.ndarray, distances: np.ndarray, probe_labels: np.ndarray) -> tuple:
+    k, n, inertia = len(sizes), int(sizes.sum()), distances[:, 0].sum()
+    noise = ROUNDING_NOISE * np.abs(means).max()
+    between = sizes @ ((means - sizes @ means / n) ** 2).sum(axis=1)
+    calinski_harabasz = davies_bouldin = silhouette = None
+    if k > 1:
+        silhouette = _silhouette(distances[:, 2:].T, probe_labels, sizes)
+        if inertia > n * noise**2:
+            calinski_harabasz = between / (k - 1) / (inertia / (n - k))
+        apart = np.array([np.linalg.norm(means - mean, axis=1) for mean in means]) + np.diag(np.full(k, np.inf))
+        if apart.min() > noise:
+            radius = distances[:, 1] / sizes
+            davies_bouldin = (np.add.outer(radius, radius) / apart).max(axis=1).mean()
+    by_size = sorted(sizes.astype(int).tolist(), reverse=True)
+    return k, n, inertia + between, by_size, inertia, calinski_harabasz, davies_bouldin, silhouette
+
+
+def _silhouette(sums: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> float:
+    """The mean silhouette of points with these summed distances to each cluster. Lone points score 0."""
+    is_own = labels[:, None] == np.arange(len(sizes))
+    inside = sums[is_own] / np.maximum(sizes[labels] - 1, 1)
+    outside = np.where(is_own, np.inf, sums / sizes).min(axis=1)
+    larger = np.maximum(inside, outside)
+    is_defined = (sizes[labels] > 1) & (larger > 0)
+    return ((outside - inside)[is_defined] / larger[is_defined]).sum() / len(labels)

@@ -1,0 +1,84 @@
+"""Turning columns into model inputs: scaling, class numbers, indicators, tiers and quadrants."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.strings import split_list
+from tallyloom.operators.aggregates import QUARTILES, quantiles
+from tallyloom.operators.joins import attach
+
+MAX_CLASSES = 1000
+
+
+def distinct_values(df: DataFrame, column: str, limit: int = MAX_CLASSES) -> list:
+    """The sorted non-null values that shape a model, such as its classes. More than ``limit`` is an error."""
+    values = [value for (value,) in df.select(column).dropna().distinct().orderBy(column).take(limit + 1)]
+    if len(values) > limit:
+        raise ValueError(f"{column} has more than {limit} distinct values, too many for one model")
+    return values
+
+
+def position_in(values: Sequence[str], column: str) -> Column:
+    """The position, from 0, of the column's value in a short list; null for null."""
+    return (F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column)) - 1).cast("int")
+
+
+def one_hot(column: str, levels: Sequence[str]) -> Column:
+    """A list with 1 at the level that the column holds and 0 elsewhere."""
+    return F.transform(F.lit(list(levels)).cast("array<string>"), lambda at: at.eqNullSafe(F.col(column)).cast("int"))
+
+
+def tag_indicators(df: DataFrame, key: str, tags: str, blocked: Collection[str]) -> DataFrame:
+    """One ``key, tag`` row per distinct entry of a comma-separated list that is neither empty nor blocked."""
+    return df.select(key, F.explode(F.array_except(split_list(tags), F.lit(["", *blocked]))).alias("tag"))
+
+
+def fit_scaler(df: DataFrame, vector: str, method: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, a column named ``method`` with the exact ``centre`` and ``spread`` of each vector entry.
+
+    ``standard`` takes mean and population deviation, ``minmax`` minimum and range, ``robust`` median and
+    interquartile range. A spread of 0 becomes 1.
+    """
+    entries, groups = df.select(*by, F.posexplode(vector).alias("at", "x")), [*by, "at"]
+    if method == "robust":
+        fits = quantiles(entries, "x", QUARTILES, groups).select(*groups, "median", F.col("q75") - F.col("q25"))
+    elif method == "minmax":
+        fits = entries.groupBy(groups).agg(F.min("x"), F.max("x") - F.min("x"))
+    elif method == "standard":
+        fits = entries.groupBy(groups).agg(F.avg("x"), F.stddev_pop("x"))
+    else:
+        raise ValueError(f"Unknown scaling method {method!r}")
+    spread = F.when(F.col("spread") == 0, 1.0).otherwise(F.col("spread")).alias("spread")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "centre", spread)))
+    return fits.toDF(*groups, "centre", "spread").groupBy(*by).agg(in_order.alias(method))
+
+
+def scaled(vector: str, scaler: str) -> Column:
+    """The vector under the column ``scaler`` of ``fit_scaler``, which has been attached to the rows."""
+    return F.zip_with(vector, scaler, lambda x, fit: (x - fit["centre"]) / fit["spread"])
+
+
+def quantile_tiers(df: DataFrame, value: str, tiers: dict[str, float | None], low: float, high: float) -> DataFrame:
+    """Add the first ``tier`` whose range holds the value, or null.
+
+    ``tiers`` maps each name to the share at whose exact quantile it ends; the one with None ends at
+    ``high``. A range excludes its start, which is the end of the tier before it, or ``low``.
+    """
+    shares = {f"_until_{name}": share for name, share in tiers.items() if share is not None}
+    ends = [F.lit(low), *map(F.col, shares), F.lit(high)]
+    fits = [F.when((F.col(value) > ends[at]) & (F.col(value) <= ends[at + 1]), name) for at, name in enumerate(tiers)]
+    return attach(df, quantiles(df, value, shares).drop("n")).select(*df.columns, F.coalesce(*fits).alias("tier"))
+
+
+def quadrants(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Add the ``quadrant`` around the means: 1 both high, 2 only y high, 3 both low, else 4. The mean is high."""
+
+    def mean(name: str) -> Column:
+        # Rounding must not lift the mean of a constant column above its values.
+        return F.least(F.avg(name), F.max(name)).alias(f"_mean_{name}")
+
+    high_x, high_y = (F.col(name) >= F.col(f"_mean_{name}") for name in (x, y))
+    quadrant = F.when(high_x & high_y, 1).when(~high_x & high_y, 2).when(~high_x & ~high_y, 3).otherwise(4)
+    return attach(df, df.agg(mean(x), mean(y))).select(*df.columns, quadrant.alias("quadrant"))

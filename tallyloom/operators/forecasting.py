@@ -1,0 +1,97 @@
+"""One-step-ahead forecasts of many daily series at once, each from its own preceding values."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.execution import task_count
+from tallyloom.operators.batches import expand_rows
+from tallyloom.operators.regression import fit_least_squares, linear_prediction
+from tallyloom.operators.timeseries import with_lags
+
+
+@dataclass(frozen=True)
+class LagForecast:
+    """Predicts ``value`` from its ``lags`` preceding values. Days before ``cutoff`` train, later ones test."""
+
+    by: Sequence[str]
+    day: str
+    value: str
+    lags: int
+    cutoff: date
+
+    @property
+    def features(self) -> list[str]:
+        return [f"lag_{n}" for n in range(1, self.lags + 1)]
+
+    def examples(self, series: DataFrame) -> DataFrame:
+        """The days that have all their lags, marked by ``is_test``."""
+        lagged = with_lags(series, self.day, self.value, self.lags, self.by)
+        return lagged.withColumn("is_test", F.col(self.day) >= self.cutoff)
+
+    def fit_linear(self, examples: DataFrame) -> DataFrame:
+        """``n_train, intercept, coefficients`` of each series with more training days than lags."""
+        models = fit_least_squares(examples.where(~F.col("is_test")), self.features, self.value, self.by)
+        return models.where(F.col("n") > self.lags).withColumnRenamed("n", "n_train")
+
+    def predict_linear(self, examples: DataFrame, models: DataFrame) -> DataFrame:
+        """The test days with their ``prediction``, which is null for a series without a model."""
+        tests = examples.where("is_test").join(models, list(self.by), "left")
+        return tests.withColumn("prediction", linear_prediction(self.features))
+
+    def predict_by_forest(self, examples: DataFrame, trees: int, depth: int, seed: int) -> DataFrame:
+        """A random forest's ``prediction`` for every day of each series with more training days than lags.
+
+        The calendar bounds a series, while their number is open. So each forest grows inside one task and
+        the series run side by side, where MLlib would start a chain of cluster jobs per series.
+        """
+
+        def forecast(days: np.ndarray, is_test: np.ndarray, values: np.ndarray, lags: np.ndarray) -> Iterator[tuple]:
+            features = lags.reshape(len(values), -1)
+            yield days, is_test, values, _forest(features, values, ~is_test, trees, depth, seed)
+
+        days = F.sort_array(F.collect_list(F.struct(self.day, "is_test", self.value, F.array(self.features).alias("x"))))
+        packed = (
+            examples.repartition(task_count(examples.sparkSession), *self.by)
+            .groupBy(*self.by)
+            .agg(days.alias("_days"), F.count_if(~F.col("is_test")).alias("_n_train"))
+            .where(F.col("_n_train") > self.lags)
+            .select(*self.by, f"_days.{self.day}", "_days.is_test", f"_days.{self.value}", F.flatten("_days.x"))
+            .toDF(*self.by, "days", "is_test", "values", "lags")
+        )
+        columns = f"{self.day} date, is_test boolean, {self.value} double, prediction double"
+        return expand_rows(packed, self.by, forecast, columns)
+
+
+def _best_split(x: np.ndarray, y: np.ndarray) -> tuple[int, float] | None:
+    """The column and threshold that lower the squared error most, if any does."""
+    order = np.argsort(x, axis=0, kind="stable")
+    in_order = np.take_along_axis(x, order, axis=0)
+    n_left = np.arange(1, len(y))[:, None]
+    gain = np.cumsum((y - y.mean())[order], axis=0)[:-1] ** 2 / (n_left * (len(y) - n_left))
+    gain[in_order[1:] == in_order[:-1]] = 0
+    if not gain.any():
+        return None
+    row, column = divmod(gain.argmax(), x.shape[1])
+    below, above = in_order[row : row + 2, column]
+    return column, min((below + above) / 2, np.nextafter(above, below))
+
+
+def _forest(x: np.ndarray, y: np.ndarray, is_training: np.ndarray, trees: int, depth: int, seed: int) -> np.ndarray:
+    """Mean prediction for all rows of bootstrapped trees that try a third of the features per split."""
+    random, training, total = np.random.default_rng(seed), np.flatnonzero(is_training), np.zeros(len(y))
+    nodes = [(random.choice(training, len(training)), np.arange(len(y)), depth) for _ in range(trees)]
+    while nodes:
+        sample, rows, levels_left = nodes.pop()
+        tried = random.permutation(x.shape[1])[: -(-x.shape[1] // 3)]
+        split = _best_split(x[sample[:, None], tried], y[sample]) if levels_left else None
+        if split is None:
+            total[rows] += y[sample].mean()
+            continue
+        goes_left = x[:, tried[split[0]]] <= split[1]
+        nodes += [(sample[side[sample]], rows[side[rows]], levels_left - 1) for side in (goes_left, ~goes_left)]
+    return np.clip(total / trees, y[training].min(), y[training].max())

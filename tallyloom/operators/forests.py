@@ -1,0 +1,103 @@
+"""Random forests that MLlib trains, read into arrays so that they can be cut down and explained."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.execution import new_folder
+from tallyloom.operators.batches import to_matrix
+
+ROWS_PER_PARTITION = 50_000
+
+
+def mllib_input(examples: DataFrame, keys: Sequence[str], n_rows: int, n_features: int, n_classes: int) -> DataFrame:
+    """``vector`` and ``label`` as MLlib wants them.
+
+    Its sampling follows the rows' layout, so that is made to depend on the data alone. Stating the sizes
+    in the metadata saves the jobs that would measure them.
+    """
+    laid_out = examples.repartition(n_rows // ROWS_PER_PARTITION + 1, *keys).sortWithinPartitions(*keys)
+    return laid_out.select(
+        array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": n_features}}),
+        F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}}),
+    )
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The nodes of all trees. A row goes left if its ``feature`` is at most the ``threshold``.
+
+    ``value`` is the share of one class among a node's training rows; leaves have ``left`` -1.
+    """
+
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    depth: int
+
+    def cut(self, trees: int, depth: int) -> "Forest":
+        """The forest with fewer, shallower trees. Trees grow independently from the top, so this is a fit too."""
+        return replace(self, roots=self.roots[:trees], depth=min(depth, self.depth))
+
+    def predict(self, points: np.ndarray) -> np.ndarray:
+        """The class probability of each row of ``points``."""
+        nodes = np.tile(self.roots, (len(points), 1))
+        for _ in range(self.depth):
+            goes_left = np.take_along_axis(points, self.feature[nodes], axis=1) <= self.threshold[nodes]
+            nodes = np.where(self.left[nodes] < 0, nodes, np.where(goes_left, self.left[nodes], self.right[nodes]))
+        return self.value[nodes].mean(axis=1)
+
+    def probability(self, vector: str = "vector") -> Column:
+        """``predict`` as a column."""
+
+        @F.arrow_udf("double")
+        def predict(vectors: pa.Array) -> pa.Array:
+            return pa.array(self.predict(to_matrix(vectors)))
+
+        return predict(vector)
+
+    def leaves(self) -> Iterator[tuple[float, dict[int, tuple[float, float]]]]:
+        """Each leaf's part in the probability, and the range (low, high] it demands of each feature it tests."""
+        pending = [(root, self.depth, {}) for root in self.roots]
+        while pending:
+            node, levels_left, ranges = pending.pop()
+            if self.left[node] < 0 or not levels_left:
+                yield self.value[node] / len(self.roots), ranges
+                continue
+            feature, threshold = self.feature[node], self.threshold[node]
+            low, high = ranges.get(feature, (-np.inf, np.inf))
+            pending.append((self.left[node], levels_left - 1, {**ranges, feature: (low, min(high, threshold))}))
+            pending.append((self.right[node], levels_left - 1, {**ranges, feature: (max(low, threshold), high)}))
+
+
+def fit_forest(training: DataFrame, classifier: RandomForestClassifier, label: int) -> Forest:
+    """Train on ``mllib_input`` rows and keep the probability of class ``label``.
+
+    PySpark offers no other view of the trees than the table in which it saves them.
+    """
+    spark = training.sparkSession
+    folder = new_folder(spark, "forest")
+    classifier.fit(training).save(folder)
+    saved = (
+        "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int, "
+        "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+    )
+    nodes = spark.read.schema(saved).parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = nodes.withColumns(
+        {"feature": F.col("split.featureIndex"), "threshold": F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0))}
+    )
+    table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    column = {name: table[name].to_numpy() for name in ("treeID", "id", "leftChild", "rightChild", "feature", "threshold")}
+    roots, counts = np.flatnonzero(column["id"] == 0), to_matrix(table["impurityStats"])
+    left, right = (np.where(column[side] < 0, -1, column[side] + roots[column["treeID"]]) for side in ("leftChild", "rightChild"))
+    value = counts[:, label] / np.maximum(counts.sum(axis=1), 1)
+    return Forest(roots, left, right, column["feature"], column["threshold"], value, classifier.getMaxDepth())

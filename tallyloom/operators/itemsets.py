@@ -1,0 +1,37 @@
+"""Sets of items that many baskets hold together."""
+
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.execution import materialize, task_count
+
+
+def mine_itemsets(purchases: DataFrame, basket: str, item: str, min_support: Fraction) -> DataFrame:
+    """Every set of two or more items in at least ``min_support`` of the baskets: ``items, n_baskets, support``.
+
+    Rare items are removed before baskets are assembled. That bounds even the largest basket by the number
+    of frequent items, which is at most the mean basket size over ``min_support``.
+    """
+    pairs = materialize(purchases.select(basket, item).dropna().distinct())
+    n_baskets = pairs.select(basket).distinct().count()
+    min_count = math.ceil(n_baskets * min_support)
+    frequent = pairs.groupBy(item).count().where(F.col("count") >= min_count)
+    baskets = pairs.join(frequent, item, "left_semi").groupBy(basket).agg(F.collect_list(item).alias("items"))
+    baskets = materialize(baskets.where(F.size("items") >= 2).select("items"))
+
+    n_kept = baskets.count()
+    if n_kept < max(min_count, 1):
+        found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
+    else:
+        # MLlib rounds share × count up, so half a basket less lands exactly on the wanted count.
+        miner = FPGrowth(minSupport=(min_count - 0.5) / n_kept, numPartitions=task_count(pairs.sparkSession))
+        found = miner.fit(baskets).freqItemsets.where(F.size("items") >= 2)
+    return found.select(
+        F.sort_array("items").alias("items"),
+        F.col("freq").alias("n_baskets"),
+        F.try_divide("freq", F.lit(n_baskets)).alias("support"),
+    )

@@ -1,0 +1,57 @@
+"""Agglomerative clustering of the few hundred weighted group means to which k-means has reduced the rows."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+LINKAGES = ("single", "complete", "average", "ward")
+
+
+class Merge(NamedTuple):
+    """Groups are nodes 0 to g - 1, and the n-th merge, from 0, makes node g + n."""
+
+    left: int
+    right: int
+    height: float
+    size: int
+
+
+def merge_tree(means: np.ndarray, sizes: np.ndarray, linkage: str) -> list[Merge]:
+    """Merge the nearest two clusters until one is left, updating distances by Lance and Williams (1967)."""
+    sizes, nodes, merges = sizes.astype(float), list(range(len(means))), []
+    apart = np.array([np.linalg.norm(means - mean, axis=1) for mean in means])
+    if linkage == "ward":
+        apart *= np.sqrt(2 * np.outer(sizes, sizes) / np.add.outer(sizes, sizes))
+    np.fill_diagonal(apart, np.inf)
+
+    for node in range(len(means), 2 * len(means) - 1):
+        a, b = divmod(apart.argmin(), len(apart))
+        merges.append(Merge(nodes[a], nodes[b], apart[a, b], int(sizes[a] + sizes[b])))
+        apart[a] = apart[:, a] = _distances_to_union(apart, sizes, a, b, linkage)
+        apart[b] = apart[:, b] = apart[a, a] = np.inf
+        nodes[a], sizes[a] = node, sizes[a] + sizes[b]
+    return merges
+
+
+def _distances_to_union(apart: np.ndarray, sizes: np.ndarray, a: int, b: int, linkage: str) -> np.ndarray:
+    match linkage:
+        case "single":
+            return np.minimum(apart[a], apart[b])
+        case "complete":
+            return np.maximum(apart[a], apart[b])
+        case "average":
+            return (sizes[a] * apart[a] + sizes[b] * apart[b]) / (sizes[a] + sizes[b])
+        case "ward":
+            spread = (sizes[a] + sizes) * apart[a] ** 2 + (sizes[b] + sizes) * apart[b] ** 2 - sizes * apart[a, b] ** 2
+            return np.sqrt(spread / (sizes[a] + sizes[b] + sizes))
+    raise ValueError(f"linkage must be one of {LINKAGES}, not {linkage!r}")
+
+
+def last_merge_sides(merges: list[Merge], first_group: int) -> list[int]:
+    """Each group's side of the tree's last merge: 0 for the side of ``first_group``, else 1."""
+    n_groups = len(merges) + 1
+    sides = [0] * (2 * n_groups - 1)
+    for at, merge in reversed(list(enumerate(merges))):
+        inherited = sides[n_groups + at]
+        sides[merge.left], sides[merge.right] = (0, 1) if at == len(merges) - 1 else (inherited, inherited)
+    return [int(side != sides[first_group]) for side in sides[:n_groups]]

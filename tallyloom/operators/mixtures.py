@@ -1,0 +1,104 @@
+"""Separating each class's main population from its outliers with a mixture of two Gaussians.
+
+All classes are fitted in the same passes of expectation-maximisation. A pass sums, per class and
+component, the outer products of the rows extended by a 1: their weight, sum and scatter in one matrix.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.operators.batches import BatchSums, to_matrix
+from tallyloom.operators.ordering import top_k
+from tallyloom.operators.sampling import draw
+
+# Added to every variance, so that a component may settle on identical rows.
+VARIANCE_FLOOR = 1e-6
+SAMPLE_PER_CLASS = 1000
+_TOLERANCE = 1e-7
+_MAX_ITERATIONS = 500
+
+Membership = Callable[[int, np.ndarray], np.ndarray]
+
+
+def _gaussian(totals: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    weight = max(totals[-1, -1], 1e-300)
+    mean = totals[-1, :-1] / weight
+    return weight, mean, totals[:-1, :-1] / weight - np.outer(mean, mean)
+
+
+def _posterior(model: np.ndarray, label: int, points: np.ndarray) -> np.ndarray:
+    """Per component and point, the probability that the point comes from the component."""
+    scores = []
+    for weight, mean, covariance in map(_gaussian, model[label]):
+        variances, axes = np.linalg.eigh(covariance)
+        variances = np.maximum(variances, 0) + VARIANCE_FLOOR
+        scores.append(np.log(weight) - (np.log(variances).sum() + ((points - mean) @ axes) ** 2 @ (1 / variances)) / 2)
+    return np.exp(scores - np.logaddexp(*scores))
+
+
+def _halves(whole: np.ndarray, label: int, points: np.ndarray) -> np.ndarray:
+    """The starting guess: the two sides of the class mean along the direction of greatest spread."""
+    _, mean, covariance = _gaussian(whole[label, 0])
+    is_beyond = (points - mean) @ np.linalg.eigh(covariance)[1][:, -1] > 0
+    return np.array([is_beyond, ~is_beyond], float)
+
+
+def _totals(membership: Membership, n_classes: int, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    labels, vectors = rows["label"].to_numpy(), to_matrix(rows["vector"])
+    totals = np.zeros((n_classes, 2, vectors.shape[1] + 1, vectors.shape[1] + 1))
+    for label in np.unique(labels):
+        points = vectors[labels == label]
+        extended = np.column_stack([points, np.ones(len(points))])
+        totals[label] = (membership(label, points)[:, None] * extended.T) @ extended
+    return totals
+
+
+def _converge(model: np.ndarray, iterate: Callable[[Membership], np.ndarray]) -> np.ndarray:
+    for _ in range(_MAX_ITERATIONS):
+        model, before = iterate(partial(_posterior, model)), model
+        scale = np.sqrt(np.einsum("ckii->ci", model))
+        if (np.abs(model - before).max(axis=1) <= _TOLERANCE * scale[:, :, None] * scale[:, None]).all():
+            break
+    return model
+
+
+def main_component_probability(
+    points: DataFrame, keys: Sequence[str], n_classes: int, tie_entry: int, seed: int
+) -> DataFrame:
+    """Add to stored ``points`` (keys, label from 0, vector) the ``probability`` of their class's main component.
+
+    That is the component which is more probable for more rows, or at a tie has the larger mean of the
+    vector entry ``tie_entry``. The fit converges on a bounded sample first, which leaves few full passes.
+    """
+    if not n_classes:
+        return points.withColumn("probability", F.lit(1.0))
+    add_up = BatchSums(points.select("label", "vector"))
+    sample = top_k(points, SAMPLE_PER_CLASS, [draw(keys, seed), *keys], ["label"]).select("label", "vector").toArrow()
+
+    def on_all(membership: Membership) -> np.ndarray:
+        return add_up(partial(_totals, membership, n_classes))
+
+    start = on_all(partial(_halves, on_all(lambda _, rows: np.ones((2, len(rows))))))
+    # A trace of the start keeps alive a component that the sample happens to miss.
+    trace = 1e-9 * start / start[:, :, -1:, -1:].sum(axis=1, keepdims=True)
+    model = _converge(_converge(start, lambda membership: _totals(membership, n_classes, sample) + trace), on_all)
+
+    wins = on_all(lambda label, rows: _posterior(model, label, rows) > 0.5)[:, :, -1, -1]
+    main = [
+        max((0, 1), key=lambda at: (wins[label, at], _gaussian(model[label, at])[1][tie_entry]))
+        for label in range(n_classes)
+    ]
+
+    @F.arrow_udf("double")
+    def probability(label_column: pa.Array, vector_column: pa.Array) -> pa.Array:
+        labels, vectors, result = label_column.to_numpy(), to_matrix(vector_column), np.empty(len(label_column))
+        for label in np.unique(labels):
+            result[labels == label] = _posterior(model, label, vectors[labels == label])[main[label]]
+        return pa.array(result)
+
+    return points.withColumn("probability", probability("label", "vector"))

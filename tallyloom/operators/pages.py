@@ -1,0 +1,74 @@
+"""Turning stored HTML pages into rows of links and table cells. No page is shuffled."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.markup import (
+    all_elements,
+    attribute,
+    closing_tag,
+    decode_attribute,
+    opening_tag,
+    text_of,
+    visible_markup,
+)
+from tallyloom.functions.strings import strip
+from tallyloom.functions.urls import resolve_url
+
+_LINK = rf"(?is){opening_tag('a')}.*?(?={closing_tag('a')}|{opening_tag('a')}|\z)"
+_MENU_BORDER = r"(?i)(?=</?nav[\s/>])"
+
+
+def _links(sections: Column) -> Column:
+    """The links in a page that has been cut before every opening and closing tag of a menu."""
+
+    def deepen(depths: Column, section: Column) -> Column:
+        change = section.rlike(r"(?i)\A<nav[\s/>]").cast("int") - section.rlike(r"(?i)\A</nav[\s/>]").cast("int")
+        return F.array_append(depths, F.greatest(F.element_at(depths, -1) + change, F.lit(0)))
+
+    def links_of(section: Column, depth: Column) -> Column:
+        return F.transform(
+            F.regexp_extract_all(section, F.lit(_LINK), 0),
+            lambda a: F.struct((depth > 0).alias("in_menu"), a.alias("element"), attribute(a, "href").alias("href")),
+        )
+
+    depths = F.slice(F.aggregate(sections, F.array(F.lit(0)), deepen), 2, F.size(sections))
+    return F.filter(F.flatten(F.zip_with(sections, depths, links_of)), lambda link: link["href"].isNotNull())
+
+
+def extract_links(pages: DataFrame, keys: Sequence[str], url: str, page: str) -> DataFrame:
+    """One row per link with an address, in page order: ``link_no, in_menu, link_text, href, link_url``."""
+    return (
+        pages.select(*keys, url, F.split(visible_markup(page), _MENU_BORDER).alias("_sections"))
+        .select(*keys, url, F.posexplode(_links(F.col("_sections"))).alias("_at", "_link"))
+        .withColumn("href", decode_attribute("_link.href"))
+        .select(
+            *keys,
+            (F.col("_at") + 1).alias("link_no"),
+            "_link.in_menu",
+            F.lower(strip(text_of("_link.element"))).alias("link_text"),
+            "href",
+            resolve_url(url, "href").alias("link_url"),
+        )
+    )
+
+
+def table_rows(
+    pages: DataFrame, keys: Sequence[str], page: str, tables: Sequence[int], columns: Sequence[str]
+) -> DataFrame:
+    """The data rows of each page's n-th tables: ``table_no, row_no`` (both from 1) and the cells' text.
+
+    Rows that hold only header cells are left out.
+    """
+    data_rows = F.filter(all_elements("_table", "tr"), lambda row: row.rlike("(?i)" + opening_tag("td")))
+    cells = [strip(text_of(F.get("_cells", at))).alias(name) for at, name in enumerate(columns)]
+    return (
+        pages.select(*keys, F.posexplode(all_elements(visible_markup(page), "table")).alias("_at", "_table"))
+        .withColumn("table_no", F.col("_at") + 1)
+        .where(F.col("table_no").isin(*tables))
+        .select(*keys, "table_no", F.posexplode(data_rows).alias("_at", "_row"))
+        .withColumn("_cells", all_elements("_row", "td|th"))
+        .select(*keys, "table_no", (F.col("_at") + 1).alias("row_no"), *cells)
+    )

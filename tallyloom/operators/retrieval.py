@@ -1,0 +1,111 @@
+"""Judging search schemes against document labels.
+
+Each label's first document is a query, and the documents with its label are the relevant ones. The
+measures are defined on a query's complete ranking, which is sorted in slices like any large group.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.execution import materialize
+from tallyloom.functions.numbers import ratio_or_zero
+from tallyloom.operators.ordering import running_sums
+from tallyloom.operators.text import tf_idf, vocabulary
+
+SCHEMES = ("cosine", "euclidean", "l1", "l2", "tfidf")
+# Distances that agree to this many decimals tie, and the lower id wins.
+DECIMALS = 9
+MAX_QUERIES = 10_000
+
+
+def _distance(scheme: str) -> Column:
+    """Every scheme's distance follows from inner products, so only shared terms need to be joined."""
+    shared, square, query_square = F.zeroifnull("shared"), F.col("square"), F.col("query.square")
+    size, query_size = F.col("size"), F.col("query.size")
+    cosine = shared / F.sqrt(square * query_square)
+    squared = {
+        "euclidean": square + query_square - 2 * shared,
+        "l1": square / (size * size) + query_square / (query_size * query_size) - 2 * (shared / (size * query_size)),
+        "l2": 2 - 2 * cosine,
+    }
+    if scheme in squared:
+        return F.sqrt(F.greatest(squared[scheme], F.lit(0.0)))
+    weighted = ratio_or_zero("shared_weight", F.sqrt(F.col("weight_square") * F.col("query.weight_square")))
+    return 1 - {"cosine": cosine, "tfidf": weighted}[scheme]
+
+
+def labelled_rankings(counts: DataFrame, schemes: Sequence[str] = SCHEMES) -> DataFrame:
+    """Rank all documents of ``counts`` (doc_id, label, term, tf) for every query and scheme.
+
+    Gives ``query_id, scheme, rank, doc_id, is_relevant``, the ``hits`` up to that rank and ``n_relevant``.
+    """
+    counts = materialize(counts)
+    documents = counts.select("doc_id", "label").distinct()
+    labels = documents.groupBy("label").agg(F.min("doc_id"), F.count("*")).take(MAX_QUERIES + 1)
+    if len(labels) > MAX_QUERIES:
+        raise ValueError(f"Complete rankings are made for at most {MAX_QUERIES} labels")
+    query_ids = F.lit([query_id for _, query_id, _ in labels]).cast("array<bigint>")
+    n_relevant = F.map_from_arrays(query_ids, F.lit([n for _, _, n in labels]).cast("array<bigint>"))
+
+    weights = tf_idf(counts, vocabulary(counts, sum(n for _, _, n in labels)))
+    tf, weight, is_query = F.col("tf").cast("double"), F.col("weight"), F.array_contains(query_ids, F.col("doc_id"))
+    profiles = materialize(
+        weights.groupBy("doc_id", "label").agg(
+            F.sum(tf).alias("size"), F.sum(tf * tf).alias("square"), F.sum(weight * weight).alias("weight_square")
+        )
+    )
+    query_terms = weights.where(is_query).selectExpr("doc_id AS query_id", "term", "tf AS q_tf", "weight AS q_weight")
+    overlaps = (
+        counts.join(query_terms, "term")
+        .groupBy("query_id", "doc_id")
+        .agg(
+            F.sum(tf * F.col("q_tf")).alias("shared"),
+            F.sum(tf * F.col("q_weight") * F.col("q_weight") / F.col("q_tf")).alias("shared_weight"),
+        )
+    )
+    distances = F.create_map(*[part for name in schemes for part in (F.lit(name), F.round(_distance(name), DECIMALS))])
+    judged = (
+        profiles.select("*", F.explode(n_relevant).alias("query_id", "n_relevant"))
+        .join(profiles.where(is_query).select(F.col("doc_id").alias("query_id"), F.struct("*").alias("query")), "query_id")
+        .join(overlaps, ["query_id", "doc_id"], "left")
+        .withColumn("is_relevant", F.col("label") == F.col("query.label"))
+        .select("query_id", "doc_id", "n_relevant", "is_relevant", F.explode(distances).alias("scheme", "distance"))
+    )
+    sums = {"rank": F.lit(1), "hits": F.col("is_relevant").cast("int")}
+    return running_sums(judged, ["distance", "doc_id"], sums, ["query_id", "scheme"])
+
+
+def precision_recall_curves(rankings: DataFrame) -> DataFrame:
+    """``precision`` and ``recall`` at every rank, starting from rank 0 with precision 1 and recall 0."""
+    rank = F.col("at")
+    ranks = F.when(F.col("rank") == 1, F.array(F.lit(0), "rank")).otherwise(F.array("rank"))
+    return rankings.withColumn("at", F.explode(ranks)).select(
+        "query_id",
+        "scheme",
+        rank.alias("rank"),
+        F.when(rank > 0, F.col("doc_id")).alias("doc_id"),
+        F.when(rank > 0, F.col("hits") / rank).otherwise(1.0).alias("precision"),
+        F.when(rank > 0, F.col("hits") / F.col("n_relevant")).otherwise(0.0).alias("recall"),
+    )
+
+
+def ranking_scores(rankings: DataFrame, k: int, beta: float = 1.0) -> DataFrame:
+    """The confusion counts, ``precision``, ``recall`` and ``f_score`` at ``k``, and the trapezoid ``auc_pr``."""
+    rank, hits, is_relevant = F.col("rank"), F.col("hits"), F.col("is_relevant")
+    tp, fp = F.count_if((rank <= k) & is_relevant), F.count_if((rank <= k) & ~is_relevant)
+    fn, tn = F.count_if((rank > k) & is_relevant), F.count_if((rank > k) & ~is_relevant)
+    # Recall moves only at a relevant document, where the precision one rank earlier is known without a lag.
+    precision_before = F.coalesce(F.try_divide(hits - 1, rank - 1), F.lit(1.0))
+    strip = F.when(is_relevant, (precision_before + hits / rank) / 2 / F.col("n_relevant"))
+    return rankings.groupBy("query_id", "scheme").agg(
+        tp.alias("tp"),
+        fp.alias("fp"),
+        fn.alias("fn"),
+        tn.alias("tn"),
+        ratio_or_zero(tp, tp + fp).alias("precision"),
+        ratio_or_zero(tp, tp + fn).alias("recall"),
+        ratio_or_zero((1 + beta**2) * tp, (1 + beta**2) * tp + beta**2 * fn + fp).alias("f_score"),
+        F.sum(strip).alias("auc_pr"),
+    )

@@ -1,0 +1,64 @@
+"""Choosing a wanted number of sparse 0/1 features per segment by lasso."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.execution import task_count
+from tallyloom.operators.decomposition import dense_gram, gram_cells, sparse_rows
+from tallyloom.operators.features import distinct_values
+from tallyloom.operators.regression import solve_lasso
+
+MAX_CANDIDATES = 4096
+
+
+def _centred(cells: pa.Table, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features' covariance, and their covariance with the target, from the Gram cells of [X, y, 1]."""
+    gram = dense_gram(cells, n_features + 2)
+    gram /= gram[-1, -1]
+    covariance = gram[:-1, :-1] - np.outer(gram[-1, :-1], gram[-1, :-1])
+    return covariance[:-1, :-1], covariance[-1, :-1]
+
+
+def _select(cells: pa.Table, features: list[str], alphas: Sequence[float], wanted: int) -> pa.Table:
+    folds = [_centred(cells.filter(pc.field("fold") != fold), len(features)) for fold in pc.unique(cells["fold"])]
+    fits, best_alpha, least_miss = [np.zeros(len(features))] * len(folds), None, np.inf
+    for alpha in sorted(alphas, reverse=True):
+        fits = [solve_lasso(*fold, alpha, weights) for fold, weights in zip(folds, fits)]
+        surplus = np.count_nonzero(fits) - wanted * len(folds)
+        if abs(surplus) <= least_miss:
+            best_alpha, least_miss = alpha, abs(surplus)
+        # Twice the wanted number misses by more than selecting nothing, and weaker penalties select still more.
+        if surplus > wanted * len(folds):
+            break
+    weights = solve_lasso(*_centred(cells, len(features)), best_alpha, np.zeros(len(features)))
+    chosen = np.flatnonzero(weights)
+    segment = cells["segment"].take(np.zeros_like(chosen))
+    columns = [segment, pa.array(features).take(chosen), np.full(len(chosen), best_alpha), weights[chosen]]
+    return pa.table(columns, ["segment", "feature", "alpha", "weight"])
+
+
+def lasso_select(examples: DataFrame, indicators: DataFrame, alphas: Sequence[float], wanted: int) -> DataFrame:
+    """Per segment, the features that keep a weight: ``segment, feature, alpha, weight``.
+
+    ``examples`` has ``id, segment, fold, target`` and ``indicators`` an ``id, feature`` row per 1. The
+    alpha is the one whose fits, each leaving out a fold, keep nearest ``wanted`` features on average;
+    ties go to the lower. One pass sums a Gram matrix per fold, which serves all those fits.
+    """
+    ones = indicators.join(examples, "id", "left_semi").withColumn("weight", F.lit(1.0))
+    features = distinct_values(ones, "feature", MAX_CANDIDATES)
+    extras = [F.struct(F.lit(len(features) + at).alias("at"), value.cast("double").alias("weight")) for at, value in enumerate([F.col("target"), F.lit(1)])]
+    rows = examples.join(sparse_rows(ones, "id", "feature", features), "id", "left").where(F.lit(bool(features)))
+    rows = rows.withColumn("entries", F.concat(F.coalesce("entries", F.array()), F.array(*extras)))
+    return (
+        gram_cells(rows, ["segment", "fold"])
+        .repartition(task_count(examples.sparkSession), "segment")
+        .groupBy("segment")
+        .applyInArrow(
+            lambda cells: _select(cells, features, alphas, wanted), "segment int, feature string, alpha double, weight double"
+        )
+    )

@@ -1,0 +1,48 @@
+"""Preparing sentence pairs (keys, source_text, target_text) for training a translator."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.strings import spaced_sentence, without_accents
+from tallyloom.operators.ordering import number_rows
+
+SIDES = ("source", "target")
+# Ids 0 and 1 mark the start and the end of a sentence.
+END_MARKER = 1
+FIRST_WORD_ID = 2
+
+
+def short_pairs(pairs: DataFrame, max_tokens: int, target_prefixes: Sequence[str]) -> DataFrame:
+    """Normalise both sides, and keep the pairs under ``max_tokens`` whose target starts with a listed prefix."""
+    texts = [f"{side}_text" for side in SIDES]
+    kept = pairs.withColumns({name: spaced_sentence(without_accents(F.lower(name))) for name in texts})
+    kept = kept.where(F.col("target_text").rlike(rf"\A(?:{'|'.join(map(re.escape, target_prefixes))})"))
+    for name in texts:
+        kept = kept.where(F.regexp_count(name, F.lit("[^ ]+")).between(1, max_tokens - 1))
+    return kept
+
+
+def _tokens(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = pairs.unpivot(list(keys), [F.col(f"{side}_text").alias(side) for side in SIDES], "side", "text")
+    return sides.select(*keys, "side", F.posexplode(F.split("text", " ")).alias("at", "token"))
+
+
+def vocabularies(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``side``, each ``token`` with its count ``n`` and a ``token_id`` in order of first appearance."""
+    seen = _tokens(pairs, keys).groupBy("side", "token").agg(F.count("*").alias("n"), F.min(F.struct(*keys, "at")).alias("first"))
+    numbered = number_rows(seen, ["first"], "token_id", ["side"], start=FIRST_WORD_ID)
+    return numbered.select("side", "token", F.col("token_id").cast("int"), "n")
+
+
+def encode_pairs(pairs: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """Add ``source_ids`` and ``target_ids``: the tokens' ids followed by the end marker."""
+
+    def ids(side: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("at", "token_id"))))
+        return F.array_append(in_order["token_id"], END_MARKER).alias(f"{side}_ids")
+
+    encoded = _tokens(pairs, keys).join(vocabulary, ["side", "token"]).groupBy(*keys).agg(*map(ids, SIDES))
+    return pairs.join(encoded, list(keys))

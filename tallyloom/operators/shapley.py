@@ -1,0 +1,66 @@
+"""Exact Shapley values of a forest's probability against background rows (Lundberg et al., 2020).
+
+Mixing a row with a background row reaches a leaf only if every tested feature passes on one side. If
+``a`` features pass only for the row and ``b`` only for the background, the leaf is a game in which all
+``a`` must join and all ``b`` stay out, whose Shapley values have a closed form. No coalition is listed.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.operators.batches import from_matrix, to_matrix
+from tallyloom.operators.forests import Forest
+from tallyloom.operators.sampling import draw
+
+BACKGROUND_ROWS = 100
+
+
+def _joining_shares(most: int) -> np.ndarray:
+    """``[a, b]`` is the value of each of ``a`` players who must all join while ``b`` others stay out."""
+    return np.array([[1 / (a * math.comb(a + b, a)) if a else 0.0 for b in range(most + 1)] for a in range(most + 1)])
+
+
+def shapley_matrix(forest: Forest, points: np.ndarray, background: np.ndarray) -> np.ndarray:
+    """One value per row of ``points`` and feature. Rows that fail the same tests of a leaf are handled once."""
+    shares, values = _joining_shares(forest.depth), np.zeros(points.shape[::-1])
+    own_columns, background_columns = np.ascontiguousarray(points.T), np.ascontiguousarray(background.T)
+    for worth, ranges in forest.leaves():
+        if not worth or not ranges:
+            continue
+        features, bits = list(ranges), 1 << np.arange(len(ranges))
+        low, high = np.array(list(ranges.values())).T[:, :, None]
+        own_fails, other_fails = (
+            bits @ ((columns <= low) | (columns > high)) for columns in (own_columns[features], background_columns[features])
+        )
+        own, rows = np.unique(own_fails, return_inverse=True)
+        reachable = ((own[:, None] & other_fails) == 0) * (worth / len(background))
+        a, b = np.bitwise_count(other_fails), np.bitwise_count(own)[:, None]
+        gains = ((other_fails & bits[:, None]) > 0) @ (reachable * shares[a, b]).T
+        losses = ((own & bits[:, None]) > 0) * (reachable * shares[b, a]).sum(axis=1)
+        values[features] += (gains - losses)[:, rows]
+    return values.T
+
+
+def explained(rows: DataFrame, forest: Forest, features: Sequence[str], training: DataFrame, seed: int) -> DataFrame:
+    """Each of ``rows`` once per ``feature`` of its vector, with that ``value`` and its ``shapley_value``.
+
+    A row's values add up to its ``probability`` minus ``base_value``, the mean probability of a
+    background drawn from ``training`` (id, vector).
+    """
+    background = to_matrix(training.orderBy(draw(["id"], seed), "id").limit(BACKGROUND_ROWS).toArrow()["vector"])
+
+    @F.arrow_udf("array<double>")
+    def explain(vectors: pa.Array) -> pa.Array:
+        return from_matrix(shapley_matrix(forest, to_matrix(vectors), background))
+
+    return rows.withColumns({"probability": forest.probability(), "_values": explain("vector")}).select(
+        *rows.columns,
+        F.inline(F.arrays_zip(F.lit(list(features)), "vector", "_values")).alias("feature", "value", "shapley_value"),
+        F.lit(float(forest.predict(background).mean())).alias("base_value"),
+        "probability",
+    )

@@ -1,0 +1,121 @@
+"""Exact top-k cosine search between sparse vectors, given as rows of (id, feature, weight >= 0).
+
+Joining on the feature would shuffle one row per query, item and shared feature, which is quadratic in
+common words and busy users. Instead the queries are cut into blocks, and the items that share a feature
+with a block into as many shards as that block's work needs. Each such tile is multiplied inside a task,
+and only its best k per query leave it.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.execution import materialize
+from tallyloom.operators.batches import concatenated_ranges, in_tiles
+from tallyloom.operators.joins import attach
+from tallyloom.operators.ordering import top_k
+
+# Similarities that agree to this many decimals tie, and the lower id wins.
+DECIMALS = 9
+QUERY_ENTRIES_PER_BLOCK = 50_000
+ITEM_ENTRIES_PER_TILE = 250_000
+PRODUCTS_PER_TILE = 20_000_000
+_PRODUCTS_PER_STEP = 500_000
+
+
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The positive entries, scaled so that each vector has length 1, and stored for repeated use."""
+    positive = vectors.where(F.col("weight") > 0)
+    lengths = positive.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_length"))
+    scaled = positive.join(lengths, "id").withColumn("weight", F.col("weight") / F.col("_length"))
+    return materialize(scaled.drop("_length"))
+
+
+def most_similar(queries: DataFrame, items: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per query, up to ``k`` items of its group that share a feature: ``id, rank, neighbor_id, similarity``.
+
+    Both sides come from ``unit_vectors``. If they are the same DataFrame, no vector is its own neighbour.
+    """
+    skip_self, block, tile = queries is items, [*by, "block"], [*by, "block", "shard"]
+    n_blocks = queries.groupBy(*by).agg(F.ceil(F.count("*") / QUERY_ENTRIES_PER_BLOCK).alias("blocks"))
+    blocked = attach(queries, n_blocks, by).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    demand = materialize(
+        blocked.groupBy(*block, "feature")
+        .agg(F.count("*").alias("n_queries"))
+        .join(items.groupBy(*by, "feature").agg(F.count("*").alias("n_items")), [*by, "feature"])
+    )
+    products, entries = F.sum(F.col("n_queries") * F.col("n_items")), F.sum("n_items")
+    needed = F.ceil(F.greatest(products / PRODUCTS_PER_TILE, entries / ITEM_ENTRIES_PER_TILE))
+    shards = materialize(demand.groupBy(*block).agg(needed.alias("shards")))
+
+    query_side = blocked.join(shards, block).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    item_side = items.join(demand.join(shards, block), [*by, "feature"])
+    item_side = item_side.withColumn("shard", F.pmod(F.xxhash64("id", "block"), "shards"))
+    best = in_tiles(
+        *(side.select(*tile, "id", "feature", "weight") for side in (query_side, item_side)),
+        keys=tile,
+        compute=lambda left, right: _best_in_tile(left, right, k, skip_self),
+        schema="id bigint, neighbor_id bigint, similarity double, rounded double",
+        n_tiles=shards.agg(F.sum("shards")).first()[0] or 0,
+    )
+    return top_k(best, k, [F.desc("rounded"), "neighbor_id"], ["id"]).select("id", "rank", "neighbor_id", "similarity")
+
+
+def _entries(side: pa.Table, features: pa.Array, order: list[str]) -> tuple[np.ndarray, ...]:
+    """A side's distinct ids, and per entry its vector's number, its feature's number and its weight."""
+    coded = pa.table({"id": side["id"], "feature": pc.index_in(side["feature"], features), "weight": side["weight"]})
+    coded = coded.drop_null().sort_by([(name, "ascending") for name in order])
+    ids, numbers = np.unique(coded["id"].to_numpy(), return_inverse=True)
+    return ids, numbers, coded["feature"].to_numpy(), coded["weight"].to_numpy()
+
+
+def _sum_by_cell(cells: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order with their sums, by counting if they lie densely and else by sorting."""
+    first = cells.min()
+    if cells.max() - first < 16 * len(cells):
+        sums = np.bincount(cells - first, products)
+        filled = np.flatnonzero(sums)
+        return filled + first, sums[filled]
+    distinct, slots = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(slots, products)
+
+
+def _highest_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each row's ``k`` highest non-negative scores. Rows are sorted; earlier ties win."""
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    lengths, remaining, picks = np.diff(starts, append=len(rows)), scores.copy(), []
+    for _ in range(k):
+        tops = np.flatnonzero(remaining == np.repeat(np.maximum.reduceat(remaining, starts), lengths))
+        firsts = tops[np.searchsorted(tops, starts)]
+        picks.append(firsts[remaining[firsts] >= 0])
+        remaining[firsts] = -1
+    return np.concatenate(picks)
+
+
+def _best_in_tile(queries: pa.Table, items: pa.Table, k: int, skip_self: bool) -> pa.Table:
+    names = ["id", "neighbor_id", "similarity", "rounded"]
+    if not items.num_rows:
+        return pa.table([items["id"], items["id"], items["weight"], items["weight"]], names)
+    features = pc.unique(items["feature"]).sort()
+    query_ids, query_no, query_feature, query_weight = _entries(queries, features, ["id", "feature"])
+    item_ids, item_no, item_feature, item_weight = _entries(items, features, ["feature"])
+    first_item = np.searchsorted(item_feature, query_feature)
+    n_items = np.bincount(item_feature)[query_feature]
+
+    step_of_query = np.cumsum(np.bincount(query_no, n_items)) // _PRODUCTS_PER_STEP
+    found = []
+    for step in np.split(np.arange(len(query_no)), np.flatnonzero(np.diff(step_of_query[query_no])) + 1):
+        met = concatenated_ranges(first_item[step], n_items[step])
+        cells = np.repeat(query_no[step] * len(item_ids), n_items[step]) + item_no[met]
+        cells, sums = _sum_by_cell(cells, np.repeat(query_weight[step], n_items[step]) * item_weight[met])
+        rows, columns = np.divmod(cells, len(item_ids))
+        rounded = sums.round(DECIMALS)
+        if skip_self:
+            rounded[query_ids[rows] == item_ids[columns]] = -1
+        best = _highest_per_row(rows, rounded, k)
+        found.append(pa.table([query_ids[rows[best]], item_ids[columns[best]], sums[best], rounded[best]], names))
+    return pa.concat_tables(found)

@@ -1,0 +1,82 @@
+"""Term counts, TF-IDF weights, top terms and lexicon sentiment. Sparse vectors are rows of (id, term, weight)."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyloom.functions.columns import ColumnLike, as_column
+from tallyloom.functions.numbers import ratio_or_zero
+from tallyloom.functions.tokens import letter_words
+from tallyloom.operators.ordering import top_k
+
+# Sentiment constants of Hutto and Gilbert (2014): the effect of a negation, and the compound score's damping.
+NEGATION_FACTOR = -0.74
+COMPOUND_DAMPING = 15
+
+
+def term_counts(df: DataFrame, keys: Sequence[str], tokens: ColumnLike) -> DataFrame:
+    """One ``term, tf`` row per document and distinct token. Counting within the row saves a shuffle."""
+    terms, ends = F.col("_terms"), F.col("_ends")
+    run_ends = F.filter(F.sequence(F.lit(0), F.size(terms)), lambda at: ~F.get(terms, at - 1).eqNullSafe(F.get(terms, at)))
+    runs = F.transform(F.slice(ends, 2, F.size(ends)), lambda end, at: F.struct(terms[end - 1], end - ends[at]))
+    return (
+        df.select(*keys, F.sort_array(tokens).alias("_terms"))
+        .withColumn("_ends", run_ends)
+        .select(*keys, F.inline(runs).alias("term", "tf"))
+        .withColumn("tf", F.col("tf").cast("bigint"))
+    )
+
+
+def vocabulary(counts: DataFrame, n_documents: int, smooth: bool = False) -> DataFrame:
+    """Each ``term`` with ``df`` and ``idf``: ln(N / df), or if smooth ln((1 + N) / (1 + df)) + 1."""
+    df = F.count("*")
+    idf = F.ln((1 + n_documents) / (1 + df)) + 1 if smooth else F.ln(n_documents / df)
+    return counts.groupBy("term").agg(df.alias("df"), idf.alias("idf"))
+
+
+def tf_idf(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add each count's ``weight`` under the vocabulary ``terms``, dropping terms that it lacks."""
+    return counts.join(terms, "term").withColumn("weight", F.col("tf") * F.col("idf")).drop("idf")
+
+
+def unit_length(vectors: DataFrame, key: str, feature: str = "term") -> DataFrame:
+    """Scale each vector's ``weight`` to length 1. Adding in feature order keeps equal vectors exactly equal."""
+    whole = Window.partitionBy(key).orderBy(feature).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(whole))
+    return vectors.withColumn("weight", ratio_or_zero("weight", length))
+
+
+def top_terms(terms: DataFrame, k: int, by: Sequence[str], amount: ColumnLike) -> DataFrame:
+    """The ``k`` terms with the highest total ``amount`` in each group: ``rank, term, n``."""
+    totals = terms.groupBy(*by, "term").agg(F.sum(as_column(amount)).alias("n"))
+    return top_k(totals, k, [F.desc("n"), "term"], by).select(*by, "rank", "term", "n")
+
+
+def sentiment(df: DataFrame, text: str, lexicon: DataFrame, negations: Collection[str]) -> DataFrame:
+    """Replace ``text`` by its ``neg, neu, pos`` shares and ``compound`` score under ``lexicon`` (word, value).
+
+    Each distinct text is scored once. The lexicon is joined, so it may be of any size.
+    """
+    digest = F.unhex(F.sha2(text, 256)).alias("_digest")
+    texts = df.where(F.col(text).isNotNull()).select(text).distinct().select(digest, letter_words(text).alias("_words"))
+    words = F.arrays_zip("_words", F.slice(F.array_prepend("_words", ""), 1, F.size("_words")))
+    value = F.when(F.col("_before").isin(*negations), F.col("value") * NEGATION_FACTOR).otherwise(F.col("value"))
+    tallies = (
+        texts.select("_digest", F.size("_words").alias("_n"), F.inline(words).alias("word", "_before"))
+        .join(lexicon.where(F.col("value") != 0), "word")
+        .groupBy("_digest")
+        .agg(
+            F.sum(F.when(value < 0, 1 - value).otherwise(0)).alias("neg"),
+            (F.max("_n") - F.count("*")).alias("neu"),
+            F.sum(F.when(value > 0, 1 + value).otherwise(0)).alias("pos"),
+            F.round(F.sum(value), 2).alias("_sum"),
+        )
+    )
+    sides, others = ["neg", "neu", "pos"], [name for name in df.columns if name != text]
+    shares = [ratio_or_zero(side, sum(map(F.col, sides))).alias(side) for side in sides]
+    compound = ratio_or_zero("_sum", F.sqrt(F.col("_sum") ** 2 + COMPOUND_DAMPING)).alias("compound")
+    # Rows without text, often the majority, bypass the join instead of piling up on its null key.
+    scored = df.where(F.col(text).isNotNull()).select(*others, digest).join(tallies, "_digest", "left")
+    blank = df.where(F.col(text).isNull()).select(others)
+    return scored.unionByName(blank, allowMissingColumns=True).select(*others, *shares, compound)

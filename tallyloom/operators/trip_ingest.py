@@ -1,0 +1,91 @@
+"""Deciding what a feed of rides adds to the stored trips and drivers."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.dates import clock_first_time
+from tallyloom.functions.numbers import finite
+from tallyloom.functions.strings import match_key, strip, title_case
+from tallyloom.operators.cleaning import keep_first
+from tallyloom.operators.ordering import number_rows
+
+# Two rides of one driver are the same ride if they agree in all of these.
+RIDE_FIELDS = (
+    "pickup_time",
+    "dropoff_time",
+    "passenger_count",
+    "pickup_loc_id",
+    "dropoff_loc_id",
+    "trip_distance",
+    "fare_amount",
+)
+
+
+def with_times(trips: DataFrame) -> DataFrame:
+    """Add ``pickup_time`` and ``dropoff_time``, null where the stored text is unreadable."""
+    return trips.withColumns({f"{end}_time": clock_first_time(f"{end}_datetime") for end in ("pickup", "dropoff")})
+
+
+def driver_key() -> Column:
+    """The form in which a stored driver's name is matched: ``last, given`` in lower case."""
+    return match_key(F.concat_ws(", ", "last_name", "given_name"))
+
+
+def next_id(ids: DataFrame) -> Column:
+    """One more than the highest of a single column of ids, or 1 if there is none."""
+    return ids.agg(F.coalesce(F.max(ids.columns[0]), F.lit(0)) + 1).scalar()
+
+
+def resolve_feed(feed: DataFrame, drivers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add parsed times, location ids, ``driver_key``, ``driver_id`` (null if unseen) and ``problem``.
+
+    ``problem`` says why a row is invalid and is null for valid rows. Of equal stored names the lowest id wins.
+    """
+    known_drivers = drivers.groupBy(driver_key().alias("driver_key")).agg(F.min("driver_id").alias("driver_id"))
+    known_places = locations.groupBy(match_key("loc_name")).agg(F.min("location_id"))
+    rides = with_times(feed).withColumn("driver_key", match_key("driver")).join(known_drivers, "driver_key", "left")
+    for end in ("pickup", "dropoff"):
+        places = known_places.toDF("place_key", f"{end}_loc_id")
+        rides = rides.withColumn("place_key", match_key(f"{end}_loc_name")).join(places, "place_key", "left")
+
+    name_parts = F.split("driver_key", ", ")
+    required = {
+        "driver is not 'Last, Given'": F.when((F.size(name_parts) == 2) & ~F.array_contains(name_parts, ""), True),
+        "unreadable pickup time": F.col("pickup_time"),
+        "unreadable drop-off time": F.col("dropoff_time"),
+        "no passenger count": F.col("passenger_count"),
+        "unknown pickup location": F.col("pickup_loc_id"),
+        "unknown drop-off location": F.col("dropoff_loc_id"),
+        "no finite distance": finite("trip_distance"),
+        "no finite fare": finite("fare_amount"),
+    }
+    problem = F.coalesce(*[F.when(value.isNull(), reason) for reason, value in required.items()])
+    return rides.drop("place_key").withColumn("problem", problem)
+
+
+def new_drivers(resolved: DataFrame, first_id: Column) -> DataFrame:
+    """The unseen drivers of valid rides, with tidy names and ids in the order of their first ride."""
+    unseen = resolved.where(F.col("problem").isNull() & F.col("driver_id").isNull())
+    firsts = keep_first(unseen.select("driver_key", "feed_index", "driver"), ["driver_key"], "feed_index")
+    name_parts = F.split(title_case(strip("driver")), ", ")
+    return number_rows(firsts, ["feed_index"], "driver_id", start=first_id).select(
+        "driver_id", name_parts[1].alias("given_name"), name_parts[0].alias("last_name"), "driver_key"
+    )
+
+
+def new_trips(resolved: DataFrame, trips: DataFrame) -> DataFrame:
+    """The first copy of each valid ride that ``trips`` lacks, with the next ``trip_id`` in feed order."""
+    valid = resolved.where(F.col("problem").isNull())
+    rides = valid.select("feed_index", "driver_key", "driver_id", "pickup_datetime", "dropoff_datetime", *RIDE_FIELDS)
+    firsts = keep_first(rides, ["driver_key", *RIDE_FIELDS], "feed_index")
+    unstored = firsts.join(with_times(trips), ["driver_id", *RIDE_FIELDS], "left_anti")
+    return number_rows(unstored, ["feed_index"], "trip_id", start=next_id(trips.select("trip_id")))
+
+
+def feed_report(resolved: DataFrame, added: DataFrame) -> DataFrame:
+    """Every feed row's ``status`` (added, duplicate or invalid), its ``trip_id`` or else the ``reason``."""
+    is_duplicate = F.col("problem").isNull() & F.col("trip_id").isNull()
+    status = F.when(is_duplicate, "duplicate").when(F.col("problem").isNull(), "added").otherwise("invalid")
+    reason = F.when(is_duplicate, "stored or sent before").otherwise(F.col("problem"))
+    outcomes = resolved.join(added.select("feed_index", "trip_id"), "feed_index", "left")
+    return outcomes.select("feed_index", status.alias("status"), "trip_id", reason.alias("reason"))

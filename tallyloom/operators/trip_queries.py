@@ -1,0 +1,172 @@
+"""Searches, exports and traffic statistics over stored trips."""
+
+import math
+from collections.abc import Mapping
+from datetime import datetime
+from functools import reduce
+from numbers import Real
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.execution import materialize
+from tallyloom.functions.dates import weekday_name
+from tallyloom.functions.strings import capitalize
+from tallyloom.operators.ordering import rank_rows
+from tallyloom.operators.trip_ingest import RIDE_FIELDS, with_times
+
+TIME_FORMAT = "%H:%M:%S,%d-%m-%Y"
+TIME_FIELDS = {"pickup_datetime": "pickup_time", "dropoff_datetime": "dropoff_time"}
+NUMBER_FIELDS = ("driver_id", "passenger_count", "trip_distance", "fare_amount")
+
+Criteria = Mapping[str, object]
+TimeRange = tuple[str | None, str | None]
+
+
+class TripError(ValueError):
+    """A request that the trip store refuses."""
+
+
+def _time_bound(text: object) -> Column:
+    try:
+        return F.lit(datetime.strptime(text, TIME_FORMAT).isoformat()).cast("timestamp_ntz")
+    except (TypeError, ValueError):
+        raise TripError(f"{text!r} is not a time like '08:05:00,02-01-2023'") from None
+
+
+def _number_bound(number: object) -> Column:
+    if isinstance(number, bool) or not isinstance(number, Real) or math.isnan(number):
+        raise TripError(f"{number!r} is not a number")
+    return F.lit(number)
+
+
+def _ends(bounds: object) -> tuple[object, object]:
+    if not isinstance(bounds, tuple | list) or len(bounds) != 2:
+        raise TripError(f"A range is a (low, high) pair with None for an open end, not {bounds!r}")
+    return bounds[0], bounds[1]
+
+
+def _condition(criteria: Criteria) -> Column:
+    conditions = []
+    for field, wanted in criteria.items():
+        if field not in (*TIME_FIELDS, *NUMBER_FIELDS):
+            raise TripError(f"Trips cannot be searched by {field!r}")
+        bound = _time_bound if field in TIME_FIELDS else _number_bound
+        value = F.col(TIME_FIELDS.get(field, field))
+        if not isinstance(wanted, tuple | list):
+            conditions.append(value == bound(wanted))
+            continue
+        low, high = _ends(wanted)
+        if low is not None:
+            # Spark orders NaN above every number, so a lower bound alone would let it through.
+            conditions.append(value >= bound(low) if field in TIME_FIELDS else (value >= bound(low)) & ~F.isnan(value))
+        if high is not None:
+            conditions.append(value <= bound(high))
+    if not conditions:
+        raise TripError("A search needs at least one condition")
+    return reduce(and_, conditions)
+
+
+def _names_where(conditions: Mapping[str, Column]) -> Column:
+    """One row per name whose condition holds, so that a single scan serves them all."""
+    return F.explode(F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()])))
+
+
+def search_trips(trips: DataFrame, searches: Mapping[str, Criteria]) -> DataFrame:
+    """Run named searches in one scan, giving ``search_name``, ``position`` and each match with parsed times.
+
+    A search maps fields to an exact value or an inclusive ``(low, high)`` range, where None is an open
+    end. Its matches are ranked by the searched fields in the order given, then by ``trip_id``.
+    """
+    if not searches:
+        raise TripError("There is nothing to search for")
+    conditions = {name: _condition(criteria) for name, criteria in searches.items()}
+    sort_keys = {
+        f"_key_{at}": F.when(F.col("search_name") == name, F.struct(*[TIME_FIELDS.get(key, key) for key in criteria]))
+        for at, (name, criteria) in enumerate(searches.items())
+    }
+    columns = ["trip_id", "driver_id", *RIDE_FIELDS]
+    matches = with_times(trips).where(reduce(or_, conditions.values()))
+    named = materialize(matches.select(_names_where(conditions).alias("search_name"), *columns))
+    ranked = rank_rows(named.withColumns(sort_keys), [*sort_keys, "trip_id"], "position", ["search_name"])
+    return ranked.select("search_name", "position", *columns)
+
+
+def with_names(trips: DataFrame, drivers: DataFrame, locations: DataFrame) -> DataFrame:
+    """The trips with names in place of ids. An unknown id gives a null name and keeps its row."""
+    names = drivers.select(
+        "driver_id", capitalize("last_name").alias("driver_lastname"), capitalize("given_name").alias("driver_givenname")
+    )
+    return _with_location_names(trips.join(names, "driver_id", "left"), locations, "left").select(
+        "trip_id",
+        "driver_lastname",
+        "driver_givenname",
+        "pickup_datetime",
+        "dropoff_datetime",
+        "passenger_count",
+        "pickup_loc_name",
+        "dropoff_loc_name",
+        "trip_distance",
+        "fare_amount",
+    )
+
+
+def _with_location_names(rows: DataFrame, locations: DataFrame, how: str) -> DataFrame:
+    for end in ("pickup", "dropoff"):
+        names = locations.select("location_id", "loc_name").toDF(f"{end}_loc_id", f"{end}_loc_name")
+        rows = rows.join(names, f"{end}_loc_id", how)
+    return rows
+
+
+def weekday_statistics(trips: DataFrame, drivers: DataFrame, stat: str = "all") -> DataFrame:
+    """Mean trips per active date by weekday: overall (``trip``), per ``passenger`` count, per ``driver``, or all.
+
+    Trips without a fare make a date active but are not counted.
+    """
+    groupings = {
+        "trip": ([], F.lit("all")),
+        "passenger": (["passenger_count"], F.col("passenger_count").cast("string")),
+        "driver": (["driver_id"], F.col("driver_name")),
+    }
+    if stat != "all":
+        if stat not in groupings:
+            raise TripError(f"{stat!r} is not one of {', '.join(groupings)} and all")
+        groupings = {stat: groupings[stat]}
+
+    keys = [key for needed, _ in groupings.values() for key in needed]
+    daily = with_times(trips).groupBy(F.to_date("pickup_time").alias("day"), *keys).agg(F.count("fare_amount").alias("n"))
+    if "driver" in groupings:
+        name = F.concat_ws(", ", capitalize("last_name"), capitalize("given_name"))
+        daily = daily.join(drivers.select("driver_id", name.alias("driver_name")), "driver_id", "left")
+    labels = F.create_map(*[part for name, (_, label) in groupings.items() for part in (F.lit(name), label)])
+    return (
+        daily.select(F.explode(labels).alias("stat", "group_key"), "day", "n")
+        .dropna()
+        .groupBy("stat", "group_key", weekday_name("day").alias("weekday"))
+        .agg(F.count_distinct("day").alias("n_dates"), (F.sum("n") / F.count_distinct("day")).alias("avg_trips"))
+    )
+
+
+def origin_destination(trips: DataFrame, locations: DataFrame, periods: Mapping[str, TimeRange]) -> DataFrame:
+    """Per period and pair of location names: ``n_trips`` and ``avg_daily_trips`` over the dates that have one.
+
+    A period ``(start, end)`` holds the trips picked up from ``start`` and dropped off by ``end``.
+    """
+
+    def within(bounds: TimeRange) -> Column:
+        start, end = _ends(bounds)
+        begun = F.col("pickup_time").isNotNull() if start is None else F.col("pickup_time") >= _time_bound(start)
+        return begun if end is None else begun & (F.col("dropoff_time") <= _time_bound(end))
+
+    daily = (
+        with_times(trips)
+        .withColumn("period", _names_where({name: within(bounds) for name, bounds in periods.items()}))
+        .groupBy("period", "pickup_loc_id", "dropoff_loc_id", F.to_date("pickup_time").alias("day"))
+        .count()
+    )
+    return (
+        _with_location_names(daily, locations, "inner")
+        .groupBy("period", "dropoff_loc_name", "pickup_loc_name")
+        .agg(F.sum("count").alias("n_trips"), (F.sum("count") / F.count_distinct("day")).alias("avg_daily_trips"))
+    )
