@@ -1,4 +1,7 @@
-"""Lets functions accept a column or its name, as Spark's own do."""
+"""Small conveniences for building column expressions."""
+
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,4 +10,10 @@ ColumnLike = Column | str
 
 
 def as_column(value: ColumnLike) -> Column:
+    """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
+    """A constant map. Sent as one text, it takes a single call to the JVM however many entries it has."""
+    return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {value_type}>")

@@ -43,8 +43,8 @@ def without_words(tokens: ColumnLike, stop_words: Collection[str]) -> Column:
 
 def lemmatized(tokens: ColumnLike, lemmas: Mapping[str, str]) -> Column:
     """Replace the tokens that ``lemmas`` lists by their base forms."""
-    table = F.create_map(*[F.lit(word) for pair in lemmas.items() for word in pair]).cast("map<string,string>")
-    return F.transform(tokens, lambda token: F.coalesce(F.try_element_at(table, token), token))
+    base_forms = literal_map(lemmas, "string")
+    return F.transform(tokens, lambda token: F.when(token.isin(*lemmas), base_forms[token]).otherwise(token))
 
 
 def with_adjacent_pairs(tokens: ColumnLike) -> Column:

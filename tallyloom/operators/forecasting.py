@@ -67,31 +67,37 @@ class LagForecast:
         return expand_rows(packed, self.by, forecast, columns)
 
 
-def _best_split(x: np.ndarray, y: np.ndarray) -> tuple[int, float] | None:
-    """The column and threshold that lower the squared error most, if any does."""
-    order = np.argsort(x, axis=0, kind="stable")
-    in_order = np.take_along_axis(x, order, axis=0)
-    n_left = np.arange(1, len(y))[:, None]
-    gain = np.cumsum((y - y.mean())[order], axis=0)[:-1] ** 2 / (n_left * (len(y) - n_left))
-    gain[in_order[1:] == in_order[:-1]] = 0
-    if not gain.any():
-        return None
-    row, column = divmod(gain.argmax(), x.shape[1])
-    below, above = in_order[row : row + 2, column]
-    return column, min((below + above) / 2, np.nextafter(above, below))
+def _best_cuts(nodes: np.ndarray, x: np.ndarray, residuals: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the largest drop in squared error that a threshold on ``x`` achieves, and that threshold."""
+    by_x = np.argsort(x)
+    order = by_x[np.argsort(nodes[by_x].astype(np.min_scalar_type(n_nodes)), kind="stable")]
+    nodes, x, sizes = nodes[order], x[order], np.bincount(nodes)
+    cuts = np.flatnonzero((nodes[1:] == nodes[:-1]) & (x[1:] > x[:-1]))
+    n_right = np.cumsum(sizes)[nodes[cuts]] - cuts - 1
+    # Each node's residuals add up to 0, so one running sum serves all nodes.
+    gains = np.cumsum(residuals[order])[cuts] ** 2 * (1 / n_right + 1 / (sizes[nodes[cuts]] - n_right))
+    best, thresholds = np.zeros(n_nodes), np.full(n_nodes, np.inf)
+    np.maximum.at(best, nodes[cuts], gains)
+    cuts = cuts[gains == best[nodes[cuts]]]
+    thresholds[nodes[cuts]] = np.minimum((x[cuts] + x[cuts + 1]) / 2, np.nextafter(x[cuts + 1], -np.inf))
+    return best, thresholds
 
 
 def _forest(x: np.ndarray, y: np.ndarray, is_training: np.ndarray, trees: int, depth: int, seed: int) -> np.ndarray:
-    """Mean prediction for all rows of bootstrapped trees that try a third of the features per split."""
-    random, training, total = np.random.default_rng(seed), np.flatnonzero(is_training), np.zeros(len(y))
-    nodes = [(random.choice(training, len(training)), np.arange(len(y)), depth) for _ in range(trees)]
-    while nodes:
-        sample, rows, levels_left = nodes.pop()
-        tried = random.permutation(x.shape[1])[: -(-x.shape[1] // 3)]
-        split = _best_split(x[sample[:, None], tried], y[sample]) if levels_left else None
-        if split is None:
-            total[rows] += y[sample].mean()
-            continue
-        goes_left = x[:, tried[split[0]]] <= split[1]
-        nodes += [(sample[side[sample]], rows[side[rows]], levels_left - 1) for side in (goes_left, ~goes_left)]
-    return np.clip(total / trees, y[training].min(), y[training].max())
+    """Mean prediction for all rows of bootstrapped trees that try a third of the features per split.
+
+    The trees grow together, level by level; ``nodes`` holds each row's current node in each tree.
+    """
+    random, (n_rows, width) = np.random.default_rng(seed), x.shape
+    drawn = random.choice(np.flatnonzero(is_training), trees * is_training.sum())
+    drawn_for = np.repeat(np.arange(trees), is_training.sum())
+    nodes = np.tile(np.arange(trees)[:, None], n_rows)
+    for level in range(depth + 1):
+        n_nodes, holding = trees << level, nodes[drawn_for, drawn]
+        means = np.bincount(holding, y[drawn]) / np.maximum(np.bincount(holding), 1)
+        if level < depth:
+            cuts = np.array([_best_cuts(holding, column[drawn], y[drawn] - means[holding], n_nodes) for column in x.T])
+            is_tried = 3 * random.random((width, n_nodes)).argsort(axis=0) < width
+            feature = np.where(is_tried, cuts[:, 0], -1).argmax(axis=0)[nodes]
+            nodes = 2 * nodes + (x[np.arange(n_rows), feature] > cuts[feature, 1, nodes])
+    return np.clip(means[nodes].mean(axis=0), y[is_training].min(), y[is_training].max())

@@ -12,27 +12,36 @@ from tallyloom.operators.graphs.packed import PackedGraph, pack
 from tallyloom.operators.graphs.structure import arcs, degrees, node_type, split_by_size
 
 MAX_TASK_EDGES = 100_000
-# Values grow at most by the highest degree per step, so they cannot overflow between two scalings.
-_STEPS_PER_CHECKPOINT = 10
+# Iteration by joins ends early once the remaining steps, at the current pace, would change less than this.
+SETTLED = 1e-9
+_STEPS_PER_CHECKPOINT = 5
+_NEIGHBORS_PER_ROW = 10_000
+
+
+def _neighbor_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's neighbours and the node itself as ``targets``; a hub's are spread over several rows."""
+    links = arcs(edges).unionByName(nodes.withColumn("neighbor", F.col("node")))
+    rows = links.groupBy("graph", "node").agg(F.ceil(F.count("*") / _NEIGHBORS_PER_ROW).alias("rows"))
+    by_row = links.join(rows, ["graph", "node"]).groupBy("graph", "node", F.pmod(F.xxhash64("neighbor"), "rows"))
+    return by_row.agg(F.collect_list("neighbor").alias("targets")).select("graph", "node", "targets")
 
 
 def eigenvector_by_joins(edges: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
-    """The ``eigenvector`` value of each ``graph, node`` in ``nodes``, which may include unlinked ones.
-
-    The arcs are partitioned once and stay in place; a step shuffles only partial sums.
-    """
-    key, nodes = ["graph", "node"], nodes.select("graph", "node")
-    links = arcs(edges).unionByName(nodes.withColumn("neighbor", F.col("node"))).repartition(*key).persist()
-    values = nodes.withColumn("value", F.lit(1.0))
-    try:
-        for step in range(1, steps + 1):
-            values = links.join(values.hint("shuffle_hash"), key).groupBy("graph", "neighbor").sum("value").toDF(*key, "value")
-            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-                values = materialize(values)
-                lengths = values.groupBy("graph").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-                values = values.join(lengths, "graph").select(*key, (F.col("value") / F.col("length")).alias("value"))
-    finally:
-        links.unpersist()
+    """The ``eigenvector`` value of each ``graph, node`` in ``nodes``, which may include unlinked ones."""
+    key, value = ["graph", "node"], F.col("value")
+    lists = materialize(_neighbor_lists(edges, nodes.select(key)))
+    values = nodes.select(*key, F.lit(1.0).alias("value"))
+    while steps > 0:
+        before = values.withColumnRenamed("value", "before")
+        for _ in range(min(steps, _STEPS_PER_CHECKPOINT)):
+            passed_on = lists.join(values, key).selectExpr("graph", "explode(targets) AS node", "value")
+            values, steps = passed_on.groupBy(key).agg(F.sum(value).alias("value")), steps - 1
+        values = materialize(values)
+        lengths = values.groupBy("graph").agg(F.sqrt(F.sum(value * value)).alias("length"))
+        values = values.join(lengths, "graph").selectExpr(*key, "value / length AS value")
+        pace = F.abs(value - F.col("before")) / _STEPS_PER_CHECKPOINT
+        if values.join(before, key).where(pace * steps > SETTLED).isEmpty():
+            break
     return values.withColumnRenamed("value", "eigenvector")
 
 

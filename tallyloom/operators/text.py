@@ -1,13 +1,14 @@
 """Term counts, TF-IDF weights, top terms and lexicon sentiment. Sparse vectors are rows of (id, term, weight)."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnLike, as_column
+from tallyloom.functions.columns import ColumnLike, literal_map
 from tallyloom.functions.numbers import ratio_or_zero
 from tallyloom.functions.tokens import letter_words
+from tallyloom.functions.vectors import total
 from tallyloom.operators.ordering import top_k
 
 # Sentiment constants of Hutto and Gilbert (2014): the effect of a negation, and the compound score's damping.
@@ -49,34 +50,27 @@ def unit_length(vectors: DataFrame, key: str, feature: str = "term") -> DataFram
 
 def top_terms(terms: DataFrame, k: int, by: Sequence[str], amount: ColumnLike) -> DataFrame:
     """The ``k`` terms with the highest total ``amount`` in each group: ``rank, term, n``."""
-    totals = terms.groupBy(*by, "term").agg(F.sum(as_column(amount)).alias("n"))
+    totals = terms.groupBy(*by, "term").agg(F.sum(amount).alias("n"))
     return top_k(totals, k, [F.desc("n"), "term"], by).select(*by, "rank", "term", "n")
 
 
-def sentiment(df: DataFrame, text: str, lexicon: DataFrame, negations: Collection[str]) -> DataFrame:
-    """Replace ``text`` by its ``neg, neu, pos`` shares and ``compound`` score under ``lexicon`` (word, value).
-
-    Each distinct text is scored once. The lexicon is joined, so it may be of any size.
-    """
-    digest = F.unhex(F.sha2(text, 256)).alias("_digest")
-    texts = df.where(F.col(text).isNotNull()).select(text).distinct().select(digest, letter_words(text).alias("_words"))
-    words = F.arrays_zip("_words", F.slice(F.array_prepend("_words", ""), 1, F.size("_words")))
-    value = F.when(F.col("_before").isin(*negations), F.col("value") * NEGATION_FACTOR).otherwise(F.col("value"))
-    tallies = (
-        texts.select("_digest", F.size("_words").alias("_n"), F.inline(words).alias("word", "_before"))
-        .join(lexicon.where(F.col("value") != 0), "word")
-        .groupBy("_digest")
-        .agg(
-            F.sum(F.when(value < 0, 1 - value).otherwise(0)).alias("neg"),
-            (F.max("_n") - F.count("*")).alias("neu"),
-            F.sum(F.when(value > 0, 1 + value).otherwise(0)).alias("pos"),
-            F.round(F.sum(value), 2).alias("_sum"),
-        )
-    )
-    sides, others = ["neg", "neu", "pos"], [name for name in df.columns if name != text]
-    shares = [ratio_or_zero(side, sum(map(F.col, sides))).alias(side) for side in sides]
+def sentiment(df: DataFrame, text: str, lexicon: Mapping[str, float], negations: Collection[str]) -> DataFrame:
+    """Replace ``text`` by its ``neg, neu, pos`` shares and its ``compound`` score, without any shuffle."""
+    values = literal_map(lexicon, "double")
+
+    def value(word: Column, at: Column) -> Column:
+        factor = F.when(F.get("_words", at - 1).isin(*negations), NEGATION_FACTOR).otherwise(1.0)
+        return F.when(word.isin(*lexicon), values[word] * factor)
+
+    def strength(sign: int) -> Column:
+        return total(F.transform("_values", lambda v: F.when(sign * v > 0, sign * v + 1).otherwise(0.0)))
+
+    tallies = {"neg": strength(-1), "neu": F.size("_words") - F.size("_values"), "pos": strength(1)}
+    shares = [ratio_or_zero(side, sum(map(F.col, tallies))).alias(side) for side in tallies]
     compound = ratio_or_zero("_sum", F.sqrt(F.col("_sum") ** 2 + COMPOUND_DAMPING)).alias("compound")
-    # Rows without text, often the majority, bypass the join instead of piling up on its null key.
-    scored = df.where(F.col(text).isNotNull()).select(*others, digest).join(tallies, "_digest", "left")
-    blank = df.where(F.col(text).isNull()).select(others)
-    return scored.unionByName(blank, allowMissingColumns=True).select(*others, *shares, compound)
+    return (
+        df.withColumn("_words", letter_words(text))
+        .withColumn("_values", F.filter(F.transform("_words", value), lambda v: v != 0))
+        .withColumns({**tallies, "_sum": F.round(total("_values"), 2)})
+        .select(*df.drop(text).columns, *shares, compound)
+    )

@@ -13,7 +13,7 @@ from tallyloom.operators.ordering import top_k
 from tallyloom.operators.text import sentiment, top_terms
 from tallyloom.sources import schemas
 from tallyloom.sources.files import read_csv
-from tallyloom.sources.tables import StagedTable, read_table, small_table
+from tallyloom.sources.tables import StagedTable, read_table
 
 ACTIVE_USER_RATINGS = 100
 PLAUSIBLE_YEARS = (1970, 2022)
@@ -149,6 +149,5 @@ def review_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every review's text as negative, neutral and positive."""
-    reviews = read_table(spark, data_dir, "reviews").select("review_id", "review_text")
-    lexicon = small_table(spark, SENTIMENT_LEXICON.items(), "word string, value double")
-    return sentiment(reviews, "review_text", lexicon, NEGATIONS)
+    reviews = spread(read_table(spark, data_dir, "reviews").select("review_id", "review_text"))
+    return sentiment(reviews, "review_text", SENTIMENT_LEXICON, NEGATIONS)
