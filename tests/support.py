@@ -7,12 +7,15 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.sources.schemas import NUTRIENTS
+
 # Per table: the columns that are never null, the one whose first value gets a third of the rows, and
 # whether whole rows may repeat.
 ROUGHENING = {
@@ -109,3 +112,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert result.columns == columns
     assert rows
     assert_rows(result, rows)
+
+
+def measured_recipes(data_dir: str) -> pd.DataFrame:
+    """The category and nutrients of the recipes whose nutrients are all finite, by id."""
+    recipes = pd.read_parquet(f"{data_dir}/recipes.parquet", columns=["recipe_id", "category", *NUTRIENTS])
+    return recipes[np.isfinite(recipes[list(NUTRIENTS)]).all(axis=1)].set_index("recipe_id").sort_index()
+
+
+def assert_is_lasso_minimum(x: np.ndarray, y: np.ndarray, weights: np.ndarray, alpha: float) -> None:
+    """No feature correlates with the residual by more than alpha, and those with a weight exactly so."""
+    residual = y - x @ weights
+    pull = x.T @ (residual - residual.mean()) / len(y) / alpha
+    assert np.abs(pull).max() <= 1 + 1e-5
+    assert np.allclose(pull[weights != 0], np.sign(weights[weights != 0]), atol=1e-5)
