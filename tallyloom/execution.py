@@ -41,6 +41,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for results that are large or are joined to large ones.
+
+    It costs a little more to set up. In return it is read by column and tells the optimizer its true
+    size, where a checkpoint keeps an estimate that may be far off in either direction.
+    """
+    folder = new_folder(df.sparkSession, "intermediate")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> int:
     """Tasks for a compute-bound stage: one per core, and more once ``work`` outgrows them.
 

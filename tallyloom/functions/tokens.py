@@ -1,6 +1,6 @@
 """Tokenizers. Each lower-cases a whole text and returns its tokens in order; null gives null."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,8 +47,16 @@ def lemmatized(tokens: ColumnLike, lemmas: Mapping[str, str]) -> Column:
     return F.transform(tokens, lambda token: F.when(token.isin(*lemmas), base_forms[token]).otherwise(token))
 
 
+def _adjacent(tokens: ColumnLike, combine: Callable[[Column, Column], Column]) -> Column:
+    n_pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
+    return F.zip_with(F.slice(tokens, 1, n_pairs), F.slice(tokens, 2, n_pairs), combine)
+
+
 def with_adjacent_pairs(tokens: ColumnLike) -> Column:
     """The tokens, followed by each adjacent pair joined by a space."""
-    n_pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(tokens, 1, n_pairs), F.slice(tokens, 2, n_pairs), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(tokens, pairs)
+    return F.concat(tokens, _adjacent(tokens, lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def hashed_words_and_pairs(tokens: ColumnLike) -> Column:
+    """The same terms as 64-bit hashes, which sort and shuffle faster where their text is never needed."""
+    return F.concat(F.transform(tokens, lambda token: F.xxhash64(token)), _adjacent(tokens, lambda a, b: F.xxhash64(a, b)))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize
+from tallyloom.execution import as_table, materialize, spread
 from tallyloom.operators.batches import Batches, from_matrix
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import running_sums
@@ -25,15 +25,15 @@ def corpus_pieces(documents: DataFrame, key: str, text: str, train_share: Fracti
     """
     texts = documents.where(F.col(text).isNotNull()).select(key, F.concat(text, F.lit("\n")).alias("text"))
     sizes = materialize(texts.select(key, F.length("text").alias("size")))
-    ends = materialize(running_sums(sizes, [key], {"end": "size"}))
+    ends = as_table(running_sums(sizes, [key], {"end": "size"}))
     border = math.floor((ends.agg(F.max("end")).first()[0] or 0) * train_share)
 
     start = F.col("end") - F.col("size")
     n_train = F.greatest(F.least(border - start, "size"), F.lit(0)).cast("int")
     train = (F.lit("train"), start, F.left("text", n_train))
     val = (F.lit("val"), start + n_train - border, F.substr("text", n_train + 1))
-    pieces = texts.join(ends, key).select(F.stack(F.lit(2), *train, *val).alias("split", "offset", "text"))
-    return pieces.where(F.col("text") != "")
+    pieces = F.stack(F.lit(2), *train, *val).alias("split", "offset", "text")
+    return spread(texts).join(ends, key).select(pieces).where(F.col("text") != "")
 
 
 def _code_points(texts: pa.Array) -> np.ndarray:

@@ -5,6 +5,7 @@ worked on inside the task that reads it, and only the resulting counts and masks
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
@@ -22,6 +23,8 @@ WHITE = 0xFFFFFF
 EDGE_NEIGHBORS = ((-1, 0), (0, -1), (0, 1), (1, 0))
 CORNER_NEIGHBORS = ((-1, -1), (-1, 1), (1, -1), (1, 1))
 
+_PIXMAP_HEADER = re.compile(rb"P6\s+(?:#.*\s+)*(?P<width>\d{1,9})\s+(?P<height>\d{1,9})\s+255\s")
+
 
 def is_whole() -> Column:
     """Whether the image has height × width pixels and all are valid colours."""
@@ -32,6 +35,20 @@ def is_whole() -> Column:
     return F.coalesce((height > 0) & (width > 0) & (F.size("pixels") == height * width) & in_range & no_holes, F.lit(False))
 
 
+def decode_pixmaps(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``height, width, pixels`` of each file whose ``content`` is a binary PPM image; nulls for any other."""
+
+    def decode(content: bytes) -> Iterator[tuple]:
+        if header := _PIXMAP_HEADER.match(content):
+            colours = np.frombuffer(content[header.end() :], np.uint8)
+            pixels = colours[: len(colours) // 3 * 3].reshape(-1, 3) @ np.array([65536, 256, 1], np.int32)
+            yield [int(header["height"])], [int(header["width"])], [pixels]
+        else:
+            yield [None], [None], [None]
+
+    return expand_rows(files, keep, decode, "height int, width int, pixels array<int>")
+
+
 def _grey(pixels: np.ndarray, width: int) -> np.ndarray:
     red, green, blue = LUMINANCE
     return ((red * (pixels >> 16) + green * (pixels >> 8 & 255) + blue * (pixels & 255)) // 10_000).reshape(-1, width)

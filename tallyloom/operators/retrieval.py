@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize
+from tallyloom.execution import as_table
 from tallyloom.functions.numbers import ratio_or_zero
 from tallyloom.operators.ordering import running_sums
 from tallyloom.operators.text import tf_idf, vocabulary
@@ -41,7 +41,7 @@ def labelled_rankings(counts: DataFrame, schemes: Sequence[str] = SCHEMES) -> Da
 
     Gives ``query_id, scheme, rank, doc_id, is_relevant``, the ``hits`` up to that rank and ``n_relevant``.
     """
-    counts = materialize(counts)
+    counts = as_table(counts)
     documents = counts.select("doc_id", "label").distinct()
     labels = documents.groupBy("label").agg(F.min("doc_id"), F.count("*")).take(MAX_QUERIES + 1)
     if len(labels) > MAX_QUERIES:
@@ -49,9 +49,9 @@ def labelled_rankings(counts: DataFrame, schemes: Sequence[str] = SCHEMES) -> Da
     query_ids = F.lit([query_id for _, query_id, _ in labels]).cast("array<bigint>")
     n_relevant = F.map_from_arrays(query_ids, F.lit([n for _, _, n in labels]).cast("array<bigint>"))
 
-    weights = tf_idf(counts, vocabulary(counts, sum(n for _, _, n in labels)))
+    weights = tf_idf(counts, as_table(vocabulary(counts, sum(n for _, _, n in labels))))
     tf, weight, is_query = F.col("tf").cast("double"), F.col("weight"), F.array_contains(query_ids, F.col("doc_id"))
-    profiles = materialize(
+    profiles = as_table(
         weights.groupBy("doc_id", "label").agg(
             F.sum(tf).alias("size"), F.sum(tf * tf).alias("square"), F.sum(weight * weight).alias("weight_square")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.execution import materialize
 from tallyloom.functions.columns import ColumnLike
 from tallyloom.operators.joins import attach
-from tallyloom.operators.ordering import number_rows
+from tallyloom.operators.ordering import number_rows, top_k
 
 _COPIES_PER_CHUNK = 100_000
 
@@ -34,6 +34,12 @@ def numbered_copies(df: DataFrame) -> DataFrame:
     return chunked.select(*df.columns, F.explode(F.sequence("_from", last)).alias("_copy"))
 
 
+def _with_draws(df: DataFrame, seed: int) -> DataFrame:
+    # The hash skips nulls, so it is also told where they are.
+    identity = [*df.columns, *[F.isnull(name) for name in df.columns], "_copy"]
+    return numbered_copies(df).withColumn("_draw", draw(identity, seed))
+
+
 def sample_rows(df: DataFrame, size: int | Fraction, seed: int) -> DataFrame:
     """Draw exactly ``size`` rows, or that fraction of them rounded up, uniformly without replacement.
 
@@ -44,15 +50,18 @@ def sample_rows(df: DataFrame, size: int | Fraction, seed: int) -> DataFrame:
     wanted = min(total, math.ceil(total * size) if isinstance(size, Fraction) else size)
     if wanted <= 0:
         return df.limit(0)
-    identity = [*df.columns, *[F.isnull(name) for name in df.columns], "_copy"]
-    drawn = numbered_copies(df).withColumn("_draw", draw(identity, seed))
-    threshold = (wanted + 4 * math.sqrt(wanted) + 10) / total
+    drawn, threshold = _with_draws(df, seed), (wanted + 4 * math.sqrt(wanted) + 10) / total
     while (shortlist := materialize(drawn.where(F.col("_draw") < threshold))).count() < wanted:
         threshold *= 2
     ranked = number_rows(shortlist, ["_draw", "_copy", *df.columns], "_position")
     return ranked.where(F.col("_position") <= wanted).select(df.columns)
 
 
+def sample_per_group(df: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Draw ``size`` rows of each group, or all it has. Meant for sizes up to a thousand; see ``top_k``."""
+    return top_k(_with_draws(df, seed), size, ["_draw", "_copy", *df.columns], by, "_position").select(df.columns)
+
+
 def sample_groups(df: DataFrame, group: str, size: int, seed: int) -> DataFrame:
     """Draw ``size`` non-null groups, each equally likely whatever its size, and keep all their rows."""
     drawn = df.select(group).dropna().distinct().orderBy(draw([group], seed), group).limit(size)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize
+from tallyloom.execution import as_table
 from tallyloom.operators.batches import concatenated_ranges, in_tiles
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import top_k
@@ -32,7 +32,7 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     positive = vectors.where(F.col("weight") > 0)
     lengths = positive.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_length"))
     scaled = positive.join(lengths, "id").withColumn("weight", F.col("weight") / F.col("_length"))
-    return materialize(scaled.drop("_length"))
+    return as_table(scaled.drop("_length"))
 
 
 def most_similar(queries: DataFrame, items: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -43,14 +43,14 @@ def most_similar(queries: DataFrame, items: DataFrame, k: int, by: Sequence[str]
     skip_self, block, tile = queries is items, [*by, "block"], [*by, "block", "shard"]
     n_blocks = queries.groupBy(*by).agg(F.ceil(F.count("*") / QUERY_ENTRIES_PER_BLOCK).alias("blocks"))
     blocked = attach(queries, n_blocks, by).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    demand = materialize(
+    demand = as_table(
         blocked.groupBy(*block, "feature")
         .agg(F.count("*").alias("n_queries"))
         .join(items.groupBy(*by, "feature").agg(F.count("*").alias("n_items")), [*by, "feature"])
     )
     products, entries = F.sum(F.col("n_queries") * F.col("n_items")), F.sum("n_items")
     needed = F.ceil(F.greatest(products / PRODUCTS_PER_TILE, entries / ITEM_ENTRIES_PER_TILE))
-    shards = materialize(demand.groupBy(*block).agg(needed.alias("shards")))
+    shards = as_table(demand.groupBy(*block).agg(needed.alias("shards")))
 
     query_side = blocked.join(shards, block).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     item_side = items.join(demand.join(shards, block), [*by, "feature"])

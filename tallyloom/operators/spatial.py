@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize
+from tallyloom.execution import as_table
 from tallyloom.functions.numbers import is_finite
 
 # A polygon spans at most about this many cells of its grid in each direction.
@@ -81,7 +81,7 @@ def points_in_polygons(points: DataFrame, areas: DataFrame, boundary: str = "bou
     block cost the same number of cells. A point is looked up once per cell size in use.
     """
     keep = [name for name in areas.columns if name != boundary]
-    cells = materialize(_gridded(areas, keep, boundary))
+    cells = as_table(_gridded(areas, keep, boundary))
     x, y = F.col("x"), F.col("y")
     return (
         points.where(is_finite(x) & is_finite(y))

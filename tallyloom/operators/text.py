@@ -29,11 +29,15 @@ def term_counts(df: DataFrame, keys: Sequence[str], tokens: ColumnLike) -> DataF
     )
 
 
+def inverse_frequency(df: Column, n_documents: int, smooth: bool) -> Column:
+    """ln(N / df), or if smooth ln((1 + N) / (1 + df)) + 1."""
+    return F.ln((1 + n_documents) / (1 + df)) + 1 if smooth else F.ln(n_documents / df)
+
+
 def vocabulary(counts: DataFrame, n_documents: int, smooth: bool = False) -> DataFrame:
-    """Each ``term`` with ``df`` and ``idf``: ln(N / df), or if smooth ln((1 + N) / (1 + df)) + 1."""
+    """Each ``term`` with its document frequency ``df`` and its ``idf``."""
     df = F.count("*")
-    idf = F.ln((1 + n_documents) / (1 + df)) + 1 if smooth else F.ln(n_documents / df)
-    return counts.groupBy("term").agg(df.alias("df"), idf.alias("idf"))
+    return counts.groupBy("term").agg(df.alias("df"), inverse_frequency(df, n_documents, smooth).alias("idf"))
 
 
 def tf_idf(counts: DataFrame, terms: DataFrame) -> DataFrame:

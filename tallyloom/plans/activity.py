@@ -116,6 +116,7 @@ def keyword_trend_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("day")
         .agg(F.count_if(is_made()).alias("n_made"), F.count_if(mentions).alias("n_romantic"))
     )
-    sources = {"n_made": at_home, "n_romantic": at_home, "n_checkins": recent_checkins(spark, data_dir)}
+    going_out = recent_checkins(read_table(spark, data_dir, "venues"))
+    sources = {"n_made": at_home, "n_romantic": at_home, "n_checkins": going_out}
     series = [resample(days.where(F.col(name) > 0), "day", name, "month") for name, days in sources.items()]
     return reduce(lambda left, right: left.join(right, "month", "full"), series)

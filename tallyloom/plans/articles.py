@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
-from tallyloom.functions.markup import first_element, text_of, visible_markup
+from tallyloom.functions.markup import all_elements, first_element, text_of, visible_markup
+from tallyloom.functions.strings import strip
 from tallyloom.operators.cleaning import keep_first
 from tallyloom.operators.pages import extract_links
 from tallyloom.sources.tables import Outputs, read_table
@@ -33,3 +34,11 @@ def articles_stage(spark: SparkSession, data_dir: str, output_dir: str | None =
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of the stored pages with their text and absolute address."""
     return extract_links(spread(read_table(spark, data_dir, "pages")), ["page_id"], "url", "html")
+
+
+def page_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct entries of each page's menu list as lower-case tags, with the number of pages that have each."""
+    pages = spread(read_table(spark, data_dir, "pages"))
+    entries = pages.select("page_id", F.explode(all_elements(first_element(visible_markup("html"), "nav"), "li")))
+    tags = entries.select("page_id", F.lower(strip(text_of("col"))).alias("tag")).where(F.col("tag") != "").distinct()
+    return tags.join(tags.groupBy("tag").agg(F.count("*").alias("n_pages")), "tag").select("page_id", "tag", "n_pages")

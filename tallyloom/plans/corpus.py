@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.execution import materialize, spread
+from tallyloom.execution import as_table
 from tallyloom.operators.characters import alphabet, bigram_model, context_windows, corpus_pieces
 from tallyloom.operators.sentence_pairs import encode_pairs, short_pairs, vocabularies
 from tallyloom.sources import schemas
@@ -18,7 +18,7 @@ TARGET_PREFIXES = ("the ", "this ", "it ", "a ")
 
 
 def _pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus_pieces(spread(read_table(spark, data_dir, "documents")), "doc_id", "text", TRAIN_SHARE)
+    return corpus_pieces(read_table(spark, data_dir, "documents"), "doc_id", "text", TRAIN_SHARE)
 
 
 def char_context_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,6 +43,6 @@ def prepare_sentence_pairs(
     pairs = read_csv(spark, pairs_dir, schemas.SENTENCE_PAIRS, sep="\t", multiline=False)
     if swap_sides:
         pairs = pairs.select(*keys, "target_text", "source_text").toDF(*pairs.columns)
-    kept = materialize(short_pairs(pairs, MAX_SENTENCE_TOKENS, TARGET_PREFIXES))
+    kept = as_table(short_pairs(pairs, MAX_SENTENCE_TOKENS, TARGET_PREFIXES))
     vocabulary = Outputs(spark, output_dir, "sentence_pairs").save("vocabularies", vocabularies(kept, keys))
     return encode_pairs(kept, keys, vocabulary)

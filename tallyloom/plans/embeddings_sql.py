@@ -1,9 +1,19 @@
-"""The exact neighbour search in DuckDB SQL, by comparing all pairs."""
+"""The exact vector jobs in DuckDB SQL, where the neighbour search simply compares all pairs."""
 
 _VECTORS = """vectors AS (
     SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
     WHERE len(v) = 64 AND len([x FOR x IN v IF isfinite(x)]) = 64 AND len([x FOR x IN v IF x <> 0]) > 0)"""
 
+VECTOR_NORMALIZE = f"""WITH {_VECTORS}
+SELECT vec_id, [x / nullif(list_sum(v), 0) FOR x IN v] AS by_sum,
+       [x / sqrt(list_dot_product(v, v)) FOR x IN v] AS by_length
+FROM vectors"""
+
+VECTOR_DISTANCES = f"""WITH {_VECTORS}
+SELECT a.vec_id, b.vec_id AS query_id, list_sum([abs(p[1] - p[2]) FOR p IN list_zip(a.v, b.v)]) AS manhattan,
+       list_distance(a.v, b.v) AS euclidean, list_cosine_similarity(a.v, b.v) AS cosine_similarity
+FROM vectors a JOIN vectors b USING (label) WHERE b.vec_id IN (SELECT min(vec_id) FROM vectors GROUP BY label)"""
+
 VECTOR_NEAREST_K = f"""WITH {_VECTORS},
 pairs AS (
     SELECT a.vec_id, b.vec_id AS neighbor_id, unnest(['manhattan', 'euclidean', 'cosine']) AS metric,

@@ -17,6 +17,7 @@ from tallyloom.operators.mixtures import main_component_probability
 from tallyloom.operators.ordering import number_rows, top_k
 from tallyloom.operators.sampling import stratified_split
 from tallyloom.operators.shapley import explained
+from tallyloom.sources.files import read_labelled_files
 from tallyloom.sources.tables import Outputs, read_table, small_table
 
 # Grey levels below 0.4 of white are dark.
@@ -37,6 +38,12 @@ EXPLAINED_CLASS = "B"
 SEED = 7
 
 
+def load_scans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode the PPM files under ``source_dir`` into an image table, taking each class from the file's name."""
+    found = read_labelled_files(spark, source_dir, [".ppm"], rf"\A.{{{CLASS_POSITION - 1}}}(.)")
+    return images.decode_pixmaps(found.withColumnRenamed("label", "leaf_class"), ["file_name", "leaf_class"])
+
+
 def _whole_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "leaf_images").where(images.is_whole()))
 

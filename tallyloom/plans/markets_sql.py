@@ -1,6 +1,6 @@
 """The market series jobs in DuckDB SQL."""
 
-from tallyloom.plans.sql_fragments import iso_date
+from tallyloom.plans.sql_fragments import histogram, iso_date
 
 _DATED = f"""dated AS (
     SELECT *, {iso_date("quote_date[:10]")} AS quote_day FROM quotes
@@ -17,18 +17,11 @@ SELECT *, close_price - lag(close_price) OVER days AS diff1,
        avg(close_price) OVER days AS running_mean
 FROM series WINDOW days AS (PARTITION BY file_name ORDER BY quote_day)"""
 
-QUOTES_RETURN_HISTOGRAM = f"""WITH returns AS (
-    SELECT file_name, CASE WHEN quote_day < '2020-01-01' THEN 'before' ELSE 'after' END AS period, log_return AS x
-    FROM ({QUOTES_SERIES_CHANGES}) WHERE quote_day BETWEEN '2018-02-03' AND '2022-10-01' AND log_return IS NOT NULL),
-bins AS (
-    SELECT file_name, period, count(*) AS total, min(x) AS low, (max(x) - min(x)) / 100 AS width,
-           unnest(range(100))::INT AS bin
-    FROM returns GROUP BY 1, 2 HAVING min(x) < max(x))
-SELECT b.file_name, b.period, bin, low + bin * width AS lower_edge, count(x) AS n, count(x) / (total * width) AS density
-FROM bins b LEFT JOIN returns r
-  ON (b.file_name, b.period) = (r.file_name, r.period)
- AND x >= low + bin * width AND (x < low + (bin + 1) * width OR bin = 99)
-GROUP BY b.file_name, b.period, bin, low, width, total"""
+_RETURNS = f"""
+SELECT file_name, CASE WHEN quote_day < '2020-01-01' THEN 'before' ELSE 'after' END AS period, log_return
+FROM ({QUOTES_SERIES_CHANGES}) WHERE quote_day BETWEEN '2018-02-03' AND '2022-10-01' AND log_return IS NOT NULL"""
+
+QUOTES_RETURN_HISTOGRAM = histogram(_RETURNS, "file_name, period", "log_return", 100)
 
 QUOTES_CARRY_RETURN = f"""WITH {_DATED},
 months AS (SELECT unnest(generate_series(DATE '2008-01-01', DATE '2022-10-01', INTERVAL 1 MONTH))::DATE AS month),

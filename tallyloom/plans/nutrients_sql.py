@@ -1,5 +1,7 @@
 """The nutrient jobs that have a closed form, in DuckDB SQL."""
 
+from tallyloom.plans.sql_fragments import histogram
+
 _NUTRIENTS = "calories, carbohydrates_g, sugars_g, fat_g, protein_g, fiber_g"
 _VALUES = f"""measured AS (
     SELECT recipe_id, category, feature, value FROM recipes UNPIVOT (value FOR feature IN ({_NUTRIENTS}))
@@ -8,6 +10,10 @@ _CELLS = f"""cells AS (
     SELECT recipe_id, category, unnest(range(6)) AS position, unnest([{_NUTRIENTS}]) AS x
     FROM recipes WHERE len([x FOR x IN [{_NUTRIENTS}] IF isfinite(x)]) = 6)"""
 
+NUTRIENT_HISTOGRAMS = histogram(
+    f"WITH {_VALUES} FROM measured WHERE category IS NOT NULL", "category, feature", "value", 30
+)
+
 NUTRIENT_DISTRIBUTION_FIT = f"""WITH {_VALUES}
 SELECT category, feature, count(*) AS n, avg(value) AS mean, stddev_pop(value) AS stddev,
        CASE WHEN mean > 0 AND min(value) < max(value) THEN mean ** 2 / var_pop(value) END AS gamma_shape,

@@ -5,11 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.sampling import is_held_out, sample_groups, sample_rows, stratified_split
+from tallyloom.operators.sampling import is_held_out, sample_groups, sample_per_group, sample_rows, stratified_split
 from tallyloom.sources.tables import Outputs, read_table
 
 SEED = 7
 REVIEW_SHARE = Fraction(1, 20)
+TEXTS_PER_RATING = 100
 PUBLISHERS = 5
 RANDOM_HOLDOUT = 0.3
 STRATIFIED_HOLDOUT = Fraction(1, 4)
@@ -22,6 +23,12 @@ def reviews_sample(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Outputs(spark, output_dir, "reviews_sample").save("sample", sample)
 
 
+def reviews_sample_per_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a hundred written reviews of each rating, so that rare low ratings weigh as much as common high ones."""
+    written = read_table(spark, data_dir, "reviews").dropna(subset=["rating", "review_text"])
+    return sample_per_group(written, ["rating"], TEXTS_PER_RATING, SEED)
+
+
 def publisher_cluster_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw five publishers and keep all their reviews, so that their catalogs stay complete."""
     publishers = read_table(spark, data_dir, "recipes").select("recipe_id", "publisher")

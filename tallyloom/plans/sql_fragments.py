@@ -25,3 +25,14 @@ def ride_time(text: str) -> str:
 def added_at(text: str) -> str:
     return rf"""CASE WHEN regexp_full_match({text}[5:], '[A-Z][a-z]{{2}} \d\d \d\d:\d\d:\d\d [+-]\d{{4}} \d{{4}}')
         THEN make_timestamp(epoch_us(try_strptime({text}[5:], '%b %d %H:%M:%S %z %Y'))) - INTERVAL 5 HOUR END"""
+
+
+def histogram(rows: str, keys: str, value: str, bins: int) -> str:
+    return f"""WITH ranges AS (
+        SELECT {keys}, list({value}) AS xs, min({value}) AS low, (max({value}) - low) / {bins} AS width,
+               unnest(range({bins}))::INT AS bin
+        FROM ({rows}) GROUP BY {keys} HAVING width > 0)
+    SELECT {keys}, bin, low + bin * width AS lower_edge,
+           len([x FOR x IN xs IF x >= low + bin * width AND (x < low + (bin + 1) * width OR bin = {bins - 1})]) AS n,
+           n / (len(xs) * width) AS density
+    FROM ranges"""

@@ -7,7 +7,7 @@ from tallyloom.execution import concurrently, materialize
 from tallyloom.functions.numbers import ratio_or_zero
 from tallyloom.operators.graphs.communities import communities
 from tallyloom.operators.graphs.eigenvector import eigenvector_centrality
-from tallyloom.operators.graphs.paths import hop_distances, path_totals
+from tallyloom.operators.graphs.paths import edge_betweenness, hop_distances, path_totals
 from tallyloom.operators.graphs.structure import degrees, ego_edges, local_measures, with_ends
 from tallyloom.operators.joins import co_members
 from tallyloom.sources import schemas
@@ -111,6 +111,11 @@ def transit_ego(spark: SparkSession, data_dir: str) -> DataFrame:
     return ego_edges(_edges(spark, data_dir)).withColumnsRenamed(_NAMES)
 
 
+def transit_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shortest journeys use each link, which shows the links whose closure would hurt most."""
+    return edge_betweenness(_edges(spark, data_dir)).drop("component").withColumnsRenamed(_NAMES)
+
+
 def transit_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every network twice by removing its most travelled links."""
     return communities(_edges(spark, data_dir), COMMUNITY_LEVELS).withColumnsRenamed(_NAMES)

@@ -8,6 +8,7 @@ from tallyloom.operators.aggregates import cross_tab
 from tallyloom.operators.ordering import top_k
 from tallyloom.operators.trip_ingest import new_drivers, next_id, resolve_feed
 from tallyloom.operators.trip_queries import origin_destination, search_trips, weekday_statistics, with_names
+from tallyloom.sources import schemas
 from tallyloom.sources.files import read_csv, write_csv
 from tallyloom.sources.tables import Outputs, read_table
 from tallyloom.sources.trip_store import TripStore
@@ -36,6 +37,11 @@ def open_store(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     return store
 
 
+def ingest_feed(spark: SparkSession, store_dir: str, feed_path: str, strict: bool = False) -> DataFrame:
+    """Add a Parquet feed of rides to the store in ``store_dir`` and report each row's status and reason."""
+    return TripStore(spark, store_dir).ingest(spark.read.schema(schemas.TRIP_FEED).parquet(feed_path), strict)
+
+
 def trips_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the waiting rides to the store and report each as added, duplicate or invalid."""
     return open_store(spark, data_dir, output_dir).ingest(read_table(spark, data_dir, "trip_feed")).drop("reason")

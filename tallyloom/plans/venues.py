@@ -26,14 +26,13 @@ CHAINS = {"pellibun": ("Pel%ibun%", "pel%ibun%"), "orkavel": ("Or%avel%", "or%av
 
 def checkin_times(venues: DataFrame) -> DataFrame:
     """One ``venue_id, city, time`` row per entry of the check-in lists; ``time`` is null if unreadable."""
-    entries = venues.select("venue_id", "city", F.explode(F.split("checkins", ",")).alias("entry"))
+    entries = spread(venues).select("venue_id", "city", F.explode(F.split("checkins", ",")).alias("entry"))
     return entries.fillna({"city": ""}).select("venue_id", "city", iso_time(F.trim("entry")).alias("time"))
 
 
-def recent_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_checkins(venues: DataFrame) -> DataFrame:
     """One ``city, day`` row, with ``n_checkins`` 1, per check-in of the reported years."""
-    times = checkin_times(spread(read_table(spark, data_dir, "venues")))
-    recent = times.where(F.col("time") > F.lit(CHECKINS_AFTER).cast("timestamp_ntz"))
+    recent = checkin_times(venues).where(F.col("time") > F.lit(CHECKINS_AFTER).cast("timestamp_ntz"))
     return recent.select("city", F.to_date("time").alias("day"), F.lit(1).alias("n_checkins"))
 
 
@@ -46,7 +45,8 @@ def venues_stage_flat(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def checkins_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check-ins per city and day without gaps. The daily totals over all cities are written too."""
-    daily = materialize(resample(recent_checkins(spark, data_dir), "day", "n_checkins", "day", ["city"]))
+    checkins = recent_checkins(read_table(spark, data_dir, "venues"))
+    daily = materialize(resample(checkins, "day", "n_checkins", "day", ["city"]))
     Outputs(spark, output_dir, "checkins_daily").save("daily_totals", resample(daily, "day", "n_checkins", "day"))
     return daily
 
@@ -55,7 +55,7 @@ def venue_annualized_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median check-ins per year of a venue's life by city, and its ratio to the median of all venues."""
     years = F.datediff(F.lit(RATES_AS_OF), F.min("day")) / DAYS_PER_YEAR
     rates = (
-        checkin_times(spread(read_table(spark, data_dir, "venues")))
+        checkin_times(read_table(spark, data_dir, "venues"))
         .withColumn("day", F.to_date("time"))
         .where(F.col("day") < RATES_AS_OF)
         .groupBy("venue_id", "city")

@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def query_tables(spark: SparkSession, sql: str, **folders: str) -> DataFrame:
+    """Run SQL on staged tables: ``query_tables(spark, "SELECT * FROM {rides}", rides=folder)``."""
+    return spark.sql(sql, **{name: StagedTable(spark, folder).read() for name, folder in folders.items()})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Parameters or model-sized results as a table whose size the optimizer knows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
