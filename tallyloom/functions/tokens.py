@@ -59,4 +59,5 @@ def with_adjacent_pairs(tokens: ColumnLike) -> Column:
 
 def hashed_words_and_pairs(tokens: ColumnLike) -> Column:
     """The same terms as 64-bit hashes, which sort and shuffle faster where their text is never needed."""
-    return F.concat(F.transform(tokens, lambda token: F.xxhash64(token)), _adjacent(tokens, lambda a, b: F.xxhash64(a, b)))
+    words = F.transform(tokens, lambda token: F.xxhash64(token))
+    return F.concat(words, _adjacent(tokens, lambda a, b: F.xxhash64(a, b)))

@@ -86,7 +86,8 @@ def _pair_counts(batches: Batches) -> Batches:
             seams = np.cumsum(pc.utf8_length(texts).to_numpy())[:-1] - 1
             pairs, counts = np.unique(np.delete(codes[:-1] * _CODE_POINTS + codes[1:], seams), return_counts=True)
             first, second = (part.astype(np.int32) for part in np.divmod(pairs, _CODE_POINTS))
-            yield pa.record_batch({"split": pa.repeat(split, len(pairs)), "prev_code": first, "next_code": second, "n": counts})
+            splits = pa.repeat(split, len(pairs))
+            yield pa.record_batch({"split": splits, "prev_code": first, "next_code": second, "n": counts})
 
 
 def bigram_model(pieces: DataFrame) -> DataFrame:
@@ -96,7 +97,8 @@ def bigram_model(pieces: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("split") == split, F.col("n")).otherwise(0)).alias(f"n_{split}")
 
     def loss_on(split: str) -> Column:
-        return F.try_divide(F.sum(-F.ln("probability") * F.col(f"n_{split}")), F.sum(f"n_{split}")).alias(f"{split}_loss")
+        n = F.col(f"n_{split}")
+        return F.try_divide(F.sum(-F.ln("probability") * n), F.sum(n)).alias(f"{split}_loss")
 
     # Whatever precedes a piece within its split is the line feed that ends the document before it.
     joined_up = F.when(F.col("offset") > 0, F.concat(F.lit("\n"), "text")).otherwise(F.col("text"))

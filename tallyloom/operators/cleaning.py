@@ -41,7 +41,8 @@ def null_profile(df: DataFrame) -> DataFrame:
     """Per column, in one pass: ``column_name, n_rows, n_columns, n_nulls``. NaN counts as null."""
 
     def missing(name: str, data_type: str) -> Column:
-        return F.count_if(df[name].isNull() | F.isnan(df[name]) if data_type in ("float", "double") else df[name].isNull())
+        value = df[name]
+        return F.count_if(value.isNull() | F.isnan(value) if data_type in ("float", "double") else value.isNull())
 
     counts = F.map_from_arrays(F.lit(df.columns), F.array(*[missing(*column) for column in df.dtypes]))
     return (

@@ -15,7 +15,7 @@ from tallyloom.sources.tables import small_table
 # The silhouette is exact for each of this many random points, measured against all rows. Their mean
 # then has a standard error of about 0.003.
 SILHOUETTE_POINTS = 8192
-_ROWS_PER_STEP = 128
+_PROBE_STEPS = 64
 
 SCORES = (
     "k int, n bigint, total_inertia double, sizes array<bigint>, inertia double, "
@@ -48,8 +48,8 @@ def score_clusterings(points: DataFrame, key: str, counts: Sequence[int], seed:
         to_mean = [np.bincount(clusters.ravel(), amounts, len(means)) for amounts in (squares, np.sqrt(squares))]
         members = np.zeros((len(vectors), len(means)))
         np.put_along_axis(members, clusters, 1, axis=1)
-        steps = (slice(start, start + _ROWS_PER_STEP) for start in range(0, len(probe_vectors.value), _ROWS_PER_STEP))
-        to_probes = [np.sqrt(squared_distances(probe_vectors.value[step], vectors - centre)) @ members for step in steps]
+        steps, centred = np.array_split(probe_vectors.value, _PROBE_STEPS), vectors - centre
+        to_probes = [np.sqrt(squared_distances(step, centred)) @ members for step in steps]
         return np.vstack([*to_mean, *to_probes]).T
 
     parts = (np.split(array, firsts[1:-1]) for array in (sizes, means, add_up(distances_of)))

@@ -54,7 +54,8 @@ class LagForecast:
             features = lags.reshape(len(values), -1)
             yield days, is_test, values, _forest(features, values, ~is_test, trees, depth, seed)
 
-        days = F.sort_array(F.collect_list(F.struct(self.day, "is_test", self.value, F.array(self.features).alias("x"))))
+        example = F.struct(self.day, "is_test", self.value, F.array(self.features).alias("x"))
+        days = F.sort_array(F.collect_list(example))
         packed = (
             examples.repartition(task_count(examples.sparkSession), *self.by)
             .groupBy(*self.by)

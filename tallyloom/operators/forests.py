@@ -96,8 +96,9 @@ def fit_forest(training: DataFrame, classifier: RandomForestClassifier, label: i
         {"feature": F.col("split.featureIndex"), "threshold": F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0))}
     )
     table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    column = {name: table[name].to_numpy() for name in ("treeID", "id", "leftChild", "rightChild", "feature", "threshold")}
+    column = {name: table[name].to_numpy() for name in table.drop_columns(["split", "impurityStats"]).column_names}
     roots, counts = np.flatnonzero(column["id"] == 0), to_matrix(table["impurityStats"])
-    left, right = (np.where(column[side] < 0, -1, column[side] + roots[column["treeID"]]) for side in ("leftChild", "rightChild"))
+    own_root = roots[column["treeID"]]
+    left, right = (np.where(column[side] < 0, -1, own_root + column[side]) for side in ("leftChild", "rightChild"))
     value = counts[:, label] / np.maximum(counts.sum(axis=1), 1)
     return Forest(roots, left, right, column["feature"], column["threshold"], value, classifier.getMaxDepth())

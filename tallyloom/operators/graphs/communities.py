@@ -67,7 +67,8 @@ def _shared_splits(edges: DataFrame, levels: int, max_packed: int) -> Iterator[D
         )
         if progress is None:
             progress = counts.select("graph", F.col("parts").alias("at_first"), F.lit(0).alias("reached"))
-        state = materialize(counts.join(progress, "graph").withColumn("level", (F.col("parts") - F.col("at_first")).cast("int")))
+        level = (F.col("parts") - F.col("at_first")).cast("int")
+        state = materialize(counts.join(progress, "graph").withColumn("level", level))
 
         just_split = state.where(F.col("level") > F.col("reached"))
         if not just_split.isEmpty():

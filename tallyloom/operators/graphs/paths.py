@@ -29,11 +29,14 @@ _SHARES_PER_TASK = 200
 
 def _shares(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """One packed ``graph, a, b`` row for each share of the graph's ``sources``, spread over the cluster."""
-    listed = sources.join(edges, "graph", "left_semi").groupBy("graph").agg(F.sort_array(F.collect_list("node")).alias("all"))
+    own_sources = sources.join(edges.select("graph").distinct(), "graph")
+    listed = own_sources.groupBy("graph").agg(F.sort_array(F.collect_list("node")).alias("all"))
     size = F.greatest(F.lit(_MIN_SOURCES_PER_SHARE), (_EDGE_VISITS_PER_SHARE / F.size("a")).cast("int"))
-    graphs = materialize(pack(edges).join(listed, "graph").withColumn("starts", F.sequence(F.lit(1), F.size("all"), size)))
+    starts = F.sequence(F.lit(1), F.size("all"), size)
+    graphs = materialize(pack(edges).join(listed, "graph").withColumn("starts", starts))
     n_shares = graphs.agg(F.sum(F.size("starts"))).first()[0] or 0
-    shares = graphs.select("graph", "a", "b", F.explode(F.transform("starts", lambda at: F.slice("all", at, size))).alias("sources"))
+    share = F.explode(F.transform("starts", lambda start: F.slice("all", start, size)))
+    shares = graphs.select("graph", "a", "b", share.alias("sources"))
     return shares.repartition(task_count(edges.sparkSession, n_shares, _SHARES_PER_TASK))
 
 
@@ -75,7 +78,7 @@ def path_totals(edges: DataFrame, sources: DataFrame, max_packed: int = MAX_PACK
     columns = f"node {node_type(edges)}, reach bigint, distance_sum bigint, dependency double, squares double"
     parts = expand_rows(_shares(small, sources), ["graph"], in_task, columns)
     if large is not None:
-        search = FrontierSearch(large, sources.join(large, "graph", "left_semi"))
+        search = FrontierSearch(large, sources.join(large.select("graph").distinct(), "graph"))
         reached = search.hops().selectExpr("graph", "source AS node", "1 AS reach", "hops AS distance_sum")
         passing = search.flows().where(F.col("node") != F.col("source")).groupBy("graph", "source", "node")
         passed = passing.agg(F.sum("share").alias("dependency"), (F.sum("share") ** 2).alias("squares")).drop("source")
@@ -98,11 +101,13 @@ def edge_betweenness(edges: DataFrame, max_packed: int = MAX_PACKED_EDGES) -> Da
 
     small, large = split_by_size(edges, max_packed)
     node = node_type(edges)
-    parts = expand_rows(_shares(small, degrees(small)), ["graph"], in_task, f"a {node}, b {node}, source {node}, share double")
+    columns = f"a {node}, b {node}, source {node}, share double"
+    parts = expand_rows(_shares(small, degrees(small)), ["graph"], in_task, columns)
     if large is not None:
         flows = FrontierSearch(large, degrees(large)).flows()
         parts = parts.unionByName(with_ends(flows, "node", "neighbor").select(parts.columns))
-    return parts.groupBy("graph", "a", "b").agg((F.sum("share") / 2).alias("betweenness"), F.min("source").alias("component"))
+    totals = (F.sum("share") / 2).alias("betweenness"), F.min("source").alias("component")
+    return parts.groupBy("graph", "a", "b").agg(*totals)
 
 
 def sampled_betweenness(

@@ -32,7 +32,8 @@ def is_whole() -> Column:
     in_range = (F.array_min("pixels") >= 0) & (F.array_max("pixels") <= WHITE)
     # A search that finds nothing answers null, not false, exactly if the list holds a null.
     no_holes = F.array_contains("pixels", -1).isNotNull()
-    return F.coalesce((height > 0) & (width > 0) & (F.size("pixels") == height * width) & in_range & no_holes, F.lit(False))
+    has_its_size = (height > 0) & (width > 0) & (F.size("pixels") == height * width)
+    return F.coalesce(has_its_size & in_range & no_holes, F.lit(False))
 
 
 def decode_pixmaps(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -78,7 +79,8 @@ def _otsu_level(grey: np.ndarray) -> int | None:
     below, mass = np.cumsum(counts).tolist(), np.cumsum(counts * np.arange(len(counts))).tolist()
 
     def separation(level: int) -> Fraction:
-        return Fraction((mass[level] * grey.size - mass[-1] * below[level]) ** 2, below[level] * (grey.size - below[level]))
+        n_dark, n_light = below[level], grey.size - below[level]
+        return Fraction((mass[level] * grey.size - mass[-1] * n_dark) ** 2, n_dark * n_light)
 
     return max(np.flatnonzero(counts[:-1]).tolist(), key=separation, default=None)
 
@@ -89,9 +91,11 @@ def binarize(images: DataFrame, keep: Sequence[str], dark_below: int) -> DataFra
     def masks(pixels: np.ndarray, width: int) -> Iterator[tuple]:
         grey = _grey(pixels, width)
         level = _otsu_level(grey)
-        yield [grey.size], [level], [np.flatnonzero(grey < dark_below)], [[] if level is None else np.flatnonzero(grey <= level)]
+        otsu_mask = [] if level is None else np.flatnonzero(grey <= level)
+        yield [grey.size], [level], [np.flatnonzero(grey < dark_below)], [otsu_mask]
 
-    return expand_rows(images, keep, masks, "n_pixels bigint, otsu_level int, fixed_mask array<int>, otsu_mask array<int>")
+    columns = "n_pixels bigint, otsu_level int, fixed_mask array<int>, otsu_mask array<int>"
+    return expand_rows(images, keep, masks, columns)
 
 
 def morphology(images: DataFrame, keep: Sequence[str], dark_below: int, times: int) -> DataFrame:
@@ -100,7 +104,8 @@ def morphology(images: DataFrame, keep: Sequence[str], dark_below: int, times: i
     def operate(pixels: np.ndarray, width: int) -> Iterator[tuple]:
         dark = _grey(pixels, width) < dark_below
         grown, shrunk = _dilate(dark, times), _erode(dark, times)
-        results = {"dilation": grown, "erosion": shrunk, "opening": _dilate(shrunk, times), "closing": _erode(grown, times)}
+        opened, closed = _dilate(shrunk, times), _erode(grown, times)
+        results = {"dilation": grown, "erosion": shrunk, "opening": opened, "closing": closed}
         yield list(results), [np.flatnonzero(mask).astype(np.int32) for mask in results.values()]
 
     return expand_rows(images, keep, operate, "operation string, marked array<int>")
@@ -147,9 +152,11 @@ def regions(images: DataFrame, keep: Sequence[str], dark_below: int, closings: i
             return
         region, places = _region_of_pixels(mask), np.array(np.nonzero(mask))
         area, grouped = np.bincount(region), places[:, region.argsort()]
-        low, high, total = (op.reduceat(grouped, np.cumsum(area) - area, axis=1) for op in (np.minimum, np.maximum, np.add))
+        starts = np.cumsum(area) - area
+        low, high, total = (op.reduceat(grouped, starts, axis=1) for op in (np.minimum, np.maximum, np.add))
         down, right = (places - low[:, region]) - ((total - low * area) / area)[:, region]
-        sums = [np.bincount(region, amount) for amount in (_outline_lengths(mask)[mask], down**2, right**2, down * right)]
+        outline = _outline_lengths(mask)[mask]
+        sums = [np.bincount(region, amount) for amount in (outline, down**2, right**2, down * right)]
         yield np.arange(1, len(area) + 1), area, *low, *high, *sums
 
     box = "min_row int, min_col int, max_row int, max_col int"

@@ -68,7 +68,7 @@ def labelled_rankings(counts: DataFrame, schemes: Sequence[str] = SCHEMES) -> Da
     distances = F.create_map(*[part for name in schemes for part in (F.lit(name), F.round(_distance(name), DECIMALS))])
     judged = (
         profiles.select("*", F.explode(n_relevant).alias("query_id", "n_relevant"))
-        .join(profiles.where(is_query).select(F.col("doc_id").alias("query_id"), F.struct("*").alias("query")), "query_id")
+        .join(profiles.where(is_query).selectExpr("doc_id AS query_id", "struct(*) AS query"), "query_id")
         .join(overlaps, ["query_id", "doc_id"], "left")
         .withColumn("is_relevant", F.col("label") == F.col("query.label"))
         .select("query_id", "doc_id", "n_relevant", "is_relevant", F.explode(distances).alias("scheme", "distance"))

@@ -1,6 +1,12 @@
-"""Choosing a wanted number of sparse 0/1 features per segment by lasso."""
+"""Choosing a wanted number of sparse 0/1 features per segment by lasso.
 
-from collections.abc import Sequence
+The fits use a Gram matrix of the most common features only. Whether a rarer feature would have earned a
+weight is then checked on the residuals, and any that would joins the candidates, so the result is that
+of fitting all features however many there are.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,38 +14,92 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import task_count
+from tallyloom.execution import as_table, task_count
 from tallyloom.operators.decomposition import dense_gram, gram_cells, sparse_rows
-from tallyloom.operators.features import distinct_values
 from tallyloom.operators.regression import solve_lasso
 
-MAX_CANDIDATES = 4096
+CANDIDATES = 2048
+# The fold number of the final fit, which leaves out no rows.
+_NO_FOLD = -1
+_FIT = ["segment", "left_out", "alpha"]
+_FITS = (
+    "segment int, left_out int, alpha double, n double, intercept double, features array<string>, weights array<double>"
+)
+
 
+class _Lasso:
+    """The fit on all folds but one, from the Gram cells of [features, target, 1]. Each solve starts at the last."""
 
-def _centred(cells: pa.Table, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features' covariance, and their covariance with the target, from the Gram cells of [X, y, 1]."""
-    gram = dense_gram(cells, n_features + 2)
-    gram /= gram[-1, -1]
-    covariance = gram[:-1, :-1] - np.outer(gram[-1, :-1], gram[-1, :-1])
-    return covariance[:-1, :-1], covariance[-1, :-1]
+    def __init__(self, cells: pa.Table, left_out: int, features: list[str]):
+        gram = dense_gram(cells.filter(pc.field("fold") != left_out), len(features) + 2)
+        self.left_out, self.features, self.n = left_out, np.array(features, object), gram[-1, -1]
+        self.means, self.weights = gram[-1, :-1] / self.n, np.zeros(len(features))
+        self.covariance = gram[:-1, :-1] / self.n - np.outer(self.means, self.means)
 
+    def solve(self, alpha: float) -> tuple:
+        self.weights = solve_lasso(self.covariance[:-1, :-1], self.covariance[-1, :-1], alpha, self.weights)
+        intercept, chosen = self.means[-1] - self.means[:-1] @ self.weights, np.flatnonzero(self.weights)
+        return self.left_out, alpha, self.n, intercept, self.features[chosen], self.weights[chosen]
 
-def _select(cells: pa.Table, features: list[str], alphas: Sequence[float], wanted: int) -> pa.Table:
-    folds = [_centred(cells.filter(pc.field("fold") != fold), len(features)) for fold in pc.unique(cells["fold"])]
-    fits, best_alpha, least_miss = [np.zeros(len(features))] * len(folds), None, np.inf
+
+def _path(cells: pa.Table, features: list[str], alphas: Sequence[float], wanted: int) -> Iterator[tuple]:
+    """The fits of every fold along the falling alphas, and then the final fit at the best of them."""
+    folds = [_Lasso(cells, fold, features) for fold in pc.unique(cells["fold"]).to_pylist()]
+    best_alpha, least_miss = None, np.inf
     for alpha in sorted(alphas, reverse=True):
-        fits = [solve_lasso(*fold, alpha, weights) for fold, weights in zip(folds, fits)]
-        surplus = np.count_nonzero(fits) - wanted * len(folds)
+        yield from (fold.solve(alpha) for fold in folds)
+        surplus = sum(np.count_nonzero(fold.weights) - wanted for fold in folds)
         if abs(surplus) <= least_miss:
             best_alpha, least_miss = alpha, abs(surplus)
         # Twice the wanted number misses by more than selecting nothing, and weaker penalties select still more.
         if surplus > wanted * len(folds):
             break
-    weights = solve_lasso(*_centred(cells, len(features)), best_alpha, np.zeros(len(features)))
-    chosen = np.flatnonzero(weights)
-    segment = cells["segment"].take(np.zeros_like(chosen))
-    columns = [segment, pa.array(features).take(chosen), np.full(len(chosen), best_alpha), weights[chosen]]
-    return pa.table(columns, ["segment", "feature", "alpha", "weight"])
+    yield _Lasso(cells, _NO_FOLD, features).solve(best_alpha)
+
+
+def _segment_fits(features: list[str], alphas: Sequence[float], wanted: int, cells: pa.Table) -> pa.Table:
+    left_out, *numbers, names, weights = zip(*_path(cells, features, alphas, wanted))
+    keys = pa.repeat(cells["segment"][0], len(left_out)), pa.array(left_out, pa.int32())
+    lists = pa.array(names, pa.list_(pa.string())), pa.array(weights, pa.list_(pa.float64()))
+    return pa.table([*keys, *map(np.array, numbers), *lists], [*_FIT, "n", "intercept", "features", "weights"])
+
+
+def _fit_all(
+    examples: DataFrame, ones: DataFrame, features: list[str], alphas: Sequence[float], wanted: int
+) -> DataFrame:
+    def entry(at: int, value: str) -> str:
+        return f"struct({at} AS at, double({value}) AS weight)"
+
+    extended = f"coalesce(entries, array()) || array({entry(len(features), 'target')}, {entry(len(features) + 1, '1')})"
+    rows = examples.join(sparse_rows(ones, "id", "feature", features), "id", "left").where(F.lit(bool(features)))
+    cells = gram_cells(rows.withColumn("entries", F.expr(extended)), ["segment", "fold"])
+    by_segment = cells.repartition(task_count(examples.sparkSession), "segment").groupBy("segment")
+    return as_table(by_segment.applyInArrow(partial(_segment_fits, features, alphas, wanted), _FITS))
+
+
+def _weights(fits: DataFrame) -> DataFrame:
+    return fits.select(*_FIT, F.inline(F.arrays_zip("features", "weights")).alias("feature", "weight"))
+
+
+def _overlooked(examples: DataFrame, ones: DataFrame, features: list[str], fits: DataFrame) -> list[str]:
+    """Features outside the fits that correlate with some fit's residuals by more than its alpha, worst first."""
+    others = ones.where(~F.col("feature").isin(features))
+    rows = examples.join(others, "id", "left_semi")
+    scores = rows.join(ones.drop("weight"), "id").join(_weights(fits), ["segment", "feature"])
+    residual = F.col("target") - F.col("intercept") - F.zeroifnull("score")
+    worst = (
+        rows.join(fits.drop("features", "weights"), "segment")
+        .where(F.col("fold") != F.col("left_out"))
+        .join(scores.groupBy("id", *_FIT).agg(F.sum("weight").alias("score")), ["id", *_FIT], "left")
+        .join(others, "id")
+        .groupBy("feature", *_FIT)
+        .agg((F.abs(F.sum(residual / F.col("n"))) / F.col("alpha")).alias("excess"))
+        .where(F.col("excess") > 1 + 1e-6)
+        .groupBy("feature")
+        .agg(F.max("excess").alias("excess"))
+        .orderBy(F.desc("excess"), "feature")
+    )
+    return [row.feature for row in worst.take(CANDIDATES // 4)]
 
 
 def lasso_select(examples: DataFrame, indicators: DataFrame, alphas: Sequence[float], wanted: int) -> DataFrame:
@@ -50,15 +110,10 @@ def lasso_select(examples: DataFrame, indicators: DataFrame, alphas: Sequence[fl
     ties go to the lower. One pass sums a Gram matrix per fold, which serves all those fits.
     """
     ones = indicators.join(examples, "id", "left_semi").withColumn("weight", F.lit(1.0))
-    features = distinct_values(ones, "feature", MAX_CANDIDATES)
-    extras = [F.struct(F.lit(len(features) + at).alias("at"), value.cast("double").alias("weight")) for at, value in enumerate([F.col("target"), F.lit(1)])]
-    rows = examples.join(sparse_rows(ones, "id", "feature", features), "id", "left").where(F.lit(bool(features)))
-    rows = rows.withColumn("entries", F.concat(F.coalesce("entries", F.array()), F.array(*extras)))
-    return (
-        gram_cells(rows, ["segment", "fold"])
-        .repartition(task_count(examples.sparkSession), "segment")
-        .groupBy("segment")
-        .applyInArrow(
-            lambda cells: _select(cells, features, alphas, wanted), "segment int, feature string, alpha double, weight double"
-        )
-    )
+    commonest = ones.groupBy("feature").count().orderBy(F.desc("count"), "feature").take(CANDIDATES)
+    features = [row.feature for row in commonest]
+    fits = _fit_all(examples, ones, features, alphas, wanted)
+    while len(features) >= CANDIDATES and (overlooked := _overlooked(examples, ones, features, fits)):
+        features = features + overlooked
+        fits = _fit_all(examples, ones, features, alphas, wanted)
+    return _weights(fits.where(F.col("left_out") == _NO_FOLD)).select("segment", "feature", "alpha", "weight")

@@ -32,7 +32,8 @@ def _tokens(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def vocabularies(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``side``, each ``token`` with its count ``n`` and a ``token_id`` in order of first appearance."""
-    seen = _tokens(pairs, keys).groupBy("side", "token").agg(F.count("*").alias("n"), F.min(F.struct(*keys, "at")).alias("first"))
+    first = F.min(F.struct(*keys, "at")).alias("first")
+    seen = _tokens(pairs, keys).groupBy("side", "token").agg(F.count("*").alias("n"), first)
     numbered = number_rows(seen, ["first"], "token_id", ["side"], start=FIRST_WORD_ID)
     return numbered.select("side", "token", F.col("token_id").cast("int"), "n")
 

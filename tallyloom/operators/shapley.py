@@ -35,7 +35,8 @@ def shapley_matrix(forest: Forest, points: np.ndarray, background: np.ndarray) -
         features, bits = list(ranges), 1 << np.arange(len(ranges))
         low, high = np.array(list(ranges.values())).T[:, :, None]
         own_fails, other_fails = (
-            bits @ ((columns <= low) | (columns > high)) for columns in (own_columns[features], background_columns[features])
+            bits @ ((columns <= low) | (columns > high))
+            for columns in (own_columns[features], background_columns[features])
         )
         own, rows = np.unique(own_fails, return_inverse=True)
         reachable = ((own[:, None] & other_fails) == 0) * (worth / len(background))

@@ -41,7 +41,8 @@ def t_test(df: DataFrame, value: str, sample: str, names: tuple[str, str], by: S
             for measure, aggregate in measures.items()
         ]
     )
-    (n1, mean1, stddev1), (n2, mean2, stddev2) = ([F.col(f"{measure}_{name}") for measure in measures] for name in names)
+    n1, mean1, stddev1 = (F.col(f"{measure}_{names[0]}") for measure in measures)
+    n2, mean2, stddev2 = (F.col(f"{measure}_{names[1]}") for measure in measures)
     freedom = n1 + n2 - 2
     pooled = ((n1 - 1) * stddev1**2 + (n2 - 1) * stddev2**2) / freedom
     return (

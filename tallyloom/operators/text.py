@@ -19,7 +19,8 @@ COMPOUND_DAMPING = 15
 def term_counts(df: DataFrame, keys: Sequence[str], tokens: ColumnLike) -> DataFrame:
     """One ``term, tf`` row per document and distinct token. Counting within the row saves a shuffle."""
     terms, ends = F.col("_terms"), F.col("_ends")
-    run_ends = F.filter(F.sequence(F.lit(0), F.size(terms)), lambda at: ~F.get(terms, at - 1).eqNullSafe(F.get(terms, at)))
+    positions = F.sequence(F.lit(0), F.size(terms))
+    run_ends = F.filter(positions, lambda at: ~F.get(terms, at - 1).eqNullSafe(F.get(terms, at)))
     runs = F.transform(F.slice(ends, 2, F.size(ends)), lambda end, at: F.struct(terms[end - 1], end - ends[at]))
     return (
         df.select(*keys, F.sort_array(tokens).alias("_terms"))

@@ -96,7 +96,9 @@ def search_trips(trips: DataFrame, searches: Mapping[str, Criteria]) -> DataFram
 def with_names(trips: DataFrame, drivers: DataFrame, locations: DataFrame) -> DataFrame:
     """The trips with names in place of ids. An unknown id gives a null name and keeps its row."""
     names = drivers.select(
-        "driver_id", capitalize("last_name").alias("driver_lastname"), capitalize("given_name").alias("driver_givenname")
+        "driver_id",
+        capitalize("last_name").alias("driver_lastname"),
+        capitalize("given_name").alias("driver_givenname"),
     )
     return _with_location_names(trips.join(names, "driver_id", "left"), locations, "left").select(
         "trip_id",
@@ -135,7 +137,8 @@ def weekday_statistics(trips: DataFrame, drivers: DataFrame, stat: str = "all")
         groupings = {stat: groupings[stat]}
 
     keys = [key for needed, _ in groupings.values() for key in needed]
-    daily = with_times(trips).groupBy(F.to_date("pickup_time").alias("day"), *keys).agg(F.count("fare_amount").alias("n"))
+    day = F.to_date("pickup_time").alias("day")
+    daily = with_times(trips).groupBy(day, *keys).agg(F.count("fare_amount").alias("n"))
     if "driver" in groupings:
         name = F.concat_ws(", ", capitalize("last_name"), capitalize("given_name"))
         daily = daily.join(drivers.select("driver_id", name.alias("driver_name")), "driver_id", "left")

@@ -103,7 +103,8 @@ def popular_titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = read_table(spark, data_dir, "recipes").select("recipe_id", "title").dropna()
     per_recipe = _recent_reviews(spark, data_dir).groupBy("recipe_id", F.year("day").alias("year")).count()
     years = [F.sum(F.col("count") * (F.col("year") == year).cast("int")).alias(f"n_{year}") for year in CROSS_TAB_YEARS]
-    table = materialize(per_recipe.join(titles, "recipe_id").groupBy("title").agg(*years, F.sum("count").alias("total")))
+    total = F.sum("count").alias("total")
+    table = materialize(per_recipe.join(titles, "recipe_id").groupBy("title").agg(*years, total))
     top = table.orderBy(F.desc("total"), "title").limit(TOP_TITLES).agg(F.collect_list("title"))
     return table.withColumn("is_top5", F.array_contains(top.scalar(), F.col("title")))
 

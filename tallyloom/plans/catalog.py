@@ -15,6 +15,7 @@ from tallyloom.sources import schemas
 from tallyloom.sources.files import read_csv
 from tallyloom.sources.tables import StagedTable, read_table
 
+TIME_COLUMNS = ("prep_minutes", "cook_minutes", "ready_minutes")
 ACTIVE_USER_RATINGS = 100
 PLAUSIBLE_YEARS = (1970, 2022)
 BOARD_SIZE = 10
@@ -52,7 +53,7 @@ def known_ratings(reviews: DataFrame, recipes: DataFrame) -> DataFrame:
 def clean_recipes(recipes: DataFrame) -> DataFrame:
     """One row per scraped page, with times filled from the neighbouring columns and sodium as a number."""
     keyed = recipes.withColumn("page_key", path_piece("url", 5)).dropna(subset="page_key")
-    filled = fill_across(keep_first(keyed, ["page_key"], "recipe_id"), ["prep_minutes", "cook_minutes", "ready_minutes"])
+    filled = fill_across(keep_first(keyed, ["page_key"], "recipe_id"), TIME_COLUMNS)
     return filled.withColumn("sodium_mg", plain_decimal("sodium_mg"))
 
 
@@ -65,9 +66,8 @@ def prepare_catalog_reviews(spark: SparkSession, recipes_csv: str, reviews_csv:
 
 def recipes_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog: one row per page, times filled, junk numbers removed."""
-    times = ["prep_minutes", "cook_minutes", "ready_minutes"]
     recipes = read_table(spark, data_dir, "recipes").withColumnRenamed("title", "name")
-    columns = ["recipe_id", "name", *times, "servings", "sodium_mg"]
+    columns = ["recipe_id", "name", *TIME_COLUMNS, "servings", "sodium_mg"]
     return clean_recipes(recipes.select("url", *columns)).select("page_key", *columns)
 
 

@@ -100,7 +100,12 @@ def drama_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = "drama_id bigint, quadrant int, target int, probability double, n_trees int, max_depth int"
     parts = [
         model.holdout.select(
-            "drama_id", "quadrant", "target", model.forest.probability(), F.lit(len(model.forest.roots)), F.lit(model.forest.depth)
+            "drama_id",
+            "quadrant",
+            "target",
+            model.forest.probability(),
+            F.lit(len(model.forest.roots)),
+            F.lit(model.forest.depth),
         )
         for model in fit_quadrants(select_keywords(read_table(spark, data_dir, "dramas")))
     ]
@@ -125,5 +130,6 @@ def drama_shapley(spark: SparkSession, data_dir: str, output_dir: str | None = N
     nothing = small_table(spark, [], ", ".join([columns, *[f"{name} double" for name in amounts]]))
     values = materialize(reduce(DataFrame.union, parts, nothing))
     means = values.groupBy("quadrant", "keyword").agg(F.avg(F.abs("shapley_value")).alias("mean_absolute_value"))
-    Outputs(spark, output_dir, "drama_shapley").save("keywords", means.orderBy("quadrant", F.desc("mean_absolute_value")))
+    ranking = means.orderBy("quadrant", F.desc("mean_absolute_value"))
+    Outputs(spark, output_dir, "drama_shapley").save("keywords", ranking)
     return values

@@ -106,7 +106,8 @@ def costar_centralities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree, triangles, clustering and eigenvector centrality of everyone in the co-star network."""
     nodes, edges = _costars(spark, data_dir)
     influence, local = concurrently(
-        spark, [lambda: eigenvector_by_joins(edges, nodes, EIGENVECTOR_STEPS), lambda: materialize(local_measures(edges))]
+        spark,
+        [lambda: eigenvector_by_joins(edges, nodes, EIGENVECTOR_STEPS), lambda: materialize(local_measures(edges))],
     )
     measures = influence.join(local, ["graph", "node"], "left").fillna(0).withColumnRenamed("node", "person_id")
     eigenvector = zero_below("eigenvector", 1e-9).alias("eigenvector")

@@ -2,7 +2,8 @@
 
 INGREDIENT_TFIDF = r"""WITH cleaned AS (
     SELECT recipe_id,
-           [coalesce(MAP {'eggs': 'egg', 'onions': 'onion', 'tomatoes': 'tomato', 'leaves': 'leaf', 'cups': 'cup'}[w], w)
+           [coalesce(MAP {'eggs': 'egg', 'onions': 'onion', 'tomatoes': 'tomato', 'leaves': 'leaf',
+                          'cups': 'cup'}[w], w)
             FOR w IN regexp_extract_all(lower(ingredients), '[\pL\pN_-]+')
             IF regexp_full_match(w, '[a-z-]+')
                AND w NOT IN ('a', 'and', 'of', 'or', 'the', 'to', 'chef', 'easy', 'make', 'recipe')] AS words

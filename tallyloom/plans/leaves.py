@@ -75,7 +75,8 @@ def _scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _regions(scans: DataFrame) -> DataFrame:
-    found = images.regions(spread(scans.where(images.is_whole())), ["image_id", "leaf_class"], DARK_BELOW, MORPHOLOGY_STEPS)
+    whole = spread(scans.where(images.is_whole()))
+    found = images.regions(whole, ["image_id", "leaf_class"], DARK_BELOW, MORPHOLOGY_STEPS)
     return found.select(*REGION_KEY, *found.drop(*REGION_KEY).columns)
 
 

@@ -37,7 +37,8 @@ fits AS (
     SELECT position, avg(x) AS mean, min(x) AS low, median(x) AS middle,
            [if(s = 0, 1, s) FOR s IN
                [stddev_pop(x), max(x) - min(x), quantile_cont(x, 0.75) - quantile_cont(x, 0.25)]] AS spreads,
-           (SELECT coalesce(list(DISTINCT category ORDER BY category), []) FROM cells WHERE category <> 'main') AS levels
+           (SELECT coalesce(list(DISTINCT category ORDER BY category), [])
+            FROM cells WHERE category <> 'main') AS levels
     FROM cells GROUP BY position)
 SELECT recipe_id, list((x - mean) / spreads[1] ORDER BY position) AS standard,
        list((x - low) / spreads[2] ORDER BY position) AS minmax,

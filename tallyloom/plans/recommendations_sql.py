@@ -25,7 +25,8 @@ SELECT items, row_number() OVER (PARTITION BY items ORDER BY round(similarity, 9
 FROM pairs QUALIFY rank <= 5"""
 
 RECIPE_NEIGHBORS = f"""WITH vectors AS (
-    SELECT recipe_id, category, user_id, avg(rating) / sqrt(sum(avg(rating) ** 2) OVER (PARTITION BY recipe_id)) AS weight
+    SELECT recipe_id, category, user_id,
+           avg(rating) / sqrt(sum(avg(rating) ** 2) OVER (PARTITION BY recipe_id)) AS weight
     FROM ({ACTIVE_USER_RATINGS}) JOIN recipes USING (recipe_id) GROUP BY 1, 2, 3),
 pairs AS (
     SELECT a.recipe_id, b.recipe_id AS neighbor_id, sum(a.weight * b.weight) AS similarity

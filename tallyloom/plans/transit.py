@@ -80,7 +80,8 @@ def transit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = _edges(spark, data_dir)
     degree, lowest, highest = F.col("degree"), F.col("min_degree"), F.col("max_degree")
     ranges = degrees(edges).groupBy("graph").agg(F.min(degree).alias("min_degree"), F.max(degree).alias("max_degree"))
-    degree_bin = F.least(F.floor(ratio_or_zero(DEGREE_BINS * (degree - lowest), highest - lowest)), F.lit(DEGREE_BINS - 1))
+    position = ratio_or_zero(DEGREE_BINS * (degree - lowest), highest - lowest)
+    degree_bin = F.least(F.floor(position), F.lit(DEGREE_BINS - 1))
     return (
         _station_measures(edges)
         .join(ranges, "graph")
@@ -135,5 +136,5 @@ def transit_line_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         co_members(served, ["network_id", "station"], "line")
         .groupBy("network_id", F.col("a.color").alias("color_a"), F.col("b.color").alias("color_b"))
-        .agg(F.count("*").alias("n_shared"), F.count_if(F.col("a.is_start") & F.col("b.is_start")).alias("n_shared_starts"))
+        .agg(F.count("*").alias("n_shared"), F.expr("count_if(a.is_start AND b.is_start)").alias("n_shared_starts"))
     )

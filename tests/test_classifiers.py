@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
+from tallyloom.operators import selection
 from tallyloom.operators.forests import fit_forest, mllib_input
 from tallyloom.operators.linear_classifiers import Setting, linear_holdout_scores
 from tallyloom.operators.mixtures import main_component_probability
@@ -22,7 +23,8 @@ from tests.support import assert_is_lasso_minimum, assert_rows, given_tables, me
 def test_logistic_probabilities_are_those_of_the_optimum(spark, rough):
     recipes = measured_recipes(rough)
     values, known = recipes[list(NUTRIENTS)], recipes["category"].notna().to_numpy()
-    x = np.column_stack([(values - values[known].min()) / (values[known].max() - values[known].min()), np.ones(len(known))])
+    low, high = values[known].min(), values[known].max()
+    x = np.column_stack([(values - low) / (high - low), np.ones(len(known))])
     truth = pd.get_dummies(recipes["category"][known])
     weights, penalized = np.zeros((truth.shape[1], 7)), np.tile([1, 1, 1, 1, 1, 1, 0], truth.shape[1])
     for _ in range(25):
@@ -30,7 +32,8 @@ def test_logistic_probabilities_are_those_of_the_optimum(spark, rough):
         p = odds / odds.sum(axis=1, keepdims=True)
         gradient = ((p[known] - truth.to_numpy()).T @ x[known]).ravel() + penalized * weights.ravel()
         spread = p[known, :, None] * (np.eye(len(weights)) - p[known, None])
-        hessian = np.einsum("nab,ni,nj->aibj", spread, x[known], x[known]).reshape(weights.size, -1) + np.diag(penalized)
+        curvature = np.einsum("nab,ni,nj->aibj", spread, x[known], x[known])
+        hessian = curvature.reshape(weights.size, -1) + np.diag(penalized)
         weights -= np.linalg.lstsq(hessian, gradient, rcond=1e-10)[0].reshape(weights.shape)
     expected = [(key, name, share) for key, row in zip(recipes.index, p) for name, share in zip(truth.columns, row)]
     assert_rows(nutrients.category_logistic(spark, rough), expected, 1e-6)
@@ -58,7 +61,8 @@ def test_jointly_trained_classifiers_equal_separately_trained_ones(table):
     settings = [Setting(*values) for values in itertools.product(("logistic", "svm"), ("l1", "l2"), (0.3, 100.0))]
     for split, *setting, train, test, importance in linear_holdout_scores(examples, scalers, 3, settings).collect():
         x, held = np.column_stack([(vectors - scalers[split, 0]) / scalers[split, 1], np.ones(150)]), held_out[:, split]
-        weights = np.array([descend(x[~held], np.where(labels[~held] == n, 1, -1), Setting(*setting)) for n in range(3)])
+        signs = np.where(labels[~held] == np.arange(3)[:, None], 1, -1)
+        weights = np.array([descend(x[~held], of_class, Setting(*setting)) for of_class in signs])
         is_right = (x @ weights.T).argmax(axis=1) == labels
         assert importance == pytest.approx(np.abs(weights[:, :-1]).mean(axis=0), rel=0.02, abs=0.01)
         assert (train, test) == pytest.approx((is_right[~held].mean(), is_right[held].mean()), abs=0.03)
@@ -79,7 +83,8 @@ def test_forest_arrays_predict_like_mllib_and_shapley_values_are_exact(table):
     random = np.random.default_rng(9)
     x = np.column_stack([random.integers(0, 6, (300, 3)), np.zeros(300)])
     labels = (x[:, 0] * x[:, 1] + random.integers(0, 2, 300)).astype(int) % 3
-    training = mllib_input(table(zip(range(300), x, labels), "id int, vector array<double>, label int"), ["id"], 300, 4, 3)
+    examples = table(zip(range(300), x, labels), "id int, vector array<double>, label int")
+    training = mllib_input(examples, ["id"], n_rows=300, n_features=4, n_classes=3)
     classifier = RandomForestClassifier(numTrees=6, maxDepth=6, seed=1)
     model, forest = classifier.fit(training), fit_forest(training, classifier, label=2)
     assert forest.predict(x[:20]) == pytest.approx([model.predictProbability(Vectors.dense(row))[2] for row in x[:20]])
@@ -88,7 +93,8 @@ def test_forest_arrays_predict_like_mllib_and_shapley_values_are_exact(table):
         for row, values in zip(x[:8], shapley_matrix(trees, x[:8], background)):
             expected = np.zeros(4)
             for order in itertools.permutations(range(4)):
-                worth = [trees.predict(np.where(np.isin(range(4), order[:n]), row, background)).mean() for n in range(5)]
+                coalitions = [np.isin(range(4), order[:n]) for n in range(5)]
+                worth = [trees.predict(np.where(joined, row, background)).mean() for joined in coalitions]
                 expected[list(order)] += np.diff(worth) / math.factorial(4)
             assert values == pytest.approx(expected, abs=1e-12)
 
@@ -109,6 +115,18 @@ def test_selected_keywords_minimise_the_lasso_on_the_training_side(spark, rough,
         assert_is_lasso_minimum(x, training["target"].to_numpy(), weights, alpha)
 
 
+def test_a_rare_feature_is_selected_although_it_is_no_first_candidate(table, monkeypatch):
+    random = np.random.default_rng(13)
+    x = random.random((200, 10)) < np.linspace(0.6, 0.1, 10)
+    rows = [(n, 1, n % 5, int(x[n, 9] or random.random() < 0.1)) for n in range(200)]
+    examples = table(rows, "id int, segment int, fold int, target int")
+    indicators = table([(n, f"f{at}") for n, at in zip(*x.nonzero())], "id int, feature string")
+    expected = selection.lasso_select(examples, indicators, [0.1, 0.03, 0.01], wanted=2).collect()
+    assert "f9" in [row.feature for row in expected]
+    monkeypatch.setattr(selection, "CANDIDATES", 8)
+    assert_rows(selection.lasso_select(examples, indicators, [0.1, 0.03, 0.01], wanted=2), expected)
+
+
 @pytest.fixture(scope="module")
 def planted_dramas(spark, tmp_path_factory):
     """One quadrant, in which a series succeeds exactly if it has the keyword ``hit``."""
@@ -125,7 +143,8 @@ def planted_dramas(spark, tmp_path_factory):
 def test_the_tuned_forest_finds_a_planted_rule(spark, planted_dramas):
     rows = drama_success.drama_forest_search(spark, planted_dramas).collect()
     assert len(rows) == 45
-    assert {(row.predicted == row.target, row.n_trees, row.max_depth, row.holdout_f1) for row in rows} == {(True, 25, 5, 1)}
+    assert all(row.predicted == row.target for row in rows)
+    assert {(row.n_trees, row.max_depth, row.holdout_f1) for row in rows} == {(25, 5, 1)}
 
 
 def test_a_planted_keyword_explains_the_whole_prediction(spark, planted_dramas):
@@ -162,4 +181,5 @@ def test_leaf_shapley_values_add_up(spark, rough):
     regions = values.groupby(["image_id", "region_no"])
     assert set(regions.size()) == {4}
     (base_value,) = set(values["base_value"])
-    assert list(base_value + regions["shapley_value"].sum()) == pytest.approx(list(regions["probability"].max()), abs=1e-9)
+    totals = base_value + regions["shapley_value"].sum()
+    assert list(totals) == pytest.approx(list(regions["probability"].max()), abs=1e-9)

@@ -44,7 +44,8 @@ def test_keyword_themes(spark, rough):
     _, values, axes = np.linalg.svd(matrix, full_matrices=False)
     shares = values**2 / matrix.to_numpy().sum()
     themes = dramas.keyword_themes(spark, rough).orderBy("component").collect()
-    assert_rows([row[:4] for row in themes], zip(range(1, (shares.cumsum() < 0.8).sum() + 2), values, shares, shares.cumsum()))
+    components = range(1, (shares.cumsum() < 0.8).sum() + 2)
+    assert_rows([row[:4] for row in themes], zip(components, values, shares, shares.cumsum()))
     for theme, axis in zip(themes[:20], axes):
         loadings = pd.Series(axis, matrix.columns)[theme.top_keywords].to_numpy()
         assert theme.loadings == pytest.approx(loadings * np.sign(loadings[0]))
@@ -76,7 +77,8 @@ def test_validity_indices(spark, rough):
         a, b = sums[label] / (sizes[label] - 1), np.delete(sums / sizes, label).min()
         silhouettes.append((b - a) / max(a, b))
     separation = (n * points.var(axis=0).sum() - within) / (k - 1) / (within / (n - k))
-    assert_rows(nutrients.cluster_validity(spark, rough), [(n, k, separation, np.mean(overlaps), np.mean(silhouettes))], 1e-6)
+    expected = (n, k, separation, np.mean(overlaps), np.mean(silhouettes))
+    assert_rows(nutrients.cluster_validity(spark, rough), [expected], 1e-6)
 
 
 def test_cluster_sweep_is_consistent(spark, rough, ingredient_scores):
@@ -133,7 +135,8 @@ def test_recipes_merge_by_way_of_compact_groups(spark, rough, ingredient_scores)
 def test_topics_report_exact_distances_and_are_settled(spark, rough, tmp_path):
     texts, counts = dict(run_sql(rough, "SELECT doc_id, text FROM documents")[1]), {}
     for key, text in texts.items():
-        if words := [word for word in re.findall(r"\w\w+", (text or "").lower()) if word not in search.TOPIC_STOP_WORDS]:
+        tokens = re.findall(r"\w\w+", (text or "").lower())
+        if words := [token for token in tokens if token not in search.TOPIC_STOP_WORDS]:
             counts[key] = Counter([*words, *itertools.pairwise(words)])
     rows = search.document_topics(spark, rough, str(tmp_path)).collect()
     assert {row.doc_id: row.n_terms for row in rows} == {key: len(terms) for key, terms in counts.items()}
@@ -141,14 +144,16 @@ def test_topics_report_exact_distances_and_are_settled(spark, rough, tmp_path):
     frequency, sizes = Counter(itertools.chain(*counts.values())), Counter(row.topic for row in rows)
     vectors, means = {}, defaultdict(lambda: np.zeros(5))
     for key, _, topic, _ in rows:
-        weights = np.array([n * (math.log((1 + len(texts)) / (1 + frequency[term])) + 1) for term, n in counts[key].items()])
+        idf = [math.log((1 + len(texts)) / (1 + frequency[term])) + 1 for term in counts[key]]
+        weights = np.multiply(list(counts[key].values()), idf)
         vectors[key] = weights / np.linalg.norm(weights)
         for term, weight in zip(counts[key], vectors[key]):
             means[term][topic] += weight / sizes[topic]
     lengths = sum(mean**2 for mean in means.values())
     squares = [1 + lengths - 2 * vectors[row.doc_id] @ [means[term] for term in counts[row.doc_id]] for row in rows]
     assert sorted(sizes) == [0, 1, 2, 3, 4]
-    assert [row.distance**2 for row in rows] == pytest.approx([own[row.topic] for row, own in zip(rows, squares)], abs=1e-9)
+    to_own_topic = [own[row.topic] for row, own in zip(rows, squares)]
+    assert [row.distance**2 for row in rows] == pytest.approx(to_own_topic, abs=1e-9)
     assert np.mean([own.argmin() == row.topic for row, own in zip(rows, squares)]) >= 0.96
     assert len({(texts[row.doc_id], row.topic) for row in rows}) == len({texts[row.doc_id] for row in rows})
     inertia = dict(StagedTable(spark, f"{tmp_path}/inertia").read().collect())
@@ -157,5 +162,6 @@ def test_topics_report_exact_distances_and_are_settled(spark, rough, tmp_path):
 
 def test_five_different_texts_get_five_topics(spark, tmp_path):
     texts = ["aa", "bb", "cc", "aa bb", "dd"] + ["AA"] * 20 + ["the", None]
-    rows = search.document_topics(spark, write_table(tmp_path, "documents", "doc_id bigint, text string", enumerate(texts)))
+    data_dir = write_table(tmp_path, "documents", "doc_id bigint, text string", enumerate(texts))
+    rows = search.document_topics(spark, data_dir)
     assert_rows(rows.select("topic", "distance").distinct(), [(topic, 0.0) for topic in range(5)])

@@ -68,6 +68,9 @@ class Network:
             if network := network and network.split():
                 yield from ((level, *pair) for pair in zip(self.nodes, network.components()))
 
+    def load_rows(self):
+        return [(a, b, self.share_through(self.at[a], self.at[b])) for a, b in self.edges]
+
     def hop_rows(self):
         return [(self.nodes[a], self.nodes[b], self.hops[a, b]) for a, b in zip(*np.triu(self.connected, 1).nonzero())]
 
@@ -92,7 +95,8 @@ def test_centralities(spark, networks):
             closeness = (len(hops) - 1) ** 2 / (others * hops.sum())
             betweenness = graph.dependency(at) / max(others * (others - 1), 1)
             degree = graph.degree[at]
-            expected.append((key, node, degree, degree / others, closeness, betweenness, eigenvector, graph.clustering[at]))
+            measures = (degree / others, closeness, betweenness, eigenvector, graph.clustering[at])
+            expected.append((key, node, degree, *measures))
     assert_rows(transit.transit_centralities(spark, data_dir), expected)
 
 
@@ -104,14 +108,22 @@ def test_summaries(spark, networks):
         histogram = np.histogram(graph.degree, 6, (lowest, max(highest, lowest + 1)))[0].tolist()
         sizes = (graph.n, len(graph.edges), len(set(graph.components())), len(graph.edges) / graph.n)
         mean_hops = np.mean([hops for *_, hops in graph.hop_rows()])
-        expected.append((key, *sizes, lowest, highest, graph.degree.mean(), histogram, mean_hops, graph.clustering.mean()))
+        of_degrees = (lowest, highest, graph.degree.mean(), histogram)
+        expected.append((key, *sizes, *of_degrees, mean_hops, graph.clustering.mean()))
     assert_rows(transit.transit_summary(spark, data_dir), expected)
 
 
-def test_distances_and_communities(spark, networks):
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (transit.transit_shortest_paths, Network.hop_rows),
+        (transit.transit_edge_betweenness, Network.load_rows),
+        (transit.transit_communities, Network.community_rows),
+    ],
+)
+def test_distances_loads_and_communities(spark, networks, job, rows):
     data_dir, graphs = networks
-    for job, rows in ((transit.transit_shortest_paths, Network.hop_rows), (transit.transit_communities, Network.community_rows)):
-        assert_rows(job(spark, data_dir), [(key, *row) for key, graph in graphs.items() for row in rows(graph)])
+    assert_rows(job(spark, data_dir), [(key, *row) for key, graph in graphs.items() for row in rows(graph)])
 
 
 def test_graphs_beyond_the_size_limit_give_the_same_results_by_joins(table):
@@ -124,8 +136,7 @@ def test_graphs_beyond_the_size_limit_give_the_same_results_by_joins(table):
         for node, at in graph.at.items():
             reached = graph.hops[at, graph.connected[at]]
             totals.append((key, node, len(reached), reached.sum(), graph.dependency(at)))
-        for a, b in graph.edges:
-            loads.append((key, a, b, graph.share_through(graph.at[a], graph.at[b]), graph.components()[graph.at[a]]))
+        loads += [(key, a, b, load, graph.components()[graph.at[a]]) for a, b, load in graph.load_rows()]
     assert_rows(paths.hop_distances(edges, max_packed=1), hops)
     assert_rows(paths.path_totals(edges, degrees(edges), max_packed=1).drop("squares"), totals)
     assert_rows(paths.edge_betweenness(edges, max_packed=1), loads)

@@ -61,7 +61,8 @@ def scans(spark, tmp_path_factory):
     ]
     broken = [(200 + n, "plantD_broken.jpg", *scan) for n, scan in enumerate(BROKEN)]
     schema = "image_id bigint, file_name string, height int, width int, pixels array<int>"
-    return write_table(tmp_path_factory.mktemp("scans"), "leaf_images", schema, whole + broken), [Image(*row) for row in whole]
+    data_dir = write_table(tmp_path_factory.mktemp("scans"), "leaf_images", schema, whole + broken)
+    return data_dir, [Image(*row) for row in whole]
 
 
 def test_thresholds(spark, scans):
@@ -84,7 +85,8 @@ def test_morphology(spark, scans):
         grown, shrunk = image.dilate(image.dark), image.erode(image.dark)
         results = {"dilation": grown, "erosion": shrunk, "opening": image.dilate(shrunk), "closing": image.erode(grown)}
         for name, marked in results.items():
-            expected.append((image.key, name, len(marked), sorted(row * image.width + column for row, column in marked)))
+            positions = sorted(row * image.width + column for row, column in marked)
+            expected.append((image.key, name, len(marked), positions))
     assert_rows(leaves.image_morphology(spark, data_dir), expected)
 
 
@@ -117,6 +119,7 @@ def test_regions(spark, scans, tmp_path):
             smaller, larger = np.linalg.eigvalsh(np.cov(places.T, ddof=0))
             eccentricity = math.sqrt(1 - smaller / larger) if larger - smaller > 1e-12 * larger else 0
             box = (*places.min(axis=0), *places.max(axis=0))
-            expected.append((image.key, number, image.name[5], len(region), *box, perimeter, eccentricity, perimeter / len(region)))
+            shape = (perimeter, eccentricity, perimeter / len(region))
+            expected.append((image.key, number, image.name[5], len(region), *box, *shape))
     assert_rows(leaves.leaf_regions(spark, data_dir, str(tmp_path)), expected)
     assert StagedTable(spark, f"{tmp_path}/skipped_images").read().count() == len(BROKEN)

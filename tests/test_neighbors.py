@@ -10,7 +10,7 @@ from tests.support import assert_rows, given_tables, run_sql
 POINTS = "group int, id bigint, label int, vector array<double>"
 
 
-@pytest.mark.parametrize("metric", [neighbors.MANHATTAN, neighbors.EUCLIDEAN, neighbors.Metric(p=3, root=1 / 3)], ids=repr)
+@pytest.mark.parametrize("metric", [neighbors.MANHATTAN, neighbors.EUCLIDEAN, neighbors.Metric(p=3, root=1 / 3)])
 def test_exact_search_with_ties_copies_and_a_tiny_group(table, metric):
     random = np.random.default_rng(4)
     vectors = np.vstack([random.integers(0, 9, (400, 3)), np.full((200, 3), 4), [[500, 0, 0]]]).astype(float)

@@ -64,7 +64,11 @@ def test_links_agree_with_a_parser(spark, rough):
 
 def test_articles_in_broken_markup(table):
     pages = [
-        (3, "u3", "<!-- <title>no</title> --><TITLE lang='a>b'> A&amp;B\n</TITLE><article><h1>Top</H1>1 < 2<p>x&lt;i&gt;"),
+        (
+            3,
+            "u3",
+            "<!-- <title>no</title> --><TITLE lang='a>b'> A&amp;B\n</TITLE><article><h1>Top</H1>1 < 2<p>x&lt;i&gt;",
+        ),
         (5, "u5", "<title>a&#38;b</title>"),
         (6, None, "<script>'<title>no</title>'</script><title>Only</title><h10>not a headline</h10>"),
         (7, "u7", "<title> </title><h1>untitled</h1>"),
@@ -81,11 +85,13 @@ def test_a_very_long_page_is_read_whole(table):
 
 def test_links_in_broken_markup(table):
     page = (
-        "<NAV><nav><a title='href=no' HREF=../a>One</a></nav><a data-href='no' href='?x=1&copy=2&amp;y'> <b>Two</b> </NAV>"
+        "<NAV><nav><a title='href=no' HREF=../a>One</a></nav>"
+        "<a data-href='no' href='?x=1&copy=2&amp;y'> <b>Two</b> </NAV>"
         '<a name="anchor">none</a><abbr href="no">none</abbr><!-- <a href="no"> --><a href="">Three<a href="mailto:x">4'
     )
+    pages = table([(1, "http://h/d/e?q#f", page), (2, None, "<a href=/x>")], PAGES)
     assert_rows(
-        extract_links(table([(1, "http://h/d/e?q#f", page), (2, None, "<a href=/x>")], PAGES), ["page_id"], "url", "html"),
+        extract_links(pages, ["page_id"], "url", "html"),
         [
             (1, 1, True, "one", "../a", "http://h/a"),
             (1, 2, True, "two", "?x=1&copy=2&y", "http://h/d/e?x=1&copy=2&y"),
@@ -97,7 +103,9 @@ def test_links_in_broken_markup(table):
 
 
 def test_addresses_resolve_as_in_the_standard_examples(table):
-    hrefs = "g:h g ./g g/ /g //g ?y g?y #s g?y#s ;x . ./ .. ../g ../.. ../../../g /./g /../g g. ..g g/./h g/../h g?y/../x"
+    hrefs = (
+        "g:h g ./g g/ /g //g ?y g?y #s g?y#s ;x . ./ .. ../g ../.. ../../../g /./g /../g g. ..g g/./h g/../h g?y/../x"
+    )
     cases = [(page, href) for page in ("http://a/b/c/d;p?q", "http://a") for href in hrefs.split()]
     resolved = table(cases, "page string, href string").select("*", resolve_url("page", "href"))
     assert_rows(resolved, [(page, href, urljoin(page, href)) for page, href in cases])
@@ -111,5 +119,9 @@ def test_tables_are_chosen_by_position(table):
     )
     assert_rows(
         markets.extract_rate_moves(table([("f", page), ("g", None)], "file_name string, html string")),
-        [("f", "rise", 1, date(2020, 3, 2), 1.5), ("f", "rise", 2, None, 2.0), ("f", "cut", 1, date(2021, 1, 4), -0.25)],
+        [
+            ("f", "rise", 1, date(2020, 3, 2), 1.5),
+            ("f", "rise", 2, None, 2.0),
+            ("f", "cut", 1, date(2021, 1, 4), -0.25),
+        ],
     )

@@ -40,7 +40,8 @@ def closes(rough):
 @pytest.fixture(scope="module")
 def linear_forecasts(rough):
     forecasts = {}
-    for state, prices in series_of(rough, rentals_sql.CALENDAR_DAILY_PRICE, "state_code", "stay_date", "avg_price").items():
+    daily = series_of(rough, rentals_sql.CALENDAR_DAILY_PRICE, "state_code", "stay_date", "avg_price")
+    for state, prices in daily.items():
         x, y = np.column_stack([np.ones(len(prices)), *map(prices.shift, range(1, 8))])[7:], prices[7:]
         trains = y.index.date < CUTOFF
         predicted = x[~trains] @ np.linalg.lstsq(x[trains], y[trains])[0] if trains.sum() >= 8 else None
@@ -63,7 +64,8 @@ def test_forecast_scores(spark, rough, linear_forecasts):
         if predicted is not None and len(actual):
             error = (actual - predicted).abs()
             mse, mape = (error**2).mean(), 100 * (error / actual)[actual != 0].mean()
-            expected.append((state, n_train, len(actual), mse, mse**0.5, error.mean(), mape, 1 - mse / actual.var(ddof=0)))
+            r2 = 1 - mse / actual.var(ddof=0)
+            expected.append((state, n_train, len(actual), mse, mse**0.5, error.mean(), mape, r2))
     assert_rows(rentals.price_forecast_scores(spark, rough), expected, 1e-7)
 
 

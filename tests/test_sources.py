@@ -74,7 +74,7 @@ def test_calendars_load_by_folder_and_ending_and_replace_the_table(spark, tmp_pa
 
 def test_quotes_keep_the_last_line_and_invert_prices_only(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    lines = ["n,date,o,h,l,c,v", "1,2011-05-01 00:00:00+01:00,9,9,9,9,9", "2,2011-05-01,0,4,2,Inf,0", "3,junk,1,1,1,1,1"]
+    lines = ["n,day,o,h,l,c,v", "1,2011-05-01 00:00:00+01:00,9,9,9,9,9", "2,2011-05-01,0,4,2,Inf,0", "3,junk,1,1,1,1,1"]
     (tmp_path / "raw" / "abcusd_08.csv").write_text("\n".join(lines))
     loaded = markets.load_quotes(spark, f"{tmp_path}/raw", f"{tmp_path}/table")
     assert_rows(loaded, [("abcusd_08.csv", date(2011, 5, 1), "abcusd", True, None, 0.5, 0.25, None, 0)])
@@ -83,7 +83,8 @@ def test_quotes_keep_the_last_line_and_invert_prices_only(spark, tmp_path):
 def test_reviews_are_staged_only_once(spark, tmp_path, caplog):
     dump = tmp_path / "dump.json.gz"
     for review_id in (1, 2):
-        dump.write_bytes(gzip.compress(b'{"review_id": %d, "date_added": "Wed Nov 30 22:42:17 -0800 2016"}' % review_id))
+        line = json.dumps({"review_id": review_id, "date_added": "Wed Nov 30 22:42:17 -0800 2016"})
+        dump.write_bytes(gzip.compress(line.encode()))
         staged = activity.stage_reviews(spark, str(dump), f"{tmp_path}/table")
     assert_rows(staged, [(1, *[None] * 4, datetime(2016, 12, 1, 1, 42, 17), date(2016, 12, 1), "Thursday")])
     assert "exists already" in caplog.text
@@ -108,7 +109,8 @@ def test_links_find_their_nodes_by_position(spark, tmp_path):
     nodes = [{"name": "b", "value": 2, "colour": "red"}, {"name": "a", "value": 5}]
     links = [{"source": 1, "target": 0, "value": 3}, {"source": 0, "target": 9, "value": 1}]
     (tmp_path / "12.json").write_text(json.dumps({"nodes": nodes, "links": links}, indent=2))
-    assert_rows(transit.load_node_link_graphs(spark, str(tmp_path)), [(12, "a", "b", 5, 2, 3), (12, "b", None, 2, None, 1)])
+    edges = transit.load_node_link_graphs(spark, str(tmp_path))
+    assert_rows(edges, [(12, "a", "b", 5, 2, 3), (12, "b", None, 2, None, 1)])
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -79,6 +79,7 @@ def test_identical_interactions_count_once(spark, inbox, arrivals):
     again = (1, None, 7, 5, 1, None, stamp)
     write_table(inbox, "first", schemas.REVIEWS, [again, again, (2, 3, 7, 4, 1, None, "unreadable")])
     run_until_stopped_after("upsert", lambda: stream_daily_activity(spark, arrivals, result))
-    write_table(inbox, "second", schemas.REVIEWS, [again, (1, None, 7, 5, 1, "", stamp), (1, None, 7, 0, 0, None, stamp)])
+    same_id = [(1, None, 7, 5, 1, "", stamp), (1, None, 7, 0, 0, None, stamp)]
+    write_table(inbox, "second", schemas.REVIEWS, [again, *same_id])
     stream_daily_activity(spark, arrivals, result).awaitTermination()
     assert_rows(StagedTable(spark, result).read(), [(date(2016, 12, 1), 3, 2, 5.0)])

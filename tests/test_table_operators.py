@@ -80,7 +80,8 @@ def test_a_large_group_yields_each_pair_once(table, monkeypatch):
 
 
 def test_the_lowest_numbered_band_wins(table):
-    bands = table([(2, "wide", -100.0, 5.0), (1, "point", 3.0, 3.0)], "band_no int, label string, low double, high double")
+    schema = "band_no int, label string, low double, high double"
+    bands = table([(2, "wide", -100.0, 5.0), (1, "point", 3.0, 3.0)], schema)
     values = table(zip([-100.0, 3.0, 5.0, 5.1, 1e300, math.nan, None]), "x double")
     labels = joins.first_matching_band(values, "x", bands).dropna(subset="label").drop("band_no")
     assert_rows(labels, [(-100.0, "wide"), (3.0, "point"), (5.0, "wide")])

@@ -49,7 +49,12 @@ def test_windows_decode_to_the_corpus(table, many_partitions, size):
 
 def test_sentence_pairs_are_filtered_encoded_and_can_swap_sides(spark, tmp_path):
     # The sentences are made up for the test.
-    pairs = [("It is late!", "Il est tard!"), ("Theirs.", "Le leur."), ("A b c d e f g h i.", "Long."), ("It it", "Où, il")]
+    pairs = [
+        ("It is late!", "Il est tard!"),
+        ("Theirs.", "Le leur."),
+        ("A b c d e f g h i.", "Long."),
+        ("It it", "Où, il"),
+    ]
     lines = ["doc\tno\tenglish\tfrench", *(f"1\t{n}\t{english}\t{french}" for n, (english, french) in enumerate(pairs))]
     (tmp_path / "pairs.tsv").write_text("\n".join(lines))
     assert_rows(
