@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
+_BYTES_PER_SCAN_TASK = 128 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -61,9 +62,10 @@ def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> in
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a scan over all cores, if it has too few files to occupy them."""
+    """Deal the rows of a scan over all cores, if its files are too few and too small to occupy them."""
     cores = task_count(df.sparkSession)
-    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+    is_small = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < cores * _BYTES_PER_SCAN_TASK
+    return df.repartition(cores) if is_small and 0 < len(df.inputFiles()) < cores else df
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

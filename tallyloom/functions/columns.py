@@ -14,6 +14,15 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def once(value: Column) -> Column:
+    """For ``withColumn``: a costly value that is computed once per row, however it is filtered later.
+
+    Spark moves a filter below a projection by copying the expression into it, also for the null checks
+    that it infers from joins. It cannot move one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
     """A constant map. Sent as one text, it takes a single call to the JVM however many entries it has."""
     return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {value_type}>")

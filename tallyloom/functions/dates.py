@@ -3,6 +3,8 @@
 Each parser checks the shape with a pattern and leaves the calendar (30 February, hour 24) to a cast.
 """
 
+from datetime import timedelta
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,14 +39,14 @@ def clock_first_time(text: ColumnLike) -> Column:
     return F.when(text.rlike(_CLOCK_FIRST), reordered.try_cast("timestamp_ntz"))
 
 
-def offset_stamp_time(text: ColumnLike, zone: str) -> Column:
-    """The wall-clock time in ``zone`` of ``Wed Nov 30 08:42:17 -0800 2016``. The weekday is ignored."""
+def offset_stamp_time(text: ColumnLike, utc_offset: timedelta) -> Column:
+    """The wall-clock time at ``utc_offset`` of ``Wed Nov 30 08:42:17 -0800 2016``. The weekday is ignored."""
     text = as_column(text)
     month = F.find_in_set(text.substr(5, 3), F.lit(",".join(MONTHS)))
     written = F.concat_ws("-", text.substr(27, 4), month, text.substr(9, 11)).try_cast("timestamp_ntz")
-    offset = text.substr(21, 5).try_cast("int")
-    utc = written - F.make_dt_interval(hours=(offset / 100).cast("int"), mins=offset % 100)
-    return F.when(text.rlike(_OFFSET_STAMP), F.convert_timezone(F.lit("Z"), F.lit(zone), utc))
+    offset, minute = text.substr(21, 5).try_cast("int"), timedelta(minutes=1)
+    minutes_ahead = (offset / 100).cast("int") * 60 + offset % 100 - utc_offset // minute
+    return F.when(text.rlike(_OFFSET_STAMP), written - F.lit(minute) * minutes_ahead)
 
 
 def weekday_name(day: ColumnLike) -> Column:

@@ -15,6 +15,7 @@ MAX_TASK_EDGES = 100_000
 # Iteration by joins ends early once the remaining steps, at the current pace, would change less than this.
 SETTLED = 1e-9
 _STEPS_PER_CHECKPOINT = 5
+_EDGES_PER_TASK = 2_000_000
 _NEIGHBORS_PER_ROW = 10_000
 
 
@@ -29,12 +30,14 @@ def _neighbor_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def eigenvector_by_joins(edges: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     """The ``eigenvector`` value of each ``graph, node`` in ``nodes``, which may include unlinked ones."""
     key, value = ["graph", "node"], F.col("value")
-    lists = materialize(_neighbor_lists(edges, nodes.select(key)))
+    # A step multiplies its input, so the parallelism is fixed here and not left to the size of the values.
+    tasks = task_count(edges.sparkSession, edges.count(), _EDGES_PER_TASK)
+    lists = materialize(_neighbor_lists(edges, nodes.select(key))).repartition(tasks, *key)
     values = nodes.select(*key, F.lit(1.0).alias("value"))
     while steps > 0:
         before = values.withColumnRenamed("value", "before")
         for _ in range(min(steps, _STEPS_PER_CHECKPOINT)):
-            passed_on = lists.join(values, key).selectExpr("graph", "explode(targets) AS node", "value")
+            passed_on = lists.join(values.hint("shuffle_hash"), key).withColumn("node", F.explode("targets"))
             values, steps = passed_on.groupBy(key).agg(F.sum(value).alias("value")), steps - 1
         values = materialize(values)
         lengths = values.groupBy("graph").agg(F.sqrt(F.sum(value * value)).alias("length"))

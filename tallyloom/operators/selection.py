@@ -6,7 +6,6 @@ of fitting all features however many there are.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +56,7 @@ def _path(cells: pa.Table, features: list[str], alphas: Sequence[float], wanted:
     yield _Lasso(cells, _NO_FOLD, features).solve(best_alpha)
 
 
-def _segment_fits(features: list[str], alphas: Sequence[float], wanted: int, cells: pa.Table) -> pa.Table:
+def _segment_fits(cells: pa.Table, features: list[str], alphas: Sequence[float], wanted: int) -> pa.Table:
     left_out, *numbers, names, weights = zip(*_path(cells, features, alphas, wanted))
     keys = pa.repeat(cells["segment"][0], len(left_out)), pa.array(left_out, pa.int32())
     lists = pa.array(names, pa.list_(pa.string())), pa.array(weights, pa.list_(pa.float64()))
@@ -74,7 +73,7 @@ def _fit_all(
     rows = examples.join(sparse_rows(ones, "id", "feature", features), "id", "left").where(F.lit(bool(features)))
     cells = gram_cells(rows.withColumn("entries", F.expr(extended)), ["segment", "fold"])
     by_segment = cells.repartition(task_count(examples.sparkSession), "segment").groupBy("segment")
-    return as_table(by_segment.applyInArrow(partial(_segment_fits, features, alphas, wanted), _FITS))
+    return as_table(by_segment.applyInArrow(lambda own: _segment_fits(own, features, alphas, wanted), _FITS))
 
 
 def _weights(fits: DataFrame) -> DataFrame:

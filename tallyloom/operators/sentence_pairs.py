@@ -1,11 +1,13 @@
 """Preparing sentence pairs (keys, source_text, target_text) for training a translator."""
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import once
 from tallyloom.functions.strings import spaced_sentence, without_accents
 from tallyloom.operators.ordering import number_rows
 
@@ -17,12 +19,13 @@ FIRST_WORD_ID = 2
 
 def short_pairs(pairs: DataFrame, max_tokens: int, target_prefixes: Sequence[str]) -> DataFrame:
     """Normalise both sides, and keep the pairs under ``max_tokens`` whose target starts with a listed prefix."""
-    texts = [f"{side}_text" for side in SIDES]
-    kept = pairs.withColumns({name: spaced_sentence(without_accents(F.lower(name))) for name in texts})
-    kept = kept.where(F.col("target_text").rlike(rf"\A(?:{'|'.join(map(re.escape, target_prefixes))})"))
-    for name in texts:
-        kept = kept.where(F.regexp_count(name, F.lit("[^ ]+")).between(1, max_tokens - 1))
-    return kept
+
+    def short(rows: DataFrame, text: str) -> DataFrame:
+        normalised = rows.withColumn(text, once(spaced_sentence(without_accents(F.lower(text)))))
+        return normalised.where((F.col(text) != "") & (F.size(F.split(text, " ")) < max_tokens))
+
+    has_prefix = reduce(or_, map(F.col("target_text").startswith, target_prefixes))
+    return short(short(pairs, "target_text").where(has_prefix), "source_text")
 
 
 def _tokens(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.execution import as_table
+from tallyloom.operators.aggregates import with_shares
 from tallyloom.operators.batches import concatenated_ranges, in_tiles
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import top_k
@@ -25,6 +26,8 @@ QUERY_ENTRIES_PER_BLOCK = 50_000
 ITEM_ENTRIES_PER_TILE = 250_000
 PRODUCTS_PER_TILE = 20_000_000
 _PRODUCTS_PER_STEP = 500_000
+# A weight that makes a pair be found but adds nothing measurable to its score.
+_MERE_PRESENCE = 1e-100
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -42,21 +45,21 @@ def most_similar(queries: DataFrame, items: DataFrame, k: int, by: Sequence[str]
     """
     skip_self, block, tile = queries is items, [*by, "block"], [*by, "block", "shard"]
     n_blocks = queries.groupBy(*by).agg(F.ceil(F.count("*") / QUERY_ENTRIES_PER_BLOCK).alias("blocks"))
-    blocked = attach(queries, n_blocks, by).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    demand = as_table(
-        blocked.groupBy(*block, "feature")
-        .agg(F.count("*").alias("n_queries"))
-        .join(items.groupBy(*by, "feature").agg(F.count("*").alias("n_items")), [*by, "feature"])
-    )
-    products, entries = F.sum(F.col("n_queries") * F.col("n_items")), F.sum("n_items")
-    needed = F.ceil(F.greatest(products / PRODUCTS_PER_TILE, entries / ITEM_ENTRIES_PER_TILE))
-    shards = as_table(demand.groupBy(*block).agg(needed.alias("shards")))
-
-    query_side = blocked.join(shards, block).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    item_side = items.join(demand.join(shards, block), [*by, "feature"])
+    queries = attach(queries, n_blocks, by).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    demand = _demand(queries, items, by)
+    if (hubs := _hubs(demand, by)).isEmpty():
+        queries, items = (side.withColumn("hub_weight", F.lit(0.0)) for side in (queries, items))
+    else:
+        queries, items = _factor_out(queries, items, as_table(hubs), k + skip_self)
+        demand = _demand(queries, items, by)
+
+    needed = F.ceil(F.greatest(F.sum("products") / PRODUCTS_PER_TILE, F.sum("n_items") / ITEM_ENTRIES_PER_TILE))
+    shards = demand.groupBy(*block).agg(needed.alias("shards"))
+    query_side = queries.join(shards, block).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    item_side = items.join(as_table(demand.join(shards, block)), [*by, "feature"])
     item_side = item_side.withColumn("shard", F.pmod(F.xxhash64("id", "block"), "shards"))
     best = in_tiles(
-        *(side.select(*tile, "id", "feature", "weight") for side in (query_side, item_side)),
+        *(side.select(*tile, "id", "feature", "weight", "hub_weight") for side in (query_side, item_side)),
         keys=tile,
         compute=lambda left, right: _best_in_tile(left, right, k, skip_self),
         schema="id bigint, neighbor_id bigint, similarity double, rounded double",
@@ -65,12 +68,48 @@ def most_similar(queries: DataFrame, items: DataFrame, k: int, by: Sequence[str]
     return top_k(best, k, [F.desc("rounded"), "neighbor_id"], ["id"]).select("id", "rank", "neighbor_id", "similarity")
 
 
-def _entries(side: pa.Table, features: pa.Array, order: list[str]) -> tuple[np.ndarray, ...]:
-    """A side's distinct ids, and per entry its vector's number, its feature's number and its weight."""
-    coded = pa.table({"id": side["id"], "feature": pc.index_in(side["feature"], features), "weight": side["weight"]})
-    coded = coded.drop_null().sort_by([(name, "ascending") for name in order])
-    ids, numbers = np.unique(coded["id"].to_numpy(), return_inverse=True)
-    return ids, numbers, coded["feature"].to_numpy(), coded["weight"].to_numpy()
+def _demand(queries: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per block of queries and feature: the ``n_items`` that have it and the ``products`` that this takes."""
+    asked = queries.groupBy(*by, "block", "feature").count()
+    held = items.groupBy(*by, "feature").agg(F.count("*").alias("n_items"))
+    return as_table(asked.join(held, [*by, "feature"]).withColumn("products", F.col("count") * F.col("n_items")))
+
+
+def _hubs(demand: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The feature of each group, if any, that causes most of its work and more than a tile's worth."""
+    work = with_shares(demand.groupBy(*by, "feature").agg(F.sum("products").alias("products")), "products", by)
+    return work.where((F.col("share") > 0.5) & (F.col("products") > PRODUCTS_PER_TILE)).select(*by, "feature")
+
+
+def _factor_out(queries: DataFrame, items: DataFrame, hubs: DataFrame, k: int) -> list[DataFrame]:
+    """Stop a hub from pairing everything with everything, without changing the result.
+
+    Each vector carries its ``hub_weight``, whose product is added to every pair that is found. Of the
+    items that share nothing else with a query, only those with the ``k`` highest hub weights can rank,
+    or those close enough to tie after rounding. So only these stay listed under the hub.
+    """
+    hub = hubs.columns
+    asking, holding = (side.join(hubs, hub, "left_semi") for side in (queries, items))
+    floors = top_k(holding, k, [F.desc("weight")], hub).groupBy(hub).agg(F.min("weight").alias("floor"))
+    margins = asking.groupBy(hub).agg((2 * 10.0**-DECIMALS / F.min("weight")).alias("margin"))
+    close = holding.join(floors, hub).join(margins, hub).where(F.col("weight") >= F.col("floor") - F.col("margin"))
+    leaders = top_k(close, k, ["id"], [*hub, "weight"]).withColumn("weight", F.lit(_MERE_PRESENCE))
+    items = items.join(hubs, hub, "left_anti").unionByName(leaders.select(items.columns))
+    return [
+        as_table(side.join(entries.selectExpr("id", "weight AS hub_weight"), "id", "left").fillna({"hub_weight": 0.0}))
+        for side, entries in ((queries, asking), (items, holding))
+    ]
+
+
+class _Side:
+    """One side of a tile. Per vector: ``ids, hub_weights``. Per entry: its ``vector``, ``feature`` and ``weight``."""
+
+    def __init__(self, entries: pa.Table, features: pa.Array, order: list[str]):
+        coded = entries.drop_columns("feature").append_column("feature", pc.index_in(entries["feature"], features))
+        coded = coded.drop_null().sort_by([(name, "ascending") for name in order])
+        self.ids, firsts, self.vector = np.unique(coded["id"].to_numpy(), return_index=True, return_inverse=True)
+        self.hub_weights = coded["hub_weight"].to_numpy()[firsts]
+        self.feature, self.weight = coded["feature"].to_numpy(), coded["weight"].to_numpy()
 
 
 def _sum_by_cell(cells: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,26 +135,25 @@ def _highest_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray
     return np.concatenate(picks)
 
 
-def _best_in_tile(queries: pa.Table, items: pa.Table, k: int, skip_self: bool) -> pa.Table:
+def _best_in_tile(query_entries: pa.Table, item_entries: pa.Table, k: int, skip_self: bool) -> pa.Table:
     names = ["id", "neighbor_id", "similarity", "rounded"]
-    if not items.num_rows:
-        return pa.table([items["id"], items["id"], items["weight"], items["weight"]], names)
-    features = pc.unique(items["feature"]).sort()
-    query_ids, query_no, query_feature, query_weight = _entries(queries, features, ["id", "feature"])
-    item_ids, item_no, item_feature, item_weight = _entries(items, features, ["feature"])
-    first_item = np.searchsorted(item_feature, query_feature)
-    n_items = np.bincount(item_feature)[query_feature]
-
-    step_of_query = np.cumsum(np.bincount(query_no, n_items)) // _PRODUCTS_PER_STEP
+    if not item_entries.num_rows:
+        return item_entries.select(["id", "id", "weight", "weight"]).rename_columns(names)
+    features = pc.unique(item_entries["feature"]).sort()
+    queries, items = _Side(query_entries, features, ["id", "feature"]), _Side(item_entries, features, ["feature"])
+    first_item, n_items = np.searchsorted(items.feature, queries.feature), np.bincount(items.feature)[queries.feature]
+
+    step_of_query = np.cumsum(np.bincount(queries.vector, n_items)) // _PRODUCTS_PER_STEP
     found = []
-    for step in np.split(np.arange(len(query_no)), np.flatnonzero(np.diff(step_of_query[query_no])) + 1):
+    for step in np.split(np.arange(len(n_items)), np.flatnonzero(np.diff(step_of_query[queries.vector])) + 1):
         met = concatenated_ranges(first_item[step], n_items[step])
-        cells = np.repeat(query_no[step] * len(item_ids), n_items[step]) + item_no[met]
-        cells, sums = _sum_by_cell(cells, np.repeat(query_weight[step], n_items[step]) * item_weight[met])
-        rows, columns = np.divmod(cells, len(item_ids))
-        rounded = sums.round(DECIMALS)
+        cells = np.repeat(queries.vector[step] * len(items.ids), n_items[step]) + items.vector[met]
+        cells, sums = _sum_by_cell(cells, np.repeat(queries.weight[step], n_items[step]) * items.weight[met])
+        rows, columns = np.divmod(cells, len(items.ids))
+        sums += queries.hub_weights[rows] * items.hub_weights[columns]
+        ids, neighbor_ids, rounded = queries.ids[rows], items.ids[columns], sums.round(DECIMALS)
         if skip_self:
-            rounded[query_ids[rows] == item_ids[columns]] = -1
+            rounded[ids == neighbor_ids] = -1
         best = _highest_per_row(rows, rounded, k)
-        found.append(pa.table([query_ids[rows[best]], item_ids[columns[best]], sums[best], rounded[best]], names))
+        found.append(pa.table([ids[best], neighbor_ids[best], sums[best], rounded[best]], names))
     return pa.concat_tables(found)

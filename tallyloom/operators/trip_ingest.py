@@ -1,8 +1,12 @@
 """Deciding what a feed of rides adds to the stored trips and drivers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.execution import as_table
+from tallyloom.functions.columns import once
 from tallyloom.functions.dates import clock_first_time
 from tallyloom.functions.numbers import finite
 from tallyloom.functions.strings import match_key, strip, title_case
@@ -21,9 +25,11 @@ RIDE_FIELDS = (
 )
 
 
-def with_times(trips: DataFrame) -> DataFrame:
+def with_times(trips: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
     """Add ``pickup_time`` and ``dropoff_time``, null where the stored text is unreadable."""
-    return trips.withColumns({f"{end}_time": clock_first_time(f"{end}_datetime") for end in ("pickup", "dropoff")})
+    for end in ends:
+        trips = trips.withColumn(f"{end}_time", once(clock_first_time(f"{end}_datetime")))
+    return trips
 
 
 def driver_key() -> Column:
@@ -74,11 +80,17 @@ def new_drivers(resolved: DataFrame, first_id: Column) -> DataFrame:
 
 
 def new_trips(resolved: DataFrame, trips: DataFrame) -> DataFrame:
-    """The first copy of each valid ride that ``trips`` lacks, with the next ``trip_id`` in feed order."""
+    """The first copy of each valid ride that ``trips`` lacks, with the next ``trip_id`` in feed order.
+
+    The stored trips are first narrowed to those whose numbers occur in the feed. With a small feed that
+    is a filter on the scan, so the store is neither shuffled nor are its times parsed.
+    """
     valid = resolved.where(F.col("problem").isNull())
     rides = valid.select("feed_index", "driver_key", "driver_id", "pickup_datetime", "dropoff_datetime", *RIDE_FIELDS)
-    firsts = keep_first(rides, ["driver_key", *RIDE_FIELDS], "feed_index")
-    unstored = firsts.join(with_times(trips), ["driver_id", *RIDE_FIELDS], "left_anti")
+    firsts = as_table(keep_first(rides, ["driver_key", *RIDE_FIELDS], "feed_index"))
+    numbers = [name for name in ("driver_id", *RIDE_FIELDS) if name in trips.columns]
+    alike = with_times(trips.join(firsts, numbers, "left_semi"))
+    unstored = firsts.join(alike, ["driver_id", *RIDE_FIELDS], "left_anti")
     return number_rows(unstored, ["feed_index"], "trip_id", start=next_id(trips.select("trip_id")))
 
 

@@ -138,7 +138,7 @@ def weekday_statistics(trips: DataFrame, drivers: DataFrame, stat: str = "all")
 
     keys = [key for needed, _ in groupings.values() for key in needed]
     day = F.to_date("pickup_time").alias("day")
-    daily = with_times(trips).groupBy(day, *keys).agg(F.count("fare_amount").alias("n"))
+    daily = with_times(trips, ["pickup"]).groupBy(day, *keys).agg(F.count("fare_amount").alias("n"))
     if "driver" in groupings:
         name = F.concat_ws(", ", capitalize("last_name"), capitalize("given_name"))
         daily = daily.join(drivers.select("driver_id", name.alias("driver_name")), "driver_id", "left")

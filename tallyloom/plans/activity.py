@@ -1,12 +1,13 @@
 """When people cook, save and go out: staging the interaction logs and counting them over time."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.execution import materialize, spread
+from tallyloom.functions.columns import once
 from tallyloom.functions.dates import month_start, offset_stamp_time, weekday_name
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import top_k
@@ -17,7 +18,7 @@ from tallyloom.sources.files import read_json_lines
 from tallyloom.sources.tables import StagedTable, read_table
 
 # Days are counted at a fixed offset, without daylight saving.
-REPORTING_ZONE = "-05:00"
+REPORTING_OFFSET = timedelta(hours=-5)
 FIRST_DAY = date(2014, 1, 1)
 CROSS_TAB_YEARS = range(2014, 2018)
 TREND_KEYWORD = "romantic"
@@ -26,8 +27,8 @@ TOP_TITLES = 5
 
 
 def added_at() -> Column:
-    """When an interaction was added, as wall-clock time in the reporting zone; null if unreadable."""
-    return offset_stamp_time("date_added", REPORTING_ZONE)
+    """When an interaction was added, as wall-clock time at the reporting offset; null if unreadable."""
+    return offset_stamp_time("date_added", REPORTING_OFFSET)
 
 
 def is_made() -> Column:
@@ -48,8 +49,7 @@ def stage_reviews(spark: SparkSession, source_dir: str, table_dir: str) -> DataF
 
 def _recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions since the first reported day, with that ``day``."""
-    # A generator keeps the filter above the parser, which Spark would otherwise copy into it.
-    day = F.explode(F.array(F.to_date(added_at())))
+    day = once(F.to_date(added_at()))
     return spread(read_table(spark, data_dir, "reviews")).withColumn("day", day).where(F.col("day") >= FIRST_DAY)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
+from tallyloom.functions.columns import once
 from tallyloom.functions.markup import all_elements, first_element, text_of, visible_markup
 from tallyloom.functions.strings import strip
 from tallyloom.operators.cleaning import keep_first
@@ -22,7 +23,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """Title, headline and body in lower case. Of pages with the same title the first is kept."""
     texts = [_element_text("markup", element).alias(name) for name, element in ARTICLE_ELEMENTS.items()]
     articles = pages.withColumn("markup", visible_markup("html")).select("page_id", "url", *texts)
-    return keep_first(articles.where(F.col("title") != ""), ["title"], "page_id")
+    titled = articles.withColumn("title", once(F.col("title"))).where(F.col("title") != "")
+    return keep_first(titled, ["title"], "page_id")
 
 
 def articles_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,5 +42,6 @@ def page_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct entries of each page's menu list as lower-case tags, with the number of pages that have each."""
     pages = spread(read_table(spark, data_dir, "pages"))
     entries = pages.select("page_id", F.explode(all_elements(first_element(visible_markup("html"), "nav"), "li")))
-    tags = entries.select("page_id", F.lower(strip(text_of("col"))).alias("tag")).where(F.col("tag") != "").distinct()
+    texts = entries.select("page_id", once(F.lower(strip(text_of("col")))).alias("tag"))
+    tags = texts.where(F.col("tag") != "").distinct()
     return tags.join(tags.groupBy("tag").agg(F.count("*").alias("n_pages")), "tag").select("page_id", "tag", "n_pages")

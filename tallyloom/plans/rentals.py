@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize, spread
+from tallyloom.execution import materialize
+from tallyloom.functions.columns import once
 from tallyloom.functions.dates import iso_date, month_start
 from tallyloom.functions.numbers import money, plain_decimal, whole_number
 from tallyloom.operators.aggregates import describe
@@ -50,9 +51,8 @@ def load_calendars(spark: SparkSession, source_dir: str, table_dir: str) -> Data
 
 def nightly_prices(calendar: DataFrame) -> DataFrame:
     """``state_code, listing_id, stay_date, price``, with null for a bad date or price."""
-    return calendar.select(
-        "state_code", "listing_id", iso_date("calendar_date").alias("stay_date"), money("price").alias("price")
-    )
+    dated = calendar.withColumn("stay_date", once(iso_date("calendar_date")))
+    return dated.select("state_code", "listing_id", "stay_date", money("price").alias("price"))
 
 
 def daily_mean_price(nights: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def daily_mean_price(nights: DataFrame) -> DataFrame:
 
 
 def _nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nightly_prices(spread(read_table(spark, data_dir, "listing_calendar")))
+    return nightly_prices(read_table(spark, data_dir, "listing_calendar"))
 
 
 def _forecast_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def price_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics and exact quartiles of price and night limits per state."""
     limits = [plain_decimal(name).alias(name) for name in ("minimum_nights", "maximum_nights")]
-    calendar = spread(read_table(spark, data_dir, "listing_calendar"))
+    calendar = read_table(spark, data_dir, "listing_calendar")
     values = calendar.select("state_code", money("price").alias("price"), *limits)
     return describe(values.unpivot("state_code", None, "measure", "value"), "value", ["state_code", "measure"])
 

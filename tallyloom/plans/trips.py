@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize, new_folder
+from tallyloom.execution import materialize, new_folder, spread
 from tallyloom.operators.aggregates import cross_tab
 from tallyloom.operators.ordering import top_k
 from tallyloom.operators.trip_ingest import new_drivers, next_id, resolve_feed
@@ -68,7 +68,7 @@ def trips_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standing searches, and one for the trips of the lowest driver id, in one scan."""
     trips = read_table(spark, data_dir, "trips")
     lowest_id = trips.agg(F.min("driver_id")).first()[0]
-    return search_trips(trips, {"driver": {"driver_id": lowest_id or 0}, **STANDING_SEARCHES})
+    return search_trips(spread(trips), {"driver": {"driver_id": lowest_id or 0}, **STANDING_SEARCHES})
 
 
 def trips_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def trips_top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_od_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean daily trips between locations per period. The overall figures are also written as a matrix."""
     trips, locations = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "locations")
-    flows = materialize(origin_destination(trips, locations, TRAFFIC_PERIODS))
+    flows = materialize(origin_destination(spread(trips), locations, TRAFFIC_PERIODS))
     matrix = cross_tab(flows.where(F.col("period") == "all"), "dropoff_loc_name", "pickup_loc_name", "avg_daily_trips")
     Outputs(spark, output_dir, "trips_od_matrix").save("matrix", matrix)
     return flows

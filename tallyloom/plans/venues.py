@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import materialize, spread
+from tallyloom.functions.columns import once
 from tallyloom.functions.dates import iso_time
 from tallyloom.functions.strings import like_any
 from tallyloom.operators.aggregates import quantiles
@@ -27,7 +28,7 @@ CHAINS = {"pellibun": ("Pel%ibun%", "pel%ibun%"), "orkavel": ("Or%avel%", "or%av
 def checkin_times(venues: DataFrame) -> DataFrame:
     """One ``venue_id, city, time`` row per entry of the check-in lists; ``time`` is null if unreadable."""
     entries = spread(venues).select("venue_id", "city", F.explode(F.split("checkins", ",")).alias("entry"))
-    return entries.fillna({"city": ""}).select("venue_id", "city", iso_time(F.trim("entry")).alias("time"))
+    return entries.fillna({"city": ""}).select("venue_id", "city", once(iso_time(F.trim("entry"))).alias("time"))
 
 
 def recent_checkins(venues: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.columns import once
 from tallyloom.sources import schemas
 
 # Spark's reader turns both an empty field and "" into null. Naming some other text as the null marker
@@ -39,7 +40,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
 
 def read_aligned_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headerless text whose columns are set apart by runs of white space. Blank lines are skipped."""
-    lines = spark.read.text(path).select(F.regexp_extract_all("value", F.lit(r"\S+"), 0).alias("cells"))
+    lines = spark.read.text(path).select(once(F.regexp_extract_all("value", F.lit(r"\S+"), 0)).alias("cells"))
     fields = enumerate(StructType.fromDDL(schema))
     return lines.where(F.size("cells") > 0).select(
         [F.get("cells", position).try_cast(field.dataType).alias(field.name) for position, field in fields]

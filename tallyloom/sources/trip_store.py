@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import concurrently, materialize
+from tallyloom.execution import concurrently, materialize, spread
 from tallyloom.operators.trip_ingest import feed_report, new_drivers, new_trips, next_id, resolve_feed
 from tallyloom.operators.trip_queries import Criteria, TripError, search_trips
 from tallyloom.sources import schemas
@@ -36,7 +36,7 @@ class TripStore:
         recognised by content, so running a feed again, also after a stop, stores nothing twice.
         """
         trips, drivers = self.trips.read(), self.drivers.read()
-        resolved = materialize(resolve_feed(feed, drivers, self.locations.read()))
+        resolved = materialize(resolve_feed(spread(feed), drivers, self.locations.read()))
         # Stored trips may name ids that the drivers table lacks, and a newcomer must not inherit those trips.
         first_driver_id = next_id(drivers.select("driver_id").union(trips.select("driver_id")))
         newcomers, added = concurrently(

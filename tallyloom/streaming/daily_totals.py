@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.functions.columns import once
 from tallyloom.plans.activity import added_at, is_made
 from tallyloom.plans.catalog import is_rated
 from tallyloom.plans.rentals import nightly_prices
@@ -34,7 +35,7 @@ def stream_daily_activity(spark: SparkSession, interactions: Arrivals, table_dir
     digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
     totals = (
         interactions.read(spark, schemas.REVIEWS)
-        .select(digest.alias("digest"), F.to_date(added_at()).alias("day"), "is_made", "rating")
+        .select(digest.alias("digest"), once(F.to_date(added_at())).alias("day"), "is_made", "rating")
         .where(F.col("day").isNotNull())
         .dropDuplicates(["digest"])
         .groupBy("day")

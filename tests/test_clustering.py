@@ -92,6 +92,13 @@ def test_cluster_sweep_is_consistent(spark, rough, ingredient_scores):
         assert 0 < row.silhouette < 1
 
 
+def test_clusters_are_described_by_their_own_ingredients(spark, tmp_path):
+    texts = ["sugar", "Sugar and eggs", "sugar", "garlic", "garlic, onions", "garlic", "garlic", None]
+    data_dir = write_table(tmp_path, "recipes", "recipe_id bigint, ingredients string", enumerate(texts))
+    terms = ingredients.recipe_cluster_terms(spark, data_dir).orderBy("rank").toPandas().groupby("cluster")["term"]
+    assert sorted(terms.apply(list)) == [["garlic", "garlic onion", "onion"], ["sugar", "egg", "sugar egg"]]
+
+
 def test_kmeans_recovers_planted_clusters_and_never_leaves_one_empty(table):
     corners = [[0.0, 0.0], [0.0, 1.0], [50.0, 0.0], [50.0, 1.0]]
     points = table(zip([corners[0]] * 5000 + corners), "vector array<double>").repartition(70).checkpoint()

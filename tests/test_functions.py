@@ -1,7 +1,7 @@
 """Parsers, string functions and tokenizers on awkward input. The corrupt values are made up for the tests."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -29,7 +29,7 @@ CASES = {
         ["25:00:00,02-01-2023", "08:05:00,31-04-2023", "08:05:00,02-01-23", "2023-01-12 08:30:00"],
     ),
     "offset_stamp_time": (
-        partial(dates.offset_stamp_time, zone="-05:00"),
+        partial(dates.offset_stamp_time, utc_offset=timedelta(hours=-5)),
         {
             "Wed Nov 30 22:42:17 -0800 2016": datetime(2016, 12, 1, 1, 42, 17),
             "??? Mar 13 13:00:00 +0530 2016": datetime(2016, 3, 13, 2, 30),

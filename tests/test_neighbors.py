@@ -24,7 +24,7 @@ def test_exact_search_with_ties_copies_and_a_tiny_group(table, metric):
 
 
 def test_approximate_search_stays_near_the_exact_distances(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "CELL_SIZE", 16)
+    monkeypatch.setattr(embeddings, "PROBED_CELL_SIZE", 16)
     data_dir = given_tables("sf0.01")
     found = embeddings.vector_nearest_k_approx(spark, data_dir).toPandas().sort_values(["vec_id", "rank"])
     exact_sum = f"SELECT count(*), sum(distance) FROM ({embeddings_sql.VECTOR_NEAREST_K}) WHERE metric = 'cosine'"

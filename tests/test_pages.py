@@ -1,5 +1,6 @@
 """Articles, links and tables from HTML. The broken pages are made up for the tests."""
 
+from collections import Counter
 from datetime import date
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -62,6 +63,12 @@ def test_links_agree_with_a_parser(spark, rough):
     assert_rows(articles.page_links(spark, rough), expected)
 
 
+def test_menu_entries_become_tags(spark, rough):
+    tags = {(page_id, text.strip().lower()) for page_id, _, page in stored_pages(rough) for _, text, _ in page.links}
+    n_pages = Counter(tag for _, tag in tags)
+    assert_rows(articles.page_tags(spark, rough), [(page_id, tag, n_pages[tag]) for page_id, tag in tags if tag])
+
+
 def test_articles_in_broken_markup(table):
     pages = [
         (

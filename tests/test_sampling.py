@@ -33,6 +33,14 @@ def test_a_sample_is_at_most_the_whole_table(table):
     assert sample_rows(table([], "n int"), Fraction(1, 2), seed=1).isEmpty()
 
 
+def test_each_rating_gives_the_same_number_of_texts(spark, rough):
+    _, written = run_sql(rough, "FROM reviews WHERE rating IS NOT NULL AND review_text IS NOT NULL")
+    sample = samples.reviews_sample_per_rating(spark, rough).collect()
+    available = Counter(review[3] for review in written)
+    assert Counter(row.rating for row in sample) == {rating: min(n, 100) for rating, n in available.items()}
+    assert Counter(map(tuple, sample)) <= Counter(written)
+
+
 def test_drawn_publishers_keep_all_their_reviews(spark, rough):
     sample = samples.publisher_cluster_sample(spark, rough)
     _, reviews = run_sql(rough, f"SELECT {', '.join(sample.columns)} FROM reviews JOIN recipes USING (recipe_id)")

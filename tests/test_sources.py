@@ -12,9 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyloom.execution import shared_root
-from tallyloom.plans import activity, catalog, markets, rentals, transit
+from tallyloom.plans import activity, catalog, leaves, markets, rentals, transit
 from tallyloom.sources import files
-from tallyloom.sources.tables import StagedTable, read_table
+from tallyloom.sources.tables import StagedTable, query_tables, read_table
 from tests.support import assert_rows, given_tables, run_sql
 
 
@@ -40,6 +40,13 @@ def test_whole_and_labelled_files(spark, tmp_path):
     assert_rows(files.read_whole_texts(spark, f"{tmp_path}/plantC_3.png"), [("plantC_3.png", "two\nlines")])
 
 
+def test_image_files_are_decoded_and_labelled(spark, tmp_path):
+    (tmp_path / "plantA_1.ppm").write_bytes(b"P6\n# a comment\n2 1\n255\n" + bytes([10, 2, 3, 255, 255, 255]))
+    (tmp_path / "plantB_2.ppm").write_bytes(b"no image")
+    expected = [("plantA_1.ppm", "A", 1, 2, [0x0A0203, 0xFFFFFF]), ("plantB_2.ppm", "B", None, None, None)]
+    assert_rows(leaves.load_scans(spark, str(tmp_path)), expected)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     staged = StagedTable(spark, str(tmp_path), "id bigint")
     failing = spark.range(4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
@@ -60,6 +67,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path):
     before = staged.read()
     assert_rows(staged.replace(before.where("id > 1")), [(2,), (3,)])
     assert before.count() == 3
+    assert_rows(query_tables(spark, "SELECT sum(id) FROM {numbers}", numbers=str(tmp_path)), [(5,)])
 
 
 def test_calendars_load_by_folder_and_ending_and_replace_the_table(spark, tmp_path):

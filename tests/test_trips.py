@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from tallyloom.__main__ import main
 from tallyloom.operators.trip_queries import TripError, origin_destination, weekday_statistics
 from tallyloom.plans import trips
 from tallyloom.sources import schemas
@@ -70,6 +71,15 @@ def test_strict_mode_refuses_the_whole_feed(store, table):
     assert (store.trips.read().count(), store.drivers.read().count()) == (3, 1)
 
 
+def test_a_feed_is_ingested_from_the_command_line(spark, store, tmp_path):
+    write_table(tmp_path, "feed", schemas.TRIP_FEED, [ride(1, "New, Nia")])
+    command = ["ingest_feed", store.folder, f"{tmp_path}/feed.parquet", "--strict"]
+    main([*command, "--result", f"{tmp_path}/report"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(1, "added", 4, None)])
+    with pytest.raises(TripError):
+        main(command)
+
+
 def test_delete_is_all_or_nothing(store, table):
     with pytest.raises(TripError, match="99"):
         store.delete(table([(1,), (99,)], "trip_id bigint"))
