@@ -114,7 +114,7 @@ class BatchSums:
         partials = self._rows.mapInArrow(of_partition, schema)
         if self._parts > _DIRECT_SUM_PARTS:
             branches = math.isqrt(self._parts)
-            partials = partials.repartition(branches, F.xxhash64("total")).mapInArrow(of_partials, schema)
+            partials = partials.repartition(branches, F.spark_partition_id()).mapInArrow(of_partials, schema)
         return sum(_unpacked(row) for row in partials.collect())
 
 

@@ -152,7 +152,7 @@ def kernel_density(df: DataFrame, value: str, points: int, by: Sequence[str]) ->
         ((F.max(value) - F.min(value)) / (points - 1)).alias("_step"),
         (F.stddev_samp(value) * F.pow(F.count(value), -0.2)).alias("_bandwidth"),
     )
-    counts = df.groupBy(*by, value).count().repartition(task_count(df.sparkSession))
+    counts = df.groupBy(*by, value).count().repartition(task_count(df.sparkSession), *by, value)
     score = (F.col("x") - F.col(value)) / F.col("_bandwidth")
     mass = F.col("count") / (F.col("_n") * F.col("_bandwidth") * math.sqrt(2 * math.pi))
     return (
