@@ -53,6 +53,11 @@ def as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def partition_count(stored: DataFrame) -> int:
+    """The number of tasks that read a stored result."""
+    return stored._jdf.queryExecution().toRdd().getNumPartitions()
+
+
 def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> int:
     """Tasks for a compute-bound stage: one per core, and more once ``work`` outgrows them.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyloom.execution import task_count
+from tallyloom.execution import partition_count, task_count
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -99,7 +99,7 @@ class BatchSums:
     """
 
     def __init__(self, rows: DataFrame):
-        self._rows, self._parts = rows, rows.rdd.getNumPartitions()
+        self._rows, self._parts = rows, partition_count(rows)
 
     def __call__(self, statistics: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
         """The total of ``statistics`` over all batches. There must be at least one row."""

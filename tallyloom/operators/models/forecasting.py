@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import task_count
 from tallyloom.operators.batches import expand_rows
-from tallyloom.operators.regression import fit_least_squares, linear_prediction
+from tallyloom.operators.models.regression import fit_least_squares, linear_prediction
 from tallyloom.operators.timeseries import with_lags
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.execution import as_table, task_count
-from tallyloom.operators.decomposition import dense_gram, gram_cells, sparse_rows
-from tallyloom.operators.regression import solve_lasso
+from tallyloom.operators.models.regression import solve_lasso
+from tallyloom.operators.vectors.decomposition import dense_gram, gram_cells, sparse_rows
 
 CANDIDATES = 2048
 # The fold number of the final fit, which leaves out no rows.

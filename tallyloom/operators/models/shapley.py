@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.batches import from_matrix, to_matrix
-from tallyloom.operators.forests import Forest
+from tallyloom.operators.models.forests import Forest
 from tallyloom.operators.sampling import draw
 
 BACKGROUND_ROWS = 100

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize
+from tallyloom.execution import as_table, materialize, partition_count
 from tallyloom.functions.columns import ColumnLike
 from tallyloom.operators.joins import attach
 
@@ -21,16 +21,26 @@ def top_k(df: DataFrame, k: int, order: Sequence[ColumnLike], by: Sequence[str]
     return df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(rank) <= k)
 
 
-def _sliced(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
-    """Number consecutive ranges of the sort order. The cuts are sampled, so they are stored to fix them."""
-    return materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+def _ranged(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
+    """Number consecutive ranges of the sort order. The cuts are sampled, so callers store the result to fix them."""
+    return df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+
+
+def _with_slice_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Without groups the summary has one row per partition. With groups, its stored size decides the join."""
+    return attach(rows, as_table(summary) if by else F.broadcast(summary), [*by, "_slice"])
 
 
 def running_sums(
     df: DataFrame, order: Sequence[ColumnLike], sums: Mapping[str, ColumnLike], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name in ``sums``, the total of a non-null amount up to and including the row."""
-    rows = _sliced(df, order, by)
+    rows = materialize(_ranged(df, order, by))
+    so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_slices = rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in sums.items()})
+    if partition_count(rows) <= 1:
+        return within_slices.drop("_slice")
+
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_carried_{name}" for name in sums}
     carries = (
@@ -39,17 +49,26 @@ def running_sums(
         .withColumns({column: F.sum(column).over(earlier) for column in carried.values()})
         .dropna(subset=list(carried.values()))
     )
-    so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(amount).over(so_far) + F.coalesce(carried[name], F.lit(0)) for name, amount in sums.items()}
     # Only a slice's first group can have begun earlier, so there is at most one carry per slice.
-    return attach(rows, F.broadcast(carries), [*by, "_slice"]).withColumns(totals).drop("_slice", *carried.values())
+    return (
+        attach(within_slices, F.broadcast(carries), [*by, "_slice"])
+        .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in sums})
+        .drop("_slice", *carried.values())
+    )
 
 
 def number_rows(
     df: DataFrame, order: Sequence[ColumnLike], name: str, by: Sequence[str] = (), start: int | Column = 1
 ) -> DataFrame:
-    """Number each group's rows without gaps, beginning at ``start``."""
-    return running_sums(df, order, {name: F.lit(1)}, by).withColumn(name, F.col(name) - 1 + start)
+    """Number each group's rows without gaps, beginning at ``start``. The rows are shuffled only once."""
+    in_order = _ranged(df, order, by).sortWithinPartitions(*by, *order)
+    rows = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    if by or partition_count(rows) > 1:
+        earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min(name)
+        shifts = rows.groupBy(*by, "_slice").agg(shift.alias("_shift"))
+        rows = _with_slice_summary(rows, shifts, by).withColumn(name, F.col(name) + F.col("_shift"))
+    return rows.withColumn(name, F.col(name) + start).drop("_slice", "_shift")
 
 
 def rank_rows(df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +80,7 @@ def rank_rows(df: DataFrame, order: Sequence[str], name: str, by: Sequence[str]
 
 def fill_gaps(df: DataFrame, order: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Replace nulls by the nearest earlier value, else by the nearest later one."""
-    rows = _sliced(df, [order], by)
+    rows = materialize(_ranged(df, [order], by))
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     everywhere = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -77,4 +96,4 @@ def fill_gaps(df: DataFrame, order: str, columns: Sequence[str], by: Sequence[st
         filled[name] = F.coalesce(F.last(name, True).over(so_far), carried)
 
     summary = rows.groupBy(*by, "_slice").agg(*ends).select(*by, "_slice", *carries)
-    return attach(rows, summary, [*by, "_slice"]).withColumns(filled).select(df.columns)
+    return _with_slice_summary(rows, summary, by).withColumns(filled).select(df.columns)

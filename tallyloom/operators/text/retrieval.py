@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.execution import as_table
 from tallyloom.functions.numbers import ratio_or_zero
 from tallyloom.operators.ordering import running_sums
-from tallyloom.operators.text import tf_idf, vocabulary
+from tallyloom.operators.text.terms import tf_idf, vocabulary
 
 SCHEMES = ("cosine", "euclidean", "l1", "l2", "tfidf")
 # Distances that agree to this many decimals tie, and the lower id wins.

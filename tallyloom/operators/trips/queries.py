@@ -14,7 +14,7 @@ from tallyloom.execution import materialize
 from tallyloom.functions.dates import weekday_name
 from tallyloom.functions.strings import capitalize
 from tallyloom.operators.ordering import rank_rows
-from tallyloom.operators.trip_ingest import RIDE_FIELDS, with_times
+from tallyloom.operators.trips.ingest import RIDE_FIELDS, with_times
 
 TIME_FORMAT = "%H:%M:%S,%d-%m-%Y"
 TIME_FIELDS = {"pickup_datetime": "pickup_time", "dropoff_datetime": "dropoff_time"}

@@ -8,7 +8,7 @@ from tallyloom.functions.columns import once
 from tallyloom.functions.markup import all_elements, first_element, text_of, visible_markup
 from tallyloom.functions.strings import strip
 from tallyloom.operators.cleaning import keep_first
-from tallyloom.operators.pages import extract_links
+from tallyloom.operators.text.pages import extract_links
 from tallyloom.sources.tables import Outputs, read_table
 
 # The element from which each column of an article is taken.

@@ -1,5 +1,7 @@
 """The recipe catalog and its reviews: staging, cleaning, profiles, leaderboards and review texts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyloom.functions.tokens import letter_words
 from tallyloom.operators.aggregates import rows_of_active, with_shares
 from tallyloom.operators.cleaning import fill_across, keep_first, null_profile
 from tallyloom.operators.ordering import top_k
-from tallyloom.operators.text import sentiment, top_terms
+from tallyloom.operators.text.terms import sentiment, top_terms
 from tallyloom.sources import schemas
 from tallyloom.sources.files import read_csv
 from tallyloom.sources.tables import StagedTable, read_table
@@ -147,7 +149,7 @@ def review_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_terms(telling, TOP_TERMS, ["band"], F.lit(1))
 
 
-def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sentiment(spark: SparkSession, data_dir: str, lexicon: Mapping[str, float] = SENTIMENT_LEXICON) -> DataFrame:
     """Score every review's text as negative, neutral and positive."""
     reviews = spread(read_table(spark, data_dir, "reviews").select("review_id", "review_text"))
-    return sentiment(reviews, "review_text", SENTIMENT_LEXICON, NEGATIONS)
+    return sentiment(reviews, "review_text", lexicon, NEGATIONS)

@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.execution import as_table
-from tallyloom.operators.characters import alphabet, bigram_model, context_windows, corpus_pieces
-from tallyloom.operators.sentence_pairs import encode_pairs, short_pairs, vocabularies
+from tallyloom.operators.text.characters import alphabet, bigram_model, context_windows, corpus_pieces
+from tallyloom.operators.text.sentence_pairs import encode_pairs, short_pairs, vocabularies
 from tallyloom.sources import schemas
 from tallyloom.sources.files import read_csv
 from tallyloom.sources.tables import Outputs, read_table, small_table

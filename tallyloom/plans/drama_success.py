@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import concurrently, materialize
 from tallyloom.operators.aggregates import rows_of_active
-from tallyloom.operators.classification import Shape, tune_forest
-from tallyloom.operators.forests import Forest
-from tallyloom.operators.metrics import binary_f1
+from tallyloom.operators.models.classification import Shape, tune_forest
+from tallyloom.operators.models.forests import Forest
+from tallyloom.operators.models.metrics import binary_f1
+from tallyloom.operators.models.selection import lasso_select
+from tallyloom.operators.models.shapley import explained
 from tallyloom.operators.sampling import stratified_split
-from tallyloom.operators.selection import lasso_select
-from tallyloom.operators.shapley import explained
 from tallyloom.plans.dramas import keywords_of, modelling_table
 from tallyloom.sources.tables import Outputs, read_table, small_table
 
@@ -95,7 +95,7 @@ def drama_lasso_select(spark: SparkSession, data_dir: str, output_dir: str | Non
     return selection.selected
 
 
-def drama_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def drama_forest_search(spark: SparkSession, data_dir: str, grid: Sequence[tuple[int, int]] = FOREST_GRID) -> DataFrame:
     """Tune a random forest per quadrant by cross-validation and judge it on the held-out series."""
     columns = "drama_id bigint, quadrant int, target int, probability double, n_trees int, max_depth int"
     parts = [
@@ -107,7 +107,7 @@ def drama_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(len(model.forest.roots)),
             F.lit(model.forest.depth),
         )
-        for model in fit_quadrants(select_keywords(read_table(spark, data_dir, "dramas")))
+        for model in fit_quadrants(select_keywords(read_table(spark, data_dir, "dramas")), grid)
     ]
     scored = materialize(reduce(DataFrame.union, parts, small_table(spark, [], columns)))
     judged = scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))

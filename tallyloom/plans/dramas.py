@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from tallyloom.execution import concurrently, materialize
 from tallyloom.functions.numbers import finite, is_finite, whole_number, zero_below
 from tallyloom.functions.strings import split_list
-from tallyloom.operators.decomposition import components_needed, singular_axes
-from tallyloom.operators.features import quadrants, quantile_tiers, tag_indicators
 from tallyloom.operators.graphs.eigenvector import eigenvector_by_joins
 from tallyloom.operators.graphs.paths import sampled_betweenness
 from tallyloom.operators.graphs.structure import local_measures
 from tallyloom.operators.joins import co_members, sum_over_list
+from tallyloom.operators.models.features import quadrants, quantile_tiers, tag_indicators
 from tallyloom.operators.ordering import fill_gaps, number_rows
+from tallyloom.operators.vectors.decomposition import components_needed, singular_axes
 from tallyloom.sources.tables import Outputs, read_table, small_table
 
 # Each popularity tier ends at this quantile; the last one ends with the range of popularity.

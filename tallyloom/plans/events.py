@@ -1,5 +1,7 @@
 """User event logs: how long it takes until something happens, and banding of measurements."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,8 @@ def event_waiting_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return waiting_times(_placed_events(spark, data_dir), "user_id", order, F.col("event_type") == HIT_TYPE)
 
 
-def event_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_value_bands(spark: SparkSession, data_dir: str, centres: Sequence[tuple[float, str]] = BANDS) -> DataFrame:
     """Label each event's value by the first of several overlapping bands that covers it."""
-    rows = [(no, label, centre - BAND_REACH, centre + BAND_REACH) for no, (centre, label) in enumerate(BANDS, 1)]
+    rows = [(no, label, centre - BAND_REACH, centre + BAND_REACH) for no, (centre, label) in enumerate(centres, 1)]
     bands = small_table(spark, rows, "band_no int, label string, low double, high double")
     return first_matching_band(read_table(spark, data_dir, "events").select("event_id", "value"), "value", bands)

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import materialize, spread
 from tallyloom.operators import images
-from tallyloom.operators.classification import Shape, boosting_learner, cross_validate, logistic_learner, tree_learner
-from tallyloom.operators.features import distinct_values, position_in
-from tallyloom.operators.forests import fit_forest
 from tallyloom.operators.joins import attach
-from tallyloom.operators.metrics import chance_criterion
-from tallyloom.operators.mixtures import main_component_probability
+from tallyloom.operators.models.classification import Shape, boosting_learner, cross_validate, logistic_learner, tree_learner
+from tallyloom.operators.models.features import distinct_values, position_in
+from tallyloom.operators.models.forests import fit_forest
+from tallyloom.operators.models.metrics import chance_criterion
+from tallyloom.operators.models.shapley import explained
 from tallyloom.operators.ordering import number_rows, top_k
 from tallyloom.operators.sampling import stratified_split
-from tallyloom.operators.shapley import explained
+from tallyloom.operators.vectors.mixtures import main_component_probability
 from tallyloom.sources.files import read_labelled_files
 from tallyloom.sources.tables import Outputs, read_table, small_table
 

@@ -9,8 +9,8 @@ from tallyloom.functions.dates import iso_date, period_label
 from tallyloom.functions.numbers import finite, is_finite, zero_below
 from tallyloom.operators.aggregates import histogram
 from tallyloom.operators.cleaning import keep_last
-from tallyloom.operators.pages import table_rows
 from tallyloom.operators.statistics import correlation_test, t_test, unit_root_test
+from tallyloom.operators.text.pages import table_rows
 from tallyloom.operators.timeseries import carry_forward, difference, month_ends, with_changes
 from tallyloom.sources import schemas
 from tallyloom.sources.files import file_name, read_csv

@@ -10,9 +10,9 @@ from tallyloom.functions.columns import once
 from tallyloom.functions.dates import iso_date, month_start
 from tallyloom.functions.numbers import money, plain_decimal, whole_number
 from tallyloom.operators.aggregates import describe
-from tallyloom.operators.forecasting import LagForecast
-from tallyloom.operators.metrics import regression_metrics
-from tallyloom.operators.regression import fit_polynomial, polynomial_at
+from tallyloom.operators.models.forecasting import LagForecast
+from tallyloom.operators.models.metrics import regression_metrics
+from tallyloom.operators.models.regression import fit_polynomial, polynomial_at
 from tallyloom.operators.timeseries import autocorrelation
 from tallyloom.sources import schemas
 from tallyloom.sources.files import folder_name, read_csv

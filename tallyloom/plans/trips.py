@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyloom.execution import materialize, new_folder, spread
 from tallyloom.operators.aggregates import cross_tab
 from tallyloom.operators.ordering import top_k
-from tallyloom.operators.trip_ingest import new_drivers, next_id, resolve_feed
-from tallyloom.operators.trip_queries import origin_destination, search_trips, weekday_statistics, with_names
+from tallyloom.operators.trips.ingest import new_drivers, next_id, resolve_feed
+from tallyloom.operators.trips.queries import origin_destination, search_trips, weekday_statistics, with_names
 from tallyloom.sources import schemas
 from tallyloom.sources.files import read_csv, write_csv
 from tallyloom.sources.tables import Outputs, read_table

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import concurrently, materialize, spread
-from tallyloom.operators.trip_ingest import feed_report, new_drivers, new_trips, next_id, resolve_feed
-from tallyloom.operators.trip_queries import Criteria, TripError, search_trips
+from tallyloom.operators.trips.ingest import feed_report, new_drivers, new_trips, next_id, resolve_feed
+from tallyloom.operators.trips.queries import Criteria, TripError, search_trips
 from tallyloom.sources import schemas
 from tallyloom.sources.tables import StagedTable
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.trip_ingest import RIDE_FIELDS, driver_key, with_times
+from tallyloom.operators.trips.ingest import RIDE_FIELDS, driver_key, with_times
 from tallyloom.sources import schemas
 from tallyloom.sources.tables import StagedTable
 from tallyloom.sources.trip_store import TripStore

@@ -9,11 +9,11 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
-from tallyloom.operators import selection
-from tallyloom.operators.forests import fit_forest, mllib_input
-from tallyloom.operators.linear_classifiers import Setting, linear_holdout_scores
-from tallyloom.operators.mixtures import main_component_probability
-from tallyloom.operators.shapley import shapley_matrix
+from tallyloom.operators.models import selection
+from tallyloom.operators.models.forests import fit_forest, mllib_input
+from tallyloom.operators.models.linear_classifiers import Setting, linear_holdout_scores
+from tallyloom.operators.models.shapley import shapley_matrix
+from tallyloom.operators.vectors.mixtures import main_component_probability
 from tallyloom.plans import drama_success, dramas_sql, leaves, nutrients
 from tallyloom.sources.schemas import NUTRIENTS
 from tallyloom.sources.tables import StagedTable

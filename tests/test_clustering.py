@@ -9,8 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyloom.operators import kmeans
-from tallyloom.operators.merge_trees import LINKAGES, last_merge_sides, merge_tree
+from tallyloom.operators.vectors import kmeans
+from tallyloom.operators.vectors.merge_trees import LINKAGES, last_merge_sides, merge_tree
 from tallyloom.plans import dramas, dramas_sql, ingredients, ingredients_sql, nutrients, search
 from tallyloom.sources.schemas import NUTRIENTS
 from tallyloom.sources.tables import StagedTable

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tallyloom.operators import neighbors, similarity
+from tallyloom.operators.vectors import neighbors, similarity
 from tallyloom.plans import embeddings, embeddings_sql
 from tests.support import assert_rows, given_tables, run_sql
 

@@ -6,7 +6,7 @@ from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 from tallyloom.functions.urls import resolve_url
-from tallyloom.operators.pages import extract_links
+from tallyloom.operators.text.pages import extract_links
 from tallyloom.plans import articles, markets
 from tests.support import assert_rows, run_sql
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyloom.operators.text import term_counts
+from tallyloom.operators.text.terms import term_counts
 from tallyloom.plans import activity, articles, catalog, leaves, markets, rentals, trips, venues
 from tests.support import given_tables
 

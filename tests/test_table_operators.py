@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import aggregates, cleaning, features, joins, ordering
+from tallyloom.operators import aggregates, cleaning, joins, ordering
+from tallyloom.operators.models import features
 from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")

@@ -6,15 +6,15 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import characters, retrieval, text
+from tallyloom.operators.text import characters, retrieval, terms
 from tallyloom.plans import corpus
 from tests.support import assert_rows
 
 
 def test_tf_idf(table):
     documents = table([(1, "b a a"), (2, "b"), (3, None)], "id int, text string")
-    counts = text.term_counts(documents, ["id"], F.split("text", " "))
-    weights = text.tf_idf(counts, text.vocabulary(counts, 2)).select("id", "term", "weight")
+    counts = terms.term_counts(documents, ["id"], F.split("text", " "))
+    weights = terms.tf_idf(counts, terms.vocabulary(counts, 2)).select("id", "term", "weight")
     assert_rows(weights, [(1, "a", 2 * math.log(2)), (1, "b", 0.0), (2, "b", 0.0)])
 
 
@@ -28,7 +28,7 @@ def test_negation_reaches_across_punctuation(table):
     reviews = table([(1, "Not... GOOD"), (2, "plain"), (3, "!"), (4, None)], "id int, text string")
     negated = (1, 2.48 / 3.48, 1 / 3.48, 0.0, -1.48 / math.sqrt(1.48**2 + 15))
     expected = [negated, (2, 0.0, 1.0, 0.0, 0.0), (3, 0.0, 0.0, 0.0, 0.0), (4, 0.0, 0.0, 0.0, 0.0)]
-    assert_rows(text.sentiment(reviews, "text", {"good": 2}, ["not"]), expected)
+    assert_rows(terms.sentiment(reviews, "text", {"good": 2}, ["not"]), expected)
 
 
 @pytest.mark.parametrize("size", [1, 4])

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tallyloom.__main__ import main
-from tallyloom.operators.trip_queries import TripError, origin_destination, weekday_statistics
+from tallyloom.operators.trips.queries import TripError, origin_destination, weekday_statistics
 from tallyloom.plans import trips
 from tallyloom.sources import schemas
 from tallyloom.sources.tables import StagedTable
