@@ -21,18 +21,18 @@ _NEIGHBORS_PER_ROW = 10_000
 
 def _neighbor_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node's neighbours and the node itself as ``targets``; a hub's are spread over several rows."""
-    links = arcs(edges).unionByName(nodes.withColumn("neighbor", F.col("node")))
-    rows = links.groupBy("graph", "node").agg(F.ceil(F.count("*") / _NEIGHBORS_PER_ROW).alias("rows"))
-    by_row = links.join(rows, ["graph", "node"]).groupBy("graph", "node", F.pmod(F.xxhash64("neighbor"), "rows"))
+    links = arcs(edges).unionByName(nodes.select("graph", "node", F.col("node").alias("neighbor")))
+    row = F.pmod(F.xxhash64("neighbor"), F.ceil(F.col("degree") / _NEIGHBORS_PER_ROW))
+    by_row = links.join(nodes, ["graph", "node"]).groupBy("graph", "node", row)
     return by_row.agg(F.collect_list("neighbor").alias("targets")).select("graph", "node", "targets")
 
 
-def eigenvector_by_joins(edges: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
-    """The ``eigenvector`` value of each ``graph, node`` in ``nodes``, which may include unlinked ones."""
-    key, value = ["graph", "node"], F.col("value")
+def _by_joins(edges: DataFrame, steps: int) -> DataFrame:
+    """One join and one sum per step. The values are scaled, stored and checked every few steps."""
+    key, value, nodes = ["graph", "node"], F.col("value"), degrees(edges)
     # A step multiplies its input, so the parallelism is fixed here and not left to the size of the values.
     tasks = task_count(edges.sparkSession, edges.count(), _EDGES_PER_TASK)
-    lists = materialize(_neighbor_lists(edges, nodes.select(key))).repartition(tasks, *key)
+    lists = materialize(_neighbor_lists(edges, nodes)).repartition(tasks, *key)
     values = nodes.select(*key, F.lit(1.0).alias("value"))
     while steps > 0:
         before = values.withColumnRenamed("value", "before")
@@ -62,4 +62,4 @@ def eigenvector_centrality(edges: DataFrame, steps: int, max_task_edges: int = M
     small, large = split_by_size(edges, max_task_edges)
     packed = pack(small.repartition(task_count(edges.sparkSession), "graph"))
     found = expand_rows(packed, ["graph"], in_task, f"node {node_type(edges)}, eigenvector double")
-    return found if large is None else found.unionByName(eigenvector_by_joins(large, degrees(large), steps))
+    return found if large is None else found.unionByName(_by_joins(large, steps))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyloom.execution import concurrently, materialize
 from tallyloom.functions.numbers import finite, is_finite, whole_number, zero_below
 from tallyloom.functions.strings import split_list
-from tallyloom.operators.graphs.eigenvector import eigenvector_by_joins
+from tallyloom.operators.graphs.eigenvector import eigenvector_centrality
 from tallyloom.operators.graphs.paths import sampled_betweenness
 from tallyloom.operators.graphs.structure import local_measures
 from tallyloom.operators.joins import co_members, sum_over_list
@@ -106,12 +106,13 @@ def costar_centralities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree, triangles, clustering and eigenvector centrality of everyone in the co-star network."""
     nodes, edges = _costars(spark, data_dir)
     influence, local = concurrently(
-        spark,
-        [lambda: eigenvector_by_joins(edges, nodes, EIGENVECTOR_STEPS), lambda: materialize(local_measures(edges))],
+        spark, [lambda: eigenvector_centrality(edges, EIGENVECTOR_STEPS), lambda: materialize(local_measures(edges))]
     )
-    measures = influence.join(local, ["graph", "node"], "left").fillna(0).withColumnRenamed("node", "person_id")
-    eigenvector = zero_below("eigenvector", 1e-9).alias("eigenvector")
-    return measures.select("person_id", "degree", "triangles", "clustering", eigenvector)
+    # Linked people at least double their value in every step, so the others keep a share only if nobody is linked.
+    unlinked = F.pow(F.lit(nodes.count()), -0.5) if edges.isEmpty() else F.lit(0.0)
+    eigenvector = zero_below(F.coalesce("eigenvector", unlinked), 1e-9).alias("eigenvector")
+    measures = nodes.join(local.join(influence, ["graph", "node"]), ["graph", "node"], "left")
+    return measures.select(F.col("node").alias("person_id"), "degree", "triangles", "clustering", eigenvector).fillna(0)
 
 
 def costar_betweenness_approx(spark: SparkSession, data_dir: str) -> DataFrame:

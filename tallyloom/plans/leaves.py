@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tallyloom.execution import materialize, spread
 from tallyloom.operators import images
 from tallyloom.operators.joins import attach
-from tallyloom.operators.models.classification import Shape, boosting_learner, cross_validate, logistic_learner, tree_learner
+from tallyloom.operators.models.classification import (
+    Shape,
+    boosting_learner,
+    cross_validate,
+    logistic_learner,
+    tree_learner,
+)
 from tallyloom.operators.models.features import distinct_values, position_in
 from tallyloom.operators.models.forests import fit_forest
 from tallyloom.operators.models.metrics import chance_criterion

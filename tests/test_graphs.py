@@ -5,9 +5,8 @@ import itertools
 import numpy as np
 import pytest
 
-from tallyloom.operators.graphs import paths
+from tallyloom.operators.graphs import eigenvector, paths
 from tallyloom.operators.graphs.communities import communities
-from tallyloom.operators.graphs.eigenvector import eigenvector_centrality
 from tallyloom.operators.graphs.structure import degrees
 from tallyloom.plans import dramas, transit
 from tallyloom.sources import schemas
@@ -90,12 +89,12 @@ def test_centralities(spark, networks):
     data_dir, graphs = networks
     expected = []
     for key, graph in graphs.items():
-        for at, (node, eigenvector) in enumerate(zip(graph.nodes, graph.eigenvector())):
+        for at, (node, influence) in enumerate(zip(graph.nodes, graph.eigenvector())):
             hops, others = graph.hops[at, graph.connected[at]], graph.n - 1
             closeness = (len(hops) - 1) ** 2 / (others * hops.sum())
             betweenness = graph.dependency(at) / max(others * (others - 1), 1)
             degree = graph.degree[at]
-            measures = (degree / others, closeness, betweenness, eigenvector, graph.clustering[at])
+            measures = (degree / others, closeness, betweenness, influence, graph.clustering[at])
             expected.append((key, node, degree, *measures))
     assert_rows(transit.transit_centralities(spark, data_dir), expected)
 
@@ -128,11 +127,11 @@ def test_distances_loads_and_communities(spark, networks, job, rows):
 
 def test_graphs_beyond_the_size_limit_give_the_same_results_by_joins(table):
     edges = table([(key, *edge) for key in (1, 3) for edge in SMALL_GRAPHS[key]], EDGES)
-    hops, totals, loads, eigenvector = [], [], [], []
+    hops, totals, loads, influence = [], [], [], []
     for key in (1, 3):
         graph = Network(SMALL_GRAPHS[key])
         hops += [(key, *row) for row in graph.hop_rows()]
-        eigenvector += [(key, *pair) for pair in zip(graph.nodes, graph.eigenvector(7))]
+        influence += [(key, *pair) for pair in zip(graph.nodes, graph.eigenvector(7))]
         for node, at in graph.at.items():
             reached = graph.hops[at, graph.connected[at]]
             totals.append((key, node, len(reached), reached.sum(), graph.dependency(at)))
@@ -140,7 +139,7 @@ def test_graphs_beyond_the_size_limit_give_the_same_results_by_joins(table):
     assert_rows(paths.hop_distances(edges, max_packed=1), hops)
     assert_rows(paths.path_totals(edges, degrees(edges), max_packed=1).drop("squares"), totals)
     assert_rows(paths.edge_betweenness(edges, max_packed=1), loads)
-    assert_rows(eigenvector_centrality(edges, 7, max_task_edges=1), eigenvector)
+    assert_rows(eigenvector.eigenvector_centrality(edges, 7, max_task_edges=1), influence)
 
 
 def test_communities_of_graphs_beyond_the_size_limit(table):
@@ -161,6 +160,14 @@ def test_costar_centralities(spark, rough, costars):
     assert_rows(dramas.costar_centralities(spark, rough), expected, 2e-8)
 
 
+def test_power_iteration_by_joins_may_stop_early_and_splits_hubs(table, costars, monkeypatch):
+    monkeypatch.setattr(eigenvector, "_NEIGHBORS_PER_ROW", 10)
+    edges = table([(0, *edge) for edge in costars.edges], "graph int, a bigint, b bigint")
+    values = zip(costars.nodes, costars.eigenvector(), costars.degree)
+    expected = [(0, node, value) for node, value, degree in values if degree]
+    assert_rows(eigenvector.eigenvector_centrality(edges, 100, max_task_edges=0), expected, 2e-8)
+
+
 def test_sampled_betweenness_keeps_its_error_bounds(spark, rough, costars):
     estimates = dict(dramas.costar_betweenness_approx(spark, rough).collect())
     values, pairs = np.array([estimates[node] for node in costars.nodes]), (costars.n - 1) * (costars.n - 2)
