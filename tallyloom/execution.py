@@ -1,5 +1,6 @@
 """Where jobs keep intermediate results, and how they keep a cluster busy."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -63,7 +64,7 @@ def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> in
 
     Adaptive execution sizes stages by bytes, which starves those that compute much on little input.
     """
-    return max(spark.sparkContext.defaultParallelism, -(-work // work_per_task))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
 def spread(df: DataFrame) -> DataFrame:

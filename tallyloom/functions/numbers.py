@@ -48,3 +48,8 @@ def zero_below(value: ColumnLike, threshold: float) -> Column:
     """The value, or 0 if it is too small to mean anything."""
     value = as_column(value)
     return F.when(value < threshold, 0.0).otherwise(value)
+
+
+def repeatable(value: ColumnLike, decimals: int = 10) -> Column:
+    """Drop the last digits of a result, which vary with the order in which its partial sums arrive."""
+    return F.round(value, decimals)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.execution import materialize, task_count
+from tallyloom.functions.numbers import repeatable
 from tallyloom.operators.batches import expand_rows
 from tallyloom.operators.graphs.frontiers import FrontierSearch
 from tallyloom.operators.graphs.packed import PackedGraph, component_labels, pack
@@ -24,6 +25,7 @@ FIRST_SOURCE_SAMPLE = 512
 STANDARD_ERRORS = 4.5
 _MIN_SOURCES_PER_SHARE = 64
 _EDGE_VISITS_PER_SHARE = 1_000_000
+_MAX_SHARES_PER_GRAPH = 256
 _SHARES_PER_TASK = 200
 
 
@@ -31,7 +33,8 @@ def _shares(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """One packed ``graph, a, b`` row for each share of the graph's ``sources``, spread over the cluster."""
     own_sources = sources.join(edges.select("graph").distinct(), "graph")
     listed = own_sources.groupBy("graph").agg(F.sort_array(F.collect_list("node")).alias("all"))
-    size = F.greatest(F.lit(_MIN_SOURCES_PER_SHARE), (_EDGE_VISITS_PER_SHARE / F.size("a")).cast("int"))
+    by_work, by_copies = _EDGE_VISITS_PER_SHARE / F.size("a"), F.size("all") / _MAX_SHARES_PER_GRAPH
+    size = F.ceil(F.greatest(by_work, by_copies, F.lit(_MIN_SOURCES_PER_SHARE))).cast("int")
     starts = F.sequence(F.lit(1), F.size("all"), size)
     graphs = materialize(pack(edges).join(listed, "graph").withColumn("starts", starts))
     n_shares = graphs.agg(F.sum(F.size("starts"))).first()[0] or 0
@@ -110,6 +113,18 @@ def edge_betweenness(edges: DataFrame, max_packed: int = MAX_PACKED_EDGES) -> Da
     return parts.groupBy("graph", "a", "b").agg(*totals)
 
 
+def _sources_needed(totals: DataFrame, drawn: int, n_linked: int, error: float, total_error: float) -> float:
+    """The sample size at which both errors are kept, judging by the variance among the sources drawn so far."""
+    # Each path from a source passes through one node fewer than it has hops.
+    passed = F.when(F.col("reach") > 0, F.col("distance_sum") - F.col("reach") + 1)
+    node_variance = F.col("squares") / drawn - (F.col("dependency") / drawn) ** 2
+    worst, mean, variance = totals.agg(F.max(node_variance), F.avg(passed), F.var_pop(passed)).first()
+    if not mean:
+        return 2 * drawn
+    unlimited = STANDARD_ERRORS**2 * max(worst / (n_linked * error) ** 2, variance / (mean * total_error) ** 2)
+    return unlimited / (1 + unlimited / n_linked)
+
+
 def sampled_betweenness(
     edges: DataFrame, n_nodes: int, error: float, total_error: float, seed: int, max_packed: int = MAX_PACKED_EDGES
 ) -> DataFrame:
@@ -118,22 +133,15 @@ def sampled_betweenness(
     The sample grows until, judging by its own variance, every value is within ``error`` and their sum
     within the share ``total_error``. That takes a number of sources that does not grow with the graph.
     """
-    nodes = materialize(degrees(edges).withColumn("draw", draw(["node"], seed)))
-    n_linked, is_source = nodes.count(), F.col("reach") > 0
-    passings = F.when(is_source, F.col("distance_sum") - F.col("reach") + 1)
+    nodes = materialize(degrees(edges))
+    n_linked = nodes.count()
+    turn = draw(["node"], seed) * n_linked
     totals, covered, wanted = None, 0, FIRST_SOURCE_SAMPLE
-    while True:
-        sources = nodes.where((F.col("draw") * n_linked >= covered) & (F.col("draw") * n_linked < wanted))
-        more = path_totals(edges, sources, max_packed)
+    while covered < wanted:
+        more = path_totals(edges, nodes.where((turn >= covered) & (turn < wanted)), max_packed)
         totals, covered = materialize(more if totals is None else _summed(totals.unionByName(more))), wanted
-        drawn, mean, variance = totals.agg(F.count_if(is_source), F.avg(passings), F.var_pop(passings)).first()
-        if drawn == n_linked:
-            break
-        worst = totals.agg(F.max(F.col("squares") / drawn - (F.col("dependency") / drawn) ** 2)).first()[0]
-        spread = max(worst / (n_nodes * error) ** 2, variance / (mean * total_error) ** 2 if mean else drawn)
-        needed = STANDARD_ERRORS**2 * spread / (1 + STANDARD_ERRORS**2 * spread / n_linked)
-        if drawn >= needed:
-            break
-        wanted = math.ceil(1.2 * max(needed, covered))
+        drawn = totals.where(F.col("reach") > 0).count()
+        if drawn < n_linked and drawn < (needed := _sources_needed(totals, drawn, n_linked, error, total_error)):
+            wanted = math.ceil(1.2 * max(needed, covered))
     scale = n_linked / drawn / ((n_nodes - 1) * (n_nodes - 2)) if drawn and n_nodes > 2 else 0.0
-    return totals.select("node", (F.col("dependency") * scale).alias("betweenness"))
+    return totals.select("node", (repeatable("dependency", decimals=6) * scale).alias("betweenness"))

@@ -7,12 +7,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize
+from tallyloom.execution import materialize, task_count
 from tallyloom.functions.columns import ColumnLike
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import number_rows, top_k
 
-_COPIES_PER_CHUNK = 100_000
+COPIES_PER_CHUNK = 100_000
 
 
 def draw(keys: Sequence[ColumnLike], seed: int | Column) -> Column:
@@ -27,11 +27,16 @@ def is_held_out(keys: Sequence[ColumnLike], share: float, seed: int | Column) ->
 
 
 def numbered_copies(df: DataFrame) -> DataFrame:
-    """Tell equal rows apart by a ``_copy`` number. They are counted first, so they cross the network once."""
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    chunked = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_CHUNK))))
-    last = F.least("_copies", F.col("_from") + (_COPIES_PER_CHUNK - 1))
-    return chunked.select(*df.columns, F.explode(F.sequence("_from", last)).alias("_copy"))
+    """Tell equal rows apart by a ``_copy`` number.
+
+    They are counted first, so they cross the network once. A row with very many copies is written out
+    again in chunks, by many tasks.
+    """
+    counted, is_hot = df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), F.col("_copies") > COPIES_PER_CHUNK
+    chunks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_CHUNK))))
+    chunks = chunks.where(~is_hot).union(chunks.where(is_hot).repartition(task_count(df.sparkSession), "_from"))
+    last = F.least("_copies", F.col("_from") + (COPIES_PER_CHUNK - 1))
+    return chunks.select(*df.columns, F.explode(F.sequence("_from", last)).alias("_copy"))
 
 
 def _with_draws(df: DataFrame, seed: int) -> DataFrame:

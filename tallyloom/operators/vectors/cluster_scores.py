@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from tallyloom.operators.batches import BatchSums, to_matrix
 from tallyloom.operators.sampling import draw
 from tallyloom.operators.statistics import ROUNDING_NOISE
-from tallyloom.operators.vectors.kmeans import cluster_totals, squared_distances
+from tallyloom.operators.vectors.distances import squared_distances
+from tallyloom.operators.vectors.kmeans import cluster_totals
 from tallyloom.sources.tables import small_table
 
 # The silhouette is exact for each of this many random points, measured against all rows. Their mean

@@ -23,6 +23,7 @@ PLAUSIBLE_YEARS = (1970, 2022)
 BOARD_SIZE = 10
 TOP_TERMS = 100
 LOWEST_HIGH_RATING = 3
+# Words that are common in reviews of every kind.
 REVIEW_STOP_WORDS = "the and it this was to of for with my but recipe really much".split()
 # How much approval a word expresses.
 SENTIMENT_LEXICON = {

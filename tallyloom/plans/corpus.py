@@ -9,7 +9,7 @@ from tallyloom.operators.text.characters import alphabet, bigram_model, context_
 from tallyloom.operators.text.sentence_pairs import encode_pairs, short_pairs, vocabularies
 from tallyloom.sources import schemas
 from tallyloom.sources.files import read_csv
-from tallyloom.sources.tables import Outputs, read_table, small_table
+from tallyloom.sources.tables import Outputs, read_table
 
 TRAIN_SHARE = Fraction(9, 10)
 CONTEXT_SIZE = 256
@@ -25,8 +25,8 @@ def char_context_windows(spark: SparkSession, data_dir: str, output_dir: str | N
     """Encode the corpus by characters and cut it into inputs with shifted targets; write the vocabulary."""
     pieces = _pieces(spark, data_dir)
     codes = alphabet(pieces)
-    vocabulary = small_table(spark, enumerate(map(chr, codes)), "char_id int, character string")
-    Outputs(spark, output_dir, "char_context_windows").save("vocabulary", vocabulary.coalesce(1))
+    outputs = Outputs(spark, output_dir, "char_context_windows")
+    outputs.report("vocabulary", enumerate(map(chr, codes)), "char_id int, character string")
     return context_windows(pieces, codes, CONTEXT_SIZE)
 
 

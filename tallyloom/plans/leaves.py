@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import materialize, spread
+from tallyloom.functions.numbers import repeatable
 from tallyloom.operators import images
 from tallyloom.operators.joins import attach
 from tallyloom.operators.models.classification import (
@@ -100,7 +101,8 @@ def _screened_regions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
     classes = distinct_values(found, "leaf_class")
     points = found.withColumn("label", position_in(classes, "leaf_class"))
     screened = main_component_probability(points, REGION_KEY, len(classes), SHAPE_FEATURES.index("area"), SEED)
-    return screened.withColumn("is_kept", F.col("probability") >= 0.5), classes
+    probability = repeatable("probability", decimals=7)
+    return screened.withColumns({"keep_probability": probability, "is_kept": probability >= 0.5}), classes
 
 
 def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -117,7 +119,7 @@ def _forest() -> RandomForestClassifier:
 def leaf_outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell leaves from specks within each class by a mixture of two Gaussians."""
     screened, _ = _screened_regions(spark, data_dir)
-    return screened.select(*REGION_KEY, "leaf_class", "area", F.col("probability").alias("keep_probability"), "is_kept")
+    return screened.select(*REGION_KEY, "leaf_class", "area", "keep_probability", "is_kept")
 
 
 def leaf_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

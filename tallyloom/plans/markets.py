@@ -21,6 +21,7 @@ RATE_FILE_PREFIX = "rate"
 FUNDING_RATE_FILE = "ratehome_08_to_22.csv"
 INDEX_FILE = "index_08_to_22.csv"
 
+# The first and last day or month of the periods that each analysis compares.
 RETURN_PERIODS = {"before": ("2018-02-03", "2019-12-31"), "after": ("2020-01-01", "2022-10-01")}
 STATIONARITY_PERIODS = {"early": ("2008-01-01", "2020-03-16"), "late": ("2020-03-17", "2022-09-30")}
 CORRELATION_PERIODS = {"early": ("2008-01", "2020-03"), "late": ("2020-04", "2022-09")}

@@ -116,6 +116,10 @@ class Outputs:
         """Replace the table ``name`` and return its rows as read back."""
         return StagedTable(self.spark, self.path(name), rows.schema).replace(rows)
 
+    def report(self, name: str, rows: Iterable[Sequence], schema: str) -> None:
+        """Replace the table ``name`` with a few rows that describe a model, as a single file."""
+        self.save(name, small_table(self.spark, rows, schema).coalesce(1))
+
     def save_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the table ``name`` unless it exists, and return what it then holds."""
         return StagedTable(self.spark, self.path(name), rows.schema).create(rows)

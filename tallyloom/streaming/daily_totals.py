@@ -30,7 +30,7 @@ def stream_daily_prices(spark: SparkSession, scrapes: Arrivals, table_dir: str)
 def stream_daily_activity(spark: SparkSession, interactions: Arrivals, table_dir: str) -> StreamingQuery:
     """Keep daily interaction counts current, counting identical rows once however far apart they arrive.
 
-    The stream remembers a 32-byte digest per distinct row. Use the RocksDB state store for long histories.
+    The stream remembers a 32-byte digest per distinct row. ``build_session`` keeps that state on disk.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
     totals = (

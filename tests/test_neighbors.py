@@ -3,14 +3,15 @@
 import numpy as np
 import pytest
 
-from tallyloom.operators.vectors import neighbors, similarity
+from tallyloom.operators.models.classification import majority_votes
+from tallyloom.operators.vectors import distances, neighbors, similarity
 from tallyloom.plans import embeddings, embeddings_sql
 from tests.support import assert_rows, given_tables, run_sql
 
 POINTS = "group int, id bigint, label int, vector array<double>"
 
 
-@pytest.mark.parametrize("metric", [neighbors.MANHATTAN, neighbors.EUCLIDEAN, neighbors.Metric(p=3, root=1 / 3)])
+@pytest.mark.parametrize("metric", [distances.MANHATTAN, distances.EUCLIDEAN, distances.Metric(p=3, root=1 / 3)])
 def test_exact_search_with_ties_copies_and_a_tiny_group(table, metric):
     random = np.random.default_rng(4)
     vectors = np.vstack([random.integers(0, 9, (400, 3)), np.full((200, 3), 4), [[500, 0, 0]]]).astype(float)
@@ -40,7 +41,7 @@ def test_approximate_search_stays_near_the_exact_distances(spark, monkeypatch):
 
 def test_tied_votes_go_to_the_lowest_label(table):
     lists = table([([2, 0, 2, 0],), ([1],)], "labels array<int>")
-    assert_rows(lists.select(neighbors.majority_votes("labels", 4)), [([2, 0, 2, 0],), ([1, 1, 1, 1],)])
+    assert_rows(lists.select(majority_votes("labels", 4)), [([2, 0, 2, 0],), ([1, 1, 1, 1],)])
 
 
 def test_sparse_search_with_a_feature_that_every_vector_has(table, monkeypatch):

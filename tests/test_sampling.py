@@ -20,7 +20,8 @@ def test_review_sample_is_an_exact_fair_share(spark, rough):
         assert sum(row.rating == rating for row in sample) == pytest.approx(n / 20, abs=4 * math.sqrt(n / 20))
 
 
-def test_copies_of_a_row_are_drawn_one_by_one(table, many_partitions):
+def test_copies_of_a_row_are_drawn_one_by_one(table, many_partitions, monkeypatch):
+    monkeypatch.setattr("tallyloom.operators.sampling.COPIES_PER_CHUNK", 700)
     rows = table(zip([None] * 3000 + list(range(6000))), "n int")
     sample = sample_rows(rows, Fraction(1, 10), seed=3).collect()
     assert len(sample) == 900
