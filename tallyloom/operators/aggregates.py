@@ -60,10 +60,10 @@ def with_shares(counts: DataFrame, count: str, by: Sequence[str] = ()) -> DataFr
     return attach(counts, totals, by).withColumn("share", F.col(count) / F.col("_total")).drop("_total")
 
 
-def rows_of_active(df: DataFrame, entity: str, more_than: int) -> DataFrame:
-    """All rows of the entities that have more than ``more_than`` rows."""
-    active = df.groupBy(entity).count().where(F.col("count") > more_than)
-    return df.join(active, entity, "left_semi").select(df.columns)
+def rows_of_large_groups(df: DataFrame, group: str, more_than: int) -> DataFrame:
+    """All rows of the groups that have more than ``more_than`` rows."""
+    large = df.groupBy(group).count().where(F.col("count") > more_than)
+    return df.join(large, group, "left_semi").select(df.columns)
 
 
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:

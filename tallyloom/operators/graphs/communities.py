@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize, task_count
+from tallyloom.execution import as_table, materialize, task_count
 from tallyloom.operators.batches import expand_rows
 from tallyloom.operators.graphs.packed import PackedGraph, component_labels, pack
 from tallyloom.operators.graphs.paths import MAX_PACKED_EDGES, edge_betweenness
@@ -77,4 +77,4 @@ def _shared_splits(edges: DataFrame, levels: int, max_packed: int) -> Iterator[D
         progress = unfinished.select("graph", "at_first", F.col("level").alias("reached"))
         busiest = top_k(scored, 1, [F.round("betweenness", DECIMALS).desc(), "a", "b"], ["graph"])
         remaining = scored.join(progress, "graph", "left_semi").join(busiest, ["graph", "a", "b"], "left_anti")
-        edges = materialize(remaining.select("graph", "a", "b"))
+        edges = as_table(remaining.select("graph", "a", "b"))

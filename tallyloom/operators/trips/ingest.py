@@ -73,7 +73,9 @@ def new_drivers(resolved: DataFrame, first_id: Column) -> DataFrame:
     """The unseen drivers of valid rides, with tidy names and ids in the order of their first ride."""
     unseen = resolved.where(F.col("problem").isNull() & F.col("driver_id").isNull())
     firsts = keep_first(unseen.select("driver_key", "feed_index", "driver"), ["driver_key"], "feed_index")
-    name_parts = F.split(title_case(strip("driver")), ", ")
+    # A few letters, such as a dotless i, do not survive upper case. Their names stay as typed, to be found again.
+    tidy = title_case(strip("driver"))
+    name_parts = F.split(F.when(F.lower(tidy) == F.col("driver_key"), tidy).otherwise(strip("driver")), ", ")
     return number_rows(firsts, ["feed_index"], "driver_id", start=first_id).select(
         "driver_id", name_parts[1].alias("given_name"), name_parts[0].alias("last_name"), "driver_key"
     )

@@ -9,7 +9,7 @@ from tallyloom.execution import materialize, spread
 from tallyloom.functions.numbers import plain_decimal
 from tallyloom.functions.strings import path_piece
 from tallyloom.functions.tokens import letter_words
-from tallyloom.operators.aggregates import rows_of_active, with_shares
+from tallyloom.operators.aggregates import rows_of_large_groups, with_shares
 from tallyloom.operators.cleaning import fill_across, keep_first, null_profile
 from tallyloom.operators.ordering import top_k
 from tallyloom.operators.text.terms import sentiment, top_terms
@@ -77,7 +77,7 @@ def recipes_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of known recipes by users who gave more than a hundred of them."""
     ratings = known_ratings(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "recipes"))
-    return rows_of_active(ratings, "user_id", ACTIVE_USER_RATINGS)
+    return rows_of_large_groups(ratings, "user_id", ACTIVE_USER_RATINGS)
 
 
 def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which keywords make a series succeed, asked separately for each quadrant of cost and popularity."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import concurrently, materialize
-from tallyloom.operators.aggregates import rows_of_active
+from tallyloom.operators.aggregates import rows_of_large_groups
+from tallyloom.operators.joins import attach
 from tallyloom.operators.models.classification import Shape, tune_forest
 from tallyloom.operators.models.forests import Forest
 from tallyloom.operators.models.metrics import binary_f1
@@ -29,7 +30,13 @@ WANTED_KEYWORDS = 50
 # The numbers of trees and the depths to choose from.
 FOREST_GRID = ((25, 5), (25, 15), (50, 5), (50, 15))
 MIN_LEAF_SIZE = 2
-SEED = 7
+SEED, BACKGROUND_SEED = 7, 8
+
+PREDICTIONS = "drama_id bigint, quadrant int, target int, probability double, predicted int, n_trees int, max_depth int"
+EXPLANATIONS = (
+    "drama_id bigint, keyword string, quadrant int, has_keyword boolean, "
+    "shapley_value double, base_value double, probability double"
+)
 
 
 @dataclass(frozen=True)
@@ -56,11 +63,27 @@ class QuadrantModel:
     training: DataFrame
     holdout: DataFrame
 
+    def predictions(self) -> DataFrame:
+        """The held-out series with their ``probability`` of success and the forest's setting."""
+        setting = {"n_trees": F.lit(len(self.forest.roots)), "max_depth": F.lit(self.forest.depth)}
+        scored = self.holdout.withColumns({"probability": self.forest.probability(), **setting})
+        return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+
+    def explanations(self) -> DataFrame:
+        """The held-out series once per ``keyword``, with its Shapley value."""
+        values = explained(self.holdout, self.forest, self.keywords, self.training, BACKGROUND_SEED)
+        return values.withColumns({"keyword": F.col("feature"), "has_keyword": F.col("value") > 0})
+
+
+def _stacked(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    nothing = small_table(spark, [], schema)
+    return materialize(reduce(DataFrame.union, (part.select(nothing.columns) for part in parts), nothing))
+
 
 def select_keywords(raw: DataFrame) -> Selection:
     """Split each large enough quadrant, and select its keywords from the training side alone."""
     table = modelling_table(raw).select("drama_id", "quadrant", "target")
-    large_enough = rows_of_active(table, "quadrant", MIN_QUADRANT_SIZE - 1)
+    large_enough = rows_of_large_groups(table, "quadrant", MIN_QUADRANT_SIZE - 1)
     dramas = materialize(stratified_split(large_enough, ["drama_id"], "quadrant", HOLDOUT, FOLDS, SEED))
     training, keywords = dramas.dropna().toDF("id", "segment", "target", "fold"), keywords_of(raw)
     selected = lasso_select(training, keywords.toDF("id", "feature"), LASSO_ALPHAS, WANTED_KEYWORDS)
@@ -97,38 +120,16 @@ def drama_lasso_select(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def drama_forest_search(spark: SparkSession, data_dir: str, grid: Sequence[tuple[int, int]] = FOREST_GRID) -> DataFrame:
     """Tune a random forest per quadrant by cross-validation and judge it on the held-out series."""
-    columns = "drama_id bigint, quadrant int, target int, probability double, n_trees int, max_depth int"
-    parts = [
-        model.holdout.select(
-            "drama_id",
-            "quadrant",
-            "target",
-            model.forest.probability(),
-            F.lit(len(model.forest.roots)),
-            F.lit(model.forest.depth),
-        )
-        for model in fit_quadrants(select_keywords(read_table(spark, data_dir, "dramas")), grid)
-    ]
-    scored = materialize(reduce(DataFrame.union, parts, small_table(spark, [], columns)))
-    judged = scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
-    scores = judged.groupBy("quadrant").agg(binary_f1(F.col("target"), F.col("predicted")).alias("holdout_f1"))
-    return judged.join(scores, "quadrant").select(
-        "drama_id", "quadrant", "target", "probability", "predicted", "n_trees", "max_depth", "holdout_f1"
-    )
+    models = fit_quadrants(select_keywords(read_table(spark, data_dir, "dramas")), grid)
+    predictions = _stacked(spark, (model.predictions() for model in models), PREDICTIONS)
+    scores = predictions.groupBy("quadrant").agg(binary_f1(F.col("target"), F.col("predicted")).alias("holdout_f1"))
+    return attach(predictions, scores, ["quadrant"])
 
 
 def drama_shapley(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain each held-out series' predicted success by its keywords; write their ranking per quadrant."""
-    columns = "drama_id bigint, keyword string, quadrant int, has_keyword boolean"
-    amounts = ["shapley_value", "base_value", "probability"]
-    parts = [
-        explained(model.holdout, model.forest, model.keywords, model.training, SEED + 1).select(
-            "drama_id", "feature", "quadrant", F.col("value") > 0, *amounts
-        )
-        for model in fit_quadrants(select_keywords(read_table(spark, data_dir, "dramas")))
-    ]
-    nothing = small_table(spark, [], ", ".join([columns, *[f"{name} double" for name in amounts]]))
-    values = materialize(reduce(DataFrame.union, parts, nothing))
+    models = fit_quadrants(select_keywords(read_table(spark, data_dir, "dramas")))
+    values = _stacked(spark, concurrently(spark, [model.explanations for model in models]), EXPLANATIONS)
     means = values.groupBy("quadrant", "keyword").agg(F.avg(F.abs("shapley_value")).alias("mean_absolute_value"))
     ranking = means.orderBy("quadrant", F.desc("mean_absolute_value"))
     Outputs(spark, output_dir, "drama_shapley").save("keywords", ranking)

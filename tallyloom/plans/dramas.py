@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import concurrently, materialize
+from tallyloom.execution import as_table, concurrently, materialize
 from tallyloom.functions.numbers import finite, is_finite, whole_number, zero_below
 from tallyloom.functions.strings import split_list
 from tallyloom.operators.graphs.eigenvector import eigenvector_centrality
@@ -93,13 +93,13 @@ def keyword_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, themes, f"component int, {sizes}, top_keywords array<string>, loadings array<double>")
 
 
-def _costars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _costars(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The stored nodes and edges of the one network in which people who share a drama are linked."""
     person_ids = F.array_distinct(F.array_compact(F.transform(split_list("cast_ids"), whole_number)))
     roles = read_table(spark, data_dir, "dramas").select("drama_id", F.explode(person_ids).alias("node"))
     graph = F.lit(0).alias("graph")
     nodes, edges = roles.select(graph, "node"), co_members(roles, ["drama_id"], "node").select(graph, "a", "b")
-    return materialize(nodes.distinct()), materialize(edges.distinct())
+    return concurrently(spark, [lambda: materialize(nodes.distinct()), lambda: as_table(edges.distinct())])
 
 
 def costar_centralities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,10 @@ from tallyloom.sources.tables import Outputs, read_table, small_table
 # Grey levels below 0.4 of white are dark.
 DARK_BELOW = 102
 MORPHOLOGY_STEPS = 3
-TILE_GRID, TILE_MARGIN, MIN_TILE_SIDE, BLANK_BELOW = 9, Fraction(1, 20), 3, 5
+TILE_GRID = 9
+TILE_MARGIN = Fraction(1, 20)
+MIN_TILE_SIDE = 3
+BLANK_BELOW = 5
 SCAN_ENDING = ".jpg"
 # The class is the sixth character of a name like plantA_17.jpg.
 CLASS_POSITION = 6
@@ -41,8 +44,9 @@ FOLDS = 5
 NEIGHBORS = 5
 FOREST_TREES = 100
 TREE_DEPTH = 8
+BOOSTING = {"maxIter": 10, "maxDepth": 6, "stepSize": 0.3}
 EXPLAINED_CLASS = "B"
-SEED = 7
+SEED, BACKGROUND_SEED = 7, 8
 
 
 def load_scans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +130,7 @@ def leaf_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank five classifiers of leaf shapes by their accuracy, in percent, on shared stratified folds."""
     examples, classes = _examples(spark, data_dir)
     learners = {
-        "boosted_trees": boosting_learner(GBTClassifier(maxIter=10, maxDepth=6, stepSize=0.3, seed=SEED)),
+        "boosted_trees": boosting_learner(GBTClassifier(**BOOSTING, seed=SEED)),
         "random_forest": tree_learner(_forest()),
         "decision_tree": tree_learner(DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=SEED)),
         "logistic": logistic_learner,
@@ -155,4 +159,4 @@ def leaf_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = list(dict.fromkeys([*classes, EXPLAINED_CLASS]))
     laid_out = Shape(n_training, len(SHAPE_FEATURES), len(labels)).lay_out(training)
     forest = fit_forest(laid_out, _forest(), labels.index(EXPLAINED_CLASS))
-    return explained(holdout, forest, SHAPE_FEATURES, training, SEED + 1).select(nothing.columns)
+    return explained(holdout, forest, SHAPE_FEATURES, training, BACKGROUND_SEED).select(nothing.columns)

@@ -160,6 +160,11 @@ def test_costar_centralities(spark, rough, costars):
     assert_rows(dramas.costar_centralities(spark, rough), expected, 2e-8)
 
 
+def test_people_without_any_costar(spark, tmp_path):
+    data_dir = write_table(tmp_path, "dramas", "drama_id bigint, cast_ids string", enumerate(["1", "2, 2, x", None]))
+    assert_rows(dramas.costar_centralities(spark, data_dir), [(person, 0, 0, 0.0, 0.5**0.5) for person in (1, 2)])
+
+
 def test_power_iteration_by_joins_may_stop_early_and_splits_hubs(table, costars, monkeypatch):
     monkeypatch.setattr(eigenvector, "_NEIGHBORS_PER_ROW", 10)
     edges = table([(0, *edge) for edge in costars.edges], "graph int, a bigint, b bigint")

@@ -44,13 +44,14 @@ def test_tied_votes_go_to_the_lowest_label(table):
     assert_rows(lists.select(majority_votes("labels", 4)), [([2, 0, 2, 0],), ([1, 1, 1, 1],)])
 
 
-def test_sparse_search_with_a_feature_that_every_vector_has(table, monkeypatch):
+@pytest.mark.parametrize("common_features", [1, 3])
+def test_sparse_search_with_features_that_most_vectors_have(table, monkeypatch, common_features):
     monkeypatch.setattr(similarity, "QUERY_ENTRIES_PER_BLOCK", 100)
     monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 2000)
     monkeypatch.setattr(similarity, "_PRODUCTS_PER_STEP", 300)
     random = np.random.default_rng(5)
     matrix = random.integers(1, 4, (200, 150)) * (random.random((200, 150)) < 0.01)
-    matrix[:150, 0] = random.integers(1, 3, 150)
+    matrix[:150, :common_features] = random.integers(1, 3, (150, common_features))
     cells = table([(*at, matrix[at]) for at in zip(*matrix.nonzero())], "id bigint, feature int, weight double")
     unit = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
     cosines = unit @ unit.T * (1 - np.eye(200))

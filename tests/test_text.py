@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.text import characters, retrieval, terms
-from tallyloom.plans import corpus
-from tests.support import assert_rows
+from tallyloom.plans import corpus, search
+from tallyloom.sources.tables import StagedTable
+from tests.support import assert_rows, write_table
 
 
 def test_tf_idf(table):
@@ -18,6 +19,17 @@ def test_tf_idf(table):
     assert_rows(weights, [(1, "a", 2 * math.log(2)), (1, "b", 0.0), (2, "b", 0.0)])
 
 
+def test_a_stored_index_answers_later_queries_and_logs_them(spark, table, tmp_path):
+    data_dir = write_table(tmp_path, "documents", "doc_id bigint, text string", enumerate(["red fox", "red hen", None]))
+    search.search_index_build(spark, data_dir, f"{tmp_path}/index")
+    index = [StagedTable(spark, f"{tmp_path}/index/{name}").read() for name in ("vocabulary", "weights")]
+    for query in ((1, "FOX red"), (2, "unheard")):
+        search.answer_queries(table([query], "item_id bigint, text string"), *index, f"{tmp_path}/history")
+    history = StagedTable(spark, f"{tmp_path}/history").read().drop("searched_at")
+    overlap = math.log(1.5) ** 2 / (math.log(1.5) ** 2 + math.log(3) ** 2)
+    assert_rows(history, [(1, "FOX red", 1, 0, 1.0), (1, "FOX red", 2, 1, overlap), (2, "unheard", None, None, None)])
+
+
 def test_ranking_scores(table):
     rows = [(1, "s", rank, relevant, hits, 2) for rank, relevant, hits in [(1, True, 1), (2, False, 1), (3, True, 2)]]
     ranking = table(rows, "query_id int, scheme string, rank int, is_relevant boolean, hits int, n_relevant int")

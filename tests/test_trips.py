@@ -55,13 +55,13 @@ def test_ingest_reports_every_row_and_is_repeatable(store, table):
 
 
 def test_a_stop_between_drivers_and_trips_stores_nothing_twice(spark, table, tmp_path, monkeypatch):
-    store, feed = TripStore(spark, str(tmp_path)), table([ride(1, "New, Nia")], schemas.TRIP_FEED)
+    store, feed = TripStore(spark, str(tmp_path)), table([ride(1, "ışık, Nia")], schemas.TRIP_FEED)
     store.load(locations=table(PLACES, schemas.LOCATION_NAMES))
     with monkeypatch.context() as stopped, pytest.raises(TypeError):
         stopped.setattr(store.trips, "append", None)
         store.ingest(feed)
     store.ingest(feed)
-    assert_rows(store.drivers.read(), [(1, "Nia", "New")])
+    assert_rows(store.drivers.read(), [(1, "Nia", "ışık")])
     assert_rows(store.trips.read(), [stored(1)])
 
 
