@@ -95,7 +95,7 @@ class BatchSums:
     """Repeated passes over stored rows, each adding up one fixed-size array per batch.
 
     This is the step of an iterative fit: the model goes out with the task, and only its sufficient
-    statistics come back. Beyond a few partitions they are added in two levels, as a tree.
+    statistics come back. Beyond a few partitions they are added up as a tree of tasks.
     """
 
     def __init__(self, rows: DataFrame):
@@ -113,8 +113,8 @@ class BatchSums:
 
         partials = self._rows.mapInArrow(of_partition, schema)
         if self._parts > _DIRECT_SUM_PARTS:
-            branches = math.isqrt(self._parts)
-            partials = partials.repartition(branches, F.spark_partition_id()).mapInArrow(of_partials, schema)
+            for branches in (math.isqrt(self._parts), 1):
+                partials = partials.repartition(branches, F.spark_partition_id()).mapInArrow(of_partials, schema)
         return sum(_unpacked(row) for row in partials.collect())
 
 
