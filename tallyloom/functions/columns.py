@@ -1,7 +1,7 @@
 """Small conveniences for building column expressions."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +26,8 @@ def once(value: Column) -> Column:
 def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
     """A constant map. Sent as one text, it takes a single call to the JVM however many entries it has."""
     return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string, {value_type}>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Inside array lambdas Spark shares no subexpressions itself."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,6 +13,9 @@ from pyspark.sql.types import StringType
 
 from tallyloom.functions.columns import ColumnLike, as_column
 
+# The elements of HTML that have neither content nor a closing tag.
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
 # What follows a tag's name, up to its closing bracket. A quoted value may itself hold brackets.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ATTRIBUTE_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
