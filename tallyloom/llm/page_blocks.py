@@ -30,10 +30,9 @@ STORY_WORDS = frozenset("article entry post story".split())
 MAIN_WORDS = frozenset("content main".split())
 UNDECLARED, IN_MAIN, IN_STORY, IN_ARTICLE, IN_FURNITURE = range(5)
 
-_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 53, 128, 12
+_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 58, 128, 17
 _OWN_TAG_BITS = len(_BLOCK_LEVEL)
-_REGION_BITS = 2 * len(_BLOCK_LEVEL)
-_NAME_BITS = _REGION_BITS + IN_FURNITURE + 1
+_NAME_BITS = 2 * len(_BLOCK_LEVEL)
 _PATH_BYTES = -(-(_NAME_BITS + _NAME_BUCKETS) // 8)
 N_FEATURES = 8 * _PATH_BYTES + _WORD_BUCKETS + _N_MEASURES
 
@@ -46,7 +45,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Block(NamedTuple):
     """A run of text between block-level tags.
 
-    ``path`` has a bit for each tag, declared region and hashed name above it. ``region`` is the one that the markup
+    ``path`` has a bit for each tag and hashed name above it, and ``region`` is the part of the page that the markup
     puts it in. From the previous block, the way leads up ``climb`` elements and down ``descent``.
     """
 
@@ -78,7 +77,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     region_of_headline = parent.region_of_headline
     if is_hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
         # The headline in an article's own header belongs to the article.
-        is_header = not is_hidden and (tag == "header" or "header" in words)
+        is_header = region != UNDECLARED and not is_hidden and (tag == "header" or "header" in words)
         region, region_of_headline = IN_FURNITURE, region_of_headline if is_header else IN_FURNITURE
     elif tag == "main" or attributes.get("role") == "main":
         region = region_of_headline = IN_MAIN
@@ -137,9 +136,9 @@ class _BlockCutter(HTMLParser):
     def end_block(self) -> None:
         if self._holders:
             text, holder = " ".join("".join(self._pieces).split()), min(self._holders, key=lambda own: own.region)
-            path = holder.path | holder.own_tag | 1 << (_REGION_BITS + holder.region)
+            path, link_share = holder.path | holder.own_tag, min(self._link_chars / len(text), 1)
             way = self._last_depth - self._least_depth, holder.depth - self._least_depth
-            self.blocks.append(Block(text, path, holder.region, min(self._link_chars / len(text), 1), *way))
+            self.blocks.append(Block(text, path, holder.region, link_share, *way))
             self._last_depth = self._least_depth = holder.depth
         self._pieces, self._holders, self._link_chars = [], [], 0
 
@@ -164,9 +163,11 @@ def describe(blocks: Sequence[Block]) -> np.ndarray:
     cells = np.repeat(np.arange(len(blocks)), n_words) * _WORD_BUCKETS + np.concatenate(hashes) % _WORD_BUCKETS
     words = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1) / n_words[:, None]
 
-    texts, _, _, link_share, climb, descent = zip(*blocks)
+    texts, _, regions, link_share, climb, descent = zip(*blocks)
     measures = [np.log1p(np.minimum(n_words, 400)) / 3, n_words <= 3, n_words >= 40, link_share]
     measures += [[text[-1] in ".!?" for text in texts], ["©" in text for text in texts]]
     measures += [np.greater(way, steps) for way in (climb, descent) for steps in range(3)]
+    # The region sums up a whole path, so it weighs as much as several of a path's bits.
+    measures += [6 * np.equal(regions, region) for region in range(IN_FURNITURE + 1)]
     columns = [np.unpackbits(paths).reshape(len(blocks), -1), np.sqrt(words), np.array(measures).T]
     return np.concatenate(columns, axis=1, dtype=np.float32)

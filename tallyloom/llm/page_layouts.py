@@ -8,6 +8,7 @@ import html
 import random
 import string
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from tallyloom.llm.page_blocks import Block, leaf_blocks
 
@@ -15,10 +16,10 @@ from tallyloom.llm.page_blocks import Block, leaf_blocks
 _MARKUP = {
     "main": ("main", ["main", "content", "main-content", "container"]),
     "article": ("article", ["post", "entry-content", "article-body", "story", "content", "text"]),
-    "header": ("header", ["header", "masthead", "topbar", "top"]),
-    "menu": ("nav", ["menu", "navbar", "breadcrumbs", "links"]),
-    "sidebar": ("aside", ["sidebar", "related", "widget", "side"]),
-    "footer": ("footer", ["footer", "site-footer", "bottom"]),
+    "header": ("header", ["header", "masthead", "topbar"]),
+    "menu": ("nav", ["menu", "navbar", "breadcrumbs", "share"]),
+    "sidebar": ("aside", ["sidebar", "related", "widget"]),
+    "footer": ("footer", ["footer", "site-footer"]),
     "notice": ("div", ["cookie-banner", "notice", "consent", "alert"]),
     "advert": ("div", ["ad", "advert", "promo", "sponsored"]),
     "comments": ("section", ["comments", "discussion", "replies"]),
@@ -65,8 +66,10 @@ class _Layout:
         tag = self._dice.choice(tags.split())
         return f"<{tag}>{text}</{tag}> "
 
-    def _box(self, kind: str, inner: str) -> str:
+    def _box(self, kind: str, inner: str, is_declared: bool = False) -> str:
         style = self._style if self._dice.random() < 0.85 else self._dice.choice(_STYLES)
+        if is_declared and style == "bare":
+            style = self._dice.choice(["semantic", "named"])
         tag, name = _MARKUP[kind][0] if style == "semantic" else "div", self._dice.choice(_MARKUP[kind][1])
         if style == "bare" or tag not in ("div", "section"):
             name = self._maybe(0.6, lambda: "".join(self._dice.choices(string.ascii_lowercase, k=5)))
@@ -76,52 +79,59 @@ class _Layout:
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _links(self, most_words: int = 2) -> str:
-        as_list = self._maybe(0.6, lambda: f"<ul>{self._several(2, 8, lambda: f'<li>{self._link(most_words)}</li>')}</ul>")
-        return as_list or self._dice.choice(["", "| "]).join(self._link(most_words) for _ in range(4))
+        links = [self._link(most_words) for _ in range(self._dice.randint(2, 8))]
+        if self._dice.random() < 0.6:
+            return f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
+        return self._dice.choice(["", "| "]).join(links)
 
     def _menu(self) -> str:
         return self._box("menu", self._links())
 
     def _header(self) -> str:
         name = self._line(self._maybe(0.5, self._link) or self._words(1, 4), "h1 h2 div div span")
-        return self._box("header", name + self._maybe(0.4, lambda: self._line(self._words(3, 14))) + self._maybe(0.6, self._menu))
+        motto = self._maybe(0.4, lambda: self._line(self._words(3, 14)))
+        return self._box("header", name + motto + self._maybe(0.6, self._menu))
 
-    def _notice(self) -> str:
+    def _notice(self, is_declared: bool = False) -> str:
         answer = self._dice.choice(["<button>Accept</button>", self._link(), ""])
-        return self._box("notice", self._line(self._phrase("notice", 40)) + answer)
+        return self._box("notice", self._line(self._phrase("notice", 60)) + answer, is_declared)
 
     def _advert(self) -> str:
         label = self._maybe(0.3, lambda: self._line(self._phrase("advert", 2)))
-        return self._box("advert", label + (self._maybe(0.5, lambda: self._link(16)) or self._words(4, 24)))
+        offer = self._maybe(0.5, lambda: self._link(16)) or self._words(4, 24)
+        return self._box("advert", label + self._line(offer, "span span p"))
 
     def _form(self) -> str:
-        invitation = self._line(self._phrase("form", 20), "p label h3 div")
-        return f"<form>{invitation}<input><button>{self._words(1, 2)}</button></form>"
+        invitation = self._line(self._phrase("form", 30), "p label h3 div")
+        return f"<form>{invitation}<input><button>{self._maybe(0.7, lambda: self._words(1, 2))}</button></form>"
 
-    def _sidebar(self) -> str:
+    def _sidebar(self, is_declared: bool = False) -> str:
         def teaser() -> str:
             return self._line(self._line(self._link(8), "h4 div span") + self._line(self._words(8, 40)), "div article")
 
         def panel() -> str:
-            content = self._dice.choice([self._links(9), self._several(1, 4, teaser), self._line(self._words(10, 60))])
+            content = self._dice.choice([self._links(9), self._several(1, 4, teaser), self._line(self._words(10, 90))])
             return self._maybe(0.8, lambda: self._line(self._phrase("sidebar", 3), "h2 h3 h4 div")) + content
 
-        return self._box("sidebar", self._several(1, 3, panel))
+        return self._box("sidebar", self._several(1, 2, panel), is_declared)
 
-    def _comments(self) -> str:
+    def _comments(self, is_declared: bool = False) -> str:
         author_tag, text_tag = self._dice.choice(["div", "b", "span", "h4", "p"]), self._dice.choice(["p", "p", "div"])
-        has_author, author_is_link, has_reply = (self._dice.random() < chance for chance in (0.85, 0.4, 0.4))
+        own_tag = self._dice.choice([None, None, None, "li", "article"])
+        has_author, author_is_link, has_reply = (self._dice.random() < chance for chance in (0.8, 0.4, 0.4))
 
         def comment() -> str:
             author = self._line(self._link() if author_is_link else self._words(1, 5), author_tag)
-            return self._box("comment", author * has_author + self._line(self._words(5, 100), text_tag) + self._link(1) * has_reply)
+            inner = author * has_author + self._line(self._words(5, 140), text_tag) + self._link(1) * has_reply
+            return self._line(inner, own_tag) if own_tag else self._box("comment", inner)
 
         heading = self._maybe(0.7, lambda: self._line(self._phrase("comments", 3), "h2 h3 h4"))
-        return self._box("comments", heading + self._several(1, 7, comment) + self._maybe(0.3, self._form))
+        thread = self._line(self._several(1, 6, comment), "ul ol" if own_tag == "li" else "span")
+        return self._box("comments", heading + thread + self._maybe(0.3, self._form), is_declared)
 
-    def _footer(self) -> str:
-        line = self._line(self._maybe(0.6, lambda: "&copy; ") + self._phrase("footer", 30))
-        return self._box("footer", self._maybe(0.4, self._links) + line + self._maybe(0.2, self._links))
+    def _footer(self, is_declared: bool = False) -> str:
+        line = self._line(self._maybe(0.6, lambda: "&copy; ") + self._phrase("footer", 40))
+        return self._box("footer", self._maybe(0.4, self._links) + line + self._maybe(0.2, self._links), is_declared)
 
     def _main_text(self, least: int, most: int, tags: str) -> str:
         link = self._maybe(0.15 * (most > 50), self._link)
@@ -135,35 +145,41 @@ class _Layout:
             lambda: self._main_text(15, 300, self._paragraph_tag): 24,
             lambda: self._main_text(1, 15, self._paragraph_tag): 5,
             lambda: self._main_text(1, 10, "h2 h3 h4") + self._main_text(15, 200, self._paragraph_tag): 4,
-            lambda: self._line(self._several(2, 5, lambda: self._main_text(2, 60, "li")), "ul ol"): 2,
-            lambda: self._line(self._main_text(5, 100, "p span"), "blockquote blockquote pre div"): 2,
+            lambda: self._line(self._several(1, 5, lambda: self._main_text(2, 60, "li")), "ul ol"): 2,
+            lambda: self._line(self._main_text(5, 100, "p span"), "blockquote blockquote pre div figure"): 3,
             lambda: f"<table>{self._several(1, 3, row)}</table>": 1,
         }
         return self._dice.choices(list(passages), list(passages.values()))[0]()
 
     def _article(self) -> str:
-        def interlude() -> str:
-            return self._dice.choice([self._advert, self._advert, self._form, self._menu])()
+        """Prose inside an article that is not part of it is always declared, or no reader could tell either."""
+        asides = [partial(part, is_declared=True) for part in (self._sidebar, self._notice)]
+        endings = [partial(part, is_declared=True) for part in (self._comments, self._comments, self._footer)]
+        has_sections = self._dice.random() < 0.25
 
         def section() -> str:
             passages = self._several(1, 5, self._passage)
-            return (self._line(passages, "section div") if has_sections else passages) + self._maybe(0.2, interlude)
+            interlude = self._dice.choice([self._advert, self._advert, self._form, self._menu, *asides])
+            return (self._line(passages, "section div") if has_sections else passages) + self._maybe(0.25, interlude)
 
-        has_sections = self._dice.random() < 0.25
-        return self._box("article", self._maybe(0.9, lambda: self._main_text(1, 14, "h1 h1 h1 h2")) + self._several(1, 4, section))
+        headline = self._maybe(0.9, lambda: self._main_text(1, 14, "h1 h1 h1 h2"))
+        if headline.startswith("<h1") and self._style == "semantic":
+            headline = self._line(headline, "header span span")
+        ending = self._maybe(0.2, self._dice.choice(endings))
+        return self._box("article", headline + self._several(1, 4, section) + ending)
 
     def page(self) -> str:
-        def some_of(*chances_and_parts: tuple[float, Callable[[], str]]) -> str:
-            return "".join(self._maybe(*part) for part in self._dice.sample(chances_and_parts, len(chances_and_parts)))
+        def some_of(*chances: tuple[float, Callable[[], str]]) -> str:
+            return "".join(self._maybe(chance, part) for chance, part in self._dice.sample(chances, len(chances)))
 
         after = some_of((0.5, self._comments), (0.2, self._sidebar), (0.2, self._menu), (0.15, self._form))
         middle = some_of((0.2, self._menu), (0.1, self._advert)) + self._article() + after
         middle = self._maybe(0.5, lambda: self._box("main", middle)) or middle
         columns = [self._maybe(0.25, self._sidebar), middle, self._maybe(0.45, self._sidebar)]
-        body = self._maybe(0.12, lambda: f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>") or "".join(columns)
+        as_table = self._maybe(0.12, lambda: f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>")
         top = some_of((0.7, self._header), (0.7, self._menu), (0.35, self._notice), (0.3, self._advert))
         bottom = some_of((0.2, self._advert), (0.15, self._form), (0.9, self._footer), (0.2, self._notice))
-        return f"<html><body>{self._line(top + body + bottom, 'div span span')}</body></html>"
+        return f"<body>{self._line(top + (as_table or ''.join(columns)) + bottom, 'div span span')}</body>"
 
 
 def random_page(dice: random.Random, paragraphs: Sequence[list[str]]) -> tuple[list[Block], list[bool]]:
