@@ -42,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name)
             elif parameter.default is False:
                 command.add_argument(option, action="store_true")
+            elif isinstance(parameter.default, int):
+                command.add_argument(option, type=int, default=parameter.default)
             elif parameter.default is None:
                 command.add_argument(option)
     return parser

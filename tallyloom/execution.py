@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -47,7 +47,8 @@ def as_table(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, for results that are large or are joined to large ones.
 
     It costs a little more to set up. In return it is read by column and tells the optimizer its true
-    size, where a checkpoint keeps an estimate that may be far off in either direction.
+    size, where a checkpoint keeps an estimate that may be far off in either direction. Storing an aggregate
+    before joining it back also lets Spark split a hot key, which it does not while the aggregate is in the plan.
     """
     folder = new_folder(df.sparkSession, "intermediate")
     df.write.parquet(folder)
@@ -74,6 +75,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if is_small and 0 < len(df.inputFiles()) < cores else df
 
 
+def spread_by(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows by key for a compute-bound stage: to all cores, and to as many tasks as any shuffle of the session."""
+    shuffle_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(task_count(df.sparkSession, shuffle_partitions), *keys)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -1,4 +1,4 @@
-"""Tail probabilities for test statistics. They run on one row per test, never on the raw data."""
+"""Densities and tail probabilities. They run on one row per test or curve point, never on the raw data."""
 
 import math
 
@@ -18,7 +18,10 @@ DICKEY_FULLER_SWITCH = -1.61
 DICKEY_FULLER_RANGE = (-18.83, 2.74)
 # MacKinnon (2010): the 5% critical value as a polynomial in 1 / observations.
 DICKEY_FULLER_CRITICAL = (-2.86154, -2.8903, -4.234, -40.04)
+# Stirling's series for the logarithm of the gamma function: the coefficients of 1/z, 1/z^3 and so on.
+STIRLING_SERIES = (1 / 12, -1 / 360, 1 / 1260, -1 / 1680, 1 / 1188)
 
+_STIRLING_SHIFT = 10
 _FRACTION_DEPTH = 300
 
 
@@ -60,6 +63,24 @@ def normal_cdf(score: pd.Series) -> pd.Series:
     return (-score / math.sqrt(2)).map(math.erfc) / 2
 
 
+def normal_density(x: Column, mean: Column, stddev: Column) -> Column:
+    """The density of a normal distribution."""
+    return F.exp(-(((x - mean) / stddev) ** 2) / 2) / (stddev * math.sqrt(2 * math.pi))
+
+
+def gamma_density(x: Column, shape: Column, scale: Column) -> Column:
+    """The density of a gamma distribution at a positive ``x``; null elsewhere.
+
+    Stirling's series takes the large terms out of the gamma function, so that nothing cancels at a huge shape. The
+    series is applied ten steps further up, where it is exact to rounding for any shape.
+    """
+    above, ratio = shape + _STIRLING_SHIFT, x / (shape * scale)
+    steps = sum(F.log1p(step / shape) for step in range(_STIRLING_SHIFT))
+    shift = (above - 0.5) * F.log1p(_STIRLING_SHIFT / shape) - _STIRLING_SHIFT - steps
+    remainder = polynomial(STIRLING_SERIES, above**-2) / above + shift
+    return F.when(x > 0, F.exp(shape * (F.ln(ratio) - (ratio - 1)) - remainder) * F.sqrt(shape / (2 * math.pi)) / x)
+
+
 def dickey_fuller_p_value(statistic: ColumnLike) -> Column:
     """The approximate chance of a statistic this low if the series has a unit root."""
     statistic = as_column(statistic)

@@ -6,7 +6,8 @@ text, so unclosed inner tags do no harm. Tag names match in any case.
 
 import html
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -17,13 +18,15 @@ from tallyloom.functions.columns import ColumnLike, as_column
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # What follows a tag's name, up to its closing bracket. A quoted value may itself hold brackets.
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+# The entities that nearly all texts make do with. The ampersand comes last, so that nothing is decoded twice.
+_COMMON_ENTITIES = ("&lt;", "&gt;", "&quot;", "&#39;", "&nbsp;", "&amp;")
 _ATTRIBUTE_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 
 
 def opening_tag(name: str) -> str:
     """The pattern of an opening tag; ``name`` may be a pattern too."""
-    return rf"<(?:{name})(?=[\s/>]){_TAG_REST}"
+    return rf"<(?:{name})(?=[\s/>]){TAG_REST}"
 
 
 def closing_tag(name: str) -> str:
@@ -57,15 +60,21 @@ def attribute(element: ColumnLike, name: str) -> Column:
     return F.when(as_column(element).rlike(pattern), F.regexp_replace(element, pattern, "$1$2$3"))
 
 
-@F.pandas_udf(StringType())
-def decode_entities(texts: pd.Series) -> pd.Series:
-    """Replace named and numeric character entities."""
-    return texts.map(html.unescape, na_action="ignore")
+@F.arrow_udf(StringType())
+def decode_entities(texts: pa.Array) -> pa.Array:
+    """Replace named and numeric character entities. Only texts with an uncommon one are decoded one by one."""
+    decoded, n_uncommon = texts, pc.count_substring(texts, "&")
+    for entity in _COMMON_ENTITIES:
+        n_uncommon = pc.subtract(n_uncommon, pc.count_substring(texts, entity))
+        decoded = pc.replace_substring(decoded, entity, html.unescape(entity))
+    is_uncommon = pc.greater(n_uncommon, 0).fill_null(False)
+    uncommon = pa.array(map(html.unescape, texts.filter(is_uncommon).to_pylist()), texts.type)
+    return pc.replace_with_mask(decoded, is_uncommon, uncommon)
 
 
 def text_of(markup: ColumnLike) -> Column:
     """What a reader sees: tags removed with nothing in their place, entities decoded."""
-    return decode_entities(F.regexp_replace(markup, rf"<[A-Za-z/!?]{_TAG_REST}", ""))
+    return decode_entities(F.regexp_replace(markup, rf"<[A-Za-z/!?]{TAG_REST}", ""))
 
 
 def decode_attribute(value: ColumnLike) -> Column:

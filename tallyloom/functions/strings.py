@@ -34,6 +34,12 @@ def title_case(text: ColumnLike) -> Column:
     return F.array_join(F.transform(runs, capitalize), "")
 
 
+def person_key(name: ColumnLike) -> Column:
+    """A ``match_key`` that a name keeps when it is put in title case, which changes a leading dotless i or sharp s."""
+    is_ascii = F.length(name) == F.octet_length(name)
+    return match_key(F.when(is_ascii, as_column(name)).otherwise(title_case(name)))
+
+
 def split_list(text: ColumnLike) -> Column:
     """The entries of a comma-separated list, without their outer spaces."""
     return F.transform(F.split(text, ","), lambda entry: F.trim(entry))

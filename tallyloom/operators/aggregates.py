@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.execution import as_table
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import running_sums
 
@@ -63,7 +64,7 @@ def with_shares(counts: DataFrame, count: str, by: Sequence[str] = ()) -> DataFr
 def rows_of_large_groups(df: DataFrame, group: str, more_than: int) -> DataFrame:
     """All rows of the groups that have more than ``more_than`` rows."""
     large = df.groupBy(group).count().where(F.col("count") > more_than)
-    return df.join(large, group, "left_semi").select(df.columns)
+    return df.join(as_table(large), group, "left_semi").select(df.columns)
 
 
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +78,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     # Division may round across an edge, so the guess is checked against the edges as they are reported.
     exact = guess - (x < low + guess * width).cast("int") + (x >= low + (guess + 1) * width).cast("int")
     filled = (
-        attach(df, ranges, by)
+        attach(df, as_table(ranges), by)
         .where(x.isNotNull() & (width > 0))
         .groupBy(*by, "_low", "_width", F.least(exact, F.lit(bins - 1)).cast("int").alias("bin"))
         .count()
@@ -97,12 +98,10 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
 def cross_tab(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
     """Lay cells out as a matrix with one column per label, in ascending order, and 0 for absent cells.
 
+    The labels become the schema, so they should come from a dimension that does not grow with the data.
     Labels that differ only in case get their position appended, because column names ignore case.
     """
-    limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    labels = sorted(label for (label,) in cells.select(column).dropna().distinct().limit(limit + 1).collect())
-    if len(labels) > limit:
-        raise ValueError(f"{column} has more than spark.sql.pivotMaxValues = {limit} labels")
+    labels = sorted(label for (label,) in cells.select(column).dropna().distinct().collect())
     uses = Counter(name.lower() for name in [row, *labels])
     names = [label if uses[label.lower()] == 1 else f"{label} ({at})" for at, label in enumerate(labels, 1)]
     rows = cells.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("_cells"))

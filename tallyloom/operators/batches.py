@@ -95,11 +95,11 @@ class BatchSums:
     """Repeated passes over stored rows, each adding up one fixed-size array per batch.
 
     This is the step of an iterative fit: the model goes out with the task, and only its sufficient
-    statistics come back. Beyond a few partitions they are added up as a tree of tasks.
+    statistics come back. Beyond ``direct_parts`` partitions they are added up as a tree of tasks.
     """
 
-    def __init__(self, rows: DataFrame):
-        self._rows, self._parts = rows, partition_count(rows)
+    def __init__(self, rows: DataFrame, direct_parts: int = _DIRECT_SUM_PARTS):
+        self._rows, self._parts, self._direct_parts = rows, partition_count(rows), direct_parts
 
     def __call__(self, statistics: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
         """The total of ``statistics`` over all batches. There must be at least one row."""
@@ -112,7 +112,7 @@ class BatchSums:
             yield from _packed_sum(_unpacked(row) for batch in batches for row in batch.to_pylist())
 
         partials = self._rows.mapInArrow(of_partition, schema)
-        if self._parts > _DIRECT_SUM_PARTS:
+        if self._parts > self._direct_parts:
             for branches in (math.isqrt(self._parts), 1):
                 partials = partials.repartition(branches, F.spark_partition_id()).mapInArrow(of_partials, schema)
         return sum(_unpacked(row) for row in partials.collect())

@@ -74,8 +74,10 @@ def flatten_json(df: DataFrame, column: str, schema: str) -> DataFrame:
     """Replace a column of JSON text by ``is_parsed`` and one column per leaf of ``schema``.
 
     Columns are named by their path, joined with underscores. Text that is not exactly one JSON object
-    with distinct member names gives nulls throughout.
+    gives nulls throughout. Of members with the same name the last counts; Spark offers that only as a
+    setting of the session, which is turned on here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever trails a value, so the text must leave room for a marker right after it.
     marker = uuid.uuid5(uuid.NAMESPACE_OID, schema).hex
     parsed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{marker}"]')))

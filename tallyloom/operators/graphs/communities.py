@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import as_table, materialize, task_count
+from tallyloom.execution import as_table, materialize, spread_by
 from tallyloom.operators.batches import expand_rows
 from tallyloom.operators.graphs.packed import PackedGraph, component_labels, pack
 from tallyloom.operators.graphs.paths import MAX_PACKED_EDGES, edge_betweenness
@@ -34,7 +34,7 @@ def communities(
             yield np.full(len(labels), level), graph.nodes, graph.nodes[labels]
 
     small, large = split_by_size(edges, max_task_edges)
-    packed = pack(small.repartition(task_count(edges.sparkSession), "graph"))
+    packed = pack(spread_by(small, "graph"))
     found = expand_rows(packed, ["graph"], in_task, f"level int, node {node_type(edges)}, community {node_type(edges)}")
     return found if large is None else reduce(DataFrame.unionByName, _shared_splits(large, levels, max_packed), found)
 

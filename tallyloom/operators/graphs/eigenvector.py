@@ -6,14 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize, task_count
+from tallyloom.execution import as_table, materialize, spread_by, task_count
 from tallyloom.operators.batches import expand_rows
 from tallyloom.operators.graphs.packed import PackedGraph, pack
 from tallyloom.operators.graphs.structure import arcs, degrees, node_type, split_by_size
 
 MAX_TASK_EDGES = 100_000
-# Iteration by joins ends early once the remaining steps, at the current pace, would change less than this.
-SETTLED = 1e-9
 _STEPS_PER_CHECKPOINT = 5
 _EDGES_PER_TASK = 2_000_000
 _NEIGHBORS_PER_ROW = 10_000
@@ -27,9 +25,12 @@ def _neighbor_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return by_row.agg(F.collect_list("neighbor").alias("targets")).select("graph", "node", "targets")
 
 
-def _by_joins(edges: DataFrame, steps: int) -> DataFrame:
-    """One join and one sum per step. The values are scaled, stored and checked every few steps."""
-    key, value, nodes = ["graph", "node"], F.col("value"), degrees(edges)
+def iterate_by_joins(edges: DataFrame, steps: int, tolerance: float = 0.0) -> DataFrame:
+    """``graph, node, eigenvector`` with one join and one sum per step. The values are scaled and stored every few.
+
+    With a ``tolerance`` it ends once the remaining steps, at the current pace, would change no value by that much.
+    """
+    key, value, nodes = ["graph", "node"], F.col("value"), as_table(degrees(edges))
     # A step multiplies its input, so the parallelism is fixed here and not left to the size of the values.
     tasks = task_count(edges.sparkSession, edges.count(), _EDGES_PER_TASK)
     lists = materialize(_neighbor_lists(edges, nodes)).repartition(tasks, *key)
@@ -40,16 +41,19 @@ def _by_joins(edges: DataFrame, steps: int) -> DataFrame:
             passed_on = lists.join(values.hint("shuffle_hash"), key).withColumn("node", F.explode("targets"))
             values, steps = passed_on.groupBy(key).agg(F.sum(value).alias("value")), steps - 1
         values = materialize(values)
-        lengths = values.groupBy("graph").agg(F.sqrt(F.sum(value * value)).alias("length"))
+        lengths = as_table(values.groupBy("graph").agg(F.sqrt(F.sum(value * value)).alias("length")))
         values = values.join(lengths, "graph").selectExpr(*key, "value / length AS value")
         pace = F.abs(value - F.col("before")) / _STEPS_PER_CHECKPOINT
-        if values.join(before, key).where(pace * steps > SETTLED).isEmpty():
+        if tolerance and values.join(before, key).where(pace * steps > tolerance).isEmpty():
             break
     return values.withColumnRenamed("value", "eigenvector")
 
 
 def eigenvector_centrality(edges: DataFrame, steps: int, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """``graph, node, eigenvector`` for many graphs. Small ones iterate within a task, the others by joins."""
+    """``graph, node, eigenvector`` for many graphs, after exactly ``steps`` whatever their size.
+
+    A graph within ``max_task_edges`` takes its steps inside one task, and a larger one takes the same ones by joins.
+    """
 
     def in_task(a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
         graph = PackedGraph(a, b)
@@ -60,6 +64,6 @@ def eigenvector_centrality(edges: DataFrame, steps: int, max_task_edges: int = M
         yield graph.nodes, values
 
     small, large = split_by_size(edges, max_task_edges)
-    packed = pack(small.repartition(task_count(edges.sparkSession), "graph"))
+    packed = pack(spread_by(small, "graph"))
     found = expand_rows(packed, ["graph"], in_task, f"node {node_type(edges)}, eigenvector double")
-    return found if large is None else found.unionByName(_by_joins(large, steps))
+    return found if large is None else found.unionByName(iterate_by_joins(large, steps))

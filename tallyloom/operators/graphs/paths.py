@@ -85,7 +85,9 @@ def path_totals(edges: DataFrame, sources: DataFrame, max_packed: int = MAX_PACK
         reached = search.hops().selectExpr("graph", "source AS node", "1 AS reach", "hops AS distance_sum")
         passing = search.flows().where(F.col("node") != F.col("source")).groupBy("graph", "source", "node")
         passed = passing.agg(F.sum("share").alias("dependency"), (F.sum("share") ** 2).alias("squares")).drop("source")
-        parts = parts.unionByName(reached, allowMissingColumns=True).unionByName(passed, allowMissingColumns=True)
+        searched = degrees(large).join(sources.select("graph").distinct(), "graph").select("graph", "node")
+        for part in (searched, reached, passed):
+            parts = parts.unionByName(part, allowMissingColumns=True)
     return _summed(parts)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import task_count
+from tallyloom.execution import as_table, spread_by
 from tallyloom.functions.numbers import is_finite
 
 MEMBERS_PER_CHUNK = 1000
@@ -65,15 +65,17 @@ def co_members(members: DataFrame, group: Sequence[str], member: str) -> DataFra
     """
     group = list(group)
     sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / MEMBERS_PER_CHUNK).alias("_chunks"))
+    salted = members.join(as_table(sizes), group).withColumn("_own", F.pmod(F.xxhash64(member), "_chunks"))
+    # Without a shuffle of its own, the aggregate would reuse the join's layout and keep each group in one task.
     chunks = (
-        members.join(sizes, group)
-        .groupBy(*group, "_chunks", F.pmod(F.xxhash64(member), "_chunks").alias("_own"))
+        salted.repartition(*group, "_own")
+        .groupBy(*group, "_chunks", "_own")
         .agg(F.collect_list(member).alias("_members"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
         .withColumn("_tile", F.sort_array(F.array("_own", "_other")))
     )
     tiles = (
-        chunks.repartition(task_count(members.sparkSession), *group, "_tile")
+        spread_by(chunks, *group, "_tile")
         .groupBy(*group, "_tile")
         .agg(F.collect_list("_members").alias("_sides"))
     )

@@ -5,29 +5,22 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.execution import as_table
 from tallyloom.functions.strings import split_list
 from tallyloom.operators.aggregates import QUARTILES, quantiles
 from tallyloom.operators.joins import attach
+from tallyloom.operators.ordering import number_rows
 
-MAX_CLASSES = 1000
 
+def numbered_classes(df: DataFrame, column: str) -> DataFrame:
+    """The distinct non-null values of a column as a stored table, each with its ``label`` from 0 in sort order."""
+    numbered = number_rows(df.select(column).dropna().distinct(), [column], "label", start=0)
+    return as_table(numbered.withColumn("label", F.col("label").cast("int")))
 
-def distinct_values(df: DataFrame, column: str, limit: int = MAX_CLASSES) -> list:
-    """The sorted non-null values that shape a model, such as its classes. More than ``limit`` is an error."""
-    values = [value for (value,) in df.select(column).dropna().distinct().orderBy(column).take(limit + 1)]
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values, too many for one model")
-    return values
 
-
-def position_in(values: Sequence[str], column: str) -> Column:
-    """The position, from 0, of the column's value in a short list; null for null."""
-    return (F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column)) - 1).cast("int")
-
-
-def one_hot(column: str, levels: Sequence[str]) -> Column:
-    """A list with 1 at the level that the column holds and 0 elsewhere."""
-    return F.transform(F.lit(list(levels)).cast("array<string>"), lambda at: at.eqNullSafe(F.col(column)).cast("int"))
+def one_hot(label: str, n_labels: int) -> Column:
+    """A list with 1 at the position that the column holds and 0 elsewhere; all 0 for null."""
+    return F.transform(F.array_repeat(label, n_labels), lambda own, at: own.eqNullSafe(at).cast("int"))
 
 
 def tag_indicators(df: DataFrame, key: str, tags: str, blocked: Collection[str]) -> DataFrame:

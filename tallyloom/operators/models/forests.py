@@ -1,17 +1,18 @@
 """Random forests that MLlib trains, read into arrays so that they can be cut down and explained."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import new_folder
 from tallyloom.operators.batches import to_matrix
+from tallyloom.sources.tables import small_table
 
 ROWS_PER_PARTITION = 50_000
 
@@ -44,6 +45,17 @@ class Forest:
     value: np.ndarray
     depth: int
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The forest as one row, to be saved."""
+        links = "roots array<bigint>, left array<bigint>, right array<bigint>, feature array<int>"
+        return small_table(spark, [astuple(self)], f"{links}, threshold array<double>, value array<double>, depth int")
+
+    @classmethod
+    def from_table(cls, saved: DataFrame) -> "Forest":
+        """The forest that ``as_table`` gave."""
+        *arrays, depth = saved.first()
+        return cls(*map(np.array, arrays), depth)
+
     def cut(self, trees: int, depth: int) -> "Forest":
         """The forest with fewer, shallower trees. Trees grow independently from the top, so this is a fit too."""
         return replace(self, roots=self.roots[:trees], depth=min(depth, self.depth))

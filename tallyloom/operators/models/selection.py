@@ -5,75 +5,63 @@ weight is then checked on the residuals, and any that would joins the candidates
 of fitting all features however many there are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.execution import as_table, task_count
 from tallyloom.operators.models.regression import solve_lasso
+from tallyloom.operators.ordering import top_k
 from tallyloom.operators.vectors.decomposition import dense_gram, gram_cells, sparse_rows
 
 CANDIDATES = 2048
 # The fold number of the final fit, which leaves out no rows.
 _NO_FOLD = -1
 _FIT = ["segment", "left_out", "alpha"]
-_FITS = (
-    "segment int, left_out int, alpha double, n double, intercept double, features array<string>, weights array<double>"
+_FITS = pa.schema(
+    {
+        "segment": pa.int32(),
+        "left_out": pa.int32(),
+        "alpha": pa.float64(),
+        "n": pa.float64(),
+        "intercept": pa.float64(),
+        "features": pa.list_(pa.string()),
+        "weights": pa.list_(pa.float64()),
+    }
 )
 
 
-class _Lasso:
-    """The fit on all folds but one, from the Gram cells of [features, target, 1]. Each solve starts at the last."""
-
-    def __init__(self, cells: pa.Table, left_out: int, features: list[str]):
-        gram = dense_gram(cells.filter(pc.field("fold") != left_out), len(features) + 2)
-        self.left_out, self.features, self.n = left_out, np.array(features, object), gram[-1, -1]
-        self.means, self.weights = gram[-1, :-1] / self.n, np.zeros(len(features))
-        self.covariance = gram[:-1, :-1] / self.n - np.outer(self.means, self.means)
+def _path(cells: pa.Table, features: list[str], alphas: Sequence[float]) -> pa.Table:
+    """One fit per alpha from the Gram cells of [features, target, 1]. They fall, and each starts at the last."""
+    gram = dense_gram(cells, len(features) + 2)
+    n, weights, fits = gram[-1, -1], np.zeros(len(features)), []
+    means = gram[-1, :-1] / n
+    covariance = gram[:-1, :-1] / n - np.outer(means, means)
+    keys = [cells[name][0].as_py() for name in ("segment", "left_out")]
+    for alpha in sorted(alphas, reverse=True):
+        weights = solve_lasso(covariance[:-1, :-1], covariance[-1, :-1], alpha, weights)
+        intercept, chosen = means[-1] - means[:-1] @ weights, np.flatnonzero(weights)
+        fits.append((*keys, alpha, n, intercept, [features[at] for at in chosen], weights[chosen]))
+    return pa.Table.from_struct_array(pa.array(fits, pa.struct(_FITS)))
 
-    def solve(self, alpha: float) -> tuple:
-        self.weights = solve_lasso(self.covariance[:-1, :-1], self.covariance[-1, :-1], alpha, self.weights)
-        intercept, chosen = self.means[-1] - self.means[:-1] @ self.weights, np.flatnonzero(self.weights)
-        return self.left_out, alpha, self.n, intercept, self.features[chosen], self.weights[chosen]
 
+def _fit_all(examples: DataFrame, ones: DataFrame, features: list[str], alphas: Sequence[float]) -> DataFrame:
+    """The whole path of every segment, without each of its folds and with all of them. Each is a task of its own."""
 
-def _path(cells: pa.Table, features: list[str], alphas: Sequence[float], wanted: int) -> Iterator[tuple]:
-    """The fits of every fold along the falling alphas, and then the final fit at the best of them."""
-    folds = [_Lasso(cells, fold, features) for fold in pc.unique(cells["fold"]).to_pylist()]
-    best_alpha, least_miss = None, np.inf
-    for alpha in sorted(alphas, reverse=True):
-        yield from (fold.solve(alpha) for fold in folds)
-        surplus = sum(np.count_nonzero(fold.weights) - wanted for fold in folds)
-        if abs(surplus) <= least_miss:
-            best_alpha, least_miss = alpha, abs(surplus)
-        # Twice the wanted number misses by more than selecting nothing, and weaker penalties select still more.
-        if surplus > wanted * len(folds):
-            break
-    yield _Lasso(cells, _NO_FOLD, features).solve(best_alpha)
-
-
-def _segment_fits(cells: pa.Table, features: list[str], alphas: Sequence[float], wanted: int) -> pa.Table:
-    left_out, *numbers, names, weights = zip(*_path(cells, features, alphas, wanted))
-    keys = pa.repeat(cells["segment"][0], len(left_out)), pa.array(left_out, pa.int32())
-    lists = pa.array(names, pa.list_(pa.string())), pa.array(weights, pa.list_(pa.float64()))
-    return pa.table([*keys, *map(np.array, numbers), *lists], [*_FIT, "n", "intercept", "features", "weights"])
-
-
-def _fit_all(
-    examples: DataFrame, ones: DataFrame, features: list[str], alphas: Sequence[float], wanted: int
-) -> DataFrame:
     def entry(at: int, value: str) -> str:
         return f"struct({at} AS at, double({value}) AS weight)"
 
     extended = f"coalesce(entries, array()) || array({entry(len(features), 'target')}, {entry(len(features) + 1, '1')})"
     rows = examples.join(sparse_rows(ones, "id", "feature", features), "id", "left").where(F.lit(bool(features)))
     cells = gram_cells(rows.withColumn("entries", F.expr(extended)), ["segment", "fold"])
-    by_segment = cells.repartition(task_count(examples.sparkSession), "segment").groupBy("segment")
-    return as_table(by_segment.applyInArrow(lambda own: _segment_fits(own, features, alphas, wanted), _FITS))
+    paths = as_table(examples.select("segment", F.explode(F.array("fold", F.lit(_NO_FOLD))).alias("left_out")).distinct())
+    used = cells.join(paths, "segment").where(F.col("fold") != F.col("left_out"))
+    by_path = used.repartition(task_count(examples.sparkSession, 4 * paths.count()), *paths.columns).groupBy(paths.columns)
+    return as_table(by_path.applyInArrow(lambda own: _path(own, features, alphas), from_arrow_schema(_FITS)))
 
 
 def _weights(fits: DataFrame) -> DataFrame:
@@ -111,8 +99,12 @@ def lasso_select(examples: DataFrame, indicators: DataFrame, alphas: Sequence[fl
     ones = indicators.join(examples, "id", "left_semi").withColumn("weight", F.lit(1.0))
     commonest = ones.groupBy("feature").count().orderBy(F.desc("count"), "feature").take(CANDIDATES)
     features = [row.feature for row in commonest]
-    fits = _fit_all(examples, ones, features, alphas, wanted)
+    fits = _fit_all(examples, ones, features, alphas)
     while len(features) >= CANDIDATES and (overlooked := _overlooked(examples, ones, features, fits)):
         features = features + overlooked
-        fits = _fit_all(examples, ones, features, alphas, wanted)
-    return _weights(fits.where(F.col("left_out") == _NO_FOLD)).select("segment", "feature", "alpha", "weight")
+        fits = _fit_all(examples, ones, features, alphas)
+
+    is_final, miss = F.col("left_out") == _NO_FOLD, F.abs(F.sum(F.size("features") - wanted)).alias("miss")
+    best = top_k(fits.where(~is_final).groupBy("segment", "alpha").agg(miss), 1, ["miss", "alpha"], ["segment"])
+    chosen = fits.where(is_final).join(best, ["segment", "alpha"], "left_semi")
+    return _weights(chosen).select("segment", "feature", "alpha", "weight")

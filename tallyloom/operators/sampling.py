@@ -7,13 +7,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize, task_count
+from tallyloom.execution import as_table, materialize, spread_by
 from tallyloom.functions.columns import ColumnLike
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import number_rows, top_k
 
 COPIES_PER_CHUNK = 100_000
 
+_ORDER = ["_draw", "_copy", "_digest"]
+
 
 def draw(keys: Sequence[ColumnLike], seed: int | Column) -> Column:
     """A number in [0, 1) that looks random but depends only on the keys and the seed."""
@@ -32,17 +34,32 @@ def numbered_copies(df: DataFrame) -> DataFrame:
     They are counted first, so they cross the network once. A row with very many copies is written out
     again in chunks, by many tasks.
     """
-    counted, is_hot = df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), F.col("_copies") > COPIES_PER_CHUNK
-    chunks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_CHUNK))))
-    chunks = chunks.where(~is_hot).union(chunks.where(is_hot).repartition(task_count(df.sparkSession), "_from"))
-    last = F.least("_copies", F.col("_from") + (COPIES_PER_CHUNK - 1))
-    return chunks.select(*df.columns, F.explode(F.sequence("_from", last)).alias("_copy"))
+    return _repeated(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), "_copies")
+
+
+def _repeated(counted: DataFrame, times: str) -> DataFrame:
+    chunks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), times, F.lit(COPIES_PER_CHUNK))))
+    is_hot = F.col(times) > COPIES_PER_CHUNK
+    chunks = chunks.where(~is_hot).union(spread_by(chunks.where(is_hot), "_from"))
+    last = F.least(times, F.col("_from") + (COPIES_PER_CHUNK - 1))
+    return chunks.select(*counted.drop(times).columns, F.explode(F.sequence("_from", last)).alias("_copy"))
+
+
+def _with_digests(df: DataFrame) -> DataFrame:
+    """Add a 128-bit ``_digest`` of the whole row. The hash skips nulls, so it is also told where they are."""
+    identity = [*df.columns, *[F.isnull(name) for name in df.columns]]
+    return df.withColumn("_digest", F.struct(*[F.xxhash64(F.lit(half), *identity).alias(half) for half in "ab"]))
+
+
+def _with_draws(df: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """One narrow row with a ``_draw`` for each row, so that drawing shuffles digests and not the rows."""
+    return numbered_copies(_with_digests(df).select(*by, "_digest")).withColumn("_draw", draw(_ORDER[1:], seed))
 
 
-def _with_draws(df: DataFrame, seed: int) -> DataFrame:
-    # The hash skips nulls, so it is also told where they are.
-    identity = [*df.columns, *[F.isnull(name) for name in df.columns], "_copy"]
-    return numbered_copies(df).withColumn("_draw", draw(identity, seed))
+def _fetch(df: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The rows behind drawn digests, each as often as it was drawn."""
+    times = as_table(drawn.groupBy("_digest").agg(F.count("*").alias("_times")))
+    return _with_digests(df).join(times, "_digest").distinct().transform(_repeated, "_times").select(df.columns)
 
 
 def sample_rows(df: DataFrame, size: int | Fraction, seed: int) -> DataFrame:
@@ -55,16 +72,15 @@ def sample_rows(df: DataFrame, size: int | Fraction, seed: int) -> DataFrame:
     wanted = min(total, math.ceil(total * size) if isinstance(size, Fraction) else size)
     if wanted <= 0:
         return df.limit(0)
-    drawn, threshold = _with_draws(df, seed), (wanted + 4 * math.sqrt(wanted) + 10) / total
+    drawn, threshold = _with_draws(df, [], seed), (wanted + 4 * math.sqrt(wanted) + 10) / total
     while (shortlist := materialize(drawn.where(F.col("_draw") < threshold))).count() < wanted:
         threshold *= 2
-    ranked = number_rows(shortlist, ["_draw", "_copy", *df.columns], "_position")
-    return ranked.where(F.col("_position") <= wanted).select(df.columns)
+    return _fetch(df, number_rows(shortlist, _ORDER, "_position").where(F.col("_position") <= wanted))
 
 
 def sample_per_group(df: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows of each group, or all it has. Meant for sizes up to a thousand; see ``top_k``."""
-    return top_k(_with_draws(df, seed), size, ["_draw", "_copy", *df.columns], by, "_position").select(df.columns)
+    return _fetch(df, top_k(_with_draws(df, by, seed), size, _ORDER, by, "_position"))
 
 
 def sample_groups(df: DataFrame, group: str, size: int, seed: int) -> DataFrame:

@@ -8,9 +8,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import task_count
+from tallyloom.execution import as_table, spread_by
 from tallyloom.functions.columns import ColumnLike
-from tallyloom.functions.distributions import dickey_fuller_critical_value, dickey_fuller_p_value, student_t_tail
+from tallyloom.functions.distributions import (
+    dickey_fuller_critical_value,
+    dickey_fuller_p_value,
+    gamma_density,
+    normal_density,
+    student_t_tail,
+)
 from tallyloom.operators.joins import attach
 
 # Differences this small, relative to the values, are rounding noise from earlier arithmetic.
@@ -110,7 +116,7 @@ def unit_root_test(
 
     critical = dickey_fuller_critical_value(F.col("n") - 1 - F.col("lags"))
     return (
-        series.repartition(task_count(series.sparkSession), *by)
+        spread_by(series, *by)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct(day, value)))[value].alias("_levels"))
         .withColumn("diff_order", F.explode(F.lit(list(differences))))
@@ -141,6 +147,24 @@ def fit_distributions(df: DataFrame, value: str, by: Sequence[str], z: float, ma
     )
 
 
+def fitted_densities(df: DataFrame, value: str, points: int, by: Sequence[str]) -> DataFrame:
+    """The ``normal_density`` and ``gamma_density`` of each group's fits at even steps ``x`` over its range.
+
+    The fits are those of ``fit_distributions``. Groups without two different values have no rows.
+    """
+    low, high, mean, variance, x = map(F.col, ("_low", "_high", "_mean", "_variance", "x"))
+    moments = df.groupBy(*by).agg(F.min(value), F.max(value), F.avg(value), F.var_pop(value))
+    return (
+        moments.toDF(*by, "_low", "_high", "_mean", "_variance")
+        .where((low < high) & (variance > 0))
+        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .withColumn("x", low + F.col("point_no") * (high - low) / (points - 1))
+        .withColumn("normal_density", normal_density(x, mean, F.sqrt(variance)))
+        .withColumn("gamma_density", F.when(mean > 0, gamma_density(x, mean * mean / variance, variance / mean)))
+        .select(*by, "point_no", "x", "normal_density", "gamma_density")
+    )
+
+
 def kernel_density(df: DataFrame, value: str, points: int, by: Sequence[str]) -> DataFrame:
     """The exact Gaussian kernel ``density``, with Scott's bandwidth, at even steps ``x`` over each group's range.
 
@@ -152,11 +176,11 @@ def kernel_density(df: DataFrame, value: str, points: int, by: Sequence[str]) ->
         ((F.max(value) - F.min(value)) / (points - 1)).alias("_step"),
         (F.stddev_samp(value) * F.pow(F.count(value), -0.2)).alias("_bandwidth"),
     )
-    counts = df.groupBy(*by, value).count().repartition(task_count(df.sparkSession), *by, value)
+    counts = spread_by(df.groupBy(*by, value).count(), *by, value)
     score = (F.col("x") - F.col(value)) / F.col("_bandwidth")
     mass = F.col("count") / (F.col("_n") * F.col("_bandwidth") * math.sqrt(2 * math.pi))
     return (
-        attach(counts, shapes, by)
+        attach(counts, as_table(shapes), by)
         .where(F.col("_step") > 0)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", F.col("_low") + F.col("point_no") * F.col("_step"))

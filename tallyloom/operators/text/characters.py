@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.execution import as_table, materialize, spread
-from tallyloom.operators.batches import Batches, from_matrix
+from tallyloom.functions.columns import ColumnLike
+from tallyloom.operators.batches import Batches
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import running_sums
 
@@ -50,20 +51,37 @@ def alphabet(pieces: DataFrame) -> list[int]:
     return sorted(code for (code,) in pieces.select("text").mapInArrow(seen, "code bigint").distinct().collect())
 
 
-def context_windows(pieces: DataFrame, codes: list[int], size: int) -> DataFrame:
-    """Cut each split into ``inputs`` of ``size`` character ids, with ``targets`` one character later.
-
-    A window covers size + 1 characters. Each piece is cut at the windows' borders, and the fragments of
-    one window, which may come from several documents, are put together again.
-    """
+def encode_characters(text: ColumnLike, codes: list[int]) -> Column:
+    """The position in the ``alphabet`` of each character of a non-null text."""
     known = np.array(codes, np.int32)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = np.zeros(known[-1] + 1, np.int32)
+        ids = np.zeros(known.max(initial=0) + 1, np.int32)
         ids[known] = np.arange(len(known))
-        return from_matrix(ids[_code_points(texts)].reshape(-1, size + 1))
+        offsets = np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy())).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ids[_code_points(texts)])
+
+    return encode(text)
+
+
+def decode_characters(ids: ColumnLike, vocabulary: DataFrame) -> Column:
+    """The text that ids stand for in a ``vocabulary`` (char_id, character), whose size Unicode bounds."""
+    codes = _code_points(vocabulary.toArrow().sort_by("char_id")["character"])
 
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array([codes[own.values.to_numpy()].tobytes().decode("utf-32-le") for own in lists], pa.string())
+
+    return decode(ids)
+
+
+def context_windows(pieces: DataFrame, codes: list[int], size: int) -> DataFrame:
+    """Cut each split into ``inputs`` of ``size`` character ids, with ``targets`` one character later.
+
+    A window covers size + 1 characters. Each piece is cut at the windows' borders, and the fragments of
+    one window, which may come from several documents, are put together again.
+    """
     first_window = F.expr(f"(offset + {size - 1}) div {size}") - 1
     lead = ((first_window + 1) * size - F.col("offset") + 1).cast("int")
     overlapping = F.lit(f"(?s)(?=(.{{1,{size + 1}}})).{{1,{size}}}")
@@ -73,7 +91,7 @@ def context_windows(pieces: DataFrame, codes: list[int], size: int) -> DataFrame
         .groupBy("split", (first_window + F.col("at")).alias("window_no"))
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text")))["text"], "").alias("text"))
         .where(F.length("text") == size + 1)
-        .withColumn("ids", encode("text"))
+        .withColumn("ids", encode_characters("text", codes))
         .select("split", "window_no", F.slice("ids", 1, size).alias("inputs"), F.slice("ids", 2, size).alias("targets"))
     )
 

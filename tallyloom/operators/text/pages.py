@@ -1,10 +1,11 @@
-"""Turning stored HTML pages into rows of links and table cells. No page is shuffled."""
+"""Turning stored HTML pages into rows of links, menu entries and table cells. No page is shuffled."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import once
 from tallyloom.functions.markup import (
     all_elements,
     attribute,
@@ -21,21 +22,37 @@ _LINK = rf"(?is){opening_tag('a')}.*?(?={closing_tag('a')}|{opening_tag('a')}|\z
 _MENU_BORDER = r"(?i)(?=</?nav[\s/>])"
 
 
-def _links(sections: Column) -> Column:
-    """The links in a page that has been cut before every opening and closing tag of a menu."""
+def _menu_depths(sections: Column) -> Column:
+    """For a page that has been cut before every opening and closing tag of a menu, the menus around each section."""
 
     def deepen(depths: Column, section: Column) -> Column:
         change = section.rlike(r"(?i)\A<nav[\s/>]").cast("int") - section.rlike(r"(?i)\A</nav[\s/>]").cast("int")
         return F.array_append(depths, F.greatest(F.element_at(depths, -1) + change, F.lit(0)))
 
+    return F.slice(F.aggregate(sections, F.array(F.lit(0)), deepen), 2, F.size(sections))
+
+
+def _links(sections: Column) -> Column:
     def links_of(section: Column, depth: Column) -> Column:
         return F.transform(
             F.regexp_extract_all(section, F.lit(_LINK), 0),
             lambda a: F.struct((depth > 0).alias("in_menu"), a.alias("element"), attribute(a, "href").alias("href")),
         )
 
-    depths = F.slice(F.aggregate(sections, F.array(F.lit(0)), deepen), 2, F.size(sections))
-    return F.filter(F.flatten(F.zip_with(sections, depths, links_of)), lambda link: link["href"].isNotNull())
+    links = F.flatten(F.zip_with(sections, _menu_depths(sections), links_of))
+    return F.filter(links, lambda link: link["href"].isNotNull())
+
+
+def menu_entries(pages: DataFrame, keys: Sequence[str], page: str) -> DataFrame:
+    """One row with the text of every list ``entry`` in any of a page's menus."""
+    in_menus = F.filter("_sections", lambda _, at: F.col("_depths")[at] > 0)
+    return (
+        pages.select(*keys, F.split(visible_markup(page), _MENU_BORDER).alias("_sections"))
+        .withColumn("_depths", once(_menu_depths(F.col("_sections"))))
+        .select(*keys, F.explode(in_menus).alias("_section"))
+        .select(*keys, F.explode(all_elements("_section", "li")).alias("_entry"))
+        .select(*keys, text_of("_entry").alias("entry"))
+    )
 
 
 def extract_links(pages: DataFrame, keys: Sequence[str], url: str, page: str) -> DataFrame:

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import as_table
 from tallyloom.functions.numbers import ratio_or_zero
-from tallyloom.operators.ordering import running_sums
+from tallyloom.operators.ordering import number_rows, running_sums
 from tallyloom.operators.text.terms import tf_idf, vocabulary
 
 SCHEMES = ("cosine", "euclidean", "l1", "l2", "tfidf")
 # Distances that agree to this many decimals tie, and the lower id wins.
 DECIMALS = 9
-MAX_QUERIES = 10_000
 
 
 def _distance(scheme: str) -> Column:
@@ -43,20 +42,19 @@ def labelled_rankings(counts: DataFrame, schemes: Sequence[str] = SCHEMES) -> Da
     """
     counts = as_table(counts)
     documents = counts.select("doc_id", "label").distinct()
-    labels = documents.groupBy("label").agg(F.min("doc_id"), F.count("*")).take(MAX_QUERIES + 1)
-    if len(labels) > MAX_QUERIES:
-        raise ValueError(f"Complete rankings are made for at most {MAX_QUERIES} labels")
-    query_ids = F.lit([query_id for _, query_id, _ in labels]).cast("array<bigint>")
-    n_relevant = F.map_from_arrays(query_ids, F.lit([n for _, _, n in labels]).cast("array<bigint>"))
+    by_label = documents.groupBy("label").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_relevant"))
+    queries = as_table(number_rows(by_label.drop("label"), ["doc_id"], "query_no"))
+    n_queries, n_documents = queries.agg(F.count("*"), F.zeroifnull(F.sum("n_relevant"))).first()
 
-    weights = tf_idf(counts, as_table(vocabulary(counts, sum(n for _, _, n in labels))))
-    tf, weight, is_query = F.col("tf").cast("double"), F.col("weight"), F.array_contains(query_ids, F.col("doc_id"))
+    weights = tf_idf(counts, as_table(vocabulary(counts, n_documents)))
+    tf, weight = F.col("tf").cast("double"), F.col("weight")
     profiles = as_table(
         weights.groupBy("doc_id", "label").agg(
             F.sum(tf).alias("size"), F.sum(tf * tf).alias("square"), F.sum(weight * weight).alias("weight_square")
         )
     )
-    query_terms = weights.where(is_query).selectExpr("doc_id AS query_id", "term", "tf AS q_tf", "weight AS q_weight")
+    asked = weights.join(queries, "doc_id", "left_semi")
+    query_terms = as_table(asked.selectExpr("doc_id AS query_id", "term", "tf AS q_tf", "weight AS q_weight"))
     overlaps = (
         counts.join(query_terms, "term")
         .groupBy("query_id", "doc_id")
@@ -66,9 +64,10 @@ def labelled_rankings(counts: DataFrame, schemes: Sequence[str] = SCHEMES) -> Da
         )
     )
     distances = F.create_map(*[part for name in schemes for part in (F.lit(name), F.round(_distance(name), DECIMALS))])
+    described = profiles.join(queries, "doc_id")
     judged = (
-        profiles.select("*", F.explode(n_relevant).alias("query_id", "n_relevant"))
-        .join(profiles.where(is_query).selectExpr("doc_id AS query_id", "struct(*) AS query"), "query_id")
+        profiles.withColumn("query_no", F.explode(F.sequence(F.lit(1), F.lit(n_queries))))
+        .join(described.selectExpr("query_no", "doc_id AS query_id", "n_relevant", "struct(*) AS query"), "query_no")
         .join(overlaps, ["query_id", "doc_id"], "left")
         .withColumn("is_relevant", F.col("label") == F.col("query.label"))
         .select("query_id", "doc_id", "n_relevant", "is_relevant", F.explode(distances).alias("scheme", "distance"))

@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.execution import as_table
 from tallyloom.functions.columns import ColumnLike, literal_map
 from tallyloom.functions.numbers import ratio_or_zero
 from tallyloom.functions.tokens import letter_words
@@ -59,13 +60,30 @@ def top_terms(terms: DataFrame, k: int, by: Sequence[str], amount: ColumnLike) -
     return top_k(totals, k, [F.desc("n"), "term"], by).select(*by, "rank", "term", "n")
 
 
-def sentiment(df: DataFrame, text: str, lexicon: Mapping[str, float], negations: Collection[str]) -> DataFrame:
-    """Replace ``text`` by its ``neg, neu, pos`` shares and its ``compound`` score, without any shuffle."""
-    values = literal_map(lexicon, "double")
+def _with_valences(worded: DataFrame, text: str, lexicon: Mapping[str, float] | DataFrame) -> DataFrame:
+    """Add ``_hits``: the position ``at`` and the ``valence`` of each of the ``_words`` that the lexicon lists."""
+    if isinstance(lexicon, DataFrame):
+        texts = worded.withColumn("_text", F.sha2(text, 256))
+        words = texts.select("_text", F.posexplode("_words").alias("at", "word"))
+        hits = words.join(lexicon, "word").groupBy("_text").agg(F.collect_set(F.struct("at", "valence")).alias("_hits"))
+        return texts.join(as_table(hits), "_text", "left").withColumn("_hits", F.coalesce("_hits", F.array()))
 
-    def value(word: Column, at: Column) -> Column:
-        factor = F.when(F.get("_words", at - 1).isin(*negations), NEGATION_FACTOR).otherwise(1.0)
-        return F.when(word.isin(*lexicon), values[word] * factor)
+    valences = literal_map(lexicon, "double")
+
+    def hit(word: Column, at: Column) -> Column:
+        return F.when(word.isin(*lexicon), F.struct(at.alias("at"), valences[word].alias("valence")))
+
+    return worded.withColumn("_hits", F.array_compact(F.transform("_words", hit)))
+
+
+def sentiment(df: DataFrame, text: str, lexicon: Mapping[str, float] | DataFrame, negations: Collection[str]) -> DataFrame:
+    """Replace ``text`` by its ``neg, neu, pos`` shares and its ``compound`` score.
+
+    A few words may be given as a mapping, which needs no shuffle. A real lexicon is a table (word, valence).
+    """
+
+    def value(hit: Column) -> Column:
+        return hit["valence"] * F.when(F.get("_words", hit["at"] - 1).isin(*negations), NEGATION_FACTOR).otherwise(1.0)
 
     def strength(sign: int) -> Column:
         return total(F.transform("_values", lambda v: F.when(sign * v > 0, sign * v + 1).otherwise(0.0)))
@@ -74,8 +92,8 @@ def sentiment(df: DataFrame, text: str, lexicon: Mapping[str, float], negations:
     shares = [ratio_or_zero(side, sum(map(F.col, tallies))).alias(side) for side in tallies]
     compound = ratio_or_zero("_sum", F.sqrt(F.col("_sum") ** 2 + COMPOUND_DAMPING)).alias("compound")
     return (
-        df.withColumn("_words", letter_words(text))
-        .withColumn("_values", F.filter(F.transform("_words", value), lambda v: v != 0))
+        _with_valences(df.withColumn("_words", letter_words(text)), text, lexicon)
+        .withColumn("_values", F.filter(F.transform("_hits", value), lambda v: v != 0))
         .withColumns({**tallies, "_sum": F.round(total("_values"), 2)})
         .select(*df.drop(text).columns, *shares, compound)
     )

@@ -34,6 +34,15 @@ def resample(df: DataFrame, day: str, amount: str, unit: str, by: Sequence[str]
     )
 
 
+def count_per_period(
+    df: DataFrame, moment: str, unit: str, by: Sequence[str] = (), distinct_moments: bool = False
+) -> DataFrame:
+    """Count as ``n`` the rows, or else their different moments, per day or month and without gaps."""
+    counted = F.count_distinct(moment) if distinct_moments else F.count("*")
+    days = df.dropna(subset=moment).groupBy(*by, F.to_date(moment).alias("_day")).agg(counted.alias("n"))
+    return resample(days, "_day", "n", unit, by)
+
+
 def seasonal_profile(df: DataFrame, day: str, amount: str) -> DataFrame:
     """The mean monthly total per month of the year and the mean daily total per weekday (Monday is 1)."""
     cycles = {"month": ("month", F.month("month")), "weekday": ("day", F.weekday("day") + 1)}

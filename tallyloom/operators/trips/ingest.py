@@ -1,15 +1,16 @@
 """Deciding what a feed of rides adds to the stored trips and drivers."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import as_table
+from tallyloom.execution import as_table, concurrently
 from tallyloom.functions.columns import once
 from tallyloom.functions.dates import clock_first_time
 from tallyloom.functions.numbers import finite
-from tallyloom.functions.strings import match_key, strip, title_case
+from tallyloom.functions.strings import match_key, person_key, strip, title_case
 from tallyloom.operators.cleaning import keep_first
 from tallyloom.operators.ordering import number_rows
 
@@ -34,12 +35,12 @@ def with_times(trips: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")) ->
 
 def driver_key() -> Column:
     """The form in which a stored driver's name is matched: ``last, given`` in lower case."""
-    return match_key(F.concat_ws(", ", "last_name", "given_name"))
+    return person_key(F.concat_ws(", ", "last_name", "given_name"))
 
 
-def next_id(ids: DataFrame) -> Column:
-    """One more than the highest of a single column of ids, or 1 if there is none."""
-    return ids.agg(F.coalesce(F.max(ids.columns[0]), F.lit(0)) + 1).scalar()
+def next_id(ids: DataFrame, also_taken: int | None = None) -> Column:
+    """One more than the highest of a single column of ids and one further id, or 1 if there is none."""
+    return ids.agg(F.zeroifnull(F.greatest(F.max(ids.columns[0]), F.lit(also_taken))) + 1).scalar()
 
 
 def resolve_feed(feed: DataFrame, drivers: DataFrame, locations: DataFrame) -> DataFrame:
@@ -47,9 +48,13 @@ def resolve_feed(feed: DataFrame, drivers: DataFrame, locations: DataFrame) -> D
 
     ``problem`` says why a row is invalid and is null for valid rows. Of equal stored names the lowest id wins.
     """
-    known_drivers = drivers.groupBy(driver_key().alias("driver_key")).agg(F.min("driver_id").alias("driver_id"))
-    known_places = locations.groupBy(match_key("loc_name")).agg(F.min("location_id"))
-    rides = with_times(feed).withColumn("driver_key", match_key("driver")).join(known_drivers, "driver_key", "left")
+    lowest_ids = (
+        drivers.groupBy(driver_key().alias("driver_key")).agg(F.min("driver_id").alias("driver_id")),
+        locations.groupBy(match_key("loc_name").alias("place_key")).agg(F.min("location_id").alias("location_id")),
+    )
+    known_drivers, known_places = concurrently(feed.sparkSession, [partial(as_table, ids) for ids in lowest_ids])
+    rides = with_times(feed).withColumn("driver_key", person_key("driver"))
+    rides = rides.join(known_drivers, "driver_key", "left")
     for end in ("pickup", "dropoff"):
         places = known_places.toDF("place_key", f"{end}_loc_id")
         rides = rides.withColumn("place_key", match_key(f"{end}_loc_name")).join(places, "place_key", "left")
@@ -73,16 +78,14 @@ def new_drivers(resolved: DataFrame, first_id: Column) -> DataFrame:
     """The unseen drivers of valid rides, with tidy names and ids in the order of their first ride."""
     unseen = resolved.where(F.col("problem").isNull() & F.col("driver_id").isNull())
     firsts = keep_first(unseen.select("driver_key", "feed_index", "driver"), ["driver_key"], "feed_index")
-    # A few letters, such as a dotless i, do not survive upper case. Their names stay as typed, to be found again.
-    tidy = title_case(strip("driver"))
-    name_parts = F.split(F.when(F.lower(tidy) == F.col("driver_key"), tidy).otherwise(strip("driver")), ", ")
+    name_parts = F.split(title_case(strip("driver")), ", ")
     return number_rows(firsts, ["feed_index"], "driver_id", start=first_id).select(
         "driver_id", name_parts[1].alias("given_name"), name_parts[0].alias("last_name"), "driver_key"
     )
 
 
-def new_trips(resolved: DataFrame, trips: DataFrame) -> DataFrame:
-    """The first copy of each valid ride that ``trips`` lacks, with the next ``trip_id`` in feed order.
+def new_trips(resolved: DataFrame, trips: DataFrame, first_id: int) -> DataFrame:
+    """The first copy of each valid ride that ``trips`` lacks, with a ``trip_id`` from ``first_id`` on in feed order.
 
     The stored trips are first narrowed to those whose numbers occur in the feed. With a small feed that
     is a filter on the scan, so the store is neither shuffled nor are its times parsed.
@@ -93,7 +96,7 @@ def new_trips(resolved: DataFrame, trips: DataFrame) -> DataFrame:
     numbers = [name for name in ("driver_id", *RIDE_FIELDS) if name in trips.columns]
     alike = with_times(trips.join(firsts, numbers, "left_semi"))
     unstored = firsts.join(alike, ["driver_id", *RIDE_FIELDS], "left_anti")
-    return number_rows(unstored, ["feed_index"], "trip_id", start=next_id(trips.select("trip_id")))
+    return number_rows(unstored, ["feed_index"], "trip_id", start=first_id)
 
 
 def feed_report(resolved: DataFrame, added: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Validity indices for clusterings, several of which are scored in the same two passes."""
+"""Validity indices for clusterings, several of which are scored in the same passes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tallyloom.sources.tables import small_table
 # then has a standard error of about 0.003.
 SILHOUETTE_POINTS = 8192
 _PROBE_STEPS = 64
+_CLUSTERS_PER_PASS = 128
 
 SCORES = (
     "k int, n bigint, total_inertia double, sizes array<bigint>, inertia double, "
@@ -42,43 +44,55 @@ def score_clusterings(points: DataFrame, key: str, counts: Sequence[int], seed:
     centre = np.average(means, axis=0, weights=sizes)
     probe_vectors = points.sparkSession.sparkContext.broadcast(to_matrix(probes["vector"]) - centre)
 
-    def distances_of(batch: pa.RecordBatch) -> np.ndarray:
-        """Per cluster, its rows' summed squared and plain distances to its mean, then to each probe."""
+    def spreads_of(batch: pa.RecordBatch) -> np.ndarray:
+        """Per cluster, its rows' summed squared and plain distances to its mean."""
         vectors, clusters = to_matrix(batch["vector"]), to_matrix(batch["labels"]) + firsts[:-1]
         squares = np.column_stack([((vectors - means[own]) ** 2).sum(axis=1) for own in clusters.T]).ravel()
-        to_mean = [np.bincount(clusters.ravel(), amounts, len(means)) for amounts in (squares, np.sqrt(squares))]
-        members = np.zeros((len(vectors), len(means)))
-        np.put_along_axis(members, clusters, 1, axis=1)
-        steps, centred = np.array_split(probe_vectors.value, _PROBE_STEPS), vectors - centre
-        to_probes = [np.sqrt(squared_distances(step, centred)) @ members for step in steps]
-        return np.vstack([*to_mean, *to_probes]).T
-
-    parts = (np.split(array, firsts[1:-1]) for array in (sizes, means, add_up(distances_of)))
-    return small_table(points.sparkSession, map(_scores, *parts, to_matrix(probes["labels"]).T), SCORES)
-
-
-def _scores(sizes: np.ndarray, means: np.ndarray, distances: np.ndarray, probe_labels: np.ndarray) -> tuple:
-    k, n, inertia = len(sizes), int(sizes.sum()), distances[:, 0].sum()
+        return np.column_stack([np.bincount(clusters.ravel(), own, len(means)) for own in (squares, np.sqrt(squares))])
+
+    def probe_distances(clusters: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        """Per cluster of a few, its rows' summed distances to each probe."""
+        members = ((to_matrix(batch["labels"]) + firsts[:-1])[:, :, None] == clusters).any(axis=1)
+        centred, members = to_matrix(batch["vector"])[members.any(axis=1)] - centre, members[members.any(axis=1)] * 1.0
+        steps = np.array_split(probe_vectors.value, _PROBE_STEPS)
+        return np.vstack([np.sqrt(squared_distances(step, centred)) @ members for step in steps]).T
+
+    own_clusters = (to_matrix(probes["labels"]) + firsts[:-1]).T
+    inside, outside = np.zeros(own_clusters.shape), np.full(own_clusters.shape, np.inf)
+    for clusters in np.array_split(np.arange(len(means)), len(means) // _CLUSTERS_PER_PASS + 1):
+        for cluster, sums in zip(clusters, add_up(partial(probe_distances, clusters))):
+            at = np.searchsorted(firsts, cluster, "right") - 1
+            is_own = own_clusters[at] == cluster
+            inside[at, is_own] = sums[is_own] / (sizes[cluster] - 1) if sizes[cluster] > 1 else np.nan
+            outside[at, ~is_own] = np.minimum(outside[at], sums / sizes[cluster])[~is_own]
+
+    parts = (np.split(array, firsts[1:-1]) for array in (sizes, means, add_up(spreads_of)))
+    return small_table(points.sparkSession, map(_scores, *parts, inside, outside), SCORES)
+
+
+def _scores(sizes: np.ndarray, means: np.ndarray, spreads: np.ndarray, inside: np.ndarray, outside: np.ndarray) -> tuple:
+    """One row of ``SCORES``. Per probe, ``inside`` and ``outside`` are its mean distances; the first is NaN if alone."""
+    k, n, inertia = len(sizes), int(sizes.sum()), spreads[:, 0].sum()
     noise = ROUNDING_NOISE * np.abs(means).max()
     between = sizes @ ((means - sizes @ means / n) ** 2).sum(axis=1)
     calinski_harabasz = davies_bouldin = silhouette = None
     if k > 1:
-        silhouette = _silhouette(distances[:, 2:].T, probe_labels, sizes)
+        larger = np.maximum(inside, outside)
+        silhouette = ((outside - inside)[larger > 0] / larger[larger > 0]).sum() / len(inside)
+        davies_bouldin = _davies_bouldin(means, spreads[:, 1] / sizes, noise)
         if inertia > n * noise**2:
             calinski_harabasz = between / (k - 1) / (inertia / (n - k))
-        apart = np.array([np.linalg.norm(means - mean, axis=1) for mean in means]) + np.diag(np.full(k, np.inf))
-        if apart.min() > noise:
-            radius = distances[:, 1] / sizes
-            davies_bouldin = (np.add.outer(radius, radius) / apart).max(axis=1).mean()
     by_size = sorted(sizes.astype(int).tolist(), reverse=True)
     return k, n, inertia + between, by_size, inertia, calinski_harabasz, davies_bouldin, silhouette
 
 
-def _silhouette(sums: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> float:
-    """The mean silhouette of points with these summed distances to each cluster. Lone points score 0."""
-    is_own = labels[:, None] == np.arange(len(sizes))
-    inside = sums[is_own] / np.maximum(sizes[labels] - 1, 1)
-    outside = np.where(is_own, np.inf, sums / sizes).min(axis=1)
-    larger = np.maximum(inside, outside)
-    is_defined = (sizes[labels] > 1) & (larger > 0)
-    return ((outside - inside)[is_defined] / larger[is_defined]).sum() / len(labels)
+def _davies_bouldin(means: np.ndarray, radii: np.ndarray, noise: float) -> float | None:
+    """The mean of each cluster's worst overlap with another; undefined if two share their mean."""
+    worst = np.zeros(len(means))
+    for at, mean in enumerate(means):
+        apart = np.linalg.norm(means - mean, axis=1)
+        apart[at] = np.inf
+        if apart.min() <= noise:
+            return None
+        worst[at] = ((radii + radii[at]) / apart).max()
+    return worst.mean()

@@ -20,7 +20,7 @@ from tallyloom.operators.sampling import draw
 VARIANCE_FLOOR = 1e-6
 SAMPLE_PER_CLASS = 1000
 _TOLERANCE = 1e-7
-_MAX_ITERATIONS = 500
+_MAX_ITERATIONS = 100_000
 
 Membership = Callable[[int, np.ndarray], np.ndarray]
 
@@ -63,8 +63,8 @@ def _converge(model: np.ndarray, iterate: Callable[[Membership], np.ndarray]) ->
         model, before = iterate(partial(_posterior, model)), model
         scale = np.sqrt(np.einsum("ckii->ci", model))
         if (np.abs(model - before).max(axis=1) <= _TOLERANCE * scale[:, :, None] * scale[:, None]).all():
-            break
-    return model
+            return model
+    raise ArithmeticError("The mixture did not converge")
 
 
 def main_component_probability(

@@ -15,7 +15,7 @@ from tallyloom.operators.timeseries import resample, seasonal_profile
 from tallyloom.plans.venues import recent_checkins
 from tallyloom.sources import schemas
 from tallyloom.sources.files import read_json_lines
-from tallyloom.sources.tables import StagedTable, read_table
+from tallyloom.sources.tables import Outputs, StagedTable, query_tables, read_table
 
 # Days are counted at a fixed offset, without daylight saving.
 REPORTING_OFFSET = timedelta(hours=-5)
@@ -24,6 +24,23 @@ CROSS_TAB_YEARS = range(2014, 2018)
 TREND_KEYWORD = "romantic"
 PEAK_DAYS = 10
 TOP_TITLES = 5
+MONTHLY_PUBLISHER_REPORT = f"""
+WITH active AS (
+    SELECT coalesce(publisher, '') AS publisher, added_month, count(*) AS n_rows,
+           count(DISTINCT if(is_made = 1, added_at, NULL)) AS n_made_moments,
+           avg(if(rating BETWEEN 1 AND 5, rating, NULL)) AS mean_rating
+    FROM reviews LEFT JOIN recipes USING (recipe_id)
+    WHERE added_month >= DATE '{FIRST_DAY}'
+    GROUP BY 1, 2
+), reaching AS (
+    SELECT *, add_months(lead(added_month) OVER (PARTITION BY publisher ORDER BY added_month), -1) AS until
+    FROM active
+)
+SELECT publisher, month, if(month = added_month, n_rows, 0) AS n_rows,
+       if(month = added_month, n_made_moments, 0) AS n_made_moments,
+       if(month = added_month, mean_rating, NULL) AS mean_rating
+FROM reaching LATERAL VIEW explode(sequence(added_month, coalesce(until, added_month), INTERVAL 1 MONTH)) AS month
+"""
 
 
 def added_at() -> Column:
@@ -36,17 +53,33 @@ def is_made() -> Column:
     return F.col("is_made") == 1
 
 
-def stage_reviews(spark: SparkSession, source_dir: str, table_dir: str) -> DataFrame:
-    """Stage JSON-lines dumps of interactions, without their texts, unless the table is staged already."""
-    dumps = read_json_lines(spark, source_dir, schemas.REVIEWS)
-    typed = (
-        dumps.withColumn("added_at", added_at())
+def _typed(reviews: DataFrame) -> DataFrame:
+    return (
+        reviews.withColumn("added_at", added_at())
         .withColumns({"added_month": month_start("added_at"), "added_weekday": weekday_name("added_at")})
         .drop("review_text", "date_added")
     )
+
+
+def stage_reviews(spark: SparkSession, source_dir: str, table_dir: str) -> DataFrame:
+    """Stage JSON-lines dumps of interactions, without their texts, unless the table is staged already."""
+    typed = _typed(read_json_lines(spark, source_dir, schemas.REVIEWS))
     return StagedTable(spark, table_dir, typed.schema).create(typed)
 
 
+def answer_statement(spark: SparkSession, staging_dir: str, statement: str) -> DataFrame:
+    """Answer a SQL query from the tables staged in ``staging_dir`` alone, which it names like their folders."""
+    return query_tables(spark, staging_dir, statement)
+
+
+def staged_tables_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage reviews and recipes unless they are staged, and report each publisher's activity for every month."""
+    outputs = Outputs(spark, output_dir, "staging")
+    outputs.save_once("reviews", _typed(spread(read_table(spark, data_dir, "reviews"))))
+    outputs.save_once("recipes", read_table(spark, data_dir, "recipes"))
+    return answer_statement(spark, outputs.folder, MONTHLY_PUBLISHER_REPORT)
+
+
 def _recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions since the first reported day, with that ``day``."""
     day = once(F.to_date(added_at()))

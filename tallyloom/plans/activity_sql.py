@@ -50,3 +50,14 @@ SELECT month, a.n AS n_made, b.n AS n_romantic, c.n AS n_checkins
 FROM {_gapless("made", "month")} a
 FULL JOIN {_gapless("romantic", "month")} b USING (month)
 FULL JOIN {_gapless("visits", "month")} c USING (month)"""
+
+STAGED_TABLES_REPORT = f"""WITH dated AS (
+    SELECT coalesce(publisher, '') AS publisher, {added_at("date_added")} AS added_at,
+           date_trunc('month', added_at)::DATE AS month, is_made, rating
+    FROM reviews LEFT JOIN recipes USING (recipe_id) WHERE year(added_at) >= 2014),
+months AS (
+    SELECT publisher, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM dated GROUP BY 1)
+SELECT publisher, month, count(added_at) AS n_rows, count(DISTINCT added_at) FILTER (is_made = 1) AS n_made_moments,
+       avg(rating) FILTER (rating BETWEEN 1 AND 5) AS mean_rating
+FROM months LEFT JOIN dated USING (publisher, month) GROUP BY 1, 2"""

@@ -1,30 +1,36 @@
-"""Stored web pages: their articles and their links."""
+"""Stored web pages: their articles, links, tags and selected elements."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import spread
-from tallyloom.functions.columns import once
-from tallyloom.functions.markup import all_elements, first_element, text_of, visible_markup
+from tallyloom.execution import as_table, spread
+from tallyloom.functions.columns import ColumnLike, once
+from tallyloom.functions.markup import first_element, text_of, visible_markup
+from tallyloom.functions.selectors import select_elements
 from tallyloom.functions.strings import strip
 from tallyloom.operators.cleaning import keep_first
-from tallyloom.operators.text.pages import extract_links
+from tallyloom.operators.text.pages import extract_links, menu_entries
 from tallyloom.sources.tables import Outputs, read_table
 
-# The element from which each column of an article is taken.
-ARTICLE_ELEMENTS = {"title": "title", "headline": "h1", "content": "article"}
+# The element from which each further column of an article is taken.
+BODY_ELEMENTS = {"headline": "h1", "content": "article"}
+# Adverts, the headlines of French articles, and menu links whose address starts with /d.
+SELECTORS = ("div.ad", 'html[lang="fr"] article > h1', 'nav a[href^="/d"]')
 
 
-def _element_text(markup: str, name: str) -> Column:
-    return F.lower(F.trim(F.regexp_replace(text_of(first_element(markup, name)), r"(?U)\s", " ")))
+def _plain_text(markup: ColumnLike) -> Column:
+    return F.lower(F.trim(F.regexp_replace(text_of(markup), r"(?U)[\s&&[^ ]]", " ")))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
-    """Title, headline and body in lower case. Of pages with the same title the first is kept."""
-    texts = [_element_text("markup", element).alias(name) for name, element in ARTICLE_ELEMENTS.items()]
-    articles = pages.withColumn("markup", visible_markup("html")).select("page_id", "url", *texts)
+    """Title, headline and body in lower case. Of pages with the same title only the first is kept and decoded."""
+    bodies = [first_element("markup", element).alias(name) for name, element in BODY_ELEMENTS.items()]
+    title = _plain_text(first_element("markup", "title")).alias("title")
+    articles = pages.withColumn("markup", visible_markup("html")).select("page_id", "url", title, *bodies)
     titled = articles.withColumn("title", once(F.col("title"))).where(F.col("title") != "")
-    return keep_first(titled, ["title"], "page_id")
+    return keep_first(titled, ["title"], "page_id").withColumns({name: _plain_text(name) for name in BODY_ELEMENTS})
 
 
 def articles_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,9 +45,20 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct entries of each page's menu list as lower-case tags, with the number of pages that have each."""
-    pages = spread(read_table(spark, data_dir, "pages"))
-    entries = pages.select("page_id", F.explode(all_elements(first_element(visible_markup("html"), "nav"), "li")))
-    texts = entries.select("page_id", once(F.lower(strip(text_of("col")))).alias("tag"))
-    tags = texts.where(F.col("tag") != "").distinct()
-    return tags.join(tags.groupBy("tag").agg(F.count("*").alias("n_pages")), "tag").select("page_id", "tag", "n_pages")
+    """The distinct entries of each page's menus as lower-case tags, with the number of pages that have each."""
+    entries = menu_entries(spread(read_table(spark, data_dir, "pages")), ["page_id"], "html")
+    texts = entries.select("page_id", once(F.lower(strip("entry"))).alias("tag"))
+    tags = as_table(texts.where(F.col("tag") != "").distinct())
+    counts = as_table(tags.groupBy("tag").agg(F.count("*").alias("n_pages")))
+    return tags.join(counts, "tag").select("page_id", "tag", "n_pages")
+
+
+def page_elements_select(spark: SparkSession, data_dir: str, selectors: Sequence[str] = SELECTORS) -> DataFrame:
+    """The lower-cased text of every element that a CSS selector matches, numbered per page and selector."""
+    pages = spread(read_table(spark, data_dir, "pages")).withColumn("found", select_elements("html", selectors))
+    return (
+        pages.select("page_id", F.posexplode("found").alias("selector_no", "matches"))
+        .select("page_id", "selector_no", F.posexplode("matches").alias("match_no", "element_text"))
+        .withColumns({name: F.col(name) + 1 for name in ("selector_no", "match_no")})
+        .withColumn("element_text", _plain_text("element_text"))
+    )

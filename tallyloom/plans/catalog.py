@@ -62,8 +62,9 @@ def clean_recipes(recipes: DataFrame) -> DataFrame:
 
 def prepare_catalog_reviews(spark: SparkSession, recipes_csv: str, reviews_csv: str, table_dir: str) -> DataFrame:
     """Join the catalog and its reviews, both given as CSV, and replace the working table at ``table_dir``."""
-    recipes = read_csv(spark, recipes_csv, schemas.RECIPES).select("recipe_id", "title", "publisher", "url")
-    joined = recipes.join(read_csv(spark, reviews_csv, schemas.REVIEWS).drop("is_made"), "recipe_id")
+    recipes = read_csv(spark, recipes_csv, schemas.RECIPES, multiline=True)
+    reviews = read_csv(spark, reviews_csv, schemas.REVIEWS, multiline=True)
+    joined = recipes.select("recipe_id", "title", "publisher", "url").join(reviews.drop("is_made"), "recipe_id")
     return StagedTable(spark, table_dir, joined.schema).replace(joined)
 
 

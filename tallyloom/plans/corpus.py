@@ -3,13 +3,21 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.execution import as_table
-from tallyloom.operators.text.characters import alphabet, bigram_model, context_windows, corpus_pieces
+from tallyloom.operators.text.characters import (
+    alphabet,
+    bigram_model,
+    context_windows,
+    corpus_pieces,
+    decode_characters,
+    encode_characters,
+)
 from tallyloom.operators.text.sentence_pairs import encode_pairs, short_pairs, vocabularies
 from tallyloom.sources import schemas
-from tallyloom.sources.files import read_csv
-from tallyloom.sources.tables import Outputs, read_table
+from tallyloom.sources.files import read_csv, read_whole_texts
+from tallyloom.sources.tables import Outputs, StagedTable, read_table
 
 TRAIN_SHARE = Fraction(9, 10)
 CONTEXT_SIZE = 256
@@ -21,12 +29,30 @@ def _pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_pieces(read_table(spark, data_dir, "documents"), "doc_id", "text", TRAIN_SHARE)
 
 
+def _save_alphabet(texts: DataFrame, outputs: Outputs) -> list[int]:
+    codes = alphabet(texts)
+    outputs.report("vocabulary", enumerate(map(chr, codes)), "char_id int, character string")
+    return codes
+
+
+def encode_text_files(spark: SparkSession, source_dir: str, corpus_dir: str) -> DataFrame:
+    """Store the text files in ``source_dir``, numbered in their names, as ``sequences`` of ids with a ``vocabulary``."""
+    texts, outputs = read_whole_texts(spark, source_dir), Outputs(spark, corpus_dir, "encoded_corpus")
+    ids = encode_characters("text", _save_alphabet(texts, outputs)).alias("ids")
+    file_no = F.regexp_extract("file_name", r"(?:\A-)?[0-9]+", 0).try_cast("bigint").alias("file_no")
+    return outputs.save("sequences", texts.select(file_no, F.length("text").cast("bigint").alias("n_chars"), ids))
+
+
+def decode_text_files(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The sequences that ``encode_text_files`` stored, each with the text that they and the vocabulary give back."""
+    sequences, vocabulary = (StagedTable(spark, f"{corpus_dir}/{name}").read() for name in ("sequences", "vocabulary"))
+    return sequences.withColumn("decoded_text", decode_characters("ids", vocabulary))
+
+
 def char_context_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the corpus by characters and cut it into inputs with shifted targets; write the vocabulary."""
     pieces = _pieces(spark, data_dir)
-    codes = alphabet(pieces)
-    outputs = Outputs(spark, output_dir, "char_context_windows")
-    outputs.report("vocabulary", enumerate(map(chr, codes)), "char_id int, character string")
+    codes = _save_alphabet(pieces, Outputs(spark, output_dir, "char_context_windows"))
     return context_windows(pieces, codes, CONTEXT_SIZE)
 
 
@@ -40,7 +66,7 @@ def prepare_sentence_pairs(
 ) -> DataFrame:
     """Normalise, filter and encode the tab-separated sentence pairs in ``pairs_dir``; write both vocabularies."""
     keys = ["doc_id", "pair_no"]
-    pairs = read_csv(spark, pairs_dir, schemas.SENTENCE_PAIRS, sep="\t", multiline=False)
+    pairs = read_csv(spark, pairs_dir, schemas.SENTENCE_PAIRS, sep="\t")
     if swap_sides:
         pairs = pairs.select(*keys, "target_text", "source_text").toDF(*pairs.columns)
     kept = as_table(short_pairs(pairs, MAX_SENTENCE_TOKENS, TARGET_PREFIXES))

@@ -1,6 +1,6 @@
 """Which keywords make a series succeed, asked separately for each quadrant of cost and popularity."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -13,23 +13,21 @@ from pyspark.sql import functions as F
 from tallyloom.execution import concurrently, materialize
 from tallyloom.operators.aggregates import rows_of_large_groups
 from tallyloom.operators.joins import attach
-from tallyloom.operators.models.classification import Shape, tune_forest
+from tallyloom.operators.models.classification import ForestSetting, Shape, tune_forest
 from tallyloom.operators.models.forests import Forest
 from tallyloom.operators.models.metrics import binary_f1
 from tallyloom.operators.models.selection import lasso_select
 from tallyloom.operators.models.shapley import explained
 from tallyloom.operators.sampling import stratified_split
 from tallyloom.plans.dramas import keywords_of, modelling_table
-from tallyloom.sources.tables import Outputs, read_table, small_table
+from tallyloom.sources.tables import Outputs, StagedTable, read_table, small_table
 
 MIN_QUADRANT_SIZE = 10
 HOLDOUT = Fraction(3, 10)
 FOLDS = 5
 LASSO_ALPHAS = np.logspace(-5, 1, 50)
 WANTED_KEYWORDS = 50
-# The numbers of trees and the depths to choose from.
-FOREST_GRID = ((25, 5), (25, 15), (50, 5), (50, 15))
-MIN_LEAF_SIZE = 2
+FOREST_GRID = tuple(ForestSetting(trees, depth, leaf_size=2) for trees in (25, 50) for depth in (5, 15))
 SEED, BACKGROUND_SEED = 7, 8
 
 PREDICTIONS = "drama_id bigint, quadrant int, target int, probability double, predicted int, n_trees int, max_depth int"
@@ -90,22 +88,41 @@ def select_keywords(raw: DataFrame) -> Selection:
     return Selection(dramas, keywords, materialize(selected.toDF("quadrant", "keyword", "alpha", "weight")))
 
 
-def fit_quadrants(selection: Selection, grid: Sequence[tuple[int, int]] = FOREST_GRID) -> list[QuadrantModel]:
-    """Tune a forest for each of the at most four quadrants that have a selected keyword."""
-    reduced = materialize(selection.reduced())
-    classifier = RandomForestClassifier(impurity="entropy", minInstancesPerNode=MIN_LEAF_SIZE, seed=SEED)
+def _quadrant_models(
+    spark: SparkSession, models_dir: str, forest_of: Callable[[StagedTable, DataFrame, int], Forest]
+) -> list[QuadrantModel]:
+    """A model for each of the at most four quadrants for which ``models_dir`` holds a selected keyword."""
+    reduced, selected = (StagedTable(spark, f"{models_dir}/{name}").read() for name in ("reduced", "selected"))
 
-    def fit(quadrant: int, keywords: list[str]) -> QuadrantModel:
+    def model(quadrant: int, keywords: list[str]) -> QuadrantModel:
         vector = F.transform(F.lit(keywords), lambda keyword: F.array_contains("keywords", keyword).cast("double"))
         examples = reduced.where(F.col("quadrant") == quadrant).withColumns(
             {"id": F.col("drama_id"), "label": F.col("target"), "vector": vector}
         )
         training = examples.where(F.col("fold").isNotNull())
-        forest = tune_forest(training, Shape(training.count(), len(keywords), 2), classifier, grid, FOLDS)
+        forest = forest_of(StagedTable(spark, f"{models_dir}/forest_{quadrant}"), training, len(keywords))
         return QuadrantModel(keywords, forest, training, examples.where(F.col("fold").isNull()))
 
-    chosen = sorted(selection.selected.groupBy("quadrant").agg(F.sort_array(F.collect_list("keyword"))).collect())
-    return concurrently(reduced.sparkSession, [partial(fit, *row) for row in chosen])
+    chosen = sorted(selected.groupBy("quadrant").agg(F.sort_array(F.collect_list("keyword"))).collect())
+    return concurrently(spark, [partial(model, *row) for row in chosen])
+
+
+def fit_quadrants(raw: DataFrame, outputs: Outputs, grid: Sequence[ForestSetting] = FOREST_GRID) -> list[QuadrantModel]:
+    """Select each quadrant's keywords and tune its forest, and save both for ``load_quadrants``."""
+    selection, classifier = select_keywords(raw), RandomForestClassifier(impurity="entropy", seed=SEED)
+    outputs.save_all(reduced=selection.reduced(), selected=selection.selected)
+
+    def tune(saved: StagedTable, training: DataFrame, n_keywords: int) -> Forest:
+        forest = tune_forest(training, Shape(training.count(), n_keywords, 2), classifier, grid, FOLDS)
+        saved.replace(forest.as_table(raw.sparkSession))
+        return forest
+
+    return _quadrant_models(raw.sparkSession, outputs.folder, tune)
+
+
+def load_quadrants(spark: SparkSession, models_dir: str) -> list[QuadrantModel]:
+    """The models that ``fit_quadrants`` saved, without fitting anything again."""
+    return _quadrant_models(spark, models_dir, lambda saved, *_: Forest.from_table(saved.read()))
 
 
 def drama_lasso_select(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,19 +135,27 @@ def drama_lasso_select(spark: SparkSession, data_dir: str, output_dir: str | Non
     return selection.selected
 
 
-def drama_forest_search(spark: SparkSession, data_dir: str, grid: Sequence[tuple[int, int]] = FOREST_GRID) -> DataFrame:
-    """Tune a random forest per quadrant by cross-validation and judge it on the held-out series."""
-    models = fit_quadrants(select_keywords(read_table(spark, data_dir, "dramas")), grid)
+def drama_forest_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Sequence[ForestSetting] = FOREST_GRID
+) -> DataFrame:
+    """Tune a random forest per quadrant by cross-validation, save it and judge it on the held-out series."""
+    models = fit_quadrants(read_table(spark, data_dir, "dramas"), Outputs(spark, output_dir, "drama_forests"), grid)
     predictions = _stacked(spark, (model.predictions() for model in models), PREDICTIONS)
     scores = predictions.groupBy("quadrant").agg(binary_f1(F.col("target"), F.col("predicted")).alias("holdout_f1"))
     return attach(predictions, scores, ["quadrant"])
 
 
-def drama_shapley(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Explain each held-out series' predicted success by its keywords; write their ranking per quadrant."""
-    models = fit_quadrants(select_keywords(read_table(spark, data_dir, "dramas")))
+def drama_shapley(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Explain each held-out series' predicted success by its keywords; write their ranking per quadrant.
+
+    Given the output folder of ``drama_forest_search`` as ``models_dir``, it explains the forests saved there.
+    """
+    outputs, raw = Outputs(spark, output_dir, "drama_shapley"), read_table(spark, data_dir, "dramas")
+    models = load_quadrants(spark, models_dir) if models_dir else fit_quadrants(raw, outputs)
     values = _stacked(spark, concurrently(spark, [model.explanations for model in models]), EXPLANATIONS)
     means = values.groupBy("quadrant", "keyword").agg(F.avg(F.abs("shapley_value")).alias("mean_absolute_value"))
     ranking = means.orderBy("quadrant", F.desc("mean_absolute_value"))
-    Outputs(spark, output_dir, "drama_shapley").save("keywords", ranking)
+    outputs.save("keywords", ranking)
     return values

@@ -1,5 +1,7 @@
 """Television series: estimated costs, keyword features and the network of people who act together."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +9,13 @@ from pyspark.sql import functions as F
 from tallyloom.execution import as_table, concurrently, materialize
 from tallyloom.functions.numbers import finite, is_finite, whole_number, zero_below
 from tallyloom.functions.strings import split_list
-from tallyloom.operators.graphs.eigenvector import eigenvector_centrality
+from tallyloom.operators.graphs.eigenvector import iterate_by_joins
 from tallyloom.operators.graphs.paths import sampled_betweenness
 from tallyloom.operators.graphs.structure import local_measures
 from tallyloom.operators.joins import co_members, sum_over_list
 from tallyloom.operators.models.features import quadrants, quantile_tiers, tag_indicators
-from tallyloom.operators.ordering import fill_gaps, number_rows
-from tallyloom.operators.vectors.decomposition import components_needed, singular_axes
+from tallyloom.operators.ordering import fill_gaps, number_rows, top_k
+from tallyloom.operators.vectors.singular_axes import singular_axes
 from tallyloom.sources.tables import Outputs, read_table, small_table
 
 # Each popularity tier ends at this quantile; the last one ends with the range of popularity.
@@ -26,6 +28,7 @@ BLOCKED_KEYWORDS = ("miniseries", "home country", "remake")
 THEME_ENERGY = 0.8
 THEME_KEYWORDS = 10
 EIGENVECTOR_STEPS = 100
+EIGENVECTOR_TOLERANCE = 1e-9
 BETWEENNESS_ERRORS = {"error": 0.02, "total_error": 0.1}
 SEED = 7
 
@@ -83,14 +86,15 @@ def drama_keyword_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes that hold 80% of the keyword matrix's energy, each with its ten strongest keywords."""
     ones = keywords_of(read_table(spark, data_dir, "dramas")).withColumn("weight", F.lit(1.0))
-    svd = singular_axes(ones, "drama_id", "keyword")
-    shares, themes = svd.energies / svd.energies.sum(), []
-    for at, cumulative in enumerate(np.cumsum(shares[: components_needed(shares, THEME_ENERGY)])):
-        strongest = np.argsort(-np.abs(svd.axes[at]), kind="stable")[:THEME_KEYWORDS]
-        keywords = [svd.features[position] for position in strongest]
-        themes.append((at + 1, np.sqrt(svd.energies[at]), shares[at], cumulative, keywords, svd.axes[at, strongest]))
-    sizes = "singular_value double, energy_share double, cumulative_share double"
-    return small_table(spark, themes, f"component int, {sizes}, top_keywords array<string>, loadings array<double>")
+    svd = singular_axes(ones, "drama_id", "keyword", THEME_ENERGY)
+    sizes = zip(range(1, svd.n_kept + 1), np.sqrt(svd.energies), svd.shares, svd.shares.cumsum())
+    columns = "component int, singular_value double, energy_share double, cumulative_share double"
+    strongest = top_k(svd.loadings(), THEME_KEYWORDS, [F.round(F.abs("loading"), 9).desc(), "at"], ["component"])
+    listed = strongest.join(svd.features, "at").groupBy("component")
+    themes = listed.agg(F.sort_array(F.collect_list(F.struct("rank", "keyword", "loading"))).alias("top"))
+    loadings = F.transform("top.loading", lambda loading: loading * F.signum(F.col("top.loading")[0]))
+    described = themes.select("component", F.col("top.keyword").alias("top_keywords"), loadings.alias("loadings"))
+    return small_table(spark, sizes, columns).join(described, "component")
 
 
 def _costars(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -105,9 +109,8 @@ def _costars(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def costar_centralities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree, triangles, clustering and eigenvector centrality of everyone in the co-star network."""
     nodes, edges = _costars(spark, data_dir)
-    influence, local = concurrently(
-        spark, [lambda: eigenvector_centrality(edges, EIGENVECTOR_STEPS), lambda: materialize(local_measures(edges))]
-    )
+    iterate = partial(iterate_by_joins, edges, EIGENVECTOR_STEPS, EIGENVECTOR_TOLERANCE)
+    influence, local = concurrently(spark, [iterate, lambda: materialize(local_measures(edges))])
     # Linked people at least double their value in every step, so the others keep a share only if nobody is linked.
     unlinked = F.pow(F.lit(nodes.count()), -0.5) if edges.isEmpty() else F.lit(0.0)
     eigenvector = zero_below(F.coalesce("eigenvector", unlinked), 1e-9).alias("eigenvector")
@@ -116,7 +119,10 @@ def costar_centralities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def costar_betweenness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Betweenness in the co-star network, estimated from as many random sources as its error bounds need."""
+    """Betweenness in the co-star network, estimated from as many random sources as its error bounds need.
+
+    The network grows with the data, so it is searched by joins at every size and never packed into a row.
+    """
     nodes, edges = _costars(spark, data_dir)
-    estimates = sampled_betweenness(edges, nodes.count(), seed=SEED, **BETWEENNESS_ERRORS)
+    estimates = sampled_betweenness(edges, nodes.count(), seed=SEED, max_packed=0, **BETWEENNESS_ERRORS)
     return nodes.join(estimates, "node", "left").fillna(0).select(F.col("node").alias("person_id"), "betweenness")

@@ -17,7 +17,7 @@ from tallyloom.operators.models.classification import (
     logistic_learner,
     tree_learner,
 )
-from tallyloom.operators.models.features import distinct_values, position_in
+from tallyloom.operators.models.features import numbered_classes
 from tallyloom.operators.models.forests import fit_forest
 from tallyloom.operators.models.metrics import chance_criterion
 from tallyloom.operators.models.shapley import explained
@@ -43,8 +43,9 @@ HOLDOUT = Fraction(1, 4)
 FOLDS = 5
 NEIGHBORS = 5
 FOREST_TREES = 100
-TREE_DEPTH = 8
-BOOSTING = {"maxIter": 10, "maxDepth": 6, "stepSize": 0.3}
+# Trees grow until their leaves are pure; this is the greatest depth that MLlib allows.
+TREE_DEPTH = 30
+BOOSTING = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3}
 EXPLAINED_CLASS = "B"
 SEED, BACKGROUND_SEED = 7, 8
 
@@ -99,17 +100,17 @@ def leaf_regions(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _regions(scans)
 
 
-def _screened_regions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def _screened_regions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The regions with ``vector``, ``label`` and whether each ``is_kept``, and the class behind each label."""
     found = materialize(_regions(_scans(spark, data_dir)).withColumn("vector", F.array(*SHAPE_FEATURES)))
-    classes = distinct_values(found, "leaf_class")
-    points = found.withColumn("label", position_in(classes, "leaf_class"))
-    screened = main_component_probability(points, REGION_KEY, len(classes), SHAPE_FEATURES.index("area"), SEED)
+    classes = numbered_classes(found, "leaf_class")
+    points = materialize(found.join(classes, "leaf_class"))
+    screened = main_component_probability(points, REGION_KEY, classes.count(), SHAPE_FEATURES.index("area"), SEED)
     probability = repeatable("probability", decimals=7)
     return screened.withColumns({"keep_probability": probability, "is_kept": probability >= 0.5}), classes
 
 
-def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The kept regions as stored ``id, vector, label, fold`` rows; held-out ones have no fold."""
     screened, classes = _screened_regions(spark, data_dir)
     kept = number_rows(screened.where("is_kept").select(*REGION_KEY, "vector", "label"), REGION_KEY, "id")
@@ -136,7 +137,7 @@ def leaf_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "logistic": logistic_learner,
     }
     means = (
-        cross_validate(examples.where(F.col("fold").isNotNull()), len(classes), learners, NEIGHBORS)
+        cross_validate(examples.where(F.col("fold").isNotNull()), classes.count(), learners, NEIGHBORS)
         .groupBy("model")
         .agg(*[F.round(100 * F.avg(f"{side}_accuracy"), 10) for side in ("train", "test")])
         .toDF("model", "train_accuracy", "validation_accuracy")
@@ -156,7 +157,8 @@ def leaf_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     if not (n_training := training.count()):
         return nothing
     # If no scan has the explained class, it becomes a label without rows, whose probability is 0.
-    labels = list(dict.fromkeys([*classes, EXPLAINED_CLASS]))
-    laid_out = Shape(n_training, len(SHAPE_FEATURES), len(labels)).lay_out(training)
-    forest = fit_forest(laid_out, _forest(), labels.index(EXPLAINED_CLASS))
+    own_label = F.max(F.when(F.col("leaf_class") == EXPLAINED_CLASS, F.col("label")))
+    n_classes, label = classes.agg(F.count("*"), F.coalesce(own_label, F.count("*"))).first()
+    laid_out = Shape(n_training, len(SHAPE_FEATURES), max(n_classes, label + 1)).lay_out(training)
+    forest = fit_forest(laid_out, _forest(), label)
     return explained(holdout, forest, SHAPE_FEATURES, training, BACKGROUND_SEED).select(nothing.columns)

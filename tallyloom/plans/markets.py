@@ -44,7 +44,8 @@ def load_quotes(spark: SparkSession, source_dir: str, table_dir: str) -> DataFra
     A later line corrects an earlier one. Pairs quoted the other way round are restated against the base
     currency, which turns their low into the high.
     """
-    lines = read_csv(spark, source_dir, schemas.QUOTE_FILE).select(file_name().alias("file_name"), _quote_day(), "*")
+    raw = read_csv(spark, source_dir, schemas.QUOTE_FILE, multiline=True)
+    lines = raw.select(file_name().alias("file_name"), _quote_day(), "*")
     days = keep_last(lines.drop("quote_date").dropna(subset="quote_day"), ["file_name", "quote_day"], "line_no")
     series = F.substring_index("file_name", "_", 1)
     is_inverted = series.endswith(BASE_CURRENCY)

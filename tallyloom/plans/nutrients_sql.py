@@ -69,3 +69,17 @@ SELECT k, category, support, hits / greatest(claimed, 1) AS precision, hits / su
        2 * hits / (support + claimed) AS f1, sum(hits) OVER w / sum(support) OVER w AS accuracy,
        sum(support ** 2) OVER w / (sum(support) OVER w) ** 2 AS chance, accuracy > 1.25 * chance AS beats_chance
 FROM tallies WINDOW w AS (PARTITION BY k)"""
+
+NUTRIENT_FITTED_DENSITIES = f"""WITH {_VALUES},
+grid AS (
+    SELECT category, feature, min(value) AS low, max(value) AS high, avg(value) AS mean, var_pop(value) AS variance,
+           unnest(range(100))::INT AS point_no
+    FROM measured WHERE category IS NOT NULL GROUP BY 1, 2 HAVING low < high),
+curves AS (
+    SELECT *, low + point_no * (high - low) / 99 AS x, mean ** 2 / variance AS shape, mean / variance AS rate,
+           exp(-((x - mean) ** 2) / (2 * variance)) / sqrt(2 * pi() * variance) AS normal,
+           CASE WHEN mean > 0 AND x > 0 THEN exp(shape * ln(x * rate) - x * rate - lgamma(shape)) / x END AS skewed
+    FROM grid)
+SELECT category, feature, point_no, x, if(normal < 1e-12, 0, normal) AS normal_density,
+       if(skewed < 1e-12, 0, skewed) AS gamma_density
+FROM curves"""

@@ -35,7 +35,9 @@ def load_calendars(spark: SparkSession, source_dir: str, table_dir: str) -> Data
 
     A file's state is the name of its folder, plain or as ``state_code=xx``. Bad values become null.
     """
-    raw = read_csv(spark, source_dir, schemas.CALENDAR_FILE, pathGlobFilter=CALENDAR_FILES, recursiveFileLookup=True)
+    # Compressed files cannot be split anyway, so allowing values that span lines costs nothing.
+    found_by = {"pathGlobFilter": CALENDAR_FILES, "recursiveFileLookup": True}
+    raw = read_csv(spark, source_dir, schemas.CALENDAR_FILE, multiline=True, **found_by)
     typed = raw.select(
         F.regexp_replace(folder_name(), r"\Astate_code=", "").alias("state_code"),
         "listing_id",

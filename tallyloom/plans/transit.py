@@ -23,7 +23,7 @@ _NAMES = {"graph": "network_id", "node": "station", "a": "station_a", "b": "stat
 
 def load_edge_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Simple graphs from semicolon-separated edge lists. A repeated edge keeps the line of its last row."""
-    links = read_csv(spark, source_dir, schemas.TRANSIT_LINKS, sep=";")
+    links = read_csv(spark, source_dir, schemas.TRANSIT_LINKS, sep=";", multiline=True)
     return (
         with_ends(links, "start_station", "stop_station")
         .groupBy("network_id", "a", "b")

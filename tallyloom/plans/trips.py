@@ -9,8 +9,7 @@ from tallyloom.operators.ordering import top_k
 from tallyloom.operators.trips.ingest import new_drivers, next_id, resolve_feed
 from tallyloom.operators.trips.queries import origin_destination, search_trips, weekday_statistics, with_names
 from tallyloom.sources import schemas
-from tallyloom.sources.files import read_csv, write_csv
-from tallyloom.sources.tables import Outputs, read_table
+from tallyloom.sources.tables import Outputs, StagedCsv, read_table
 from tallyloom.sources.trip_store import TripStore
 
 STANDING_SEARCHES = {
@@ -75,8 +74,7 @@ def trips_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Export all trips to CSV in id order, with names in place of ids, and read the export back."""
     named = with_names(*(read_table(spark, data_dir, name) for name in ("trips", "drivers", "locations")))
     path = Outputs(spark, output_dir, "trips_export").path("trips_csv")
-    write_csv(named.orderBy("trip_id", "pickup_datetime"), path)
-    return read_csv(spark, path, named.schema)
+    return StagedCsv(spark, path, named.schema).replace(named.orderBy("trip_id", "pickup_datetime"))
 
 
 def trips_weekday_stats(spark: SparkSession, data_dir: str) -> DataFrame:

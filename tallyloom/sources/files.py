@@ -22,12 +22,16 @@ def write_csv(rows: DataFrame, path: str, sep: str = ",", **options: object) ->
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", multiline: bool = True, **options: object
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str,
+    sep: str = ",",
+    multiline: bool = False,
+    **options: object,
 ) -> DataFrame:
     """Read CSV files with headers. An unreadable value becomes null and keeps its row.
 
-    Values may span lines, which makes a file the unit of parallel work; pass ``multiline=False`` to let
-    Spark split large files that have no such values.
+    Pass ``multiline`` if values may span lines. Spark then cannot split a file, so each is read by one task.
     """
     reader = spark.read.schema(schema).options(header=True, sep=sep, escape='"', multiLine=multiline)
     return reader.options(nullValue=_UNUSED_NULL_MARKER, **options).csv(path)
@@ -78,14 +82,14 @@ def read_node_link(spark: SparkSession, path: str) -> DataFrame:
     return graphs.select(file_name().alias("file_name"), F.inline(F.transform("links", with_ends)))
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def percent_decoded(text: Column) -> Column:
+    """Undo the percent escapes of a URI, in which a plus sign is itself."""
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def _path_name(from_end: int) -> Column:
-    """One name in the scanned file's path. Spark reports a URI, and the name may hold escapes of its own."""
-    name = F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1)
-    return F.when(name.contains("%"), _percent_decoded(_percent_decoded(name))).otherwise(name)
+    """One name in the scanned file's path, which Spark reports as a URI."""
+    return percent_decoded(F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1))
 
 
 def file_name() -> Column:

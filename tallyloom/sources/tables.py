@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.execution import concurrently, new_folder
+from tallyloom.sources.files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +24,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def query_tables(spark: SparkSession, sql: str, **folders: str) -> DataFrame:
-    """Run SQL on staged tables: ``query_tables(spark, "SELECT * FROM {rides}", rides=folder)``."""
-    return spark.sql(sql, **{name: StagedTable(spark, folder).read() for name, folder in folders.items()})
+def query_tables(spark: SparkSession, staging_dir: str, statement: str) -> DataFrame:
+    """Run a SQL query in which the tables staged under ``staging_dir`` go by the names of their folders.
+
+    The names hold for this query alone, so the session's own views and tables are left as they are.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(staging_dir)
+    names = [entry.getPath().getName() for entry in root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)]
+    mentioned = set(re.findall(r"\w+", statement.lower()))
+    staged = {name: StagedTable(spark, f"{staging_dir}/{name}") for name in names if name.lower() in mentioned}
+    tables = {name: table.read() for name, table in staged.items() if table.exists()}
+    if not tables:
+        raise ValueError(f"The statement names none of the tables staged at {staging_dir}")
+    bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{staged_{name}}})" for name in tables)
+    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {bindings} (\n{query}\n)", **{f"staged_{name}": rows for name, rows in tables.items()})
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -56,7 +69,7 @@ class StagedTable:
         """The rows as they are now; later writes do not change the result. An absent table is empty."""
         folders = self._current_folders()
         if folders:
-            return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
+            return self._read_files(folders)
         if self.schema is None:
             raise FileNotFoundError(f"No table has been staged at {self.path}")
         return small_table(self.spark, [], self.schema)
@@ -81,6 +94,12 @@ class StagedTable:
         """Put ``rows`` in place of those with the same keys. Meant for summaries: it rewrites the table."""
         self._write(self.read().join(rows, list(keys), "left_anti").unionByName(rows), "full")
 
+    def _read_files(self, folders: list[str]) -> DataFrame:
+        return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
+
+    def _write_files(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
     def _write_names(self) -> list[str]:
         root = self._hadoop_path(self.path)
         entries = self._files.listStatus(root) if self._files.exists(root) else []
@@ -98,10 +117,20 @@ class StagedTable:
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
         last = max((int(name.partition("-")[0]) for name in self._write_names()), default=0)
         folder = f"{self.path}/{last + 1:08d}-{kind}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        self._write_files(rows, folder, partition_by)
         self._files.create(self._hadoop_path(f"{folder}/{_DONE_MARKER}")).close()
 
 
+class StagedCsv(StagedTable):
+    """A staged table of CSV files with headers, for exports. Reading it needs its schema."""
+
+    def _read_files(self, folders: list[str]) -> DataFrame:
+        return read_csv(self.spark, folders, self.schema, multiline=True)
+
+    def _write_files(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        write_csv(rows, folder)
+
+
 class Outputs:
     """The folder in which one job stages its tables and reports."""
 

@@ -1,17 +1,64 @@
 """A folder of trips, drivers and locations that feeds are added to and trips are deleted from."""
 
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import closing
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import concurrently, materialize, spread
+from tallyloom.functions.dates import clock_first_time
 from tallyloom.operators.trips.ingest import feed_report, new_drivers, new_trips, next_id, resolve_feed
 from tallyloom.operators.trips.queries import Criteria, TripError, search_trips
 from tallyloom.sources import schemas
 from tallyloom.sources.tables import StagedTable
 
 _EXAMPLES_IN_ERRORS = 5
+_HIGHEST_IDS = "_HIGHEST_IDS"
+
+
+class TripTable(StagedTable):
+    """Staged trips that a feed can be checked against without reading them all.
+
+    Files are clustered by pickup day, so Parquet's statistics let a scan skip other days. Every write also records
+    the highest ids so far before it is marked complete.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.TRIPS)
+
+    def highest_ids(self) -> dict[str, int | None]:
+        """The highest ``trip_id`` and ``driver_id``; None in an empty table."""
+        folders = self._current_folders()
+        record = self._hadoop_path(f"{folders[0]}/{_HIGHEST_IDS}") if folders else None
+        if record is None or not self._files.exists(record):
+            return _highest_ids(self.read(), {})
+        with closing(self._files.open(record)) as stream:
+            return json.loads(stream.readUTF())
+
+    def on_days(self, days: list[date]) -> DataFrame:
+        """The trips that may have begun on one of the days: those that did, and those stored without a day."""
+        dated = StagedTable(self.spark, self.path, f"{schemas.TRIPS}, pickup_day date").read()
+        return dated.where(F.col("pickup_day").isin(days) | F.col("pickup_day").isNull()).drop("pickup_day")
+
+    def compact(self) -> None:
+        """Merge all additions into one write."""
+        self.replace(self.read())
+
+    def _write_files(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        earlier = self.highest_ids() if folder.endswith("added") else {}
+        dated = spread(rows).withColumn("pickup_day", F.to_date(clock_first_time("pickup_datetime")))
+        dated.hint("rebalance", "pickup_day").sortWithinPartitions("pickup_day").write.parquet(folder)
+        with closing(self._files.create(self._hadoop_path(f"{folder}/{_HIGHEST_IDS}"))) as stream:
+            stream.writeUTF(json.dumps(_highest_ids(self._read_files([folder]), earlier)))
+
+
+def _highest_ids(trips: DataFrame, earlier: Mapping[str, int | None]) -> dict[str, int | None]:
+    highest = [F.greatest(F.max(name), F.lit(earlier.get(name))).alias(name) for name in ("trip_id", "driver_id")]
+    return trips.agg(*highest).first().asDict()
 
 
 class TripStore:
@@ -19,7 +66,7 @@ class TripStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.trips = StagedTable(spark, f"{folder}/trips", schemas.TRIPS)
+        self.trips = TripTable(spark, f"{folder}/trips")
         self.drivers = StagedTable(spark, f"{folder}/drivers", schemas.DRIVERS)
         self.locations = StagedTable(spark, f"{folder}/locations", schemas.LOCATION_NAMES)
         self.skipped = StagedTable(spark, f"{folder}/skipped", "feed_index bigint, status string, reason string")
@@ -35,12 +82,18 @@ class TripStore:
         raises ``TripError`` before the store changes. Drivers are stored before their trips and rides are
         recognised by content, so running a feed again, also after a stop, stores nothing twice.
         """
-        trips, drivers = self.trips.read(), self.drivers.read()
+        drivers, highest = self.drivers.read(), self.trips.highest_ids()
         resolved = materialize(resolve_feed(spread(feed), drivers, self.locations.read()))
+        # The calendar bounds the number of days, whatever the size of the feed.
+        trips = self.trips.on_days(resolved.agg(F.collect_set(F.to_date("pickup_time"))).first()[0])
         # Stored trips may name ids that the drivers table lacks, and a newcomer must not inherit those trips.
-        first_driver_id = next_id(drivers.select("driver_id").union(trips.select("driver_id")))
+        first_driver_id = next_id(drivers.select("driver_id"), highest["driver_id"])
         newcomers, added = concurrently(
-            self.spark, [partial(new_drivers, resolved, first_driver_id), partial(new_trips, resolved, trips)]
+            self.spark,
+            [
+                partial(new_drivers, resolved, first_driver_id),
+                partial(new_trips, resolved, trips, (highest["trip_id"] or 0) + 1),
+            ],
         )
         report = feed_report(resolved, added)
         skipped = report.where(F.col("status") != "added").drop("trip_id")

@@ -10,12 +10,13 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
 from tallyloom.operators.models import selection
+from tallyloom.operators.models.classification import ForestSetting, Shape, tune_forest
 from tallyloom.operators.models.forests import fit_forest, mllib_input
 from tallyloom.operators.models.linear_classifiers import Setting, linear_holdout_scores
 from tallyloom.operators.models.shapley import shapley_matrix
 from tallyloom.operators.vectors.mixtures import main_component_probability
 from tallyloom.plans import drama_success, dramas_sql, leaves, nutrients
-from tallyloom.sources.schemas import NUTRIENTS
+from tallyloom.sources.schemas import NUTRIENT_FILE, NUTRIENTS
 from tallyloom.sources.tables import StagedTable
 from tests.support import assert_is_lasso_minimum, assert_rows, given_tables, measured_recipes, run_sql, write_table
 
@@ -68,12 +69,15 @@ def test_jointly_trained_classifiers_equal_separately_trained_ones(table):
         assert (train, test) == pytest.approx((is_right[~held].mean(), is_right[held].mean()), abs=0.03)
 
 
-def test_every_method_beats_chance_on_the_categories(spark):
-    data_dir = given_tables("sf0.001")
+def test_every_method_beats_chance_at_its_best_parameter(spark, monkeypatch):
+    data_dir, searches, search = given_tables("sf0.001"), [], nutrients.repeated_holdout_scores
+    monkeypatch.setattr(nutrients, "repeated_holdout_scores", lambda *own: searches.append(search(*own)) or searches[0])
     shares = measured_recipes(data_dir)["category"].value_counts(normalize=True)
     rows = nutrients.category_model_comparison(spark, data_dir).orderBy("method").collect()
     assert [row.method for row in rows] == ["knn", "logistic_l1", "logistic_l2", "svm_l1", "svm_l2"]
+    means = searches[0].toPandas().groupby(["method", "parameter"])["test_accuracy"].mean().round(12)
     for row in rows:
+        assert row.best_parameter == means[row.method].idxmax()
         assert row.chance == pytest.approx((shares**2).sum())
         assert 2 * row.chance < row.test_accuracy < row.train_accuracy <= 1
         assert row.top_predictor in ([None] if row.method == "knn" else NUTRIENTS)
@@ -115,6 +119,45 @@ def test_selected_keywords_minimise_the_lasso_on_the_training_side(spark, rough,
         assert_is_lasso_minimum(x, training["target"].to_numpy(), weights, alpha)
 
 
+def test_the_chosen_alpha_is_the_best_of_the_whole_path(table):
+    random, alphas = np.random.default_rng(12), np.logspace(-4, 0, 12)
+    x, folds = (random.random((120, 12)) < 0.4) * 1.0, np.arange(120) % 5
+    y = (x @ np.linspace(0, 1, 12) + random.normal(0, 0.5, 120) > 2.4) * 1.0
+
+    def n_selected(rows, alpha):
+        centred, weights = x[rows] - x[rows].mean(axis=0), np.zeros(12)
+        for at in list(range(12)) * 100:
+            pull = centred[:, at] @ (y[rows] - centred @ weights) + weights[at] * (centred[:, at] ** 2).sum()
+            weights[at] = np.sign(pull) * max(abs(pull) - alpha * len(centred), 0) / (centred[:, at] ** 2).sum()
+        return np.count_nonzero(weights)
+
+    totals = {alpha: sum(n_selected(folds != fold, alpha) for fold in range(5)) for alpha in alphas}
+    examples = table([(n, 1, folds[n], int(y[n])) for n in range(120)], "id int, segment int, fold int, target int")
+    indicators = table([(n, f"f{at}") for n, at in zip(*x.nonzero())], "id int, feature string")
+    for wanted in (4, 12):
+        chosen = {row.alpha for row in selection.lasso_select(examples, indicators, alphas, wanted).collect()}
+        assert chosen == {min(alphas, key=lambda alpha: abs(totals[alpha] - 5 * wanted))}
+
+
+def test_a_later_grid_setting_wins_where_only_it_can_learn_the_rule(table):
+    bits = np.random.default_rng(14).integers(0, 2, (240, 2))
+    rows = [(n, [float(a), float(b)], int(a != b), n % 2 + 1) for n, (a, b) in enumerate(bits)]
+    examples = table(rows, "id int, vector array<double>, label int, fold int")
+    grid = [ForestSetting(5, 1, 1), ForestSetting(6, 3, 100), ForestSetting(7, 3, 1), ForestSetting(8, 4, 1)]
+    forest = tune_forest(examples, Shape(240, 2, 2), RandomForestClassifier(featureSubsetStrategy="all", seed=1), grid, 2)
+    assert (len(forest.roots), forest.depth) == (7, 3)
+
+
+def test_over_a_thousand_categories(spark, tmp_path):
+    rows = [(n, f"c{n // 2:04d}", *[n // 2 + n % 2 / 10] * 6) for n in range(2002)]
+    data_dir = write_table(tmp_path, "recipes", f"recipe_id bigint, category string, {NUTRIENT_FILE}", rows)
+    features = nutrients.recipe_feature_matrix(spark, data_dir)
+    positions = features.selectExpr("recipe_id", "size(one_hot)", "array_position(one_hot, 1)")
+    assert_rows(positions, [(n, 1001, n // 2 + 1) for n in range(2002)])
+    assert_rows(nutrients.cluster_validity(spark, data_dir).select("k", "davies_bouldin"), [(1001, 0.1)])
+    assert nutrients.category_knn_report(spark, data_dir).where("k = 1 AND accuracy = 1").count() == 1001
+
+
 def test_a_rare_feature_is_selected_although_it_is_no_first_candidate(table, monkeypatch):
     random = np.random.default_rng(13)
     x = random.random((200, 10)) < np.linspace(0.6, 0.1, 10)
@@ -140,8 +183,11 @@ def planted_dramas(spark, tmp_path_factory):
     return write_table(tmp_path_factory.mktemp("planted"), "dramas", schema, rows)
 
 
-def test_the_tuned_forest_finds_a_planted_rule(spark, planted_dramas):
-    rows = drama_success.drama_forest_search(spark, planted_dramas).collect()
+def test_the_tuned_forest_finds_a_planted_rule_and_is_explained_as_saved(spark, planted_dramas, tmp_path, monkeypatch):
+    rows = drama_success.drama_forest_search(spark, planted_dramas, str(tmp_path)).collect()
+    monkeypatch.setattr(drama_success, "tune_forest", None)
+    explained = drama_success.drama_shapley(spark, planted_dramas, models_dir=str(tmp_path))
+    assert_rows(explained.select("drama_id", "probability"), [(row.drama_id, row.probability) for row in rows])
     assert len(rows) == 45
     assert all(row.predicted == row.target for row in rows)
     assert {(row.n_trees, row.max_depth, row.holdout_f1) for row in rows} == {(25, 5, 1)}

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyloom.operators.vectors import kmeans
+from tallyloom.operators.vectors import cluster_scores, kmeans, singular_axes
 from tallyloom.operators.vectors.merge_trees import LINKAGES, last_merge_sides, merge_tree
 from tallyloom.plans import dramas, dramas_sql, ingredients, ingredients_sql, nutrients, search
 from tallyloom.sources.schemas import NUTRIENTS
@@ -52,7 +52,24 @@ def test_keyword_themes(spark, rough):
         assert np.abs(loadings) == pytest.approx(np.sort(np.abs(axis))[:-11:-1])
 
 
-def test_principal_components(spark, rough):
+@pytest.mark.parametrize("n_rows, of_variance", [(400, True), (20, False)])
+def test_a_vocabulary_wider_than_the_block_is_decomposed_exactly(table, monkeypatch, n_rows, of_variance):
+    monkeypatch.setattr(singular_axes, "_FEATURES_PER_SLAB", 16)
+    random = np.random.default_rng(2)
+    matrix = random.random((n_rows, 40)) * (random.random((n_rows, 40)) < 0.4) * 0.85 ** np.arange(40)
+    cells = table([(*at, matrix[at]) for at in zip(*matrix.nonzero())], "id int, feature int, weight double")
+    found = singular_axes.singular_axes(cells, "id", "feature", 0.99, of_variance, block_width=24)
+
+    _, values, axes = np.linalg.svd(matrix, full_matrices=False)
+    amounts = (matrix @ axes.T).var(axis=0) if of_variance else values**2
+    assert found.n_kept == (amounts.cumsum() < 0.99 * amounts.sum()).sum() + 1
+    assert len(found.blocks) > of_variance and found.energies[: found.n_kept] == pytest.approx(values[: found.n_kept] ** 2)
+    for max_broadcast in (0, 10**6):
+        scores = [(key, list(map(abs, vector))) for key, vector in found.project(max_broadcast).collect()]
+        assert_rows(scores, enumerate(np.abs(matrix @ axes[: found.n_kept].T).tolist()), 1e-5)
+
+
+def test_principal_components(spark, rough, tmp_path):
     values = measured_recipes(rough)[list(NUTRIENTS)]
     _, sizes, axes = np.linalg.svd(values - values.mean(), full_matrices=False)
     expected = [
@@ -60,10 +77,12 @@ def test_principal_components(spark, rough):
         for at, axis in enumerate(axes)
         for key, score in ((values - values.mean()) @ axis * np.sign(max(axis, key=abs))).items()
     ]
-    assert_rows(nutrients.nutrient_pca(spark, rough), expected, 1e-7)
+    assert_rows(nutrients.nutrient_pca(spark, rough, str(tmp_path)), expected, 1e-7)
+    saved = StagedTable(spark, f"{tmp_path}/components").read().select("component", "loadings")
+    assert_rows(saved, [(at, list(axis * np.sign(max(axis, key=abs)))) for at, axis in enumerate(axes, 1)], 1e-7)
 
 
-def test_validity_indices(spark, rough):
+def test_validity_indices(spark, rough, monkeypatch):
     recipes = measured_recipes(rough).dropna()
     points, labels = recipes[list(NUTRIENTS)].to_numpy(), pd.factorize(recipes["category"])[0]
     n, k, sizes = len(points), labels.max() + 1, np.bincount(labels)
@@ -79,6 +98,9 @@ def test_validity_indices(spark, rough):
     separation = (n * points.var(axis=0).sum() - within) / (k - 1) / (within / (n - k))
     expected = (n, k, separation, np.mean(overlaps), np.mean(silhouettes))
     assert_rows(nutrients.cluster_validity(spark, rough), [expected], 1e-6)
+    monkeypatch.setattr(cluster_scores, "SILHOUETTE_POINTS", n // 2)
+    monkeypatch.setattr(cluster_scores, "_CLUSTERS_PER_PASS", 2)
+    assert 0 < abs(nutrients.cluster_validity(spark, rough).first().silhouette - np.mean(silhouettes)) < 0.02
 
 
 def test_cluster_sweep_is_consistent(spark, rough, ingredient_scores):
@@ -107,6 +129,12 @@ def test_kmeans_recovers_planted_clusters_and_never_leaves_one_empty(table):
     assert sorted(fits[9].means.tolist()) == corners
 
 
+def test_starts_are_judged_by_all_rows_and_not_by_the_distinct_ones(table):
+    values = [[0.0]] * 3000 + [[4.0]] * 3000 + [[9.0]]
+    fit = kmeans.fit_kmeans(table(zip(values), "vector array<double>"), [2], seed=1, starts=30, unsettled=0)[2]
+    assert sorted(fit.sizes) == [3000, 3001]
+
+
 @pytest.mark.parametrize("linkage", LINKAGES)
 def test_merge_trees_equal_merging_the_repeated_points(linkage):
     random = np.random.default_rng(3)
@@ -128,14 +156,17 @@ def test_merge_trees_equal_merging_the_repeated_points(linkage):
     assert last_merge_sides(tree, 5) == [int((n in pair[0]) != (5 in pair[0])) for n in range(14)]
 
 
-def test_recipes_merge_by_way_of_compact_groups(spark, rough, ingredient_scores):
-    result = ingredients.recipe_merge_trees(spark, rough).toPandas().set_index("recipe_id").sort_index()
+def test_recipes_merge_by_way_of_compact_groups(spark, rough, ingredient_scores, tmp_path):
+    result = ingredients.recipe_merge_trees(spark, rough, str(tmp_path)).toPandas().set_index("recipe_id").sort_index()
+    merges = StagedTable(spark, f"{tmp_path}/merges").read().orderBy("step").toPandas().groupby("linkage")
     groups = ingredient_scores.groupby(result["group_no"])
     means, sizes = groups.mean().to_numpy(), groups.size().to_numpy()
     assert len(means) == 256
     assert (distances(ingredient_scores.to_numpy(), means).argmin(axis=1) == result["group_no"]).mean() >= 0.97
     for linkage in LINKAGES:
-        sides = last_merge_sides(merge_tree(means, sizes, linkage), result["group_no"].iloc[0])
+        tree = merge_tree(means, sizes, linkage)
+        assert list(merges.get_group(linkage)["height"]) == pytest.approx([merge.height for merge in tree])
+        sides = last_merge_sides(tree, result["group_no"].iloc[0])
         assert list(result[f"{linkage}_cluster"]) == [sides[group] for group in result["group_no"]]
 
 
@@ -164,7 +195,17 @@ def test_topics_report_exact_distances_and_are_settled(spark, rough, tmp_path):
     assert np.mean([own.argmin() == row.topic for row, own in zip(rows, squares)]) >= 0.96
     assert len({(texts[row.doc_id], row.topic) for row in rows}) == len({texts[row.doc_id] for row in rows})
     inertia = dict(StagedTable(spark, f"{tmp_path}/inertia").read().collect())
-    assert inertia[5] == pytest.approx(sum(row.distance**2 for row in rows), rel=0.05)
+    assert inertia[5] == pytest.approx(sum(row.distance**2 for row in rows))
+    assert sorted(inertia, key=inertia.get) == list(range(9, 1, -1))
+    cells = pd.DataFrame([(key, hash(term), weight) for key in vectors for term, weight in zip(counts[key], vectors[key])])
+    for k, members in StagedTable(spark, f"{tmp_path}/sweep").read().toPandas().groupby("k"):
+        sums = cells.merge(members, left_on=0, right_on="doc_id").groupby(["topic", 1])[2].sum()
+        explained = (sums**2).groupby("topic").sum() / members["topic"].value_counts()
+        assert len(explained) == k and inertia[k] == pytest.approx(len(members) - explained.sum())
+
+    words = StagedTable(spark, f"{tmp_path}/topic_words").read().where("topic = 0").orderBy("rank").collect()
+    totals = Counter(term for row in rows if row.topic == 0 for term in counts[row.doc_id].elements())
+    assert [(-word.n, word.term) for word in words] == sorted((-n, own) for own, n in totals.items() if own == str(own))[:100]
 
 
 def test_five_different_texts_get_five_topics(spark, tmp_path):

@@ -138,6 +138,8 @@ def test_graphs_beyond_the_size_limit_give_the_same_results_by_joins(table):
         loads += [(key, a, b, load, graph.components()[graph.at[a]]) for a, b, load in graph.load_rows()]
     assert_rows(paths.hop_distances(edges, max_packed=1), hops)
     assert_rows(paths.path_totals(edges, degrees(edges), max_packed=1).drop("squares"), totals)
+    sampled = table([(1, SMALL_GRAPHS[1][0][0])], "graph bigint, node string")
+    assert_rows(paths.path_totals(edges, sampled, max_packed=1), paths.path_totals(edges, sampled).collect())
     assert_rows(paths.edge_betweenness(edges, max_packed=1), loads)
     assert_rows(eigenvector.eigenvector_centrality(edges, 7, max_task_edges=1), influence)
 
@@ -170,7 +172,7 @@ def test_power_iteration_by_joins_may_stop_early_and_splits_hubs(table, costars,
     edges = table([(0, *edge) for edge in costars.edges], "graph int, a bigint, b bigint")
     values = zip(costars.nodes, costars.eigenvector(), costars.degree)
     expected = [(0, node, value) for node, value, degree in values if degree]
-    assert_rows(eigenvector.eigenvector_centrality(edges, 100, max_task_edges=0), expected, 2e-8)
+    assert_rows(eigenvector.iterate_by_joins(edges, 100, tolerance=1e-9), expected, 2e-8)
 
 
 def test_sampled_betweenness_keeps_its_error_bounds(spark, rough, costars):

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyloom.execution import shared_root
-from tallyloom.plans import activity, catalog, leaves, markets, rentals, transit
+from tallyloom.plans import activity, catalog, corpus, leaves, markets, rentals, transit
 from tallyloom.sources import files
 from tallyloom.sources.tables import StagedTable, query_tables, read_table
 from tests.support import assert_rows, given_tables, run_sql
@@ -24,7 +24,7 @@ def test_csv_round_trip_is_exact(spark, table, tmp_path, sep):
     texts = [None, *map("".join, itertools.product(awkward, repeat=3))]
     rows = [(text, at, text) for at, text in enumerate(texts)]
     files.write_csv(table(rows, "a string, n int, b string"), f"{tmp_path}/csv", sep)
-    assert_rows(files.read_csv(spark, f"{tmp_path}/csv", "a string, n int, b string", sep), rows)
+    assert_rows(files.read_csv(spark, f"{tmp_path}/csv", "a string, n int, b string", sep, multiline=True), rows)
 
 
 def test_aligned_text(spark, tmp_path):
@@ -67,7 +67,34 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path):
     before = staged.read()
     assert_rows(staged.replace(before.where("id > 1")), [(2,), (3,)])
     assert before.count() == 3
-    assert_rows(query_tables(spark, "SELECT sum(id) FROM {numbers}", numbers=str(tmp_path)), [(5,)])
+
+
+def test_a_statement_names_staged_tables_without_touching_the_session(spark, tmp_path):
+    StagedTable(spark, f"{tmp_path}/numbers").replace(spark.range(4))
+    statement = "WITH odd AS (SELECT * FROM Numbers WHERE id % 2 = 1) SELECT id, '{x}' FROM odd ORDER BY id DESC;"
+    assert query_tables(spark, str(tmp_path), statement).collect() == [(3, "{x}"), (1, "{x}")]
+    assert not spark.catalog.tableExists("numbers")
+    with pytest.raises(ValueError):
+        query_tables(spark, str(tmp_path), "SELECT * FROM letters")
+
+
+def test_file_names_that_look_like_escapes_stay_apart(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    names = ["goods%41_08.csv", "goodsA_08.csv", "100% é_08.csv"]
+    for name in names:
+        (tmp_path / "raw" / name).write_text("n,day,o,h,l,c,v\n1,2011-05-01,1,1,1,1,1")
+    loaded = markets.load_quotes(spark, f"{tmp_path}/raw", f"{tmp_path}/table")
+    assert_rows(loaded.select("file_name", "series"), [(name, name.partition("_")[0]) for name in names])
+
+
+def test_text_files_decode_to_their_exact_content(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    texts = {-1: "\ufeff b\r\n\n😀 ", 20: "ab\n"}
+    for number, text in texts.items():
+        (tmp_path / "raw" / f"{number}.txt").write_bytes(text.encode())
+    corpus.encode_text_files(spark, f"{tmp_path}/raw", f"{tmp_path}/corpus")
+    expected = [(-1, 8, [5, 2, 4, 1, 0, 0, 6, 2], texts[-1]), (20, 3, [3, 4, 0], texts[20])]
+    assert_rows(corpus.decode_text_files(spark, f"{tmp_path}/corpus"), expected)
 
 
 def test_calendars_load_by_folder_and_ending_and_replace_the_table(spark, tmp_path):

@@ -101,6 +101,7 @@ def test_json_is_flattened_strictly(table):
         ' {"n": 2.0, "o": {"x": 1, "s": "\\u00e9", "b": true}, "other": 0} ': (True, 2, 1.0, "é", True),
         '{"n": 2.5, "o": {"x": "1", "s": 1, "b": "true"}}': (True, None, None, None, None),
         '{"n": 3000000000, "o": [1]}': (True, None, None, None, None),
+        '{"n": 1, "n": 4, "x": 1, "x": 2}': (True, 4, None, None, None),
         **dict.fromkeys(broken, (False, None, None, None, None)),
     }
     documents = table([(text, text) for text in expected], "text string, json string")

@@ -41,6 +41,8 @@ def test_negation_reaches_across_punctuation(table):
     negated = (1, 2.48 / 3.48, 1 / 3.48, 0.0, -1.48 / math.sqrt(1.48**2 + 15))
     expected = [negated, (2, 0.0, 1.0, 0.0, 0.0), (3, 0.0, 0.0, 0.0, 0.0), (4, 0.0, 0.0, 0.0, 0.0)]
     assert_rows(terms.sentiment(reviews, "text", {"good": 2}, ["not"]), expected)
+    lexicon = table([("good", 2.0)], "word string, valence double")
+    assert_rows(terms.sentiment(reviews.union(reviews), "text", lexicon, ["not"]), 2 * expected)
 
 
 @pytest.mark.parametrize("size", [1, 4])

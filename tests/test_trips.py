@@ -1,6 +1,7 @@
 """The trip store and the queries on it. All people and rides are made up for the tests."""
 
 import math
+from datetime import date
 
 import pytest
 
@@ -55,13 +56,13 @@ def test_ingest_reports_every_row_and_is_repeatable(store, table):
 
 
 def test_a_stop_between_drivers_and_trips_stores_nothing_twice(spark, table, tmp_path, monkeypatch):
-    store, feed = TripStore(spark, str(tmp_path)), table([ride(1, "ışık, Nia")], schemas.TRIP_FEED)
+    store, feed = TripStore(spark, str(tmp_path)), table([ride(1, "ışık, NIA")], schemas.TRIP_FEED)
     store.load(locations=table(PLACES, schemas.LOCATION_NAMES))
     with monkeypatch.context() as stopped, pytest.raises(TypeError):
         stopped.setattr(store.trips, "append", None)
         store.ingest(feed)
     store.ingest(feed)
-    assert_rows(store.drivers.read(), [(1, "Nia", "ışık")])
+    assert_rows(store.drivers.read(), [(1, "Nia", "Işık")])
     assert_rows(store.trips.read(), [stored(1)])
 
 
@@ -136,3 +137,26 @@ def test_the_export_is_in_id_order_across_files(spark, tmp_path, many_partitions
     ids = [int(line.partition(",")[0]) for _, *lines in parts for line in lines]
     assert len(parts) > 1
     assert ids == sorted(ids)
+
+
+def test_an_export_can_be_repeated_in_the_same_folder(spark, tmp_path):
+    first, second = (trips.trips_export(spark, given_tables("sf0.001"), str(tmp_path)) for _ in range(2))
+    assert_rows(second, first.collect())
+
+
+def test_a_one_day_feed_reads_neither_other_days_nor_the_highest_ids(spark, table, tmp_path, many_partitions, monkeypatch):
+    store = TripStore(spark, str(tmp_path))
+    store.load(
+        trips=table([stored(n, day=n % 28 + 1, fare=float(n)) for n in range(1, 561)], schemas.TRIPS),
+        drivers=table([(1, "Ana", "Del Mar")], schemas.DRIVERS),
+        locations=table(PLACES, schemas.LOCATION_NAMES),
+    )
+    one_day = store.trips.on_days([date(2023, 1, 2)])
+    assert len(one_day.collect()) == 20
+    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 560 / 3
+
+    monkeypatch.setattr(store.trips, "read", None)
+    feed = table([ride(1, "Del Mar, Ana", fare=29.0), ride(2, "Del Mar, Ana", fare=30.0)], schemas.TRIP_FEED)
+    assert_rows(store.ingest(feed).drop("reason"), [(1, "duplicate", None), (2, "added", 561)])
+    assert store.trips.highest_ids() == {"trip_id": 561, "driver_id": 1}
