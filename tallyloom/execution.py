@@ -68,10 +68,19 @@ def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> in
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def scan_task_count(df: DataFrame) -> int:
+    """Tasks for a scan if each reads the usual 128 MB, and at least one per core."""
+    return min(task_count(df.sparkSession, _estimated_bytes(df), _BYTES_PER_SCAN_TASK), 2**31 - 1)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows of a scan over all cores, if its files are too few and too small to occupy them."""
     cores = task_count(df.sparkSession)
-    is_small = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < cores * _BYTES_PER_SCAN_TASK
+    is_small = _estimated_bytes(df) < cores * _BYTES_PER_SCAN_TASK
     return df.repartition(cores) if is_small and 0 < len(df.inputFiles()) < cores else df
 
 
