@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import spread, task_count
+from tallyloom.execution import spread, spread_by, task_count
 from tallyloom.functions.columns import ColumnLike
 from tallyloom.llm.arrays import as_lists
 from tallyloom.llm.bk_trees import Forest
@@ -97,8 +97,8 @@ def _shard_forests(fingerprints: DataFrame, masks: list[int], n_nodes: int, node
     sizes = nodes.groupBy("shard").agg(F.ceil(F.count("*") / nodes_per_forest).alias("n_pieces"))
     nodes = nodes.join(store(sizes.where(F.col("n_pieces") > 1)), "shard", "left")
     piece = F.pmod(F.xxhash64("fingerprint", "key"), F.coalesce("n_pieces", F.lit(1)))
-    pieces = nodes.select("shard", piece.alias("piece"), "key", "fingerprint").groupBy("shard", "piece")
-    return store(pieces.applyInArrow(_grow_forest, _FOREST_SCHEMA))
+    pieces = spread_by(nodes.select("shard", piece.alias("piece"), "key", "fingerprint"), "shard", "piece")
+    return store(pieces.groupBy("shard", "piece").applyInArrow(_grow_forest, _FOREST_SCHEMA))
 
 
 def _search_forests(max_distance: int, batches: Batches) -> Batches:
