@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,23 +15,30 @@ from tallyloom.session import build_session
 
 SHOWN_ROWS = 20
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in ``plans`` that take a session first and return a DataFrame."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """A module's own public functions that take a session first and return a DataFrame."""
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_job = next(iter(signature.parameters), None) == "spark" and signature.return_annotation is DataFrame
-            if is_job and function.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_job = next(iter(signature.parameters), None) == "spark" and signature.return_annotation is DataFrame
+        if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
+            jobs[name] = function
     return jobs
 
 
-def _parser() -> argparse.ArgumentParser:
+def find_jobs() -> Jobs:
+    """The jobs of all modules in ``plans``."""
+    names = [found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    return {name: job for module in map(importlib.import_module, names) for name, job in jobs_of(module).items()}
+
+
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyloom", description="Run one job and show or store its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -49,8 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(command_line))
+def main(command_line: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    arguments = vars(_parser(jobs or find_jobs()).parse_args(command_line))
     job, result_dir = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)

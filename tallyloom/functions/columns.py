@@ -30,4 +30,4 @@ def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside array lambdas Spark shares no subexpressions itself."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))

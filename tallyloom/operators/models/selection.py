@@ -58,9 +58,11 @@ def _fit_all(examples: DataFrame, ones: DataFrame, features: list[str], alphas:
     extended = f"coalesce(entries, array()) || array({entry(len(features), 'target')}, {entry(len(features) + 1, '1')})"
     rows = examples.join(sparse_rows(ones, "id", "feature", features), "id", "left").where(F.lit(bool(features)))
     cells = gram_cells(rows.withColumn("entries", F.expr(extended)), ["segment", "fold"])
-    paths = as_table(examples.select("segment", F.explode(F.array("fold", F.lit(_NO_FOLD))).alias("left_out")).distinct())
+    left_out = F.explode(F.array("fold", F.lit(_NO_FOLD))).alias("left_out")
+    paths = as_table(examples.select("segment", left_out).distinct())
     used = cells.join(paths, "segment").where(F.col("fold") != F.col("left_out"))
-    by_path = used.repartition(task_count(examples.sparkSession, 4 * paths.count()), *paths.columns).groupBy(paths.columns)
+    tasks = task_count(examples.sparkSession, 4 * paths.count())
+    by_path = used.repartition(tasks, *paths.columns).groupBy(paths.columns)
     return as_table(by_path.applyInArrow(lambda own: _path(own, features, alphas), from_arrow_schema(_FITS)))
 
 

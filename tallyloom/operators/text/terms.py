@@ -76,7 +76,9 @@ def _with_valences(worded: DataFrame, text: str, lexicon: Mapping[str, float] |
     return worded.withColumn("_hits", F.array_compact(F.transform("_words", hit)))
 
 
-def sentiment(df: DataFrame, text: str, lexicon: Mapping[str, float] | DataFrame, negations: Collection[str]) -> DataFrame:
+def sentiment(
+    df: DataFrame, text: str, lexicon: Mapping[str, float] | DataFrame, negations: Collection[str]
+) -> DataFrame:
     """Replace ``text`` by its ``neg, neu, pos`` shares and its ``compound`` score.
 
     A few words may be given as a mapping, which needs no shuffle. A real lexicon is a table (word, valence).

@@ -70,8 +70,10 @@ def score_clusterings(points: DataFrame, key: str, counts: Sequence[int], seed:
     return small_table(points.sparkSession, map(_scores, *parts, inside, outside), SCORES)
 
 
-def _scores(sizes: np.ndarray, means: np.ndarray, spreads: np.ndarray, inside: np.ndarray, outside: np.ndarray) -> tuple:
-    """One row of ``SCORES``. Per probe, ``inside`` and ``outside`` are its mean distances; the first is NaN if alone."""
+def _scores(
+    sizes: np.ndarray, means: np.ndarray, spreads: np.ndarray, inside: np.ndarray, outside: np.ndarray
+) -> tuple:
+    """One row of ``SCORES``. The probes' mean distances are ``inside``, NaN for a lone one, and ``outside``."""
     k, n, inertia = len(sizes), int(sizes.sum()), spreads[:, 0].sum()
     noise = ROUNDING_NOISE * np.abs(means).max()
     between = sizes @ ((means - sizes @ means / n) ** 2).sum(axis=1)

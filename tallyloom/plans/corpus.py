@@ -36,7 +36,7 @@ def _save_alphabet(texts: DataFrame, outputs: Outputs) -> list[int]:
 
 
 def encode_text_files(spark: SparkSession, source_dir: str, corpus_dir: str) -> DataFrame:
-    """Store the text files in ``source_dir``, numbered in their names, as ``sequences`` of ids with a ``vocabulary``."""
+    """Store the numbered text files in ``source_dir`` as ``sequences`` of character ids with their ``vocabulary``."""
     texts, outputs = read_whole_texts(spark, source_dir), Outputs(spark, corpus_dir, "encoded_corpus")
     ids = encode_characters("text", _save_alphabet(texts, outputs)).alias("ids")
     file_no = F.regexp_extract("file_name", r"(?:\A-)?[0-9]+", 0).try_cast("bigint").alias("file_no")

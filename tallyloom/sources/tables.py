@@ -30,7 +30,8 @@ def query_tables(spark: SparkSession, staging_dir: str, statement: str) -> DataF
     The names hold for this query alone, so the session's own views and tables are left as they are.
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(staging_dir)
-    names = [entry.getPath().getName() for entry in root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)]
+    entries = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    names = [entry.getPath().getName() for entry in entries]
     mentioned = set(re.findall(r"\w+", statement.lower()))
     staged = {name: StagedTable(spark, f"{staging_dir}/{name}") for name in names if name.lower() in mentioned}
     tables = {name: table.read() for name, table in staged.items() if table.exists()}

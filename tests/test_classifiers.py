@@ -144,7 +144,8 @@ def test_a_later_grid_setting_wins_where_only_it_can_learn_the_rule(table):
     rows = [(n, [float(a), float(b)], int(a != b), n % 2 + 1) for n, (a, b) in enumerate(bits)]
     examples = table(rows, "id int, vector array<double>, label int, fold int")
     grid = [ForestSetting(5, 1, 1), ForestSetting(6, 3, 100), ForestSetting(7, 3, 1), ForestSetting(8, 4, 1)]
-    forest = tune_forest(examples, Shape(240, 2, 2), RandomForestClassifier(featureSubsetStrategy="all", seed=1), grid, 2)
+    classifier = RandomForestClassifier(featureSubsetStrategy="all", seed=1)
+    forest = tune_forest(examples, Shape(240, 2, 2), classifier, grid, folds=2)
     assert (len(forest.roots), forest.depth) == (7, 3)
 
 

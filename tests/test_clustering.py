@@ -63,7 +63,8 @@ def test_a_vocabulary_wider_than_the_block_is_decomposed_exactly(table, monkeypa
     _, values, axes = np.linalg.svd(matrix, full_matrices=False)
     amounts = (matrix @ axes.T).var(axis=0) if of_variance else values**2
     assert found.n_kept == (amounts.cumsum() < 0.99 * amounts.sum()).sum() + 1
-    assert len(found.blocks) > of_variance and found.energies[: found.n_kept] == pytest.approx(values[: found.n_kept] ** 2)
+    assert len(found.blocks) >= (2 if of_variance else 1)
+    assert found.energies[: found.n_kept] == pytest.approx(values[: found.n_kept] ** 2)
     for max_broadcast in (0, 10**6):
         scores = [(key, list(map(abs, vector))) for key, vector in found.project(max_broadcast).collect()]
         assert_rows(scores, enumerate(np.abs(matrix @ axes[: found.n_kept].T).tolist()), 1e-5)
@@ -197,7 +198,7 @@ def test_topics_report_exact_distances_and_are_settled(spark, rough, tmp_path):
     inertia = dict(StagedTable(spark, f"{tmp_path}/inertia").read().collect())
     assert inertia[5] == pytest.approx(sum(row.distance**2 for row in rows))
     assert sorted(inertia, key=inertia.get) == list(range(9, 1, -1))
-    cells = pd.DataFrame([(key, hash(term), weight) for key in vectors for term, weight in zip(counts[key], vectors[key])])
+    cells = pd.DataFrame([(key, hash(term), own) for key in vectors for term, own in zip(counts[key], vectors[key])])
     for k, members in StagedTable(spark, f"{tmp_path}/sweep").read().toPandas().groupby("k"):
         sums = cells.merge(members, left_on=0, right_on="doc_id").groupby(["topic", 1])[2].sum()
         explained = (sums**2).groupby("topic").sum() / members["topic"].value_counts()
@@ -205,7 +206,8 @@ def test_topics_report_exact_distances_and_are_settled(spark, rough, tmp_path):
 
     words = StagedTable(spark, f"{tmp_path}/topic_words").read().where("topic = 0").orderBy("rank").collect()
     totals = Counter(term for row in rows if row.topic == 0 for term in counts[row.doc_id].elements())
-    assert [(-word.n, word.term) for word in words] == sorted((-n, own) for own, n in totals.items() if own == str(own))[:100]
+    commonest = sorted((-n, term) for term, n in totals.items() if isinstance(term, str))[:100]
+    assert [(-word.n, word.term) for word in words] == commonest
 
 
 def test_five_different_texts_get_five_topics(spark, tmp_path):

@@ -48,4 +48,5 @@ def test_a_hot_key_is_split(pairs, is_split, operator):
 
 def test_a_busy_driver_is_split(spark, rough, is_split):
     feed, drivers, locations = (read_table(spark, rough, name) for name in ("trip_feed", "drivers", "locations"))
-    assert is_split(resolve_feed(feed.repartition(8), drivers, F.broadcast(locations)).select("feed_index", "driver_id"))
+    resolved = resolve_feed(feed.repartition(8), drivers, locations)
+    assert is_split(resolved.select("feed_index", "driver_id"))

@@ -69,7 +69,8 @@ def test_tags_come_from_every_menu(spark, tmp_path):
 def test_episodes_need_a_code_and_a_detail_page_and_are_staged_once(spark, tmp_path):
     listing = """<a class="card new" href="../show/1"><i class="title">S9E9 &amp; É</i> S3E16</a>
     <p class=card><a href=/show/2>Special</a><i class=title>S1E1</i></p><p class=card><a href=/show/3>S1E2</a></p>"""
-    details = "<ul class=menu><li>x</ul><ul class='a facts'><li>B</li><li> b </li><li></li><li>&lt;</li></ul><ol class=facts>"
+    details = """<ul class=menu><li>x</ul>
+    <ul class='a facts'><li>B</li><li> b </li><li></li><li>&lt;</li></ul><ol class=facts>"""
     pages = [("http://a.org/list/1", listing), ("http://a.org/show/1", details), ("http://a.org/show/2", details)]
     for rows in (pages, []):
         write_table(tmp_path, "pages", "url string, html string", rows)
@@ -83,7 +84,8 @@ def test_articles_are_searched_from_the_stored_index(spark, rough, tmp_path):
     staged = {row.page_id: row for row in StagedTable(spark, f"{tmp_path}/service/articles").read().collect()}
     texts = [(key, " ".join(filter(None, row[2:]))) for key, row in staged.items()]
     (tmp_path / "benchmark.parquet").symlink_to(f"{rough}/benchmark.parquet")
-    _, hits = run_sql(write_table(tmp_path, "documents", "doc_id bigint, text string", texts), search_sql.SEARCH_DOCUMENTS)
+    as_documents = write_table(tmp_path, "documents", "doc_id bigint, text string", texts)
+    _, hits = run_sql(as_documents, search_sql.SEARCH_DOCUMENTS)
     assert_rows(found, [(*hit[:3], staged[hit[2]].title, staged[hit[2]].url, hit[3]) for hit in hits])
 
     best = search.search_articles(spark, f"{tmp_path}/service", f"{tmp_path}/benchmark.parquet", results=1).collect()

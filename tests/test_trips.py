@@ -144,7 +144,7 @@ def test_an_export_can_be_repeated_in_the_same_folder(spark, tmp_path):
     assert_rows(second, first.collect())
 
 
-def test_a_one_day_feed_reads_neither_other_days_nor_the_highest_ids(spark, table, tmp_path, many_partitions, monkeypatch):
+def test_a_one_day_feed_reads_only_that_part_of_the_store(spark, table, tmp_path, many_partitions, monkeypatch):
     store = TripStore(spark, str(tmp_path))
     store.load(
         trips=table([stored(n, day=n % 28 + 1, fare=float(n)) for n in range(1, 561)], schemas.TRIPS),

@@ -26,15 +26,17 @@ def kitchen(tmp_path):
         (2, 2, 0, 0, "unromantic", "Tue Apr 01 12:00:00 -0500 2014"),
         (3, 1, 4, 1, None, "Fri Feb 07 12:00:00 -0500 2014"),
     ]
-    write_table(tmp_path, "recipes", "recipe_id bigint, title string, publisher string", [(1, "Pie", "P"), (2, "(Tea)", "P")])
-    write_table(tmp_path, "venues", "venue_id bigint, city string, checkins string", [(1, "X", "2014-02-03 10:00:00, x")])
+    recipes, checkins = [(1, "Pie", "P"), (2, "(Tea)", "P")], [(1, "X", "2014-02-03 10:00:00, x")]
+    write_table(tmp_path, "recipes", "recipe_id bigint, title string, publisher string", recipes)
+    write_table(tmp_path, "venues", "venue_id bigint, city string, checkins string", checkins)
     return write_table(tmp_path, "reviews", REVIEWS, reviews)
 
 
 def test_occurrences_and_waiting_times(spark, tmp_path):
     histories = {1: ["view", "purchase", "view", "view", "purchase"], 2: ["purchase", "view", "purchase"]}
-    rows = [(at, datetime(2020, 1, 1 + at), user, kind) for user, own in histories.items() for at, kind in enumerate(own)]
-    folder = write_table(tmp_path, "events", "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string", rows)
+    rows = [(n, datetime(2020, 1, 1 + n), user, kind) for user, own in histories.items() for n, kind in enumerate(own)]
+    schema = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string"
+    folder = write_table(tmp_path, "events", schema, rows)
     views = [("view", 1, 2, 1.5, 1.25), ("view", 2, 1, 3.0, 1.25), ("view", 3, 1, 4.0, 1.25)]
     purchases = [("purchase", 1, 2, 1.5, 2.5), ("purchase", 2, 2, 4.0, 2.5)]
     assert_rows(events.event_nth_occurrence(spark, folder), views + purchases)
@@ -42,8 +44,10 @@ def test_occurrences_and_waiting_times(spark, tmp_path):
 
 
 def test_carry_returns(spark, tmp_path):
-    rows = [("ratehome_08_to_22.csv", 1, "2022-09-30", 25.0), ("ratex", 1, "2022-08-01", 5.0), ("ratex", 2, "2022-10-01", -100.0)]
-    folder = write_table(tmp_path, "quotes", "file_name string, line_no int, quote_date string, close_price double", rows)
+    rows = [("ratehome_08_to_22.csv", 1, "2022-09-30", 25.0)]
+    rows += [("ratex", 1, "2022-08-01", 5.0), ("ratex", 2, "2022-10-01", -100.0)]
+    schema = "file_name string, line_no int, quote_date string, close_price double"
+    folder = write_table(tmp_path, "quotes", schema, rows)
     expected = [(date(2022, 9, 1), 5.0, 25.0, math.log(1.05) / 1.25), (date(2022, 10, 1), -100.0, 25.0, None)]
     assert_rows(markets.quotes_carry_return(spark, folder).drop("file_name"), expected)
 
