@@ -45,7 +45,7 @@ class Forest(NamedTuple):
         order = np.argsort(np.concatenate(edges))
         return cls(keys, fingerprints, np.concatenate(edges)[order], np.concatenate(children)[order])
 
-    def search(self, keys: np.ndarray, fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def search(self, keys: np.ndarray, fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Level by level, the positions of the probes and of the nodes within ``radius`` in the tree of their key.
 
         By the triangle inequality only edges within ``radius`` of a probe's distance to the node can lead to a match.

@@ -61,7 +61,7 @@ class BloomCascade:
         """Encode the ``key`` values of ``listed`` against all those of ``universe``. Nulls and repeats are ignored.
 
         The first level is made so selective that it lets about as many other keys through as are listed. The whole
-        cascade thus takes about 1.44 * (log2(universe / listed) + 5) bits per listed key, under 10 bytes for any corpus,
+        cascade thus takes about 1.44 * (log2(universe / listed) + 5) bits per listed key, which stays under 10 bytes,
         and of the universe only those few keys are ever shuffled.
         """
         inside, outside = store(listed.select("key").dropna().distinct()), universe.select("key").dropna()
@@ -77,7 +77,7 @@ class BloomCascade:
         return cls(levels)
 
     def contains(self, key: Column) -> Column:
-        """Whether a key is listed; a null key is not. The levels are literals of the expression, so there is no join."""
+        """Whether a key is listed; a null key is not. The levels are literals, so there is no join."""
         answer = F.when(key.isNull(), False)
         for level in self.levels:
             answer = answer.when(~level.passes(key), level.depth % 2 == 1)

@@ -123,7 +123,9 @@ class MerkleTrees:
         )
 
 
-def audit_replicas(replicas: Mapping[str, DataFrame], leaf_bytes: int = LEAF_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
+def audit_replicas(
+    replicas: Mapping[str, DataFrame], leaf_bytes: int = LEAF_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """The state of every copy of every record: the ``findings`` of the replicas' trees, and all others as ``intact``.
 
     The columns are replica, archive, offset, length, record_id, page_id, url, status and repair_from. A missing copy

@@ -17,6 +17,7 @@ from tallyloom.execution import spread
 from tallyloom.functions.columns import ColumnLike
 from tallyloom.llm.documents import or_empty
 from tallyloom.operators.batches import to_matrix
+from tallyloom.operators.sampling import draw
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 12_000
@@ -111,23 +112,24 @@ class LanguageModel:
         return sums / np.maximum(counts, 1)[:, None], counts
 
 
-def _draw_examples(labelled: DataFrame, max_documents: int, subwords_per_example: int) -> pa.Table:
+def _draw_examples(labelled: DataFrame, max_documents: int, subwords_per_example: int, seed: int) -> pa.Table:
     """A repeatable sample with about equally many texts per language, each as subwords drawn from all over it."""
 
     @F.arrow_udf("array<int>")
-    def draw(texts: pa.Array) -> pa.Array:
+    def draw_subwords(texts: pa.Array) -> pa.Array:
         found = (subwords(text.as_py()) for text in texts)
         drawn = [np.random.default_rng(len(own)).choice(own, subwords_per_example) for own in found]
         return pa.array([own.astype(np.int32) for own in drawn], pa.list_(pa.int32()))
 
-    rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), or_empty("text").alias("text"))
+    rows = labelled.select(F.col("lang").cast("string"), or_empty("text").alias("text")).dropna()
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_documents)
     share = max_documents / F.count("*").over(Window.partitionBy()) / F.col("count")
     return (
         rows.join(F.broadcast(sizes.select("lang", share.alias("share"))), "lang")
-        .withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53 / F.col("share"))
+        .withColumn("lot", draw(["text"], seed) / F.col("share"))
         .where((F.col("lot") < 1) & F.col("text").rlike(_LETTER.pattern))
-        .select("lang", "lot", draw("text").alias("subwords"))
+        .distinct()
+        .select("lang", "lot", draw_subwords("text").alias("subwords"))
         .orderBy("lot", "lang")
         .limit(max_documents)
         .toArrow()
@@ -171,10 +173,10 @@ def fit_language_model(
     """Learn from ``text`` and ``lang`` alone. Rows with a null label or without a letter are not used.
 
     The sample holds at most ``max_documents`` rows of ``subwords_per_example`` subwords, however large the table.
-    Every fifth of a language is kept from the descent and calibrates the scores. Repeated rows count again, and the
+    Every fifth of a language is kept from the descent and calibrates the scores. Repeated rows count once, and the
     result does not depend on the partitioning. Without a usable row the model knows no language.
     """
-    sample, random = _draw_examples(labelled, max_documents, subwords_per_example), np.random.default_rng(seed)
+    sample, random = _draw_examples(labelled, max_documents, subwords_per_example, seed), np.random.default_rng(seed)
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
     # Embeddings start at zero, so that subwords which training never meets speak for no language.
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)

@@ -147,7 +147,7 @@ def leaf_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, with character references decoded and white space collapsed."""
     cutter = _BlockCutter()
     # Browsers read a marked section as a comment, whereas Python's parser raises on an unknown one.
-    cutter.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    cutter.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     # What the parser still holds back at the end is either text or a tag or comment that was cut off.
     if not re.match("<[A-Za-z/!?]", cutter.rawdata):
         cutter.close()

@@ -113,7 +113,8 @@ def _split_into_bands(stretches: DataFrame, width: int, length: int) -> DataFram
     lead, band, content = F.col("lead"), F.col("band"), F.col("bytes")
     last_lead = lead - (F.length(content) - length)
     nearest, farthest = F.greatest(last_lead, band), F.least(lead, band + width - 1)
-    return stretches.withColumn("band", F.explode(F.sequence(last_lead - last_lead % width, lead, F.lit(width)))).select(
+    bands = F.sequence(last_lead - last_lead % width, lead, F.lit(width))
+    return stretches.withColumn("band", F.explode(bands)).select(
         *IDENTITY,
         (F.col("start") + lead - farthest).alias("start"),
         F.xxhash64(band, F.substring(content, lead - band + 1, length - width + 1)).alias("key"),

@@ -93,7 +93,7 @@ def _shard_forests(fingerprints: DataFrame, masks: list[int], n_nodes: int, node
     """One row of trees per shard. A shard that many near copies crowd is cut into pieces of the usual size."""
     keys = F.array(*[F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks])
     n_shards = 2 * n_nodes // nodes_per_forest + 1
-    nodes = fingerprints.select("fingerprint", F.explode(keys).alias("key")).withColumn("shard", F.pmod("key", n_shards))
+    nodes = fingerprints.withColumn("key", F.explode(keys)).withColumn("shard", F.pmod("key", n_shards))
     sizes = nodes.groupBy("shard").agg(F.ceil(F.count("*") / nodes_per_forest).alias("n_pieces"))
     nodes = nodes.join(store(sizes.where(F.col("n_pieces") > 1)), "shard", "left")
     piece = F.pmod(F.xxhash64("fingerprint", "key"), F.coalesce("n_pieces", F.lit(1)))

@@ -38,7 +38,7 @@ class _Text:
 def _multikey_quicksort(text: _Text, starts: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rank of each suffix's group, and whether that group is left to a trie.
 
-    Each round splits every group into the suffixes below, at and above a pivot key. The middle ones go on to their
+    Each pass splits every group into the suffixes below, at and above a pivot key. The middle ones go on to their
     next key.
     """
     ranks, is_deep = np.zeros(len(starts), np.int64), np.zeros(len(starts), bool)

@@ -63,7 +63,9 @@ def _mark_matches(item: _Side, doc: _Side, length: int) -> list[Tile]:
     return tiles
 
 
-def greedy_tiles(item_tokens: np.ndarray, doc_tokens: np.ndarray, doc_positions: np.ndarray, min_match: int) -> list[Tile]:
+def greedy_tiles(
+    item_tokens: np.ndarray, doc_tokens: np.ndarray, doc_positions: np.ndarray, min_match: int
+) -> list[Tile]:
     """Cover an item with runs of a document, the longest first, using no token of either twice.
 
     Tokens are 64-bit integers. The document may be given in excerpts, and no tile crosses a gap in its positions.

@@ -5,10 +5,12 @@ that the listed rules have. The keys of all URLs are the cascade's universe, so
 are neither joined nor shuffled.
 """
 
+import json
 import math
+import string
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike
@@ -19,27 +21,32 @@ ALLOW, BLOCK = "allow", "block"
 # A cascade of this many rules stays under 10 MB.
 RULES_PER_CASCADE = 1_000_000
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_RULES = "array<struct<verdict: string, host: string, path: string>>"
+_SHAPES = "array<struct<n_labels: int, path_length: int>>"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
+def _ascii_lower(text: ColumnLike) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def host_and_path(url: ColumnLike) -> tuple[Column, Column]:
     """A URL's host, with A to Z lower-cased, and its path. Both are empty if it is null or has no ``://``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path from there to ``?`` or ``#``.
     """
     host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
-    return F.translate(host, _UPPER, _LOWER), path
+    return _ascii_lower(host), path
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules, given as (verdict, host, path), as a table."""
     rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
-    return spark.range(0, 1, 1, 1).select(F.inline(rows.cast("array<struct<verdict: string, host: string, path: string>>")))
+    return spark.range(0, 1, 1, 1).select(F.inline(rows.cast(_RULES)))
 
 
 def _checked(rules: DataFrame) -> DataFrame:
-    host, path = F.translate("host", _UPPER, _LOWER), or_empty("path")
+    host, path = _ascii_lower("host"), or_empty("path")
     can_fit = F.col("verdict").isin(ALLOW, BLOCK) & host.rlike("^[^/]+$") & ((path == "") | path.startswith("/"))
     return rules.where(can_fit).select(
         F.concat("verdict", host, path).alias("key"),
@@ -48,17 +55,17 @@ def _checked(rules: DataFrame) -> DataFrame:
     )
 
 
-def _would_fit(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
+def _would_fit(host: Column, path: Column, shapes: list[Row]) -> Column:
     """All rules of the given shapes that would fit a URL, as structs in which the winner sorts highest."""
 
     def of_shape(shape: Column) -> Column:
-        domain = F.call_function("substring_index", host, F.lit("."), -shape[0])
-        rule = F.concat(domain, F.left(path, shape[1]))
+        domain = F.call_function("substring_index", host, F.lit("."), -shape["n_labels"])
+        rule = F.concat(domain, F.left(path, shape["path_length"])).alias("rule")
         precedence = F.length(rule).alias("length"), F.length(domain).alias("host_length")
-        verdicts = F.lit([ALLOW, BLOCK])
-        return F.transform(verdicts, lambda verdict: F.struct(*precedence, verdict.alias("verdict"), rule.alias("rule")))
+        return F.array(*[F.struct(*precedence, F.lit(verdict).alias("verdict"), rule) for verdict in (ALLOW, BLOCK)])
 
-    return F.flatten(F.transform(F.from_json(F.lit(str([list(shape) for shape in shapes])), "array<array<int>>"), of_shape))
+    listed = F.from_json(F.lit(json.dumps([shape.asDict() for shape in shapes])), _SHAPES)
+    return F.flatten(F.transform(F.filter(listed, lambda shape: shape["path_length"] <= F.length(path)), of_shape))
 
 
 def _key(rule: Column) -> Column:
@@ -94,8 +101,8 @@ def judge_urls(
         urls = store(urls) if share else urls
         own_rules = rules.where(F.pmod(F.hash("key"), n_passes) == share)
         urls = urls.withColumn("best", F.greatest("best", _best_listed(urls, own_rules)))
-    added = {"host": "host", "path": "path", "rule": "best.rule", "verdict": F.coalesce("best.verdict", F.lit(default))}
-    row = F.col("row")
+    verdict, row = F.coalesce("best.verdict", F.lit(default)), F.col("row")
+    added = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("best.rule"), "verdict": verdict}
     for name, value in added.items():
-        row = row.withField(name, F.col(value) if isinstance(value, str) else value)
+        row = row.withField(name, value)
     return urls.select(row.alias("row")).select("row.*")

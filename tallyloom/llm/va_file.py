@@ -43,7 +43,8 @@ def _usable(rows: DataFrame, key: str, component_type: str) -> DataFrame:
 def _dealt(rows: DataFrame, dimensions: int, name: str, n_groups: int) -> DataFrame:
     """The distinct rows, cut or padded with zeros to ``dimensions`` and dealt evenly into numbered groups."""
     vector = F.slice(F.concat("vector", F.array_repeat(F.lit(0), dimensions - F.size("vector"))), 1, dimensions)
-    return rows.distinct().select("id", vector.alias("vector"), F.pmod(F.xxhash64("id", "vector"), n_groups).alias(name))
+    group = F.pmod(F.xxhash64("id", "vector"), n_groups)
+    return rows.distinct().withColumns({name: group, "vector": vector})
 
 
 def _each_of(count: int) -> Column:
@@ -145,12 +146,12 @@ class VectorApproximationFile:
 
         def pack(group: pa.Table) -> pa.Table:
             block = Block.quantize(group["id"].to_numpy(), to_matrix(group["vector"]), n_cells)
-            arrays = {name: as_lists(values.ravel(), [values.size]) for name, values in vars(block).items()}
-            return pa.table({"block": group["block"][:1], **arrays})
+            lists = {name: as_lists(values.ravel(), [values.size]) for name, values in vars(block).items()}
+            return pa.table({"block": group["block"][:1], **lists})
 
-        schema = f"block bigint, ids array<bigint>, cells array<tinyint>, exact array<{self._type}>, edges array<double>"
+        arrays = f"ids array<bigint>, cells array<tinyint>, exact array<{self._type}>, edges array<double>"
         groups = _dealt(rows, self._dimensions, "block", self._n_blocks).groupBy("block")
-        self.blocks = store(groups.applyInArrow(pack, schema))
+        self.blocks = store(groups.applyInArrow(pack, f"block bigint, {arrays}"))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """For each of ``queries`` (query_id, vector) the k highest inner products: query_id, rank, vec_id, score.

@@ -108,7 +108,8 @@ def save_archives(archives: DataFrame, folder: str) -> None:
     """
     content, empty_member = F.col("content"), F.lit(zlib.compress(b"", wbits=_GZIP_WINDOW)[:-1])
     ends_in_zero = F.substring(content, -1, 1) == F.lit(b"\0")
-    body = F.when(ends_in_zero, F.substring(content, 1, F.length(content) - 1)).otherwise(F.concat(content, empty_member))
+    but_last_byte = F.substring(content, 1, F.length(content) - 1)
+    body = F.when(ends_in_zero, but_last_byte).otherwise(F.concat(content, empty_member))
     archives.select("archive", body.cast("string")).write.partitionBy("archive").text(folder, "none", lineSep="\0")
 
     spark = archives.sparkSession

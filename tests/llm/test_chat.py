@@ -28,7 +28,8 @@ def replay(events):
 def digests(turns):
     lines = "".join(f"{role}\n{text}\n" for role, text in turns)
     masked = "".join(text for role, text in turns if role == "assistant")
-    return len(turns), hashlib.sha256(lines.encode()).hexdigest(), len(masked), hashlib.sha256(masked.encode()).hexdigest()
+    whole, loss = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, masked))
+    return len(turns), whole, len(masked), loss
 
 
 def test_deltas_edits_and_regenerations_give_the_final_text_and_mask(table):
@@ -95,7 +96,7 @@ def test_an_empty_table_gives_no_rows(table):
     assert transcript_digests(format_chats(events_from_turns(table([], TURNS)))).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("##", "<b>", "<c>"), ("<a", "<ab", "<c>"), ("<a>", "\\b", "<c>"), ("<", "[b]", "[c]")])
+@pytest.mark.parametrize("markers", [("##",), ("<a", "<ab"), ("<a>", "\\b"), ("[",)])
 def test_markers_that_escaping_cannot_protect_are_refused(markers):
     with pytest.raises(ValueError):
         Template(*markers)

@@ -34,7 +34,7 @@ def naive_tiles(item, doc, min_match):
 
 def brute_force(docs, items, min_match, min_coverage):
     for doc_id, text in docs:
-        tiled = [(item_id, naive_tiles(item.split(), text.split(), min_match), len(item.split())) for item_id, item in items]
+        tiled = [(key, naive_tiles(item.split(), text.split(), min_match), len(item.split())) for key, item in items]
         covered = [(item_id, sum(tile[2] for tile in tiles) / size, tiles) for item_id, tiles, size in tiled]
         leaks = [leak for leak in covered if leak[1] >= min_coverage]
         yield doc_id, bool(leaks), len(leaks), *max(leaks, key=lambda leak: leak[1], default=(None, 0.0, None))
@@ -65,7 +65,8 @@ def test_verdicts_equal_brute_force_when_items_share_a_template(table, min_match
     docs += [(-number, fragment(words)) for number, words in enumerate(sources[:30], 1)]
     expected = list(brute_force(docs, items, min_match, min_coverage))
     assert 10 < sum(row[1] for row in expected) < len(docs)
-    assert_rows(find_contamination(table(docs, DOCS), table(items, ITEMS), min_match, min_coverage, filter_bits), expected)
+    found = find_contamination(table(docs, DOCS), table(items, ITEMS), min_match, min_coverage, filter_bits)
+    assert_rows(found, expected)
 
 
 def test_reordered_and_respelled_leaks_go_and_odd_rows_stay(table):

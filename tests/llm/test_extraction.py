@@ -17,16 +17,22 @@ from tests.llm.support import prose
 from tests.support import assert_rows, given_tables, write_table
 
 # In these pages [n] stands for n words of the article and {n} for n other words.
-DECLARED = """<header><h1>{2}</h1><nav><a href=/>{1}</a> <a href=/>{1}</a></nav></header><div id=cookieNotice><p>{25}</div>
-<main><article><header><h1>[7]</h1></header><p>[60]<p>[2]<div class="ad-slot">{12}</div><h2>[3]</h2><ul><li>[9]<li>[4]</ul>
-<form><p>{10}</p><button>{1}</button></form><blockquote>[20]</blockquote><section class=comments><article><p>{70}</article>
+DECLARED = """<header><h1>{2}</h1><nav><a href=/>{1}</a> <a href=/>{1}</a></nav></header>
+<div id=cookieNotice><p>{25}</div>
+<main><article><header><h1>[7]</h1></header><p>[60]<p>[2]<div class="ad-slot">{12}</div>
+<h2>[3]</h2><ul><li>[9]<li>[4]</ul>
+<form><p>{10}</p><button>{1}</button></form><blockquote>[20]</blockquote>
+<section class=comments><article><p>{70}</article>
 </section></article></main><aside><p>{50}</aside><footer><p>{20}</footer>"""
 NAMED = """<div class="navbar"><ul><li><a href=/>{1}</a><li><a href=/>{2}</a></ul></div><div class="row has-sidebar">
-<div class="post-body"><h1>[6]</h1><p>[80]</p><p>[5]</p><p>[40]</p></div><div id="comments"><div><b>{1}</b><p>{45}</p></div>
+<div class="post-body"><h1>[6]</h1><p>[80]</p><p>[5]</p><p>[40]</p></div>
+<div id="comments"><div><b>{1}</b><p>{45}</p></div>
 </div><div class="sidebar"><h3>{2}</h3><p>{30}</p></div></div><div class="site-footer">{15}</div>"""
-UNDECLARED = """<div class=a1><a href=/>{1}</a> | <a href=/>{1}</a> | <a href=/>{2}</a></div><div class=b7><div class=c2>
+UNDECLARED = """<div class=a1><a href=/>{1}</a> | <a href=/>{1}</a> | <a href=/>{2}</a></div>
+<div class=b7><div class=c2>
 <h1>[8]</h1><p>[70]</p><p>[25]</p><h2>[4]</h2><p>[90]</p><p>[12]</p></div><div class=d4><h3>{1}</h3><div><div>{2}</div>
-<p>{30}</p></div><div><div>{2}</div><p>{50}</p></div></div></div><div class=e5><h4>{2}</h4><ul><li><a href=/>{6}</a></li>
+<p>{30}</p></div><div><div>{2}</div><p>{50}</p></div></div></div>
+<div class=e5><h4>{2}</h4><ul><li><a href=/>{6}</a></li>
 <li><a href=/>{5}</a></li></ul></div><div class=f6>&copy; {10}</div>"""
 
 
@@ -37,7 +43,8 @@ def labeller(spark):
 
 def test_blocks_hold_the_decoded_text_and_nothing_else():
     page = """<!DOCTYPE html><title>No</title><style>p{}</style><script>var t="</p>no";</script><!-- no --><![no]>
-    <p>One&nbsp; &amp;\n t<b>w</b>o<br>three</i><P>&#x1F600; a < b &amp</div><noscript><p>no</noscript><td>end<a href="""
+    <p>One&nbsp; &amp;\n t<b>w</b>o<br>three</i><P>&#x1F600; a < b &amp</div>
+    <noscript><p>no</noscript><td>end<a href="""
     assert [block.text for block in leaf_blocks(page)] == ["One & two three", "😀 a < b &", "end"]
 
 
@@ -79,11 +86,13 @@ def test_held_out_pages_give_exactly_their_article(spark, labeller):
         assert page.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
 
 
-@pytest.mark.parametrize("layout, least_share", [(DECLARED, 1), (NAMED, 1), (UNDECLARED, 0.9)], ids=["tags", "names", "bare"])
+@pytest.mark.parametrize(
+    "layout, least_share", [(DECLARED, 1), (NAMED, 1), (UNDECLARED, 0.9)], ids=["tags", "names", "bare"]
+)
 def test_unseen_layouts_give_exactly_their_article(table, labeller, layout, least_share):
     dice, rows = random.Random(0), []
     for _ in range(40):
-        filled = re.sub(r"(?<=[\[{])\d+", lambda size: prose(dice, int(size[0]), "bb") + "." * (int(size[0]) > 9), layout)
+        filled = re.sub(r"(?<=[\[{])\d+", lambda n: prose(dice, int(n[0]), "bb") + "." * (int(n[0]) > 9), layout)
         rows.append((re.sub(r"[\[\]{}]", "", filled), " ".join(re.findall(r"\[(.*?)]", filled))))
     extracted = extract_main_text(table(rows, "html string, article string"), labeller)
     assert extracted.where(F.col("text") == F.col("article")).count() >= least_share * len(rows)
@@ -92,7 +101,8 @@ def test_unseen_layouts_give_exactly_their_article(table, labeller, layout, leas
 def test_null_huge_and_deep_pages(table, labeller):
     paragraph = prose(random.Random(1), 30) + "."
     huge = f"<nav><a href=/>Home</a></nav><article>{f'<p>{paragraph}</p>' * 6000}</article><footer>End</footer>"
-    expected = [(None, None, ""), (1, "", ""), (1, "", ""), (2, "<div>" * 20_000, ""), (3, huge, " ".join([paragraph] * 6000))]
+    expected = [(None, None, ""), (1, "", ""), (1, "", ""), (2, "<div>" * 20_000, "")]
+    expected.append((3, huge, " ".join([paragraph] * 6000)))
     pages = table([(*row[:2], "clashes") for row in expected], "page_id bigint, html string, text string")
     assert_rows(extract_main_text(pages, labeller), expected)
 

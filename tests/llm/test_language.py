@@ -24,7 +24,8 @@ def labelled_rows(seed, count, most_words=80):
 
 @pytest.fixture(scope="module")
 def model(table):
-    return fit_language_model(table([*labelled_rows(0, 400), (None, None, "aa"), (1, "12", "bb"), (2, "x", None)], LABELLED))
+    unusable = [(None, None, "aa"), (1, "12", "bb"), (2, "x", None)]
+    return fit_language_model(table(labelled_rows(0, 400) + unusable, LABELLED))
 
 
 def predictions(table, model, texts):
@@ -47,7 +48,8 @@ def test_unseen_texts_are_identified_and_the_scores_match_the_accuracy(table, mo
 
 def test_noisy_labels_lower_the_calibrated_scores(table):
     dice = random.Random(5)
-    noisy = [(*row[:2], row[2] if dice.random() < 0.7 else dice.choice(list(SYLLABLES))) for row in labelled_rows(2, 900)]
+    rows = labelled_rows(2, 900)
+    noisy = [(*row[:2], row[2] if dice.random() < 0.7 else dice.choice(list(SYLLABLES))) for row in rows]
     found = predictions(table, fit_language_model(table(noisy, LABELLED)), [row[1] for row in labelled_rows(3, 200)])
     assert np.mean([own.score for own in found]) == pytest.approx(0.8, abs=0.08)
 
@@ -86,7 +88,8 @@ def test_the_job_never_learns_from_held_out_labels(spark, tmp_path):
     held_out = {doc_id for doc_id, _, _ in rows if zlib.crc32(str(doc_id).encode()) % 3 == 1}
     poisoned = [(doc_id, text, "zz" if doc_id in held_out else lang) for doc_id, text, lang in rows]
     result = document_languages(spark, write_table(tmp_path, "documents", LABELLED, poisoned))
-    assert_rows(result.select("doc_id", "held_out", "lang_pred"), [(row[0], row[0] in held_out, row[2]) for row in rows])
+    expected = [(doc_id, doc_id in held_out, lang) for doc_id, _, lang in rows]
+    assert_rows(result.select("doc_id", "held_out", "lang_pred"), expected)
 
 
 def test_held_out_prose_of_the_given_documents_is_identified(spark):

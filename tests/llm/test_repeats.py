@@ -46,7 +46,7 @@ def test_suffix_ranks_equal_those_of_sorted_strings(depth):
 def test_repeats_equal_brute_force_however_the_keys_are_split(table, length, stretches_per_bucket):
     dice = random.Random(0)
     shared = [prose(dice, 60)[:size] for size in (40, 92, 98, 99, 100, 101, 350)] + ["é😀" * 30]
-    texts = ["".join(dice.choice([*shared, *shared, prose(dice, 3), str(number)]) for _ in range(6)) for number in range(150)]
+    texts = ["".join(dice.choice([*shared, *shared, prose(dice, 3), str(n)]) for _ in range(6)) for n in range(150)]
     texts += [None, "", "a" * 99, "a" * 100, "a" * 101, "a" * 70_000, "abc" * 500, shared[-2][:170], shared[-2][170:]]
     texts += [(long_text := prose(dice, 11_000 if stretches_per_bucket > 1000 else 50)), f"x{long_text}y"]
     rows = list(zip(dice.sample(range(-1000, 1000), len(texts)), texts))

@@ -90,7 +90,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(table, many_partition
 def test_odd_texts_get_the_brute_force_fingerprints_and_groups(spark, tmp_path):
     dice = random.Random(3)
     base = prose(dice, 900).split()
-    texts = [None, "", " \t\n", "One", "oNE", "É", "é", "a b", "a\x0bb", "a\xa0b", "a b c d e", "x " * 70_000, prose(dice, 70_000)]
+    texts = [None, "", " \t\n", "One", "oNE", "É", "é", "a b", "a\x0bb", "a\xa0b", "a b c d e"]
+    texts += ["x " * 70_000, prose(dice, 70_000)]
     texts += [" ".join([*base[:cut], "changed", *base[cut + 1 :]]) for cut in range(0, 900, 30)]
     rows = [(-number, text) for number, text in enumerate(texts)]
     assert_rows(document_near_duplicates(spark, write_table(tmp_path, "documents", DOCS, rows)), expected_groups(rows))

@@ -26,6 +26,7 @@ def test_the_cascade_is_exact_on_its_universe_where_one_filter_is_not(spark):
 
 
 def test_hosts_paths_and_winning_rules_of_odd_urls(spark, table):
+    long_host, long_path = "a." * 50_000 + "net", "/fr/" + "b" * 100_000
     expected = [
         ("https://WWW.Example.com/en/a?b/c#d", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
@@ -34,7 +35,7 @@ def test_hosts_paths_and_winning_rules_of_odd_urls(spark, table):
         ("http://example.com?/en/", "example.com", "", None, "allow"),
         ("x://net/es/://a.com/\n", "net", "/es/://a.com/\n", "net/es/", "block"),
         ("http://É.net:80/fr/", "É.net:80", "/fr/", None, "allow"),
-        (f"http://{'a.' * 50_000}net/fr/{'b' * 10**5}", "a." * 50_000 + "net", "/fr/" + "b" * 10**5, "net/fr/", "block"),
+        (f"http://{long_host}{long_path}", long_host, long_path, "net/fr/", "block"),
         *[(url, "", "", None, "allow") for url in (None, None, "", "example.com/en/")],
     ]
     pages = table([(row[0], 0) for row in expected], "url string, host int")
