@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from collections.abc import Sequence
 from html.parser import HTMLParser
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +22,19 @@ _TAG_NUMBERS = {tag: number for number, tag in enumerate(_BLOCK_LEVEL)}
 # The tags, and the words in classes, ids and roles, by which authors declare what a part of a page is for.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies discussion footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright disclaimer discussion feedback foot footer gdpr header legal login
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply
+    responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 STORY_WORDS = frozenset("article entry post story".split())
 MAIN_WORDS = frozenset("content main".split())
 UNDECLARED, IN_MAIN, IN_STORY, IN_ARTICLE, IN_FURNITURE = range(5)
 
-_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 58, 128, 17
+_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 58, 128, 21
 _OWN_TAG_BITS = len(_BLOCK_LEVEL)
 _NAME_BITS = 2 * len(_BLOCK_LEVEL)
+_HEADLINE_BIT = 1 << (_OWN_TAG_BITS + _TAG_NUMBERS["h1"])
 _PATH_BYTES = -(-(_NAME_BITS + _NAME_BUCKETS) // 8)
 N_FEATURES = 8 * _PATH_BYTES + _WORD_BUCKETS + _N_MEASURES
 
@@ -46,7 +48,9 @@ class Block(NamedTuple):
     """A run of text between block-level tags.
 
     ``path`` has a bit for each tag and hashed name above it, and ``region`` is the part of the page that the markup
-    puts it in. From the previous block, the way leads up ``climb`` elements and down ``descent``.
+    puts it in. From the previous block, the way leads up ``climb`` elements and down ``descent``. ``nesting`` is 1
+    beside the last headline, more in boxes within its parent, and 0 outside. ``family_share`` is the share of the
+    page's unlinked text that the block and its siblings hold.
     """
 
     text: str
@@ -55,15 +59,25 @@ class Block(NamedTuple):
     link_share: float
     climb: int
     descent: int
+    nesting: int
+    family_share: float = 0.0
 
 
 class _Element(NamedTuple):
+    """An open element. ``container`` is the most specific holder of the story around it.
+
+    ``family`` is a token that it shares with its siblings, and ``children`` the one that it hands down.
+    """
+
     tag: str
     path: int = 0
     own_tag: int = 0
-    region: int = UNDECLARED
-    region_of_headline: int = UNDECLARED
+    container: int = UNDECLARED
+    n_furniture: int = 0
+    in_story_header: bool = False
     depth: int = 0
+    family: object = None
+    children: object = None
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
@@ -73,25 +87,25 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))]
         is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
 
-    region = parent.region_of_headline if tag == "h1" else parent.region
-    region_of_headline = parent.region_of_headline
+    container, n_furniture, in_story_header = parent.container, parent.n_furniture, parent.in_story_header
+    names_story = not STORY_WORDS.isdisjoint(words)
     if is_hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
-        # The headline in an article's own header belongs to the article.
-        is_header = region != UNDECLARED and not is_hidden and (tag == "header" or "header" in words)
-        region, region_of_headline = IN_FURNITURE, region_of_headline if is_header else IN_FURNITURE
+        n_furniture += 1
+        in_story_header = "header" in (tag, *words) and (container != UNDECLARED or names_story) and not is_hidden
+    elif tag == "h1" and in_story_header:
+        n_furniture, in_story_header = n_furniture - 1, False
     elif tag == "main" or attributes.get("role") == "main":
-        region = region_of_headline = IN_MAIN
-    elif tag == "article":
-        region = region_of_headline = max(region, IN_ARTICLE)
-    elif not (STORY_WORDS | MAIN_WORDS).isdisjoint(words):
-        region = region_of_headline = max(region, IN_MAIN if STORY_WORDS.isdisjoint(words) else IN_STORY)
+        container, n_furniture, in_story_header = IN_MAIN, 0, False
+    elif tag == "article" or names_story or not MAIN_WORDS.isdisjoint(words):
+        container = max(container, IN_ARTICLE if tag == "article" else IN_STORY if names_story else IN_MAIN)
 
     path, own_tag, depth = parent.path, parent.own_tag, parent.depth
     for word in words:
         path |= 1 << (_NAME_BITS + zlib.crc32(word.encode()) % _NAME_BUCKETS)
     if tag in _TAG_NUMBERS:
         path, own_tag, depth = path | 1 << _TAG_NUMBERS[tag], 1 << (_OWN_TAG_BITS + _TAG_NUMBERS[tag]), depth + 1
-    return _Element(tag, path, own_tag, region, region_of_headline, depth)
+    families = (parent.children, object()) if tag in _TAG_NUMBERS else (parent.family, parent.children)
+    return _Element(tag, path, own_tag, container, n_furniture, in_story_header, depth, *families)
 
 
 class _BlockCutter(HTMLParser):
@@ -99,10 +113,10 @@ class _BlockCutter(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
+        self.blocks: list[tuple[Block, _Element]] = []
         self._open, self._n_open, self._n_unread = [_Element("")], Counter(), 0
         self._pieces, self._holders, self._link_chars = [], [], 0
-        self._last_depth = self._least_depth = 0
+        self._last_depth = self._least_depth = self._headline_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _TAG_NUMBERS and not self._n_unread:
@@ -135,10 +149,15 @@ class _BlockCutter(HTMLParser):
 
     def end_block(self) -> None:
         if self._holders:
-            text, holder = " ".join("".join(self._pieces).split()), min(self._holders, key=lambda own: own.region)
+            text, holder = " ".join("".join(self._pieces).split()), min(self._holders, key=attrgetter("n_furniture"))
             path, link_share = holder.path | holder.own_tag, min(self._link_chars / len(text), 1)
             way = self._last_depth - self._least_depth, holder.depth - self._least_depth
-            self.blocks.append(Block(text, path, holder.region, link_share, *way))
+            if self._least_depth < self._headline_depth - 1:
+                self._headline_depth = 0
+            if holder.own_tag == _HEADLINE_BIT:
+                self._headline_depth = holder.depth - bool(holder.path >> _TAG_NUMBERS["header"] & 1)
+            nesting = holder.depth - self._headline_depth + 1 if self._headline_depth else 0
+            self.blocks.append((Block(text, path, holder.container, link_share, *way, nesting), holder))
             self._last_depth = self._least_depth = holder.depth
         self._pieces, self._holders, self._link_chars = [], [], 0
 
@@ -152,22 +171,40 @@ def leaf_blocks(html: str) -> list[Block]:
     if not re.match("<[A-Za-z/!?]", cutter.rawdata):
         cutter.close()
     cutter.end_block()
-    return cutter.blocks
+    return _in_context(cutter.blocks)
+
+
+def _in_context(placed: list[tuple[Block, _Element]]) -> list[Block]:
+    """Add what only the whole page tells. Furniture around everything, the story included, is a mere wrapper."""
+    outermost = min((holder.n_furniture for _, holder in placed), default=0)
+    wraps_story = any(holder.container != UNDECLARED and holder.n_furniture == outermost for _, holder in placed)
+    sizes = Counter()
+    for block, holder in placed:
+        sizes[holder.family] += len(block.text) * (1 - block.link_share)
+    n_wrappers, total = outermost if wraps_story else 0, sizes.total() or 1
+    return [
+        block._replace(
+            region=IN_FURNITURE if holder.n_furniture > n_wrappers else block.region,
+            family_share=sizes[holder.family] / total,
+        )
+        for block, holder in placed
+    ]
 
 
 def describe(blocks: Sequence[Block]) -> np.ndarray:
-    """One row of ``N_FEATURES`` per block: its path bits, its hashed words scaled to unit length, and its measures."""
+    """One row of ``N_FEATURES`` per block: its path bits, its hashed words at a fixed length, and its measures."""
     paths = np.frombuffer(b"".join(block.path.to_bytes(_PATH_BYTES, "little") for block in blocks), np.uint8)
     hashes = [np.fromiter(map(zlib.crc32, block.text.encode().lower().split()), np.int64) for block in blocks]
     n_words = np.array([len(own) for own in hashes])
     cells = np.repeat(np.arange(len(blocks)), n_words) * _WORD_BUCKETS + np.concatenate(hashes) % _WORD_BUCKETS
     words = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1) / n_words[:, None]
 
-    texts, _, regions, link_share, climb, descent = zip(*blocks)
+    texts, _, regions, link_share, climb, descent, nesting, family_share = zip(*blocks)
     measures = [np.log1p(np.minimum(n_words, 400)) / 3, n_words <= 3, n_words >= 40, link_share]
-    measures += [[text[-1] in ".!?" for text in texts], ["©" in text for text in texts]]
+    measures += [[text[-1] in ".!?" for text in texts], [3 * ("©" in text) for text in texts]]
     measures += [np.greater(way, steps) for way in (climb, descent) for steps in range(3)]
+    measures += [2 * np.greater(nesting, steps) for steps in range(3)] + [3 * np.sqrt(family_share)]
     # The region sums up a whole path, so it weighs as much as several of a path's bits.
     measures += [6 * np.equal(regions, region) for region in range(IN_FURNITURE + 1)]
-    columns = [np.unpackbits(paths).reshape(len(blocks), -1), np.sqrt(words), np.array(measures).T]
+    columns = [np.unpackbits(paths).reshape(len(blocks), -1), np.sqrt(words) / 2, np.array(measures).T]
     return np.concatenate(columns, axis=1, dtype=np.float32)

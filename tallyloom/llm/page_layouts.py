@@ -15,7 +15,7 @@ from tallyloom.llm.page_blocks import Block, leaf_blocks
 # For each part of a page, the tag that declares it and the class names that are usual for it.
 _MARKUP = {
     "main": ("main", ["main", "content", "main-content", "container"]),
-    "article": ("article", ["post", "entry-content", "article-body", "story", "content", "text"]),
+    "article": ("article", ["post", "entry-content", "article-body", "story", "content", "main"]),
     "header": ("header", ["header", "masthead", "topbar"]),
     "menu": ("nav", ["menu", "navbar", "breadcrumbs", "share"]),
     "sidebar": ("aside", ["sidebar", "related", "widget"]),
@@ -44,7 +44,7 @@ class _Layout:
 
     def __init__(self, dice: random.Random, paragraphs: Sequence[list[str]]):
         self._dice, self._paragraphs, self._style = dice, paragraphs, dice.choices(_STYLES, [1, 1, 2])[0]
-        self._paragraph_tag = "p" if dice.random() < 0.8 else "div"
+        self._paragraph_tag, self._is_table = "p" if dice.random() < 0.75 else "div", dice.random() < 0.15
 
     def _maybe(self, chance: float, part: Callable[[], str]) -> str:
         return part() if self._dice.random() < chance else ""
@@ -73,8 +73,8 @@ class _Layout:
         tag, name = _MARKUP[kind][0] if style == "semantic" else "div", self._dice.choice(_MARKUP[kind][1])
         if style == "bare" or tag not in ("div", "section"):
             name = self._maybe(0.6, lambda: "".join(self._dice.choices(string.ascii_lowercase, k=5)))
-        if style == "bare" and self._dice.random() < 0.15:
-            tag = "section"
+        if style == "bare":
+            tag = self._dice.choices(["div", "section", "td"], [6, 1, 20 * self._is_table])[0]
         inner = self._maybe(0.15, lambda: f"<div>{inner}</div>") or inner
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -162,11 +162,13 @@ class _Layout:
             interlude = self._dice.choice([self._advert, self._advert, self._form, self._menu, *asides])
             return (self._line(passages, "section div") if has_sections else passages) + self._maybe(0.25, interlude)
 
-        headline = self._maybe(0.9, lambda: self._main_text(1, 14, "h1 h1 h1 h2"))
+        headline_tags = "h1 h1 h1 h2" if self._paragraph_tag == "p" else "h1 h2 div div"
+        headline = self._maybe(0.9, lambda: self._main_text(2, 14, headline_tags))
         if headline.startswith("<h1") and self._style == "semantic":
             headline = self._line(headline, "header span span")
         ending = self._maybe(0.2, self._dice.choice(endings))
-        return self._box("article", headline + self._several(1, 4, section) + ending)
+        body = headline + (self._maybe(0.12, self._passage) or self._several(1, 3, section)) + ending
+        return self._maybe(0.85, lambda: self._box("article", body)) or body
 
     def page(self) -> str:
         def some_of(*chances: tuple[float, Callable[[], str]]) -> str:
@@ -176,10 +178,11 @@ class _Layout:
         middle = some_of((0.2, self._menu), (0.1, self._advert)) + self._article() + after
         middle = self._maybe(0.5, lambda: self._box("main", middle)) or middle
         columns = [self._maybe(0.25, self._sidebar), middle, self._maybe(0.45, self._sidebar)]
-        as_table = self._maybe(0.12, lambda: f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>")
         top = some_of((0.7, self._header), (0.7, self._menu), (0.35, self._notice), (0.3, self._advert))
         bottom = some_of((0.2, self._advert), (0.15, self._form), (0.9, self._footer), (0.2, self._notice))
-        return f"<body>{self._line(top + (as_table or ''.join(columns)) + bottom, 'div span span')}</body>"
+        if self._is_table:
+            return f"<table><tr><td>{'</td><td>'.join([top, *columns, bottom])}</td></tr></table>"
+        return self._line("".join([top, *columns, bottom]), "div span span form" if "<main" in middle else "div span")
 
 
 def random_page(dice: random.Random, paragraphs: Sequence[list[str]]) -> tuple[list[Block], list[bool]]:

@@ -52,6 +52,8 @@ def test_markup_labels_only_what_it_declares():
     page = "<p>a<main><p>b<article><header><h1>c</h1>d</header>e<div class=share-bar>f</div></article></main>"
     assert np.array_equal(declared_labels(leaf_blocks(page)), [0, np.nan, 1, 0, 1, 0], equal_nan=True)
     assert np.isnan(declared_labels(leaf_blocks("<nav>a</nav><p>b"))).all()
+    wrapped = "<form id=page><nav>a</nav><div class=story>b<form>c</form></div>d</form>"
+    assert declared_labels(leaf_blocks(wrapped)).tolist() == [0, 1, 0, 0]
 
 
 def test_gradients_equal_finite_differences():
