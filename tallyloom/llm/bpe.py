@@ -1,44 +1,45 @@
 """Byte-level BPE: encode texts by ranked merges and decode the ids again, without a shuffle.
 
-A task splits a block of texts into words and lists the distinct ones. Spark's higher-order functions fold the merges
-over each of those, looking ranks up in a literal map, and the task then lays the ids out in text order.
+A task splits its texts into words and lists each distinct one once. Spark's higher-order functions fold the merges over
+the bytes of those, looking ranks up in a literal map, and the task then lays the ids out in text order.
 """
 
 import base64
 import heapq
 import json
 import os
-import zlib
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import count
+from functools import partial
+from itertools import count, islice, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import spread
+from tallyloom.execution import scan_task_count, spread
 from tallyloom.functions.columns import ColumnLike, let
 from tallyloom.llm.arrays import as_lists, offsets_of, portions
-from tallyloom.llm.documents import or_empty
+from tallyloom.llm.documents import limit_arrow_batches, or_empty
+from tallyloom.llm.word_split import character_classes, split_words
 from tallyloom.operators.batches import Batches, concatenated_ranges
 
-# The pattern by which the public byte-level vocabularies expect a text to be split into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+KNOWN_WORD_BYTES = 32 << 20
 LONGEST_FOLDED_WORD = 256
 
-_WORDS_PER_OUTPUT_BATCH = 1 << 18
-_TOKENS_PER_BUCKET = 2
-_POSITION_BITS = 16
-_NO_MERGE = 2**31 - 1
-_BLOCK_SCHEMA = "doc_ids array<bigint>, n_words array<int>, codes binary, first_spelling binary, spellings array<binary>"
+_ARROW_BATCH_BYTES = BLOCK_BYTES * 15 // 16
+_BUCKET_MULTIPLIER = 40_503
+_POSITION_BITS = 8
+_BLOCK_SCHEMA = (
+    "doc_ids array<bigint>, n_words array<bigint>, n_lists array<int>, lists array<array<bigint>>, "
+    "n_known bigint, codes binary"
+)
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,6 @@ class Vocabulary:
     """Tokens with their ranks, which are both their ids and the order of merging. Every byte must be a token."""
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -65,64 +65,70 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids of a word that is spelled with one character per byte.
+def _merge_map(vocabulary: Vocabulary, n_buckets: int) -> Column:
+    """The rank of every two tokens that form a token, as a literal.
 
-    The state lists the cuts between its pieces, each as one number: the rank of the token that removing the cut would
-    make, then its position. The minimum is thus the next merge. Both ends are listed twice and are never removed.
+    Spark searches a map entry by entry, so this one is an array of tiny maps. Both ids choose the map, and since that
+    and the right id imply the left one, the right id alone is the key.
     """
+    ranks, buckets = vocabulary.ranks, [None] * n_buckets
+    for token, rank in ranks.items():
+        for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
+            if left is not None and right is not None:
+                bucket = (left ^ right * _BUCKET_MULTIPLIER) % n_buckets
+                buckets[bucket] = (buckets[bucket] or {}) | {right: rank}
+    return _literal(buckets, "array<map<string, bigint>>")
 
-    def position(cut: Column) -> Column:
-        return cut.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
 
-    def piece_rank(start: Column, stop: Column) -> Column:
-        return let(word.substr(start + 1, stop - start), rank_of)
+def _fold_merges(word: Column, merges: Column, id_bits: int) -> Column:
+    """Apply the ranked merges to the ids of a word's bytes.
 
-    def rated(at: Column, rank: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank, F.lit(_NO_MERGE)).cast("bigint"), _POSITION_BITS) + at
+    The state has one number per piece: the rank of merging it with the next, then its position, then its id. The
+    minimum is thus the leftmost best merge. A piece with an id that no token has stands at either end.
+    """
+    rank_shift = id_bits + _POSITION_BITS
+    id_mask, without_rank = (F.lit((1 << bits) - 1).cast("bigint") for bits in (id_bits, rank_shift))
+    unmergeable = F.shiftleft(id_mask, rank_shift)
+    first, last = F.array(unmergeable + id_mask), F.array(unmergeable + without_rank)
 
-    def without_cut(cuts: Column, index: Column) -> Column:
-        far_left, left, right, far_right = (position(F.get(cuts, index + step)) for step in (-2, -1, 1, 2))
-        neighbours = F.array(
-            rated(left, F.when(index > 2, piece_rank(far_left, right))),
-            rated(right, F.when(index < F.size(cuts) - 3, piece_rank(left, far_right))),
-        )
-        return F.concat(F.slice(cuts, 1, index - 1), neighbours, F.slice(cuts, index + 3, F.size(cuts)))
+    def position(piece: Column) -> Column:
+        return piece.bitwiseAND(without_rank - id_mask)
 
-    def merge_best(cuts: Column, _: Column) -> Column:
-        best = F.least(F.array_min(cuts), F.lit((_NO_MERGE << _POSITION_BITS) - 1))
-        found = F.array_position(cuts, best).cast("int") - 1
-        return let(found, lambda index: F.when(index < 0, cuts).otherwise(without_cut(cuts, index)))
+    def rated(piece: Column, next_id: Column) -> Column:
+        bucket = piece.bitwiseXOR(next_id * _BUCKET_MULTIPLIER).bitwiseAND(id_mask).cast("int")
+        return F.shiftleft(F.coalesce(merges[bucket][next_id.cast("string")], id_mask), rank_shift).bitwiseOR(piece)
 
-    def ids(cuts: Column) -> Column:
-        starts = F.slice(cuts, 2, F.size(cuts) - 3)
-        return F.transform(starts, lambda cut, index: piece_rank(position(cut), position(F.get(cuts, index + 2))))
+    def merge(pieces: Column, best: Column, second: Column) -> Column:
+        """Join ``best`` with the piece at the index ``second``, and rate the result and the piece before it anew."""
+        token, next_id = F.shiftright(best, rank_shift), pieces[second + 1].bitwiseAND(id_mask)
+        before = rated(pieces[second - 2].bitwiseAND(without_rank), token)
+        head, tail = F.slice(pieces, 1, second - 2), F.slice(pieces, second + 2, LONGEST_FOLDED_WORD)
+        return F.flatten(F.array(head, F.array(before, rated(token, next_id).bitwiseOR(position(best))), tail))
 
-    inner = F.sequence(F.lit(1), F.length(word) - 1)
-    first, last = (F.array_repeat(rated(end, F.lit(_NO_MERGE)), 2) for end in (F.lit(0), F.length(word)))
-    between_bytes = F.concat(first, F.transform(inner, lambda at: rated(at, piece_rank(at - 1, at + 1))), last)
-    merged = F.aggregate(inner, between_bytes, merge_best, ids)
-    return F.when(rank_of(word).isNotNull(), F.array(rank_of(word))).otherwise(merged)
+    def merge_best(pieces: Column, _: Column) -> Column:
+        def apply(best: Column) -> Column:
+            second = let(position(best), lambda own: F.size(F.filter(pieces, lambda piece: position(piece) <= own)))
+            return F.when(best < unmergeable, let(second, partial(merge, pieces, best))).otherwise(pieces)
 
+        return let(F.array_min(pieces), apply)
 
-def encode_words(words: ColumnLike, vocabulary: Vocabulary) -> Column:
-    """The ids of each word in an array of non-empty binary words of up to ``LONGEST_FOLDED_WORD`` bytes.
+    def single_byte(own: Column, at: Column) -> Column:
+        return rated(own, F.coalesce(F.get(word, at + 1), id_mask)).bitwiseOR(F.shiftleft(at.cast("bigint"), id_bits))
 
-    Spark searches a map entry by entry, so the rank map is a literal array of tiny maps that is indexed by a hash.
-    """
-    buckets = [{} for _ in range(len(vocabulary.ranks) // _TOKENS_PER_BUCKET)]
-    for token, rank in vocabulary.ranks.items():
-        spelled = token.decode("latin-1")
-        buckets[zlib.crc32(spelled.encode()) % len(buckets)][spelled] = rank
+    def ids(pieces: Column) -> Column:
+        return F.transform(F.slice(pieces, 2, F.size(pieces) - 2), lambda piece: piece.bitwiseAND(id_mask).cast("int"))
 
-    def with_ranks(ranks: Column) -> Column:
-        def rank_of(piece: Column) -> Column:
-            return F.get(ranks, (F.crc32(piece.cast("binary")) % len(buckets)).cast("int"))[piece]
+    steps = F.slice(word, 2, LONGEST_FOLDED_WORD)
+    return F.aggregate(steps, F.flatten(F.array(first, F.transform(word, single_byte), last)), merge_best, ids)
 
-        spelled = F.transform(words, lambda word: F.decode(word, "ISO-8859-1"))
-        return F.transform(spelled, lambda word: _fold_merges(word, rank_of))
 
-    return let(_literal(buckets, "array<map<string, int>>"), with_ranks)
+def merge_words(words: ColumnLike, vocabulary: Vocabulary) -> Column:
+    """The token ids of each word in an array. A word is given as the ids of its 1 to ``LONGEST_FOLDED_WORD`` bytes."""
+    id_bits = (max(vocabulary.ranks.values()) + 1).bit_length() + 1
+    return let(
+        _merge_map(vocabulary, 1 << id_bits),
+        lambda merges: F.transform(words, lambda word: _fold_merges(word, merges, id_bits)),
+    )
 
 
 def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
@@ -145,73 +151,88 @@ def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return [word[start:stop] for start, stop in enumerate(stop_of) if stop]
 
 
-def _pack_block(block: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """One row for a block of texts: its distinct words, and the texts as codes that number those.
+def _spell(words: Iterable[bytes], ranks: Mapping[bytes, int]) -> tuple[pa.Array, np.ndarray]:
+    """Words as the lists of ids that the fold starts from, and how many lists each takes.
 
-    A word has one entry in ``spellings``, unless it is too long for the fold and is listed as its tokens.
+    That is one list with the ids of its bytes. A word that is a token, or is too long, has a list for each token.
     """
-    split, code_of = regex.compile(vocabulary.pattern).findall, defaultdict(count().__next__)
-    codes = [np.fromiter(map(code_of.__getitem__, split(text.as_py())), np.int32) for text in block["text"]]
-    spellings, first_spelling = [], np.zeros(len(code_of) + 1, np.int32)
-    for code, word in enumerate(map(str.encode, code_of)):
-        spellings += [word] if len(word) <= LONGEST_FOLDED_WORD else _merge_with_heap(word, vocabulary.ranks)
-        first_spelling[code + 1] = len(spellings)
-    columns = {
-        "doc_ids": as_lists(block["doc_id"], [len(block)]),
-        "n_words": as_lists(np.fromiter(map(len, codes), np.int32), [len(block)]),
-        "codes": pa.array([b"".join(codes)]),
-        "first_spelling": pa.array([first_spelling.tobytes()]),
-        "spellings": as_lists(pa.array(spellings, pa.binary()), [len(spellings)]),
-    }
-    return pa.record_batch(columns)
-
-
-def _unpack_blocks(batches: Batches) -> Batches:
-    """Give every text of a block the ids of its words."""
+    parts, counts = [], []
+    for word in words:
+        own = (word,) if len(word) <= LONGEST_FOLDED_WORD else _merge_with_heap(word, ranks)
+        parts += own
+        counts.append(len(own))
+    whole = np.fromiter(map(ranks.get, parts, repeat(-1)), np.int64)
+    sizes = np.fromiter(map(len, parts), np.int64)
+    ids = np.array([ranks[bytes([byte])] for byte in range(256)])[np.frombuffer(b"".join(parts), np.uint8)]
+    starts, lengths = offsets_of(sizes)[:-1], np.where(whole < 0, sizes, 1)
+    ids[starts[whole >= 0]] = whole[whole >= 0]
+    return as_lists(ids[concatenated_ranges(starts, lengths)], lengths), np.array(counts, np.int32)
+
+
+def _code_blocks(vocabulary: Vocabulary, block_bytes: int, known_bytes: int, batches: Batches) -> Batches:
+    """One row per block of texts: the texts as codes of words, and the words that the task has not had yet."""
+    classes, known = character_classes(), pa.array([], pa.binary())
+    for batch in batches:
+        for texts in portions(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
+            words, n_words = split_words(batch["text"][texts].to_pylist(), classes)
+            words = words.dictionary_encode()
+            places = pc.index_in(known, words.dictionary).fill_null(-1).to_numpy()
+            codes = np.full(len(words.dictionary), -1, np.int32)
+            codes[places[places >= 0]] = np.flatnonzero(places >= 0)
+            new_words = words.dictionary.filter(codes < 0)
+            codes[codes < 0] = np.arange(len(known), len(known) + len(new_words))
+            lists, n_lists = _spell(new_words.to_pylist(), vocabulary.ranks)
+
+            columns = {"doc_ids": batch["doc_id"][texts], "n_words": n_words, "n_lists": n_lists, "lists": lists}
+            row = {name: as_lists(values, [len(values)]) for name, values in columns.items()}
+            in_order = codes[words.indices.to_numpy()]
+            yield pa.record_batch(row | {"n_known": [len(known)], "codes": [in_order.tobytes()]})
+            known = pa.concat_arrays([known, new_words]) if known.nbytes < known_bytes else known[:0]
+
+
+def _assemble_texts(batches: Batches) -> Batches:
+    """Learn the ids of each block's new words, and give its texts the ids of their words."""
+    ids, first_id = np.zeros(0, np.int32), np.zeros(1, np.int64)
     for block in (block for batch in batches for block in batch.to_struct_array()):
-        encoded, n_words = block["ids"].values, block["n_words"].values.to_numpy()
-        codes, first_spelling = (np.frombuffer(block[name].as_buffer(), np.int32) for name in ("codes", "first_spelling"))
-        ids, first_id = encoded.flatten().to_numpy(), offsets_of(encoded.value_lengths().to_numpy())[first_spelling]
-        n_ids, first_word = np.diff(first_id), offsets_of(n_words)
-        for texts in portions(n_words, _WORDS_PER_OUTPUT_BATCH):
-            limits = first_word[texts.start : texts.stop + 1]
-            words = codes[limits[0] : limits[-1]]
-            lengths = n_ids[words]
-            in_order = ids[concatenated_ranges(first_id[words], lengths)]
-            per_text = np.diff(offsets_of(lengths)[limits - limits[0]])
-            yield pa.record_batch({"doc_id": block["doc_ids"].values[texts], "ids": as_lists(in_order, per_text)})
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        lists, n_known = block["lists"].values, block["n_known"].as_py()
+        new_starts = offsets_of(lists.value_lengths().to_numpy())[offsets_of(block["n_lists"].values.to_numpy())]
+        ids = np.concatenate([ids[: first_id[n_known]], lists.flatten().to_numpy()])
+        first_id = np.concatenate([first_id[:n_known], first_id[n_known] + new_starts])
+
+        codes = np.frombuffer(block["codes"].as_buffer(), np.int32)
+        in_order = pa.LargeListArray.from_arrays(first_id, ids).take(codes)
+        limits = in_order.offsets.to_numpy()[offsets_of(block["n_words"].values.to_numpy())]
+        packed = [own.tobytes() for own in np.split(in_order.values.to_numpy().astype("<u4"), limits[1:-1])]
+        columns = [block["doc_ids"].values, as_lists(in_order.values, np.diff(limits)), packed]
+        yield pa.record_batch(columns, ["doc_id", "ids", "packed_ids"])
+
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, known_bytes: int = KNOWN_WORD_BYTES
+) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of every row's whole ``text``. No string is treated as a special token.
 
     A word that is a token gets that id. In any other, the adjacent pieces whose union has the lowest rank are merged,
-    the leftmost first, until none can be. A null or empty text has no ids. Every row gives one row, also one with a
-    null or repeated id, and other columns are ignored. ``block_bytes`` trades memory for fewer repeated folds.
-    """
-
-    def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            for texts in portions(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-                yield _pack_block(batch[texts], vocabulary)
+    the leftmost first, until none can be. ``packed_ids`` holds the ids as little-endian unsigned 32-bit integers, the
+    form in which trainers map them. A task forgets the words it has folded once they exceed ``known_bytes``.
 
+    A null or empty text has no ids. Every row gives one row, also one with a null or repeated id. Other columns are
+    ignored, and an empty table gives an empty result. As a task passes its rows through Python twice, the session's
+    Arrow batches are kept to about the size of a block from here on.
+    """
+    limit_arrow_batches(docs.sparkSession, _ARROW_BATCH_BYTES)
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text")))
-    blocks = texts.mapInArrow(pack, _BLOCK_SCHEMA).withColumn("ids", encode_words("spellings", vocabulary))
-    return blocks.drop("spellings").mapInArrow(_unpack_blocks, "doc_id bigint, ids array<int>")
-
-
-def _concatenate(ids: ColumnLike, pieces: Mapping[int, bytes]) -> Column:
-    """Join the binary piece of each id. Spark joins only strings, whose bytes it takes as they are."""
-    table = [base64.b64encode(pieces[at]).decode() if at in pieces else None for at in range(max(pieces) + 1)]
-    literal = _literal(table, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda at: F.get(literal, at)), "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+    # A task folds each of its words once, so small file splits are merged into tasks of the usual size.
+    texts = texts.coalesce(scan_task_count(texts))
+    blocks = texts.mapInArrow(partial(_code_blocks, vocabulary, block_bytes, known_bytes), _BLOCK_SCHEMA)
+    merged = blocks.withColumn("lists", merge_words("lists", vocabulary))
+    return merged.mapInArrow(_assemble_texts, "doc_id bigint, ids array<int>, packed_ids binary")
 
 
 def decode(ids: ColumnLike, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. A null or unknown id gives U+FFFD, and a null array null."""
-    return _concatenate(ids, {rank: token for token, rank in vocabulary.ranks.items()})
-
-
-def pack_ids(ids: ColumnLike, vocabulary: Vocabulary) -> Column:
-    """Ids of the vocabulary as little-endian unsigned 32-bit integers, the form in which trainers map them."""
-    return _concatenate(ids, {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()})
+    encoded = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
+    pieces = _literal([encoded.get(rank) for rank in range(max(encoded) + 1)], "array<binary>")
+    # Spark concatenates only arrays of strings, whose bytes it takes as they are.
+    own_pieces = F.transform(ids, lambda rank: F.get(pieces.cast("array<string>"), rank))
+    return F.array_join(own_pieces, "", "\N{REPLACEMENT CHARACTER}").cast("binary")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
 from tallyloom.functions.numbers import finite
-from tallyloom.llm.bpe import Vocabulary, decode, encode, pack_ids
+from tallyloom.llm.bpe import Vocabulary, decode, encode
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.extraction import extract_main_text, fit_block_labeller
 from tallyloom.llm.language import fit_language_model
@@ -38,7 +38,7 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
     return encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(pack_ids("ids", vocabulary), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 

@@ -6,11 +6,13 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from tallyloom.llm.bpe import LONGEST_FOLDED_WORD, Vocabulary, decode, encode
 from tallyloom.llm.jobs import document_tokens
+from tallyloom.llm.word_split import SPLIT_PATTERN, character_classes, split_words
 from tests.llm.support import DOCS, physical_plan
 from tests.support import assert_rows, given_tables
 
@@ -22,25 +24,35 @@ def vocabulary():
 
 def library_encoder(vocabulary):
     ranks = dict(vocabulary.ranks)
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def assert_encodes_like_the_library(table, vocabulary, rows, **options):
     expected_ids = library_encoder(vocabulary)
     encoded = encode(table(rows, DOCS).withColumn("ids", F.lit("clashes")), vocabulary, **options)
     expected = [(doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows]
-    assert_rows(encoded.withColumn("decoded", decode("ids", vocabulary)), expected)
+    assert_rows(encoded.select("doc_id", "ids", decode("ids", vocabulary)), expected)
+
+
+def test_words_are_the_matches_of_the_pattern():
+    dice = random.Random(2)
+    texts = ["".join(dice.choices("'''stlrevmdS   \n\xa0\x00é1.😀", k=dice.randrange(9))) for _ in range(30_000)]
+    words, counts = split_words(texts, character_classes())
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert words.to_pylist() == [word.encode() for own in expected for word in own]
+    assert counts.tolist() == list(map(len, expected))
 
 
 def test_odd_texts_encode_like_the_library_and_decode_to_themselves(table, vocabulary):
     dice = random.Random(0)
-    characters = "aeinrst ééß \t\n\r\x00\x1c\x85\xa0 ﻿'.,1٣²漢字😀́<|>"
+    characters = "aeinrst ééß \t\n\r\x00\x1c\x85\xa0 \ufeff'.,1٣²漢字😀\u0301<|>"
     texts = [None, "", " ", "a", "<|endoftext|>", "I'll  say it's   so \n\n", "word " * 50_000]
     texts += ["".join(dice.choices(characters, k=dice.randrange(60))) for _ in range(300)]
     texts += [letter * length for letter in "a =" for length in (LONGEST_FOLDED_WORD, LONGEST_FOLDED_WORD + 1, 20_001)]
     texts += ["".join(dice.choices("etaoinéñ", k=length)) for length in (100, 200, 300, 30_000)]
     rows = [*enumerate(texts), (None, "no id"), (3, "a"), (3, "same id")]
-    assert_encodes_like_the_library(table, vocabulary, rows, block_bytes=2000)
+    assert_encodes_like_the_library(table, vocabulary, rows, block_bytes=200, known_bytes=1000)
 
 
 def test_merges_follow_the_ranks_even_where_a_longer_token_ranks_first(table):
@@ -48,7 +60,8 @@ def test_merges_follow_the_ranks_even_where_a_longer_token_ranks_first(table):
     tokens = sorted({"".join(dice.choices("abc", k=dice.randint(2, 5))).encode() for _ in range(90)})
     tokens = [*(bytes([byte]) for byte in range(256)), *dice.sample(tokens, len(tokens))]
     words = ["".join(dice.choices("abc", k=length)) for length in [*range(1, 40)] * 5 + [300, 400, 500]]
-    assert_encodes_like_the_library(table, Vocabulary({token: rank for rank, token in enumerate(tokens)}), [*enumerate(words)])
+    vocabulary = Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    assert_encodes_like_the_library(table, vocabulary, [*enumerate(words)])
 
 
 def test_the_job_digests_the_ids_of_all_documents(spark, rough, vocabulary):
@@ -61,7 +74,7 @@ def test_the_job_digests_the_ids_of_all_documents(spark, rough, vocabulary):
 
 def test_unknown_ids_decode_to_the_replacement_character(table, vocabulary):
     ids = table([([vocabulary.ranks[b"a"], None, -1, 10**6],), (None,)], "ids array<int>")
-    assert_rows(ids.select(decode("ids", vocabulary)), [("a���".encode(),), (None,)])
+    assert_rows(ids.select(decode("ids", vocabulary)), [("a\ufffd\ufffd\ufffd".encode(),), (None,)])
 
 
 def test_encoding_needs_no_shuffle_and_takes_empty_tables(spark, table, vocabulary):
