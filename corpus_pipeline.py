@@ -40,7 +40,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's ``doc_id``, its token ``ids`` and their number ``n_tokens``, which is 0 for a null text."""
-    return encode(docs, Vocabulary.load()).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    return encode(docs, Vocabulary.load()).select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"))
 
 
 STAGES = [
