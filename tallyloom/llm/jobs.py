@@ -1,18 +1,23 @@
 """The corpus operators with their production parameters, applied to the standard tables of a folder."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
 from tallyloom.functions.numbers import finite
 from tallyloom.llm.bpe import Vocabulary, decode, encode
+from tallyloom.llm.chat import events_from_turns, format_chats
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.extraction import extract_main_text, fit_block_labeller
+from tallyloom.llm.fixity import MerkleTrees
 from tallyloom.llm.language import fit_language_model
 from tallyloom.llm.repeats import find_repeats
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from tallyloom.llm.va_file import VectorApproximationFile
+from tallyloom.llm.warc import load_archives, pack_archives, save_archives
 from tallyloom.sources.tables import read_table
 
 URL_RULES = (
@@ -32,6 +37,11 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def conversation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of the assistant's turns as its loss mask."""
+    return format_chats(events_from_turns(read_table(spark, data_dir, "conversations")))
+
+
 def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again, giving the number of tokens and digests of ids and decoded bytes."""
     vocabulary = Vocabulary.load(ranks_path)
@@ -93,3 +103,15 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest of ``URL_RULES`` that fits its URL. Without one it is allowed."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
+def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str, captured_at: str) -> DataFrame:
+    """Write the pages, captured at an ISO time, as WARC files to a new folder and give each file's Merkle root."""
+    pages = spread(read_table(spark, data_dir, "pages"))
+    save_archives(pack_archives(pages, datetime.fromisoformat(captured_at)), archive_dir)
+    return MerkleTrees({archive_dir: load_archives(spark, archive_dir)}).roots()
+
+
+def audit_archives(spark: SparkSession, replica_dirs: str) -> DataFrame:
+    """The damaged records among the replicas of a WARC collection, given as comma-separated folders."""
+    return MerkleTrees({folder: load_archives(spark, folder) for folder in replica_dirs.split(",")}).findings()

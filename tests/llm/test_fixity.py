@@ -4,14 +4,17 @@ import base64
 import gzip
 import hashlib
 import random
+import shutil
 from datetime import UTC, datetime
 
 import pytest
 
+from tallyloom.__main__ import jobs_of, main
+from tallyloom.llm import jobs
 from tallyloom.llm.fixity import MerkleTrees, audit_replicas
 from tallyloom.llm.warc import load_archives, pack_archives, read_records, save_archives, scan
 from tests.llm.support import prose
-from tests.support import assert_rows
+from tests.support import assert_rows, given_tables
 
 PAGES = "page_id bigint, url string, html string, archive int"
 FILES = "archive string, content binary"
@@ -21,7 +24,8 @@ CAPTURED_AT = datetime(2020, 2, 2, tzinfo=UTC)
 def record(number, block=None):
     block = block or f"page {number:04d}".encode()
     digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
-    head = f"WARC/1.0\r\nWARC-Record-ID: <urn:{number:04d}>\r\nPage-ID: {number:04d}\r\nWARC-Block-Digest: sha1:{digest}\r\n"
+    names = f"WARC-Record-ID: <urn:{number:04d}>\r\nPage-ID: {number:04d}"
+    head = f"WARC/1.0\r\n{names}\r\nWARC-Block-Digest: sha1:{digest}\r\n"
     return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -40,13 +44,14 @@ def rotten(number):
 def test_pages_survive_the_round_trip_through_valid_gzip_files(spark, table, tmp_path):
     dice = random.Random(0)
     sound = [(number, f"https://example.org/{number}?a=b", prose(dice, 50, "cc")) for number in range(60)]
-    sound += [sound[0], (-1, "https://example.org/", record(1).decode()), (99, "https://example.org/", "long " * 4_000_000)]
+    sound += [sound[0], (-1, "https://example.org/", record(1).decode()), (99, "urn:huge", "long " * 4_000_000)]
     pages = table([(*page, 0) for page in [*sound, (None, None, None), (7, "a\r\nb é", "")]], PAGES)
     save_archives(pack_archives(pages.repartition(2), CAPTURED_AT, archive_bytes=4000), str(tmp_path / "warc"))
 
     files = list(tmp_path.rglob("[0-9]*.warc.gz"))
     assert len(files) > 4 and all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files)
-    expected = [(*page[:2], page[2].encode()) for page in [*sound, (None, "about:blank", ""), (7, "a%0D%0Ab%20%C3%A9", "")]]
+    tidied = [(None, "about:blank", ""), (7, "a%0D%0Ab%20%C3%A9", "")]
+    expected = [(page_id, url, html.encode()) for page_id, url, html in sound + tidied]
     assert_rows(read_records(load_archives(spark, str(tmp_path / "warc"))).select("page_id", "url", "block"), expected)
 
 
@@ -77,7 +82,8 @@ def test_every_kind_of_damage_is_located_and_blamed_on_the_right_replica(table):
     expected += [("c", "one", 400 * SIZE, None, "corrupt", None)]
     for name in contents:
         expected += [(name, "one", 40 * SIZE, None, "corrupt", None), (name, "one", 250 * SIZE, 250, "disputed", None)]
-        expected += [(name, "one", (601 - page if name == "c" else page) * SIZE, page, "moved", "a") for page in (300, 301)]
+        places = {300: 301, 301: 300} if name == "c" else {300: 300, 301: 301}
+        expected += [(name, "one", place * SIZE, page, "moved", "a") for page, place in places.items()]
     rows = report.select("replica", "archive", "offset", "page_id", "status", "repair_from").collect()
     assert_rows([row for row in rows if row.status != "intact"], expected)
     assert len(rows) == 3 * 401 + 1
@@ -93,7 +99,20 @@ def test_the_descent_reaches_only_the_damaged_leaf(table):
     assert_rows(trees.suspect_records().select("offset"), [(page * SIZE,) for page in range(120, 124)] * 2)
 
 
-@pytest.mark.parametrize("files, expected", [([], []), ([(None, RECORDS[0] * 2, 1)], [("a", "intact"), ("b", "missing")] * 2)])
+@pytest.mark.parametrize(
+    "files, expected", [([], []), ([(None, RECORDS[0] * 2, 1)], [("a", "intact"), ("b", "missing")] * 2)]
+)
 def test_an_empty_replica_misses_whatever_the_other_holds(table, files, expected):
     report = audit_replicas({"a": table(files, f"{FILES}, replica int"), "b": table([], FILES)})
     assert_rows(report.select("replica", "status"), expected)
+
+
+def test_a_truncated_copy_of_archived_pages_is_found_from_the_command_line(spark, tmp_path):
+    roots = jobs.archive_pages(spark, given_tables("sf0.001"), f"{tmp_path}/a", "2020-02-02T00:00:00Z").collect()
+    copy = shutil.copytree(tmp_path / "a", tmp_path / "b", ignore=shutil.ignore_patterns("*.crc"))
+    damaged = next(copy.rglob("0*.gz"))
+    damaged.write_bytes(damaged.read_bytes()[:-9])
+    main(["audit_archives", f"{tmp_path}/a,{tmp_path}/b", "--result", f"{tmp_path}/report"], jobs_of(jobs))
+    report = spark.read.parquet(f"{tmp_path}/report").select("replica", "archive", "status", "repair_from")
+    assert_rows(report, [(f"{tmp_path}/b", damaged.name, "corrupt", f"{tmp_path}/a")])
+    assert damaged.name in {root.archive for root in roots}
