@@ -5,6 +5,7 @@ no hand labels: it learns from sampled pages whose markup declares their parts,
 The model has a fixed size and travels with the tasks, so extraction needs no shuffle.
 """
 
+import math
 import random
 import zlib
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import spread, task_count
+from tallyloom.execution import spread
 from tallyloom.functions.columns import ColumnLike
 from tallyloom.llm.arrays import as_lists, portions
 from tallyloom.llm.documents import or_empty, store
@@ -23,13 +24,14 @@ from tallyloom.llm.lstm import BidirectionalLSTM
 from tallyloom.llm.page_blocks import IN_FURNITURE, IN_STORY, N_FEATURES, UNDECLARED, Block, describe, leaf_blocks
 from tallyloom.llm.page_layouts import random_page
 from tallyloom.operators.batches import expand_rows
+from tallyloom.operators.sampling import draw
 
 MAX_TRAINING_PAGES = 400
-LAYOUTS = 1200
+LAYOUTS = 2800
 BLOCKS_PER_EXAMPLE = 96
 
 _WIDTH = 32
-_STEPS, _EXAMPLES_PER_STEP, _LEARNING_RATE, _WEIGHT_DECAY = 400, 32, 0.015, 0.1
+_STEPS, _EXAMPLES_PER_STEP, _LEARNING_RATE, _WEIGHT_DECAY = 450, 32, 0.015, 0.2
 _HTML_BYTES_PER_STEP = 1 << 20
 _BLOCKS_PER_EMBEDDING = 4096
 _FILLER = "Filler words stand in where a page has no text of its own to lay out.".split()
@@ -59,15 +61,23 @@ def _examples_from_page(html: str, lot: int, n_layouts: int) -> Iterator[tuple[l
             yield [serial], [zlib.compress(features, 1)], [labels.tobytes()]
 
 
+def _sample(pages: DataFrame, max_pages: int, seed: int) -> DataFrame:
+    """Up to ``max_pages`` different pages with their ``lot``, the empty page among them. Few more are shuffled."""
+    texts = pages.select(or_empty("html").alias("html"))
+    drawn = texts.where(draw(["html"], seed) * pages.count() < 2 * max_pages).distinct()
+    lot = F.xxhash64(F.lit(seed), "html")
+    chosen = drawn.orderBy(lot).limit(max_pages - 1).union(pages.sparkSession.range(1).select(F.lit("")))
+    return store(chosen.distinct().withColumn("lot", lot))
+
+
 def fit_block_labeller(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, seed: int = 0) -> BidirectionalLSTM:
     """Train a labeller on the ``html`` of a repeatable sample of at most ``max_pages`` pages.
 
     Executors turn the sample into one example per page and about ``LAYOUTS`` more, each of at most
     ``BLOCKS_PER_EXAMPLE`` blocks, which bounds what the descent holds. An empty table gives a model of the layouts.
     """
-    texts = pages.select(or_empty("html").alias("html")).union(pages.sparkSession.range(1).select(F.lit("")))
-    sample = store(texts.withColumn("lot", F.xxhash64(F.lit(seed), "html")).orderBy("lot").limit(max_pages).distinct())
-    sample = sample.withColumn("n_layouts", F.lit(-(-LAYOUTS // sample.count()))).repartition(task_count(pages.sparkSession))
+    sample = _sample(pages, max_pages, seed)
+    sample = spread(sample).withColumn("n_layouts", F.lit(math.ceil(LAYOUTS / sample.count())))
     examples = expand_rows(sample, ["lot"], _examples_from_page, "serial int, features binary, labels binary")
     examples = examples.toArrow().sort_by([("lot", "ascending"), ("serial", "ascending")])
     features = [np.frombuffer(zlib.decompress(own), np.float16) for own in examples["features"].to_pylist()]
