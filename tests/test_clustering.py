@@ -215,3 +215,8 @@ def test_five_different_texts_get_five_topics(spark, tmp_path):
     data_dir = write_table(tmp_path, "documents", "doc_id bigint, text string", enumerate(texts))
     rows = search.document_topics(spark, data_dir)
     assert_rows(rows.select("topic", "distance").distinct(), [(topic, 0.0) for topic in range(5)])
+
+
+def test_documents_without_any_term_have_no_topics(spark, tmp_path):
+    data_dir = write_table(tmp_path, "documents", "doc_id bigint, text string", [(1, "the"), (2, None)])
+    assert search.document_topics(spark, data_dir).isEmpty()
