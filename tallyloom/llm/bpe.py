@@ -29,7 +29,7 @@ from tallyloom.llm.word_split import character_classes, split_words
 from tallyloom.operators.batches import Batches, concatenated_ranges
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 KNOWN_WORD_BYTES = 32 << 20
 LONGEST_FOLDED_WORD = 256
 
