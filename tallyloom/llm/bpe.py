@@ -8,11 +8,10 @@ import base64
 import heapq
 import json
 import os
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, islice, repeat
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +32,7 @@ BLOCK_BYTES = 1 << 20
 KNOWN_WORD_BYTES = 32 << 20
 LONGEST_FOLDED_WORD = 256
 
+# Spark closes a batch only after it has passed its limit, and one batch should still fit into one block.
 _ARROW_BATCH_BYTES = BLOCK_BYTES * 15 // 16
 _BUCKET_MULTIPLIER = 40_503
 _POSITION_BITS = 8

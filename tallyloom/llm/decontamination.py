@@ -31,7 +31,8 @@ _TEXT_BYTES_PER_STEP = 1 << 18
 _EXCERPT_SCHEMA = "tokens array<bigint>, positions array<bigint>, seeds array<bigint>"
 # The code points of kana and of the unified ideographs, scripts that put no spaces between words.
 _UNSPACED = slice(0x3040, 0xA000)
-_SEPARATOR, _WORD_PART, _OWN_TOKEN = range(3)
+# A character's class is 1 if it is a letter or digit of any other script.
+_SEPARATOR, _OWN_TOKEN = 0, 2
 
 
 def _character_classes() -> np.ndarray:

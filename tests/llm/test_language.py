@@ -6,7 +6,6 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.llm.jobs import document_languages
 from tallyloom.llm.language import drop_unidentified, fit_language_model, subwords
