@@ -11,16 +11,28 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _CLASSES = (r"\s+", r"\p{L}+", r"\p{N}+")
-_WHITE_SPACE = 0
+_WHITE_SPACE, _OTHER = 0, len(_CLASSES)
+# The code points of the letters and numbers that Unicode 16.0 added.
+_NEW_IN_UNICODE_16 = """1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D40-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B
+    1138E 11390-113B5 113B7 113D1 113D3 116D0-116E3 11BC0-11BE0 11BF0-11BF9 13460-143FA 16100-1611D 16130-16139
+    16D40-16D6C 16D70-16D79 18CFF 1CCF0-1CCF9 1E5D0-1E5ED 1E5F0-1E5FA""".split()
 
 
 def character_classes() -> np.ndarray:
-    """For every code point, whether it is white space, a letter, a number or something else."""
-    classes = np.full(0x110000, len(_CLASSES), np.uint8)
-    characters = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    """For every code point, whether it is white space, a letter, a number or something else.
+
+    Letters and numbers are those of Unicode 16.0, as in tiktoken, given Python 3.13 or 3.14. The later ones that the
+    ``regex`` package knows do not count, so upgrading it changes no token.
+    """
+    points = np.arange(0x110000, dtype="<u4")
+    classes, characters = np.full(len(points), _OTHER, np.uint8), points.tobytes().decode("utf-32-le", "surrogatepass")
     for number, pattern in enumerate(_CLASSES):
         for run in regex.finditer(pattern, characters):
             classes[run.start() : run.end()] = number
+    is_established = np.strings.isalnum(points.view("<U1")) | (classes == _WHITE_SPACE)
+    for ends in (added.split("-") for added in _NEW_IN_UNICODE_16):
+        is_established[int(ends[0], 16) : int(ends[-1], 16) + 1] = True
+    classes[~is_established] = _OTHER
     return classes
 
 

@@ -44,6 +44,15 @@ def test_words_are_the_matches_of_the_pattern():
     assert counts.tolist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize("number, pattern", [*enumerate([r"\s", r"\p{L}", r"\p{N}"])])
+def test_every_code_point_has_the_class_that_the_library_gives_it(number, pattern):
+    characters = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    matched = bytes(matcher.encode_ordinary(characters)).decode()
+    assert np.flatnonzero(character_classes() == number).tolist() == list(map(ord, matched))
+
+
 def test_odd_texts_encode_like_the_library_and_decode_to_themselves(table, vocabulary):
     dice = random.Random(0)
     characters = "aeinrst ééß \t\n\r\x00\x1c\x85\xa0 \ufeff'.,1٣²漢字😀\u0301<|>"
@@ -51,6 +60,7 @@ def test_odd_texts_encode_like_the_library_and_decode_to_themselves(table, vocab
     texts += ["".join(dice.choices(characters, k=dice.randrange(60))) for _ in range(300)]
     texts += [letter * length for letter in "a =" for length in (LONGEST_FOLDED_WORD, LONGEST_FOLDED_WORD + 1, 20_001)]
     texts += ["".join(dice.choices("etaoinéñ", k=length)) for length in (100, 200, 300, 30_000)]
+    texts += [f"{recent}'s 1{recent}2" for recent in "\u1c89\ua7ce\U00011de0\U000323b0"]
     rows = [*enumerate(texts), (None, "no id"), (3, "a"), (3, "same id")]
     assert_encodes_like_the_library(table, vocabulary, rows, block_bytes=200, known_bytes=1000)
 
