@@ -1,6 +1,7 @@
-"""Writing and reading WARC files (ISO 28500) through Spark's own file access, so any store that Spark reaches will do.
+"""Writing and reading WARC files (ISO 28500).
 
-A file is one row while it is written or read, so its size bounds a task's memory.
+Files of the size that is written here pass through Spark's own file access as one row each, so any store that Spark
+reaches will do. Larger ones, such as a crawler's files of a gigabyte, are streamed through a window of a few megabytes.
 """
 
 import base64
@@ -9,11 +10,13 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from tallyloom.llm.documents import or_empty
 from tallyloom.operators.batches import Batches
 
 ARCHIVE_BYTES = 32 << 20
+MAX_WHOLE_FILE_BYTES = 64 << 20
 
 _GZIP_WINDOW = 31
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -31,6 +35,10 @@ _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _RECORD_END = b"\r\n\r\n"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _INFLATE_BYTES = 1 << 14
+_SEARCH_BYTES = 1 << 16
+_LONGEST_RECORD_START = len(b"WARC/1.1\r\n")
+_LONGEST_HEAD = 1 << 20
+_WINDOW_BYTES = 8 << 20
 _BYTES_PER_OUTPUT_BATCH = 1 << 20
 _RECORD_FIELDS = pa.schema(
     {
@@ -56,6 +64,27 @@ class Span(NamedTuple):
     block: bytes | None
 
 
+class FileWindow:
+    """An open file that is sliced like bytes. It holds ``window_bytes`` at a time, or one slice if that is longer."""
+
+    def __init__(self, file: pa.NativeFile, window_bytes: int = _WINDOW_BYTES):
+        self._file, self._size, self._window_bytes = file, file.size(), window_bytes
+        self._start, self._held = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> memoryview:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._held):
+            n_bytes = max(stop - start, self._window_bytes)
+            self._start, self._held = start, memoryview(self._file.read_at(n_bytes, start))
+        return self._held[start - self._start : stop - self._start]
+
+
+Content = bytes | memoryview | FileWindow
+
+
 def _compressed_record(page_id: str | None, url: str, html: bytes, date: str) -> bytes:
     digest = hashlib.sha256(html).hexdigest()
     headers = {
@@ -121,10 +150,27 @@ def save_archives(archives: DataFrame, folder: str) -> None:
             raise OSError(f"The archive {name} was given twice or could not be named.")
 
 
-def load_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.warc`` and ``.warc.gz`` files at any depth of a folder, as their file name ``archive`` and ``content``."""
+def load_archives(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """The ``.warc`` and ``.warc.gz`` files at any depth of a folder, as their file name ``archive`` and ``content``.
+
+    A file of over ``max_whole_bytes`` is not loaded. It has a null content and a URI to ``stream_from``, which must
+    lie in a store that Arrow can open: a shared file system, HDFS, S3 or GCS.
+    """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return reader.load(folder).select(F.substring_index("path", "/", -1).alias("archive"), "content")
+    files, name = reader.load(folder), F.substring_index("path", "/", -1).alias("archive")
+    whole = files.where(F.col("length") <= max_whole_bytes).select(name, "content")
+    large = files.where(F.col("length") > max_whole_bytes).select(name, "_metadata.file_path")
+    return whole.unionByName(large.toDF("archive", "stream_from"), allowMissingColumns=True)
+
+
+@contextmanager
+def _opened(content: pa.Scalar, stream_from: pa.Scalar) -> Iterator[Content]:
+    if content.is_valid:
+        yield memoryview(content.as_buffer()).cast("B")
+    else:
+        files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", stream_from.as_py()))
+        with files.open_input_file(path) as file:
+            yield FileWindow(file)
 
 
 def _has_digest(block: bytes, labelled: str) -> bool:
@@ -136,23 +182,23 @@ def _has_digest(block: bytes, labelled: str) -> bool:
     return stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def _plain_record(data: bytes | memoryview, start: int) -> Span | None:
-    head = _HEAD.match(data, start)
+def _plain_record(data: Content, start: int) -> Span | None:
+    head = _HEAD.match(data[start : start + _LONGEST_HEAD])
     if not head:
         return None
     lines = (line.partition(":") for line in head[1].decode(errors="replace").split("\r\n")[:-1])
     headers = {name.lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")) or "warc-record-id" not in headers:
         return None
-    end = head.end() + int(headers["content-length"])
+    end = start + head.end() + int(headers["content-length"])
     if data[end : end + len(_RECORD_END)] != _RECORD_END:
         return None
-    block = bytes(data[head.end() : end])
+    block = bytes(data[start + head.end() : end])
     is_whole = _has_digest(block, headers.get("warc-block-digest", ""))
     return Span(start, end + len(_RECORD_END), headers, block) if is_whole else None
 
 
-def _gzipped_record(data: bytes | memoryview, start: int) -> Span | None:
+def _gzipped_record(data: Content, start: int) -> Span | None:
     inflater, inflated, stop = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
     try:
         while not inflater.eof and stop < len(data):
@@ -160,18 +206,25 @@ def _gzipped_record(data: bytes | memoryview, start: int) -> Span | None:
             stop = min(stop + _INFLATE_BYTES, len(data))
     except zlib.error:
         return None
-    record = _plain_record(inflated, 0) if inflated else Span(0, 0, {}, b"")
+    record = _plain_record(memoryview(inflated), 0) if inflated else Span(0, 0, {}, b"")
     is_whole = inflater.eof and record and record.stop == len(inflated)
     return record._replace(start=start, stop=stop - len(inflater.unused_data)) if is_whole else None
 
 
-def scan(content: bytes | memoryview) -> Iterator[Span]:
-    """The records of a file, plain or gzipped one by one. After damage, reading resumes at the next sound record."""
+def scan(content: Content) -> Iterator[Span]:
+    """The records of a file, plain or gzipped one by one. After damage, reading resumes at the next sound record.
+
+    Headers that do not end within a megabyte count as damage.
+    """
     read_up_to = position = 0
-    while found := _RECORD_START.search(content, position):
-        record = (_gzipped_record if found[0] == _GZIP_MAGIC else _plain_record)(content, found.start())
+    while position < len(content):
+        found = _RECORD_START.search(content[position : position + _SEARCH_BYTES + _LONGEST_RECORD_START])
+        if not found:
+            position += _SEARCH_BYTES
+            continue
+        record = (_gzipped_record if found[0] == _GZIP_MAGIC else _plain_record)(content, position + found.start())
         if record is None:
-            position = found.end()
+            position += found.end()
             continue
         if record.start > read_up_to:
             yield Span(read_up_to, record.start, {}, None)
@@ -182,28 +235,42 @@ def scan(content: bytes | memoryview) -> Iterator[Span]:
         yield Span(read_up_to, len(content), {}, None)
 
 
+def _sha256(content: Content, start: int, stop: int) -> str:
+    digest = hashlib.sha256()
+    for position in range(start, stop, _WINDOW_BYTES):
+        digest.update(content[position : min(position + _WINDOW_BYTES, stop)])
+    return digest.hexdigest()
+
+
+def _spans_of_files(batches: Batches) -> Iterator[tuple[str, str, Span]]:
+    """Every span of every file, after the file's name and the hash of the span's stored bytes."""
+    for name, *source in (archive for batch in batches for archive in zip(*batch.columns)):
+        with _opened(*source) as content:
+            yield from ((name.as_py(), _sha256(content, span.start, span.stop), span) for span in scan(content))
+
+
 def read_records(archives: DataFrame, with_blocks: bool = True) -> DataFrame:
     """One row per record, and one per range of unreadable bytes, of each archive.
 
     The columns are archive, offset, length, the sha256 of the stored bytes and is_readable, and for records also
-    record_id, url, page_id and, if asked for, the content ``block``. A null or empty file has no rows.
+    record_id, url, page_id and, if asked for, the content ``block``. A file has no rows if it is empty, or if it has
+    neither a ``content`` nor a URI to ``stream_from``. Both ways of reading give the same rows.
     """
 
     def read(batches: Batches) -> Batches:
         rows, size = [], 0
-        for name, file in (archive for batch in batches for archive in zip(*batch.columns)):
-            content = memoryview(file.as_buffer()).cast("B")
-            for start, stop, headers, block in scan(content):
-                place = (name.as_py(), start, stop - start, hashlib.sha256(content[start:stop]).hexdigest())
-                named = map(headers.get, ("warc-record-id", "warc-target-uri", "page-id"))
-                rows.append((*place, block is not None, *named, block if with_blocks else None))
-                size += stop - start
-                if size > _BYTES_PER_OUTPUT_BATCH:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORD_FIELDS)))
-                    rows, size = [], 0
+        for name, sha256, (start, stop, headers, block) in _spans_of_files(batches):
+            named = map(headers.get, ("warc-record-id", "warc-target-uri", "page-id"))
+            rows.append((name, start, stop - start, sha256, block is not None, *named, block if with_blocks else None))
+            size += max(stop - start, len(block or b""))
+            if size > _BYTES_PER_OUTPUT_BATCH:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORD_FIELDS)))
+                rows, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORD_FIELDS)))
 
-    files = archives.select("archive", "content").where(F.col("content").isNotNull())
+    uri = F.col("stream_from") if "stream_from" in archives.columns else F.lit(None)
+    files = archives.select("archive", "content", uri.cast("string").alias("stream_from"))
+    files = files.dropna("all", subset=["content", "stream_from"])
     records = files.mapInArrow(read, from_arrow_schema(_RECORD_FIELDS))
     records = records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
     return records if with_blocks else records.drop("block")

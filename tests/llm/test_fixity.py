@@ -5,14 +5,16 @@ import gzip
 import hashlib
 import random
 import shutil
+import tracemalloc
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 
 from tallyloom.__main__ import jobs_of, main
 from tallyloom.llm import jobs
 from tallyloom.llm.fixity import MerkleTrees, audit_replicas
-from tallyloom.llm.warc import load_archives, pack_archives, read_records, save_archives, scan
+from tallyloom.llm.warc import FileWindow, load_archives, pack_archives, read_records, save_archives, scan
 from tests.llm.support import prose
 from tests.support import assert_rows, given_tables
 
@@ -66,6 +68,33 @@ def test_any_flipped_bit_costs_at_most_its_own_record():
         assert [span.block for span in spans] in ([b"page 0000", own, b"page 0002"] for own in (None, b"page 0001"))
 
 
+def test_streamed_files_give_the_same_records_as_loaded_ones(spark, tmp_path):
+    dice = random.Random(3)
+    # The gaps put a record's first bytes on either side of the border between two steps of the search.
+    gaps = {number: b"\0" * (65_520 + number) + RECORDS[number] for number in range(20)}
+    changes = gaps | {30: rotten(30), 31: record(31, RECORDS[5]), 32: record(32, dice.randbytes(9 << 20))}
+    (tmp_path / "plain 100%41.warc").write_bytes(with_changes(changes)[:-7])
+    members = [gzip.compress(changes.get(number, sound), 1) for number, sound in enumerate(RECORDS)]
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(members)[:-7])
+
+    loaded, streamed = (load_archives(spark, str(tmp_path), limit) for limit in (1 << 30, 0))
+    assert loaded.where("stream_from IS NOT NULL").isEmpty() and streamed.where("content IS NOT NULL").isEmpty()
+    expected = read_records(loaded).collect()
+    assert sum(row.is_readable for row in expected) == 398 + 378
+    assert sorted(read_records(streamed).collect()) == sorted(expected)
+
+
+def test_streaming_holds_a_window_and_not_the_file(tmp_path):
+    path = tmp_path / "large.warc"
+    path.write_bytes(record(1, b"x" * 100_000) * 400)
+    with pa.OSFile(str(path)) as file:
+        tracemalloc.start()
+        n_records = sum(span.block is not None for span in scan(FileWindow(file, window_bytes=2 << 20)))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert n_records == 400 and peak < path.stat().st_size / 5
+
+
 def test_every_kind_of_damage_is_located_and_blamed_on_the_right_replica(table):
     everywhere = {40: rotten(40)}
     contents = {
