@@ -4,6 +4,10 @@ Joining on the feature would shuffle one row per query, item and shared feature,
 common words and busy users. Instead the queries are cut into blocks, and the items that share a feature
 with a block into as many shards as that block's work needs. Each such tile is multiplied inside a task,
 and only its best k per query leave it.
+
+Features that many vectors have would still pair everything with everything. They are kept out of the first
+multiplication, and a query then meets only the items that its k-th score so far cannot rule out. That is the
+idea of MaxScore (Turtle and Flood, 1995), with the Cauchy-Schwarz inequality as the bound.
 """
 
 from collections.abc import Sequence
@@ -11,11 +15,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.execution import as_table
-from tallyloom.operators.aggregates import with_shares
 from tallyloom.operators.batches import concatenated_ranges, in_tiles
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import top_k
@@ -25,7 +28,12 @@ DECIMALS = 9
 QUERY_ENTRIES_PER_BLOCK = 50_000
 ITEM_ENTRIES_PER_TILE = 250_000
 PRODUCTS_PER_TILE = 20_000_000
+# A feature is common if pairing all queries and items that have it takes more products than this.
+PRODUCTS_OF_A_COMMON_FEATURE = PRODUCTS_PER_TILE
 _PRODUCTS_PER_STEP = 500_000
+_SPARE_LEADERS = 12
+_LEVELS_PER_HALVING = 2
+_TIE_MARGIN = 2 * 10.0**-DECIMALS
 # A weight that makes a pair be found but adds nothing measurable to its score.
 _MERE_PRESENCE = 1e-100
 
@@ -47,74 +55,161 @@ def most_similar(queries: DataFrame, items: DataFrame, k: int, by: Sequence[str]
 
     Both sides come from ``unit_vectors``. If they are the same DataFrame, no vector is its own neighbour.
     """
-    skip_self, block, tile = queries is items, [*by, "block"], [*by, "block", "shard"]
-    n_blocks = queries.groupBy(*by).agg(F.ceil(F.count("*") / QUERY_ENTRIES_PER_BLOCK).alias("blocks"))
-    queries = attach(queries, n_blocks, by).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    demand = _demand(queries, items, by)
-    if (hubs := _hubs(demand, by)).isEmpty():
-        queries, items = (side.withColumn("hub_weight", F.lit(0.0)) for side in (queries, items))
+    skip_self, tiles = queries is items, _Tiles(queries, items, by)
+    if (common := tiles.common_features()).isEmpty():
+        best = tiles.best(k, skip_self)
     else:
-        queries, items = _factor_out(queries, items, as_table(hubs), k + skip_self)
-        demand = _demand(queries, items, by)
-
-    needed = F.ceil(F.greatest(F.sum("products") / PRODUCTS_PER_TILE, F.sum("n_items") / ITEM_ENTRIES_PER_TILE))
-    shards = demand.groupBy(*block).agg(needed.alias("shards"))
-    query_side = queries.join(shards, block).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    item_side = items.join(as_table(demand.join(shards, block)), [*by, "feature"])
-    item_side = item_side.withColumn("shard", F.pmod(F.xxhash64("id", "block"), "shards"))
-    best = in_tiles(
-        *(side.select(*tile, "id", "feature", "weight", "hub_weight") for side in (query_side, item_side)),
-        keys=tile,
-        compute=lambda left, right: _best_in_tile(left, right, k, skip_self),
-        schema="id bigint, neighbor_id bigint, similarity double, rounded double",
-        n_tiles=shards.agg(F.sum("shards")).first()[0] or 0,
-    )
-    return top_k(best, k, [F.desc("rounded"), "neighbor_id"], ["id"]).select("id", "rank", "neighbor_id", "similarity")
-
-
-def _demand(queries: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per block of queries and feature: the ``n_items`` that have it and the ``products`` that this takes."""
-    asked = queries.groupBy(*by, "block", "feature").count()
-    held = items.groupBy(*by, "feature").agg(F.count("*").alias("n_items"))
-    return as_table(asked.join(held, [*by, "feature"]).withColumn("products", F.col("count") * F.col("n_items")))
-
-
-def _hubs(demand: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The feature of each group, if any, that causes most of its work and more than a tile's worth."""
-    work = with_shares(demand.groupBy(*by, "feature").agg(F.sum("products").alias("products")), "products", by)
-    return work.where((F.col("share") > 0.5) & (F.col("products") > PRODUCTS_PER_TILE)).select(*by, "feature")
-
-
-def _factor_out(queries: DataFrame, items: DataFrame, hubs: DataFrame, k: int) -> list[DataFrame]:
-    """Stop a hub from pairing everything with everything, without changing the result.
-
-    Each vector carries its ``hub_weight``, whose product is added to every pair that is found. Of the
-    items that share nothing else with a query, only those with the ``k`` highest hub weights can rank,
-    or those close enough to tie after rounding. So only these stay listed under the hub.
+        best = _best_within_bounds(queries, items, as_table(common), k, skip_self)
+    return _ranked(best, k).select("id", "rank", "neighbor_id", "similarity")
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, k, [F.desc("rounded"), "neighbor_id"], ["id"])
+
+
+class _Tiles:
+    """The multiplication of each group's queries with the items that share a feature, cut into bounded tiles."""
+
+    def __init__(self, queries: DataFrame, items: DataFrame, by: Sequence[str]):
+        n_blocks = queries.groupBy(*by).agg(F.ceil(F.count("*") / QUERY_ENTRIES_PER_BLOCK).alias("blocks"))
+        self._queries = attach(queries, n_blocks, by).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        asked = self._queries.groupBy(*by, "block", "feature").count()
+        held = items.groupBy(*by, "feature").agg(F.count("*").alias("n_items"))
+        demand = asked.join(held, [*by, "feature"]).withColumn("products", F.col("count") * F.col("n_items"))
+        self._items, self._by, self._demand = items, by, as_table(demand)
+
+    def common_features(self) -> DataFrame:
+        work = self._demand.groupBy(*self._by, "feature").agg(F.sum("products").alias("products"))
+        return work.where(F.col("products") > PRODUCTS_OF_A_COMMON_FEATURE).drop("products")
+
+    def best(self, k: int, skip_self: bool, unlisted: DataFrame | None = None) -> DataFrame:
+        """Each tile's best pairs. The items' ``unlisted`` entries count towards scores but make no pair be found."""
+        block, tile = [*self._by, "block"], [*self._by, "block", "shard"]
+        needed = F.ceil(F.greatest(F.sum("products") / PRODUCTS_PER_TILE, F.sum("n_items") / ITEM_ENTRIES_PER_TILE))
+        shards = self._demand.groupBy(*block).agg(needed.alias("shards"))
+        each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        queries = self._queries.join(shards, block).withColumn("shard", each_shard)
+        items = self._items.join(as_table(self._demand.join(shards, block)), [*self._by, "feature"])
+        items = items.withColumn("shard", F.pmod(F.xxhash64("id", "block"), "shards"))
+        queries, items = (side.select(*tile, "id", "feature", "weight") for side in (queries, items))
+        items = items.withColumn("is_listed", F.lit(True))
+        if unlisted is not None:
+            others = items.select(*tile, "id").distinct().join(unlisted, [*self._by, "id"])
+            items = items.union(others.withColumn("is_listed", F.lit(False)).select(items.columns))
+        return in_tiles(
+            queries,
+            items,
+            keys=tile,
+            compute=lambda left, right: _best_in_tile(left, right, k, skip_self),
+            schema="id bigint, neighbor_id bigint, similarity double, rounded double",
+            n_tiles=shards.agg(F.sum("shards")).first()[0] or 0,
+        )
+
+
+def _best_within_bounds(queries: DataFrame, items: DataFrame, common: DataFrame, k: int, skip_self: bool) -> DataFrame:
+    """Pairs that include every query's best, found in two passes without multiplying out the ``common`` features.
+
+    The first pass scores, in full, the pairs that share a rarer feature and those with a few promising items of each
+    common one. Any other pair scores at most the product of the lengths of its two common parts. The second pass
+    multiplies the common parts for which that reaches the query's k-th score so far.
     """
-    hub = hubs.columns
-    asking, holding = (side.join(hubs, hub, "left_semi") for side in (queries, items))
-    floors = top_k(holding, k, [F.desc("weight")], hub).groupBy(hub).agg(F.min("weight").alias("floor"))
-    margins = asking.groupBy(hub).agg((2 * 10.0**-DECIMALS / F.min("weight")).alias("margin"))
-    close = holding.join(floors, hub).join(margins, hub).where(F.col("weight") >= F.col("floor") - F.col("margin"))
-    leaders = top_k(close, k, ["id"], [*hub, "weight"]).withColumn("weight", F.lit(_MERE_PRESENCE))
-    items = items.join(hubs, hub, "left_anti").unionByName(leaders.select(items.columns))
-    return [
-        as_table(side.join(entries.selectExpr("id", "weight AS hub_weight"), "id", "left").fillna({"hub_weight": 0.0}))
-        for side, entries in ((queries, asking), (items, holding))
-    ]
+    *by, _ = common.columns
+    vector, n_wanted = [*by, "id"], k + skip_self
+    asking, holding = (as_table(side.join(common, common.columns, "left_semi")) for side in (queries, items))
+    # Ties go to the lower id, so of items with equal common parts only the first few can rank by that part alone.
+    distinct = top_k(_parts(holding, vector), n_wanted, ["id"], [*by, "signature"]).select(*vector, "length")
+    contenders = as_table(holding.join(distinct, vector))
+
+    leaders = _leaders(contenders, common.columns, n_wanted + _SPARE_LEADERS)
+    listed = items.join(common, common.columns, "left_anti").select(leaders.columns).union(as_table(leaders))
+    first = as_table(_ranked(_Tiles(queries, listed, by).best(k, skip_self, unlisted=holding), k))
+
+    kth_scores = first.where(F.col("rank") == k).select("id", "similarity")
+    needed_length = (F.zeroifnull("similarity") - _TIE_MARGIN) / F.col("length")
+    needs = _parts(asking, vector).join(kth_scores, "id", "left").select(*vector, needed_length.alias("length"))
+    second = _Tiles(*_in_levels(asking.join(needs, vector), contenders, by), [*by, "level"]).best(k, skip_self)
+    # The second pass leaves out rarer features, so where both found a pair the first has the whole score.
+    both = first.select(second.columns).union(second).groupBy("id", "neighbor_id")
+    return both.agg(*[F.max(score).alias(score) for score in ("similarity", "rounded")])
+
+
+def _parts(entries: DataFrame, vector: Sequence[str]) -> DataFrame:
+    """The ``length`` of each vector's entries, and a ``signature`` of 128 bits that is equal for equal entries."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "feature", "weight")) for half in range(2)]
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+    parts = entries.groupBy(*vector).agg(length.alias("length"), F.array(*halves).alias("signature"))
+    return parts.withColumn("length", F.greatest("length", F.lit(_MERE_PRESENCE)))
+
+
+def _leaders(contenders: DataFrame, feature: Sequence[str], n: int) -> DataFrame:
+    """Under each common feature, the ``n`` items that weigh most there and the ``n`` with the longest common part."""
+    heaviest, longest = (top_k(contenders, n, [F.desc(merit), "id"], feature) for merit in ("weight", "length"))
+    return heaviest.union(longest).select(*feature, "id").distinct().withColumn("weight", F.lit(_MERE_PRESENCE))
+
+
+def _in_levels(queries: DataFrame, items: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each query one ``level``, and list there all items that have at least the ``length`` that it needs.
+
+    Levels count how far a length falls short of the group's longest, in steps that get finer towards the top. Queries
+    that no item can satisfy are left out.
+    """
+    longest = as_table(items.groupBy(*by).agg(F.max("length").alias("longest")))
+    shortfall = F.col("longest") - F.col("length")
+    queries = as_table(attach(queries, longest, by).where(shortfall >= 0).withColumn("level", _level(shortfall)))
+    asked = queries.groupBy(*by).agg(F.max("longest").alias("longest"), F.collect_set("level").alias("levels"))
+    levels = F.filter("levels", lambda level: level >= _level(shortfall))
+    return queries, attach(items, as_table(asked), by).withColumn("level", F.explode(levels)).drop("levels")
+
+
+def _level(shortfall: Column) -> Column:
+    return F.ceil(_LEVELS_PER_HALVING * F.log2(F.least(shortfall, F.lit(1.0)) + _TIE_MARGIN))
 
 
 class _Side:
-    """One side of a tile. Per vector: ``ids, hub_weights``. Per entry: its ``vector``, ``feature`` and ``weight``."""
+    """Some entries of a tile. Per vector: its id in ``ids``. Per entry: its ``vector``, ``feature`` and ``weight``.
 
-    def __init__(self, entries: pa.Table, features: pa.Array, order: list[str]):
-        coded = entries.drop_columns("feature").append_column("feature", pc.index_in(entries["feature"], features))
+    Features are numbered by their place in ``features``, and entries with any other are left out.
+    """
+
+    def __init__(self, entries: pa.Table, ids: np.ndarray, features: pa.Array, order: list[str]):
+        coded = entries.select(["id", "weight"]).append_column("feature", pc.index_in(entries["feature"], features))
         coded = coded.drop_null().sort_by([(name, "ascending") for name in order])
-        self.ids, firsts, self.vector = np.unique(coded["id"].to_numpy(), return_index=True, return_inverse=True)
-        self.hub_weights = coded["hub_weight"].to_numpy()[firsts]
+        self.ids, self.vector = ids, np.searchsorted(ids, coded["id"].to_numpy())
         self.feature, self.weight = coded["feature"].to_numpy(), coded["weight"].to_numpy()
 
+    def lengths(self) -> np.ndarray:
+        return np.sqrt(np.bincount(self.vector, self.weight**2, len(self.ids)))
+
+
+class _Unlisted:
+    """What the items' unlisted entries add to the scores of given pairs of a tile."""
+
+    def __init__(self, query_entries: pa.Table, item_entries: pa.Table, query_ids: np.ndarray, item_ids: np.ndarray):
+        features = pc.unique(item_entries["feature"]).sort()
+        self._queries = _Side(query_entries, query_ids, features, ["id", "feature"])
+        self._items = _Side(item_entries, item_ids, features, ["id", "feature"])
+        self._n_features, self._cells = len(features), self._items.vector * len(features) + self._items.feature
+        self._first_entry = np.searchsorted(self._queries.vector, np.arange(len(query_ids) + 1))
+        self._query_lengths, self._item_lengths = self._queries.lengths(), self._items.lengths()
+
+    def ceilings(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return self._query_lengths[rows] * self._item_lengths[columns]
+
+    def scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        n_entries, sums = self._first_entry[rows + 1] - self._first_entry[rows], np.zeros(len(rows))
+        for pairs in _runs(np.cumsum(n_entries) // _PRODUCTS_PER_STEP):
+            asked = concatenated_ranges(self._first_entry[rows[pairs]], n_entries[pairs])
+            cells = np.repeat(columns[pairs] * self._n_features, n_entries[pairs]) + self._queries.feature[asked]
+            met = np.searchsorted(self._cells, cells).clip(max=len(self._cells) - 1)
+            products = self._queries.weight[asked] * self._items.weight[met] * (self._cells[met] == cells)
+            sums[pairs] = np.bincount(np.repeat(np.arange(len(pairs)), n_entries[pairs]), products, len(pairs))
+        return sums
+
+
+def _runs(values: np.ndarray) -> list[np.ndarray]:
+    """The positions of each run of equal values."""
+    return np.split(np.arange(len(values)), np.flatnonzero(np.diff(values)) + 1)
+
 
 def _sum_by_cell(cells: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells in order with their sums, by counting if they lie densely and else by sorting."""
@@ -139,25 +234,38 @@ def _highest_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray
     return np.concatenate(picks)
 
 
+def _kth_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """For each position the ``k``-th highest non-negative score of its row, or 0 if there are fewer."""
+    best, row_numbers = _highest_per_row(rows, scores, k), rows - rows[0]
+    lowest = np.full(row_numbers[-1] + 1, np.inf)
+    np.minimum.at(lowest, row_numbers[best], scores[best])
+    return np.where(np.bincount(row_numbers[best], minlength=len(lowest)) == k, lowest, 0)[row_numbers]
+
+
 def _best_in_tile(query_entries: pa.Table, item_entries: pa.Table, k: int, skip_self: bool) -> pa.Table:
     names = ["id", "neighbor_id", "similarity", "rounded"]
     if not item_entries.num_rows:
         return item_entries.select(["id", "id", "weight", "weight"]).rename_columns(names)
-    features = pc.unique(item_entries["feature"]).sort()
-    queries, items = _Side(query_entries, features, ["id", "feature"]), _Side(item_entries, features, ["feature"])
+    listed, others = (item_entries.filter(pc.equal(item_entries["is_listed"], wanted)) for wanted in (True, False))
+    features = pc.unique(listed["feature"]).sort()
+    queries = _Side(query_entries, np.unique(query_entries["id"].to_numpy()), features, ["id", "feature"])
+    items = _Side(listed, np.unique(listed["id"].to_numpy()), features, ["feature"])
+    unlisted = _Unlisted(query_entries, others, queries.ids, items.ids) if others.num_rows else None
     first_item, n_items = np.searchsorted(items.feature, queries.feature), np.bincount(items.feature)[queries.feature]
 
     step_of_query = np.cumsum(np.bincount(queries.vector, n_items)) // _PRODUCTS_PER_STEP
     found = []
-    for step in np.split(np.arange(len(n_items)), np.flatnonzero(np.diff(step_of_query[queries.vector])) + 1):
+    for step in _runs(step_of_query[queries.vector]):
         met = concatenated_ranges(first_item[step], n_items[step])
         cells = np.repeat(queries.vector[step] * len(items.ids), n_items[step]) + items.vector[met]
         cells, sums = _sum_by_cell(cells, np.repeat(queries.weight[step], n_items[step]) * items.weight[met])
         rows, columns = np.divmod(cells, len(items.ids))
-        sums += queries.hub_weights[rows] * items.hub_weights[columns]
-        ids, neighbor_ids, rounded = queries.ids[rows], items.ids[columns], sums.round(DECIMALS)
         if skip_self:
-            rounded[ids == neighbor_ids] = -1
+            sums[queries.ids[rows] == items.ids[columns]] = -np.inf
+        if unlisted:
+            may_rank = sums + unlisted.ceilings(rows, columns) >= _kth_per_row(rows, sums, k) - _TIE_MARGIN
+            sums[may_rank] += unlisted.scores(rows[may_rank], columns[may_rank])
+        rounded = sums.round(DECIMALS)
         best = _highest_per_row(rows, rounded, k)
-        found.append(pa.table([ids[best], neighbor_ids[best], sums[best], rounded[best]], names))
+        found.append(pa.table([queries.ids[rows[best]], items.ids[columns[best]], sums[best], rounded[best]], names))
     return pa.concat_tables(found)

@@ -1,8 +1,10 @@
 """Dense and sparse neighbour searches against comparing all pairs, with blocks small enough to need many."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyloom.operators.batches import concatenated_ranges
 from tallyloom.operators.models.classification import majority_votes
 from tallyloom.operators.vectors import distances, neighbors, similarity
 from tallyloom.plans import embeddings, embeddings_sql
@@ -44,22 +46,67 @@ def test_tied_votes_go_to_the_lowest_label(table):
     assert_rows(lists.select(majority_votes("labels", 4)), [([2, 0, 2, 0],), ([1, 1, 1, 1],)])
 
 
-@pytest.mark.parametrize("common_features", [1, 3])
-def test_sparse_search_with_features_that_most_vectors_have(table, monkeypatch, common_features):
+def sparse_vectors(spark, matrix, groups=1):
+    rows, columns = matrix.nonzero()
+    cells = {"id": rows, "feature": columns, "weight": matrix[rows, columns].astype(float), "group": rows % groups}
+    return similarity.unit_vectors(spark.createDataFrame(pa.table(cells)))
+
+
+def best_of_all_pairs(queries, items, k, groups=1):
+    asking, held = (side / np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-9) for side in (queries, items))
+    cosines = asking @ held.T * (np.arange(len(queries))[:, None] % groups == np.arange(len(items)) % groups)
+    if queries is items:
+        np.fill_diagonal(cosines, 0)
+    return [
+        (key, rank, other, row[other])
+        for key, row in enumerate(cosines)
+        for rank, other in enumerate(np.argsort(-row.round(9), kind="stable")[:k], 1)
+        if row[other] > 0
+    ]
+
+
+@pytest.fixture
+def small_tiles(monkeypatch):
     monkeypatch.setattr(similarity, "QUERY_ENTRIES_PER_BLOCK", 100)
     monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 2000)
     monkeypatch.setattr(similarity, "_PRODUCTS_PER_STEP", 300)
+
+
+@pytest.mark.parametrize("common_features, groups, common_from", [(1, 1, 2000), (3, 2, 2000), (3, 1, 10**9)])
+def test_sparse_search_with_features_that_most_vectors_have(
+    spark, monkeypatch, small_tiles, common_features, groups, common_from
+):
+    monkeypatch.setattr(similarity, "PRODUCTS_OF_A_COMMON_FEATURE", common_from)
     random = np.random.default_rng(5)
     matrix = random.integers(1, 4, (200, 150)) * (random.random((200, 150)) < 0.01)
     matrix[:150, :common_features] = random.integers(1, 3, (150, common_features))
-    cells = table([(*at, matrix[at]) for at in zip(*matrix.nonzero())], "id bigint, feature int, weight double")
-    unit = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
-    cosines = unit @ unit.T * (1 - np.eye(200))
-    expected = [
-        (key, rank, other, row[other])
-        for key, row in enumerate(cosines)
-        for rank, other in enumerate(np.argsort(-row.round(9), kind="stable")[:3], 1)
-        if row[other] > 0
-    ]
-    vectors = similarity.unit_vectors(cells)
-    assert_rows(similarity.most_similar(vectors, vectors, 3), expected)
+    vectors = sparse_vectors(spark, matrix, groups)
+    assert_rows(similarity.most_similar(vectors, vectors, 3, ["group"]), best_of_all_pairs(matrix, matrix, 3, groups))
+
+
+def test_queries_of_nothing_but_common_features_find_their_best(spark, monkeypatch, small_tiles):
+    monkeypatch.setattr(similarity, "PRODUCTS_OF_A_COMMON_FEATURE", 2000)
+    random, frequencies = np.random.default_rng(6), 3 / np.arange(1, 61) ** 1.5
+    queries, items = (random.random((n, 60)) * (random.random((n, 60)) < frequencies) for n in (80, 500))
+    queries[:40, 6:] = 0
+    found = similarity.most_similar(*(sparse_vectors(spark, side) for side in (queries, items)), 5)
+    assert_rows(found, best_of_all_pairs(queries, items, 5))
+
+
+@pytest.mark.parametrize("common_features", [2, 20])
+def test_common_features_are_not_multiplied_out(spark, monkeypatch, common_features):
+    n_products = spark.sparkContext.accumulator(0)
+
+    def counted_ranges(starts, lengths):
+        """Every position that these ranges hold goes into one product of two weights."""
+        n_products.add(int(lengths.sum()))
+        return concatenated_ranges(starts, lengths)
+
+    monkeypatch.setattr(similarity, "concatenated_ranges", counted_ranges)
+    monkeypatch.setattr(similarity, "PRODUCTS_OF_A_COMMON_FEATURE", 1_000_000)
+    random, n = np.random.default_rng(7), 3000
+    rare = 4 * random.random((n, 1500)) * (random.random((n, 1500)) < 0.002)
+    matrix = np.hstack([0.5 + random.random((n, common_features)), rare * common_features**0.5])
+    vectors = sparse_vectors(spark, matrix)
+    assert_rows(similarity.most_similar(vectors, vectors, 3), best_of_all_pairs(matrix, matrix, 3))
+    assert 0 < n_products.value < common_features * n * n / 10
