@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.execution import as_table
 from tallyloom.functions.columns import ColumnLike, literal_map
 from tallyloom.functions.numbers import ratio_or_zero
-from tallyloom.functions.tokens import letter_words
+from tallyloom.functions.tokens import lemmatized, letter_words
 from tallyloom.functions.vectors import total
 from tallyloom.operators.ordering import top_k
 
@@ -31,6 +31,21 @@ def term_counts(df: DataFrame, keys: Sequence[str], tokens: ColumnLike) -> DataF
     )
 
 
+def with_base_forms(df: DataFrame, key: str, tokens: str, lemmas: Mapping[str, str] | DataFrame) -> DataFrame:
+    """Replace the listed words among the ``tokens`` of each row, which has a unique ``key``, by their base forms.
+
+    A few words may be given as a mapping, which needs no shuffle. A real dictionary is a table (word, lemma), of which
+    a word's first lemma in sort order counts. Only the tokens that it lists are gathered again.
+    """
+    if not isinstance(lemmas, DataFrame):
+        return df.withColumn(tokens, lemmatized(tokens, lemmas))
+    dictionary = as_table(lemmas.groupBy("word").agg(F.min("lemma").alias("lemma")))
+    listed = df.select(key, F.explode(F.array_distinct(tokens)).alias("word")).join(dictionary, "word")
+    own = listed.groupBy(key).agg(F.map_from_entries(F.collect_set(F.struct("word", "lemma"))).alias("_lemmas"))
+    base_forms = F.transform(tokens, lambda token: F.coalesce(F.col("_lemmas")[token], token))
+    return df.join(own, key, "left").withColumn(tokens, base_forms).select(df.columns)
+
+
 def inverse_frequency(df: Column, n_documents: int, smooth: bool) -> Column:
     """ln(N / df), or if smooth ln((1 + N) / (1 + df)) + 1."""
     return F.ln((1 + n_documents) / (1 + df)) + 1 if smooth else F.ln(n_documents / df)

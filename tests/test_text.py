@@ -19,6 +19,14 @@ def test_tf_idf(table):
     assert_rows(weights, [(1, "a", 2 * math.log(2)), (1, "b", 0.0), (2, "b", 0.0)])
 
 
+def test_base_forms_come_from_a_mapping_or_a_table(table):
+    texts = table([(1, ["eggs", "ham", "eggs", "leaves"]), (2, ["ham"]), (3, None)], "id int, words array<string>")
+    listed = [("eggs", "egg"), ("leaves", "leave"), ("leaves", "leaf"), ("ham", None), (None, "none")]
+    for lemmas in ({"eggs": "egg", "leaves": "leaf"}, table(listed, "word string, lemma string")):
+        expected = [(1, ["egg", "ham", "egg", "leaf"]), (2, ["ham"]), (3, None)]
+        assert_rows(terms.with_base_forms(texts, "id", "words", lemmas), expected)
+
+
 def test_a_stored_index_answers_later_queries_and_logs_them(spark, table, tmp_path):
     data_dir = write_table(tmp_path, "documents", "doc_id bigint, text string", enumerate(["red fox", "red hen", None]))
     search.search_index_build(spark, data_dir, f"{tmp_path}/index")
