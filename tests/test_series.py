@@ -11,6 +11,7 @@ from tallyloom.operators.statistics import unit_root_test
 from tallyloom.operators.timeseries import autocorrelation
 from tallyloom.plans import markets, markets_sql, rentals, rentals_sql
 from tallyloom.plans.sql_fragments import iso_date, money
+from tallyloom.sources.tables import StagedTable
 from tests.support import assert_rows, run_sql
 
 CUTOFF = date(2022, 1, 1)
@@ -49,13 +50,20 @@ def linear_forecasts(rough):
     return forecasts
 
 
-def test_linear_forecasts(spark, rough, linear_forecasts):
+def test_linear_forecasts_and_their_written_models(spark, rough, linear_forecasts, tmp_path):
     expected = [
         (state, day.date(), price, None if predicted is None else predicted[at])
         for state, (_, actual, predicted) in linear_forecasts.items()
         for at, (day, price) in enumerate(actual.items())
     ]
-    assert_rows(rentals.price_forecast_linear(spark, rough), expected, 1e-7)
+    assert_rows(rentals.price_forecast_linear(spark, rough, str(tmp_path)), expected, 1e-7)
+
+    models = {model.state_code: model for model in StagedTable(spark, f"{tmp_path}/models").read().collect()}
+    assert set(models) == {state for state, (*_, predicted) in linear_forecasts.items() if predicted is not None}
+    for state, model in models.items():
+        n_train, actual, predicted = linear_forecasts[state]
+        lags = np.column_stack([actual.shift(days) for days in range(1, 8)])[7:]
+        assert model.n_train == n_train and model.intercept + lags @ model.coefficients == pytest.approx(predicted[7:])
 
 
 def test_forecast_scores(spark, rough, linear_forecasts):
