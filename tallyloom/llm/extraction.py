@@ -27,11 +27,11 @@ from tallyloom.operators.batches import expand_rows
 from tallyloom.operators.sampling import draw
 
 MAX_TRAINING_PAGES = 400
-LAYOUTS = 2800
+LAYOUTS = 8000
 BLOCKS_PER_EXAMPLE = 96
 
 _WIDTH = 32
-_STEPS, _EXAMPLES_PER_STEP, _LEARNING_RATE, _WEIGHT_DECAY = 450, 32, 0.015, 0.2
+_STEPS, _EXAMPLES_PER_STEP, _LEARNING_RATE, _WEIGHT_DECAY = 700, 32, 0.02, 0.05
 _HTML_BYTES_PER_STEP = 1 << 20
 _BLOCKS_PER_EMBEDDING = 4096
 _FILLER = "Filler words stand in where a page has no text of its own to lay out.".split()
@@ -80,13 +80,14 @@ def fit_block_labeller(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, se
     sample = spread(sample).withColumn("n_layouts", F.lit(math.ceil(LAYOUTS / sample.count())))
     examples = expand_rows(sample, ["lot"], _examples_from_page, "serial int, features binary, labels binary")
     examples = examples.toArrow().sort_by([("lot", "ascending"), ("serial", "ascending")])
-    features = [np.frombuffer(zlib.decompress(own), np.float16) for own in examples["features"].to_pylist()]
+    packed = examples["features"].to_pylist()
     labels = [np.frombuffer(own, np.float32) for own in examples["labels"].to_pylist()]
     generator = np.random.default_rng(seed)
 
     def batches() -> Iterator[tuple[np.ndarray, ...]]:
         for chosen in generator.integers(len(labels), size=(_STEPS, _EXAMPLES_PER_STEP)):
-            rows = np.concatenate([features[at] for at in chosen], dtype=np.float32).reshape(-1, N_FEATURES)
+            features = np.frombuffer(b"".join(zlib.decompress(packed[at]) for at in chosen), np.float16)
+            rows = features.astype(np.float32).reshape(-1, N_FEATURES)
             yield rows, np.array([len(labels[at]) for at in chosen]), np.concatenate([labels[at] for at in chosen])
 
     labeller = BidirectionalLSTM(N_FEATURES, _WIDTH, generator)

@@ -4,8 +4,8 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from html.parser import HTMLParser
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,20 +18,31 @@ _BLOCK_LEVEL = """address article aside blockquote body button caption center dd
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr label legend li main menu nav ol p pre section summary
     table td th tr ul""".split()
 _TAG_NUMBERS = {tag: number for number, tag in enumerate(_BLOCK_LEVEL)}
+_HEADLINE_TAGS = ("h1", "h2")
+# The open items of the same list or table that each of these tags ends, since their closing tags may be left out.
+_ITEMS_ENDED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
+_LISTS_AND_ITEMS = frozenset([*_ITEMS_ENDED_BY, "ul", "ol", "menu", "dl", "table"])
 
 # The tags, and the words in classes, ids and roles, by which authors declare what a part of a page is for.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright disclaimer discussion feedback foot footer gdpr header legal login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply
-    responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert alert aside banner breadcrumb breadcrumbs colophon comment complementary consent contentinfo cookie
+    copyright disclaimer discussion feedback foot footer ftr gdpr hdr header legal login masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo rail recommended related replies reply responses search share
+    sharing side sidebar signup social sponsor sponsored subscribe thread toolbar topbar trending widget""".split()
 )
 STORY_WORDS = frozenset("article entry post story".split())
 MAIN_WORDS = frozenset("content main".split())
 UNDECLARED, IN_MAIN, IN_STORY, IN_ARTICLE, IN_FURNITURE = range(5)
 
-_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 58, 128, 21
+_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 58, 128, 27
 _OWN_TAG_BITS = len(_BLOCK_LEVEL)
 _NAME_BITS = 2 * len(_BLOCK_LEVEL)
 _HEADLINE_BIT = 1 << (_OWN_TAG_BITS + _TAG_NUMBERS["h1"])
@@ -40,6 +51,8 @@ N_FEATURES = 8 * _PATH_BYTES + _WORD_BUCKETS + _N_MEASURES
 
 # A class such as "has-sidebar" or "tag-social" describes the page and not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+# Words that are often written as one with another, as in "commentlist", "topnav" or "maincontent".
+_COMPOUND_PART = re.compile(r"^ad(?=box|slot)|advert|banner|comment(?!ar)|content$|cookie|footer|menu|nav$|sidebar")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -48,9 +61,11 @@ class Block(NamedTuple):
     """A run of text between block-level tags.
 
     ``path`` has a bit for each tag and hashed name above it, and ``region`` is the part of the page that the markup
-    puts it in. From the previous block, the way leads up ``climb`` elements and down ``descent``. ``nesting`` is 1
-    beside the last headline, more in boxes within its parent, and 0 outside. ``family_share`` is the share of the
-    page's unlinked text that the block and its siblings hold.
+    puts it in. From the previous block, the way leads up ``climb`` elements and down ``descent``, and perhaps across
+    a horizontal rule. ``nesting`` is 1 beside the last headline, more in boxes within its parent, and 0 outside.
+
+    A family is a block with its siblings. ``family_share`` is its share of the page's unlinked text outside the
+    furniture, and ``n_alike`` counts the families with a block of the same path, as comments and teasers have many.
     """
 
     text: str
@@ -59,44 +74,70 @@ class Block(NamedTuple):
     link_share: float
     climb: int
     descent: int
+    follows_rule: bool
     nesting: int
     family_share: float = 0.0
+    family_size: int = 1
+    n_alike: int = 1
+
+
+@dataclass(frozen=True, eq=False)
+class _Furniture:
+    """An element that is marked as no part of the story, within ``depth - 1`` others. Depth 0 is the open page.
+
+    A mere name or a form leaves a doubt, because layouts put names like "sidebar-right" on the box around everything.
+    """
+
+    outer: "_Furniture | None" = None
+    depth: int = 0
+    is_doubtful: bool = False
 
 
 class _Element(NamedTuple):
     """An open element. ``container`` is the most specific holder of the story around it.
 
-    ``family`` is a token that it shares with its siblings, and ``children`` the one that it hands down.
+    ``family`` is a token that it shares with its siblings, and ``children`` the one that it hands down. ``item`` is
+    the tag of the innermost list, table or item of one.
     """
 
     tag: str
     path: int = 0
     own_tag: int = 0
     container: int = UNDECLARED
-    n_furniture: int = 0
+    furniture: _Furniture = _Furniture()
     in_story_header: bool = False
     depth: int = 0
     family: object = None
     children: object = None
+    item: str = ""
+    is_link: bool = False
+
+
+def _name_words(tag: str, attributes: dict[str, str | None]) -> list[str]:
+    """The words that the author chose for an element. A tag with a hyphen is the author's own, too."""
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    names += f" {tag}" if "-" in tag else ""
+    words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))]
+    return [part for word in words for part in _COMPOUND_PART.findall(word) or [word]]
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     words, is_hidden = [], False
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))]
+    if (attributes or "-" in tag) and tag not in ("html", "body"):
+        words = _name_words(tag, attributes)
         is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
 
-    container, n_furniture, in_story_header = parent.container, parent.n_furniture, parent.in_story_header
-    names_story = not STORY_WORDS.isdisjoint(words)
-    if is_hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
-        n_furniture += 1
+    container, furniture, in_story_header = parent.container, parent.furniture, parent.in_story_header
+    names_story, is_main = not STORY_WORDS.isdisjoint(words), tag == "main" or attributes.get("role") == "main"
+    if is_main and not is_hidden:
+        container, furniture, in_story_header = IN_MAIN, _Furniture(), False
+    elif is_hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
+        is_doubtful = not is_hidden and (tag == "form" or tag not in FURNITURE_TAGS)
+        furniture = _Furniture(furniture, furniture.depth + 1, is_doubtful)
         in_story_header = "header" in (tag, *words) and (container != UNDECLARED or names_story) and not is_hidden
-    elif tag == "h1" and in_story_header:
-        n_furniture, in_story_header = n_furniture - 1, False
-    elif tag == "main" or attributes.get("role") == "main":
-        container, n_furniture, in_story_header = IN_MAIN, 0, False
-    elif tag == "article" or names_story or not MAIN_WORDS.isdisjoint(words):
+    elif tag in _HEADLINE_TAGS and in_story_header:
+        furniture, in_story_header = furniture.outer, False
+    if not is_main and (tag == "article" or names_story or not MAIN_WORDS.isdisjoint(words)):
         container = max(container, IN_ARTICLE if tag == "article" else IN_STORY if names_story else IN_MAIN)
 
     path, own_tag, depth = parent.path, parent.own_tag, parent.depth
@@ -105,7 +146,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     if tag in _TAG_NUMBERS:
         path, own_tag, depth = path | 1 << _TAG_NUMBERS[tag], 1 << (_OWN_TAG_BITS + _TAG_NUMBERS[tag]), depth + 1
     families = (parent.children, object()) if tag in _TAG_NUMBERS else (parent.family, parent.children)
-    return _Element(tag, path, own_tag, container, n_furniture, in_story_header, depth, *families)
+    item = tag if tag in _LISTS_AND_ITEMS else parent.item
+    is_link = "href" in attributes if tag == "a" else parent.is_link
+    return _Element(tag, path, own_tag, container, furniture, in_story_header, depth, *families, item, is_link)
 
 
 class _BlockCutter(HTMLParser):
@@ -115,14 +158,17 @@ class _BlockCutter(HTMLParser):
         super().__init__()
         self.blocks: list[tuple[Block, _Element]] = []
         self._open, self._n_open, self._n_unread = [_Element("")], Counter(), 0
-        self._pieces, self._holders, self._link_chars = [], [], 0
+        self._pieces, self._holders, self._link_chars, self._follows_rule = [], [], 0, False
         self._last_depth = self._least_depth = self._headline_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _TAG_NUMBERS and not self._n_unread:
             self.end_block()
             self.handle_endtag("p")
-        if tag == "br":
+            while self._open[-1].item in _ITEMS_ENDED_BY.get(tag, ()):
+                self.handle_endtag(self._open[-1].item)
+            self._follows_rule |= tag == "hr"
+        if tag == "br" and not self._n_unread:
             self._pieces.append(" ")
         if tag not in VOID_ELEMENTS:
             self._open.append(_child(self._open[-1], tag, dict(attrs)))
@@ -145,13 +191,14 @@ class _BlockCutter(HTMLParser):
             self._pieces.append(data)
             if data.strip():
                 self._holders.append(self._open[-1])
-                self._link_chars += len(data) if self._n_open["a"] else 0
+                self._link_chars += len(data) if self._open[-1].is_link else 0
 
     def end_block(self) -> None:
         if self._holders:
-            text, holder = " ".join("".join(self._pieces).split()), min(self._holders, key=attrgetter("n_furniture"))
+            text = " ".join("".join(self._pieces).split())
+            holder = min(self._holders, key=lambda element: element.furniture.depth)
             path, link_share = holder.path | holder.own_tag, min(self._link_chars / len(text), 1)
-            way = self._last_depth - self._least_depth, holder.depth - self._least_depth
+            way = self._last_depth - self._least_depth, holder.depth - self._least_depth, self._follows_rule
             if self._least_depth < self._headline_depth - 1:
                 self._headline_depth = 0
             if holder.own_tag == _HEADLINE_BIT:
@@ -159,6 +206,7 @@ class _BlockCutter(HTMLParser):
             nesting = holder.depth - self._headline_depth + 1 if self._headline_depth else 0
             self.blocks.append((Block(text, path, holder.container, link_share, *way, nesting), holder))
             self._last_depth = self._least_depth = holder.depth
+            self._follows_rule = False
         self._pieces, self._holders, self._link_chars = [], [], 0
 
 
@@ -174,20 +222,46 @@ def leaf_blocks(html: str) -> list[Block]:
     return _in_context(cutter.blocks)
 
 
-def _in_context(placed: list[tuple[Block, _Element]]) -> list[Block]:
-    """Add what only the whole page tells. Furniture around everything, the story included, is a mere wrapper."""
-    outermost = min((holder.n_furniture for _, holder in placed), default=0)
-    wraps_story = any(holder.container != UNDECLARED and holder.n_furniture == outermost for _, holder in placed)
-    sizes = Counter()
+def _unlinked_chars(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
+
+
+def _wrapper(placed: list[tuple[Block, _Element]]) -> _Furniture | None:
+    """The doubtful furniture, if any, that really is a box around the story.
+
+    It holds a headline and far more text than the open page, or, if the open page has none, a container of the story.
+    """
+    sizes, headlined, containing = Counter(), set(), set()
     for block, holder in placed:
-        sizes[holder.family] += len(block.text) * (1 - block.link_share)
-    n_wrappers, total = outermost if wraps_story else 0, sizes.total() or 1
+        owner = holder.furniture if holder.furniture.depth else None
+        sizes[owner] += _unlinked_chars(block)
+        if holder.own_tag == _HEADLINE_BIT:
+            headlined.add(owner)
+        if holder.container >= IN_STORY or holder.container == IN_MAIN and owner:
+            containing.add(owner)
+    if None in containing:
+        return None
+    eligible = headlined if None in sizes else headlined | containing
+    wrappers = [box for box in sizes if box in eligible and box and box.is_doubtful and sizes[box] > 2 * sizes[None]]
+    return max(wrappers, key=lambda box: (box in headlined and box in containing, sizes[box]), default=None)
+
+
+def _in_context(placed: list[tuple[Block, _Element]]) -> list[Block]:
+    """Add what only the whole page tells."""
+    wrapper, chars = _wrapper(placed), Counter()
+    is_furniture = [holder.furniture.depth > 0 and holder.furniture is not wrapper for _, holder in placed]
+    for (block, holder), is_left_out in zip(placed, is_furniture):
+        chars[holder.family] += 0 if is_left_out else _unlinked_chars(block)
+    total, sizes = chars.total() or 1, Counter(holder.family for _, holder in placed)
+    alike = Counter(shape for shape, _ in {((block.path, holder.depth), holder.family) for block, holder in placed})
     return [
         block._replace(
-            region=IN_FURNITURE if holder.n_furniture > n_wrappers else block.region,
-            family_share=sizes[holder.family] / total,
+            region=IN_FURNITURE if is_left_out else block.region,
+            family_share=chars[holder.family] / total,
+            family_size=sizes[holder.family],
+            n_alike=alike[block.path, holder.depth],
         )
-        for block, holder in placed
+        for (block, holder), is_left_out in zip(placed, is_furniture)
     ]
 
 
@@ -199,11 +273,13 @@ def describe(blocks: Sequence[Block]) -> np.ndarray:
     cells = np.repeat(np.arange(len(blocks)), n_words) * _WORD_BUCKETS + np.concatenate(hashes) % _WORD_BUCKETS
     words = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1) / n_words[:, None]
 
-    texts, _, regions, link_share, climb, descent, nesting, family_share = zip(*blocks)
+    texts, _, regions, link_share, climb, descent, follows_rule, nesting, share, size, n_alike = zip(*blocks)
     measures = [np.log1p(np.minimum(n_words, 400)) / 3, n_words <= 3, n_words >= 40, link_share]
     measures += [[text[-1] in ".!?" for text in texts], [3 * ("©" in text) for text in texts]]
     measures += [np.greater(way, steps) for way in (climb, descent) for steps in range(3)]
-    measures += [2 * np.greater(nesting, steps) for steps in range(3)] + [3 * np.sqrt(family_share)]
+    measures += [2 * np.greater(nesting, steps) for steps in range(3)] + [3 * np.sqrt(share)]
+    measures += [np.greater(count, least) for count in (size, n_alike) for least in (1, 3)]
+    measures += [2 * np.greater(share, 0.5), 2 * np.array(follows_rule)]
     # The region sums up a whole path, so it weighs as much as several of a path's bits.
     measures += [6 * np.equal(regions, region) for region in range(IN_FURNITURE + 1)]
     columns = [np.unpackbits(paths).reshape(len(blocks), -1), np.sqrt(words) / 2, np.array(measures).T]

@@ -34,6 +34,8 @@ _PHRASES = {
     "form": ["Subscribe to our newsletter", "Search", "Email", "Sign in"],
     "footer": ["All rights reserved.", "Privacy policy | Terms of use | Contact"],
 }
+# Class names for the box around all columns, which sound like furniture.
+_WRAPPER_NAMES = ["sidebar-right", "content-sidebar-wrap", "menu-closed", "sticky-header", "ads-enabled"]
 _STYLES = ("semantic", "named", "bare")
 # A private-use character that marks main text until the page has been cut into blocks.
 _MAIN_TEXT_MARK = "\U000f0000"
@@ -45,6 +47,9 @@ class _Layout:
     def __init__(self, dice: random.Random, paragraphs: Sequence[list[str]]):
         self._dice, self._paragraphs, self._style = dice, paragraphs, dice.choices(_STYLES, [1, 1, 2])[0]
         self._paragraph_tag, self._is_table = "p" if dice.random() < 0.75 else "div", dice.random() < 0.15
+        self._consistency = dice.choice([0.9, 0.6, 0.3])
+        # A sparse page has few parts besides its article, and a flat one puts no box around those it leaves unnamed.
+        self._fullness, self._is_flat = dice.choice([1, 1, 0.4]), dice.random() < (0.6 if self._is_table else 0.1)
 
     def _maybe(self, chance: float, part: Callable[[], str]) -> str:
         return part() if self._dice.random() < chance else ""
@@ -66,15 +71,20 @@ class _Layout:
         tag = self._dice.choice(tags.split())
         return f"<{tag}>{text}</{tag}> "
 
+    def _rule(self) -> str:
+        return "<p></p>" if self._is_table else "<hr>"
+
     def _box(self, kind: str, inner: str, is_declared: bool = False) -> str:
-        style = self._style if self._dice.random() < 0.85 else self._dice.choice(_STYLES)
+        style = self._style if self._dice.random() < self._consistency else self._dice.choice(_STYLES)
         if is_declared and style == "bare":
             style = self._dice.choice(["semantic", "named"])
+        if style == "bare" and self._is_flat and kind in ("main", "article", "header", "menu", "footer"):
+            return f"{self._rule()}{inner}{self._rule()}"
         tag, name = _MARKUP[kind][0] if style == "semantic" else "div", self._dice.choice(_MARKUP[kind][1])
         if style == "bare" or tag not in ("div", "section"):
             name = self._maybe(0.6, lambda: "".join(self._dice.choices(string.ascii_lowercase, k=5)))
         if style == "bare":
-            tag = self._dice.choices(["div", "section", "td"], [6, 1, 20 * self._is_table])[0]
+            tag = self._dice.choices(["div", "section", "td"], [5, 2, 20 * self._is_table])[0]
         inner = self._maybe(0.15, lambda: f"<div>{inner}</div>") or inner
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -110,79 +120,119 @@ class _Layout:
             return self._line(self._line(self._link(8), "h4 div span") + self._line(self._words(8, 40)), "div article")
 
         def panel() -> str:
-            content = self._dice.choice([self._links(9), self._several(1, 4, teaser), self._line(self._words(10, 90))])
-            return self._maybe(0.8, lambda: self._line(self._phrase("sidebar", 3), "h2 h3 h4 div")) + content
+            prose = self._several(1, 2, lambda: self._line(self._words(8, 90), "p p div span"))
+            content = self._dice.choice([self._links(9), self._several(1, 4, teaser), prose, self._links() + prose])
+            return self._maybe(0.65, lambda: self._line(self._phrase("sidebar", 3), "h2 h3 h4 div")) + content
 
         return self._box("sidebar", self._several(1, 2, panel), is_declared)
 
-    def _comments(self, is_declared: bool = False) -> str:
-        author_tag, text_tag = self._dice.choice(["div", "b", "span", "h4", "p"]), self._dice.choice(["p", "p", "div"])
-        own_tag = self._dice.choice([None, None, None, "li", "article"])
-        has_author, author_is_link, has_reply = (self._dice.random() < chance for chance in (0.8, 0.4, 0.4))
+    def _comments(self, is_declared: bool = False, is_signed: bool = False) -> str:
+        author_tag = self._dice.choice(["div", "b", "span", "h4", "p", "dt"])
+        text_tag = "dd" if author_tag == "dt" else self._dice.choice(["p", "p", "p", "div", "blockquote"])
+        own_tag = self._dice.choice([None, None, "li", "article"])
+        has_author, author_is_link, has_reply = (self._dice.random() < chance for chance in (0.8, 0.3, 0.3))
+        has_author |= is_signed
 
         def comment() -> str:
             author = self._line(self._link() if author_is_link else self._words(1, 5), author_tag)
             inner = author * has_author + self._line(self._words(5, 140), text_tag) + self._link(1) * has_reply
+            if author_tag == "dt":
+                return inner
             return self._line(inner, own_tag) if own_tag else self._box("comment", inner)
 
         heading = self._maybe(0.7, lambda: self._line(self._phrase("comments", 3), "h2 h3 h4"))
-        thread = self._line(self._several(1, 6, comment), "ul ol" if own_tag == "li" else "span")
+        list_tags = "dl" if author_tag == "dt" else "ul ol" if own_tag == "li" else "span"
+        thread = self._line(self._several(1, 6, comment), list_tags)
+        if not is_signed and self._dice.random() < 0.15:
+            thread = self._several(1, 6, lambda: self._line(self._words(5, 140), text_tag))
         return self._box("comments", heading + thread + self._maybe(0.3, self._form), is_declared)
 
     def _footer(self, is_declared: bool = False) -> str:
-        line = self._line(self._maybe(0.6, lambda: "&copy; ") + self._phrase("footer", 40))
+        imprint = self._maybe(0.6, lambda: "&copy; ") + self._phrase("footer", 40)
+        line = self._line(imprint, "p p div div span span span address center")
         return self._box("footer", self._maybe(0.4, self._links) + line + self._maybe(0.2, self._links), is_declared)
 
     def _main_text(self, least: int, most: int, tags: str) -> str:
         link = self._maybe(0.15 * (most > 50), self._link)
         return self._line(f"{_MAIN_TEXT_MARK}{self._words(least, most)} {link}", tags)
 
+    def _unbroken_text(self) -> str:
+        """A whole story in one block, which may stand directly in its box or table cell."""
+        return f"<p></p>{self._main_text(40, 900, 'div span span')}<p></p>"
+
     def _passage(self) -> str:
         def row() -> str:
             return f"<tr>{self._several(2, 3, lambda: self._main_text(1, 5, 'td td th'))}</tr>"
 
+        def definition() -> str:
+            return self._main_text(1, 4, "dt") + self._main_text(4, 40, "dd")
+
         passages = {
             lambda: self._main_text(15, 300, self._paragraph_tag): 24,
             lambda: self._main_text(1, 15, self._paragraph_tag): 5,
+            lambda: "<hr>" + self._main_text(15, 300, self._paragraph_tag): 0.5,
             lambda: self._main_text(1, 10, "h2 h3 h4") + self._main_text(15, 200, self._paragraph_tag): 4,
             lambda: self._line(self._several(1, 5, lambda: self._main_text(2, 60, "li")), "ul ol"): 2,
             lambda: self._line(self._main_text(5, 100, "p span"), "blockquote blockquote pre div figure"): 3,
             lambda: f"<table>{self._several(1, 3, row)}</table>": 1,
+            lambda: f"<dl>{self._several(1, 2, definition)}</dl>": 1,
+            lambda: f"<figure>{self._main_text(3, 30, 'figcaption')}</figure>": 0.5,
         }
         return self._dice.choices(list(passages), list(passages.values()))[0]()
 
+    def _lookalike(self) -> str:
+        """Furniture that nothing but its declaration tells from an article."""
+        passages = self._several(1, 5, self._passage).replace(_MAIN_TEXT_MARK, "")
+        return self._box(self._dice.choice(["comments", "sidebar", "advert", "notice"]), passages, is_declared=True)
+
     def _article(self) -> str:
-        """Prose inside an article that is not part of it is always declared, or no reader could tell either."""
+        """Prose inside an article that is not part of it is declared or signed, or no reader could tell either."""
         asides = [partial(part, is_declared=True) for part in (self._sidebar, self._notice)]
-        endings = [partial(part, is_declared=True) for part in (self._comments, self._comments, self._footer)]
-        has_sections = self._dice.random() < 0.25
+        endings = [partial(part, is_declared=True) for part in (self._comments, self._footer)]
+        endings += [partial(self._comments, is_signed=True)] * 3
+        has_sections, boxes_passages = self._dice.random() < 0.3, self._dice.random() < 0.15
+
+        def passage() -> str:
+            return self._line(self._passage(), "div") if boxes_passages else self._passage()
 
         def section() -> str:
-            passages = self._several(1, 5, self._passage)
+            subheading = self._maybe(0.7 * has_sections, lambda: self._main_text(1, 8, "h2 h2 h3"))
+            passages = subheading + self._several(1, 3 if has_sections else 5, passage)
             interlude = self._dice.choice([self._advert, self._advert, self._form, self._menu, *asides])
             return (self._line(passages, "section div") if has_sections else passages) + self._maybe(0.25, interlude)
 
         headline_tags = "h1 h1 h1 h2" if self._paragraph_tag == "p" else "h1 h2 div div"
         headline = self._maybe(0.9, lambda: self._main_text(2, 14, headline_tags))
-        if headline.startswith("<h1") and self._style == "semantic":
+        if headline.startswith("<h") and self._style == "semantic":
             headline = self._line(headline, "header span span")
-        ending = self._maybe(0.2, self._dice.choice(endings))
-        body = headline + (self._maybe(0.12, self._passage) or self._several(1, 3, section)) + ending
-        return self._maybe(0.85, lambda: self._box("article", body)) or body
+        ending = self._maybe(0.4, self._dice.choice(endings))
+        brief = self._dice.choice([self._passage, self._unbroken_text, lambda: self._main_text(3, 20, "p")])
+        body = headline + (self._maybe(0.3, brief) or self._several(1, 5 if has_sections else 3, section)) + ending
+        if self._is_table and self._dice.random() < 0.2:
+            return self._unbroken_text()
+        return self._maybe(0.75, lambda: self._box("article", body)) or body
 
     def page(self) -> str:
         def some_of(*chances: tuple[float, Callable[[], str]]) -> str:
-            return "".join(self._maybe(chance, part) for chance, part in self._dice.sample(chances, len(chances)))
+            shuffled = self._dice.sample(chances, len(chances))
+            return "".join(self._maybe(chance ** (1 / self._fullness), part) for chance, part in shuffled)
 
         after = some_of((0.5, self._comments), (0.2, self._sidebar), (0.2, self._menu), (0.15, self._form))
         middle = some_of((0.2, self._menu), (0.1, self._advert)) + self._article() + after
+        middle += some_of((0.15, self._lookalike))
         middle = self._maybe(0.5, lambda: self._box("main", middle)) or middle
-        columns = [self._maybe(0.25, self._sidebar), middle, self._maybe(0.45, self._sidebar)]
+        columns = [some_of((0.25, self._sidebar)), middle, some_of((0.45, self._sidebar))]
         top = some_of((0.7, self._header), (0.7, self._menu), (0.35, self._notice), (0.3, self._advert))
         bottom = some_of((0.2, self._advert), (0.15, self._form), (0.9, self._footer), (0.2, self._notice))
         if self._is_table:
-            return f"<table><tr><td>{'</td><td>'.join([top, *columns, bottom])}</td></tr></table>"
-        return self._line("".join([top, *columns, bottom]), "div span span form" if "<main" in middle else "div span")
+            cells = [column or self._maybe(0.5, lambda: self._words(2, 30)) for column in columns]
+            row = f"<tr><td>{'<td>'.join(cells)}"
+            framings = [f"<table><tr><td>{top}{row}<tr><td>{bottom}</table>", f"{top}<table>{row}</table>{bottom}"]
+            return self._dice.choice(framings)
+        body = "".join(columns)
+        if "<h1" in middle and self._dice.random() < 0.08:
+            body = f'<div class="{self._dice.choice(_WRAPPER_NAMES)}">{body}</div>'
+        return self._line(top + body + bottom, "div span span form" if "<main" in middle else "div span")
 
 
 def random_page(dice: random.Random, paragraphs: Sequence[list[str]]) -> tuple[list[Block], list[bool]]:

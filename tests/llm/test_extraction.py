@@ -35,6 +35,15 @@ UNDECLARED = """<div class=a1><a href=/>{1}</a> | <a href=/>{1}</a> | <a href=/>
 <div class=e5><h4>{2}</h4><ul><li><a href=/>{6}</a></li>
 <li><a href=/>{5}</a></li></ul></div><div class=f6>&copy; {10}</div>"""
 
+WRAPPED = """<nav><a href=/>{1}</a></nav><div class="layout sidebar-right"><div class=post><h1>[6]</h1><p>[50]<p>[30]
+</div><div class=sidebar><p>{30}</p></div></div><footer>{9}</footer>"""
+ANCHORED = """<div id=topnav><a href=/>{1}</a> <a href=/>{1}</a></div><div id=maincontent><a name=top><h1>[6]</h1>
+<p>[50]<p>[40]<div id=commentlist><p>{30}<p>{60}</div></div><div>&copy; {8}</div>"""
+CELLS = """<table><tr><td><a href=/>{1}</a><br><a href=/>{1}</a><td><b>[6]</b><br>[50]<br><br>[70]
+<tr><td>&copy; {8}</table>"""
+SIGNED = """<header><a href=/>{1}</a></header><main><h1>[7]</h1><p>[60]</p><p>[45]</p><div><h3>{2}</h3>
+<div><b>{1}</b><p>{30}</p></div><div><b>{2}</b><p>{50}</p></div></div></main><footer>{9}</footer>"""
+
 
 @pytest.fixture(scope="module")
 def labeller(spark):
@@ -56,6 +65,23 @@ def test_markup_labels_only_what_it_declares():
     assert declared_labels(leaf_blocks(wrapped)).tolist() == [0, 1, 0, 0]
 
 
+def test_a_name_of_furniture_around_the_headline_and_the_story_marks_only_a_wrapper():
+    page = "<div class='post comments-open'><h1>Title</h1><p>The story<div class=comments>A longer reply</div></div>x"
+    assert declared_labels(leaf_blocks(page)).tolist() == [1, 1, 0, 0]
+    masthead = "<div class=header><h1>Name of the site</h1>And its long motto</div><article>Brief</article>"
+    assert declared_labels(leaf_blocks(masthead)).tolist() == [0, 0, 1]
+
+
+def test_list_items_and_cells_end_without_their_closing_tags():
+    page = """<article><ul><li class=ad>a<ul><li>b</ul><li>c</ul>
+    <table><tr><td class=menu>d<td>e<tr class=ad><td>f<tr><th>g"""
+    assert declared_labels(leaf_blocks(page)).tolist() == [0, 0, 1, 0, 1, 0, 1]
+
+
+def test_an_anchor_without_an_address_is_no_link():
+    assert [block.link_share for block in leaf_blocks("<a name=top><p>a<p><a href=/>b</a>")] == [0, 1]
+
+
 def test_gradients_equal_finite_differences():
     dice, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1])
     model, features = BidirectionalLSTM(4, 3, dice, np.float64), dice.normal(0, 3, (9, 4))
@@ -89,7 +115,9 @@ def test_held_out_pages_give_exactly_their_article(spark, labeller):
 
 
 @pytest.mark.parametrize(
-    "layout, least_share", [(DECLARED, 1), (NAMED, 1), (UNDECLARED, 0.9)], ids=["tags", "names", "bare"]
+    "layout, least_share",
+    [(DECLARED, 1), (NAMED, 1), (UNDECLARED, 0.9), (WRAPPED, 1), (ANCHORED, 1), (CELLS, 0.9), (SIGNED, 0.9)],
+    ids=["tags", "names", "bare", "wrapped", "anchored", "cells", "signed"],
 )
 def test_unseen_layouts_give_exactly_their_article(table, labeller, layout, least_share):
     dice, rows = random.Random(0), []
