@@ -32,6 +32,7 @@ BLOCKS_PER_EXAMPLE = 96
 
 _WIDTH = 32
 _STEPS, _EXAMPLES_PER_STEP, _LEARNING_RATE, _WEIGHT_DECAY = 700, 32, 0.02, 0.05
+_STEPS_DRAWN_TOGETHER = 4
 _HTML_BYTES_PER_STEP = 1 << 20
 _BLOCKS_PER_EMBEDDING = 4096
 _FILLER = "Filler words stand in where a page has no text of its own to lay out.".split()
@@ -70,6 +71,14 @@ def _sample(pages: DataFrame, max_pages: int, seed: int) -> DataFrame:
     return store(chosen.distinct().withColumn("lot", lot))
 
 
+def _draw_batches(lengths: np.ndarray, generator: np.random.Generator) -> np.ndarray:
+    """The examples of each step. They are of similar length, so that short pages count as much as long ones."""
+    drawn = generator.integers(len(lengths), size=(_STEPS, _EXAMPLES_PER_STEP))
+    drawn = drawn.reshape(-1, _STEPS_DRAWN_TOGETHER * _EXAMPLES_PER_STEP)
+    by_length = np.take_along_axis(drawn, lengths[drawn].argsort(kind="stable"), axis=1)
+    return generator.permutation(by_length.reshape(_STEPS, _EXAMPLES_PER_STEP))
+
+
 def fit_block_labeller(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, seed: int = 0) -> BidirectionalLSTM:
     """Train a labeller on the ``html`` of a repeatable sample of at most ``max_pages`` pages.
 
@@ -85,7 +94,7 @@ def fit_block_labeller(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, se
     generator = np.random.default_rng(seed)
 
     def batches() -> Iterator[tuple[np.ndarray, ...]]:
-        for chosen in generator.integers(len(labels), size=(_STEPS, _EXAMPLES_PER_STEP)):
+        for chosen in _draw_batches(np.array([len(own) for own in labels]), generator):
             features = np.frombuffer(b"".join(zlib.decompress(packed[at]) for at in chosen), np.float16)
             rows = features.astype(np.float32).reshape(-1, N_FEATURES)
             yield rows, np.array([len(labels[at]) for at in chosen]), np.concatenate([labels[at] for at in chosen])

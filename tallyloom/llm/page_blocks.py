@@ -42,10 +42,12 @@ STORY_WORDS = frozenset("article entry post story".split())
 MAIN_WORDS = frozenset("content main".split())
 UNDECLARED, IN_MAIN, IN_STORY, IN_ARTICLE, IN_FURNITURE = range(5)
 
-_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 58, 128, 27
+_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 58, 128, 28
 _OWN_TAG_BITS = len(_BLOCK_LEVEL)
 _NAME_BITS = 2 * len(_BLOCK_LEVEL)
 _HEADLINE_BIT = 1 << (_OWN_TAG_BITS + _TAG_NUMBERS["h1"])
+_TITLE_AND_CELL_BITS = sum(1 << (_OWN_TAG_BITS + _TAG_NUMBERS[tag]) for tag in "h1 h2 h3 td th".split())
+_LONGEST_SIGNATURE_WORDS = 5
 _PATH_BYTES = -(-(_NAME_BITS + _NAME_BUCKETS) // 8)
 N_FEATURES = 8 * _PATH_BYTES + _WORD_BUCKETS + _N_MEASURES
 
@@ -66,6 +68,7 @@ class Block(NamedTuple):
 
     A family is a block with its siblings. ``family_share`` is its share of the page's unlinked text outside the
     furniture, and ``n_alike`` counts the families with a block of the same path, as comments and teasers have many.
+    A block ``is_signed`` if its box opens with a few words that are no title, as a comment does with its author.
     """
 
     text: str
@@ -79,6 +82,7 @@ class Block(NamedTuple):
     family_share: float = 0.0
     family_size: int = 1
     n_alike: int = 1
+    is_signed: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -246,9 +250,20 @@ def _wrapper(placed: list[tuple[Block, _Element]]) -> _Furniture | None:
     return max(wrappers, key=lambda box: (box in headlined and box in containing, sizes[box]), default=None)
 
 
+def _signed_boxes(placed: list[tuple[Block, _Element]]) -> set[object]:
+    """The tokens of the boxes that hold several blocks, of which the first could be a name."""
+    openers, sizes = {}, Counter()
+    for block, holder in placed:
+        is_name = block.text.count(" ") < _LONGEST_SIGNATURE_WORDS and not holder.own_tag & _TITLE_AND_CELL_BITS
+        for box in {holder.family, holder.children} - {None}:
+            openers.setdefault(box, is_name)
+            sizes[box] += 1
+    return {box for box, opens_with_name in openers.items() if opens_with_name and sizes[box] > 1}
+
+
 def _in_context(placed: list[tuple[Block, _Element]]) -> list[Block]:
     """Add what only the whole page tells."""
-    wrapper, chars = _wrapper(placed), Counter()
+    wrapper, signed, chars = _wrapper(placed), _signed_boxes(placed), Counter()
     is_furniture = [holder.furniture.depth > 0 and holder.furniture is not wrapper for _, holder in placed]
     for (block, holder), is_left_out in zip(placed, is_furniture):
         chars[holder.family] += 0 if is_left_out else _unlinked_chars(block)
@@ -260,6 +275,7 @@ def _in_context(placed: list[tuple[Block, _Element]]) -> list[Block]:
             family_share=chars[holder.family] / total,
             family_size=sizes[holder.family],
             n_alike=alike[block.path, holder.depth],
+            is_signed=holder.family in signed or holder.children in signed,
         )
         for (block, holder), is_left_out in zip(placed, is_furniture)
     ]
@@ -273,13 +289,13 @@ def describe(blocks: Sequence[Block]) -> np.ndarray:
     cells = np.repeat(np.arange(len(blocks)), n_words) * _WORD_BUCKETS + np.concatenate(hashes) % _WORD_BUCKETS
     words = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1) / n_words[:, None]
 
-    texts, _, regions, link_share, climb, descent, follows_rule, nesting, share, size, n_alike = zip(*blocks)
+    texts, _, regions, link_share, climb, descent, follows_rule, nesting, share, size, n_alike, signed = zip(*blocks)
     measures = [np.log1p(np.minimum(n_words, 400)) / 3, n_words <= 3, n_words >= 40, link_share]
     measures += [[text[-1] in ".!?" for text in texts], [3 * ("©" in text) for text in texts]]
     measures += [np.greater(way, steps) for way in (climb, descent) for steps in range(3)]
     measures += [2 * np.greater(nesting, steps) for steps in range(3)] + [3 * np.sqrt(share)]
     measures += [np.greater(count, least) for count in (size, n_alike) for least in (1, 3)]
-    measures += [2 * np.greater(share, 0.5), 2 * np.array(follows_rule)]
+    measures += [2 * np.greater(share, 0.5), 2 * np.array(follows_rule), 3 * np.array(signed)]
     # The region sums up a whole path, so it weighs as much as several of a path's bits.
     measures += [6 * np.equal(regions, region) for region in range(IN_FURNITURE + 1)]
     columns = [np.unpackbits(paths).reshape(len(blocks), -1), np.sqrt(words) / 2, np.array(measures).T]

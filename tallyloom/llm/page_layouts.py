@@ -46,7 +46,7 @@ class _Layout:
 
     def __init__(self, dice: random.Random, paragraphs: Sequence[list[str]]):
         self._dice, self._paragraphs, self._style = dice, paragraphs, dice.choices(_STYLES, [1, 1, 2])[0]
-        self._paragraph_tag, self._is_table = "p" if dice.random() < 0.75 else "div", dice.random() < 0.15
+        self._paragraph_tag, self._is_table = "p" if dice.random() < 0.75 else "div", dice.random() < 0.2
         self._consistency = dice.choice([0.9, 0.6, 0.3])
         # A sparse page has few parts besides its article, and a flat one puts no box around those it leaves unnamed.
         self._fullness, self._is_flat = dice.choice([1, 1, 0.4]), dice.random() < (0.6 if self._is_table else 0.1)
@@ -208,7 +208,7 @@ class _Layout:
         ending = self._maybe(0.4, self._dice.choice(endings))
         brief = self._dice.choice([self._passage, self._unbroken_text, lambda: self._main_text(3, 20, "p")])
         body = headline + (self._maybe(0.3, brief) or self._several(1, 5 if has_sections else 3, section)) + ending
-        if self._is_table and self._dice.random() < 0.2:
+        if self._is_table and self._dice.random() < 0.4:
             return self._unbroken_text()
         return self._maybe(0.75, lambda: self._box("article", body)) or body
 
