@@ -10,14 +10,19 @@ from tallyloom.functions.numbers import finite
 from tallyloom.llm.bpe import Vocabulary, decode, encode
 from tallyloom.llm.chat import events_from_turns, format_chats
 from tallyloom.llm.decontamination import find_contamination
+from tallyloom.llm.documents import or_empty, store
 from tallyloom.llm.extraction import extract_main_text, fit_block_labeller
 from tallyloom.llm.fixity import MerkleTrees
 from tallyloom.llm.language import fit_language_model
+from tallyloom.llm.lexical_index import LexicalIndex
 from tallyloom.llm.repeats import find_repeats
+from tallyloom.llm.sharding import assign_shards, text_size, write_shards
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from tallyloom.llm.va_file import VectorApproximationFile
 from tallyloom.llm.warc import load_archives, pack_archives, save_archives
+from tallyloom.llm.whitening import fit_whitening, is_whole
+from tallyloom.operators.joins import attach
 from tallyloom.sources.tables import read_table
 
 URL_RULES = (
@@ -30,6 +35,12 @@ URL_RULES = (
 FIXED_POINT_SCALE = 256
 QUERY_EVERY = 50
 RESULTS_PER_QUERY = 5
+DOCUMENTS_PER_ITEM = 10
+# Embeddings are whitened as whole numbers far from zero, which only a method that centres first gets right.
+WHITENING_SCALE, WHITENING_OFFSET = 64, 1_000_000
+WHITENED_COMPONENTS = 32
+SHARDS = 8
+SHARD_DIMENSIONS = ("lang", "source", "size")
 
 
 def is_held_out() -> Column:
@@ -92,6 +103,75 @@ def embedding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return VectorApproximationFile(vectors).search(queries, RESULTS_PER_QUERY)
 
 
+def benchmark_top_documents(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Index all documents, and find the ten that match each benchmark item best by BM25."""
+    index = LexicalIndex.build(read_table(spark, data_dir, "documents"), index_dir)
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return index.search(items, DOCUMENTS_PER_ITEM).withColumnRenamed("query_id", "item_id")
+
+
+def search_corpus(
+    spark: SparkSession, index_dir: str, queries_path: str, results: int = DOCUMENTS_PER_ITEM
+) -> DataFrame:
+    """Answer Parquet queries (query_id, text) by BM25 from the index that ``benchmark_top_documents`` stored."""
+    return LexicalIndex(spark, index_dir).search(spark.read.parquet(queries_path), results)
+
+
+def embedding_whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fixed-point embedding's 32 leading whitened components, with figures by which to check them.
+
+    ``deviation`` is the vector's exact squared distance from the mean times n squared, or null beyond 64 bits.
+    """
+
+    def fixed_point(component: Column) -> Column:
+        scaled = finite(component.cast("double")) * WHITENING_SCALE
+        return F.when(F.abs(scaled) < 2.0**63, F.try_add(F.floor(scaled), F.lit(WHITENING_OFFSET)))
+
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_whole("embedding"))
+    vectors = store(embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("vector")))
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+
+    n = F.lit(model.n_rows).cast("bigint")
+    fitted = vectors.where(is_whole("vector") & (F.size("vector") == model.axes.shape[1]))
+    sums = fitted.select(F.posexplode("vector")).groupBy("pos").agg(F.try_sum("col").alias("total"))
+    sums = store(sums.agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("sums")))
+    gaps = F.zip_with("vector", "sums", lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, 0 * n, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    rows = attach(vectors, sums).select("vec_id", deviation.alias("deviation"), model.apply().alias("whitened"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def _sized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    measures = {"size": text_size(), "text_crc32": F.crc32(or_empty("text").cast("binary"))}
+    return read_table(spark, data_dir, "documents").withColumns(measures)
+
+
+def _in_shards(sized: DataFrame, n_shards: int) -> DataFrame:
+    """Within a cell of the curve, equal texts lie side by side."""
+    return assign_shards(sized, SHARD_DIMENSIONS, n_shards, "size", ties=["size", "text_crc32", "doc_id"])
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in eight shards of about equal bytes, clustered by language, source and size."""
+    described = store(_sized_documents(spark, data_dir).select("doc_id", "text_crc32", *SHARD_DIMENSIONS))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    sharded = _in_shards(described, SHARDS)
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve")
+
+
+def shard_documents(spark: SparkSession, data_dir: str, shards_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Write the documents to a new folder in the shards of ``document_shards``, and give each shard's value ranges."""
+    return write_shards(_in_shards(_sized_documents(spark, data_dir), shards), shards_dir, SHARD_DIMENSIONS)
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, sidebars, notices, adverts, forms and reader comments."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
