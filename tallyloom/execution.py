@@ -2,9 +2,11 @@
 
 import math
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,9 @@ T = TypeVar("T")
 CONCURRENT_ACTIONS = 8
 _BYTES_PER_SCAN_TASK = 128 << 20
 
+_settings_lock = threading.Lock()
+_values_before: dict[tuple[int, str], list[str | None]] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach, named by ``spark.checkpoint.dir``.
@@ -32,6 +37,25 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting that Spark offers only for a whole session, for the actions inside the block.
+
+    Where blocks overlap, in any threads, the last one to end restores what the first one found.
+    """
+    with _settings_lock:
+        _values_before.setdefault((id(spark), name), []).append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            if (before := _values_before[id(spark), name].pop()) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_root(spark)}/tallyloom/{label}-{uuid.uuid4().hex}"

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructType
 
+from tallyloom.execution import as_table, session_setting
 from tallyloom.functions.numbers import finite, is_finite
 
 
@@ -75,9 +76,8 @@ def flatten_json(df: DataFrame, column: str, schema: str) -> DataFrame:
 
     Columns are named by their path, joined with underscores. Text that is not exactly one JSON object
     gives nulls throughout. Of members with the same name the last counts; Spark offers that only as a
-    setting of the session, which is turned on here.
+    setting of the session, so the result is stored while that is turned on.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever trails a value, so the text must leave room for a marker right after it.
     marker = uuid.uuid5(uuid.NAMESPACE_OID, schema).hex
     parsed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{marker}"]')))
@@ -88,10 +88,11 @@ def flatten_json(df: DataFrame, column: str, schema: str) -> DataFrame:
         steps = "".join(f"['{step}']" for step in path)
         return F.when(F.col("is_parsed"), F.try_variant_get("_json", f"$[0]{steps}", "variant"))
 
-    return (
-        df.withColumn("_json", parsed)
-        .withColumn("is_parsed", F.coalesce(is_object, F.lit(False)))
-        .withColumns({name: member(path) for name, (path, _) in leaves.items()})
-        .withColumns({name: _json_value(F.col(name), data_type) for name, (_, data_type) in leaves.items()})
-        .drop(column, "_json")
-    )
+    with session_setting(df.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return as_table(
+            df.withColumn("_json", parsed)
+            .withColumn("is_parsed", F.coalesce(is_object, F.lit(False)))
+            .withColumns({name: member(path) for name, (path, _) in leaves.items()})
+            .withColumns({name: _json_value(F.col(name), data_type) for name, (_, data_type) in leaves.items()})
+            .drop(column, "_json")
+        )

@@ -17,6 +17,10 @@ log = logging.getLogger(__name__)
 
 _WRITE_NAME = re.compile(r"(\d{8})-(full|added)")
 _DONE_MARKER = "_COMPLETE"
+# The pieces of a SQL statement in which a semicolon means nothing: quoted text and comments.
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?:[\s;]|{_COMMENT})*\Z", re.DOTALL)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,7 +42,7 @@ def query_tables(spark: SparkSession, staging_dir: str, statement: str) -> DataF
     if not tables:
         raise ValueError(f"The statement names none of the tables staged at {staging_dir}")
     bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{staged_{name}}})" for name in tables)
-    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    query = _FINAL_SEMICOLON.sub(r"\1", statement).replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {bindings} (\n{query}\n)", **{f"staged_{name}": rows for name, rows in tables.items()})
 
 
