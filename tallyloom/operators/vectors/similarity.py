@@ -38,15 +38,11 @@ _TIE_MARGIN = 2 * 10.0**-DECIMALS
 _MERE_PRESENCE = 1e-100
 
 
-def unit_vectors(vectors: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The positive entries, scaled so that each vector has length 1, and stored for repeated use.
-
-    With ``wanted``, all entries count towards the length but only those with one of its features are stored.
-    """
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The positive entries, scaled so that each vector has length 1, and stored for repeated use."""
     positive = vectors.where(F.col("weight") > 0)
     lengths = positive.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_length"))
-    kept = positive if wanted is None else positive.join(wanted, "feature", "left_semi")
-    scaled = kept.join(as_table(lengths), "id").withColumn("weight", F.col("weight") / F.col("_length"))
+    scaled = positive.join(as_table(lengths), "id").withColumn("weight", F.col("weight") / F.col("_length"))
     return as_table(scaled.select(vectors.columns))
 
 

@@ -1,5 +1,6 @@
 """Television series: estimated costs, keyword features and the network of people who act together."""
 
+import itertools
 from functools import partial
 
 import numpy as np
@@ -7,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.execution import as_table, concurrently, materialize
-from tallyloom.functions.numbers import finite, is_finite, whole_number, zero_below
+from tallyloom.functions.numbers import finite, is_finite, repeatable, whole_number, zero_below
 from tallyloom.functions.strings import split_list
 from tallyloom.operators.graphs.eigenvector import iterate_by_joins
+from tallyloom.operators.graphs.neighborhoods import closeness, mean_distances
 from tallyloom.operators.graphs.paths import sampled_betweenness
 from tallyloom.operators.graphs.structure import local_measures
 from tallyloom.operators.joins import co_members, sum_over_list
 from tallyloom.operators.models.features import quadrants, quantile_tiers, tag_indicators
-from tallyloom.operators.ordering import fill_gaps, number_rows, top_k
+from tallyloom.operators.ordering import fill_gaps, number_rows
 from tallyloom.operators.vectors.singular_axes import singular_axes
 from tallyloom.sources.tables import Outputs, read_table, small_table
 
@@ -27,6 +29,7 @@ SUCCESS_RATING = 7.7
 BLOCKED_KEYWORDS = ("miniseries", "home country", "remake")
 THEME_ENERGY = 0.8
 THEME_KEYWORDS = 10
+THEME_TOLERANCE = 1e-7
 EIGENVECTOR_STEPS = 100
 EIGENVECTOR_TOLERANCE = 1e-9
 BETWEENNESS_ERRORS = {"error": 0.02, "total_error": 0.1}
@@ -86,22 +89,24 @@ def drama_keyword_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes that hold 80% of the keyword matrix's energy, each with its ten strongest keywords."""
     ones = keywords_of(read_table(spark, data_dir, "dramas")).withColumn("weight", F.lit(1.0))
-    svd = singular_axes(ones, "drama_id", "keyword", THEME_ENERGY)
-    sizes = zip(range(1, svd.n_kept + 1), np.sqrt(svd.energies), svd.shares, svd.shares.cumsum())
+    svd = singular_axes(ones, "drama_id", "keyword", THEME_ENERGY, tolerance=THEME_TOLERANCE)
+    sizes = zip(itertools.count(1), np.sqrt(svd.energies), svd.shares, svd.shares.cumsum())
     columns = "component int, singular_value double, energy_share double, cumulative_share double"
-    strongest = top_k(svd.loadings(), THEME_KEYWORDS, [F.round(F.abs("loading"), 9).desc(), "at"], ["component"])
-    listed = strongest.join(svd.features, "at").groupBy("component")
+    listed = svd.strongest(THEME_KEYWORDS).groupBy("component")
     themes = listed.agg(F.sort_array(F.collect_list(F.struct("rank", "keyword", "loading"))).alias("top"))
     loadings = F.transform("top.loading", lambda loading: loading * F.signum(F.col("top.loading")[0]))
     described = themes.select("component", F.col("top.keyword").alias("top_keywords"), loadings.alias("loadings"))
     return small_table(spark, sizes, columns).join(described, "component")
 
 
+def _roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    person_ids = F.array_distinct(F.array_compact(F.transform(split_list("cast_ids"), whole_number)))
+    return read_table(spark, data_dir, "dramas").select("drama_id", F.explode(person_ids).alias("node"))
+
+
 def _costars(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The stored nodes and edges of the one network in which people who share a drama are linked."""
-    person_ids = F.array_distinct(F.array_compact(F.transform(split_list("cast_ids"), whole_number)))
-    roles = read_table(spark, data_dir, "dramas").select("drama_id", F.explode(person_ids).alias("node"))
-    graph = F.lit(0).alias("graph")
+    roles, graph = _roles(spark, data_dir), F.lit(0).alias("graph")
     nodes, edges = roles.select(graph, "node"), co_members(roles, ["drama_id"], "node").select(graph, "a", "b")
     return concurrently(spark, [lambda: materialize(nodes.distinct()), lambda: as_table(edges.distinct())])
 
@@ -126,3 +131,9 @@ def costar_betweenness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, edges = _costars(spark, data_dir)
     estimates = sampled_betweenness(edges, nodes.count(), seed=SEED, max_packed=0, **BETWEENNESS_ERRORS)
     return nodes.join(estimates, "node", "left").fillna(0).select(F.col("node").alias("person_id"), "betweenness")
+
+
+def costar_closeness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's closeness in the co-star network, and its mean path length, from sketches of neighbourhoods."""
+    measures = closeness(mean_distances(_roles(spark, data_dir).withColumnRenamed("drama_id", "group"), seed=SEED))
+    return measures.withColumn("avg_path_length", repeatable("avg_path_length")).withColumnRenamed("node", "person_id")

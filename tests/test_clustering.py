@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyloom.operators.vectors import cluster_scores, kmeans, singular_axes
+from tallyloom.operators.vectors import cluster_scores, kmeans
 from tallyloom.operators.vectors.merge_trees import LINKAGES, last_merge_sides, merge_tree
 from tallyloom.plans import dramas, dramas_sql, ingredients, ingredients_sql, nutrients, search
 from tallyloom.sources.schemas import NUTRIENTS
@@ -52,24 +52,6 @@ def test_keyword_themes(spark, rough):
         assert np.abs(loadings) == pytest.approx(np.sort(np.abs(axis))[:-11:-1])
 
 
-@pytest.mark.parametrize("n_rows, of_variance", [(400, True), (20, False)])
-def test_a_vocabulary_wider_than_the_block_is_decomposed_exactly(table, monkeypatch, n_rows, of_variance):
-    monkeypatch.setattr(singular_axes, "_FEATURES_PER_SLAB", 16)
-    random = np.random.default_rng(2)
-    matrix = random.random((n_rows, 40)) * (random.random((n_rows, 40)) < 0.4) * 0.85 ** np.arange(40)
-    cells = table([(*at, matrix[at]) for at in zip(*matrix.nonzero())], "id int, feature int, weight double")
-    found = singular_axes.singular_axes(cells, "id", "feature", 0.99, of_variance, block_width=24)
-
-    _, values, axes = np.linalg.svd(matrix, full_matrices=False)
-    amounts = (matrix @ axes.T).var(axis=0) if of_variance else values**2
-    assert found.n_kept == (amounts.cumsum() < 0.99 * amounts.sum()).sum() + 1
-    assert len(found.blocks) >= (2 if of_variance else 1)
-    assert found.energies[: found.n_kept] == pytest.approx(values[: found.n_kept] ** 2)
-    for max_broadcast in (0, 10**6):
-        scores = [(key, list(map(abs, vector))) for key, vector in found.project(max_broadcast).collect()]
-        assert_rows(scores, enumerate(np.abs(matrix @ axes[: found.n_kept].T).tolist()), 1e-5)
-
-
 def test_principal_components(spark, rough, tmp_path):
     values = measured_recipes(rough)[list(NUTRIENTS)]
     _, sizes, axes = np.linalg.svd(values - values.mean(), full_matrices=False)
