@@ -12,9 +12,11 @@ from tallyloom.functions.dates import month_start, offset_stamp_time, weekday_na
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import top_k
 from tallyloom.operators.timeseries import resample, seasonal_profile
+from tallyloom.plans.catalog import is_rated
 from tallyloom.plans.venues import recent_checkins
 from tallyloom.sources import schemas
 from tallyloom.sources.files import read_json_lines
+from tallyloom.sources.named_tables import Layout, NamedTable, bucket_count
 from tallyloom.sources.tables import Outputs, StagedTable, query_tables, read_table
 
 # Days are counted at a fixed offset, without daylight saving.
@@ -24,6 +26,8 @@ CROSS_TAB_YEARS = range(2014, 2018)
 TREND_KEYWORD = "romantic"
 PEAK_DAYS = 10
 TOP_TITLES = 5
+REVIEWS_TABLE, RECIPES_TABLE = "staged_reviews", "staged_recipes"
+CORRECTED_YEAR = 2017
 MONTHLY_PUBLISHER_REPORT = f"""
 WITH active AS (
     SELECT coalesce(publisher, '') AS publisher, added_month, count(*) AS n_rows,
@@ -80,6 +84,32 @@ def staged_tables_report(spark: SparkSession, data_dir: str, output_dir: str | N
     return answer_statement(spark, outputs.folder, MONTHLY_PUBLISHER_REPORT)
 
 
+def name_tables(reviews: DataFrame, recipes: DataFrame, outputs: Outputs) -> tuple[NamedTable, NamedTable]:
+    """Stage typed reviews, by month, and the catalog as named tables that join on ``recipe_id`` without a shuffle."""
+    named_reviews, named_recipes = (NamedTable(outputs.spark, name) for name in (REVIEWS_TABLE, RECIPES_TABLE))
+    typed, n_buckets = _typed(spread(reviews)), bucket_count(reviews)
+    named_reviews.replace(typed, Layout("recipe_id", n_buckets, "added_month"), outputs.path(REVIEWS_TABLE))
+    named_recipes.replace(recipes, Layout("recipe_id", n_buckets), outputs.path(RECIPES_TABLE))
+    return named_reviews, named_recipes
+
+
+def replace_months(spark: SparkSession, table_name: str, delivery_path: str) -> DataFrame:
+    """Replace the months of a named table that occur in a Parquet delivery, and count the rows they then have."""
+    table = NamedTable(spark, table_name)
+    months, month = table.replace_partitions(spark.read.parquet(delivery_path)), F.col(table.layout().partition)
+    return table.read().where(month.cast("string").isin(months)).groupBy(month).agg(F.count("*").alias("n_rows"))
+
+
+def staged_months_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Name reviews and catalog, rid the months of 2017 of repeats and unrated rows, and join the two tables."""
+    sources = (read_table(spark, data_dir, name) for name in ("reviews", "recipes"))
+    reviews, recipes = name_tables(*sources, Outputs(spark, output_dir, "named_tables"))
+    reviews.replace_partitions(reviews.read().where((F.year("added_month") == CORRECTED_YEAR) & is_rated()).distinct())
+    return reviews.join(recipes, "left").select(
+        "review_id", "user_id", "recipe_id", "rating", "is_made", "added_at", "added_month", "title", "publisher"
+    )
+
+
 def _recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions since the first reported day, with that ``day``."""
     day = once(F.to_date(added_at()))

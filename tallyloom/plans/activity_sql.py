@@ -61,3 +61,11 @@ months AS (
 SELECT publisher, month, count(added_at) AS n_rows, count(DISTINCT added_at) FILTER (is_made = 1) AS n_made_moments,
        avg(rating) FILTER (rating BETWEEN 1 AND 5) AS mean_rating
 FROM months LEFT JOIN dated USING (publisher, month) GROUP BY 1, 2"""
+
+STAGED_MONTHS_REPLACE = f"""WITH staged AS (
+    SELECT review_id, user_id, recipe_id, rating, is_made, {added_at("date_added")} AS added_at,
+           date_trunc('month', added_at)::DATE AS added_month
+    FROM reviews),
+delivery AS (SELECT DISTINCT * FROM staged WHERE year(added_at) = 2017 AND rating BETWEEN 1 AND 5),
+corrected AS (FROM staged ANTI JOIN delivery USING (added_month) UNION ALL FROM delivery)
+SELECT corrected.*, title, publisher FROM corrected LEFT JOIN recipes USING (recipe_id)"""
