@@ -1,4 +1,4 @@
-"""Thresholds, morphology, regions and tiles on a table of decoded images.
+"""Thresholds, morphology, regions, tiles and template matches on a table of decoded images.
 
 An image is one row of ``height, width, pixels``, with each pixel as 65536 R + 256 G + B. Its pixels are
 worked on inside the task that reads it, and only the resulting counts and masks travel on.
@@ -36,6 +36,12 @@ def is_whole() -> Column:
     return F.coalesce(has_its_size & in_range & no_holes, F.lit(False))
 
 
+def is_dark(colour: str, dark_below: int) -> Column:
+    """Whether the grey level of a single pixel is below ``dark_below``."""
+    channels = [F.shiftright(colour, bits).bitwiseAND(255) for bits in (16, 8, 0)]
+    return sum(channel * part for channel, part in zip(channels, LUMINANCE)) < dark_below * 10_000
+
+
 def decode_pixmaps(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``height, width, pixels`` of each file whose ``content`` is a binary PPM image; nulls for any other."""
 
@@ -165,3 +171,38 @@ def regions(images: DataFrame, keep: Sequence[str], dark_below: int, closings: i
     eccentricity = F.sqrt(ratio_or_zero(2 * eigenvalue_gap, F.col("_rr") + F.col("_cc") + eigenvalue_gap))
     shape = {"eccentricity": zero_below(eccentricity, 1e-6), "perimeter_per_area": F.col("perimeter") / F.col("area")}
     return expand_rows(images, keep, measure, columns).withColumns(shape).drop("_rr", "_cc", "_rc")
+
+
+def _placement_sums(mask: np.ndarray, template: np.ndarray) -> np.ndarray:
+    """Per placement, the sum of a whole-number template over the marked pixels. Rounding makes the transform exact."""
+    spectrum = np.fft.rfft2(mask) * np.fft.rfft2(template, mask.shape).conj()
+    high, wide = np.subtract(mask.shape, template.shape) + 1
+    return np.rint(np.fft.irfft2(spectrum, mask.shape)[:high, :wide])
+
+
+def template_matches(
+    images: DataFrame, keep: Sequence[str], dark_below: int, template: Sequence[Sequence[int]], least_score: float
+) -> DataFrame:
+    """The ``top_row, left_col`` of every placement where the dark pixels' correlation with a template peaks.
+
+    The template is a rectangle of whole numbers that are not all equal. The ``score`` is Pearson's correlation to nine
+    decimals, and 0 over pixels that are all alike. A peak scores above ``least_score``, and has all eight neighbouring
+    placements inside the image, none of them higher.
+    """
+    template = np.array(template)
+    if template.ndim != 2 or template.dtype.kind not in "biu" or template.min() == template.max():
+        raise ValueError("A template is a rectangle of whole numbers that are not all equal")
+    template = template.astype(np.int64)
+    n, total, spread = template.size, template.sum(), template.size * (template**2).sum() - template.sum() ** 2
+
+    def peaks(pixels: np.ndarray, width: int) -> Iterator[tuple]:
+        dark = _grey(pixels, width) < dark_below
+        n_dark = _placement_sums(dark, np.ones_like(template))
+        covariances = n * _placement_sums(dark, template) - n_dark * total
+        scores = (covariances / np.sqrt(np.maximum(n_dark * (n - n_dark), 1) * spread)).round(9)
+        is_peak = (scores > least_score) & (scores >= _neighbors(scores, EDGE_NEIGHBORS + CORNER_NEIGHBORS).max(axis=0))
+        rows, cols = np.add(np.nonzero(is_peak[1:-1, 1:-1]), 1)
+        yield rows, cols, scores[rows, cols]
+
+    has_room = (F.col("height") > template.shape[0] + 1) & (F.col("width") > template.shape[1] + 1)
+    return expand_rows(images.where(has_room), keep, peaks, "top_row int, left_col int, score double")

@@ -1,8 +1,9 @@
 """Leaf scans: from pixels to masks and shapes, and from shapes to a species classifier."""
 
+import json
 from fractions import Fraction
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from tallyloom.execution import materialize, spread
 from tallyloom.functions.numbers import repeatable
 from tallyloom.operators import images
 from tallyloom.operators.joins import attach
+from tallyloom.operators.models.boosting import Boosting
 from tallyloom.operators.models.classification import (
     Shape,
     boosting_learner,
@@ -34,6 +36,9 @@ TILE_GRID = 9
 TILE_MARGIN = Fraction(1, 20)
 MIN_TILE_SIDE = 3
 BLANK_BELOW = 5
+# The shape that is searched for: a disc of radius 7 in a square of 21 pixels.
+DISC = [[int(down**2 + right**2 <= 7**2) for right in range(-10, 11)] for down in range(-10, 11)]
+LEAST_CORRELATION = 0.8
 SCAN_ENDING = ".jpg"
 # The class is the sixth character of a name like plantA_17.jpg.
 CLASS_POSITION = 6
@@ -45,7 +50,7 @@ NEIGHBORS = 5
 FOREST_TREES = 100
 # Trees grow until their leaves are pure; this is the greatest depth that MLlib allows.
 TREE_DEPTH = 30
-BOOSTING = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3}
+BOOSTING = Boosting(rounds=100, depth=6, learning_rate=0.3)
 EXPLAINED_CLASS = "B"
 SEED, BACKGROUND_SEED = 7, 8
 
@@ -81,6 +86,17 @@ def image_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiles.withColumn("is_blank", F.col("ink") < BLANK_BELOW)
 
 
+def image_template_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place in the scans where a disc appears, by the correlation of the dark pixels with it."""
+    return images.template_matches(_whole_images(spark, data_dir), ["image_id"], DARK_BELOW, DISC, LEAST_CORRELATION)
+
+
+def find_template(spark: SparkSession, images_path: str, template: str, least_score: str) -> DataFrame:
+    """Search a Parquet table of images for a template, given as JSON rows of whole numbers that are high for dark."""
+    whole = spread(spark.read.parquet(images_path).where(images.is_whole()))
+    return images.template_matches(whole, ["image_id"], DARK_BELOW, json.loads(template), float(least_score))
+
+
 def _scans(spark: SparkSession, data_dir: str) -> DataFrame:
     scans = read_table(spark, data_dir, "leaf_images").where(F.col("file_name").endswith(SCAN_ENDING))
     return scans.withColumn("leaf_class", F.substring("file_name", CLASS_POSITION, 1))
@@ -131,7 +147,7 @@ def leaf_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank five classifiers of leaf shapes by their accuracy, in percent, on shared stratified folds."""
     examples, classes = _examples(spark, data_dir)
     learners = {
-        "boosted_trees": boosting_learner(GBTClassifier(**BOOSTING, seed=SEED)),
+        "boosted_trees": boosting_learner(BOOSTING),
         "random_forest": tree_learner(_forest()),
         "decision_tree": tree_learner(DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=SEED)),
         "logistic": logistic_learner,
