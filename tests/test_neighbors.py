@@ -8,6 +8,7 @@ from tallyloom.operators.batches import concatenated_ranges
 from tallyloom.operators.models.classification import majority_votes
 from tallyloom.operators.vectors import distances, neighbors, similarity
 from tallyloom.plans import embeddings, embeddings_sql
+from tallyloom.sources.tables import StagedTable
 from tests.support import assert_rows, given_tables, run_sql
 
 POINTS = "group int, id bigint, label int, vector array<double>"
@@ -41,6 +42,16 @@ def test_approximate_search_stays_near_the_exact_distances(spark, monkeypatch):
     assert found["distance"].to_numpy() == pytest.approx(true, abs=1e-9)
 
 
+def test_approximate_search_finds_nine_in_ten_true_neighbours_and_reports_that(spark, tmp_path):
+    ids, vectors = map(np.array, zip(*run_sql(given_tables("sf0.1"), "SELECT vec_id, embedding FROM embeddings")[1]))
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    others = np.argsort(-directions @ directions.T)[:, 1:5]
+    true = {(query, neighbor) for query, own in zip(ids, others) for neighbor in ids[own]}
+    found = embeddings.vector_nearest_k_approx(spark, given_tables("sf0.1"), str(tmp_path))
+    recall = len(true & set(map(tuple, found.select("vec_id", "neighbor_id").collect()))) / len(true)
+    assert 0.9 <= recall == pytest.approx(StagedTable(spark, f"{tmp_path}/calibration").read().first().recall, abs=0.03)
+
+
 def test_tied_votes_go_to_the_lowest_label(table):
     lists = table([([2, 0, 2, 0],), ([1],)], "labels array<int>")
     assert_rows(lists.select(majority_votes("labels", 4)), [([2, 0, 2, 0],), ([1, 1, 1, 1],)])
