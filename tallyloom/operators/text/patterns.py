@@ -1,23 +1,124 @@
-"""Matching a table of texts against a table of regular expressions."""
+"""Matching a table of texts against a table of regular expressions, through a trigram index.
 
+The texts are stored in segments of bounded size, each with the list of its texts under every trigram. A join on its
+rarest trigrams sends a pattern to the segments that have them. There the lists of all its trigrams are intersected, and
+the expression runs only on the texts that remain. Patterns have the syntax and meaning of Python's ``re``.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial, reduce
+from operator import and_, or_
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import as_table
+from tallyloom.execution import as_table, spread, spread_by
+from tallyloom.operators.batches import Batches, expand_rows, extended_schema
+from tallyloom.operators.text.trigrams import required_trigrams, text_trigrams
+
+TEXT_BYTES_PER_SEGMENT = 1 << 22
+PATTERNS_PER_VISIT = 50_000
+
+_CACHED_LISTS = 1 << 15
+_PAIRS_PER_BATCH = 1 << 16
+
+
+def _segments(bytes_per_segment: int, batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1) // bytes_per_segment
+        for members in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(numbers)) + 1):
+            rows, texts = batch.take(members).columns
+            trigrams, positions = text_trigrams(texts.to_pylist())
+            lists = [rows, texts, *np.unique(trigrams, return_counts=True)]
+            columns = [pa.ListArray.from_arrays([0, len(own)], own) for own in lists]
+            packed = pa.array([positions.astype(np.int32).tobytes()])
+            yield pa.record_batch([*columns, packed], ["rows", "texts", "trigrams", "counts", "positions"])
+
+
+def _search_segment(visit: dict[str, pa.Scalar], verify: bool) -> Iterator[tuple[int, Sequence[int]]]:
+    """Each visiting pattern's position, with those of the texts that it finds."""
+    texts, positions = visit["texts"].as_py(), np.frombuffer(visit["positions"].as_buffer(), np.int32)
+    trigrams, offsets = visit["trigrams"].values.to_numpy(), np.append(0, np.cumsum(visit["counts"].values))
+
+    @lru_cache(_CACHED_LISTS)
+    def holders(trigram: int) -> int:
+        """One bit per text."""
+        has_it = np.zeros(len(texts), bool)
+        has_it[positions[slice(*offsets[np.searchsorted(trigrams, [trigram, trigram + 1])])]] = True
+        return int.from_bytes(np.packbits(has_it))
+
+    for at, asked in enumerate(visit["asked"].as_py()):
+        if left := reduce(and_, (reduce(or_, map(holders, clause)) for clause in asked["clauses"])):
+            found = np.flatnonzero(np.unpackbits(np.frombuffer(left.to_bytes((len(texts) + 7) // 8), np.uint8)) > 0)
+            search = re.compile(asked["pattern"]).search
+            yield at, [position for position in found.tolist() if not verify or search(texts[position])]
+
+
+def _pairs(verify: bool, batches: Batches) -> Batches:
+    def as_batch(visit: dict[str, pa.Scalar], rows: list[int], patterns: list[int]) -> pa.RecordBatch:
+        sides = {"row": (visit["rows"].values, rows), "pattern": (visit["asked"].values.field("pattern"), patterns)}
+        return pa.record_batch({name: values.take(np.array(at, int)) for name, (values, at) in sides.items()})
+
+    for visit in (dict(zip(batch.column_names, row)) for batch in batches for row in zip(*batch.columns)):
+        rows, patterns = [], []
+        for pattern, found in _search_segment(visit, verify):
+            rows += found
+            patterns += [pattern] * len(found)
+            if len(rows) > _PAIRS_PER_BATCH:
+                yield as_batch(visit, rows, patterns)
+                rows, patterns = [], []
+        yield as_batch(visit, rows, patterns)
+
+
+def analysed_patterns(patterns: DataFrame) -> DataFrame:
+    """Each distinct non-null value of a one-column table, stored as ``pattern`` with its ``clauses`` or ``error``."""
+
+    def analyse(pattern: str) -> Iterator[tuple]:
+        try:
+            re.compile(pattern)
+            yield [required_trigrams(pattern)], [None]
+        except (re.error, OverflowError, RecursionError, ValueError) as error:
+            yield [None], [str(error)]
+
+    distinct = spread_by(patterns.toDF("pattern").dropna(), "pattern").distinct()
+    return as_table(expand_rows(distinct, ["pattern"], analyse, "clauses array<array<bigint>>, error string"))
+
+
+class TrigramIndex:
+    """The non-null values of ``text`` with their rows' ``keep`` columns, stored once for any number of searches."""
+
+    def __init__(self, df: DataFrame, text: str, keep: Sequence[str], bytes_per_segment: int = TEXT_BYTES_PER_SEGMENT):
+        self._texts = spread(df.select(F.struct(*keep).alias("row"), F.col(text).alias("text")).dropna(subset="text"))
+        lists = "texts array<string>, trigrams array<bigint>, counts array<bigint>, positions binary"
+        schema = extended_schema(self._texts.select(F.array("row").alias("rows")), ["rows"], lists)
+        segments = self._texts.mapInArrow(partial(_segments, bytes_per_segment), schema)
+        self._segments = as_table(segments.withColumn("segment", F.monotonically_increasing_id()))
 
-PATTERNS_PER_BLOCK = 256
+    def matches(self, patterns: DataFrame) -> DataFrame:
+        """Every row once per ``pattern`` from ``analysed_patterns`` that is found anywhere in its text."""
+        return self._search(patterns, verify=True)
 
+    def candidates(self, patterns: DataFrame) -> DataFrame:
+        """The pairs on which ``matches`` runs an expression, which shows the patterns that are costly."""
+        return self._search(patterns, verify=False)
 
-def matching_patterns(df: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
-    """Every row once per pattern that is found in its ``text``, with that pattern under its column's name.
+    def _search(self, patterns: DataFrame, verify: bool) -> DataFrame:
+        clauses = patterns.select("pattern", F.explode("clauses").alias("clause"))
+        needs = clauses.withColumn("trigram", F.explode("clause"))
+        held = self._segments.select("segment", F.inline(F.arrays_zip("trigrams", "counts")).alias("trigram", "n"))
+        held = as_table(held.join(as_table(needs.select("trigram").distinct()), "trigram", "left_semi"))
+        frequencies = as_table(held.groupBy("trigram").agg(F.sum("n").alias("n")))
+        costs = needs.join(frequencies, "trigram", "left").groupBy("pattern", "clause").agg(F.sum("n").alias("n"))
+        rarest = costs.groupBy("pattern").agg(F.min(F.struct("n", "clause"))["clause"].alias("clause"))
+        anchors = as_table(rarest.join(patterns, "pattern").withColumn("trigram", F.explode("clause")))
 
-    No key can narrow such a search. The distinct patterns are therefore packed into blocks of bounded size, a text
-    visits each block once, and only the matches become rows.
-    """
-    (name,) = patterns.columns
-    distinct = patterns.dropna().distinct()
-    n_blocks = distinct.count() // PATTERNS_PER_BLOCK + 1
-    blocks = distinct.groupBy(F.pmod(F.hash(name), n_blocks).alias("_block")).agg(F.collect_list(name).alias("_all"))
-    visits = df.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    found = F.filter("_all", lambda pattern: F.regexp_like(text, pattern))
-    return visits.join(as_table(blocks), "_block").select(*df.columns, F.explode(found).alias(name))
+        visit = F.pmod(F.hash("pattern"), patterns.count() // PATTERNS_PER_VISIT + 1)
+        sent = spread_by(anchors.join(held, "trigram"), "segment").groupBy("segment", visit)
+        visits = sent.agg(F.collect_set(F.struct("pattern", "clauses")).alias("asked")).select("segment", "asked")
+        hosted = visits.join(spread_by(self._segments, "segment").hint("merge"), "segment")
+        found = hosted.mapInArrow(partial(_pairs, verify), extended_schema(self._texts, ["row"], "pattern string"))
+        return found.select("row.*", "pattern")
