@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.execution import concurrently, materialize
 from tallyloom.functions.numbers import ratio_or_zero
 from tallyloom.operators.graphs.communities import communities
+from tallyloom.operators.graphs.directed import directed_reach
 from tallyloom.operators.graphs.eigenvector import eigenvector_centrality
 from tallyloom.operators.graphs.paths import edge_betweenness, hop_distances, path_totals
 from tallyloom.operators.graphs.structure import degrees, ego_edges, local_measures, with_ends
@@ -122,6 +123,14 @@ def transit_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities(_edges(spark, data_dir), COMMUNITY_LEVELS).withColumnsRenamed(_NAMES)
 
 
+def transit_directed_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With the links as one-way: every station's degrees, its reach both ways and its strongly connected component."""
+    links = read_table(spark, data_dir, "transit_links").select("network_id", "start_station", "stop_station")
+    reach = directed_reach(materialize(links.toDF("graph", "a", "b").where("a != b").distinct()))
+    as_integers = {name: F.col(name).cast("int") for name in ("in_degree", "out_degree")}
+    return reach.withColumns(as_integers).withColumnsRenamed(_NAMES)
+
+
 def transit_line_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the lines of a network that share a station, counting the shared stations."""
     ends = F.stack(F.lit(2), "start_station", F.lit(True), "stop_station", F.lit(False)).alias("station", "is_start")
