@@ -22,6 +22,7 @@ DICKEY_FULLER_CRITICAL = (-2.86154, -2.8903, -4.234, -40.04)
 STIRLING_SERIES = (1 / 12, -1 / 360, 1 / 1260, -1 / 1680, 1 / 1188)
 
 _STIRLING_SHIFT = 10
+_NEWTON_STEPS = 6
 _FRACTION_DEPTH = 300
 
 
@@ -68,16 +69,45 @@ def normal_density(x: Column, mean: Column, stddev: Column) -> Column:
     return F.exp(-(((x - mean) / stddev) ** 2) / 2) / (stddev * math.sqrt(2 * math.pi))
 
 
-def gamma_density(x: Column, shape: Column, scale: Column) -> Column:
-    """The density of a gamma distribution at a positive ``x``; null elsewhere.
+def stirling_remainder(shape: Column) -> Column:
+    """What the logarithm of the gamma function has beyond (shape - 1/2) ln(shape) - shape + ln(2 pi) / 2.
 
-    Stirling's series takes the large terms out of the gamma function, so that nothing cancels at a huge shape. The
-    series is applied ten steps further up, where it is exact to rounding for any shape.
+    With the large terms taken out, nothing cancels at a huge shape. The series is applied ten steps further up, where
+    it is exact to rounding for any shape.
     """
-    above, ratio = shape + _STIRLING_SHIFT, x / (shape * scale)
+    above = shape + _STIRLING_SHIFT
     steps = sum(F.log1p(step / shape) for step in range(_STIRLING_SHIFT))
     shift = (above - 0.5) * F.log1p(_STIRLING_SHIFT / shape) - _STIRLING_SHIFT - steps
-    remainder = polynomial(STIRLING_SERIES, above**-2) / above + shift
+    return polynomial(STIRLING_SERIES, above**-2) / above + shift
+
+
+def _log_minus_digamma(shape: Column) -> tuple[Column, Column]:
+    """ln(shape) - digamma(shape) and its derivative, from the derivatives of Stirling's series."""
+    above, steps = shape + _STIRLING_SHIFT, [1 / (shape + step) for step in range(_STIRLING_SHIFT)]
+    once = tuple(own * (2 * at + 1) for at, own in enumerate(STIRLING_SERIES))
+    twice = tuple(own * (2 * at + 2) for at, own in enumerate(once))
+    value = (0.5 + polynomial(once, above**-2) / above) / above - F.log1p(_STIRLING_SHIFT / shape) + sum(steps)
+    slope = -(0.5 + polynomial(twice, above**-2) / above) / above**2 + _STIRLING_SHIFT / (shape * above)
+    return value, slope - sum(step**2 for step in steps)
+
+
+def likeliest_gamma_shape(log_gap: Column) -> Column:
+    """The shape under which values are most likely whose log of the mean exceeds their mean log by ``log_gap``.
+
+    It solves ln(shape) - digamma(shape) = gap by the generalized Newton steps of Minka (2002), from a close start.
+    """
+
+    def improved(shape: Column, _: Column) -> Column:
+        value, slope = _log_minus_digamma(shape)
+        return shape / (1 + (value - log_gap) / (shape * slope))
+
+    start = (3 - log_gap + F.sqrt((log_gap - 3) ** 2 + 24 * log_gap)) / (12 * log_gap)
+    return F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), start, improved)
+
+
+def gamma_density(x: Column, shape: Column, scale: Column) -> Column:
+    """The density of a gamma distribution at a positive ``x``; null elsewhere."""
+    ratio, remainder = x / (shape * scale), stirling_remainder(shape)
     return F.when(x > 0, F.exp(shape * (F.ln(ratio) - (ratio - 1)) - remainder) * F.sqrt(shape / (2 * math.pi)) / x)
 
 

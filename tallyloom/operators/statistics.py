@@ -14,9 +14,13 @@ from tallyloom.functions.distributions import (
     dickey_fuller_critical_value,
     dickey_fuller_p_value,
     gamma_density,
+    likeliest_gamma_shape,
     normal_density,
+    polynomial,
+    stirling_remainder,
     student_t_tail,
 )
+from tallyloom.functions.numbers import is_finite
 from tallyloom.operators.joins import attach
 
 # Differences this small, relative to the values, are rounding noise from earlier arithmetic.
@@ -147,6 +151,30 @@ def fit_distributions(df: DataFrame, value: str, by: Sequence[str], z: float, ma
     )
 
 
+def fit_gamma(counts: DataFrame, value: str, count: str, by: Sequence[str]) -> DataFrame:
+    """Per group, the gamma distribution from 0 under which its positive, finite values are most likely.
+
+    Each row stands for ``count`` equal values. Gives ``n, mean, shape, scale, log_likelihood``, of which the last three
+    are null unless two values differ. Two passes serve all groups. The second measures the values against their mean,
+    so that a shape of any size keeps its digits.
+    """
+    x, copies, n, mean, gap, shape = map(F.col, (value, count, "n", "mean", "_gap", "shape"))
+    usable = counts.withColumn(value, x.cast("double")).where((x > 0) & is_finite(x) & (copies > 0))
+    means = usable.groupBy(*by).agg((F.sum(x * copies) / F.sum(copies)).alias("mean"))
+    excess = (x - mean) / mean
+    near_the_mean = excess**2 * polynomial((1 / 2, -1 / 3, 1 / 4, -1 / 5, 1 / 6), excess)
+    log_gap = F.when(F.abs(excess) < 1e-3, near_the_mean).otherwise(excess - F.ln(x / mean))
+    mean_gap = F.when(F.min(x) < F.max(x), F.sum(log_gap * copies) / F.sum(copies))
+    per_value = F.ln(shape / (2 * math.pi)) / 2 - stirling_remainder(shape) - (shape - 1) * gap - F.ln(mean)
+    return (
+        attach(usable, as_table(means), by)
+        .groupBy(*by, "mean")
+        .agg(F.sum(copies).alias("n"), mean_gap.alias("_gap"))
+        .withColumn("shape", likeliest_gamma_shape(gap))
+        .select(*by, n, mean, shape, (mean / shape).alias("scale"), (n * per_value).alias("log_likelihood"))
+    )
+
+
 def fitted_densities(df: DataFrame, value: str, points: int, by: Sequence[str]) -> DataFrame:
     """The ``normal_density`` and ``gamma_density`` of each group's fits at even steps ``x`` over its range.
 

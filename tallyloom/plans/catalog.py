@@ -12,6 +12,7 @@ from tallyloom.functions.tokens import letter_words
 from tallyloom.operators.aggregates import rows_of_large_groups, with_shares
 from tallyloom.operators.cleaning import fill_across, keep_first, null_profile
 from tallyloom.operators.ordering import top_k
+from tallyloom.operators.statistics import fit_gamma
 from tallyloom.operators.text.terms import sentiment, top_terms
 from tallyloom.sources import schemas
 from tallyloom.sources.files import read_csv
@@ -131,6 +132,15 @@ def rating_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_label.select("board", "rank", "label", "score").union(most_rated)
 
 
+def rating_gamma_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a gamma distribution to the ratings of known recipes by maximum likelihood, overall and per publisher."""
+    per_recipe = read_table(spark, data_dir, "reviews").where(is_rated()).groupBy("recipe_id", "rating").count()
+    published = per_recipe.join(read_table(spark, data_dir, "recipes").select("recipe_id", "publisher"), "recipe_id")
+    scopes = F.stack(F.lit(2), F.lit("all"), F.lit(""), F.lit("publisher"), "publisher").alias("scope", "publisher")
+    counts = published.select(scopes, "rating", "count").dropna().groupBy("scope", "publisher", "rating")
+    return fit_gamma(materialize(counts.agg(F.sum("count").alias("count"))), "rating", "count", ["scope", "publisher"])
+
+
 def recipe_sodium_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten recipes with most sodium, and with most and least sodium per serving."""
     recipes, sodium = read_table(spark, data_dir, "recipes"), plain_decimal("sodium_mg")
