@@ -1,135 +1,171 @@
 """Selecting the elements of stored pages by CSS selectors.
 
-Nesting is beyond what patterns can match, so a task walks each page's tags once for all selectors. It returns the
-markup of the matches, which the functions in ``markup`` turn into text and attribute values.
+Spark cuts each page into its tags and tests their names and attributes. Only nesting is beyond what patterns can match,
+so a page on which every step of some selector has found a tag sends its tag names, and nothing else, to a task that
+pairs them up. Spark then cuts out the matches' markup, which the functions in ``markup`` turn into text and values.
 """
 
-import html
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from functools import reduce
+from html.entities import html5
+from operator import and_, or_
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import ColumnLike
-from tallyloom.functions.markup import TAG_REST, VOID_ELEMENTS, visible_markup
+from tallyloom.functions.columns import once
+from tallyloom.functions.markup import TAG_REST, VOID_ELEMENTS, attribute, opening_tag, visible_markup
 
+_TAG = rf"</?[A-Za-z][^\s/>]*+{TAG_REST}"
+_TAG_AND_TEXT = rf"{_TAG}(?:[^<]++|(?!{_TAG})<)*+"
+_VOID_AND_TEXT = rf"(?is)\A({opening_tag('|'.join(sorted(VOID_ELEMENTS)))}).*"
+_ENTITY = r"&#?\w+;"
 _VALUE = r"""(?:"([^"]*)"|'([^']*)'|([^\s>\]]*))"""
-_TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({TAG_REST})")
-_ATTRIBUTE = re.compile(rf"([^\s/=>]+)(?:\s*=\s*{_VALUE})?")
 _CONDITION = re.compile(rf"([.#])([\w-]+)|\[\s*([\w:-]+)\s*(?:([~|^$*]?=)\s*{_VALUE}\s*)?\]|:nth-child\((\d+)\)")
 _COMPOUND = re.compile(rf"(\s*[>+~,]\s*|\s+)(?=\S)([\w-]+|\*)?((?:{_CONDITION.pattern})*)")
-_PLACE = ":nth-child"
+# For each comparison, the patterns of what may stand before and after the wanted text in a value.
 _COMPARISONS = {
-    "": lambda value, wanted: True,
-    "=": lambda value, wanted: value == wanted,
-    "~=": lambda value, wanted: wanted in value.split(),
-    "|=": lambda value, wanted: f"{value}-".startswith(f"{wanted}-"),
-    "^=": lambda value, wanted: wanted and value.startswith(wanted),
-    "$=": lambda value, wanted: wanted and value.endswith(wanted),
-    "*=": lambda value, wanted: wanted and wanted in value,
+    "": ("", ""),
+    "=": (r"\A", r"\z"),
+    "~=": (r"(?:\A|\s)", r"(?:\s|\z)"),
+    "|=": (r"\A", r"(?:-|\z)"),
+    "^=": (r"\A", ""),
+    "$=": (rf"(?s)\A(?>{_ENTITY}|.)*?", r"\z"),
+    "*=": (rf"(?s)\A(?>{_ENTITY}|.)*?", ""),
 }
 
 
-@dataclass
-class _Step:
-    """What a selector asks of one element, and how that must stand to the element of the step before."""
+def _spellings(character: str) -> str:
+    """The pattern of a character, written as itself or as any of its entities."""
+    names, code = sorted((name for name in html5 if html5[name] == character), reverse=True), ord(character)
+    entities = "|".join([*names, rf"#0*{code}(?!\d);?", rf"(?i:#x0*{code:x})(?!\p{{XDigit}});?"])
+    return rf"(?>&(?:{entities})|(?!{_ENTITY})\x{{{code:x}}})"
 
-    selector: int
-    combinator: str
-    tag: str
-    conditions: list[tuple[str, str, str]]
-    is_last: bool = True
 
-    def accepts(self, attributes: dict[str, str]) -> bool:
-        conditions = self.conditions
-        return all(name in attributes and _COMPARISONS[how](attributes[name], own) for name, how, own in conditions)
+def _compares(value: Column, how: str, wanted: str) -> Column:
+    if how in ("^=", "$=", "*=") and not wanted or how == "~=" and wanted.split() != [wanted]:
+        return F.lit(False)
+    return value.rlike("".join(map(_spellings, wanted)).join(_COMPARISONS[how]))
 
 
-@dataclass
-class _Element:
-    """An open element. Per combinator, ``reached`` holds the steps that its next child may continue from."""
+class _Step(NamedTuple):
+    """What a selector asks of one element, and how that must stand to the element of the step before."""
 
+    combinator: str
     tag: str
-    start: int
-    reached: dict[str, set[int]] = field(default_factory=lambda: {combinator: set() for combinator in " >+~"})
-    stop: int | None = None
-
-
-def _steps(selectors: Sequence[str]) -> list[_Step]:
-    steps = []
-    for number, selector in enumerate(selectors):
-        rest = "," + selector.strip().replace(":first-child", f"{_PLACE}(1)")
-        while rest:
-            compound = _COMPOUND.match(rest)
-            if not compound or not (compound[2] or compound[3]):
-                raise ValueError(f"The selector {selector!r} is malformed or not supported.")
-            step = _Step(number, compound[1].strip() or " ", (compound[2] or "*").lower(), [])
-            for sign, word, name, how, *values, place in _CONDITION.findall(compound[3]):
-                shorthands = {".": ("class", "~=", word), "#": ("id", "=", word), "": (_PLACE, "=", place)}
-                step.conditions.append((name.lower(), how, "".join(values)) if name else shorthands[sign])
-            if step.combinator != ",":
-                steps[-1].is_last = False
-            steps.append(step)
-            rest = rest[compound.end() :]
-    return steps
-
-
-def _attributes(tag_rest: str, place: int) -> dict[str, str]:
-    """The attributes by lower-case name, the first of a repeated one, and the element's place among its siblings."""
-    found = reversed(_ATTRIBUTE.findall(tag_rest))
-    return {name.lower(): html.unescape("".join(values)) for name, *values in found} | {_PLACE: str(place)}
-
-
-def _select(page: str, steps: list[_Step], n_selectors: int) -> list[list[str]]:
-    matches, path, n_children, n_open = [[] for _ in range(n_selectors)], [_Element("", 0)], [0], Counter()
-    for tag in _TAG.finditer(page):
-        name, parent = tag[2].lower(), path[-1]
-        if tag[1]:
-            remaining = max(n_open[name] - 1, 0)
-            while n_open[name] > remaining:
-                closed, _ = path.pop(), n_children.pop()
-                closed.stop = tag.start()
-                n_open[closed.tag] -= 1
-            continue
-
-        n_children[-1] += 1
-        met = {
-            at
-            for at, step in enumerate(steps)
-            if step.tag in (name, "*")
-            and (step.combinator == "," or at - 1 in parent.reached[step.combinator])
-            and step.accepts(_attributes(tag[3], n_children[-1]))
-        }
-        element = _Element(name, tag.start())
-        element.reached |= {">": met, " ": parent.reached[" "] | met}
-        parent.reached |= {"+": met, "~": parent.reached["~"] | met}
-        for selector in {steps[at].selector for at in met if steps[at].is_last}:
-            matches[selector].append(element)
-        if name in VOID_ELEMENTS:
-            element.stop = tag.end()
-        else:
-            path.append(element)
-            n_children.append(0)
-            n_open[name] += 1
-    return [[page[element.start : element.stop] for element in own] for own in matches]
-
-
-def select_elements(page: ColumnLike, selectors: Sequence[str]) -> Column:
-    """Per selector, the markup of its matches in page order, each from its opening tag to the end of its content.
+    conditions: list[tuple[str, str, str]]
+    places: list[int]
+
+    def candidates(self, tags: Column) -> Column:
+        """The positions of the tags with this name and these attributes."""
+        name = r"\A<[^/]" if self.tag == "*" else rf"(?i)\A<{self.tag}[\s/>]"
+
+        def position(tag: Column, at: Column) -> Column:
+            tests = [_compares(attribute(tag, own), how, wanted) for own, how, wanted in self.conditions]
+            return F.when(reduce(and_, tests, tag.rlike(name)), at)
+
+        return F.array_compact(F.transform(tags, position))
+
+
+def _chains(selector: str) -> list[list[_Step]]:
+    """The steps of each of a selector's comma-separated alternatives."""
+    chains, rest = [], "," + selector.strip().replace(":first-child", ":nth-child(1)")
+    while rest:
+        compound = _COMPOUND.match(rest)
+        if not compound or not (compound[2] or compound[3]):
+            raise ValueError(f"The selector {selector!r} is malformed or not supported.")
+        step, rest = _Step(compound[1].strip(), compound[2] or "*", [], []), rest[compound.end() :]
+        for sign, word, name, how, *values, place in _CONDITION.findall(compound[3]):
+            if place:
+                step.places.append(int(place))
+            else:
+                shorthands = {".": ("class", "~=", word), "#": ("id", "=", word)}
+                step.conditions.append((name, how, "".join(values)) if name else shorthands[sign])
+        chains = [*chains, [step]] if step.combinator == "," else [*chains[:-1], [*chains[-1], step]]
+    return chains
+
+
+class _Nesting:
+    """For the position of each opening tag: its ``parent``'s, its ``place`` among siblings, and where it ``stop``s."""
+
+    def __init__(self, names: list[str]):
+        self.parent, self.place, self.stop = np.full((3, len(names)), len(names))
+        path, n_open, n_children = [len(names)], Counter(), Counter()
+        for at, name in enumerate(names):
+            if name.startswith("/"):
+                remaining = max(n_open[name[1:]] - 1, 0)
+                while n_open[name[1:]] > remaining:
+                    self.stop[path[-1]] = at
+                    n_open[names[path.pop()]] -= 1
+                continue
+            n_children[path[-1]] += 1
+            self.parent[at], self.place[at] = path[-1], n_children[path[-1]]
+            if name in VOID_ELEMENTS:
+                self.stop[at] = at + 1
+            else:
+                path.append(at)
+                n_open[name] += 1
+
+    def matches(self, chain: list[_Step], candidates: list[list[int]]) -> np.ndarray:
+        found = None
+        for step, own in zip(chain, (np.array(own, int) for own in candidates)):
+            own = own[(self.place[own, None] == step.places).all(axis=1)]
+            found = own if found is None else own[self._stand(own, step.combinator, found)]
+        return found
+
+    def _stand(self, elements: np.ndarray, combinator: str, to: np.ndarray) -> np.ndarray:
+        if combinator == ">":
+            return np.isin(self.parent[elements], to)
+        if combinator == "+":
+            seats = self.parent * (len(self.parent) + 1) + self.place
+            return np.isin(seats[elements] - 1, seats[to])
+        if combinator == "~":
+            first_child = np.full(len(self.parent) + 1, len(self.parent))
+            np.minimum.at(first_child, self.parent[to], to)
+            return first_child[self.parent[elements]] < elements
+        return np.maximum.accumulate(np.append(0, self.stop[to]))[np.searchsorted(to, elements)] > elements
+
+
+def select_elements(pages: DataFrame, html: str, selectors: Sequence[str]) -> DataFrame:
+    """Replace ``html`` by ``found``: per selector, its matches in page order.
+
+    A match has its ``markup`` from the opening tag to the end of the content. ``first`` and ``stop`` count the page's
+    tags up to the start and the end of that, so they tell which match lies in which.
 
     Tags, ``*``, classes, ids, all attribute comparisons, ``:first-child``, ``:nth-child(3)``, the four combinators and
     lists are understood; anything else raises ``ValueError``. An element ends at its matching closing tag, else with
     its parent or the page. Comments, scripts and styles are ignored, and a null page has no matches.
     """
-    steps, n_selectors = _steps(selectors), len(selectors)
-
-    @F.arrow_udf("array<array<string>>")
-    def select(pages: pa.Array) -> pa.Array:
-        found = [_select(own.as_py() or "", steps, n_selectors) for own in pages]
-        return pa.array(found, pa.list_(pa.list_(pa.string())))
-
-    return select(visible_markup(page))
+    n_selectors, tags, candidates = len(selectors), F.col("_tags"), F.col("_candidates")
+    chains = [(number, chain) for number, selector in enumerate(selectors) for chain in _chains(selector)]
+
+    def spans_of(names: list[str], positions: list[list[list[int]]]) -> list[list[tuple]]:
+        nesting, matches = _Nesting(names), [set() for _ in range(n_selectors)]
+        for (number, chain), own in zip(chains, positions):
+            matches[number].update(nesting.matches(chain, own))
+        return [[(first, nesting.stop[first]) for first in sorted(own)] for own in matches]
+
+    @F.arrow_udf("array<array<struct<first: int, stop: int>>>")
+    def resolve(outlines: pa.Array) -> pa.Array:
+        found = [spans_of(**own) if own else [[]] * n_selectors for own in outlines.to_pylist()]
+        return pa.array(found, pa.list_(pa.list_(pa.struct({"first": pa.int32(), "stop": pa.int32()}))))
+
+    def with_markup(span: Column) -> Column:
+        markup = F.array_join(F.slice(tags, span["first"] + 1, span["stop"] - span["first"]), "")
+        return span.withField("markup", F.regexp_replace(markup, _VOID_AND_TEXT, "$1"))
+
+    names = F.transform(tags, lambda tag: F.lower(F.regexp_extract(tag, r"\A<(/?[^\s/>]+)", 1)))
+    may_match = reduce(or_, [F.forall(candidates[at], lambda own: F.size(own) > 0) for at in range(len(chains))])
+    per_step = F.array(*[F.array(*[step.candidates(tags) for step in chain]) for _, chain in chains])
+    return (
+        pages.withColumn("_tags", once(F.regexp_extract_all(visible_markup(html), F.lit(_TAG_AND_TEXT), 0)))
+        .withColumn("_candidates", once(per_step))
+        .withColumn("_outline", once(F.when(may_match, F.struct(names.alias("names"), candidates.alias("positions")))))
+        .withColumn("found", F.transform(resolve("_outline"), lambda spans: F.transform(spans, with_markup)))
+        .drop(html, "_tags", "_candidates", "_outline")
+    )

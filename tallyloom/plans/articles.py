@@ -55,10 +55,10 @@ def page_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_elements_select(spark: SparkSession, data_dir: str, selectors: Sequence[str] = SELECTORS) -> DataFrame:
     """The lower-cased text of every element that a CSS selector matches, numbered per page and selector."""
-    pages = spread(read_table(spark, data_dir, "pages")).withColumn("found", select_elements("html", selectors))
+    pages = select_elements(spread(read_table(spark, data_dir, "pages")), "html", selectors)
     return (
         pages.select("page_id", F.posexplode("found").alias("selector_no", "matches"))
-        .select("page_id", "selector_no", F.posexplode("matches").alias("match_no", "element_text"))
+        .select("page_id", "selector_no", F.posexplode("matches.markup").alias("match_no", "element_text"))
         .withColumns({name: F.col(name) + 1 for name in ("selector_no", "match_no")})
         .withColumn("element_text", _plain_text("element_text"))
     )

@@ -10,21 +10,31 @@ from tallyloom.functions.strings import season_episode, strip
 from tallyloom.functions.urls import resolve_url
 from tallyloom.sources.tables import Outputs
 
-CARDS, FACT_LISTS = ".card", ".facts"
-LINK, TITLE, ENTRY = "[href]", ".title", "li"
+SELECTORS = {
+    "cards": ".card",
+    "links": ".card[href], .card [href]",
+    "titles": ".card.title, .card .title",
+    "lists": ".facts",
+    "entries": "li.facts, .facts li",
+}
 # What the lists of a detail page hold, in page order.
 LIST_NAMES = ("tags", "cast_entries")
 
 
+def _inside(matches: str, outer: str) -> Column:
+    """The markup of those of a page's matches that lie in one other match, or are that one."""
+    first, last = F.col(outer)["first"], F.col(outer)["stop"] - 1
+    return F.filter(matches, lambda own: own["first"].between(first, last))["markup"]
+
+
 def _cards(parts: DataFrame) -> DataFrame:
     """The ``link, title, season, episode`` of each card with a season code. A title's own words are no code."""
-    cards = parts.select("url", F.explode("cards").alias("card"))
-    link, title = (F.coalesce(F.get(F.col("found")[at], 0), F.lit("")) for at in range(2))
-    read = cards.withColumn("found", select_elements("card", [LINK, TITLE])).select(
+    link, title = (F.coalesce(F.get(_inside(matches, "card"), 0), F.lit("")) for matches in ("links", "titles"))
+    read = parts.withColumn("card", F.explode("cards")).select(
         "url",
         decode_attribute(attribute(link, "href")).alias("href"),
         strip(text_of(title)).alias("title"),
-        season_episode(text_of(F.replace("card", title, F.lit(" ")))).alias("code"),
+        season_episode(text_of(F.replace("card.markup", title, F.lit(" ")))).alias("code"),
     )
     return as_table(read.select(resolve_url("url", "href").alias("link"), "title", "code.*")).dropna(subset="season")
 
@@ -37,9 +47,8 @@ def _details(parts: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_set(F.when((F.col("list_no") == list_no) & (entry != ""), entry)))
 
     return (
-        parts.select("url", F.posexplode("lists").alias("list_no", "list"))
-        .withColumn("entries", select_elements("list", [ENTRY])[0])
-        .select("url", "list_no", F.explode_outer("entries").alias("entry"))
+        parts.select("url", "entries", F.posexplode("lists").alias("list_no", "list"))
+        .select("url", "list_no", F.explode_outer(_inside("entries", "list")).alias("entry"))
         .withColumn("entry", text_of("entry"))
         .groupBy(F.col("url").alias("link"))
         .agg(*[entries_of(list_no).alias(name) for list_no, name in enumerate(LIST_NAMES)])
@@ -52,8 +61,8 @@ def stage_episodes(spark: SparkSession, pages_path: str, output_dir: str | None
     An episode is a card with a season code whose link leads to a detail page. Beside the ``catalog``, ``indicators``
     gets one row per episode, list and entry: the ones of a sparse feature matrix.
     """
-    found = spark.read.parquet(pages_path).select("url", select_elements("html", [CARDS, FACT_LISTS]).alias("found"))
-    parts = as_table(found.selectExpr("url", "found[0] AS cards", "found[1] AS lists"))
+    found = select_elements(spark.read.parquet(pages_path), "html", list(SELECTORS.values()))
+    parts = as_table(found.select("url", *[F.col("found")[at].alias(name) for at, name in enumerate(SELECTORS)]))
     outputs = Outputs(spark, output_dir, "episode_catalog")
     catalog = outputs.save_once("catalog", _cards(parts).join(_details(parts), "link"))
     lists = catalog.unpivot("link", list(LIST_NAMES), "list", "entries")

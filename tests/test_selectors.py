@@ -36,10 +36,18 @@ def test_selectors_have_their_css_meaning(spark, tmp_path):
     assert_rows(articles.page_elements_select(spark, folder, list(expected)), rows)
 
 
+def test_values_are_compared_however_their_characters_are_spelled(table):
+    page = "<a title='caf&eacute; &amp; &#x41;'>1</a><a title='café & &#65'>2</a><a title=amp>3</a><img title>4"
+    expected = {"[title='café & A']": [0, 2], "[title*=amp]": [4], "[title='']": [6], "[title^='']": [], "p a": []}
+    (found,) = select_elements(table([(page,)], "html string"), "html", list(expected)).first()
+    assert [[match.first for match in own] for own in found] == list(expected.values())
+    assert found[2] == [(6, 7, "<img title>")]
+
+
 @pytest.mark.parametrize("selector", ["", "a >", "> a", "a:hover", "a[", "a,,b"])
-def test_malformed_selectors_are_refused(spark, selector):
+def test_malformed_selectors_are_refused(table, selector):
     with pytest.raises(ValueError):
-        select_elements("html", [selector])
+        select_elements(table([], "html string"), "html", [selector])
 
 
 def test_the_standing_selectors_on_the_given_pages(spark, rough):
