@@ -1,8 +1,8 @@
 """Choosing a wanted number of sparse 0/1 features per segment by lasso.
 
 The fits use a Gram matrix of the most common features only. Whether a rarer feature would have earned a
-weight is then checked on the residuals, and any that would joins the candidates, so the result is that
-of fitting all features however many there are.
+weight is then checked on the residuals. Those that would take the place of the candidates that no fit uses,
+so the result is that of fitting all features, while a task's matrix is bounded by the active ones.
 """
 
 from collections.abc import Sequence
@@ -102,8 +102,9 @@ def lasso_select(examples: DataFrame, indicators: DataFrame, alphas: Sequence[fl
     commonest = ones.groupBy("feature").count().orderBy(F.desc("count"), "feature").take(CANDIDATES)
     features = [row.feature for row in commonest]
     fits = _fit_all(examples, ones, features, alphas)
-    while len(features) >= CANDIDATES and (overlooked := _overlooked(examples, ones, features, fits)):
-        features = features + overlooked
+    while len(commonest) == CANDIDATES and (overlooked := _overlooked(examples, ones, features, fits)):
+        active = sorted(feature for (feature,) in _weights(fits).select("feature").distinct().collect())
+        features = active + overlooked
         fits = _fit_all(examples, ones, features, alphas)
 
     is_final, miss = F.col("left_out") == _NO_FOLD, F.abs(F.sum(F.size("features") - wanted)).alias("miss")
