@@ -67,6 +67,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but Spark remembers how the rows are partitioned and never shuffles them that way again.
+
+    An adaptive plan does not tell its partitioning, so ``df`` runs without one and should hold no skewed join.
+    """
+    with session_setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialize(df)
+
+
 def as_table(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, for results that are large or are joined to large ones.
 

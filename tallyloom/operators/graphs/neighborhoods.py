@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.execution import as_table
+from tallyloom.execution import as_table, materialize
 from tallyloom.operators.graphs.components import connected_components
 from tallyloom.operators.joins import attach
 from tallyloom.operators.sparse_blocks import Extent, Hop, Panel, SparseBlocks, from_panels
@@ -82,7 +82,7 @@ def mean_distances(members: DataFrame, register_bits: int = REGISTER_BITS, seed:
 
     cells = members.join(nodes.where("n_reached > 0"), "node").select("group", "node", F.lit(1), "lot")
     n_blocks = Extent(firsts.count(), nodes.count(), members.count()).n_blocks(nodes.sparkSession, 1 << register_bits)
-    graph = SparseBlocks(cells.toDF("key", "feature", "weight", "lot"), n_blocks)
+    graph = SparseBlocks(materialize(cells.toDF("key", "feature", "weight", "lot")), n_blocks)
     panels, is_growing = graph.first_panels(partial(_own_sketches, register_bits)), True
     while is_growing:
         panels = graph.propagate(panels, _UNION, [_after_hop] * _HOPS_PER_CHECKPOINT)
