@@ -4,6 +4,7 @@ The model is fitted by stochastic gradient descent on a bounded sample. It has a
 and reads every text whole, so applying it needs no shuffle.
 """
 
+import zlib
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -16,19 +17,17 @@ from pyspark.sql import functions as F
 from tallyloom.execution import spread
 from tallyloom.functions.columns import ColumnLike
 from tallyloom.llm.documents import or_empty
-from tallyloom.operators.batches import to_matrix
 from tallyloom.operators.sampling import draw
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 12_000
-SUBWORDS_PER_EXAMPLE = 256
 MIN_CONFIDENCE = 0.6
 
 _BUCKET_BITS = 16
 _DIMENSIONS = 16
 _LONGEST_SUBWORD = 4
 _STEPS, _EXAMPLES_PER_STEP, _SUBWORDS_PER_STEP, _LEARNING_RATE = 1500, 32, 48, 0.5
-_CALIBRATION_EVERY = 5
+_CALIBRATION_EVERY, _CALIBRATION_LENGTHS = 5, (4, 16, 64, 256)
 _SUBWORDS_PER_LOOKUP = 1 << 13
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
@@ -112,24 +111,35 @@ class LanguageModel:
         return sums / np.maximum(counts, 1)[:, None], counts
 
 
-def _draw_examples(labelled: DataFrame, max_documents: int, subwords_per_example: int, seed: int) -> pa.Table:
-    """A repeatable sample with about equally many texts per language, each as subwords drawn from all over it."""
+def _packed_counts(text: str) -> bytes:
+    """How often each bucket occurs in a whole text. However long that is, there are only so many buckets."""
+    buckets, counts = np.unique(subwords(text), return_counts=True)
+    return zlib.compress(np.array([np.diff(buckets, prepend=0), counts], np.uint32), 1)
 
-    @F.arrow_udf("array<int>")
-    def draw_subwords(texts: pa.Array) -> pa.Array:
-        found = (subwords(text.as_py()) for text in texts)
-        drawn = [np.random.default_rng(len(own)).choice(own, subwords_per_example) for own in found]
-        return pa.array([own.astype(np.int32) for own in drawn], pa.list_(pa.int32()))
+
+def _draw_subwords(packed: bytes, shape: tuple[int, ...], random: np.random.Generator) -> np.ndarray:
+    buckets, up_to = np.frombuffer(zlib.decompress(packed), np.uint32).reshape(2, -1).cumsum(axis=1, dtype=np.int64)
+    return buckets[up_to.searchsorted(random.integers(up_to[-1], size=shape), "right")]
+
+
+def _draw_examples(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
+    """A repeatable sample with about equally many distinct texts per language, each as its packed ``counts``."""
+
+    @F.arrow_udf("binary")
+    def count_subwords(texts: pa.Array) -> pa.Array:
+        return pa.array([_packed_counts(text.as_py()) for text in texts], pa.binary())
 
     rows = labelled.select(F.col("lang").cast("string"), or_empty("text").alias("text")).dropna()
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_documents)
+    rows = rows.where(F.col("text").rlike(_LETTER.pattern)).withColumn("lot", draw(["text"], seed))
+    sizes = rows.select("lang", "lot").distinct().groupBy("lang").count()
     share = max_documents / F.count("*").over(Window.partitionBy()) / F.col("count")
+    shares = sizes.orderBy(F.desc("count"), "lang").limit(max_documents).select("lang", share.alias("share"))
     return (
-        rows.join(F.broadcast(sizes.select("lang", share.alias("share"))), "lang")
-        .withColumn("lot", draw(["text"], seed) / F.col("share"))
-        .where((F.col("lot") < 1) & F.col("text").rlike(_LETTER.pattern))
+        rows.join(F.broadcast(shares), "lang")
+        .withColumn("lot", F.col("lot") / F.col("share"))
+        .where(F.col("lot") < 1)
         .distinct()
-        .select("lang", "lot", draw_subwords("text").alias("subwords"))
+        .select("lang", "lot", count_subwords("text").alias("counts"))
         .orderBy("lot", "lang")
         .limit(max_documents)
         .toArrow()
@@ -139,9 +149,11 @@ def _draw_examples(labelled: DataFrame, max_documents: int, subwords_per_example
 
 def _descend(model: LanguageModel, examples: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> None:
     """Minimize the cross-entropy in place. A step sees only some subwords of a text, which prepares for short ones."""
-    for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False, dtype=np.float32):
-        rows = random.integers(len(examples), size=_EXAMPLES_PER_STEP)
-        buckets = examples[rows[:, None], random.integers(examples.shape[1], size=_SUBWORDS_PER_STEP)]
+    visits = random.integers(len(examples), size=_STEPS * _EXAMPLES_PER_STEP)
+    drawn = [_draw_subwords(own, (n, _SUBWORDS_PER_STEP), random) for own, n in zip(examples, np.bincount(visits))]
+    seen = np.concatenate(drawn)[visits.argsort(kind="stable").argsort()]
+    rates = np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False, dtype=np.float32)
+    for rate, rows, buckets in zip(rates, np.split(visits, _STEPS), np.split(seen, _STEPS)):
         means = model.embeddings[buckets].mean(axis=1)
         errors = _softmax(means @ model.weights)
         errors[np.arange(len(rows)), labels[rows]] -= 1
@@ -151,10 +163,13 @@ def _descend(model: LanguageModel, examples: np.ndarray, labels: np.ndarray, ran
         model.weights[:] -= rate * means.T @ errors / len(rows)
 
 
-def _calibrate(model: LanguageModel, examples: np.ndarray, labels: np.ndarray) -> LanguageModel:
+def _calibrate(
+    model: LanguageModel, examples: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> LanguageModel:
     """Choose the calibration with the lowest log loss on unseen examples, each taken at several lengths."""
-    lengths = np.unique(np.geomspace(min(4, examples.shape[1]), examples.shape[1], 4).astype(int))
-    means = np.array([model.embeddings[own[:length]].mean(axis=0) for length in lengths for own in examples])
+    lengths = _CALIBRATION_LENGTHS
+    drawn = [_draw_subwords(own, (max(lengths),), random) for own in examples]
+    means = np.array([model.embeddings[own[:length]].mean(axis=0) for length in lengths for own in drawn])
     counts, truth = np.repeat(lengths, len(examples)), np.tile(labels, len(lengths))
 
     def log_loss(candidate: LanguageModel) -> float:
@@ -165,18 +180,15 @@ def _calibrate(model: LanguageModel, examples: np.ndarray, labels: np.ndarray) -
 
 
 def fit_language_model(
-    labelled: DataFrame,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
-    subwords_per_example: int = SUBWORDS_PER_EXAMPLE,
-    seed: int = 0,
+    labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, seed: int = 0
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone. Rows with a null label or without a letter are not used.
 
-    The sample holds at most ``max_documents`` rows of ``subwords_per_example`` subwords, however large the table.
+    The sample holds at most ``max_documents`` whole texts, as counts of their subwords, however large the table.
     Every fifth of a language is kept from the descent and calibrates the scores. Repeated rows count once, and the
     result does not depend on the partitioning. Without a usable row the model knows no language.
     """
-    sample, random = _draw_examples(labelled, max_documents, subwords_per_example, seed), np.random.default_rng(seed)
+    sample, random = _draw_examples(labelled, max_documents, seed), np.random.default_rng(seed)
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
     # Embeddings start at zero, so that subwords which training never meets speak for no language.
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
@@ -184,10 +196,10 @@ def fit_language_model(
     model = LanguageModel(languages.tolist(), embeddings, weights)
     if not model.languages:
         return model
-    examples = to_matrix(sample["subwords"])
+    examples = sample["counts"].to_numpy()
     calibrates = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_EVERY == 0
     _descend(model, examples[~calibrates], labels[~calibrates], random)
-    return _calibrate(model, examples[calibrates], labels[calibrates]) if calibrates.any() else model
+    return _calibrate(model, examples[calibrates], labels[calibrates], random) if calibrates.any() else model
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:

@@ -82,6 +82,25 @@ def test_a_bounded_sample_gives_the_same_model_under_any_partitioning(table):
     assert first.languages == list(SYLLABLES) and np.array_equal(first.embeddings, second.embeddings)
 
 
+def test_copies_change_nothing_that_is_learned(table):
+    rows = table(labelled_rows(8, 30), LABELLED)
+    copies = rows.selectExpr("*", "explode(sequence(1, 2000))")
+    plain, repeated = (fit_language_model(own, max_documents=90) for own in (rows, copies))
+    assert plain.languages == repeated.languages == list(SYLLABLES)
+    assert np.array_equal(plain.embeddings, repeated.embeddings)
+
+
+def test_scores_equal_averaging_one_subword_at_a_time(table, model):
+    texts = [text for _, text, _ in labelled_rows(9, 20, most_words=2)]
+    for text, found in zip(texts, predictions(table, model, texts)):
+        words = [f" {word} ".encode() for word in text.split()]
+        runs = [word[at : at + size] for word in words for size in (2, 3, 4) for at in range(len(word) - size + 1)]
+        mean = np.mean([model.embeddings[int.from_bytes(run) * 0x9E3779B1 % 2**32 >> 16] for run in runs], axis=0)
+        trust = model.sharpness * len(runs) / (len(runs) + model.half_evidence)
+        odds = np.exp(mean.astype(float) @ model.weights * trust)
+        assert found[:2] == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-5))
+
+
 def test_the_job_never_learns_from_held_out_labels(spark, tmp_path):
     rows = labelled_rows(7, 300)
     held_out = {doc_id for doc_id, _, _ in rows if zlib.crc32(str(doc_id).encode()) % 3 == 1}
