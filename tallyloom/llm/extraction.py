@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
@@ -27,8 +27,8 @@ from tallyloom.operators.batches import expand_rows
 from tallyloom.operators.sampling import draw
 
 MAX_TRAINING_PAGES = 400
+MAX_TRAINING_BYTES = 64 << 20
 LAYOUTS = 8000
-BLOCKS_PER_EXAMPLE = 96
 
 _WIDTH = 32
 _STEPS, _EXAMPLES_PER_STEP, _LEARNING_RATE, _WEIGHT_DECAY = 700, 32, 0.02, 0.05
@@ -45,7 +45,8 @@ def declared_labels(blocks: list[Block]) -> np.ndarray:
     story = regions[regions != IN_FURNITURE].max(initial=UNDECLARED)
     if story < IN_STORY:
         return np.full(len(blocks), np.nan)
-    return np.select([regions == story, np.isin(regions, [UNDECLARED, IN_FURNITURE])], [1.0, 0.0], np.nan)
+    is_story = (regions == story) & [not block.is_suspect for block in blocks]
+    return np.select([is_story, np.isin(regions, [UNDECLARED, IN_FURNITURE])], [1.0, 0.0], np.nan)
 
 
 def _examples_from_page(html: str, lot: int, n_layouts: int) -> Iterator[tuple[list, list, list]]:
@@ -55,20 +56,18 @@ def _examples_from_page(html: str, lot: int, n_layouts: int) -> Iterator[tuple[l
     paragraphs = dice.choices(paragraphs, [len(words) for words in paragraphs], k=16)
     pages = [(own, declared_labels(own)), *(random_page(dice, paragraphs) for _ in range(n_layouts))]
     for serial, (blocks, labels) in enumerate(pages):
-        start = dice.choice([0, max(len(blocks) - BLOCKS_PER_EXAMPLE, 0)])
-        labels = np.array(labels[start : start + BLOCKS_PER_EXAMPLE], np.float32)
-        if not np.isnan(labels).all():
-            features = describe(blocks[start : start + BLOCKS_PER_EXAMPLE]).astype(np.float16)
-            yield [serial], [zlib.compress(features, 1)], [labels.tobytes()]
+        if not np.isnan(labels := np.array(labels, np.float32)).all():
+            yield [serial], [zlib.compress(describe(blocks).astype(np.float16), 1)], [labels.tobytes()]
 
 
-def _sample(pages: DataFrame, max_pages: int, seed: int) -> DataFrame:
+def _sample(pages: DataFrame, max_pages: int, max_bytes: int, seed: int) -> DataFrame:
     """Up to ``max_pages`` different pages with their ``lot``, the empty page among them. Few more are shuffled."""
     texts = pages.select(or_empty("html").alias("html"))
     drawn = texts.where(draw(["html"], seed) * pages.count() < 2 * max_pages).distinct()
     lot = F.xxhash64(F.lit(seed), "html")
     chosen = drawn.orderBy(lot).limit(max_pages - 1).union(pages.sparkSession.range(1).select(F.lit("")))
-    return store(chosen.distinct().withColumn("lot", lot))
+    bytes_so_far = F.sum(F.octet_length("html")).over(Window.orderBy(F.octet_length("html"), lot))
+    return store(chosen.distinct().withColumns({"lot": lot, "fits": bytes_so_far <= max_bytes}).where("fits"))
 
 
 def _draw_batches(lengths: np.ndarray, generator: np.random.Generator) -> np.ndarray:
@@ -79,13 +78,15 @@ def _draw_batches(lengths: np.ndarray, generator: np.random.Generator) -> np.nda
     return generator.permutation(by_length.reshape(_STEPS, _EXAMPLES_PER_STEP))
 
 
-def fit_block_labeller(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, seed: int = 0) -> BidirectionalLSTM:
-    """Train a labeller on the ``html`` of a repeatable sample of at most ``max_pages`` pages.
+def fit_block_labeller(
+    pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_bytes: int = MAX_TRAINING_BYTES, seed: int = 0
+) -> BidirectionalLSTM:
+    """Train a labeller on the whole ``html`` of a repeatable sample of at most ``max_pages`` pages.
 
-    Executors turn the sample into one example per page and about ``LAYOUTS`` more, each of at most
-    ``BLOCKS_PER_EXAMPLE`` blocks, which bounds what the descent holds. An empty table gives a model of the layouts.
+    Should those exceed ``max_bytes``, the largest are left out. Executors turn the sample into one example per page
+    and about ``LAYOUTS`` more. An empty table gives a model of the layouts.
     """
-    sample = _sample(pages, max_pages, seed)
+    sample = _sample(pages, max_pages, max_bytes, seed)
     sample = spread(sample).withColumn("n_layouts", F.lit(math.ceil(LAYOUTS / sample.count())))
     examples = expand_rows(sample, ["lot"], _examples_from_page, "serial int, features binary, labels binary")
     examples = examples.toArrow().sort_by([("lot", "ascending"), ("serial", "ascending")])

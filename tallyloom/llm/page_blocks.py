@@ -19,6 +19,8 @@ _BLOCK_LEVEL = """address article aside blockquote body button caption center dd
     table td th tr ul""".split()
 _TAG_NUMBERS = {tag: number for number, tag in enumerate(_BLOCK_LEVEL)}
 _HEADLINE_TAGS = ("h1", "h2")
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TABLE_PARTS, _TABLE_PART_WORDS = frozenset("caption thead tfoot tr th td".split()), ("header", "footer", "hdr", "foot")
 # The open items of the same list or table that each of these tags ends, since their closing tags may be left out.
 _ITEMS_ENDED_BY = {
     "li": ("li",),
@@ -40,9 +42,15 @@ FURNITURE_WORDS = frozenset(
 )
 STORY_WORDS = frozenset("article entry post story".split())
 MAIN_WORDS = frozenset("content main".split())
+ADVERT_WORDS = frozenset("ad ads advert promo sponsor sponsored".split())
+# Words for the place or the shape of a box, which go with those of furniture without naming a subject.
+LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons col column container form inner left links list outer page panel posts
+    primary right secondary section site slot stories top wrap wrapper""".split()
+)
 UNDECLARED, IN_MAIN, IN_STORY, IN_ARTICLE, IN_FURNITURE = range(5)
 
-_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 58, 128, 28
+_NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 58, 128, 29
 _OWN_TAG_BITS = len(_BLOCK_LEVEL)
 _NAME_BITS = 2 * len(_BLOCK_LEVEL)
 _HEADLINE_BIT = 1 << (_OWN_TAG_BITS + _TAG_NUMBERS["h1"])
@@ -69,6 +77,7 @@ class Block(NamedTuple):
     A family is a block with its siblings. ``family_share`` is its share of the page's unlinked text outside the
     furniture, and ``n_alike`` counts the families with a block of the same path, as comments and teasers have many.
     A block ``is_signed`` if its box opens with a few words that are no title, as a comment does with its author.
+    It ``is_suspect`` under an id that may name furniture or a subject, which only text and context can tell.
     """
 
     text: str
@@ -79,6 +88,7 @@ class Block(NamedTuple):
     descent: int
     follows_rule: bool
     nesting: int
+    is_suspect: bool
     family_share: float = 0.0
     family_size: int = 1
     n_alike: int = 1
@@ -101,7 +111,7 @@ class _Element(NamedTuple):
     """An open element. ``container`` is the most specific holder of the story around it.
 
     ``family`` is a token that it shares with its siblings, and ``children`` the one that it hands down. ``item`` is
-    the tag of the innermost list, table or item of one.
+    the tag of the innermost list, table or item of one. An insert is hidden text or an advert within a line.
     """
 
     tag: str
@@ -115,6 +125,8 @@ class _Element(NamedTuple):
     children: object = None
     item: str = ""
     is_link: bool = False
+    is_suspect: bool = False
+    is_insert: bool = False
 
 
 def _name_words(tag: str, attributes: dict[str, str | None]) -> list[str]:
@@ -125,10 +137,21 @@ def _name_words(tag: str, attributes: dict[str, str | None]) -> list[str]:
     return [part for word in words for part in _COMPOUND_PART.findall(word) or [word]]
 
 
+def _may_name_a_subject(parent: _Element, tag: str, own_id: str | None) -> bool:
+    """Whether an id has a word of furniture but may be made from a heading, as "binary-search" is."""
+    words = set(_name_words("", {"id": own_id})) if own_id else set()
+    is_section = tag == "section" or parent.container != UNDECLARED
+    has_subject = words - FURNITURE_WORDS - LAYOUT_WORDS - STORY_WORDS - MAIN_WORDS
+    return bool(words & FURNITURE_WORDS and (tag in _HEADING_TAGS or is_section and has_subject))
+
+
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    words, is_hidden = [], False
+    words, is_hidden, is_suspect = [], False, False
     if (attributes or "-" in tag) and tag not in ("html", "body"):
-        words = _name_words(tag, attributes)
+        is_suspect = _may_name_a_subject(parent, tag, attributes.get("id"))
+        words = _name_words(tag, attributes | {"id": None} if is_suspect else attributes)
+        if tag in _TABLE_PARTS and parent.container != UNDECLARED:
+            words = [word for word in words if word not in _TABLE_PART_WORDS]
         is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
 
     container, furniture, in_story_header = parent.container, parent.furniture, parent.in_story_header
@@ -152,7 +175,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     families = (parent.children, object()) if tag in _TAG_NUMBERS else (parent.family, parent.children)
     item = tag if tag in _LISTS_AND_ITEMS else parent.item
     is_link = "href" in attributes if tag == "a" else parent.is_link
-    return _Element(tag, path, own_tag, container, furniture, in_story_header, depth, *families, item, is_link)
+    is_insert = tag not in _TAG_NUMBERS and bool(parent.is_insert or is_hidden or ADVERT_WORDS.intersection(words))
+    marks = is_link, is_suspect or parent.is_suspect, is_insert
+    return _Element(tag, path, own_tag, container, furniture, in_story_header, depth, *families, item, *marks)
 
 
 class _BlockCutter(HTMLParser):
@@ -162,7 +187,7 @@ class _BlockCutter(HTMLParser):
         super().__init__()
         self.blocks: list[tuple[Block, _Element]] = []
         self._open, self._n_open, self._n_unread = [_Element("")], Counter(), 0
-        self._pieces, self._holders, self._link_chars, self._follows_rule = [], [], 0, False
+        self._pieces, self._follows_rule = [], False
         self._last_depth = self._least_depth = self._headline_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -173,7 +198,7 @@ class _BlockCutter(HTMLParser):
                 self.handle_endtag(self._open[-1].item)
             self._follows_rule |= tag == "hr"
         if tag == "br" and not self._n_unread:
-            self._pieces.append(" ")
+            self._pieces.append((" ", self._open[-1]))
         if tag not in VOID_ELEMENTS:
             self._open.append(_child(self._open[-1], tag, dict(attrs)))
             self._n_open[tag] += 1
@@ -192,26 +217,30 @@ class _BlockCutter(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._n_unread:
-            self._pieces.append(data)
-            if data.strip():
-                self._holders.append(self._open[-1])
-                self._link_chars += len(data) if self._open[-1].is_link else 0
+            self._pieces.append((data, self._open[-1]))
 
     def end_block(self) -> None:
-        if self._holders:
-            text = " ".join("".join(self._pieces).split())
-            holder = min(self._holders, key=lambda element: element.furniture.depth)
-            path, link_share = holder.path | holder.own_tag, min(self._link_chars / len(text), 1)
+        """The inserts of a block follow it as a leaf of their own."""
+        for are_inserts in sorted({element.is_insert for _, element in self._pieces}):
+            self._add_leaf([(data, element) for data, element in self._pieces if element.is_insert == are_inserts])
+        self._pieces = []
+
+    def _add_leaf(self, pieces: list[tuple[str, _Element]]) -> None:
+        if worded := [(data, element) for data, element in pieces if data.strip()]:
+            text = " ".join("".join(data for data, _ in pieces).split())
+            holder = min((element for _, element in worded), key=lambda element: element.furniture.depth)
+            link_chars = sum(len(data) for data, element in worded if element.is_link)
+            path, link_share = holder.path | holder.own_tag, min(link_chars / len(text), 1)
             way = self._last_depth - self._least_depth, holder.depth - self._least_depth, self._follows_rule
             if self._least_depth < self._headline_depth - 1:
                 self._headline_depth = 0
             if holder.own_tag == _HEADLINE_BIT:
                 self._headline_depth = holder.depth - bool(holder.path >> _TAG_NUMBERS["header"] & 1)
             nesting = holder.depth - self._headline_depth + 1 if self._headline_depth else 0
-            self.blocks.append((Block(text, path, holder.container, link_share, *way, nesting), holder))
+            leaf = Block(text, path, holder.container, link_share, *way, nesting, holder.is_suspect)
+            self.blocks.append((leaf, holder))
             self._last_depth = self._least_depth = holder.depth
             self._follows_rule = False
-        self._pieces, self._holders, self._link_chars = [], [], 0
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -289,13 +318,14 @@ def describe(blocks: Sequence[Block]) -> np.ndarray:
     cells = np.repeat(np.arange(len(blocks)), n_words) * _WORD_BUCKETS + np.concatenate(hashes) % _WORD_BUCKETS
     words = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1) / n_words[:, None]
 
-    texts, _, regions, link_share, climb, descent, follows_rule, nesting, share, size, n_alike, signed = zip(*blocks)
+    texts, _, regions, link_share, climb, descent, follows_rule, nesting, suspect, *in_context = zip(*blocks)
+    share, size, n_alike, signed = in_context
     measures = [np.log1p(np.minimum(n_words, 400)) / 3, n_words <= 3, n_words >= 40, link_share]
     measures += [[text[-1] in ".!?" for text in texts], [3 * ("©" in text) for text in texts]]
     measures += [np.greater(way, steps) for way in (climb, descent) for steps in range(3)]
     measures += [2 * np.greater(nesting, steps) for steps in range(3)] + [3 * np.sqrt(share)]
     measures += [np.greater(count, least) for count in (size, n_alike) for least in (1, 3)]
-    measures += [2 * np.greater(share, 0.5), 2 * np.array(follows_rule), 3 * np.array(signed)]
+    measures += [2 * np.greater(share, 0.5), 2 * np.array(follows_rule), 3 * np.array(signed), np.array(suspect)]
     # The region sums up a whole path, so it weighs as much as several of a path's bits.
     measures += [6 * np.equal(regions, region) for region in range(IN_FURNITURE + 1)]
     columns = [np.unpackbits(paths).reshape(len(blocks), -1), np.sqrt(words) / 2, np.array(measures).T]

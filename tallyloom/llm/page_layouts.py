@@ -10,7 +10,7 @@ import string
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from tallyloom.llm.page_blocks import Block, leaf_blocks
+from tallyloom.llm.page_blocks import FURNITURE_WORDS, Block, leaf_blocks
 
 # For each part of a page, the tag that declares it and the class names that are usual for it.
 _MARKUP = {
@@ -71,6 +71,10 @@ class _Layout:
         tag = self._dice.choice(tags.split())
         return f"<{tag}>{text}</{tag}> "
 
+    def _suspect_id(self) -> str:
+        """An id like "related-work", which furniture may have as well as a section that is named after its heading."""
+        return f' id="{self._dice.choice(sorted(FURNITURE_WORDS))}-subject"'
+
     def _rule(self) -> str:
         return "<p></p>" if self._is_table else "<hr>"
 
@@ -86,7 +90,7 @@ class _Layout:
         if style == "bare":
             tag = self._dice.choices(["div", "section", "td"], [5, 2, 20 * self._is_table])[0]
         inner = self._maybe(0.15, lambda: f"<div>{inner}</div>") or inner
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{name}"{self._maybe(0.05, self._suspect_id)}>{inner}</{tag}>'
 
     def _links(self, most_words: int = 2) -> str:
         links = [self._link(most_words) for _ in range(self._dice.randint(2, 8))]
@@ -154,7 +158,9 @@ class _Layout:
 
     def _main_text(self, least: int, most: int, tags: str) -> str:
         link = self._maybe(0.15 * (most > 50), self._link)
-        return self._line(f"{_MAIN_TEXT_MARK}{self._words(least, most)} {link}", tags)
+        mark = self._dice.choice(["hidden", "class=ad"])
+        insert = self._maybe(0.03, lambda: f"<span {mark}>{self._words(1, 20)}</span>")
+        return self._line(f"{_MAIN_TEXT_MARK}{self._words(least, most)} {link}{insert}", tags)
 
     def _unbroken_text(self) -> str:
         """A whole story in one block, which may stand directly in its box or table cell."""
@@ -199,7 +205,9 @@ class _Layout:
             subheading = self._maybe(0.7 * has_sections, lambda: self._main_text(1, 8, "h2 h2 h3"))
             passages = subheading + self._several(1, 3 if has_sections else 5, passage)
             interlude = self._dice.choice([self._advert, self._advert, self._form, self._menu, *asides])
-            return (self._line(passages, "section div") if has_sections else passages) + self._maybe(0.25, interlude)
+            named = self._maybe(0.12, lambda: f"<section{self._suspect_id()}>{passages}</section>")
+            boxed = named or (self._line(passages, "section div") if has_sections else passages)
+            return boxed + self._maybe(0.25, interlude)
 
         headline_tags = "h1 h1 h1 h2" if self._paragraph_tag == "p" else "h1 h2 div div"
         headline = self._maybe(0.9, lambda: self._main_text(2, 14, headline_tags))

@@ -44,6 +44,18 @@ CELLS = """<table><tr><td><a href=/>{1}</a><br><a href=/>{1}</a><td><b>[6]</b><b
 SIGNED = """<header><a href=/>{1}</a></header><main><h1>[7]</h1><p>[60]</p><p>[45]</p><div><h3>{2}</h3>
 <div><b>{1}</b><p>{30}</p></div><div><b>{2}</b><p>{50}</p></div></div></main><footer>{9}</footer>"""
 
+ARTICLE = "<nav><a href=/>{1}</a></nav><article><h1>[6]</h1><p>[50]</p>%s<p>[50]</p></article><footer>{9}</footer>"
+ARTICLE_PARTS = [
+    '<section id="related-work"><h2>[2]</h2><p>[80]</p><p>[70]</p></section>',
+    '<section id="binary-search"><h2>[2]</h2><p>[80]</p></section>',
+    '<h2 id="social-impact">[2]</h2>',
+    '<table><tr class="header"><th>[1]</th><th>[2]</th></tr><tr><td>[2]</td><td>[1]</td></tr></table>',
+    '<p>[30] <span class="ad">{8}</span> [20]</p>',
+    "<p>[30] <span hidden>{8}</span> [20]</p>",
+    '<div id="related-posts"><p>{30}</p></div>',
+    '<div id="acme-related"><ul><li><a href=/>{6}</a><li><a href=/>{5}</a><li><a href=/>{7}</a></ul></div>',
+]
+
 
 @pytest.fixture(scope="module")
 def labeller(spark):
@@ -99,6 +111,28 @@ def test_gradients_equal_finite_differences():
             model.weights[name][position] -= 1e-7
 
 
+def test_probabilities_equal_a_forward_pass_over_one_block_at_a_time():
+    dice = np.random.default_rng(2)
+    model, pages = BidirectionalLSTM(4, 3, dice, np.float64), [dice.normal(size=(n, 3)) for n in (2, 6, 1)]
+    gates, biases, output = (model.weights[name] for name in ("gates", "gate_bias", "output"))
+
+    def sigmoid(values):
+        return 1 / (1 + np.exp(-values))
+
+    def last_state(direction, blocks):
+        hidden = cell = np.zeros(3)
+        for block in blocks:
+            write, keep, show, content = np.split(np.append(block, hidden) @ gates[direction] + biases[direction, 0], 4)
+            cell = sigmoid(keep) * cell + sigmoid(write) * np.tanh(content)
+            hidden = sigmoid(show) * np.tanh(cell)
+        return hidden
+
+    places = [(page, at) for page in pages for at in range(len(page))]
+    states = [[last_state(0, page[: at + 1]), last_state(1, page[at:][::-1]), page[at]] for page, at in places]
+    expected = sigmoid((np.array(states) * output).sum(axis=(1, 2)))
+    assert model.probabilities(np.vstack(pages), np.array([2, 6, 1])) == pytest.approx(expected)
+
+
 def test_a_block_is_judged_by_both_ends_of_its_page_and_by_no_other_page():
     dice = np.random.default_rng(1)
     model, embedded, lengths = BidirectionalLSTM(4, 3, dice, np.float64), dice.normal(size=(8, 3)), np.array([5, 3])
@@ -119,13 +153,22 @@ def test_held_out_pages_give_exactly_their_article(spark, labeller):
     [(DECLARED, 1), (NAMED, 1), (UNDECLARED, 0.9), (WRAPPED, 1), (ANCHORED, 1), (CELLS, 0.9), (SIGNED, 0.9)],
     ids=["tags", "names", "bare", "wrapped", "anchored", "cells", "signed"],
 )
-def test_unseen_layouts_give_exactly_their_article(table, labeller, layout, least_share):
+def test_handwritten_layouts_give_exactly_their_article(table, labeller, layout, least_share):
+    assert exact_share(table, labeller, layout) >= least_share
+
+
+@pytest.mark.parametrize("part", ARTICLE_PARTS)
+def test_misleading_names_lose_no_article_text_and_inserts_go(table, labeller, part):
+    assert exact_share(table, labeller, ARTICLE % part) == 1
+
+
+def exact_share(table, labeller, layout):
     dice, rows = random.Random(0), []
     for _ in range(40):
         filled = re.sub(r"(?<=[\[{])\d+", lambda n: prose(dice, int(n[0]), "bb") + "." * (int(n[0]) > 9), layout)
         rows.append((re.sub(r"[\[\]{}]", "", filled), " ".join(re.findall(r"\[(.*?)]", filled))))
     extracted = extract_main_text(table(rows, "html string, article string"), labeller)
-    assert extracted.where(F.col("text") == F.col("article")).count() >= least_share * len(rows)
+    return extracted.where(F.col("text") == F.col("article")).count() / len(rows)
 
 
 def test_null_huge_and_deep_pages(table, labeller):
