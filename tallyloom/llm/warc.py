@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -33,11 +34,11 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
 _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _RECORD_END = b"\r\n\r\n"
+_HEAD_END = re.compile(_RECORD_END)
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _INFLATE_BYTES = 1 << 14
 _SEARCH_BYTES = 1 << 16
 _LONGEST_RECORD_START = len(b"WARC/1.1\r\n")
-_LONGEST_HEAD = 1 << 20
 _WINDOW_BYTES = 8 << 20
 _BYTES_PER_OUTPUT_BATCH = 1 << 20
 _RECORD_FIELDS = pa.schema(
@@ -151,13 +152,16 @@ def save_archives(archives: DataFrame, folder: str) -> None:
 
 
 def load_archives(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
-    """The ``.warc`` and ``.warc.gz`` files at any depth of a folder, as their file name ``archive`` and ``content``.
+    """The ``.warc`` and ``.warc.gz`` files at any depth of a folder, as their name ``archive`` and their ``content``.
 
+    The name is the path below the folder, without the level that ``save_archives`` adds, so it is unique.
     A file of over ``max_whole_bytes`` is not loaded. It has a null content and a URI to ``stream_from``, which must
     lie in a store that Arrow can open: a shared file system, HDFS, S3 or GCS.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    files, name = reader.load(folder), F.substring_index("path", "/", -1).alias("archive")
+    files, root = reader.load(folder), spark._jvm.org.apache.hadoop.fs.Path(folder)
+    prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
+    name = F.regexp_replace(F.substr("path", F.lit(len(prefix) + 2)), "(?<![^/])archive=[^/]*/", "").alias("archive")
     whole = files.where(F.col("length") <= max_whole_bytes).select(name, "content")
     large = files.where(F.col("length") > max_whole_bytes).select(name, "_metadata.file_path")
     return whole.unionByName(large.toDF("archive", "stream_from"), allowMissingColumns=True)
@@ -182,9 +186,17 @@ def _has_digest(block: bytes, labelled: str) -> bool:
     return stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
+def _find(pattern: re.Pattern, data: Content, start: int) -> tuple[int, int] | None:
+    """Where the next match of a pattern begins and ends. It must be no longer than a record's first line."""
+    for position in range(start, len(data), _SEARCH_BYTES):
+        if found := pattern.search(data[position : position + _SEARCH_BYTES + _LONGEST_RECORD_START]):
+            return position + found.start(), position + found.end()
+    return None
+
+
 def _plain_record(data: Content, start: int) -> Span | None:
-    head = _HEAD.match(data[start : start + _LONGEST_HEAD])
-    if not head:
+    blank_line = _find(_HEAD_END, data, start)
+    if not (head := blank_line and _HEAD.match(data[start : blank_line[1]])):
         return None
     lines = (line.partition(":") for line in head[1].decode(errors="replace").split("\r\n")[:-1])
     headers = {name.lower(): value.strip() for name, _, value in lines}
@@ -198,39 +210,39 @@ def _plain_record(data: Content, start: int) -> Span | None:
     return Span(start, end + len(_RECORD_END), headers, block) if is_whole else None
 
 
-def _gzipped_record(data: Content, start: int) -> Span | None:
+def _gzipped_records(data: Content, start: int) -> list[Span]:
+    """The records of a gzip member, each with the whole member's range, or none unless all of it is sound."""
     inflater, inflated, stop = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
     try:
         while not inflater.eof and stop < len(data):
             inflated += inflater.decompress(data[stop : stop + _INFLATE_BYTES])
             stop = min(stop + _INFLATE_BYTES, len(data))
     except zlib.error:
-        return None
-    record = _plain_record(memoryview(inflated), 0) if inflated else Span(0, 0, {}, b"")
-    is_whole = inflater.eof and record and record.stop == len(inflated)
-    return record._replace(start=start, stop=stop - len(inflater.unused_data)) if is_whole else None
+        return []
+    records, position = [], 0
+    while record := _plain_record(memoryview(inflated), position):
+        records.append(record)
+        position = record.stop
+    if not inflater.eof or position < len(inflated):
+        return []
+    return [Span(start, stop - len(inflater.unused_data), *own[2:]) for own in records or [Span(0, 0, {}, b"")]]
 
 
 def scan(content: Content) -> Iterator[Span]:
-    """The records of a file, plain or gzipped one by one. After damage, reading resumes at the next sound record.
+    """The records of a file, plain or gzipped. After damage, reading resumes at the next sound record.
 
-    Headers that do not end within a megabyte count as damage.
+    A gzip member is inflated whole. It usually holds one record; several share its range and its fate.
     """
     read_up_to = position = 0
-    while position < len(content):
-        found = _RECORD_START.search(content[position : position + _SEARCH_BYTES + _LONGEST_RECORD_START])
-        if not found:
-            position += _SEARCH_BYTES
-            continue
-        record = (_gzipped_record if found[0] == _GZIP_MAGIC else _plain_record)(content, position + found.start())
-        if record is None:
-            position += found.end()
-            continue
-        if record.start > read_up_to:
-            yield Span(read_up_to, record.start, {}, None)
-        if record.headers:
-            yield record
-        read_up_to = position = record.stop
+    while found := _find(_RECORD_START, content, position):
+        start, position = found
+        is_gzipped = content[start:position] == _GZIP_MAGIC
+        for record in filter(None, _gzipped_records(content, start) if is_gzipped else [_plain_record(content, start)]):
+            if record.start > read_up_to:
+                yield Span(read_up_to, record.start, {}, None)
+            if record.headers:
+                yield record
+            read_up_to = position = record.stop
     if read_up_to < len(content):
         yield Span(read_up_to, len(content), {}, None)
 
@@ -246,7 +258,9 @@ def _spans_of_files(batches: Batches) -> Iterator[tuple[str, str, Span]]:
     """Every span of every file, after the file's name and the hash of the span's stored bytes."""
     for name, *source in (archive for batch in batches for archive in zip(*batch.columns)):
         with _opened(*source) as content:
-            yield from ((name.as_py(), _sha256(content, span.start, span.stop), span) for span in scan(content))
+            for place, spans in groupby(scan(content), lambda span: (span.start, span.stop)):
+                sha256 = _sha256(content, *place)
+                yield from ((name.as_py(), sha256, span) for span in spans)
 
 
 def read_records(archives: DataFrame, with_blocks: bool = True) -> DataFrame:

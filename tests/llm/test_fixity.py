@@ -118,6 +118,36 @@ def test_every_kind_of_damage_is_located_and_blamed_on_the_right_replica(table):
     assert len(rows) == 3 * 401 + 1
 
 
+def test_random_damage_is_found_like_comparing_record_by_record(table):
+    dice = random.Random(4)
+    damages = {(name, file): dice.sample(range(400), dice.randint(0, 6)) for name in "ab" for file in "wxyz"}
+    apart = {copy: {number for number in own if number - 1 not in own} for copy, own in damages.items()}
+    contents = {copy: with_changes({number: rotten(number) for number in own}) for copy, own in apart.items()}
+    expected = [
+        (*copy, number * SIZE, "intact" if content[number * SIZE :][:SIZE] == sound else "corrupt")
+        for copy, content in contents.items()
+        for number, sound in enumerate(RECORDS)
+    ]
+    replicas = {name: table([(file, contents[name, file]) for file in "wxyz"], FILES) for name in "ab"}
+    assert_rows(audit_replicas(replicas, leaf_bytes=999).select("replica", "archive", "offset", "status"), expected)
+
+
+def test_long_headers_and_shared_gzip_members_are_sound():
+    long = RECORDS[0].replace(b"Page-ID", b"WARC-Target-URI: " + b"x" * (3 << 20) + b"\r\nPage-ID")
+    shared = gzip.compress(RECORDS[1] + RECORDS[2])
+    found = [(span.start, span.block) for span in scan(long + shared + gzip.compress(long))]
+    starts = [0, len(long), len(long), len(long + shared)]
+    assert found == list(zip(starts, [b"page 0000", b"page 0001", b"page 0002", b"page 0000"]))
+
+
+def test_files_of_the_same_name_in_different_folders_are_told_apart(spark, tmp_path):
+    for path, content in {"a/s1": 1, "a/s2": 2, "b/s1": 2, "b/s2": 1}.items():
+        (tmp_path / path).mkdir(parents=True)
+        (tmp_path / path / "0.warc").write_bytes(RECORDS[content])
+    findings = jobs.audit_archives(spark, f"{tmp_path}/a,{tmp_path}/b/").select("archive", "page_id", "status")
+    assert_rows(findings, [(f"{folder}/0.warc", page_id, "missing") for folder in ("s1", "s2") for page_id in (1, 2)])
+
+
 def test_the_descent_reaches_only_the_damaged_leaf(table):
     files = {"a": with_changes({}), "b": with_changes({123: rotten(123)})}
     replicas = {name: table([("one", content), ("two", RECORDS[0] * 2)], FILES) for name, content in files.items()}
