@@ -31,6 +31,7 @@ _QUERY_BLOCKS_PER_BATCH = 8
 _BOUNDS_PER_SCAN = 1 << 20
 _MOST_READS_PER_QUERY_AND_STEP = 64
 _ROUNDING_ALLOWANCE = 1e-9
+_OVERFLOWED = 2**63 - 1
 
 
 def _usable(rows: DataFrame, key: str, component_type: str) -> DataFrame:
@@ -51,6 +52,16 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
 
+def _inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row by row. Whole numbers that do not fit into 64 bits become the highest or lowest that do."""
+    scores = np.einsum("ij,ij->i", a, b)
+    if scores.dtype.kind == "i":
+        rough = np.einsum("ij,ij->i", a, b, dtype=float)
+        has_wrapped = np.abs(rough - scores) > 2.0**63
+        scores[has_wrapped] = np.where(rough[has_wrapped] > 0, _OVERFLOWED, -_OVERFLOWED)
+    return scores
+
+
 class Block:
     """Vectors with their cells. ``edges`` holds, per dimension, the limits of cells that are about equally full."""
 
@@ -85,8 +96,6 @@ class Search:
         for rows in np.array_split(np.arange(len(self.ids)), min(n_scans, len(self.ids))):
             queries = self.queries[rows].astype(float)
             middle, slack = queries @ centres.T, np.abs(queries) @ radii.T
-            if self.queries.dtype.kind == "i" and (np.abs(middle) + slack).max() >= 2**63:
-                raise OverflowError("An inner product may not fit into 64 bits; search the vectors as doubles.")
             is_other = self.ids[rows, None] != block.ids
             floor = self._kth_score(rows)
             if len(block.ids) >= self.k:
@@ -105,7 +114,7 @@ class Search:
         while len(unread):
             is_due = np.arange(len(unread)) - np.searchsorted(rows[unread], rows[unread]) < step
             due, unread = unread[is_due], unread[~is_due]
-            scores = np.einsum("ij,ij->i", self.queries[rows[due]], block.exact[vectors[due]])
+            scores = _inner_products(self.queries[rows[due]], block.exact[vectors[due]])
             self._keep_best(rows[due], block.ids[vectors[due]], scores)
             self.n_read += len(due)
             unread = unread[ceilings[unread] >= self._kth_score(rows[unread])]
@@ -157,7 +166,8 @@ class VectorApproximationFile:
         """For each of ``queries`` (query_id, vector) the k highest inner products: query_id, rank, vec_id, score.
 
         Vectors with the query's own id are no candidates, and ties go to the smaller ``vec_id``. A query gets fewer
-        rows if there are fewer candidates. Different queries under one id share one ranking.
+        rows if there are fewer candidates. Different queries under one id share one ranking. The search fails only if
+        a whole-number score that it would return does not fit into 64 bits.
         """
         if k < 1:
             raise ValueError("k must be at least 1.")
@@ -179,4 +189,8 @@ class VectorApproximationFile:
         schema = f"query_id bigint, vec_id bigint, score {self._type}"
         best = in_tiles(batches, shards, ["batch", "shard"], search_shard, schema, n_batches * n_shards)
         ranked = top_k(best, k, [F.desc("score"), "vec_id"], by=["query_id"])
+        if self._type == "bigint":
+            failure = F.raise_error("An inner product does not fit into 64 bits; search the vectors as doubles.")
+            fits = F.col("score").between(1 - _OVERFLOWED, _OVERFLOWED - 1)
+            ranked = ranked.withColumn("score", F.when(fits, F.col("score")).otherwise(failure))
         return ranked.select("query_id", "rank", "vec_id", "score")

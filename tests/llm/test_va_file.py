@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from tallyloom.llm.jobs import embedding_top_products
 from tallyloom.llm.jobs_sql import EMBEDDING_TOP_PRODUCTS
@@ -55,9 +55,15 @@ def test_without_vectors_or_queries_there_are_no_results(table):
 
 
 def test_scores_beyond_64_bits_are_refused_instead_of_wrapping_around(table):
-    with pytest.raises(PythonException, match="64 bits"):
+    with pytest.raises(SparkRuntimeException, match="64 bits"):
         search_all(table([(1, [2**40]), (2, [2**40])], "vec_id bigint, vector array<bigint>"), 1).collect()
 
 
+def test_an_overflow_that_no_result_needs_does_no_harm(table):
+    vectors = table([(0, [2**40]), (1, [3]), (2, [-(2**40)]), (3, [1])], "vec_id bigint, vector array<bigint>")
+    expected = [(0, 1, 1, 3 * 2**40), (1, 1, 0, 3 * 2**40), (2, 1, 3, -(2**40)), (3, 1, 0, 2**40)]
+    assert_rows(search_all(vectors, 1), expected)
+
+
 def test_the_job_agrees_with_its_sql(spark, rough):
     assert_matches_sql(embedding_top_products(spark, rough), rough, EMBEDDING_TOP_PRODUCTS)
