@@ -10,20 +10,25 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
 from tallyloom.llm.arrays import as_lists, offsets_of, portions
-from tallyloom.llm.documents import IDENTITY, identified, identified_texts, or_empty, store
+from tallyloom.llm.documents import IDENTITY, identified, identified_texts, nulls_last, or_empty, store
 from tallyloom.llm.tiling import RunningHash, Tile, greedy_tiles
 from tallyloom.operators.batches import Batches, extended_schema
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
+# Half of a short item is a stock phrase, so this many tokens must be covered, or else the whole item.
+MIN_COVERED_TOKENS = 8
+# An item of fewer tokens would be found in clean documents even as a whole.
+SHORTEST_ITEM = 3
 # 16 MB. With a larger benchmark the filter lets more seeds through to the join, and the result stays the same.
 MAX_FILTER_BITS = 1 << 27
 
+_ANY_COVERAGE = 1e-12
 _FILTER_BITS_PER_SEED = 128
 _PROBE_SHIFTS = (0, 32)
 _ITEMS_OF_A_COMMON_SEED = 16
@@ -52,39 +57,51 @@ def _tokenize(texts: list[str], classes: np.ndarray) -> tuple[np.ndarray, np.nda
     return RunningHash(characters)(starts, stops), np.diff(limits)
 
 
-def _excerpt(keep: list[str], min_match: int, seed_filter: np.ndarray | None, batches: Batches) -> Batches:
+def _excerpt(keep: list[str], lengths: list[int], seed_filter: np.ndarray | None, batches: Batches) -> Batches:
     classes = _character_classes()
+
+    def seeds_of(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The seeds' starts, the seeds, and the tokens that they cover."""
+        last_rows = rows[length - 1 :]
+        starts = np.flatnonzero(last_rows == rows[: len(last_rows)])
+        if seed_filter is None:
+            starts = starts[np.minimum(n_tokens, max(lengths))[rows[starts]] == length]
+        seeds = RunningHash(tokens)(starts, starts + length).view(np.int64)
+        for shift in _PROBE_SHIFTS if seed_filter is not None else ():
+            bits = seeds >> shift & (64 * len(seed_filter) - 1)
+            passes = seed_filter[bits >> 6] >> (bits & 63) & 1 == 1
+            starts, seeds = starts[passes], seeds[passes]
+        return starts, seeds, np.ravel(starts[:, None] + np.arange(length))
+
     for batch in batches:
         for some in portions(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_PER_STEP):
             texts = batch[some]
             tokens, n_tokens = _tokenize(texts["text"].to_pylist(), classes)
             rows = np.repeat(np.arange(len(texts)), n_tokens)
-            last_rows = rows[min_match - 1 :]
-            starts = np.flatnonzero(last_rows == rows[: len(last_rows)])
-            seeds = RunningHash(tokens)(starts, starts + min_match).view(np.int64)
-            for shift in _PROBE_SHIFTS if seed_filter is not None else ():
-                bits = seeds >> shift & (64 * len(seed_filter) - 1)
-                passes = seed_filter[bits >> 6] >> (bits & 63) & 1 == 1
-                starts, seeds = starts[passes], seeds[passes]
-
-            covered = np.unique(starts[:, None] + np.arange(min_match))
+            starts, seeds, covered = map(np.concatenate, zip(*map(seeds_of, lengths)))
+            covered = np.unique(covered)
             n_covered, n_seeds = (np.bincount(rows[chosen], minlength=len(texts)) for chosen in (covered, starts))
             columns = {
                 "tokens": as_lists(tokens[covered].view(np.int64), n_covered),
                 "positions": as_lists(covered - offsets_of(n_tokens)[rows[covered]], n_covered),
-                "seeds": as_lists(seeds, n_seeds),
+                "seeds": as_lists(seeds[starts.argsort(kind="stable")], n_seeds),
             }
             yield pa.record_batch({name: texts[name] for name in keep} | columns).filter(n_seeds > 0)
 
 
-def _excerpts(texts: DataFrame, min_match: int, seed_filter: np.ndarray | None = None) -> DataFrame:
+def _excerpts(texts: DataFrame, lengths: list[int], seed_filter: np.ndarray | None = None) -> DataFrame:
     """Replace ``text`` by its ``seeds`` that pass the filter, and the ``tokens`` they cover with their ``positions``.
 
-    Texts without such a seed are left out, and repeated rows are stored once.
+    Seeds have all the ``lengths``, or without a filter the greatest that the text allows. Texts without a seed are
+    left out, and repeated rows are stored once.
     """
     keep = [name for name in texts.columns if name != "text"]
     schema = extended_schema(texts, keep, _EXCERPT_SCHEMA)
-    return store(texts.mapInArrow(partial(_excerpt, keep, min_match, seed_filter), schema).dropDuplicates(keep))
+    return store(texts.mapInArrow(partial(_excerpt, keep, lengths, seed_filter), schema).dropDuplicates(keep))
+
+
+def _wanted_tokens(n_tokens: Column, min_coverage: float) -> Column:
+    return F.greatest(F.ceil(n_tokens * min_coverage - 1e-9), F.least(n_tokens, F.lit(MIN_COVERED_TOKENS)))
 
 
 def _seed_filter(items: DataFrame, max_bits: int) -> np.ndarray:
@@ -113,7 +130,7 @@ def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFr
     counts = seeds.groupBy("seed").agg((F.count("*") > _ITEMS_OF_A_COMMON_SEED).alias("is_common"))
     seeds = seeds.join(store(counts.where("is_common")), "seed", "left")
     covers = F.when(F.col("is_common"), F.sequence("start", F.col("start") + min_match - 1))
-    wanted = F.ceil(F.first("n_tokens") * min_coverage - 1e-9)
+    wanted = _wanted_tokens(F.first("n_tokens"), min_coverage)
     rest = seeds.groupBy("item").agg(
         wanted.alias("wanted"), (wanted - F.size(F.array_distinct(F.flatten(F.collect_list(covers))))).alias("rest")
     )
@@ -129,13 +146,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
 
     @F.arrow_udf("array<struct<item_start: int, doc_start: int, length: int>>")
     def tile(item_tokens: pa.Array, doc_tokens: pa.Array, positions: pa.Array) -> pa.Array:
-        pairs = zip(item_tokens, doc_tokens, positions)
-        tiles = [greedy_tiles(*(side.values.to_numpy() for side in pair), min_match) for pair in pairs]
+        pairs = ([side.values.to_numpy() for side in pair] for pair in zip(item_tokens, doc_tokens, positions))
+        tiles = [greedy_tiles(*pair, min(min_match, len(pair[0]))) for pair in pairs]
         return pa.array(tiles, pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields])))
 
-    item = F.xxhash64("item_id", "text").alias("item")
-    items = _excerpts(benchmark.select(item, "item_id", or_empty("text").alias("text")), min_match)
-    excerpts = _excerpts(spread(identified_texts(docs)), min_match, _seed_filter(items, filter_bits))
+    texts = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", or_empty("text").alias("text"))
+    items = _excerpts(texts, [*range(SHORTEST_ITEM, min_match), min_match])
+    shorter = items.select(F.size("tokens").alias("length")).where(F.col("length") < min_match).distinct().collect()
+    lengths = [*(row.length for row in shorter), min_match]
+    excerpts = _excerpts(spread(identified_texts(docs)), lengths, _seed_filter(items, filter_bits))
     pairs = (
         excerpts.select(*IDENTITY, F.explode(F.array_distinct("seeds")).alias("seed"))
         .join(_seed_index(items, min_match, min_coverage), "seed")
@@ -146,9 +165,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
         .join(excerpts, IDENTITY)
     )
     tiles = tile("item_tokens", "tokens", "positions").alias("tiles")
-    tiled = store(pairs.select(*IDENTITY, "item_id", F.size("item_tokens").alias("n_tokens"), tiles))
-    coverage = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length) / F.col("n_tokens")
-    return tiled.withColumn("coverage", coverage).where(F.col("coverage") >= min_coverage)
+    tiled = store(pairs.select(*IDENTITY, "item", "item_id", F.size("item_tokens").alias("n_tokens"), tiles))
+    covered, n_tokens = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length), F.col("n_tokens")
+    return tiled.withColumn("coverage", covered / n_tokens).where(covered >= _wanted_tokens(n_tokens, min_coverage))
 
 
 def find_contamination(
@@ -164,8 +183,9 @@ def find_contamination(
     and punctuation do not count. ``n_items`` counts such items; ``item_id``, ``coverage`` and ``tiles`` describe the
     best covered one, the lowest id at a tie. A clean document has a null item, coverage 0 and null tiles.
 
-    Texts that are null or shorter than ``min_match`` tokens match nothing, on either side. Repeated items count once,
-    repeated documents each give a row, and ids may be null. Other columns are ignored, and either table may be empty.
+    At least ``MIN_COVERED_TOKENS`` must be covered, so a shorter item matches only whole, if need be by a single tile
+    below ``min_match``. Null texts and items of under ``SHORTEST_ITEM`` tokens match nothing. Repeated items count
+    once, repeated documents each give a row, and ids may be null. Other columns are ignored, and a table may be empty.
     """
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "tiles"))
     leaks = _leaks(docs, benchmark, min_match, min_coverage, max_filter_bits)
@@ -182,8 +202,22 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows, unchanged and with all their columns, that ``find_contamination`` calls clean."""
-    leaks = _leaks(docs, benchmark, min_match, min_coverage, MAX_FILTER_BITS)
+    """The rows, unchanged and with all their columns, that ``find_contamination`` calls clean.
+
+    Where passages have been cut from the documents, ``originals`` holds their earlier texts under the same ids. A row
+    then also goes if its original was contaminated by an item of which it still holds ``MIN_COVERED_TOKENS``.
+    """
+    leaks_of = partial(_leaks, benchmark=benchmark, min_match=min_match, filter_bits=MAX_FILTER_BITS)
+    leaks = leaks_of(docs, min_coverage=min_coverage)
+    if originals is not None:
+        earlier = leaks_of(originals, min_coverage=min_coverage).select("doc", "item")
+        suspects = docs.select("doc_id", "text").join(earlier, nulls_last("doc_id") == earlier["doc"], "left_semi")
+        remains = leaks_of(suspects, min_coverage=_ANY_COVERAGE).join(earlier, earlier.columns, "left_semi")
+        leaks = leaks.unionByName(remains)
     return identified(docs).join(store(leaks.select(*IDENTITY)), IDENTITY, "left_anti").select("row.*")

@@ -36,7 +36,7 @@ def brute_force(docs, items, min_match, min_coverage):
     for doc_id, text in docs:
         tiled = [(key, naive_tiles(item.split(), text.split(), min_match), len(item.split())) for key, item in items]
         covered = [(item_id, sum(tile[2] for tile in tiles) / size, tiles) for item_id, tiles, size in tiled]
-        leaks = [leak for leak in covered if leak[1] >= min_coverage]
+        leaks = [leak for leak, (*_, size) in zip(covered, tiled) if leak[1] >= max(min_coverage, min(8 / size, 1))]
         yield doc_id, bool(leaks), len(leaks), *max(leaks, key=lambda leak: leak[1], default=(None, 0.0, None))
 
 
@@ -84,6 +84,13 @@ def test_reordered_and_respelled_leaks_go_and_odd_rows_stay(table):
     assert_rows(found, [(5, 1, 1, 1.0), (None, 1, 1, 1.0), (6, 1, 1, 0.5), (7, 1, None, 1.0), (7, 1, None, 1.0)])
 
 
+def test_short_items_match_only_whole(table):
+    items = table([(1, "What is the capital of Australia?"), (2, "Who wrote Hamlet"), (3, "is the")], ITEMS)
+    texts = ["Paris is the capital of France.", "Ask who wrote 'Hamlet'.", "So what is the capital of Australia", "Who"]
+    found = find_contamination(table(enumerate(texts), DOCS), items)
+    assert_rows(found.select("doc_id", "item_id"), [(0, None), (1, 2), (2, 1), (3, None)])
+
+
 def test_either_table_may_be_empty(table):
     row = (1, "one two three four")
     assert_rows(find_contamination(table([row], DOCS), table([], ITEMS)), [(1, False, 0, None, 0.0, None)])
