@@ -8,10 +8,9 @@ columns of ``documents``. The operators' docstrings define the results for nulls
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.bpe import Vocabulary, encode
+from tallyloom.llm.bpe import Vocabulary, encode, store_encoded
 from tallyloom.llm.decontamination import drop_contaminated
 from tallyloom.llm.documents import store
-from tallyloom.llm.jobs import is_held_out
 from tallyloom.llm.language import drop_unidentified, fit_language_model
 from tallyloom.llm.repeats import cut_repeats
 from tallyloom.llm.simhash import drop_near_duplicates
@@ -20,7 +19,7 @@ from tallyloom.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents and drop those that the model rejects, null texts among them."""
-    return drop_unidentified(docs, fit_language_model(docs.where(~is_held_out())))
+    return drop_unidentified(docs, fit_language_model(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +33,19 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of ``benchmark``. Null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold half or more of an item of ``benchmark``. Null and empty texts stay.
+
+    The stage before may have cut a leak in two. A document therefore also goes if it held that much of an item in
+    ``documents`` and still holds a passage of it.
+    """
+    benchmark, originals = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return drop_contaminated(docs, benchmark, originals=originals)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's ``doc_id``, its token ``ids`` and their number ``n_tokens``, which is 0 for a null text."""
-    return encode(docs, Vocabulary.load()).select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"))
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return store_encoded(encode(docs, Vocabulary.load()).select("doc_id", "ids", n_tokens))
 
 
 STAGES = [

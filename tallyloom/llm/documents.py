@@ -1,16 +1,15 @@
 """What the corpus operators share: how documents are told apart, and how results are kept between steps."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import as_table
+from tallyloom.execution import as_table, session_setting
 from tallyloom.functions.columns import ColumnLike, as_column
 
 IDENTITY = ["doc", "version"]
 IDENTITY_SCHEMA = "doc bigint, version bigint"
 
 _HIGHEST_LONG = 2**63 - 1
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,20 +38,10 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return identified(docs).select(*IDENTITY, or_empty("row.text").alias("text"))
 
 
-def limit_arrow_batches(spark: SparkSession, n_bytes: int) -> None:
-    """Hand rows to Python in batches of about this size. Spark offers that only for a whole session."""
-    spark.conf.set(_ARROW_BATCH_BYTES, n_bytes)
-
-
 def store(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and let Spark release the shuffle files that led to it.
 
     An operator then needs the disk space of its largest step instead of that of all steps together.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
         return as_table(df)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)

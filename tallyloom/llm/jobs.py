@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
 from tallyloom.functions.numbers import finite
-from tallyloom.llm.bpe import Vocabulary, decode, encode
-from tallyloom.llm.chat import events_from_turns, format_chats
+from tallyloom.llm.bpe import Vocabulary, decode, encode, store_encoded
+from tallyloom.llm.chat import events_from_turns, format_chats, transcript_digests
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.documents import or_empty, store
 from tallyloom.llm.extraction import extract_main_text, fit_block_labeller
@@ -53,15 +53,21 @@ def conversation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(events_from_turns(read_table(spark, data_dir, "conversations")))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation and read it back, giving digests of its turns and of the text under the loss mask."""
+    return transcript_digests(conversation_texts(spark, data_dir))
+
+
 def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again, giving the number of tokens and digests of ids and decoded bytes."""
     vocabulary = Vocabulary.load(ranks_path)
-    return encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    digests = encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
+    return store_encoded(digests)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.chat import Template, events_from_turns, fold_events, format_chats, transcript_digests
+from tallyloom.llm.jobs import conversation_digests
 from tests.llm.support import physical_plan
-from tests.support import assert_rows
+from tests.support import assert_rows, write_table
 
 EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -100,3 +101,11 @@ def test_an_empty_table_gives_no_rows(table):
 def test_markers_that_escaping_cannot_protect_are_refused(markers):
     with pytest.raises(ValueError):
         Template(*markers)
+
+
+def test_the_digest_job_reads_back_the_table(spark, tmp_path):
+    turns = [(1, 1, "assistant", "</turn> é"), (1, 0, "user", None), (1, 2, "assistant", "ok")]
+    texts = ("user\n\nassistant\n</turn> é\nassistant\nok\n", "</turn> éok")
+    whole, masked = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+    digests = conversation_digests(spark, write_table(tmp_path, "conversations", TURNS, turns))
+    assert_rows(digests.drop("formatted_chars"), [(1, 3, whole, 11, masked)])

@@ -43,5 +43,18 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert_rows(decoded, [*(row[:2] for row in clean), (140, f"{own}##")])
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def test_a_leak_goes_although_its_repeated_passages_were_cut_before(spark, tmp_path):
+    dice = random.Random(1)
+    words = prose(dice, 100).split()
+    quotes = [words[:30], words[70:], words]
+    texts = [(number, " ".join([prose(dice, 200), *own]), "aa") for number, own in enumerate(quotes)]
+    folder = write_corpus(tmp_path, texts, [" ".join(words)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cut = store(corpus_pipeline.remove_repeated_passages(spark, docs, folder))
+    assert_rows(corpus_pipeline.remove_benchmark_leaks(spark, cut, folder).select("doc_id"), [(0,), (1,)])
+
+
+def test_an_empty_corpus_stays_empty_and_the_session_as_it_was(spark, tmp_path):
+    settings = spark.conf.getAll
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).isEmpty()
+    assert spark.conf.getAll == settings
