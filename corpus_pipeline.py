@@ -8,7 +8,7 @@ columns of ``documents``. The operators' docstrings define the results for nulls
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.bpe import Vocabulary, encode, store_encoded
+from tallyloom.llm.bpe import Vocabulary, encode
 from tallyloom.llm.decontamination import drop_contaminated
 from tallyloom.llm.documents import store
 from tallyloom.llm.language import drop_unidentified, fit_language_model
@@ -45,7 +45,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's ``doc_id``, its token ``ids`` and their number ``n_tokens``, which is 0 for a null text."""
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return store_encoded(encode(docs, Vocabulary.load()).select("doc_id", "ids", n_tokens))
+    return store(encode(docs, Vocabulary.load()).select("doc_id", "ids", n_tokens))
 
 
 STAGES = [

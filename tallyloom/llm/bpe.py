@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import scan_task_count, session_setting, spread
+from tallyloom.execution import scan_task_count, spread
 from tallyloom.functions.columns import ColumnLike, let
 from tallyloom.llm.arrays import as_lists, offsets_of, portions
-from tallyloom.llm.documents import or_empty, store
+from tallyloom.llm.documents import or_empty
 from tallyloom.llm.word_split import character_classes, split_words
 from tallyloom.operators.batches import Batches, concatenated_ranges
 
@@ -32,8 +32,6 @@ BLOCK_BYTES = 1 << 20
 KNOWN_WORD_BYTES = 32 << 20
 LONGEST_FOLDED_WORD = 256
 
-# Spark closes a batch only after it has passed its limit, and one batch should still fit into one block.
-_ARROW_BATCH_BYTES = BLOCK_BYTES * 15 // 16
 _BUCKET_MULTIPLIER = 40_503
 _POSITION_BITS = 8
 _BLOCK_SCHEMA = (
@@ -217,7 +215,8 @@ def encode(
     form in which trainers map them. A task forgets the words it has folded once they exceed ``known_bytes``.
 
     A null or empty text has no ids. Every row gives one row, also one with a null or repeated id. Other columns are
-    ignored, and an empty table gives an empty result. ``store_encoded`` computes the result with the least memory.
+    ignored, and an empty table gives an empty result. A task passes its rows through Python twice, so ``store`` the
+    result, which keeps each batch within a block.
     """
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text")))
     # A task folds each of its words once, so small file splits are merged into tasks of the usual size.
@@ -227,12 +226,6 @@ def encode(
     return merged.mapInArrow(_assemble_texts, "doc_id bigint, ids array<int>, packed_ids binary")
 
 
-def store_encoded(result: DataFrame) -> DataFrame:
-    """Store a result of ``encode``. Its rows pass through Python twice, so meanwhile they do so a block at a time."""
-    with session_setting(result.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_ARROW_BATCH_BYTES)):
-        return store(result)
-
-
 def decode(ids: ColumnLike, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. A null or unknown id gives U+FFFD, and a null array null."""
     encoded = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}

@@ -10,7 +10,9 @@ IDENTITY = ["doc", "version"]
 IDENTITY_SCHEMA = "doc bigint, version bigint"
 
 _HIGHEST_LONG = 2**63 - 1
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
+# Spark closes a batch only after it has passed this limit, which therefore lies a little below a megabyte.
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "960k"
 
 
 def nulls_last(number: ColumnLike) -> Column:
@@ -41,7 +43,8 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 def store(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and let Spark release the shuffle files that led to it.
 
-    An operator then needs the disk space of its largest step instead of that of all steps together.
+    An operator then needs the disk space of its largest step instead of that of all steps together. Meanwhile rows go
+    to Python a megabyte at a time, because a worker keeps the memory that its largest batch took.
     """
-    with session_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with session_setting(df.sparkSession, *_RELEASE_SHUFFLES), session_setting(df.sparkSession, *_SMALL_BATCHES):
         return as_table(df)

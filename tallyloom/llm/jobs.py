@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
 from tallyloom.functions.numbers import finite
-from tallyloom.llm.bpe import Vocabulary, decode, encode, store_encoded
+from tallyloom.llm.bpe import Vocabulary, decode, encode
 from tallyloom.llm.chat import events_from_turns, format_chats, transcript_digests
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.documents import or_empty, store
@@ -67,7 +67,7 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
-    return store_encoded(digests)
+    return store(digests)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
