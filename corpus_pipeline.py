@@ -1,7 +1,7 @@
 """From raw documents to token ids: keep known languages, remove duplicates and benchmark leaks, and encode.
 
-Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its
-result is written as Parquet and read again, so each stage starts from durable data. All but the last return the
+Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables. It
+writes its result as Parquet and reads it again, so each stage starts from durable data. All but the last return the
 columns of ``documents``. The operators' docstrings define the results for nulls, repeated rows and empty tables.
 """
 
@@ -19,17 +19,17 @@ from tallyloom.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents and drop those that the model rejects, null texts among them."""
-    return drop_unidentified(docs, fit_language_model(docs))
+    return store(drop_unidentified(docs, fit_language_model(docs)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that SimHash links, repeated rows included, keep the one with the smallest id."""
-    return drop_near_duplicates(docs)
+    return store(drop_near_duplicates(docs))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 100 bytes or more that came earlier, drop emptied documents and count ``n_chars`` anew."""
-    return cut_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return store(cut_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint")))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``documents`` and still holds a passage of it.
     """
     benchmark, originals = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
-    return drop_contaminated(docs, benchmark, originals=originals)
+    return store(drop_contaminated(docs, benchmark, originals=originals))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` and return the encoded corpus."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = stage(spark, docs, sf_dir)
     return docs
