@@ -1,8 +1,9 @@
 """From raw documents to token ids: keep known languages, remove duplicates and benchmark leaks, and encode.
 
-Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables. It
-writes its result as Parquet and reads it again, so each stage starts from durable data. All but the last return the
-columns of ``documents``. The operators' docstrings define the results for nulls, repeated rows and empty tables.
+Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its
+result is written as Parquet and read again, so each stage starts from durable data. A stage whose last step runs in
+Python does that itself, to keep its batches small. All but the last return the columns of ``documents``. The operators'
+docstrings define the results for nulls, repeated rows and empty tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that SimHash links, repeated rows included, keep the one with the smallest id."""
-    return store(drop_near_duplicates(docs))
+    return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``documents`` and still holds a passage of it.
     """
     benchmark, originals = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
-    return store(drop_contaminated(docs, benchmark, originals=originals))
+    return drop_contaminated(docs, benchmark, originals=originals)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` and return the encoded corpus."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
+        docs = store(stage(spark, docs, sf_dir))
     return docs

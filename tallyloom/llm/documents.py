@@ -1,5 +1,7 @@
 """What the corpus operators share: how documents are told apart, and how results are kept between steps."""
 
+from weakref import WeakSet
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "
 # Spark closes a batch only after it has passed this limit, which therefore lies a little below a megabyte.
 _SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "960k"
 
+_stored: WeakSet[DataFrame] = WeakSet()
+
 
 def nulls_last(number: ColumnLike) -> Column:
     """A whole number that is never null, with null turned into the highest one."""
@@ -44,7 +48,11 @@ def store(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and let Spark release the shuffle files that led to it.
 
     An operator then needs the disk space of its largest step instead of that of all steps together. Meanwhile rows go
-    to Python a megabyte at a time, because a worker keeps the memory that its largest batch took.
+    to Python a megabyte at a time, because a worker keeps the memory that its largest batch took. A result of this
+    function is not written again.
     """
+    if df in _stored:
+        return df
     with session_setting(df.sparkSession, *_RELEASE_SHUFFLES), session_setting(df.sparkSession, *_SMALL_BATCHES):
-        return as_table(df)
+        _stored.add(table := as_table(df))
+    return table
