@@ -11,7 +11,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyloom.execution import spread
@@ -114,15 +114,18 @@ class LanguageModel:
 def _packed_counts(text: str) -> bytes:
     """How often each bucket occurs in a whole text. However long that is, there are only so many buckets."""
     buckets, counts = np.unique(subwords(text), return_counts=True)
-    return zlib.compress(np.array([np.diff(buckets, prepend=0), counts], np.uint32), 1)
+    numbers = np.append(np.diff(buckets, prepend=0), counts).astype(np.uint32)
+    # The high bytes are nearly all zero, and compress best side by side.
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _draw_subwords(packed: bytes, shape: tuple[int, ...], random: np.random.Generator) -> np.ndarray:
-    buckets, up_to = np.frombuffer(zlib.decompress(packed), np.uint32).reshape(2, -1).cumsum(axis=1, dtype=np.int64)
-    return buckets[up_to.searchsorted(random.integers(up_to[-1], size=shape), "right")]
+    numbers = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view(np.uint32)
+    buckets, up_to = numbers.reshape(2, -1).cumsum(axis=1, dtype=np.int64)
+    return buckets[up_to.searchsorted(random.integers(up_to[-1], size=shape), "right")].astype(np.uint16)
 
 
-def _draw_examples(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
+def _draw_examples(labelled: DataFrame, max_documents: int, seed: int) -> list[Row]:
     """A repeatable sample with about equally many distinct texts per language, each as its packed ``counts``."""
 
     @F.arrow_udf("binary")
@@ -134,7 +137,7 @@ def _draw_examples(labelled: DataFrame, max_documents: int, seed: int) -> pa.Tab
     sizes = rows.select("lang", "lot").distinct().groupBy("lang").count()
     share = max_documents / F.count("*").over(Window.partitionBy()) / F.col("count")
     shares = sizes.orderBy(F.desc("count"), "lang").limit(max_documents).select("lang", share.alias("share"))
-    return (
+    return sorted(
         rows.join(F.broadcast(shares), "lang")
         .withColumn("lot", F.col("lot") / F.col("share"))
         .where(F.col("lot") < 1)
@@ -142,8 +145,7 @@ def _draw_examples(labelled: DataFrame, max_documents: int, seed: int) -> pa.Tab
         .select("lang", "lot", count_subwords("text").alias("counts"))
         .orderBy("lot", "lang")
         .limit(max_documents)
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("lot", "ascending")])
+        .collect()
     )
 
 
@@ -158,7 +160,7 @@ def _descend(model: LanguageModel, examples: np.ndarray, labels: np.ndarray, ran
         errors = _softmax(means @ model.weights)
         errors[np.arange(len(rows)), labels[rows]] -= 1
         shifts = np.repeat(errors @ model.weights.T * (rate / _SUBWORDS_PER_STEP), _SUBWORDS_PER_STEP, axis=0)
-        cells = buckets.reshape(-1, 1) * _DIMENSIONS + np.arange(_DIMENSIONS)
+        cells = buckets.astype(int).reshape(-1, 1) * _DIMENSIONS + np.arange(_DIMENSIONS)
         np.subtract.at(model.embeddings.ravel(), cells.ravel(), shifts.ravel())
         model.weights[:] -= rate * means.T @ errors / len(rows)
 
@@ -189,14 +191,14 @@ def fit_language_model(
     result does not depend on the partitioning. Without a usable row the model knows no language.
     """
     sample, random = _draw_examples(labelled, max_documents, seed), np.random.default_rng(seed)
-    languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
+    languages, labels = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
     # Embeddings start at zero, so that subwords which training never meets speak for no language.
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = random.normal(0, 0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
     model = LanguageModel(languages.tolist(), embeddings, weights)
     if not model.languages:
         return model
-    examples = sample["counts"].to_numpy()
+    examples = np.array([row.counts for row in sample], object)
     calibrates = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_EVERY == 0
     _descend(model, examples[~calibrates], labels[~calibrates], random)
     return _calibrate(model, examples[calibrates], labels[calibrates], random) if calibrates.any() else model
