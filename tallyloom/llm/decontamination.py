@@ -28,7 +28,6 @@ SHORTEST_ITEM = 3
 # 16 MB. With a larger benchmark the filter lets more seeds through to the join, and the result stays the same.
 MAX_FILTER_BITS = 1 << 27
 
-_ANY_COVERAGE = 1e-12
 _FILTER_BITS_PER_SEED = 128
 _PROBE_SHIFTS = (0, 32)
 _ITEMS_OF_A_COMMON_SEED = 16
@@ -139,8 +138,13 @@ def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFr
     return store(joined.groupBy("item", "seed", needed.alias("needed")).agg((F.count("*") * min_match).alias("reach")))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, filter_bits: int) -> DataFrame:
-    """One row per document and item that it covers well enough, with ``item_id``, ``coverage`` and ``tiles``."""
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, filter_bits: int, remains: bool = False
+) -> DataFrame:
+    """One row per document and item that it covers well enough, with ``item_id``, ``coverage`` and ``tiles``.
+
+    With ``remains``, a passage of the item is enough for every other text under such a document's non-null id.
+    """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
 
@@ -161,13 +165,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
         .groupBy(*IDENTITY, "item", "needed")
         .agg(F.sum("reach").alias("reach"))
         .where(F.col("reach") >= F.col("needed"))
-        .join(items.select("item", "item_id", F.col("tokens").alias("item_tokens")), "item")
-        .join(excerpts, IDENTITY)
     )
-    tiles = tile("item_tokens", "tokens", "positions").alias("tiles")
-    tiled = store(pairs.select(*IDENTITY, "item", "item_id", F.size("item_tokens").alias("n_tokens"), tiles))
     covered, n_tokens = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length), F.col("n_tokens")
-    return tiled.withColumn("coverage", covered / n_tokens).where(covered >= _wanted_tokens(n_tokens, min_coverage))
+
+    def covering(suspects: DataFrame, share: float) -> DataFrame:
+        joined = suspects.join(items.select("item", "item_id", F.col("tokens").alias("item_tokens")), "item")
+        tiles = tile("item_tokens", "tokens", "positions").alias("tiles")
+        tiled = store(joined.select(*IDENTITY, "item", "item_id", F.size("item_tokens").alias("n_tokens"), tiles))
+        return tiled.withColumn("coverage", covered / n_tokens).where(covered >= _wanted_tokens(n_tokens, share))
+
+    leaks = covering(pairs.join(excerpts, IDENTITY), min_coverage)
+    if not remains:
+        return leaks
+    apart = F.when(F.col("doc") == nulls_last(F.lit(None)), F.col("version")).otherwise(0).alias("apart")
+    leaked = leaks.select("doc", apart, "item").distinct()
+    return covering(leaked.join(excerpts.select("*", apart), ["doc", "apart"]), share=0)
 
 
 def find_contamination(
@@ -213,11 +225,8 @@ def drop_contaminated(
     Where passages have been cut from the documents, ``originals`` holds their earlier texts under the same ids. A row
     then also goes if its original was contaminated by an item of which it still holds ``MIN_COVERED_TOKENS``.
     """
-    leaks_of = partial(_leaks, benchmark=benchmark, min_match=min_match, filter_bits=MAX_FILTER_BITS)
-    leaks = leaks_of(docs, min_coverage=min_coverage)
+    texts = docs.select("doc_id", "text")
     if originals is not None:
-        earlier = leaks_of(originals, min_coverage=min_coverage).select("doc", "item")
-        suspects = docs.select("doc_id", "text").join(earlier, nulls_last("doc_id") == earlier["doc"], "left_semi")
-        remains = leaks_of(suspects, min_coverage=_ANY_COVERAGE).join(earlier, earlier.columns, "left_semi")
-        leaks = leaks.unionByName(remains)
+        texts = texts.union(originals.select(texts.columns))
+    leaks = _leaks(texts, benchmark, min_match, min_coverage, MAX_FILTER_BITS, remains=originals is not None)
     return identified(docs).join(store(leaks.select(*IDENTITY)), IDENTITY, "left_anti").select("row.*")
