@@ -1,5 +1,6 @@
 """A corpus as one long run of characters that is never assembled in one place."""
 
+import json
 import math
 from fractions import Fraction
 
@@ -67,13 +68,10 @@ def encode_characters(text: ColumnLike, codes: list[int]) -> Column:
 
 def decode_characters(ids: ColumnLike, vocabulary: DataFrame) -> Column:
     """The text that ids stand for in a ``vocabulary`` (char_id, character), whose size Unicode bounds."""
-    codes = _code_points(vocabulary.toArrow().sort_by("char_id")["character"])
-
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([codes[own.values.to_numpy()].tobytes().decode("utf-32-le") for own in lists], pa.string())
-
-    return decode(ids)
+    in_order = vocabulary.toArrow().sort_by("char_id")["character"].to_pylist()
+    # Sent as one text, which the optimizer folds into a literal array.
+    characters = F.from_json(F.lit(json.dumps(in_order)), "array<string>")
+    return F.array_join(F.transform(ids, lambda own: characters[own]), "")
 
 
 def context_windows(pieces: DataFrame, codes: list[int], size: int) -> DataFrame:
