@@ -18,7 +18,8 @@ from tallyloom.operators.sampling import draw
 
 # Added to every variance, so that a component may settle on identical rows.
 VARIANCE_FLOOR = 1e-6
-SAMPLE_PER_CLASS = 1000
+# The sample that the fit starts on is shared out evenly once the classes together would exceed its size.
+SAMPLE_PER_CLASS, SAMPLE_ROWS = 1000, 200_000
 _TOLERANCE = 1e-7
 _MAX_ITERATIONS = 100_000
 
@@ -78,7 +79,8 @@ def main_component_probability(
     if not n_classes:
         return points.withColumn("probability", F.lit(1.0))
     add_up = BatchSums(points.select("label", "vector"))
-    sample = top_k(points, SAMPLE_PER_CLASS, [draw(keys, seed), *keys], ["label"]).select("label", "vector").toArrow()
+    per_class = max(min(SAMPLE_PER_CLASS, SAMPLE_ROWS // n_classes), 1)
+    sample = top_k(points, per_class, [draw(keys, seed), *keys], ["label"]).select("label", "vector").toArrow()
 
     def on_all(membership: Membership) -> np.ndarray:
         return add_up(partial(_totals, membership, n_classes))
