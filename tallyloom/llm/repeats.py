@@ -33,6 +33,7 @@ MIN_BYTES = 100
 STRETCHES_PER_BUCKET = 4096
 
 _TEXT_BYTES_PER_STEP = 4 << 20
+_REMEMBERED_KEYS = 1 << 19
 _BUCKETS_PER_TASK = 32
 _RANGES = "array<struct<start: int, stop: int>>"
 _RANGE_SCHEMA = f"{IDENTITY_SCHEMA}, start int, stop int"
@@ -58,8 +59,28 @@ def _in_steps(batches: Batches) -> Batches:
         yield from (batch[rows] for rows in portions(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_PER_STEP))
 
 
+class _RoutedKeys:
+    """The keys that a task has routed once and twice, in fixed space. One that is forgotten is merely routed again."""
+
+    def __init__(self):
+        # An empty slot holds a number that belongs in another.
+        self._once, self._twice = np.tile(np.arange(1, _REMEMBERED_KEYS + 1), (2, 1))
+
+    def admit(self, keys: np.ndarray) -> np.ndarray:
+        """Note distinct keys, and tell which of them still have to be routed."""
+        slots = keys % _REMEMBERED_KEYS
+        is_due, is_again = self._twice[slots] != keys, self._once[slots] == keys
+        self._once[slots], self._twice[slots[is_again]] = keys, keys[is_again]
+        return is_due
+
+
 def _list_keys(length: int, batches: Batches) -> Batches:
-    """One row per key and step, routed by the key. Its other stretches are suspects already and are routed anywhere."""
+    """The stretches, routed by their key in the first two steps of a task that meet it.
+
+    Two prove a key repeated. Its other stretches are suspects already and are routed anywhere, so a passage that
+    stands on every page loads no task more than a partial aggregate would.
+    """
+    routed = _RoutedKeys()
     for batch in _in_steps(batches):
         n_windows = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) - length + 1
         rows = np.arange(len(batch))
@@ -69,13 +90,15 @@ def _list_keys(length: int, batches: Batches) -> Batches:
         found = Stretches(*map(np.concatenate, zip(*sweeps)))
         starts, stops = found.row * _TEXT_SPACING + found.start, found.row * _TEXT_SPACING + found.stop
         keys, first, counts = np.unique(found.key, return_index=True, return_counts=True)
-        in_order = np.argsort(first)
+        due = np.flatnonzero(routed.admit(keys))
+        in_order = due[np.argsort(first[due])]
         columns = _range_columns(batch, starts[first[in_order]], stops[first[in_order]])
         yield pa.record_batch(columns | {"route": keys[in_order], "is_suspect": counts[in_order] > 1})
 
-        starts, stops = merge_intervals(np.delete(starts, first), np.delete(stops, first))
-        routing = {"route": starts ^ found.key[0], "is_suspect": np.ones(len(starts), bool)}
-        yield pa.record_batch(_range_columns(batch, starts, stops) | routing)
+        starts, stops = merge_intervals(np.delete(starts, first[in_order]), np.delete(stops, first[in_order]))
+        columns = _range_columns(batch, starts, stops)
+        anywhere = (columns["doc"].to_numpy() * _TEXT_SPACING + columns["start"]) ^ columns["version"].to_numpy()
+        yield pa.record_batch(columns | {"route": anywhere, "is_suspect": np.ones(len(starts), bool)})
 
 
 def _per_document(ranges: DataFrame, name: str) -> DataFrame:

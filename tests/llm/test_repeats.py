@@ -7,10 +7,11 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tallyloom.llm.jobs import document_repeats
-from tallyloom.llm.repeats import cut_repeats, find_repeats
+from tallyloom.llm.repeats import _list_keys, cut_repeats, find_repeats
 from tallyloom.llm.suffix_sort import suffix_ranks
 from tests.llm.support import DOCS, prose
 from tests.support import assert_rows
@@ -62,6 +63,29 @@ def test_the_job_equals_brute_force_when_a_third_of_the_documents_are_copies(spa
     assert_rows(document_repeats(spark, rough), expected)
 
 
+def test_a_passage_in_every_batch_is_routed_only_twice_and_stays_a_suspect_everywhere():
+    dice = random.Random(3)
+    passage = prose(dice, 40)
+    texts = [f"{passage} {prose(dice, 40)}".encode() for _ in range(50)]
+    batches = (pa.record_batch({"doc": [doc], "version": [0], "text": [text]}) for doc, text in enumerate(texts))
+    listed = pa.Table.from_batches(list(_list_keys(100, batches))).to_pandas()
+    load = listed.groupby("route")["doc"].transform("size")
+    assert load.max() == 2
+
+    is_suspect = np.zeros((len(texts), len(passage) - 99), bool)
+    for row in listed[listed["is_suspect"] | (load > 1)].itertuples():
+        is_suspect[row.doc, row.start : row.stop] = True
+    assert is_suspect.all()
+
+
+def test_repeats_equal_brute_force_when_a_task_meets_them_in_many_batches(table, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    dice = random.Random(4)
+    passages = [prose(dice, 30) for _ in range(40)]
+    rows = [(doc_id, f"{passages[0]} {prose(dice, 20)} {dice.choice(passages)}") for doc_id in range(80)]
+    assert_rows(find_repeats(table(rows, DOCS).repartition(2)), brute_force(rows, 100))
+
+
 def test_cuts_keep_characters_whole_and_other_columns_as_they_are(table):
     passage, own = prose(random.Random(1), 30), prose(random.Random(2), 30)
     # "ä" and "Ĥ" end in the same byte, and "é" and "è" begin with the same one.
