@@ -3,6 +3,9 @@
 Each replica is read once, into a manifest of record hashes. A leaf hashes the records that start in one range of
 offsets, in order, and a node hashes its children, up to one root per file. The audit compares the replicas' roots and
 descends only into nodes that differ, so it compares records only where there is damage.
+
+A sound replica's manifest can be kept as a seal. Later audits then need only the replica in question, and also find
+damage that all replicas share.
 """
 
 from collections.abc import Mapping
@@ -17,6 +20,9 @@ from tallyloom.llm.warc import read_records
 LEAF_BYTES = 1 << 16
 FAN_OUT = 16
 INTACT, CORRUPT, MISSING, ALTERED, DISPUTED, MOVED = "intact", "corrupt", "missing", "altered", "disputed", "moved"
+UNSEALED = "unsealed"
+# The name under which a seal stands among the replicas.
+SEAL = "(seal)"
 
 _NODE = ["archive", "node"]
 _REPORTED = ["replica", "archive", "offset", "length", "record_id", "page_id", "url"]
@@ -39,17 +45,28 @@ class MerkleTrees:
     """The trees of all files of several replicas, each given by name as a table of ``archive`` and ``content``.
 
     Files are matched by name, which must be unique within a replica. ``records`` is the manifest, and ``levels`` holds
-    the nodes from the leaves up to the roots.
+    the nodes from the leaves up to the roots. A ``seal`` from ``seal_of`` gets trees too, and decides what is right.
     """
 
-    def __init__(self, replicas: Mapping[str, DataFrame], leaf_bytes: int = LEAF_BYTES, fan_out: int = FAN_OUT):
+    def __init__(
+        self,
+        replicas: Mapping[str, DataFrame],
+        leaf_bytes: int = LEAF_BYTES,
+        fan_out: int = FAN_OUT,
+        seal: DataFrame | None = None,
+    ):
         if not replicas or leaf_bytes < 1 or fan_out < 2:
             raise ValueError("An audit needs a replica, leaves of at least one byte and a fan-out of at least 2.")
+        if SEAL in replicas:
+            raise ValueError(f"No replica may be called {SEAL}.")
+        self._is_sealed = seal is not None
         self._names, self._leaf_bytes, self._fan_out = sorted(replicas), leaf_bytes, fan_out
         manifests = [
             read_records(archives, with_blocks=False).fillna({"archive": ""}).withColumn("replica", F.lit(name))
             for name, archives in replicas.items()
         ]
+        if self._is_sealed:
+            manifests.append(seal.withColumn("replica", F.lit(SEAL)).select(manifests[0].columns))
         self.records = store(reduce(DataFrame.unionByName, manifests))
         self.levels = [_hash_children(self.records, "offset", leaf_bytes)]
         last_node = self.levels[0].agg(F.max("node")).first()[0]
@@ -61,8 +78,13 @@ class MerkleTrees:
         """The ``sha256`` that vouches for each ``archive`` of each ``replica``."""
         return self.levels[-1].select("replica", "archive", "sha256")
 
+    def seal_of(self, replica: str) -> DataFrame:
+        """The hashes and places of a replica's readable records, to be stored apart from it."""
+        return self.records.where((F.col("replica") == replica) & F.col("is_readable")).drop("replica")
+
     def _mismatching(self, nodes: DataFrame) -> DataFrame:
-        agree = (F.count("*") == len(self._names)) & (F.min("sha256") == F.max("sha256")) & F.bool_and("is_readable")
+        n_trees = len(self._names) + self._is_sealed
+        agree = (F.count("*") == n_trees) & (F.min("sha256") == F.max("sha256")) & F.bool_and("is_readable")
         mismatching = nodes.groupBy(*_NODE).agg(agree.alias("agree")).where(~F.col("agree"))
         return store(mismatching.select("archive", F.col("node").alias("parent")))
 
@@ -83,6 +105,7 @@ class MerkleTrees:
         A copy is ``corrupt`` if it cannot be read or fails its own checksums, and ``missing`` if another replica has
         the record and this one has nothing in its place. A readable copy is ``altered`` if more replicas hold another
         version and ``disputed`` at a tie. It has ``moved`` if it is sound but the replicas differ on its offset.
+        With a seal, copies are held against that alone, and a readable one that it does not list is ``unsealed``.
         """
         # Unreadable bytes stand for the record that another replica has at their offset.
         described = F.when(F.col("is_readable"), F.struct("record_id", "page_id", "url"))
@@ -107,17 +130,24 @@ class MerkleTrees:
         leading = F.array_distinct(F.filter(sound["version"], lambda version: votes(version) == most_votes))
         good = F.map_filter("copies", lambda _, other: other["version"] == F.col("winner"))
         own = F.col("copies")[F.col("replica")]
+        if self._is_sealed:
+            sealed = F.col("copies")[SEAL]
+            winner, is_expected, has_moved = sealed["version"], sealed.isNotNull(), sealed["offset"] != own["offset"]
+        else:
+            winner, is_expected = F.when(F.size(leading) == 1, F.get(leading, 0)), F.col("record").isNotNull()
+            has_moved = F.exists(F.map_values(good), lambda other: other["offset"] != own["offset"])
         status = (
-            F.when(own.isNull(), F.when(F.col("record").isNotNull(), MISSING))
+            F.when(own.isNull(), F.when(is_expected, MISSING))
             .when(own["version"].isNull(), CORRUPT)
-            .when(F.col("winner").isNull(), DISPUTED)
+            .when(F.col("winner").isNull(), UNSEALED if self._is_sealed else DISPUTED)
             .when(own["version"] != F.col("winner"), ALTERED)
-            .when(F.exists(F.map_values(good), lambda other: other["offset"] != own["offset"]), MOVED)
+            .when(has_moved, MOVED)
         )
+        repair_from = F.array_min(F.array_remove(F.map_keys(good), SEAL))
         return (
-            records.withColumn("winner", F.when(F.size(leading) == 1, F.get(leading, 0)))
+            records.withColumn("winner", winner)
             .withColumn("replica", F.explode(F.lit(self._names)))
-            .withColumns({"status": status, "repair_from": F.array_min(F.map_keys(good)), "own": own})
+            .withColumns({"status": status, "repair_from": repair_from, "own": own})
             .where(F.col("status").isNotNull())
             .select("replica", "archive", "own.offset", "own.length", "record.*", "status", "repair_from")
         )

@@ -20,7 +20,7 @@ from tallyloom.llm.sharding import assign_shards, text_size, write_shards
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from tallyloom.llm.va_file import VectorApproximationFile
-from tallyloom.llm.warc import load_archives, pack_archives, save_archives
+from tallyloom.llm.warc import load_archives, name_archives, pack_archives, save_archives
 from tallyloom.llm.whitening import fit_whitening, is_whole
 from tallyloom.operators.joins import attach
 from tallyloom.sources.tables import read_table
@@ -191,13 +191,31 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
 
 
-def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str, captured_at: str) -> DataFrame:
-    """Write the pages, captured at an ISO time, as WARC files to a new folder and give each file's Merkle root."""
+def archive_pages(
+    spark: SparkSession, data_dir: str, archive_dir: str, captured_at: str, plain_names: bool = False
+) -> DataFrame:
+    """Write the pages, captured at an ISO time, as WARC files to a new folder and give each file's Merkle root.
+
+    With ``plain_names`` the files end in ``.warc.gz``, as other tools may need; that takes one rename for each.
+    """
     pages = spread(read_table(spark, data_dir, "pages"))
     save_archives(pack_archives(pages, datetime.fromisoformat(captured_at)), archive_dir)
+    if plain_names:
+        name_archives(spark, archive_dir)
     return MerkleTrees({archive_dir: load_archives(spark, archive_dir)}).roots()
 
 
-def audit_archives(spark: SparkSession, replica_dirs: str) -> DataFrame:
-    """The damaged records among the replicas of a WARC collection, given as comma-separated folders."""
-    return MerkleTrees({folder: load_archives(spark, folder) for folder in replica_dirs.split(",")}).findings()
+def seal_archives(spark: SparkSession, archive_dir: str, seal_dir: str) -> DataFrame:
+    """Record the hashes of a sound WARC collection in a new folder for later audits, and give each file's root."""
+    trees = MerkleTrees({archive_dir: load_archives(spark, archive_dir)})
+    trees.seal_of(archive_dir).write.parquet(seal_dir)
+    return trees.roots()
+
+
+def audit_archives(spark: SparkSession, replica_dirs: str, seal_dir: str | None = None) -> DataFrame:
+    """The damaged records among the replicas of a WARC collection, given as comma-separated folders.
+
+    Against what ``seal_archives`` recorded, one replica can be audited without reading any other.
+    """
+    replicas = {folder: load_archives(spark, folder) for folder in replica_dirs.split(",")}
+    return MerkleTrees(replicas, seal=spark.read.parquet(seal_dir) if seal_dir else None).findings()

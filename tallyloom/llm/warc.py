@@ -35,6 +35,7 @@ _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
 _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _RECORD_END = b"\r\n\r\n"
 _HEAD_END = re.compile(_RECORD_END)
+_COMMITTED_FILE = r"(?<![^/])archive=([^/]*)/part-[^/]*\.txt$"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _INFLATE_BYTES = 1 << 14
 _SEARCH_BYTES = 1 << 16
@@ -130,11 +131,11 @@ def pack_archives(pages: DataFrame, captured_at: datetime, archive_bytes: int =
 
 
 def save_archives(archives: DataFrame, folder: str) -> None:
-    """Write gzipped archives as files named ``archive`` in a ``folder`` that does not exist yet.
+    """Write gzipped archives to a ``folder`` that does not exist yet, each as the one file in ``archive=<name>``.
 
-    Spark's text writer commits them, so a lost or repeated task leaves no partial file. That writer ends every row
-    with a separator. A gzip file nearly always ends in a zero byte, which therefore serves as the separator; any
-    other first gets an empty gzip member, which readers skip.
+    Spark's text writer commits and names them, so a lost or repeated task leaves no partial file. That writer ends
+    every row with a separator. A gzip file nearly always ends in a zero byte, which therefore serves as the separator;
+    any other first gets an empty gzip member, which readers skip.
     """
     content, empty_member = F.col("content"), F.lit(zlib.compress(b"", wbits=_GZIP_WINDOW)[:-1])
     ends_in_zero = F.substring(content, -1, 1) == F.lit(b"\0")
@@ -142,7 +143,16 @@ def save_archives(archives: DataFrame, folder: str) -> None:
     body = F.when(ends_in_zero, but_last_byte).otherwise(F.concat(content, empty_member))
     archives.select("archive", body.cast("string")).write.partitionBy("archive").text(folder, "none", lineSep="\0")
 
-    spark = archives.sparkSession
+    names = load_archives(archives.sparkSession, folder).groupBy("archive").count()
+    if repeated := names.where(F.col("count") > 1).first():
+        raise OSError(f"The archive {repeated.archive} was given twice.")
+
+
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that ``save_archives`` wrote their archives' names, for tools that go by a file's ending.
+
+    This library does not need it, and an object store copies every file to rename it.
+    """
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
     for written in (entry.getPath() for entry in files.listStatus(path(folder)) if entry.isDirectory()):
@@ -154,14 +164,17 @@ def save_archives(archives: DataFrame, folder: str) -> None:
 def load_archives(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
     """The ``.warc`` and ``.warc.gz`` files at any depth of a folder, as their name ``archive`` and their ``content``.
 
-    The name is the path below the folder, without the level that ``save_archives`` adds, so it is unique.
+    The name is the path below the folder, so it is unique. Files of ``save_archives`` have the names it was given.
     A file of over ``max_whole_bytes`` is not loaded. It has a null content and a URI to ``stream_from``, which must
     lie in a store that Arrow can open: a shared file system, HDFS, S3 or GCS.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    files, root = reader.load(folder), spark._jvm.org.apache.hadoop.fs.Path(folder)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz,txt}")
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
-    name = F.regexp_replace(F.substr("path", F.lit(len(prefix) + 2)), "(?<![^/])archive=[^/]*/", "").alias("archive")
+    path = F.substr("path", F.lit(len(prefix) + 2))
+    files = reader.load(folder).where(~path.endswith(".txt") | path.rlike(_COMMITTED_FILE))
+    given = F.url_decode(F.replace(F.regexp_extract(path, _COMMITTED_FILE, 1), F.lit("+"), F.lit("%2B")))
+    name = F.concat(F.regexp_replace(path, f"{_COMMITTED_FILE}|(?<![^/])archive=[^/]*/", ""), given).alias("archive")
     whole = files.where(F.col("length") <= max_whole_bytes).select(name, "content")
     large = files.where(F.col("length") > max_whole_bytes).select(name, "_metadata.file_path")
     return whole.unionByName(large.toDF("archive", "stream_from"), allowMissingColumns=True)

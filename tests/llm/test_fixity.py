@@ -14,7 +14,7 @@ import pytest
 from tallyloom.__main__ import jobs_of, main
 from tallyloom.llm import jobs
 from tallyloom.llm.fixity import MerkleTrees, audit_replicas
-from tallyloom.llm.warc import FileWindow, load_archives, pack_archives, read_records, save_archives, scan
+from tallyloom.llm.warc import FileWindow, load_archives, name_archives, pack_archives, read_records, save_archives, scan
 from tests.llm.support import prose
 from tests.support import assert_rows, given_tables
 
@@ -49,6 +49,7 @@ def test_pages_survive_the_round_trip_through_valid_gzip_files(spark, table, tmp
     sound += [sound[0], (-1, "https://example.org/", record(1).decode()), (99, "urn:huge", "long " * 4_000_000)]
     pages = table([(*page, 0) for page in [*sound, (None, None, None), (7, "a\r\nb é", "")]], PAGES)
     save_archives(pack_archives(pages.repartition(2), CAPTURED_AT, archive_bytes=4000), str(tmp_path / "warc"))
+    name_archives(spark, str(tmp_path / "warc"))
 
     files = list(tmp_path.rglob("[0-9]*.warc.gz"))
     assert len(files) > 4 and all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files)
@@ -57,6 +58,32 @@ def test_pages_survive_the_round_trip_through_valid_gzip_files(spark, table, tmp
     assert_rows(read_records(load_archives(spark, str(tmp_path / "warc"))).select("page_id", "url", "block"), expected)
 
 
+def test_saved_archives_keep_their_names_without_any_file_being_renamed(spark, table, tmp_path):
+    files = {name: gzip.compress(RECORDS[at]) for at, name in enumerate(["0.warc.gz", "a+b 100%41=é.gz", "x/y.gz"])}
+    save_archives(table(files.items(), FILES), f"{tmp_path}/batch")
+    (tmp_path / "notes.txt").write_text("no archive")
+    loaded = load_archives(spark, str(tmp_path)).select("archive", "content")
+    assert_rows(loaded, [(f"batch/{name}", content) for name, content in files.items()])
+    assert len(list(tmp_path.rglob("part-*.txt"))) == len(files)
+
+
+def test_a_seal_audits_one_replica_alone_and_overrules_a_majority(spark, tmp_path):
+    changes = {7: rotten(7), 120: record(120, b"rewritten"), 300: RECORDS[301], 301: RECORDS[300], 399: record(900)}
+    for name, content in {"a": with_changes({}), "b": with_changes(changes), "c": with_changes(changes)}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "one.warc").write_bytes(content)
+    (tmp_path / "a" / "two.warc").write_bytes(record(500))
+    a, b, c, seal = (f"{tmp_path}/{name}" for name in ("a", "b", "c", "seal"))
+    jobs.seal_archives(spark, a, seal)
+
+    damage = {7: "corrupt", 120: "altered", 300: "moved", 301: "moved", 399: "missing", 500: "missing", 900: "unsealed"}
+    alone = [(page, status, b if status == "moved" else None) for page, status in damage.items()]
+    assert_rows(jobs.audit_archives(spark, b, seal).select("page_id", "status", "repair_from"), alone)
+    together = [(name, page, status, None if page == 900 else a) for name in (b, c) for page, status in damage.items()]
+    findings = jobs.audit_archives(spark, f"{a},{b},{c}", seal)
+    assert_rows(findings.select("replica", "page_id", "status", "repair_from"), together)
+
+
 def test_any_flipped_bit_costs_at_most_its_own_record():
     members = [gzip.compress(own, mtime=0) for own in RECORDS[:3]]
     limits = [0, len(members[0]), len(members[0]) + len(members[1]), sum(map(len, members))]
@@ -167,7 +194,7 @@ def test_an_empty_replica_misses_whatever_the_other_holds(table, files, expected
 
 
 def test_a_truncated_copy_of_archived_pages_is_found_from_the_command_line(spark, tmp_path):
-    roots = jobs.archive_pages(spark, given_tables("sf0.001"), f"{tmp_path}/a", "2020-02-02T00:00:00Z").collect()
+    roots = jobs.archive_pages(spark, given_tables("sf0.001"), f"{tmp_path}/a", "2020-02-02T00:00:00Z", True).collect()
     copy = shutil.copytree(tmp_path / "a", tmp_path / "b", ignore=shutil.ignore_patterns("*.crc"))
     damaged = next(copy.rglob("0*.gz"))
     damaged.write_bytes(damaged.read_bytes()[:-9])
