@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyloom.llm.documents import nulls_last, or_empty
+from tallyloom.llm.documents import nulls_last, or_empty, store
 from tallyloom.operators.batches import Batches, extended_schema
+from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import number_rows
 
 MESSAGE, DELTA, EDIT, REGENERATE = "message", "delta", "edit", "regenerate"
@@ -73,13 +74,25 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     """A table of finished turns (conv_id, turn, role, text) as a log with one message event per row.
 
     Turns are renumbered from 0 in the order of ``turn``, nulls last, then of role and text. Every row stays a turn
-    of its own, also a repeated one.
+    of its own, also a repeated one. The keys alone show which conversations are numbered so already, and only the
+    texts of the others are sorted.
     """
     rows = turns.select("conv_id", nulls_last("turn").alias("given"), "role", or_empty("text").alias("text"))
-    numbered = number_rows(rows, ["given", "role", "text"], "turn", by=["conv_id"], start=0)
+    n = F.count("*")
+    is_irregular = (F.min("given") != 0) | (F.max("given") != n - 1) | (F.count_distinct("given") != n)
+    irregular = store(rows.groupBy("conv_id").agg(is_irregular.alias("is_irregular")).where("is_irregular"))
+    rows = attach(rows, irregular, ["conv_id"])
+    numbered = rows.where(F.isnull("is_irregular")).withColumn("turn", F.col("given"))
+    if not irregular.isEmpty():
+        renumbered = number_rows(rows.where("is_irregular"), ["given", "role", "text"], "turn", by=["conv_id"], start=0)
+        numbered = numbered.unionByName(renumbered)
     return numbered.select("conv_id", F.col("turn").alias("seq"), "turn", F.lit(MESSAGE).alias("kind"), "role", "text")
 
 
+def _part_number(turns_per_part: int) -> Column:
+    return F.call_function("div", nulls_last("turn"), F.lit(turns_per_part))
+
+
 def _earlier_regenerations(log: DataFrame) -> DataFrame:
     """For each part, one stand-in event for the latest regeneration in the parts before it."""
     before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,7 +115,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     kind, seq = F.col("kind"), F.col("seq")
     log = events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE)).select(
         "conv_id",
-        F.call_function("div", nulls_last("turn"), F.lit(turns_per_part)).alias("part"),
+        _part_number(turns_per_part).alias("part"),
         nulls_last("turn").alias("turn"),
         nulls_last("seq").alias("seq"),
         "kind",
@@ -163,6 +176,21 @@ def transcript_digests(formatted: DataFrame, template: Template = Template()) ->
     (of the unescaped text under the mask) and formatted_chars. Parts are parsed wherever they lie. SHA-256 is
     sequential, so they then stream in order through one hash state, a batch at a time.
     """
+    return _digests(formatted, template, is_split=F.lit(True))
+
+
+def digest_chats(events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``transcript_digests`` of ``format_chats``, for which only conversations of several parts move again.
+
+    The log's keys tell which those are. All others are hashed where they were rendered.
+    """
+    part = _part_number(turns_per_part)
+    split = store(events.groupBy("conv_id").agg((F.min(part) < F.max(part)).alias("is_split")).where("is_split"))
+    formatted = attach(format_chats(events, template, turns_per_part), split, ["conv_id"])
+    return _digests(formatted, template, F.isnotnull("is_split"))
+
+
+def _digests(formatted: DataFrame, template: Template, is_split: Column) -> DataFrame:
     text = F.col("text")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     masked = F.transform("loss_spans", lambda span: template.unescape(text.substr(span["start"] + 1, span["length"])))
@@ -172,6 +200,12 @@ def transcript_digests(formatted: DataFrame, template: Template = Template()) ->
         F.length(text).alias("n_chars"),
         F.array_join(lines, "").alias("lines"),
         F.array_join(masked, "").alias("masked"),
+        is_split.alias("is_split"),
+    )
+    figures = "n_turns", F.sha2("lines", 256), F.length("masked"), F.sha2("masked", 256), "n_chars"
+    parts = parts.withColumns(
+        {name: F.when(F.col("is_split"), F.col(name)) for name in ("lines", "masked")}
+        | {"whole": F.when(~F.col("is_split"), F.struct(*figures).cast(f"struct<{_DIGESTS}>"))}
     )
     schema = extended_schema(parts, ["conv_id"], _DIGESTS)
     fields = to_arrow_schema(schema)
@@ -179,6 +213,8 @@ def transcript_digests(formatted: DataFrame, template: Template = Template()) ->
     def digest(conv_id: object, own_parts: Iterable[dict]) -> dict:
         turns, loss, n_turns, loss_chars, n_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
         for part in own_parts:
+            if not part["is_split"]:
+                return {"conv_id": conv_id} | part["whole"]
             turns.update(part["lines"].encode())
             loss.update(part["masked"].encode())
             n_turns += part["n_turns"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.execution import spread
 from tallyloom.functions.numbers import finite
 from tallyloom.llm.bpe import Vocabulary, decode, encode
-from tallyloom.llm.chat import events_from_turns, format_chats, transcript_digests
+from tallyloom.llm.chat import digest_chats, events_from_turns, format_chats
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.documents import or_empty, store
 from tallyloom.llm.extraction import extract_main_text, fit_block_labeller
@@ -55,7 +55,7 @@ def conversation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every conversation and read it back, giving digests of its turns and of the text under the loss mask."""
-    return transcript_digests(conversation_texts(spark, data_dir))
+    return digest_chats(events_from_turns(read_table(spark, data_dir, "conversations")))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.chat import Template, events_from_turns, fold_events, format_chats, transcript_digests
+from tallyloom.llm.chat import Template, digest_chats, events_from_turns, fold_events, format_chats, transcript_digests
 from tallyloom.llm.jobs import conversation_digests
 from tests.llm.support import physical_plan
 from tests.support import assert_rows, write_table
@@ -87,6 +87,24 @@ def test_every_row_of_a_turn_table_stays_a_turn(table):
     assert_rows(result, [(1, *digests(in_order)), (None, *digests([("assistant", "")]))])
 
 
+def test_short_and_split_conversations_read_back_alike_however_they_are_numbered(table):
+    numbers = {1: [0, 1], 2: range(7), 3: [1, 2], 4: [0, 0, 2], 5: [0, 5, 9, 11, None], None: range(4)}
+    turns = {key: [("assistant", f"{key} é😀\\ {at}") for at in range(len(own))] for key, own in numbers.items()}
+    rows = [(key, number, *turn) for key in numbers for number, turn in zip(numbers[key], turns[key])]
+    log = events_from_turns(table(rows[::-1], TURNS))
+    renumbered = [(key, at, text) for key, own in turns.items() for at, (_, text) in enumerate(own)]
+    assert_rows(log.select("conv_id", "turn", "text"), renumbered)
+    result = digest_chats(log, turns_per_part=3).collect()
+    assert_rows([row[:-1] for row in result], [(key, *digests(own)) for key, own in turns.items()])
+    assert_rows(transcript_digests(format_chats(log)), result)
+
+
+def test_turns_that_are_numbered_already_are_neither_shuffled_nor_copied(spark, tmp_path):
+    write_table(tmp_path, "turns", TURNS, [(1, 1, "assistant", "b"), (1, 0, "user", "a")])
+    log = events_from_turns(spark.read.parquet(f"{tmp_path}/turns.parquet"))
+    assert "partitioning" not in physical_plan(log) and any("turns.parquet" in file for file in log.inputFiles())
+
+
 def test_the_texts_of_a_log_are_shuffled_once(table):
     plan = physical_plan(format_chats(table([(1, 0, 0, "message", "user", "a")] * 2, EVENTS).repartition(2)))
     assert plan.count("REPARTITION_BY_COL") == 1
