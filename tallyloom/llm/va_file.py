@@ -4,11 +4,14 @@ Every component is stored a second time as the number of its cell. Scanning the
 sides. Exact vectors are then read from the most promising bound on, until no unread one can displace the k-th result.
 With the negated score as the distance, that is the order of the lower bounds.
 
-The file is a table of blocks. A task takes a batch of queries through a shard of blocks, carries its results from
-block to block and emits only k rows per query, however many vectors tie.
+The file is a columnar table of blocks, and a search has two steps. First every batch of queries meets the cells alone,
+which give each query a score that k vectors are sure to reach and the few blocks that may reach it too. Only those
+blocks' exact vectors then travel, to the queries that want them. In both steps a task carries its results through a
+shard of blocks and emits a bounded number of values per query, however many vectors tie.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +23,14 @@ from tallyloom.execution import task_count
 from tallyloom.functions.numbers import is_finite
 from tallyloom.llm.arrays import as_lists
 from tallyloom.llm.documents import store
-from tallyloom.operators.batches import in_tiles, to_matrix
+from tallyloom.operators.batches import from_matrix, in_tiles, to_matrix
 from tallyloom.operators.ordering import top_k
 
 CELLS_PER_DIMENSION = 64
 COMPONENTS_PER_BLOCK = 1 << 18
 
-_BLOCKS_PER_SHARD = 16
+_CELL_COLUMNS = ("ids", "edges", "cells")
+_CELL_BLOCKS_PER_SHARD, _EXACT_BLOCKS_PER_SHARD = 64, 16
 _QUERY_BLOCKS_PER_BATCH = 8
 _BOUNDS_PER_SCAN = 1 << 20
 _MOST_READS_PER_QUERY_AND_STEP = 64
@@ -62,12 +66,46 @@ def _inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return scores
 
 
-class Block:
-    """Vectors with their cells. ``edges`` holds, per dimension, the limits of cells that are about equally full."""
+def _highest(values: np.ndarray, k: int) -> np.ndarray:
+    """Each row's ``k`` highest values in any order, with minus infinity for those that are lacking or no number."""
+    if values.shape[1] < k:
+        values = np.hstack([values, np.full((len(values), k), -np.inf)])
+    return np.fmax(np.partition(values, -k, axis=1)[:, -k:], -np.inf)
+
+
+class Approximations:
+    """The cells of some vectors. ``edges`` holds, per dimension, the limits of cells that are about equally full."""
+
+    def __init__(self, ids: np.ndarray, edges: np.ndarray, cells: np.ndarray):
+        self.ids, self.cells = ids, cells.reshape(len(ids), -1)
+        self.edges = edges.reshape(-1, self.cells.shape[1])
+
+    def boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The centre and half the width of every vector's cell, widened a little against rounding."""
+        low, high = (np.take_along_axis(edges, self.cells, axis=0) for edges in (self.edges[:-1], self.edges[1:]))
+        return (low + high) / 2, (high - low) / 2 + _ROUNDING_ALLOWANCE * (np.abs(low) + np.abs(high))
+
+    def bounds(self, ids: np.ndarray, queries: np.ndarray, asking: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The ``asking`` rows of the queries, some at a time, with the floor and the ceiling of all their scores.
+
+        A vector with the query's own id has the lowest floor and no number as its ceiling, so it passes no test.
+        """
+        centres, radii = self.boxes()
+        step = math.ceil(_BOUNDS_PER_SCAN / len(self.ids))
+        for rows in (asking[first : first + step] for first in range(0, len(asking), step)):
+            some, own = queries[rows].astype(float), np.nonzero(ids[rows, None] == self.ids)
+            middle, slack = some @ centres.T, np.abs(some) @ radii.T
+            floors, ceilings = middle - slack, np.add(middle, slack, out=middle)
+            floors[own], ceilings[own] = -np.inf, np.nan
+            yield rows, floors, ceilings
+
+
+class Block(Approximations):
+    """Vectors with their cells."""
 
     def __init__(self, ids: np.ndarray, edges: np.ndarray, cells: np.ndarray, exact: np.ndarray):
-        self.ids, self.cells, self.exact = ids, cells.reshape(len(ids), -1), exact.reshape(len(ids), -1)
-        self.edges = edges.reshape(-1, self.exact.shape[1])
+        super().__init__(ids, edges, cells)
+        self.exact = exact.reshape(self.cells.shape)
 
     @classmethod
     def quantize(cls, ids: np.ndarray, exact: np.ndarray, n_cells: int) -> "Block":
@@ -75,35 +113,25 @@ class Block:
         cells = [np.searchsorted(inner, values, "right") for inner, values in zip(edges[1:-1].T, exact.T)]
         return cls(ids, edges, np.stack(cells, axis=1).astype(np.int8), exact)
 
-    def boxes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The centre and half the width of every vector's cell, widened a little against rounding."""
-        low, high = (np.take_along_axis(edges, self.cells, axis=0) for edges in (self.edges[:-1], self.edges[1:]))
-        return (low + high) / 2, (high - low) / 2 + _ROUNDING_ALLOWANCE * (np.abs(low) + np.abs(high))
-
 
 class Search:
-    """The best ``k`` vectors so far for each of some queries, and the number of exact vectors read to find them."""
+    """The best ``k`` vectors so far for each of some queries, and the number of exact vectors read to find them.
+
+    ``assured`` is, per query, a score that k vectors anywhere are known to reach.
+    """
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, assured: np.ndarray | float = -np.inf):
         self.ids, self.queries, self.k, self.n_read = ids, queries, k, 0
         self.found, self.scores = np.zeros((len(ids), k), np.int64), np.zeros((len(ids), k), queries.dtype)
-        self.is_filled = np.zeros((len(ids), k), bool)
-
-    def scan(self, block: Block) -> None:
-        """Bound all scores in a block, and read the exact vectors whose bounds leave them a chance."""
-        centres, radii = block.boxes()
-        n_scans = math.ceil(len(self.ids) * len(block.ids) / _BOUNDS_PER_SCAN)
-        for rows in np.array_split(np.arange(len(self.ids)), min(n_scans, len(self.ids))):
-            queries = self.queries[rows].astype(float)
-            middle, slack = queries @ centres.T, np.abs(queries) @ radii.T
-            is_other = self.ids[rows, None] != block.ids
-            floor = self._kth_score(rows)
-            if len(block.ids) >= self.k:
-                assured = np.partition(np.where(is_other, middle - slack, -np.inf), -self.k, axis=1)[:, -self.k]
-                floor = np.maximum(floor, assured)
-            ceilings = middle + slack
-            asking, vectors = np.nonzero(is_other & (ceilings >= floor[:, None]))
-            self._read(block, rows[asking], vectors, ceilings[asking, vectors])
+        self.is_filled, self._assured = np.zeros((len(ids), k), bool), np.broadcast_to(assured, len(ids))
+
+    def scan(self, block: Block, asking: np.ndarray | None = None) -> None:
+        """For all queries or the ``asking`` rows, read the block's exact vectors whose bounds leave them a chance."""
+        asking = np.arange(len(self.ids)) if asking is None else asking
+        for rows, floors, ceilings in block.bounds(self.ids, self.queries, asking):
+            floor = np.max([self._assured[rows], self._kth_score(rows), _highest(floors, self.k).min(axis=1)], axis=0)
+            which, vectors = np.nonzero(ceilings >= floor[:, None])
+            self._read(block, rows[which], vectors, ceilings[which, vectors])
 
     def _kth_score(self, rows: np.ndarray) -> np.ndarray:
         return np.where(self.is_filled[rows, -1], self.scores[rows, -1], -np.inf)
@@ -132,6 +160,35 @@ class Search:
         self.found[slots], self.scores[slots], self.is_filled[slots] = found[best], scores[best], True
 
 
+def _promising_blocks(batch: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    """Per query the k highest floors in a shard, and the blocks whose highest ceiling reaches the least of those."""
+    ids = batch["id"].to_numpy()
+    assured, highest = np.full((len(ids), k), -np.inf), np.zeros((len(ids), len(shard)))
+    if len(ids):
+        queries = to_matrix(batch["vector"])
+        for at in range(len(shard)):
+            cells = Approximations(*(shard[name][at].values.to_numpy() for name in _CELL_COLUMNS))
+            for rows, floors, ceilings in cells.bounds(ids, queries, np.arange(len(ids))):
+                assured[rows] = _highest(np.hstack([assured[rows], _highest(floors, k)]), k)
+                highest[rows, at] = np.fmax.reduce(ceilings, axis=1)
+    has_chance = highest >= assured.min(axis=1, keepdims=True)
+    blocks = shard["block"].to_numpy()[np.nonzero(has_chance)[1]]
+    chances = pa.StructArray.from_arrays([blocks, highest[has_chance]], ["block", "ceiling"])
+    return pa.table({"id": ids, "assured": from_matrix(assured), "chances": as_lists(chances, has_chance.sum(axis=1))})
+
+
+def _best_in_shard(visits: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    """Per query the k best vectors in those blocks of a shard that it wants."""
+    ids, wanted = visits["id"].to_numpy(), visits["blocks"].combine_chunks()
+    askers, blocks = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
+    search = Search(ids, to_matrix(visits["vector"]), k, visits["floor"].to_numpy())
+    for at, number in enumerate(shard["block"].to_pylist()):
+        block = Block(*(shard[name][at].values.to_numpy() for name in (*_CELL_COLUMNS, "exact")))
+        search.scan(block, askers[blocks == number])
+    slots = np.nonzero(search.is_filled)
+    return pa.table({"query_id": ids[slots[0]], "vec_id": search.found[slots], "score": search.scores[slots]})
+
+
 class VectorApproximationFile:
     """An index of all ``vectors`` (vec_id, vector), stored in the shared folder and searched as often as wanted.
 
@@ -150,18 +207,53 @@ class VectorApproximationFile:
         rows = _usable(vectors, "vec_id", self._type)
         n_rows, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
         self._dimensions = longest or 1
-        self._rows_per_block = max(components_per_block // self._dimensions, 1)
-        self._n_blocks = n_rows // self._rows_per_block + 1
+        rows_per_block = max(components_per_block // self._dimensions, 1)
+        self._n_blocks, self._batch_size = n_rows // rows_per_block + 1, _QUERY_BLOCKS_PER_BATCH * rows_per_block
 
         def pack(group: pa.Table) -> pa.Table:
             block = Block.quantize(group["id"].to_numpy(), to_matrix(group["vector"]), n_cells)
             lists = {name: as_lists(values.ravel(), [values.size]) for name, values in vars(block).items()}
             return pa.table({"block": group["block"][:1], **lists})
 
-        arrays = f"ids array<bigint>, cells array<tinyint>, exact array<{self._type}>, edges array<double>"
+        arrays = f"ids array<bigint>, cells array<tinyint>, edges array<double>, exact array<{self._type}>"
         groups = _dealt(rows, self._dimensions, "block", self._n_blocks).groupBy("block")
         self.blocks = store(groups.applyInArrow(pack, f"block bigint, {arrays}"))
 
+    def _shard_count(self, blocks_per_shard: int) -> int:
+        return min(task_count(self.blocks.sparkSession, self._n_blocks, blocks_per_shard), self._n_blocks)
+
+    def candidates(self, queries: DataFrame, k: int) -> DataFrame:
+        """What the cells alone tell: per query (id, vector) and ``shard``, the ``blocks`` that may hold a result.
+
+        ``floor`` is a score that k candidates of the query are sure to reach.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1.")
+        rows, n_shards = _usable(queries, "query_id", self._type), self._shard_count(_CELL_BLOCKS_PER_SHARD)
+        n_batches = rows.count() // self._batch_size + 1
+        rows = _dealt(rows, self._dimensions, "batch", n_batches)
+        cells = self.blocks.select("block", *_CELL_COLUMNS, (F.col("block") % n_shards).alias("shard"))
+        bounds = store(
+            in_tiles(
+                rows.withColumn("shard", _each_of(n_shards)),
+                cells.withColumn("batch", _each_of(n_batches)),
+                ["batch", "shard"],
+                lambda batch, shard: _promising_blocks(batch, shard, k),
+                "id bigint, assured array<double>, chances array<struct<block: bigint, ceiling: double>>",
+                n_batches * n_shards,
+            )
+        )
+        floors = top_k(bounds.select("id", F.explode("assured").alias("floor")), k, [F.desc("floor")], by=["id"])
+        shard = (F.col("block") % self._shard_count(_EXACT_BLOCKS_PER_SHARD)).alias("shard")
+        return store(
+            bounds.select("id", F.inline("chances"))
+            .join(floors.where(F.col("rank") == k), "id")
+            .where(F.col("ceiling") >= F.col("floor"))
+            .groupBy("id", "floor", shard)
+            .agg(F.collect_set("block").alias("blocks"))
+            .join(rows.drop("batch"), "id")
+        )
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """For each of ``queries`` (query_id, vector) the k highest inner products: query_id, rank, vec_id, score.
 
@@ -169,25 +261,20 @@ class VectorApproximationFile:
         rows if there are fewer candidates. Different queries under one id share one ranking. The search fails only if
         a whole-number score that it would return does not fit into 64 bits.
         """
-        if k < 1:
-            raise ValueError("k must be at least 1.")
-
-        def search_shard(batch: pa.Table, shard: pa.Table) -> pa.Table:
-            ids = batch["id"].to_numpy()
-            vectors = batch["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), dimensions)
-            search = Search(ids, vectors, k)
-            for row in range(len(shard) if len(ids) else 0):
-                search.scan(Block(*(shard[name][row].values.to_numpy() for name in ("ids", "edges", "cells", "exact"))))
-            slots = np.nonzero(search.is_filled)
-            return pa.table({"query_id": ids[slots[0]], "vec_id": search.found[slots], "score": search.scores[slots]})
-
-        rows, dimensions = _usable(queries, "query_id", self._type), self._dimensions
-        n_batches = rows.count() // (_QUERY_BLOCKS_PER_BATCH * self._rows_per_block) + 1
-        n_shards = min(task_count(queries.sparkSession, self._n_blocks, _BLOCKS_PER_SHARD), self._n_blocks)
-        batches = _dealt(rows, dimensions, "batch", n_batches).withColumn("shard", _each_of(n_shards))
-        shards = self.blocks.withColumn("shard", F.col("block") % n_shards).withColumn("batch", _each_of(n_batches))
-        schema = f"query_id bigint, vec_id bigint, score {self._type}"
-        best = in_tiles(batches, shards, ["batch", "shard"], search_shard, schema, n_batches * n_shards)
+        visits = self.candidates(queries, k)
+        n_tiles = visits.count() // self._batch_size + self._shard_count(_EXACT_BLOCKS_PER_SHARD)
+        # A shard that many queries want, as one with a very long vector is, serves them in several waves.
+        waves = store(visits.groupBy("shard").agg(F.ceil(F.count("*") / self._batch_size).alias("n_waves")))
+        visits = visits.join(waves, "shard").withColumn("wave", F.pmod(F.xxhash64("id", "vector"), "n_waves"))
+        wanted = store(visits.select("shard", "wave", F.explode("blocks").alias("block")).distinct())
+        best = in_tiles(
+            visits,
+            self.blocks.join(wanted, "block"),
+            ["shard", "wave"],
+            lambda own, shard: _best_in_shard(own, shard, k),
+            f"query_id bigint, vec_id bigint, score {self._type}",
+            n_tiles,
+        )
         ranked = top_k(best, k, [F.desc("score"), "vec_id"], by=["query_id"])
         if self._type == "bigint":
             failure = F.raise_error("An inner product does not fit into 64 bits; search the vectors as doubles.")

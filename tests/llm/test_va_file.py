@@ -3,13 +3,14 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tallyloom.llm.jobs import embedding_top_products
 from tallyloom.llm.jobs_sql import EMBEDDING_TOP_PRODUCTS
 from tallyloom.llm.va_file import Block, Search, VectorApproximationFile
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, given_tables
 
 
 def search_all(vectors, k, **options):
@@ -40,6 +41,15 @@ def test_the_bounds_spare_nearly_all_exact_reads():
     assert search.n_read < 0.02 * scores.size
 
 
+def test_the_cells_alone_rule_out_most_blocks(table):
+    vectors = np.random.default_rng(2).integers(-999, 999, (3000, 8)).tolist()
+    rows = table(enumerate(vectors), "vec_id bigint, vector array<bigint>")
+    index = VectorApproximationFile(rows, components_per_block=400)
+    index.blocks = index.blocks.drop("exact")
+    visits = index.candidates(table([(0, vectors[0])], "query_id bigint, vector array<bigint>"), 3).collect()
+    assert 0 < sum(len(visit.blocks) for visit in visits) < index.blocks.count() / 4
+
+
 def test_odd_vectors_take_no_part_or_are_padded(table):
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [])]
     unusable = [(4, None), (5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [math.inf, 1.0]), (None, [9.0, 9.0])]
@@ -65,5 +75,12 @@ def test_an_overflow_that_no_result_needs_does_no_harm(table):
     assert_rows(search_all(vectors, 1), expected)
 
 
+def test_the_job_equals_brute_force(spark):
+    rows = pd.read_parquet(f"{given_tables('sf0.001')}/embeddings.parquet").sort_values("vec_id")
+    ids, vectors = rows.vec_id.tolist(), np.floor(256 * np.stack(rows.embedding).astype(float)).astype(np.int64)
+    ranked = [(ids[query], rank, ids[other], score) for query, rank, other, score in brute_force(vectors, 5)]
+    assert_rows(embedding_top_products(spark, given_tables("sf0.001")), [row for row in ranked if row[0] % 50 == 0])
+
+
 def test_the_job_agrees_with_its_sql(spark, rough):
     assert_matches_sql(embedding_top_products(spark, rough), rough, EMBEDDING_TOP_PRODUCTS)
