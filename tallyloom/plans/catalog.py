@@ -1,11 +1,12 @@
 """The recipe catalog and its reviews: staging, cleaning, profiles, leaderboards and review texts."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize, spread
+from tallyloom.execution import concurrently, materialize, spread
 from tallyloom.functions.numbers import plain_decimal
 from tallyloom.functions.strings import path_piece
 from tallyloom.functions.tokens import letter_words
@@ -15,7 +16,7 @@ from tallyloom.operators.ordering import top_k
 from tallyloom.operators.statistics import fit_gamma
 from tallyloom.operators.text.terms import sentiment, top_terms
 from tallyloom.sources import schemas
-from tallyloom.sources.files import read_csv
+from tallyloom.sources.split_csv import read_split_csv
 from tallyloom.sources.tables import StagedTable, read_table
 
 TIME_COLUMNS = ("prep_minutes", "cook_minutes", "ready_minutes")
@@ -63,8 +64,8 @@ def clean_recipes(recipes: DataFrame) -> DataFrame:
 
 def prepare_catalog_reviews(spark: SparkSession, recipes_csv: str, reviews_csv: str, table_dir: str) -> DataFrame:
     """Join the catalog and its reviews, both given as CSV, and replace the working table at ``table_dir``."""
-    recipes = read_csv(spark, recipes_csv, schemas.RECIPES, multiline=True)
-    reviews = read_csv(spark, reviews_csv, schemas.REVIEWS, multiline=True)
+    sources = (recipes_csv, schemas.RECIPES), (reviews_csv, schemas.REVIEWS)
+    recipes, reviews = concurrently(spark, [partial(read_split_csv, spark, *source) for source in sources])
     joined = recipes.select("recipe_id", "title", "publisher", "url").join(reviews.drop("is_made"), "recipe_id")
     return StagedTable(spark, table_dir, joined.schema).replace(joined)
 

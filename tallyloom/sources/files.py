@@ -21,6 +21,11 @@ def write_csv(rows: DataFrame, path: str, sep: str = ",", **options: object) ->
     ).csv(path)
 
 
+def csv_dialect(sep: str) -> dict[str, str]:
+    """The options with which Spark parses what ``write_csv`` wrote."""
+    return {"sep": sep, "escape": '"', "nullValue": _UNUSED_NULL_MARKER}
+
+
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -31,10 +36,11 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with headers. An unreadable value becomes null and keeps its row.
 
-    Pass ``multiline`` if values may span lines. Spark then cannot split a file, so each is read by one task.
+    Pass ``multiline`` if values may span lines. Spark then cannot split a file, so each is read by one task;
+    ``read_split_csv`` has no such limit.
     """
-    reader = spark.read.schema(schema).options(header=True, sep=sep, escape='"', multiLine=multiline)
-    return reader.options(nullValue=_UNUSED_NULL_MARKER, **options).csv(path)
+    reader = spark.read.schema(schema).options(header=True, multiLine=multiline, **csv_dialect(sep))
+    return reader.options(**options).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
