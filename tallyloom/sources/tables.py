@@ -3,20 +3,23 @@
 import logging
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyloom.execution import concurrently, new_folder
+from tallyloom.execution import as_table, concurrently, new_folder
 from tallyloom.sources.files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
-_WRITE_NAME = re.compile(r"(\d{8})-(full|added)")
+_WRITE_NAME = re.compile(r"(\d{8})-(full|added|changed)")
 _DONE_MARKER = "_COMPLETE"
+_RETIRED_FILES = "_RETIRED"
 # The pieces of a SQL statement in which a semicolon means nothing: quoted text and comments.
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
@@ -53,12 +56,18 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _is_in_files(names: Iterable[str]) -> Column:
+    """Spark applies this while it lists the files. The names that it gives them are unique and need no escaping."""
+    return F.expr("_metadata.file_name IN ({})".format(", ".join(f"'{name}'" for name in names)))
+
+
 class StagedTable:
     """A Parquet table that can be replaced while it is being read and is never seen half-written.
 
     Each write goes to a new numbered folder and counts once that folder is marked complete. The table
-    is its last complete full write plus later complete additions. Nothing is ever deleted, so a stop at
-    any point leaves the old or the new table whole. A table takes one writer at a time.
+    is its last complete full write plus later complete additions and changes, less the files that a change
+    has retired. No file is ever removed, so a stop at any point leaves the old or the new table whole. A
+    table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
@@ -74,7 +83,8 @@ class StagedTable:
         """The rows as they are now; later writes do not change the result. An absent table is empty."""
         folders = self._current_folders()
         if folders:
-            return self._read_files(folders)
+            rows, retired = self._read_files(folders), self._retired_files(folders)
+            return rows.where(~_is_in_files(retired)) if retired else rows
         if self.schema is None:
             raise FileNotFoundError(f"No table has been staged at {self.path}")
         return small_table(self.spark, [], self.schema)
@@ -99,6 +109,24 @@ class StagedTable:
         """Put ``rows`` in place of those with the same keys. Meant for summaries: it rewrites the table."""
         self._write(self.read().join(rows, list(keys), "left_anti").unionByName(rows), "full")
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows that equal one of ``keys`` in its columns, all or none of them. A null equals nothing.
+
+        The key columns of the whole table are read, but only the files that hold such a row are written anew.
+        """
+        if not self.exists():
+            return
+        rows, keys = self.read(), as_table(keys.distinct())
+        located = rows.select(*keys.columns, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
+        found = located.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()
+        if not found:
+            return
+        writes, touched = zip(*(path.split("/") for (path,) in found))
+        if not all(map(_WRITE_NAME.fullmatch, writes)):
+            raise ValueError(f"The table at {self.path} is partitioned; replace it as a whole")
+        kept = rows.where(_is_in_files(touched)).join(keys, keys.columns, "left_anti")
+        self._write(kept.select(rows.columns), "changed", retired=touched)
+
     def _read_files(self, folders: list[str]) -> DataFrame:
         return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
 
@@ -119,10 +147,20 @@ class StagedTable:
                     break
         return folders
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
+    def _retired_files(self, folders: list[str]) -> list[str]:
+        names = []
+        for folder in (folder for folder in folders if folder.endswith("changed")):
+            with closing(self._files.open(self._hadoop_path(f"{folder}/{_RETIRED_FILES}"))) as stream:
+                names += stream.readAllBytes().decode().split()
+        return names
+
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), retired: Sequence[str] = ()) -> None:
         last = max((int(name.partition("-")[0]) for name in self._write_names()), default=0)
         folder = f"{self.path}/{last + 1:08d}-{kind}"
         self._write_files(rows, folder, partition_by)
+        if retired:
+            with closing(self._files.create(self._hadoop_path(f"{folder}/{_RETIRED_FILES}"))) as stream:
+                stream.write("\n".join(retired).encode())
         self._files.create(self._hadoop_path(f"{folder}/{_DONE_MARKER}")).close()
 
 

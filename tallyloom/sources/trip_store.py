@@ -23,8 +23,8 @@ _HIGHEST_IDS = "_HIGHEST_IDS"
 class TripTable(StagedTable):
     """Staged trips that a feed can be checked against without reading them all.
 
-    Files are clustered by pickup day, so Parquet's statistics let a scan skip other days. Every write also records
-    the highest ids so far before it is marked complete.
+    Files are clustered by pickup day, so Parquet's statistics let a scan skip other days. Every write but a
+    delete also records the highest ids so far before it is marked complete.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,13 +45,15 @@ class TripTable(StagedTable):
         return dated.where(F.col("pickup_day").isin(days) | F.col("pickup_day").isNull()).drop("pickup_day")
 
     def compact(self) -> None:
-        """Merge all additions into one write."""
+        """Merge all additions and deletes into one write."""
         self.replace(self.read())
 
     def _write_files(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
         earlier = self.highest_ids() if folder.endswith("added") else {}
         dated = spread(rows).withColumn("pickup_day", F.to_date(clock_first_time("pickup_datetime")))
         dated.hint("rebalance", "pickup_day").sortWithinPartitions("pickup_day").write.parquet(folder)
+        if folder.endswith("changed"):
+            return
         with closing(self._files.create(self._hadoop_path(f"{folder}/{_HIGHEST_IDS}"))) as stream:
             stream.writeUTF(json.dumps(_highest_ids(self._read_files([folder]), earlier)))
 
@@ -112,12 +114,14 @@ class TripStore:
     def delete(self, request: DataFrame) -> DataFrame:
         """Delete every trip whose ``trip_id`` is in ``request`` and return the rest.
 
-        Raises ``TripError`` and changes nothing if the store does not hold one of the ids.
+        Only the files that hold such a trip are written anew. Raises ``TripError`` and changes nothing if the store
+        does not hold one of the ids.
         """
         trips, ids = self.trips.read(), request.select("trip_id").distinct()
         if unknown := ids.join(trips.select("trip_id").distinct(), "trip_id", "left_anti").take(_EXAMPLES_IN_ERRORS):
             raise TripError(f"Unknown trip ids, among them {[row.trip_id for row in unknown]}")
-        return self.trips.replace(trips.join(ids, "trip_id", "left_anti"))
+        self.trips.delete(ids)
+        return self.trips.read()
 
     def search(self, criteria: Criteria) -> DataFrame:
         """The stored trips that meet all ``criteria``, each with its ``position`` in their order."""
