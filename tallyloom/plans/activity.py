@@ -26,7 +26,7 @@ CROSS_TAB_YEARS = range(2014, 2018)
 TREND_KEYWORD = "romantic"
 PEAK_DAYS = 10
 TOP_TITLES = 5
-REVIEWS_TABLE, RECIPES_TABLE = "staged_reviews", "staged_recipes"
+REVIEWS_TABLE, RECIPES_TABLE, SETTLED_TABLE = "staged_reviews", "staged_recipes", "settled_reviews"
 CORRECTED_YEAR = 2017
 MONTHLY_PUBLISHER_REPORT = f"""
 WITH active AS (
@@ -110,6 +110,25 @@ def staged_months_replace(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def staged_rows_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Name the reviews, settle ids that are repeated in 2017 on one row, and delete that year's rows without a user.
+
+    Of an id's rows, in whichever year, the latest stays, and then the highest in the other columns; nulls count as
+    lowest. Only the months that gain or lose a row are written anew.
+    """
+    source, reviews = read_table(spark, data_dir, "reviews"), NamedTable(spark, SETTLED_TABLE)
+    layout = Layout("recipe_id", bucket_count(source), "added_month")
+    reviews.replace(_typed(spread(source)), layout, Outputs(spark, output_dir, "named_tables").path(SETTLED_TABLE))
+
+    is_corrected = F.year("added_month") == CORRECTED_YEAR
+    repeated = reviews.read().where(is_corrected).groupBy("review_id").count().where("count > 1")
+    row = F.struct("added_at", "rating", "is_made", "user_id", "recipe_id", "added_month", "added_weekday")
+    settled = reviews.read().join(repeated, "review_id", "left_semi").groupBy("review_id").agg(F.max(row).alias("row"))
+    reviews.upsert(settled.select("review_id", "row.*"), ["review_id"])
+    reviews.delete(is_corrected & F.isnull("user_id"))
+    return reviews.read().select("review_id", "user_id", "recipe_id", "rating", "is_made", "added_at", "added_month")
+
+
 def _recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions since the first reported day, with that ``day``."""
     day = once(F.to_date(added_at()))

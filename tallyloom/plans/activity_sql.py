@@ -69,3 +69,15 @@ STAGED_MONTHS_REPLACE = f"""WITH staged AS (
 delivery AS (SELECT DISTINCT * FROM staged WHERE year(added_at) = 2017 AND rating BETWEEN 1 AND 5),
 corrected AS (FROM staged ANTI JOIN delivery USING (added_month) UNION ALL FROM delivery)
 SELECT corrected.*, title, publisher FROM corrected LEFT JOIN recipes USING (recipe_id)"""
+
+STAGED_ROWS_UPSERT = f"""WITH staged AS (
+    SELECT review_id, user_id, recipe_id, rating, is_made, {added_at("date_added")} AS added_at,
+           date_trunc('month', added_at)::DATE AS added_month
+    FROM reviews),
+repeated AS (SELECT review_id FROM staged WHERE year(added_at) = 2017 GROUP BY 1 HAVING count(*) > 1),
+settled AS (
+    FROM staged SEMI JOIN repeated USING (review_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY review_id ORDER BY added_at DESC, rating DESC, is_made DESC, user_id DESC, recipe_id DESC) = 1)
+FROM (FROM staged ANTI JOIN repeated USING (review_id) UNION ALL FROM settled)
+WHERE user_id IS NOT NULL OR year(added_at) IS DISTINCT FROM 2017"""
