@@ -21,9 +21,9 @@ from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from tallyloom.llm.va_file import VectorApproximationFile
 from tallyloom.llm.warc import load_archives, name_archives, pack_archives, save_archives
-from tallyloom.llm.whitening import fit_whitening, is_whole
+from tallyloom.llm.whitening import Whitening, fit_whitening, is_whole
 from tallyloom.operators.joins import attach
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, small_table
 
 URL_RULES = (
     (ALLOW, "com", "/"),
@@ -123,6 +123,29 @@ def search_corpus(
     return LexicalIndex(spark, index_dir).search(spark.read.parquet(queries_path), results)
 
 
+def extend_corpus_index(spark: SparkSession, index_dir: str, documents_path: str) -> DataFrame:
+    """Add the Parquet documents (doc_id, text) that a stored index lacks, and count the added and all documents."""
+    before = LexicalIndex(spark, index_dir)
+    n_documents = before.extended(spark.read.parquet(documents_path)).n_documents
+    return small_table(spark, [(n_documents - before.n_documents, n_documents)], "n_added bigint, n_documents bigint")
+
+
+def fit_embedding_whitening(
+    spark: SparkSession, data_dir: str, model_dir: str, components: int = WHITENED_COMPONENTS
+) -> DataFrame:
+    """Fit a whitening on all embeddings as they are, store it, and give each component's variance and its share."""
+    model = fit_whitening(read_table(spark, data_dir, "embeddings"), components, "embedding")
+    model.save(spark, model_dir)
+    rows = zip(range(1, len(model.axes) + 1), model.variances, model.explained)
+    return small_table(spark, rows, "component int, variance double, explained double")
+
+
+def whiten_embeddings(spark: SparkSession, model_dir: str, embeddings_path: str) -> DataFrame:
+    """Map Parquet embeddings (vec_id, embedding) by a stored whitening. An unusable vector gives null."""
+    whitened = Whitening.load(spark, model_dir).apply("embedding")
+    return spark.read.parquet(embeddings_path).select("vec_id", whitened.alias("whitened"))
+
+
 def embedding_whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fixed-point embedding's 32 leading whitened components, with figures by which to check them.
 

@@ -140,6 +140,13 @@ def _segments(postings_per_segment: int, batches: Batches) -> Batches:
         yield _invert(segment, parts)
 
 
+def _posting_lists(docs: DataFrame, postings_per_segment: int) -> DataFrame:
+    texts = spread(docs.select("doc_id", or_empty("text").cast("binary").alias("text")))
+    postings = f"documents array<int>, counts array<int>, doc_ids array<{texts.dtypes[0][1]}>"
+    schema = f"segment bigint, term binary, df bigint, occurrences bigint, {postings}"
+    return texts.mapInArrow(partial(_segments, postings_per_segment), schema)
+
+
 def _flat(lists: pa.ChunkedArray) -> pa.Array:
     return lists.combine_chunks().flatten()
 
@@ -174,7 +181,7 @@ class LexicalIndex:
     """The posting lists that ``build`` has stored in a ``folder``, to be searched as often as wanted."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lists = StagedTable(spark, folder).read()
+        self.folder, self.lists = folder, StagedTable(spark, folder).read()
         rosters = self.lists.where(F.col("term") == F.lit(_EVERY_DOCUMENT))
         totals = rosters.agg(F.count("*"), F.zeroifnull(F.sum("df")), F.zeroifnull(F.sum("occurrences")))
         self.n_segments, self.n_documents, self.n_terms = totals.first()
@@ -189,13 +196,26 @@ class LexicalIndex:
         takes no part, not even in the statistics. Other columns are ignored, and the table may be empty.
         """
         folder = folder or new_folder(docs.sparkSession, "lexical_index")
-        texts = spread(docs.select("doc_id", or_empty("text").cast("binary").alias("text")))
-        postings = f"documents array<int>, counts array<int>, doc_ids array<{texts.dtypes[0][1]}>"
-        schema = f"segment bigint, term binary, df bigint, occurrences bigint, {postings}"
-        lists = texts.mapInArrow(partial(_segments, postings_per_segment), schema)
-        StagedTable(docs.sparkSession, folder, schema).replace(lists)
+        lists = _posting_lists(docs, postings_per_segment)
+        StagedTable(docs.sparkSession, folder, lists.schema).replace(lists)
         return cls(docs.sparkSession, folder)
 
+    def extended(self, docs: DataFrame, postings_per_segment: int = POSTINGS_PER_SEGMENT) -> "LexicalIndex":
+        """Store further ``docs`` as segments of their own, all or none of them, and return the grown index.
+
+        Lists hold counts and not scores, so no stored one changes, and searches give what one ``build`` over all
+        documents would. Rows are treated as there, but one whose ``doc_id``, null included, is indexed already is
+        skipped, which makes it safe to repeat a delivery. This object goes on answering from the earlier documents.
+        """
+        stored = StagedTable(docs.sparkSession, self.folder)
+        rosters = stored.read().where(F.col("term") == F.lit(_EVERY_DOCUMENT))
+        known = rosters.select(F.explode("doc_ids").alias("known_id"))
+        docs = docs.select(F.col("doc_id").cast(known.schema["known_id"].dataType), "text")
+        new = docs.join(known, F.col("doc_id").eqNullSafe(F.col("known_id")), "left_anti")
+        (first_free,) = rosters.agg(F.zeroifnull(F.max("segment") + 1)).first()
+        stored.append(_posting_lists(new, postings_per_segment).withColumn("segment", F.col("segment") + first_free))
+        return LexicalIndex(docs.sparkSession, self.folder)
+
     def search(
         self, queries: DataFrame, k: int, scoring: Bm25 = Bm25(), terms_per_batch: int = QUERY_TERMS_PER_BATCH
     ) -> DataFrame:

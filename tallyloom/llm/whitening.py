@@ -16,18 +16,23 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ColumnLike, as_column
 from tallyloom.functions.numbers import is_finite
 from tallyloom.operators.batches import BatchSums, from_matrix
+from tallyloom.sources.tables import StagedTable, small_table
 
 # A shifted pass gains about six digits of condition, so directions that four leave unresolved are rounding noise.
 MAX_PASSES = 4
 
 _ROUNDING = np.finfo(float).eps
 _NEARLY_ORTHONORMAL = 0.1
+_STORED_MODEL = (
+    "n_rows bigint, n_passes int, origin array<double>, offset array<double>, axes array<array<double>>, "
+    "variances array<double>, total_variance double"
+)
 
 
 def is_whole(vector: ColumnLike) -> Column:
@@ -130,6 +135,21 @@ class Whitening:
         means = sums / max(sums[0, 0], 1)
         return float(np.abs(means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]) - np.eye(len(self.axes))).max())
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, exact to the last bit, so that later vectors can be mapped into the same space."""
+        centre = np.broadcast_arrays(self.centre.origin, self.centre.offset)
+        arrays = [array.tolist() for array in (*centre, self.axes, self.variances)]
+        row = self.n_rows, self.n_passes, *arrays, self.total_variance
+        StagedTable(spark, folder, _STORED_MODEL).replace(small_table(spark, [row], _STORED_MODEL))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The model that ``save`` last stored in the folder."""
+        n_rows, n_passes, *arrays, total_variance = StagedTable(spark, folder).read().first()
+        origin, offset, axes, variances = (np.array(values, float) for values in arrays)
+        axes = axes.reshape(len(variances), len(origin))
+        return cls(n_rows, n_passes, Centre(origin, offset), axes, variances, total_variance)
+
     def _whiten(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         deviations, fits = self.centre.deviations(vectors)
         return deviations @ (self.axes.T / np.sqrt(self.variances)), fits

@@ -107,3 +107,15 @@ def test_the_job_and_a_later_search_of_its_index(spark, rough, tmp_path):
     queries = run_sql(rough, "SELECT item_id, text FROM benchmark")[1]
     queries_path = f"{write_table(tmp_path, 'queries', QUERIES, queries)}/queries.parquet"
     assert_rows(jobs.search_corpus(spark, f"{tmp_path}/index", queries_path, 3), brute_force(docs, queries, 3))
+
+
+def test_an_extended_index_ranks_like_one_built_at_once(spark, table, tmp_path):
+    dice = random.Random(3)
+    docs = [(doc_id, prose(dice, dice.randint(1, 60))) for doc_id in [*range(80), None]] + [(90, None)]
+    queries = [(query_id, prose(dice, 8)) for query_id in range(10)]
+    first = LexicalIndex.build(table(docs[:30], DOCS), f"{tmp_path}/index", postings_per_segment=300)
+    delivery = f"{write_table(tmp_path, 'delivery', DOCS, docs[20:])}/delivery.parquet"
+    assert_rows(jobs.extend_corpus_index(spark, first.folder, delivery), [(51, 81)])
+    again = first.extended(spark.read.parquet(delivery).selectExpr("*", "0 AS known_id"))
+    assert (first.n_documents, again.n_documents) == (30, 81)
+    assert_rows(again.search(table(queries, QUERIES), 5), brute_force(docs, queries, 5))

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tallyloom.llm import jobs
-from tallyloom.llm.whitening import fit_whitening, solve_triangular
-from tests.support import run_sql, write_table
+from tallyloom.llm.whitening import Whitening, fit_whitening, solve_triangular
+from tests.support import assert_rows, run_sql, write_table
 
 VECTORS = "vec_id bigint, vector array<double>"
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
@@ -88,3 +88,18 @@ def test_the_job_against_a_dense_decomposition(spark, rough):
     expected, whitened = centred @ axes[:32].T / sizes[:32] * math.sqrt(n), columns["whitened"].to_numpy()
     assert whitened == pytest.approx(expected * np.sign((expected * whitened).sum(axis=0)), abs=1e-8)
     assert result.identity_error.nunique() == 1 and result.identity_error[0] < 1e-12
+
+
+def test_later_vectors_are_mapped_by_the_stored_model(spark, tmp_path):
+    corners = [[12.0, 4.0], [8.0, 4.0], [12.0, 2.0], [8.0, 2.0]]
+    data_dir = write_table(tmp_path, "embeddings", EMBEDDINGS, enumerate(corners))
+    assert_rows(jobs.fit_embedding_whitening(spark, data_dir, f"{tmp_path}/model"), [(1, 4.0, 0.8), (2, 1.0, 0.2)])
+    write_table(tmp_path, "later", EMBEDDINGS, [(7, [16.0, 1.0]), (8, None), (9, [1.0])])
+    whitened = jobs.whiten_embeddings(spark, f"{tmp_path}/model", f"{tmp_path}/later.parquet")
+    assert_rows(whitened, [(7, [3.0, -2.0]), (8, None), (9, None)])
+
+
+def test_a_model_of_no_rows_can_be_stored(spark, table, tmp_path):
+    fit_whitening(table([], VECTORS)).save(spark, str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+    assert (loaded.n_rows, loaded.axes.shape) == (0, (0, 0))
