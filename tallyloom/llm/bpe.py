@@ -8,10 +8,10 @@ import base64
 import heapq
 import json
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import cycle, islice, repeat
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +32,9 @@ BLOCK_BYTES = 1 << 20
 KNOWN_WORD_BYTES = 32 << 20
 LONGEST_FOLDED_WORD = 256
 
-_BUCKET_MULTIPLIER = 40_503
+# Two of the primes of XXH32, one for each table of the rank map.
+_SLOT_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77)
+_MAX_EVICTIONS = 500
 _POSITION_BITS = 8
 _BLOCK_SCHEMA = (
     "doc_ids array<bigint>, n_words array<bigint>, n_lists array<int>, lists array<array<bigint>>, "
@@ -63,19 +65,32 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _merge_map(vocabulary: Vocabulary, n_buckets: int) -> Column:
-    """The rank of every two tokens that form a token, as a literal.
+def _merges(ranks: Mapping[bytes, int]) -> Iterator[tuple[int, int, int]]:
+    """The ids of every two tokens that form a token, and its rank."""
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                yield ranks[token[:cut]], ranks[token[cut:]], rank
+
 
-    Spark searches a map entry by entry, so this one is an array of tiny maps. Both ids choose the map, and since that
-    and the right id imply the left one, the right id alone is the key.
+def _rank_map(ranks: Mapping[bytes, int], id_bits: int) -> tuple[list[list[int | None]], int]:
+    """The merges as two cuckoo hash tables (Pagh and Rodler, 2004), and ``id_bits``, raised until they fit.
+
+    Spark searches its own maps entry by entry, and keeps several objects for each in every copy of the plan. Here an
+    entry is one number. Both ids choose a slot in either table, and since that and the right id imply the left one,
+    the entry holds just the right id above the rank.
     """
-    ranks, buckets = vocabulary.ranks, [None] * n_buckets
-    for token, rank in ranks.items():
-        for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
-            if left is not None and right is not None:
-                bucket = (left ^ right * _BUCKET_MULTIPLIER) % n_buckets
-                buckets[bucket] = (buckets[bucket] or {}) | {right: rank}
-    return _literal(buckets, "array<map<string, bigint>>")
+    size = 1 << id_bits
+    tables = [[None] * size for _ in _SLOT_MULTIPLIERS]
+    for merge in _merges(ranks):
+        for table, multiplier in islice(cycle(zip(tables, _SLOT_MULTIPLIERS)), _MAX_EVICTIONS):
+            slot = (merge[0] ^ merge[1] * multiplier) % size
+            merge, table[slot] = table[slot], merge
+            if merge is None:
+                break
+        else:
+            return _rank_map(ranks, id_bits + 1)
+    return [[merge and merge[1] << id_bits | merge[2] for merge in table] for table in tables], id_bits
 
 
 def _fold_merges(word: Column, merges: Column, id_bits: int) -> Column:
@@ -93,8 +108,10 @@ def _fold_merges(word: Column, merges: Column, id_bits: int) -> Column:
         return piece.bitwiseAND(without_rank - id_mask)
 
     def rated(piece: Column, next_id: Column) -> Column:
-        bucket = piece.bitwiseXOR(next_id * _BUCKET_MULTIPLIER).bitwiseAND(id_mask).cast("int")
-        return F.shiftleft(F.coalesce(merges[bucket][next_id.cast("string")], id_mask), rank_shift).bitwiseOR(piece)
+        """The entry of any other pair keeps a bit above the rank, and so loses even to "no merge"."""
+        slots = [piece.bitwiseXOR(next_id * own).bitwiseAND(id_mask).cast("int") for own in _SLOT_MULTIPLIERS]
+        ranks = [merges[side][slot].bitwiseXOR(F.shiftleft(next_id, id_bits)) for side, slot in enumerate(slots)]
+        return F.shiftleft(F.least(*ranks, id_mask), rank_shift).bitwiseOR(piece)
 
     def merge(pieces: Column, best: Column, second: Column) -> Column:
         """Join ``best`` with the piece at the index ``second``, and rate the result and the piece before it anew."""
@@ -122,9 +139,9 @@ def _fold_merges(word: Column, merges: Column, id_bits: int) -> Column:
 
 def merge_words(words: ColumnLike, vocabulary: Vocabulary) -> Column:
     """The token ids of each word in an array. A word is given as the ids of its 1 to ``LONGEST_FOLDED_WORD`` bytes."""
-    id_bits = (max(vocabulary.ranks.values()) + 1).bit_length() + 1
+    tables, id_bits = _rank_map(vocabulary.ranks, (max(vocabulary.ranks.values()) + 1).bit_length() + 1)
     return let(
-        _merge_map(vocabulary, 1 << id_bits),
+        _literal(tables, "array<array<bigint>>"),
         lambda merges: F.transform(words, lambda word: _fold_merges(word, merges, id_bits)),
     )
 
