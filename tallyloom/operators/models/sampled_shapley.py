@@ -6,12 +6,13 @@ changed. The draws are weighted so that they reproduce how the *whole* backgroun
 which removes most of the noise. Rows whose standard error is still too large start over with more draws.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ STANDARD_ERROR = 0.008
 _FIRST_DRAWS_PER_CONTROL = 8
 _GROWTH = 4
 _PREDICTIONS_PER_TASK = 1 << 24
+_PREDICTIONS_PER_STEP = 1 << 14
 
 
 class Classifier(Protocol):
@@ -80,13 +82,37 @@ class _Draws(NamedTuple):
         return values + gap / values.shape[1], np.hypot(np.linalg.norm(noise * self.weights / unpulled, axis=-1), gap)
 
 
+def _array_predictor(classifier: Classifier, label: int) -> Callable[[np.ndarray], np.ndarray] | None:
+    """The label's probability for each column of a matrix, if the model can predict without a Spark row for each."""
+    if not isinstance(classifier, LogisticRegressionModel):
+        return None
+    weights, intercepts = classifier.coefficientMatrix.toArray(), classifier.interceptVector.toArray()
+    if len(weights) < classifier.numClasses:
+        weights, intercepts = np.vstack([np.zeros_like(weights), weights]), np.append(0, intercepts)
+    if not (0 <= label < len(weights) and np.isfinite(intercepts).all()):
+        return None
+
+    def predict(columns: np.ndarray) -> np.ndarray:
+        odds = weights @ columns
+        odds += intercepts[:, None]
+        odds -= odds.max(axis=0)
+        np.exp(odds, out=odds)
+        return odds[label] / odds.sum(axis=0)
+
+    return predict
+
+
+def _dealt(rows: DataFrame, overrides: np.ndarray) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession, rows.count() * len(overrides), _PREDICTIONS_PER_TASK), "id")
+
+
 def _predictions(rows: DataFrame, overrides: np.ndarray, classifier: Classifier, label: int) -> DataFrame:
     """Per ``id``, the list ``p`` of the label's probabilities under each line of overrides. NaN overrides nothing."""
     spark, n_features = rows.sparkSession, overrides.shape[1]
     lines = [{"line": at, "values": own} for at, own in enumerate(overrides)]
     plan = small_table(spark, [[lines]], "lines array<struct<line int, values array<double>>>")
     mixed = F.array(*[F.nanvl(F.col("values")[at], F.col("vector")[at]) for at in range(n_features)])
-    by_id = rows.repartition(task_count(spark, rows.count() * len(overrides), _PREDICTIONS_PER_TASK), "id")
+    by_id = _dealt(rows, overrides)
     inputs = attach(by_id, plan).select("id", "vector", F.inline("lines")).select("id", "line", mixed.alias("vector"))
     scored = classifier.transform(with_features(inputs))
     is_list = isinstance(scored.schema["probability"].dataType, ArrayType)
@@ -94,13 +120,32 @@ def _predictions(rows: DataFrame, overrides: np.ndarray, classifier: Classifier,
     return scored.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("line", p.alias("p"))))["p"].alias("p"))
 
 
-def _estimates(predictions: DataFrame, draws: _Draws) -> DataFrame:
-    @F.arrow_udf("values array<double>, errors array<double>")
-    def estimate(p: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([*map(from_matrix, draws.estimate(to_matrix(p)))], ["values", "errors"])
+def _estimates(rows: DataFrame, overrides: np.ndarray, classifier: Classifier, label: int, draws: _Draws) -> DataFrame:
+    """Per ``id``, its ``probability`` and its features' ``values`` and ``errors``."""
+    predict = _array_predictor(classifier, label)
+    schema = "probability double, values array<double>, errors array<double>"
+
+    def estimate(predictions: np.ndarray) -> pa.Array:
+        columns = [predictions[:, 0].copy(), *map(from_matrix, draws.estimate(predictions))]
+        return pa.StructArray.from_arrays(columns, ["probability", "values", "errors"])
+
+    @F.arrow_udf(schema)
+    def from_predictions(p: pa.Array) -> pa.Array:
+        return estimate(to_matrix(p))
+
+    @F.arrow_udf(schema)
+    def from_vectors(vectors: pa.Array) -> pa.Array:
+        lines, size, found = overrides.T.copy()[:, None], _PREDICTIONS_PER_STEP // len(overrides) + 1, []
+        for step in np.split(to_matrix(vectors), range(size, len(vectors), size)):
+            mixed = np.where(np.isnan(lines), step.T.copy()[:, :, None], lines)
+            found.append(estimate(predict(mixed.reshape(len(mixed), -1)).reshape(len(step), -1)))
+        return pa.concat_arrays(found)
 
-    estimated = predictions.select("id", F.col("p")[0].alias("probability"), estimate("p").alias("estimate"))
-    return as_table(estimated.select("id", "probability", "estimate.*"))
+    if predict:
+        inputs, found = _dealt(rows, overrides), from_vectors("vector")
+    else:
+        inputs, found = _predictions(rows, overrides, classifier, label), from_predictions("p")
+    return as_table(inputs.select("id", found.alias("estimate")).select("id", "estimate.*"))
 
 
 def sampled_shapley_values(
@@ -135,7 +180,7 @@ def sampled_shapley_values(
     while not rows.isEmpty():
         draws = _Draws.calibrated(drawn(controls, "p", n_draws), means, seed)
         overrides = draws.overrides(drawn(background, "vector", n_draws))
-        estimates = _estimates(_predictions(rows, overrides, classifier, label), draws)
+        estimates = _estimates(rows, overrides, classifier, label, draws)
         is_unsure = F.nanvl(F.array_max("errors"), F.lit(0.0)) > standard_error
         settled.append(estimates.where(~is_unsure))
         rows, n_draws = materialize(rows.join(estimates.where(is_unsure), "id", "left_semi")), n_draws * _GROWTH

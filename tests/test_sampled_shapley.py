@@ -5,8 +5,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 
+from tallyloom.operators.models.classification import with_features
 from tallyloom.operators.models.sampled_shapley import sampled_shapley_values
 from tallyloom.plans import nutrients
 from tallyloom.sources.schemas import NUTRIENT_FILE, NUTRIENTS
@@ -66,3 +69,16 @@ def test_a_class_that_the_model_lacks_has_probability_zero(spark, tmp_path):
     schema = f"recipe_id bigint, category string, {NUTRIENT_FILE}"
     found = nutrients.category_shapley(spark, write_table(tmp_path, "recipes", schema, [(1, "soup", *[1.0] * 6)]))
     assert_rows(found, [(1, feature, 0.0, 0.0, 0.0) for feature in NUTRIENTS])
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_a_logistic_model_gives_the_same_values_without_a_row_per_prediction(table, monkeypatch, n_classes):
+    points = table(enumerate(np.random.default_rng(1).random((60, 3)).tolist()), POINTS)
+    examples = points.selectExpr("*", f"floor(vector[0] * {n_classes}) AS label")
+    model = LogisticRegression(regParam=0.1, maxIter=3).fit(with_features(examples))
+    expected = sampled_shapley_values(PipelineModel([model]), 1, points, points, "abc").collect()
+
+    sizes, transform = [], model.transform
+    monkeypatch.setattr(model, "transform", lambda rows: sizes.append(rows.count()) or transform(rows))
+    assert_rows(sampled_shapley_values(model, 1, points, points, "abc"), expected)
+    assert sum(sizes) <= 4 * 60
