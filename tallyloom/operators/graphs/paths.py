@@ -11,16 +11,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import materialize, task_count
+from tallyloom.execution import as_table, materialize, task_count
 from tallyloom.functions.numbers import repeatable
+from tallyloom.functions.vectors import total
 from tallyloom.operators.batches import expand_rows
 from tallyloom.operators.graphs.frontiers import FrontierSearch
+from tallyloom.operators.graphs.meetings import PairSearch
 from tallyloom.operators.graphs.packed import PackedGraph, component_labels, pack
 from tallyloom.operators.graphs.structure import degrees, node_type, split_by_size, with_ends
+from tallyloom.operators.ordering import number_rows
 from tallyloom.operators.sampling import draw
 
 MAX_PACKED_EDGES = 2_000_000
 FIRST_SOURCE_SAMPLE = 512
+# Joins handle a row per source and edge, so larger graphs are sampled by pairs of nodes.
+MAX_SWEPT_EDGES = 16_384
+_MAX_PAIR_GROWTH = 256
 # Sampling goes on until an allowed error is this many standard errors.
 STANDARD_ERRORS = 4.5
 _MIN_SOURCES_PER_SHARE = 64
@@ -127,16 +133,55 @@ def _sources_needed(totals: DataFrame, drawn: int, n_linked: int, error: float,
     return unlimited / (1 + unlimited / n_linked)
 
 
+def _random_pairs(numbered: DataFrame, n_linked: int, numbers: range, seed: int) -> DataFrame:
+    """Two different nodes for each ``pair`` number, all pairs being equally likely."""
+    first = F.floor(draw(["id", F.lit(0)], seed) * n_linked)
+    second = (first + 1 + F.floor(draw(["id", F.lit(1)], seed) * (n_linked - 1))) % n_linked
+    drawn = numbered.sparkSession.range(numbers.start, numbers.stop).select("id", F.explode(F.array(first, second)))
+    ends = drawn.toDF("pair", "number").join(numbered, "number").groupBy("pair")
+    both = ends.agg(F.sort_array(F.collect_list(F.struct("node", "degree"))).alias("both"))
+    return both.selectExpr("pair", "both.node AS ends", "both.degree AS degrees")
+
+
+def _mean_pair_shares(
+    edges: DataFrame, nodes: DataFrame, n_linked: int, error: float, total_error: float, seed: int
+) -> DataFrame | None:
+    """Each ``node``'s mean ``share`` of the shortest paths between random pairs (Riondato and Kornaropoulos, 2016).
+
+    A share's variance is at most 1/4, which gives the pairs that ``error`` needs. More are drawn while the sum is too
+    uncertain. The result is None if too few pairs have anybody between them, as where all components are tiny.
+    """
+    search, numbered = PairSearch(edges, nodes), as_table(number_rows(nodes, ["node"], "number", start=0))
+    found, drawn, wanted = None, 0, (fewest := math.ceil((STANDARD_ERRORS / error) ** 2 / 4))
+    while wanted <= _MAX_PAIR_GROWTH * fewest:
+        more = as_table(search.inner_nodes(_random_pairs(numbered, n_linked, range(drawn, wanted), seed)))
+        found, drawn = more if found is None else found.union(more), wanted
+        passed = F.round(total("shares"))
+        mean, square = found.agg(F.sum(passed) / drawn, F.sum(passed * passed) / drawn).first()
+        needed = (STANDARD_ERRORS / total_error) ** 2 * (square / mean**2 - 1) if mean else _MAX_PAIR_GROWTH * drawn
+        if needed <= drawn:
+            shares = found.select(F.inline(F.arrays_zip("nodes", "shares")).alias("node", "share"))
+            return shares.groupBy("node").agg((repeatable(F.sum("share"), decimals=6) / drawn).alias("share"))
+        wanted = math.ceil(1.2 * needed)
+    return None
+
+
 def sampled_betweenness(
     edges: DataFrame, n_nodes: int, error: float, total_error: float, seed: int, max_packed: int = MAX_PACKED_EDGES
 ) -> DataFrame:
-    """Estimate the normalised ``betweenness`` of each ``node`` of one graph from random sources.
+    """Estimate the normalised ``betweenness`` of each ``node`` of one graph from random sources or pairs.
 
     The sample grows until, judging by its own variance, every value is within ``error`` and their sum
-    within the share ``total_error``. That takes a number of sources that does not grow with the graph.
+    within the share ``total_error``. That takes a number of sources that does not grow with the graph. Each of them
+    visits all of it, though, so a large graph that is not packed is sampled by pairs, to the same errors.
     """
-    nodes = materialize(degrees(edges))
+    nodes = as_table(degrees(edges))
     n_linked = nodes.count()
+    if edges.count() > max(max_packed, MAX_SWEPT_EDGES):
+        if (shares := _mean_pair_shares(edges, nodes, n_linked, error, total_error, seed)) is not None:
+            scale = n_linked * (n_linked - 1) / ((n_nodes - 1) * (n_nodes - 2))
+            betweenness = (F.zeroifnull("share") * scale).alias("betweenness")
+            return nodes.join(shares, "node", "left").select("node", betweenness)
     turn = draw(["node"], seed) * n_linked
     totals, covered, wanted = None, 0, FIRST_SOURCE_SAMPLE
     while covered < wanted:

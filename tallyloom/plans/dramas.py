@@ -124,7 +124,7 @@ def costar_centralities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def costar_betweenness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Betweenness in the co-star network, estimated from as many random sources as its error bounds need.
+    """Betweenness in the co-star network, estimated from as many random searches as its error bounds need.
 
     The network grows with the data, so it is searched by joins at every size and never packed into a row.
     """

@@ -182,3 +182,15 @@ def test_sampled_betweenness_keeps_its_error_bounds(spark, rough, costars):
     assert not values[(costars.degree < 2) | (costars.clustering == 1)].any()
     for at in np.argsort(-costars.degree)[:40]:
         assert values[at] == pytest.approx(costars.dependency(at) / pairs, abs=0.02)
+
+
+def test_a_large_graph_is_sampled_by_pairs_without_searching_all_of_it(table, monkeypatch):
+    monkeypatch.setattr(paths, "MAX_SWEPT_EDGES", 10)
+    monkeypatch.delattr(paths, "path_totals")
+    pairs = [*SMALL_GRAPHS[1], "ef", "eg", "fh", "gh", "fg"]
+    network, edges = Network({tuple(pair) for pair in pairs}), table([(0, *pair) for pair in pairs], EDGES)
+    found = dict(paths.sampled_betweenness(edges, network.n, 0.04, 0.1, seed=7, max_packed=0).collect())
+    exact = np.array([network.dependency(at) for at in range(network.n)]) / ((network.n - 1) * (network.n - 2))
+    values = np.array([found[node] for node in network.nodes])
+    assert values == pytest.approx(exact, abs=0.04) and values.sum() == pytest.approx(exact.sum(), rel=0.1)
+    assert list(values == 0) == list(exact == 0)
