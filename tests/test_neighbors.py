@@ -121,3 +121,11 @@ def test_common_features_are_not_multiplied_out(spark, monkeypatch, common_featu
     vectors = sparse_vectors(spark, matrix)
     assert_rows(similarity.most_similar(vectors, vectors, 3), best_of_all_pairs(matrix, matrix, 3))
     assert 0 < n_products.value < common_features * n * n / 10
+
+
+def test_a_query_travels_once_to_a_district_however_many_cells_it_visits():
+    pivots, vectors = np.split(np.random.default_rng(8).normal(size=(150, 64)), [130])
+    block = neighbors._Block((0, 0, 0), np.arange(20), np.zeros(20, int), vectors, None)
+    parcels = list(neighbors._routes(block, None, pivots, distances.EUCLIDEAN, 5, None))
+    assert [district for (district,), *_ in parcels] == [0, 1, 2]
+    assert list(sum(np.bitwise_count(cells.view(np.uint64)) for _, _, (cells,), *_ in parcels)) == [130] * 20
