@@ -24,7 +24,8 @@ from tallyloom.operators.ordering import running_sums
 MAX_BINS = 256
 
 _LEAST_GAIN = 1e-6
-_ROUNDS_PER_CHECKPOINT = 8
+# Every pass walks all trees grown since the margins were stored. With many rows that costs more than storing them.
+_ROUNDS_PER_CHECKPOINT, _ROUNDS_PER_LARGE_CHECKPOINT = 8, 2
 _LEAST_CELLS_PER_TASK, _MOST_CELLS_PER_TASK = 1 << 18, 1 << 26
 _BLOCKS = "bins binary, labels binary, margins binary"
 
@@ -58,11 +59,11 @@ class Grove(NamedTuple):
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """Per row and class, the node at which the row ends."""
-        starts = np.arange(len(bins))[:, None] * bins.shape[1]
-        nodes = np.tile(np.arange(self.n_classes), (len(bins), 1))
+        starts, nodes = np.arange(len(bins)) * bins.shape[1], np.arange(self.n_classes)[:, None]
+        last_left = self.last_left.clip(max=MAX_BINS - 1).astype(np.uint8)
         for _ in range(self.depth):
-            nodes = self.left[nodes] + (bins.take(starts + self.feature[nodes]) > self.last_left[nodes])
-        return nodes
+            nodes = self.left.take(nodes) + (bins.take(starts + self.feature.take(nodes)) > last_left.take(nodes))
+        return np.ascontiguousarray(np.broadcast_to(nodes, (self.n_classes, len(bins))).T)
 
     def with_leaves(self, values: np.ndarray) -> "Grove":
         """A copy with more nodes at the end, which nothing leads to yet."""
@@ -206,9 +207,10 @@ def fit_boosted_trees(examples: DataFrame, n_classes: int, settings: Boosting =
     rows = examples.select("vector", "label").repartition(tasks)
     blocks, groves = rows.mapInArrow(partial(_first_blocks, edges, n_classes), _BLOCKS), []
     grid, n_bins = 2.0 ** (n_rows.bit_length() - 52), max(map(len, edges)) + 1
+    interval = _ROUNDS_PER_LARGE_CHECKPOINT if n_cells > tasks * _LEAST_CELLS_PER_TASK else _ROUNDS_PER_CHECKPOINT
     while len(groves) < settings.rounds:
         add_up, pending = BatchSums(blocks := materialize(blocks)), ()
-        for _ in range(min(_ROUNDS_PER_CHECKPOINT, settings.rounds - len(groves))):
+        for _ in range(min(interval, settings.rounds - len(groves))):
             pending += (_grow(add_up, partial(_histograms, pending, grid, n_bins), n_classes, settings),)
         blocks = blocks.mapInArrow(partial(_later_blocks, pending), _BLOCKS)
         groves += pending

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyloom.operators.models import boosting
 from tallyloom.operators.models.boosting import Boosting, bin_edges, fit_boosted_trees
 from tallyloom.plans import nutrients
 from tallyloom.sources.schemas import NUTRIENT_FILE, NUTRIENTS
@@ -87,3 +88,16 @@ def test_fewer_than_two_categories_need_no_trees(spark, tmp_path, category, spli
     schema = f"recipe_id bigint, category string, {NUTRIENT_FILE}"
     folder = write_table(tmp_path, "recipes", schema, [(1, category, *[1.0] * 6)])
     assert_rows(nutrients.category_boosted_trees(spark, folder), [(1, category, split, category, probabilities, None)])
+
+
+def test_passes_over_many_rows_walk_few_earlier_trees_and_give_the_same_model(table, monkeypatch):
+    points, settings = np.random.default_rng(5).random((80, 2)), Boosting(rounds=4, depth=1)
+    examples = table(zip(points.tolist(), (points.sum(axis=1) > 1).astype(int).tolist()), EXAMPLES)
+    expected = fit_boosted_trees(examples, 2, settings)
+
+    walked, grow = [], boosting._grow
+    monkeypatch.setattr(boosting, "_LEAST_CELLS_PER_TASK", 1)
+    monkeypatch.setattr(boosting, "_grow", lambda *own: walked.append(len(own[1].args[0])) or grow(*own))
+    found = fit_boosted_trees(examples, 2, settings)
+    assert walked == [0, 1, 0, 1]
+    assert all(np.array_equal(a.value, b.value) for a, b in zip(found.groves, expected.groves, strict=True))
