@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -17,6 +18,7 @@ from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import running_sums
 
 _CODE_POINTS = 0x110000
+_BYTES_PER_STEP = 1 << 19
 
 
 def corpus_pieces(documents: DataFrame, key: str, text: str, train_share: Fraction) -> DataFrame:
@@ -42,14 +44,22 @@ def _code_points(texts: pa.Array) -> np.ndarray:
     return np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.int32)
 
 
-def alphabet(pieces: DataFrame) -> list[int]:
-    """The distinct code points in ascending order. Unicode bounds their number."""
+def _in_steps(texts: pa.Array) -> Iterator[pa.Array]:
+    """Stretches of few bytes, since decoding and counting take over ten times the memory of the texts."""
+    starts = np.unique(np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_PER_STEP, return_index=True)[1]
+    return (texts[start:end] for start, end in zip(starts, [*starts[1:], len(texts)]))
+
 
-    def seen(batches: Batches) -> Batches:
-        for batch in batches:
-            yield pa.record_batch({"code": np.flatnonzero(np.bincount(_code_points(batch["text"])))})
+def _seen_codes(batches: Batches) -> Batches:
+    is_seen = np.zeros(_CODE_POINTS, bool)
+    for texts in (step for batch in batches for step in _in_steps(batch["text"])):
+        is_seen[_code_points(texts)] = True
+    yield pa.record_batch({"code": np.flatnonzero(is_seen)})
 
-    return sorted(code for (code,) in pieces.select("text").mapInArrow(seen, "code bigint").distinct().collect())
+
+def alphabet(pieces: DataFrame) -> list[int]:
+    """The distinct code points in ascending order. Unicode bounds their number."""
+    return sorted(code for (code,) in pieces.select("text").mapInArrow(_seen_codes, "code bigint").distinct().collect())
 
 
 def encode_characters(text: ColumnLike, codes: list[int]) -> Column:

@@ -1,8 +1,10 @@
 """Hand-computed cases for term weights, retrieval scores, sentiment and training inputs."""
 
 import math
+import tracemalloc
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,12 @@ def test_sentence_pairs_are_filtered_encoded_and_can_swap_sides(spark, tmp_path)
             (1, 3, "ou il", "it it", [6, 2, 1], [2, 2, 1]),
         ],
     )
+
+
+def test_the_alphabet_of_a_large_batch_takes_less_memory_than_the_batch():
+    batch = pa.record_batch({"text": ["abc " * 1000] * 4000 + ["", "é"]})
+    tracemalloc.start()
+    (found,) = characters._seen_codes(iter([batch]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["code"].to_pylist() == sorted(map(ord, "abc é")) and peak < batch.nbytes
