@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.session import build_session
 from tallyloom.sources.tables import small_table
+from tests.costs import shuffles
 from tests.support import given_tables, roughen
 
 
@@ -48,3 +49,14 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 def many_partitions(configure: Callable[[str, str], None]) -> None:
     """Keeps small shuffles in several partitions, as they are on a cluster."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def shuffled(spark: SparkSession, configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> list[set]:
+    """Gathers the columns of every shuffle behind a stored result. Nothing is broadcast just for being small."""
+    found, frame = [], type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(frame, "write", property(lambda df: found.extend(shuffles(df)) or write(df)))
+    monkeypatch.setattr(frame, "checkpoint", lambda df: found.extend(shuffles(df)) or checkpoint(df))
+    return found
