@@ -1,52 +1,118 @@
-"""Eigenvector centrality by power iteration: from all ones, add the neighbours' values and scale to length 1."""
+"""Eigenvector centrality by power iteration: from all ones, add the neighbours' values and scale to length 1.
+
+The steps apply a polynomial of the adjacency matrix to the ones. Large graphs take them in the basis of Lanczos, in
+which that matrix is tridiagonal and tiny (Druskin and Knizhnerman, 1989). With one basis vector more than there are
+steps this is exact, and far fewer, each costing one product with the whole graph, give the same up to rounding.
+"""
 
 from collections.abc import Iterator
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import as_table, materialize, spread_by, task_count
+from tallyloom.execution import as_table, released, spread_by, task_count
 from tallyloom.operators.batches import expand_rows
+from tallyloom.operators.graphs.adjacency import Adjacency
 from tallyloom.operators.graphs.packed import PackedGraph, pack
-from tallyloom.operators.graphs.structure import arcs, degrees, node_type, split_by_size
+from tallyloom.operators.graphs.structure import node_type, split_by_size
+from tallyloom.sources.tables import small_table
 
 MAX_TASK_EDGES = 100_000
-_STEPS_PER_CHECKPOINT = 5
 _EDGES_PER_TASK = 2_000_000
 _NEIGHBORS_PER_ROW = 10_000
+_ROUNDING = 1e-13
+# The basis is complete once a further vector moves the result by this share of the tolerance.
+_MARGIN = 1e-3
+_BASIS = "vector binary, image binary, products binary"
+
+
+class _Layout(NamedTuple):
+    """How many blocks there are, and before which node number each graph ends."""
+
+    n_blocks: int
+    ends: np.ndarray
+
+    def numbers(self, block: int) -> np.ndarray:
+        return np.arange(block, self.ends[-1], self.n_blocks)
+
+    def graphs(self, block: int) -> np.ndarray:
+        return self.ends.searchsorted(self.numbers(block), "right")
+
+    def first_vector(self, row: dict) -> tuple[np.ndarray, np.ndarray]:
+        ones = np.diff(self.ends, prepend=0)[self.graphs(row["to"])] ** -0.5
+        return ones, np.zeros(len(ones))
+
+    def next_vector(self, along: np.ndarray, across: np.ndarray, row: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The part of the last image that is new, at length 1, and what its own image will repeat of the basis."""
+        graphs, vector, image = self.graphs(row["to"]), np.frombuffer(row["vector"]), np.frombuffer(row["image"])
+        return (image - along[graphs] * vector) / np.where(across, across, np.inf)[graphs], -across[graphs] * vector
 
+    def measured(self, block: int, vector: np.ndarray, image: np.ndarray) -> dict:
+        graphs, factors = self.graphs(block), [(vector, vector), (vector, image), (image, image)]
+        products = np.array([np.bincount(graphs, left * right, len(self.ends)) for left, right in factors])
+        return {"vector": vector.tobytes(), "image": image.tobytes(), "products": products.tobytes()}
 
-def _neighbor_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node's neighbours and the node itself as ``targets``; a hub's are spread over several rows."""
-    links = arcs(edges).unionByName(nodes.select("graph", "node", F.col("node").alias("neighbor")))
-    row = F.pmod(F.xxhash64("neighbor"), F.ceil(F.col("degree") / _NEIGHBORS_PER_ROW))
-    by_row = links.join(nodes, ["graph", "node"]).groupBy("graph", "node", row)
-    return by_row.agg(F.collect_list("neighbor").alias("targets")).select("graph", "node", "targets")
+
+def _iterated(diagonal: np.ndarray, beside: np.ndarray, steps: int) -> np.ndarray:
+    """The power iteration on the tridiagonal matrix of each graph, as a column of factors for its basis vectors."""
+    mixes = np.zeros(diagonal.shape)
+    mixes[0] = 1
+    for _ in range(steps):
+        before, mixes = mixes, mixes * (1 + diagonal)
+        mixes[1:] += beside * before[:-1]
+        mixes[:-1] += beside * before[1:]
+        mixes /= np.linalg.norm(mixes, axis=0)
+    return mixes
+
+
+def _basis(matrix: Adjacency, layout: _Layout, steps: int, tolerance: float) -> tuple[DataFrame, np.ndarray]:
+    """The blocks of the basis vectors, which are numbered by ``place``, and their factors in the result."""
+    blocks = zip(range(min(layout.n_blocks, layout.ends[-1])))
+    stored, prepare = small_table(matrix.nodes.sparkSession, blocks, "to int"), layout.first_vector
+    basis, diagonal, beside, mixes = [], [], [], np.zeros((0, len(layout.ends)))
+    for place in range(steps + 1):
+        stored = matrix.multiply_add(stored, prepare, layout.measured, _BASIS)
+        basis.append(stored.select("to", F.lit(place).alias("place"), "vector"))
+        by_block = sorted(stored.select("to", "products").collect())
+        square, overlap, image_square = sum(np.frombuffer(row.products) for row in by_block).reshape(3, -1)
+        diagonal.append(overlap / np.where(square, square, 1))
+        rest = image_square - diagonal[-1] * overlap
+        beside.append(np.sqrt(np.where(rest > _ROUNDING * (1 + image_square), rest, 0)))
+        before, mixes = np.pad(mixes, [(0, 1), (0, 0)]), _iterated(np.array(diagonal), np.array(beside)[:-1], steps)
+        is_settled = np.linalg.norm(mixes - before, axis=0) < max(_MARGIN * tolerance, _ROUNDING)
+        if (is_settled | (beside[-1] == 0)).all():
+            break
+        prepare = partial(layout.next_vector, diagonal[-1], beside[-1])
+    return reduce(DataFrame.union, basis), mixes
 
 
 def iterate_by_joins(edges: DataFrame, steps: int, tolerance: float = 0.0) -> DataFrame:
-    """``graph, node, eigenvector`` with one join and one sum per step. The values are scaled and stored every few.
+    """``graph, node, eigenvector`` after all ``steps``, for graphs of any size. The driver sees a few sums per graph.
 
-    With a ``tolerance`` it ends once the remaining steps, at the current pace, would change no value by that much.
+    A ``tolerance`` for the values lets it do with fewer products.
     """
-    key, value, nodes = ["graph", "node"], F.col("value"), as_table(degrees(edges))
-    # A step multiplies its input, so the parallelism is fixed here and not left to the size of the values.
-    tasks = task_count(edges.sparkSession, edges.count(), _EDGES_PER_TASK)
-    lists = materialize(_neighbor_lists(edges, nodes)).repartition(tasks, *key)
-    values = nodes.select(*key, F.lit(1.0).alias("value"))
-    while steps > 0:
-        before = values.withColumnRenamed("value", "before")
-        for _ in range(min(steps, _STEPS_PER_CHECKPOINT)):
-            passed_on = lists.join(values.hint("shuffle_hash"), key).withColumn("node", F.explode("targets"))
-            values, steps = passed_on.groupBy(key).agg(F.sum(value).alias("value")), steps - 1
-        values = materialize(values)
-        lengths = as_table(values.groupBy("graph").agg(F.sqrt(F.sum(value * value)).alias("length")))
-        values = values.join(lengths, "graph").selectExpr(*key, "value / length AS value")
-        pace = F.abs(value - F.col("before")) / _STEPS_PER_CHECKPOINT
-        if tolerance and values.join(before, key).where(pace * steps > tolerance).isEmpty():
-            break
-    return values.withColumnRenamed("value", "eigenvector")
+    matrix = Adjacency(edges, task_count(edges.sparkSession, edges.count(), _EDGES_PER_TASK), _NEIGHBORS_PER_ROW)
+    ends = np.sort([last + 1 for _, last in matrix.nodes.groupBy("graph").max("number").collect()])
+    if not len(ends):
+        return matrix.nodes.select("graph", "node", F.lit(0.0).alias("eigenvector"))
+    layout = _Layout(matrix.n_blocks, ends)
+    basis, mixes = _basis(matrix, layout, steps, tolerance)
+
+    def mixed(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graphs = layout.graphs(block := key[0].as_py())
+        rows = (row for batch in batches for row in zip(batch["place"], batch["vector"]))
+        values = sum(mixes[place.as_py()][graphs] * np.frombuffer(vector.as_buffer()) for place, vector in rows)
+        yield pa.record_batch({"number": layout.numbers(block), "value": values.clip(min=0)})
+
+    by_block, value = basis.repartitionById(layout.n_blocks, "to").groupBy("to"), F.col("value")
+    numbered = by_block.applyInArrow(mixed, "number bigint, value double")
+    values = released(as_table, numbered.join(matrix.nodes, "number"))
+    lengths = values.groupBy("graph").agg(F.sqrt(F.sum(value * value)).alias("length"))
+    return values.join(F.broadcast(lengths), "graph").selectExpr("graph", "node", "value / length AS eigenvector")
 
 
 def eigenvector_centrality(edges: DataFrame, steps: int, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:

@@ -1,7 +1,6 @@
 """Television series: estimated costs, keyword features and the network of people who act together."""
 
 import itertools
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -114,8 +113,8 @@ def _costars(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def costar_centralities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree, triangles, clustering and eigenvector centrality of everyone in the co-star network."""
     nodes, edges = _costars(spark, data_dir)
-    iterate = partial(iterate_by_joins, edges, EIGENVECTOR_STEPS, EIGENVECTOR_TOLERANCE)
-    influence, local = concurrently(spark, [iterate, lambda: materialize(local_measures(edges))])
+    influence = iterate_by_joins(edges, EIGENVECTOR_STEPS, EIGENVECTOR_TOLERANCE)
+    local = materialize(local_measures(edges))
     # Linked people at least double their value in every step, so the others keep a share only if nobody is linked.
     unlinked = F.pow(F.lit(nodes.count()), -0.5) if edges.isEmpty() else F.lit(0.0)
     eigenvector = zero_below(F.coalesce("eigenvector", unlinked), 1e-9).alias("eigenvector")
