@@ -8,6 +8,7 @@ linked, and the sketches pass through the groups, so not even the links are ever
 import math
 from functools import partial
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,28 @@ REGISTER_BITS = 10
 
 _HOPS_PER_CHECKPOINT = 3
 _SKETCHES_PER_STEP = 256
-# A panel has the sketches, which of them count exactly, the estimates at the start and now, the summed distances,
-# the number of hops taken, and whether the last one changed a sketch.
-_UNION = Hop(itemgetter(0), lambda _, sketches: sketches.max(axis=1), np.maximum)
+
+
+class _Reach(NamedTuple):
+    """The fields of a panel. A leaf is in a single group, and a sketch's height is the sum of its registers."""
+
+    sketches: np.ndarray
+    is_exact: np.ndarray
+    is_leaf: np.ndarray
+    heights: np.ndarray
+    first_sizes: np.ndarray
+    sizes: np.ndarray
+    distances: np.ndarray
+    n_hops: int
+    grew: bool
+
+
+def _without_sketches(panel: Panel) -> Panel:
+    """Every sketch comes back within those of its groups, so it need not travel a second time."""
+    return np.zeros(panel[0].shape, np.uint8), *panel[1:]
+
+
+_UNION = Hop(itemgetter(0), lambda _, sketches: sketches.max(axis=1), np.maximum, _without_sketches)
 
 
 def estimated_sizes(sketches: np.ndarray) -> np.ndarray:
@@ -43,25 +63,30 @@ def _sizes(sketches: np.ndarray, is_exact: np.ndarray) -> np.ndarray:
     return np.where(is_exact, np.count_nonzero(sketches, axis=1), estimated_sizes(sketches))
 
 
-def _own_sketches(bits: int, lots: np.ndarray, _: np.ndarray) -> Panel:
+def _own_sketches(bits: int, lots: np.ndarray, n_groups: np.ndarray) -> Panel:
     """A lot's low bits choose the register, and the trailing zeros of the rest its value."""
     sketches, rest = np.zeros((len(lots), 1 << bits), np.uint8), lots >> bits | 1 << 62 - bits
-    sketches[np.arange(len(lots)), lots % (1 << bits)] = np.bitwise_count(rest ^ rest - 1)
+    sketches[np.arange(len(lots)), lots % (1 << bits)] = heights = np.bitwise_count(rest ^ rest - 1)
     sizes = _sizes(sketches, lots < 0)
-    return sketches, lots < 0, sizes, sizes, np.zeros(len(lots)), 0, True
+    return sketches, lots < 0, n_groups == 1, heights, sizes, sizes, np.zeros(len(lots)), 0, True
 
 
 def _after_hop(panel: Panel, merged: np.ndarray) -> Panel:
-    sketches, is_exact, first_sizes, sizes, distances, n_hops, _ = panel
-    grew, grown = (merged != sketches).any(axis=1), sizes.copy()
-    grown[grew] = np.maximum(_sizes(merged[grew], is_exact[grew]), sizes[grew])
-    distances = distances + (n_hops + 1) * (grown - sizes)
-    return merged, is_exact, first_sizes, grown, distances, n_hops + 1, bool(grew.any())
+    before = _Reach(*panel)
+    heights, n_hops = np.maximum(merged.sum(axis=1, dtype=np.uint32), before.heights), before.n_hops + 1
+    grew, sizes = heights > before.heights, before.sizes.copy()
+    sizes[grew] = np.maximum(_sizes(merged[grew], before.is_exact[grew]), sizes[grew])
+    distances = before.distances + n_hops * (sizes - before.sizes)
+    # From now on a leaf has seen nothing that the others of its group have not.
+    merged[before.is_leaf] = 0
+    grown = before._replace(sketches=merged, heights=heights, sizes=sizes, distances=distances)
+    return tuple(grown._replace(n_hops=n_hops, grew=bool(grew.any())))
 
 
 def _means(nodes: pa.Array, panel: Panel) -> pa.Table:
-    _, _, first_sizes, sizes, distances, *_ = panel
-    return pa.table({"node": nodes, "mean_distance": np.maximum(distances / (sizes - first_sizes), 1)})
+    reach = _Reach(*panel)
+    means = reach.distances / (reach.sizes - reach.first_sizes)
+    return pa.table({"node": nodes, "mean_distance": np.maximum(means, 1)})
 
 
 def mean_distances(members: DataFrame, register_bits: int = REGISTER_BITS, seed: int = 7) -> DataFrame:
