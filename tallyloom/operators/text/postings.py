@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.execution import as_table, scan_task_count
+from tallyloom.execution import as_table, scan_task_count, session_setting
+from tallyloom.operators.text.terms import COMMON_TERMS
 from tallyloom.sources.tables import StagedTable
 
 MAX_TERM_GROUPS = 1 << 14
 # Up to this many terms are handed to the Parquet reader, which then skips the pages that have none of them.
 MAX_PUSHED_TERMS = 1000
 
+# Postings take ten times their shuffled size once they are spelled out, and a task should sort its own in memory.
+_SHUFFLED_PER_FILE = "16m"
 
-def with_lengths(weights: DataFrame) -> DataFrame:
-    """Give every posting the Euclidean ``length`` of its document's whole vector."""
+
+def with_lengths(weights: DataFrame, postings: DataFrame | None = None) -> DataFrame:
+    """Give every posting the Euclidean ``length`` of its document's whole vector of ``weights``.
+
+    The ``postings`` are those of the weights unless others are given. They are not sorted for this.
+    """
     lengths = weights.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    return weights.join(as_table(lengths), "doc_id")
+    return (weights if postings is None else postings).join(as_table(lengths).hint("shuffle_hash"), "doc_id")
 
 
 def with_term_groups(terms: DataFrame, counts: DataFrame) -> DataFrame:
@@ -22,11 +29,23 @@ def with_term_groups(terms: DataFrame, counts: DataFrame) -> DataFrame:
     return terms.withColumn("term_group", F.pmod(F.hash("term"), min(scan_task_count(counts), MAX_TERM_GROUPS)))
 
 
-def store_postings(weights: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` by a folder per ``term_group``, sorted by term. A common term fills many files."""
-    clustered = weights.hint("rebalance", "term_group").sortWithinPartitions("term_group", "term", "doc_id")
-    partitions = [] if weights.isEmpty() else ["term_group"]
-    return StagedTable(weights.sparkSession, path, weights.schema).replace(clustered, partitions)
+def store_postings(weights: DataFrame, terms: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by the ``tf_idf`` weights under the stored ``terms``, with their lengths.
+
+    It has a folder per ``term_group``, sorted by term. A common term fills many files. Its postings travel by its
+    ``term_id`` alone, and get their term and weight back in the task that writes them.
+    """
+    spark, commonest = weights.sparkSession, terms.select("df").orderBy(F.desc("df"))
+    is_rare = F.col("df") <= (commonest.offset(COMMON_TERMS).first() or [0])[0]
+    common = F.broadcast(terms.where(~is_rare).select("term_id", F.col("term").alias("spelling"), "idf"))
+    shortened = weights.withColumns({name: F.when(is_rare, F.col(name)) for name in ("term", "weight")}).drop("df")
+    postings = with_lengths(weights, shortened)
+    restored = {"term": F.coalesce("term", "spelling"), "weight": F.coalesce("weight", F.col("tf") * F.col("idf"))}
+    arrived = postings.hint("rebalance", "term_group").join(common, "term_id", "left").withColumns(restored)
+    clustered = arrived.select(postings.columns).sortWithinPartitions("term_group", "term", "doc_id")
+    partitions = [] if terms.isEmpty() else ["term_group"]
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLED_PER_FILE):
+        return StagedTable(spark, path, clustered.schema).replace(clustered, partitions)
 
 
 def postings_of(weights: DataFrame, asked: DataFrame) -> DataFrame:
