@@ -5,7 +5,7 @@ weight is then checked on the residuals. Those that would take the place of the
 so the result is that of fitting all features, while a task's matrix is bounded by the active ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.execution import as_table, task_count
+from tallyloom.operators.batches import Batches
 from tallyloom.operators.models.regression import solve_lasso
 from tallyloom.operators.ordering import top_k
 from tallyloom.operators.vectors.decomposition import dense_gram, gram_cells, sparse_rows
@@ -35,18 +36,19 @@ _FITS = pa.schema(
 )
 
 
-def _path(cells: pa.Table, features: list[str], alphas: Sequence[float]) -> pa.Table:
+def _path(keys: Sequence[int], cells: Batches, features: list[str], alphas: Sequence[float]) -> pa.RecordBatch:
     """One fit per alpha from the Gram cells of [features, target, 1]. They fall, and each starts at the last."""
-    gram = dense_gram(cells, len(features) + 2)
-    n, weights, fits = gram[-1, -1], np.zeros(len(features)), []
-    means = gram[-1, :-1] / n
-    covariance = gram[:-1, :-1] / n - np.outer(means, means)
-    keys = [cells[name][0].as_py() for name in ("segment", "left_out")]
+    covariance = dense_gram(cells, len(features) + 2)
+    n, weights, fits = covariance[-1, -1], np.zeros(len(features)), []
+    covariance /= n
+    means, covariance = covariance[-1, :-1], covariance[:-1, :-1]
+    for row, mean in zip(covariance, means):
+        row -= mean * means
     for alpha in sorted(alphas, reverse=True):
         weights = solve_lasso(covariance[:-1, :-1], covariance[-1, :-1], alpha, weights)
         intercept, chosen = means[-1] - means[:-1] @ weights, np.flatnonzero(weights)
         fits.append((*keys, alpha, n, intercept, [features[at] for at in chosen], weights[chosen]))
-    return pa.Table.from_struct_array(pa.array(fits, pa.struct(_FITS)))
+    return pa.RecordBatch.from_struct_array(pa.array(fits, pa.struct(_FITS)))
 
 
 def _fit_all(examples: DataFrame, ones: DataFrame, features: list[str], alphas: Sequence[float]) -> DataFrame:
@@ -55,6 +57,9 @@ def _fit_all(examples: DataFrame, ones: DataFrame, features: list[str], alphas:
     def entry(at: int, value: str) -> str:
         return f"struct({at} AS at, double({value}) AS weight)"
 
+    def path(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _path([part.as_py() for part in key], batches, features, alphas)
+
     extended = f"coalesce(entries, array()) || array({entry(len(features), 'target')}, {entry(len(features) + 1, '1')})"
     rows = examples.join(sparse_rows(ones, "id", "feature", features), "id", "left").where(F.lit(bool(features)))
     cells = gram_cells(rows.withColumn("entries", F.expr(extended)), ["segment", "fold"])
@@ -63,7 +68,7 @@ def _fit_all(examples: DataFrame, ones: DataFrame, features: list[str], alphas:
     used = cells.join(paths, "segment").where(F.col("fold") != F.col("left_out"))
     tasks = task_count(examples.sparkSession, 4 * paths.count())
     by_path = used.repartition(tasks, *paths.columns).groupBy(paths.columns)
-    return as_table(by_path.applyInArrow(lambda own: _path(own, features, alphas), from_arrow_schema(_FITS)))
+    return as_table(by_path.applyInArrow(path, from_arrow_schema(_FITS)))
 
 
 def _weights(fits: DataFrame) -> DataFrame:
