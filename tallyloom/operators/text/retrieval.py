@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.execution import as_table
 from tallyloom.functions.numbers import ratio_or_zero
+from tallyloom.operators.joins import broadcast_if_few
 from tallyloom.operators.ordering import number_rows, running_sums
 from tallyloom.operators.text.terms import tf_idf, vocabulary
 
@@ -53,10 +54,10 @@ def labelled_rankings(counts: DataFrame, schemes: Sequence[str] = SCHEMES) -> Da
             F.sum(tf).alias("size"), F.sum(tf * tf).alias("square"), F.sum(weight * weight).alias("weight_square")
         )
     )
-    asked = weights.join(queries, "doc_id", "left_semi")
+    asked = weights.join(broadcast_if_few(queries), "doc_id", "left_semi")
     query_terms = as_table(asked.selectExpr("doc_id AS query_id", "term", "tf AS q_tf", "weight AS q_weight"))
     overlaps = (
-        counts.join(query_terms, "term")
+        counts.join(broadcast_if_few(query_terms), "term")
         .groupBy("query_id", "doc_id")
         .agg(
             F.sum(tf * F.col("q_tf")).alias("shared"),
