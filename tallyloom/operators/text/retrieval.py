@@ -65,7 +65,7 @@ def labelled_rankings(counts: DataFrame, schemes: Sequence[str] = SCHEMES) -> Da
         )
     )
     distances = F.create_map(*[part for name in schemes for part in (F.lit(name), F.round(_distance(name), DECIMALS))])
-    described = profiles.join(queries, "doc_id")
+    described = broadcast_if_few(as_table(profiles.join(queries, "doc_id")))
     judged = (
         profiles.withColumn("query_no", F.explode(F.sequence(F.lit(1), F.lit(n_queries))))
         .join(described.selectExpr("query_no", "doc_id AS query_id", "n_relevant", "struct(*) AS query"), "query_no")
