@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.execution import as_table, scan_task_count, session_setting
+from tallyloom.operators.joins import broadcast_if_few
 from tallyloom.operators.text.terms import COMMON_TERMS
 from tallyloom.sources.tables import StagedTable
 
@@ -56,4 +57,4 @@ def postings_of(weights: DataFrame, asked: DataFrame) -> DataFrame:
         terms = [term for (term,) in asked.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
         if len(terms) <= MAX_PUSHED_TERMS:
             return weights.where(F.col("term").isin(terms))
-    return weights.join(asked, "term", "left_semi")
+    return weights.join(broadcast_if_few(asked.select("term").distinct()), "term", "left_semi")

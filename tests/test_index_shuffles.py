@@ -24,3 +24,11 @@ def test_common_terms_travel_by_number_and_are_stored_in_full(spark, tmp_path, m
         length = math.hypot(*weights.values())
         expected += [(doc_id, term, words.count(term), list(df).index(term), weights[term], length) for term in weights]
     assert_rows(StagedTable(spark, f"{tmp_path}/index/weights").read().drop("term_group"), expected)
+
+
+def test_a_few_queries_pick_their_postings_without_a_shuffle(table, shuffled):
+    held = [(doc_id, term, 1.0) for doc_id, text in enumerate(TEXTS) for term in set(text.split())]
+    asked = table([(1, "fox"), (2, "fox"), (2, "yak")], "item_id int, term string")
+    found = postings.postings_of(table(held, "doc_id int, term string, weight double"), asked).checkpoint()
+    assert_rows(found.select("doc_id", "term"), [(0, "fox"), (2, "fox")])
+    assert not any("doc_id" in columns for columns in shuffled)
