@@ -94,11 +94,12 @@ class Forest:
 def fit_forest(training: DataFrame, classifier: RandomForestClassifier, label: int) -> Forest:
     """Train on ``mllib_input`` rows and keep the probability of class ``label``.
 
-    PySpark offers no other view of the trees than the table in which it saves them.
+    PySpark offers no other view of the trees than the table in which it saves them. Rows remember their node in
+    each tree, which spares them the way down from its root on every level and gives the same trees.
     """
     spark = training.sparkSession
     folder = new_folder(spark, "forest")
-    classifier.fit(training).save(folder)
+    classifier.fit(training, {classifier.cacheNodeIds: True, classifier.checkpointInterval: -1}).save(folder)
     saved = (
         "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int, "
         "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"

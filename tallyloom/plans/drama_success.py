@@ -95,7 +95,7 @@ def _quadrant_models(
     reduced, selected = (StagedTable(spark, f"{models_dir}/{name}").read() for name in ("reduced", "selected"))
 
     def model(quadrant: int, keywords: list[str]) -> QuadrantModel:
-        vector = F.transform(F.lit(keywords), lambda keyword: F.array_contains("keywords", keyword).cast("double"))
+        vector = F.array(*[F.array_contains("keywords", keyword).cast("double") for keyword in keywords])
         examples = reduced.where(F.col("quadrant") == quadrant).withColumns(
             {"id": F.col("drama_id"), "label": F.col("target"), "vector": vector}
         )
