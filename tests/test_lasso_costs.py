@@ -1,8 +1,9 @@
-"""The memory and the work of a lasso path over many features."""
+"""The memory of a lasso path over many features."""
 
 import numpy as np
 import pyarrow as pa
 
+from tallyloom.operators.models import selection
 from tallyloom.operators.vectors.decomposition import dense_gram
 from tests.costs import peak_bytes
 
@@ -13,3 +14,13 @@ def test_the_gram_cells_of_many_folds_are_added_as_they_arrive():
     gram, peak = peak_bytes(lambda: dense_gram(folds, 300))
     assert np.array_equal(gram, 20 * (np.outer(range(300), range(300)) + 1))
     assert peak < 6 * gram.nbytes
+
+
+def test_a_path_holds_a_single_matrix():
+    ones = (np.random.default_rng(0).random((2000, 800)) < 0.01).astype(float)
+    rows = np.column_stack([ones, ones[:, 7], np.ones(2000)])
+    i, j = (gram := np.triu(rows.T @ rows)).nonzero()
+    cells, names = pa.record_batch({"i": i, "j": j, "total": gram[i, j]}), [f"k{at}" for at in range(800)]
+    fits, peak = peak_bytes(lambda: selection._path([1, 2], iter([cells]), names, [0.005]))
+    assert fits["features"].to_pylist() == [["k7"]]
+    assert peak < 1.5 * gram.nbytes
