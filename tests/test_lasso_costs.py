@@ -1,9 +1,12 @@
 """The memory of a lasso path over many features."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 
 from tallyloom.operators.models import selection
+from tallyloom.operators.models.regression import solve_lasso
 from tallyloom.operators.vectors.decomposition import dense_gram
 from tests.costs import peak_bytes
 
@@ -24,3 +27,29 @@ def test_a_path_holds_a_single_matrix():
     fits, peak = peak_bytes(lambda: selection._path([1, 2], iter([cells]), names, [0.005]))
     assert fits["features"].to_pylist() == [["k7"]]
     assert peak < 1.5 * gram.nbytes
+
+
+def fitted(ones, alphas):
+    """Checks that each fit of a path is a minimum. Gives the last weights, and the most memory held, in matrices."""
+    centred = (ones - ones.mean(axis=0)) / len(ones) ** 0.5
+    labels = np.random.default_rng(1).integers(2, size=len(ones))
+    gram, target = centred.T @ centred, labels @ centred / len(ones) ** 0.5
+    weights, peaks = np.zeros(len(gram)), []
+    for alpha in alphas:
+        weights, peak = peak_bytes(partial(solve_lasso, gram, target, alpha, weights))
+        pull = target - gram @ weights
+        assert np.abs(pull).max() < alpha * (1 + 1e-6)
+        assert np.allclose(pull[weights != 0], alpha * np.sign(weights[weights != 0]), rtol=1e-6, atol=0)
+        peaks.append(peak / gram.nbytes)
+    return weights, max(peaks)
+
+
+def test_a_fit_that_uses_most_features_makes_no_copy_of_the_matrix():
+    weights, held = fitted(np.random.default_rng(0).random((4000, 1200)) < 0.01, [1e-5])
+    assert np.count_nonzero(weights) > 1100 and held < 0.9
+
+
+def test_a_large_fit_is_exact_where_features_repeat_and_outnumber_the_rows():
+    ones = np.random.default_rng(0).random((400, 600)) < 0.008
+    weights, _ = fitted(np.hstack([ones, ones[:, :200]]), np.logspace(-2, -5, 8))
+    assert np.count_nonzero(weights) > 300
