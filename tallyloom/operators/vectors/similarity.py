@@ -30,7 +30,9 @@ ITEM_ENTRIES_PER_TILE = 250_000
 PRODUCTS_PER_TILE = 20_000_000
 # A feature is common if pairing all queries and items that have it takes more products than this.
 PRODUCTS_OF_A_COMMON_FEATURE = PRODUCTS_PER_TILE
-_PRODUCTS_PER_STEP = 500_000
+# A step adds up its products in as many as this many counters each, so the counters decide how large it may be.
+_COUNTERS_PER_PRODUCT = 16
+_PRODUCTS_PER_STEP = (1 << 20) // _COUNTERS_PER_PRODUCT
 _SPARE_LEADERS = 12
 _LEVELS_PER_HALVING = 2
 _TIE_MARGIN = 2 * 10.0**-DECIMALS
@@ -78,11 +80,21 @@ class _Tiles:
         work = self._demand.groupBy(*self._by, "feature").agg(F.sum("products").alias("products"))
         return work.where(F.col("products") > PRODUCTS_OF_A_COMMON_FEATURE).drop("products")
 
+    def _shards(self, unlisted: DataFrame | None) -> DataFrame:
+        """How many ``shards`` each block needs. Every item that it meets brings all its ``unlisted`` entries along."""
+        block, vector = [*self._by, "block"], [*self._by, "id"]
+        needed = F.ceil(F.greatest(F.sum("products") / PRODUCTS_PER_TILE, F.sum("n_items") / ITEM_ENTRIES_PER_TILE))
+        if unlisted is None:
+            return self._demand.groupBy(*block).agg(needed.alias("shards"))
+        met = self._items.join(self._demand, [*self._by, "feature"]).select(*block, "id").distinct()
+        brought = met.join(unlisted.groupBy(*vector).agg(F.count("*").alias("n_items")), vector)
+        load = self._demand.unionByName(brought, allowMissingColumns=True)
+        return as_table(load.groupBy(*block).agg(needed.alias("shards")))
+
     def best(self, k: int, skip_self: bool, unlisted: DataFrame | None = None) -> DataFrame:
         """Each tile's best pairs. The items' ``unlisted`` entries count towards scores but make no pair be found."""
         block, tile = [*self._by, "block"], [*self._by, "block", "shard"]
-        needed = F.ceil(F.greatest(F.sum("products") / PRODUCTS_PER_TILE, F.sum("n_items") / ITEM_ENTRIES_PER_TILE))
-        shards = self._demand.groupBy(*block).agg(needed.alias("shards"))
+        shards = self._shards(unlisted)
         each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
         queries = self._queries.join(shards, block).withColumn("shard", each_shard)
         items = self._items.join(as_table(self._demand.join(shards, block)), [*self._by, "feature"])
@@ -210,7 +222,7 @@ def _runs(values: np.ndarray) -> list[np.ndarray]:
 def _sum_by_cell(cells: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells in order with their sums, by counting if they lie densely and else by sorting."""
     first = cells.min()
-    if cells.max() - first < 16 * len(cells):
+    if cells.max() - first < _COUNTERS_PER_PRODUCT * len(cells):
         sums = np.bincount(cells - first, products)
         filled = np.flatnonzero(sums)
         return filled + first, sums[filled]
